@@ -15,6 +15,7 @@ JOBS = {
     for module in (ingest, panels, models, study, point_in_time, scores, portfolios, series, upkeep, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job)
+    and job.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
 }

@@ -54,7 +54,7 @@ def with_t_critical(rows: DataFrame, df: Column, confidence: float) -> DataFrame
     """
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     log_scale = _beta("logBeta", df / 2, F.lit(0.5)) + F.log(df) / 2
-    rows = rows.withColumns({"t_critical": z + (z**3 + z) / (4 * df), "_log_scale": log_scale})
+    rows = rows.withColumns({"t_critical": z + (z**3 + z) / (4.0 * df), "_log_scale": log_scale})
     t = F.col("t_critical")
     density = F.exp(-(df + 1) / 2 * F.log1p(t * t / df) - F.col("_log_scale"))
     improved = t + (_f_tail(t * t, F.lit(1), df) - (1 - confidence)) / (2 * density)

@@ -10,10 +10,12 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = -1
-# Pairs screened at once; this many scores stay within the processor's cache.
-PAIRS_AT_ONCE = 2**19
+# Donors that lack a split feature are few, so they share a region this many levels above the others.
+COARSER = 5
+# Points and donors screened at once; their scores stay within the processor's cache.
+POINTS_AT_ONCE, DONORS_AT_ONCE = 256, 768
 # Donors used for a first radius when a search starts without one.
-SCOUTS = 512
+SCOUTS = 2048
 # Screening errs by less than this many units of rounding, relative to the squared lengths.
 SCREENING_ULPS = 128
 
@@ -21,8 +23,8 @@ SCREENING_ULPS = 128
 class Regions(NamedTuple):
     """A k-d tree whose nodes are regions of feature space; children are ``child`` and ``child + 1``.
 
-    A donor lives in the deepest region that its known features decide, so every bound of that region
-    holds for it.
+    A donor that lacks a feature on its way down lives in a region above that split, so that every
+    bound of a region holds for all its donors.
     """
 
     feature: np.ndarray
@@ -51,20 +53,27 @@ class Regions(NamedTuple):
 
     def locate(self, points: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """Each point's region, at most its ``depth`` levels down."""
-        node, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+        rows = np.arange(len(points))
+        node = coarse = np.zeros(len(points), np.int64)
+        undecided = np.zeros(len(points), bool)
         for level in range(depth.max(initial=0)):
             value = points[rows, self.feature[node]]
-            descends = (level < depth) & (self.feature[node] != LEAF) & ~np.isnan(value)
-            node = np.where(descends, self.child[node] + (value > self.threshold[node]), node)
-        return node
+            splits = (level < depth) & (self.feature[node] != LEAF)
+            undecided |= splits & np.isnan(value)
+            node = np.where(splits & ~undecided, self.child[node] + (value > self.threshold[node]), node)
+            coarse = np.where(level < depth - COARSER, node, coarse)
+        return np.where(undecided, coarse, node)
 
     def within(self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray):
         """Every (point, region) such that the region could hold a donor within the point's radius."""
         allowance = (1 + 1e-9) * radius**2 * (~np.isnan(points)).sum(axis=1)
         point, node, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(points.shape)
-        found = [(point, node)]
-        for level in range(depth.max(initial=0)):
-            parents = np.repeat(np.flatnonzero((level < depth[point]) & (self.feature[node] != LEAF)), 2)
+        found = []
+        for level in range(depth.max(initial=0) + 1):
+            splits = (level < depth[point]) & (self.feature[node] != LEAF)
+            inhabited = ~splits | (level <= np.maximum(depth[point] - COARSER, 0))
+            found.append((point[inhabited], node[inhabited]))
+            parents = np.repeat(np.flatnonzero(splits), 2)
             point, node, gaps = point[parents], node[parents], gaps[parents]
             pair, feature = np.arange(len(point)), self.feature[node]
             is_right = pair % 2
@@ -72,7 +81,6 @@ class Regions(NamedTuple):
             gaps[pair, feature] = np.fmax(gaps[pair, feature], outside)
             near = np.einsum("ij,ij->i", gaps, gaps) <= allowance[point]
             point, node, gaps = point[near], (self.child[node] + is_right)[near], gaps[near]
-            found.append((point, node))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -109,44 +117,65 @@ class DonorBlock:
         centred = _centred(self.donors, self.centre)
         self.scale = np.abs(centred).max() or 1.0
         centred /= self.scale
-        self.basis = np.hstack([self.known, centred, centred**2]).astype(np.float32).T
+        # Features that every donor has can share one column of the product.
+        self.gappy = ~self.known.all(axis=0)
+        columns = np.ones(len(centred)), self.known[:, self.gappy], centred, centred**2
+        self.basis = np.column_stack(columns).astype(np.float32)
+
+    def _screen(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Rows whose product with a donor's ``basis`` is above zero only if it is outside the radius.
 
-    def _excess(self, points: np.ndarray, radius: np.ndarray, n_donors: int) -> np.ndarray:
-        """A lower bound on the sum of (squared difference - squared radius) over shared features."""
+        The product is a lower bound on the sum of (squared difference - squared radius) over the
+        features in common. A row that would overflow is all zeros, and so lets every donor pass.
+        """
         known, centred = ~np.isnan(points), _centred(points, self.centre) / self.scale
         shrink = 1 - SCREENING_ULPS * float(np.finfo(np.float32).eps)
         with np.errstate(over="ignore", invalid="ignore"):
             own = shrink * centred**2 - known * (radius[:, None] / self.scale) ** 2 / shrink
-            terms = np.hstack([own, -2 * centred, shrink * known]).astype(np.float32)
-            excess = terms @ self.basis[:, :n_donors]
-        excess[~np.isfinite(terms).all(axis=1)] = 0
-        return excess
+            columns = own[:, ~self.gappy].sum(axis=1), own[:, self.gappy], -2 * centred, shrink * known
+        rows = np.column_stack(columns)
+        return np.where((np.abs(rows) < 1e30).all(axis=1, keepdims=True), rows, 0).astype(np.float32)
 
     def _first_radius(self, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The distance of the k-th of some promising donors, or infinity if they are unusable."""
         if len(self.donors) <= self.k:
             return np.full(len(points), np.inf)
-        rough = self._excess(points, np.zeros(len(points)), SCOUTS)
-        rough[~self.known[:SCOUTS, wanted].T] = np.inf
         radius = np.zeros(len(points))
-        for scout in np.argpartition(rough, self.k - 1, axis=1)[:, : self.k].T:
+        scouts = np.arange(0, len(self.donors), max(1, len(self.donors) // SCOUTS))
+        rough = self._screen(points, radius) @ self.basis[scouts].T
+        rough[~self.known[scouts].T[wanted]] = np.inf
+        for scout in scouts[np.argpartition(rough, self.k - 1, axis=1)[:, : self.k].T]:
             distance = np.where(self.known[scout, wanted], _distances(points, self.donors[scout]), np.nan)
             radius = np.maximum(radius, distance)
         return np.where(np.isnan(radius), np.inf, radius)
 
+    def _passing(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray):
+        """The (point, donor) pairs that pass screening, in lots of bounded size."""
+        if np.isinf(radius).any():
+            radius = np.minimum(radius, self._first_radius(points, wanted))
+        screen, lot, n_passed = self._screen(points, radius).T, [], 0
+        for start in range(0, len(self.donors), DONORS_AT_ONCE):
+            end = start + DONORS_AT_ONCE
+            lot.append(np.flatnonzero(self.basis[start:end] @ screen <= 1e-30) + start * len(points))
+            n_passed += len(lot[-1])
+            if n_passed >= POINTS_AT_ONCE * DONORS_AT_ONCE or end >= len(self.donors):
+                donor, point = np.divmod(np.concatenate(lot), len(points))
+                usable = self.known[donor, wanted[point]]
+                yield point[usable], donor[usable]
+                lot, n_passed = [], 0
+
     def nearest(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray):
         """(point, donor, distance) for each point's k nearest donors in its radius that have ``wanted``."""
-        found, step = [], max(64, PAIRS_AT_ONCE // len(self.donors))
-        for rows in np.split(np.arange(len(points)), range(step, len(points), step)):
-            reach = radius[rows]
-            if np.isinf(reach).any():
-                reach = np.minimum(reach, self._first_radius(points[rows], wanted[rows]))
-            passed = np.flatnonzero(self._excess(points[rows], reach, len(self.donors)) <= 1e-30)
-            point, donor = rows[passed // len(self.donors)], passed % len(self.donors)
-            usable = self.known[donor, wanted[point]]
-            point, donor = point[usable], donor[usable]
-            distance = _distances(points[point], self.donors[donor])
-            order = np.lexsort((donor, distance, point))
-            best = order[_leading(point[order], self.k) & ~np.isnan(distance[order])]
-            found.append((point[best], self.positions[donor[best]], distance[best]))
-        return tuple(map(np.concatenate, zip(*found)))
+        found = []
+        for start in range(0, len(points), POINTS_AT_ONCE):
+            some = slice(start, start + POINTS_AT_ONCE)
+            for point, donor in self._passing(points[some], wanted[some], radius[some]):
+                distance = _distances(points[start + point], self.donors[donor])
+                found.append(self._best(start + point, donor, distance))
+        point, donor, distance = self._best(*map(np.concatenate, zip(*found)))
+        return point, self.positions[donor], distance
+
+    def _best(self, point: np.ndarray, donor: np.ndarray, distance: np.ndarray):
+        order = np.lexsort((donor, distance, point))
+        best = order[_leading(point[order], self.k) & ~np.isnan(distance[order])]
+        return point[best], donor[best], distance[best]

@@ -97,7 +97,8 @@ class TreeGrower:
     def __init__(self, points: np.ndarray, labels: np.ndarray):
         self.points, self.labels = points, labels
         self.by_value = np.argsort(points.T, axis=1, kind="stable")
-        self.ranks = np.int32([np.unique(column, return_inverse=True)[1] for column in points.T])
+        ascending = np.take_along_axis(points.T, self.by_value, axis=1)
+        self.ranks = np.cumsum(np.diff(ascending, prepend=-np.inf) > 0, axis=1, dtype=np.int32)
 
     def grow(self, draws: np.ndarray, max_depth: int, rng: np.random.Generator) -> Trees:
         """One tree per row of ``draws``, which says how often each row of the block was drawn for it."""
@@ -105,7 +106,7 @@ class TreeGrower:
         n_features = len(self.ranks)
         weights, labels = draws.ravel().astype(float), np.tile(self.labels, n_trees)
         order = np.hstack([self.by_value + tree * n_rows for tree in range(n_trees)])
-        ranks = np.tile(np.take_along_axis(self.ranks, self.by_value, axis=1), n_trees)
+        ranks = np.tile(self.ranks, n_trees)
         fates, terms = np.full(len(weights), FINISHED), np.zeros(len(weights), np.int64)
 
         samples, sizes, sides = np.flatnonzero(weights), np.count_nonzero(draws, axis=1), LEFT

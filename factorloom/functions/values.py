@@ -50,6 +50,11 @@ def number_array(names: Iterable[str]) -> Column:
     return F.expr(f"cast(array({', '.join(f'`{name}`' for name in names)}) as array<double>)")
 
 
+def name_array(names: Iterable[str]) -> Column:
+    """The names themselves as one ``array<string>``, to go with ``number_array``."""
+    return F.expr(f"cast(array({', '.join(map(repr, names))}) as array<string>)")
+
+
 def lottery(seed: int, *identity: Column | str) -> Column:
     """A uniform number in [0, 1) fixed by seed and identity, whatever the row order or task retries."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2.0**53

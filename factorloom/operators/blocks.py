@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,12 @@ def matrix(block: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray
     return values
 
 
+def stacked(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as one row each, with NaN for null."""
+    numbers = pc.list_flatten(arrays).to_numpy(zero_copy_only=False)
+    return numbers.reshape(len(arrays), -1 if len(arrays) else 1)
+
+
 def first_value(block: pa.Table, name: str):
     """The value of a column that is the same throughout the block."""
     return block[name][0].as_py()

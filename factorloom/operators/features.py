@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.values import all_known, number_array, sum_of
+from factorloom.functions.values import all_known, name_array, number_array, sum_of
 from factorloom.operators.folds import FOLD, training_rows
 
 # How many features a model uses.
 N_FEATURES = 10
 # A squared correlation this close to 1 is 1 but for floating-point error.
 PERFECT = 1 - 1e-14
+# Correlations are compared at this many decimals, so that summation order cannot split a tie.
+TIE_DECIMALS = 12
 
 
 def complete_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -21,8 +23,9 @@ def complete_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def normalize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Scale each row's features to unit length, and keep their ``norm``. A row of zeros stays so."""
-    measured = rows.withColumn("norm", F.sqrt(sum_of(f"`{name}` * `{name}`" for name in features)))
+    """Scale each row's known features to unit length, and keep their ``norm``. A row of zeros stays so."""
+    squares = sum_of(f"coalesce(`{name}` * `{name}`, 0d)" for name in features)
+    measured = rows.withColumn("norm", F.sqrt(squares))
     return measured.withColumns({name: F.expr(f"`{name}` / if(norm = 0, 1, norm)") for name in features})
 
 
@@ -42,7 +45,7 @@ def _moments(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> Dat
         F.min("label").alias("y_min"),
         F.max("label").alias("y_max"),
     )
-    return moments.withColumn("feature", F.get(F.lit(list(features)).cast("array<string>"), "position"))
+    return moments.withColumn("feature", F.get(name_array(features), "position"))
 
 
 def _pooled(moments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,7 +70,8 @@ def _ranked(moments: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     r2 = F.col("r") * F.col("r")
     f_score = F.when(r2 >= PERFECT, float("inf")).otherwise(F.try_divide((F.col("n") - 2) * r2, 1 - r2))
     scored = moments.withColumn("r", F.when(defined, correlation)).withColumn("f_score", f_score)
-    best_first = F.sort_array(F.collect_list(F.struct("f_score", "feature", "r")), asc=False)
+    strength = F.round(F.abs("r"), TIE_DECIMALS)
+    best_first = F.sort_array(F.collect_list(F.struct(strength, "feature", "r", "f_score")), asc=False)
     ranking = scored.groupBy(*by).agg(best_first.alias("scores"))
     return ranking.selectExpr(*by, "posexplode(scores) as (position, score)").selectExpr(
         *by,

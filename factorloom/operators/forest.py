@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.trees import TreeGrower, Trees
-from factorloom.functions.values import number_array
+from factorloom.functions.values import name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, matrix, per_group
 from factorloom.operators.folds import FOLD, tested_rows, training_rows
 from factorloom.operators.panel import KEY
@@ -53,20 +53,24 @@ class Forests:
     trees: DataFrame
 
 
+def _steady_mean(name: str) -> Column:
+    """A mean in single precision, which hides the order of summation, so that a rerun grows the same trees."""
+    return F.expr(f"greatest(min({name}), least(max({name}), double(float(avg({name})))))")
+
+
 def _trunk_splits(cells: DataFrame, features: Sequence[str], limit: int) -> DataFrame:
     """For each cell above ``limit``: the feature most correlated with the label, split at its mean."""
     values = cells.select(*CELL, "label", F.posexplode(number_array(features)).alias("split_feature", "x"))
-    # Single precision hides the order of summation, so that a rerun chooses the same split.
     options = values.groupBy(*CELL, "split_feature").agg(
         F.count("*").alias("n"),
         F.min("x").alias("low"),
         F.max("x").alias("high"),
-        F.expr("double(float(avg(x))) as mean"),
+        _steady_mean("x").alias("mean"),
         F.expr("round(abs(try_divide(covar_pop(x, label), stddev_pop(x) * stddev_pop(label))), 7) as strength"),
     )
     divisible = options.where((F.col("n") > limit) & (F.col("low") < F.col("high")))
     best = top_per_group(divisible, CELL, [F.desc("strength"), "split_feature"], 1)
-    return best.selectExpr(*CELL, "split_feature", "if(mean >= low and mean < high, mean, low) as split_at")
+    return best.selectExpr(*CELL, "split_feature", "if(mean < high, mean, low) as split_at")
 
 
 def _descend(rows: DataFrame, splits: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -85,7 +89,7 @@ def _cells(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> tuple[
     if oversized:
         # No split can part copies of one point, so they become one row with their mean label.
         copies = weighted.groupBy("month_end", *features)
-        weighted = copies.agg(F.avg("label").alias("label"), F.sum("weight").alias("weight"))
+        weighted = copies.agg(_steady_mean("label").alias("label"), F.sum("weight").alias("weight"))
     cells = training_rows(weighted, folds.select(*FOLD)).drop("month_end").withColumn("cell", F.lit(""))
     trunks = spark.createDataFrame([], TRUNK_COLUMNS).limit(0)
     while oversized:
@@ -151,17 +155,18 @@ def fit_forests(
         return dict(zip(Trees._fields, map(list, zip(*_grow(block, features, settings)))))
 
     cells, trunks = _cells(rows, folds, features)
-    return Forests(trunks, per_group(_per_grove(cells, settings.n_groves), GROVE, grow, TREE_COLUMNS))
+    trees = per_group(_per_grove(cells, settings.n_groves), GROVE, grow, TREE_COLUMNS)
+    return Forests(trunks, trees.withColumn("features", name_array(features)))
 
 
-def score_forests(rows: DataFrame, forests: Forests, features: Sequence[str]) -> DataFrame:
+def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out."""
+    n_groves, features = forests.trees.selectExpr("nvl(max(grove), 0) + 1", "nvl(max(features), array())").first()
 
     def vote(block: pa.Table, stored: pa.Table):
         arrays = ([cell.values.to_numpy() for cell in stored[name]] for name in Trees._fields[1:])
         return _vote(block, map(Trees, stored["n_trees"].to_pylist(), *arrays), features)
 
-    n_groves = forests.trees.agg(F.max("grove") + 1).first()[0] or 1
     placed = _per_grove(_in_cells(rows, forests.trunks, features), n_groves)
     votes = GroupPairs(placed, forests.trees, GROVE).split_left(KEY).apply(vote, SCORE_COLUMNS)
     return _with_prediction(rows, votes)

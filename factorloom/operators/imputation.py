@@ -1,25 +1,25 @@
-"""Fill missing features from the nearest rows that have them, without comparing all pairs of rows.
+"""Fill missing features from the nearest rows that have them, without joining rows to rows.
 
 Donor rows are partitioned into regions of feature space. Each missing cell becomes a *probe*, which
 first visits its own region. The donors found there give it a radius, and it then visits only the
 regions that reach within that radius. A visit returns at most ``k`` donors, so the search is exact
-while nothing but probes and a few candidates is ever shuffled besides the donors themselves.
+while nothing but donors, probes and a few candidates is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
 from factorloom.functions.neighbours import DonorBlock, Regions
-from factorloom.functions.values import all_known, count_missing, lottery, number_array
-from factorloom.operators.blocks import GroupPairs
+from factorloom.functions.values import all_known, lottery, name_array, number_array, sum_of
+from factorloom.operators.blocks import GroupPairs, stacked
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
 from factorloom.session import block_rows, materialize
@@ -29,76 +29,112 @@ N_DONORS = 2
 # The slack of the approximate search; see ``nearest_donors``.
 APPROXIMATE = 3.0
 # Regions hold about this many donors, until there are 2**MAX_DEPTH of them; larger ones are salted.
-REGION_ROWS = 8192
+REGION_ROWS = 16384
 MAX_DEPTH = 14
-SAMPLE_PER_REGION = 16
-MIN_SAMPLE = 4096
+# Up to this many regions, too few could be skipped to repay the work of finding out which.
+FEW_REGIONS = 16
+# The regions' borders are drawn from a sample of this size. They decide the cost, not the result.
+SAMPLE_PER_REGION = 24
 # Routes worked out at once, were every probe to visit every region.
 ROUTES_AT_ONCE = 2**18
 
+BY_KEY = [(name, "ascending") for name in KEY]
 CANDIDATE = "probe binary, distance double, security_id string, month_end date, value double"
 
 
-def _points(block: pa.Table | pa.RecordBatch, name: str = "point") -> np.ndarray:
-    return _as_matrix(block[name])
-
-
-def _as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    flat = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
-    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-
-
 def _region_of(regions: Regions, point: Column) -> Column:
     @F.arrow_udf("long")
     def locate(points: pa.Array, depth: pa.Array) -> pa.Array:
-        return pa.array(regions.locate(_as_matrix(points), depth.to_numpy()))
+        return pa.array(regions.locate(stacked(points), depth.to_numpy()))
 
-    return locate(point, "depth") if len(regions.feature) > 1 else F.lit(0).cast("long")
+    return locate(point, "depth")
 
 
 def _routes(probes: DataFrame, regions: Regions, slack: float) -> DataFrame:
     """Each probe once per region, other than its own, that comes within its radius over ``slack``."""
-    step = max(1, ROUTES_AT_ONCE // len(regions.feature))
+    step, position = max(1, ROUTES_AT_ONCE // len(regions.feature)), probes.columns.index("region")
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            radius, home = part["radius"].to_numpy(), part["region"].to_numpy()
-            probe, region = regions.within(_points(part), part["depth"].to_numpy(), radius / slack)
-            away = region != home[probe]
-            position = part.schema.get_field_index("region")
-            yield part.take(probe[away]).set_column(position, "region", pa.array(region[away]))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                radius, home, depth = (part[name].to_numpy() for name in ("radius", "region", "depth"))
+                probe, region = regions.within(stacked(part["point"]), depth, radius / slack)
+                away = region != home[probe]
+                yield part.take(probe[away]).set_column(position, "region", pa.array(region[away]))
 
     return probes.mapInArrow(route, probes.schema)
 
 
-def _visit(probes: DataFrame, donors: DataFrame, k: int, n_probes: int, n_donors: int) -> DataFrame:
-    """The best candidates of each probe in the region that it is sent to."""
-
-    def search(probes: pa.Table, donors: pa.Table):
-        donors = donors.sort_by([(name, "ascending") for name in KEY])
-        points, wanted = _points(donors), probes["wanted"].to_numpy()
-        block = DonorBlock(points, k)
-        probe, donor, distance = block.nearest(_points(probes), wanted, probes["radius"].to_numpy())
-        found = {"probe": probes["probe"].take(probe), "distance": distance}
-        return found | {name: donors[name].take(donor) for name in KEY} | {"value": points[donor, wanted[probe]]}
-
-    pairs = GroupPairs(probes, donors, ["scope", "region"])
-    pairs = pairs.split_right(KEY, at_most=n_donors).split_left(["probe"], at_most=n_probes)
-    return pairs.apply(search, CANDIDATE).drop(*pairs.by)
-
-
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    """Per probe, the ``donors`` array of its k best candidates, nearest first."""
-    nearest = top_per_group(candidates, ["probe"], ["distance", *KEY], k)
-    donors = F.sort_array(F.collect_list(F.struct("distance", *KEY, "value")))
-    return nearest.groupBy("probe").agg(donors.alias("donors"))
+@dataclass(frozen=True)
+class _Search:
+    """Probes and donors, which meet only within a ``scope``, and the most that any scope has of each."""
+
+    probes: DataFrame
+    donors: DataFrame
+    most_probes: int
+    most_donors: int
+    k: int
+
+    def everywhere(self) -> DataFrame:
+        """The candidates when donors are dealt into a few regions at random and probes visit them all."""
+        n_regions = F.expr("shiftleft(1L, depth)")
+        probes = self.probes.withColumn("region", F.explode(F.sequence(F.lit(0), n_regions - 1)))
+        return self._visit(probes, self.donors.withColumn("region", F.pmod(F.xxhash64(*KEY), n_regions)))
+
+    def nearby(self, regions: Regions, slack: float) -> DataFrame:
+        """The candidates from each probe's own region, and then from those within its reach."""
+        typical = F.zip_with("point", "means", lambda known, mean: F.coalesce(known, mean))
+        probes = materialize(self.probes.withColumn("region", _region_of(regions, typical)).drop("means"))
+        donors = materialize(self.donors.withColumn("region", _region_of(regions, F.col("point"))))
+        at_home = materialize(self._visit(probes, donors))
+        radius = F.coalesce(F.get("donors", self.k - 1)["distance"], "radius")
+        bounded = probes.join(self.best(at_home), "probe", "left").withColumn("radius", radius)
+        return at_home.unionByName(self._visit(_routes(bounded.drop("donors"), regions, slack), donors))
+
+    def best(self, candidates: DataFrame) -> DataFrame:
+        """Per probe, the ``donors`` array of its k best candidates, nearest first."""
+        nearest = top_per_group(candidates, ["probe"], ["distance", *KEY], self.k)
+        donors = F.sort_array(F.collect_list(F.struct("distance", *KEY, "value")))
+        return nearest.groupBy("probe").agg(donors.alias("donors"))
+
+    def _visit(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
+        k = self.k
+
+        def search(visitors: pa.Table, residents: pa.Table):
+            residents = residents.sort_by(BY_KEY)
+            points = stacked(residents["point"])
+            wanted, radius = visitors["wanted"].to_numpy(), visitors["radius"].to_numpy()
+            probe, donor, distance = DonorBlock(points, k).nearest(stacked(visitors["point"]), wanted, radius)
+            return {
+                "probe": visitors["probe"].take(probe),
+                "distance": distance,
+                **{name: residents[name].take(donor) for name in KEY},
+                "value": points[donor, wanted[probe]],
+            }
+
+        by = ["scope", "region"]
+        pairs = GroupPairs(probes.select(*by, "probe", "point", "wanted", "radius"), donors, by)
+        pairs = pairs.split_right(KEY, self.most_donors).split_left(["probe"], self.most_probes)
+        return pairs.apply(search, CANDIDATE).drop(*pairs.by)
+
+
+def _scopes(scoped: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per scope: its rows and missing cells, its features' ``means``, and the ``depth`` of its regions."""
+    region_rows = min(REGION_ROWS, block_rows(scoped.sparkSession))
+    return scoped.groupBy("scope").agg(
+        F.count("*").alias("n_rows"),
+        sum_of(f"count(*) - count(`{name}`)" for name in features).alias("n_cells"),
+        F.expr(f"int(least({MAX_DEPTH}, ceil(log2(ceil(count(*) / {region_rows}))))) as depth"),
+        F.array(*map(F.avg, features)).cast("array<double>").alias("means"),
+    )
 
 
 def _missing_cells(points: DataFrame) -> DataFrame:
     """One row per null feature, at position ``wanted``. Cells of equal rows share a ``probe`` id."""
-    cells = points.where("n_missing > 0").select("*", F.posexplode("point").alias("wanted", "value"))
+    cells = points.select("*", F.posexplode("point").alias("wanted", "value")).where(F.isnull("value"))
     probe = F.unhex(F.sha1(F.to_json(F.struct("scope", "wanted", "point"))))
-    return cells.where(F.isnull("value")).drop("value").withColumn("probe", probe)
+    return cells.drop("value").withColumn("probe", probe)
 
 
 def _weighted_mean() -> Column:
@@ -109,7 +145,11 @@ def _weighted_mean() -> Column:
 
 
 def nearest_donors(
-    rows: DataFrame, features: Sequence[str], within_month: bool = False, k: int = N_DONORS, slack: float = 1.0
+    rows: DataFrame,
+    features: Sequence[str],
+    within_month: bool = False,
+    k: int = N_DONORS,
+    slack: float = 1.0,
 ) -> DataFrame:
     """One row per missing cell of a panel: its key, ``feature``, ``donors`` and the ``filled`` value.
 
@@ -121,66 +161,37 @@ def nearest_donors(
     more than that factor. The factor is a hard bound on the error; the usual error is far smaller.
     ``rows`` is read several times and should be cheap to read.
     """
-    scope = month_index("month_end") if within_month else F.lit(0)
-    scoped = rows.withColumns({"scope": scope, "n_missing": count_missing(features)})
-    region_rows = min(REGION_ROWS, block_rows(rows.sparkSession))
-    depth = F.least(F.lit(MAX_DEPTH), F.ceil(F.log2(F.ceil(F.count("*") / region_rows))))
-    scopes = materialize(
-        scoped.groupBy("scope").agg(
-            F.count("*").alias("n_rows"),
-            F.sum("n_missing").alias("n_cells"),
-            depth.alias("depth"),
-            F.array(*[F.avg(name) for name in features]).cast("array<double>").alias("means"),
-        )
-    )
+    scoped = rows.withColumn("scope", month_index("month_end") if within_month else F.lit(0))
+    scopes = materialize(_scopes(scoped, features))
     totals = scopes.selectExpr("sum(n_rows)", "max(n_rows)", "max(n_cells)", "max(depth)").first()
-    n_rows, most_donors, most_cells, deepest = (total or 0 for total in totals)
+    n_rows, most_donors, most_cells, depth = (total or 0 for total in totals)
+
     # There is at most one scope per calendar month.
-    points = scoped.join(F.broadcast(scopes), "scope").select(
-        *KEY, "scope", "depth", "means", "n_missing", number_array(features).alias("point")
-    )
-    informative = F.col("n_missing") < len(features)
-    regions = _fit_regions(points.where(informative), n_rows, deepest if most_cells else 0)
-
-    donors = points.where(informative).select(*KEY, "scope", "point", _region_of(regions, F.col("point")).alias("region"))
-    cells = materialize(_missing_cells(points))
-    typical = F.zip_with("point", "means", lambda known, mean: F.coalesce(known, mean))
-    probes = top_per_group(cells.where(informative), ["probe"], KEY, 1).select(
-        "probe", "scope", "depth", "point", "wanted", _region_of(regions, typical).alias("region")
-    )
-    if len(regions.feature) > 1:
-        donors, probes = materialize(donors), materialize(probes)
-    candidates = _visit(probes.withColumn("radius", F.lit(math.inf)), donors, k, most_cells, most_donors)
-    if len(regions.feature) > 1:
-        candidates = materialize(candidates)
-        radius = F.coalesce(F.get("donors", k - 1)["distance"], F.lit(math.inf))
-        bounded = probes.join(_best(candidates, k), "probe", "left").withColumn("radius", radius).drop("donors")
-        further = _visit(_routes(bounded, regions, slack), donors, k, most_cells, most_donors)
-        candidates = candidates.unionByName(further)
-
-    feature = F.get(F.lit(list(features)).cast("array<string>"), "wanted")
+    points = scoped.join(F.broadcast(scopes), "scope").withColumn("point", number_array(features))
+    incomplete = points.where(~all_known(features)).select(*KEY, "scope", "depth", "means", "point")
+    cells = materialize(_missing_cells(incomplete))
+    informative = F.array_max("point").isNotNull()
+    probes = top_per_group(cells.where(informative), ["probe"], KEY, 1).drop("rank", *KEY)
+    donors = points.dropna(thresh=1, subset=list(features)).select(*KEY, "scope", "depth", "point")
+    search = _Search(probes.withColumn("radius", F.lit(math.inf)), donors, most_cells, most_donors, k)
+    if 2**depth <= FEW_REGIONS or not most_cells:
+        candidates = search.everywhere()
+    else:
+        sample = donors.where(lottery(0, *KEY) < SAMPLE_PER_REGION * 2**depth / n_rows).toArrow()
+        candidates = search.nearby(Regions.halving(stacked(sample.sort_by(BY_KEY)["point"]), depth), slack)
+
     filled = F.coalesce(_weighted_mean(), F.get("means", "wanted"))
-    answered = join_lookup(cells, _best(candidates, k), ["probe"], "left")
+    answered = join_lookup(cells, search.best(candidates), ["probe"], "left")
+    feature = F.get(name_array(features), "wanted")
     return answered.select(*KEY, feature.alias("feature"), "donors", filled.alias("filled"))
 
 
-def _fit_regions(points: DataFrame, n_rows: int, depth: int) -> Regions:
-    """Draw the regions' borders from a sample of fixed size. They decide the cost, not the result."""
-    sample = np.zeros((0, 1))
-    if depth > 0:
-        share = max(MIN_SAMPLE, SAMPLE_PER_REGION * 2**depth) / n_rows
-        drawn = points.where(lottery(0, *KEY) < share).select(*KEY, "point").toArrow()
-        if drawn.num_rows:
-            sample = _points(drawn.sort_by([(name, "ascending") for name in KEY]))
-    return Regions.halving(sample, depth)
-
-
 def fill_gaps(rows: DataFrame, cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """Put the ``filled`` values of ``nearest_donors`` into the rows. Complete rows are not shuffled."""
-    fills = cells.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("feature", "filled"))).alias("fills"))
+    fills = F.map_from_entries(F.collect_list(F.struct("feature", "filled"))).alias("fills")
+    patches = {name: F.expr(f"coalesce(`{name}`, fills['{name}'])") for name in features}
     complete = all_known(features)
-    patched = rows.where(~complete).join(fills, list(KEY))
-    patched = patched.withColumns({name: F.expr(f"coalesce(`{name}`, fills['{name}'])") for name in features})
+    patched = rows.where(~complete).join(cells.groupBy(*KEY).agg(fills), list(KEY)).withColumns(patches)
     return rows.where(complete).unionByName(patched.drop("fills"))
 
 

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from factorloom.functions import distributions
-from factorloom.operators.blocks import first_value, matrix, per_group
 from factorloom.operators.folds import FOLD, training_rows
-from factorloom.operators.linear import INTERCEPT, RANK_TOLERANCE, condensed_training_rows, weighted_sum
+from factorloom.operators.linear import INTERCEPT, RANK_TOLERANCE, weighted_sum, with_condensed_rows
 from factorloom.operators.skew import SLICE, OrderedGroups
 from factorloom.session import materialize
 
@@ -22,38 +23,46 @@ NEGLIGIBLE = 1e-20
 # The omnibus test's approximations need this many residuals.
 OMNIBUS_MIN_ROWS = 8
 
-FIT_COLUMNS = """n long, terms array<string>, coefs array<double>, unit_variances array<double>,
-    sse double, sst double, condition_number double"""
+FIT = "coefs array<double>, unit_variances array<double>, sse double, sst double, condition_number double"
+
+
+def _fit(condensed: np.ndarray) -> dict | None:
+    """The fit of the last column on the others, the first being constant; None if they are dependent."""
+    triangle = np.linalg.qr(condensed, mode="r")
+    left, singular, right = np.linalg.svd(triangle[:-1, :-1])
+    if singular[-1] <= RANK_TOLERANCE * singular[0]:
+        return None
+    inverse = (right.T / singular) @ left.T
+    # The last column splits the labels' sum of squares: their mean, each feature, the residual.
+    squares = triangle[:, -1] ** 2
+    sse, sst = (part if part > NEGLIGIBLE * squares.sum() else 0.0 for part in (squares[-1], squares[1:].sum()))
+    return {
+        "coefs": inverse @ triangle[:-1, -1],
+        "unit_variances": (inverse**2).sum(axis=1),
+        "sse": sse,
+        "sst": sst,
+        "condition_number": singular[0] / singular[-1],
+    }
 
 
 def fit_with_intercept(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> DataFrame:
     """One fit per fold that has more training rows than terms, and no linearly dependent terms."""
-    terms = [INTERCEPT, *features]
-
-    def solve(block: pa.Table):
-        n, k = first_value(block, "n_train"), len(terms)
-        if n <= k:
-            return None
-        triangle = np.linalg.qr(matrix(block, [*terms, "label"]), mode="r")
-        left, singular, right = np.linalg.svd(triangle[:k, :k])
-        if singular[-1] <= RANK_TOLERANCE * singular[0]:
-            return None
-        inverse = (right.T / singular) @ left.T
-        # The last column splits the labels' sum of squares: their mean, each feature, the residual.
-        squares = triangle[:, k] ** 2
-        sse, sst = (s if s > NEGLIGIBLE * squares.sum() else 0.0 for s in (squares[k], squares[1:].sum()))
-        return {
-            "n": [n],
-            "terms": [terms],
-            "coefs": [inverse @ triangle[:k, k]],
-            "unit_variances": [(inverse**2).sum(axis=1)],
-            "sse": [sse],
-            "sst": [sst],
-            "condition_number": [singular[0] / singular[-1]],
-        }
+    terms, fit_type = [INTERCEPT, *features], StructType.fromDDL(FIT)
 
-    fits = per_group(condensed_training_rows(rows, folds, features), FOLD, solve, FIT_COLUMNS)
-    return materialize(fits.withColumn("df_resid", F.col("n") - len(terms)))
+    @F.arrow_udf(fit_type)
+    def fit_each(condensed: pa.Array) -> pa.Array:
+        fits = [_fit(fold.values.to_numpy().reshape(-1, len(terms) + 1)) for fold in condensed]
+        return pa.array(fits, to_arrow_type(fit_type))
+
+    large_enough = folds.where(F.col("n_train") > len(terms))
+    fits = with_condensed_rows(rows, large_enough, features).select(
+        *FOLD,
+        F.col("n_train").alias("n"),
+        (F.col("n_train") - len(terms)).alias("df_resid"),
+        F.lit(terms).alias("terms"),
+        fit_each("condensed").alias("fit"),
+    )
+    return materialize(fits).where(F.isnotnull("fit")).select("*", "fit.*").drop("fit")
 
 
 def term_inference(fits: DataFrame, confidence: float = 0.95) -> DataFrame:

@@ -8,16 +8,16 @@ dependent features and perfect fits can be told from merely awkward ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.values import finite, sum_of
-from factorloom.operators.blocks import first_value, matrix, per_group
-from factorloom.operators.folds import FOLD, tested_rows, training_rows
+from factorloom.functions.values import finite, name_array, sum_of
+from factorloom.operators.blocks import matrix, stacked
+from factorloom.operators.folds import tested_rows, training_rows
 from factorloom.operators.panel import value_columns
 from factorloom.operators.skew import broadcast_if_small, join_lookup
 from factorloom.session import materialize
@@ -25,31 +25,43 @@ from factorloom.session import materialize
 INTERCEPT = "const"
 # A singular value below this share of the largest counts as zero.
 RANK_TOLERANCE = 1e-12
+TRIANGLE_COLUMNS = "month_end date, triangle array<double>"
 
 
-def _condense_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a stream of (month, numbers...) rows to one triangular matrix per month."""
-    triangles, names = {}, None
-    for batch in batches:
-        names = batch.schema.names
-        months = batch["month_end"].to_numpy(zero_copy_only=False)
+def _triangle_per_month(batches: Iterable[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Reduce batches of (months, rows) to one square triangular matrix per month."""
+    triangles = {}
+    for months, rows in batches:
+        months, width = months.to_numpy(zero_copy_only=False), rows.shape[-1]
         order = np.argsort(months, kind="stable")
         distinct, starts = np.unique(months[order], return_index=True)
-        for month, block in zip(distinct, np.split(matrix(batch, names[1:])[order], starts[1:])):
-            stacked = np.vstack([triangles[month], block]) if month in triangles else block
-            triangles[month] = np.linalg.qr(stacked, mode="r")
+        for month, block in zip(distinct.tolist(), np.split(rows[order], starts[1:])):
+            so_far = triangles.get(month, np.zeros((width, width)))
+            triangles[month] = np.linalg.qr(np.vstack([so_far, block.reshape(-1, width)]), mode="r")
     if triangles:
-        months = np.repeat(list(triangles), [len(triangle) for triangle in triangles.values()])
-        yield pa.record_batch([months, *np.vstack(list(triangles.values())).T], names=names)
+        flat = [triangle.ravel() for triangle in triangles.values()]
+        yield pa.record_batch({"month_end": list(triangles), "triangle": flat})
 
 
-def condensed_training_rows(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A few rows per fold and month that give every least squares fit the same result as the real ones."""
-    labelled = rows.where(F.isnotnull("label"))
-    design = labelled.select("month_end", F.lit(1.0).alias(INTERCEPT), *features, "label")
-    partial = design.mapInArrow(_condense_partition, design.schema)
-    monthly = partial.repartition("month_end").mapInArrow(_condense_partition, design.schema)
-    return training_rows(monthly, folds)
+def with_condensed_rows(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The folds that have training rows, with a few ``condensed`` rows that stand for them in any fit.
+
+    These are flattened into one array, each row being the constant, the features and the label.
+    """
+    columns = [INTERCEPT, *features, "label"]
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _triangle_per_month((batch["month_end"], matrix(batch, columns)) for batch in batches)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = (-1, len(columns), len(columns))
+        return _triangle_per_month((b["month_end"], stacked(b["triangle"]).reshape(shape)) for b in batches)
+
+    design = rows.where(F.isnotnull("label")).withColumn(INTERCEPT, F.lit(1.0))
+    partial = design.selectExpr("month_end", *columns).mapInArrow(condense, TRIANGLE_COLUMNS)
+    monthly = partial.repartition("month_end").mapInArrow(merge, TRIANGLE_COLUMNS)
+    condensed = F.flatten(F.collect_list("triangle")).alias("condensed")
+    return training_rows(monthly, folds).groupBy(*folds.columns).agg(condensed)
 
 
 def fit_linear(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -59,17 +71,20 @@ def fit_linear(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> Da
     fold uses only those features and gives the others a zero.
     """
 
-    def solve(block: pa.Table):
-        chosen = first_value(block, "chosen") if "chosen" in block.column_names else features
-        used = np.isin(features, chosen)
-        coefs = np.zeros(len(features))
-        design, labels = matrix(block, features)[:, used], block["label"].to_numpy()
-        coefs[used] = np.linalg.lstsq(design, labels, rcond=RANK_TOLERANCE)[0]
-        return {"features": [features], "coefs": [coefs]}
-
-    condensed = condensed_training_rows(rows, folds, features)
-    by = [name for name in folds.columns if name != "chosen"]
-    return materialize(per_group(condensed, by, solve, "features array<string>, coefs array<double>"))
+    def solve(condensed: pa.ListScalar, chosen: list[str]) -> np.ndarray:
+        numbers = condensed.values.to_numpy().reshape(-1, len(features) + 2)
+        used, coefs = np.isin(features, chosen), np.zeros(len(features))
+        coefs[used] = np.linalg.lstsq(numbers[:, 1:-1][:, used], numbers[:, -1], rcond=RANK_TOLERANCE)[0]
+        return coefs
+
+    @F.arrow_udf("array<double>")
+    def solve_each(condensed: pa.Array, chosen: pa.Array) -> pa.Array:
+        return pa.array(map(solve, condensed, chosen.to_pylist()), pa.list_(pa.float64()))
+
+    names = name_array(features)
+    coefs = solve_each("condensed", "chosen" if "chosen" in folds.columns else names)
+    models = with_condensed_rows(rows, folds, features).withColumns({"features": names, "coefs": coefs})
+    return materialize(models.drop("condensed", "chosen"))
 
 
 def weighted_sum(features: Sequence[str]) -> Column:

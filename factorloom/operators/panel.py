@@ -20,8 +20,8 @@ SKETCH_BITS = 14
 
 
 def value_columns(rows: DataFrame) -> list[str]:
-    """The factors and targets of a panel: its double columns, apart from the label."""
-    return [name for name, kind in rows.dtypes if kind == "double" and name != "label"]
+    """The factors and targets of a panel: its double columns, apart from the derived ones."""
+    return [name for name, kind in rows.dtypes if kind == "double" and name not in ("label", "norm")]
 
 
 def _history() -> WindowSpec:
@@ -76,10 +76,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def drop_empty_columns(rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """``rows`` without the value columns that hold nothing. Pass their ``column_profile`` if at hand."""
-    profile = column_profile(rows) if profile is None else profile
-    return rows.drop(*[row.column_name for row in profile.where("dropped").collect()])
+def drop_empty_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` without the value columns that are null throughout."""
+    names = value_columns(rows)
+    counts = rows.selectExpr(*[f"count(`{name}`)" for name in names]).first()
+    return rows.drop(*[name for name, count in zip(names, counts) if count == 0])
 
 
 def _label(target: str, contiguous: bool) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.skew import (
-    GROUP_ROWS,
     SUM,
     OrderedGroups,
     broadcast_if_small,
@@ -40,7 +39,8 @@ def with_percentile(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     if hot is None:
         return with_percentile_in_small_groups(rows, by, value)
     ordinary = with_percentile_in_small_groups(rows.join(hot, list(by), "left_anti"), by, value)
-    return ordinary.unionByName(_with_percentile_in_hot_groups(rows.join(hot, list(by)), by, value))
+    crowded = _with_percentile_in_hot_groups(rows.join(hot, list(by), "left_semi"), by, value)
+    return ordinary.unionByName(crowded).selectExpr(*rows.columns, "percentile")
 
 
 def with_percentile_in_small_groups(rows: DataFrame, by: Sequence[str], value: Column | str) -> DataFrame:
@@ -53,8 +53,10 @@ def with_percentile_in_small_groups(rows: DataFrame, by: Sequence[str], value: C
 
 
 def _with_percentile_in_hot_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Find the lowest value of each bucket from counts of distinct values, then look rows up in these."""
-    rows = rows.drop(GROUP_ROWS)
+    """Find the lowest value of each bucket from counts of distinct values, then bisect these for each row.
+
+    The rows themselves are not shuffled. What is broadcast has one row of 100 edges per hot group.
+    """
     ties = materialize(group_sizes(rows.where(F.isnotnull(value)), [*by, value], "_ties"))
     totals = ties.groupBy(*by).agg(F.sum("_ties").alias("_n"))
     counted = OrderedGroups.of(ties, by, [value]).running("_up_to", SUM, F.col("_ties")).rows
@@ -63,11 +65,15 @@ def _with_percentile_in_hot_groups(rows: DataFrame, by: Sequence[str], value: st
         .groupBy(*by, _bucket(F.col("_up_to") - F.col("_ties"), F.col("_n")).alias("percentile"))
         .agg(F.min(value).alias("lowest"))
         .groupBy(*by)
-        .agg(F.collect_list(F.struct("lowest", "percentile")).alias("_edges"))
+        .agg(F.sort_array(F.collect_list(F.struct("lowest", "percentile"))).alias("edges"))
+        .selectExpr(*by, "edges.lowest as _lowest", "edges.percentile as _buckets", "0 as _at")
     )
-    reached = F.filter("_edges", lambda edge: edge["lowest"] <= F.col(value))
-    placed = join_lookup(rows, broadcast_if_small(materialize(edges)), by, "left")
-    return placed.withColumn("percentile", F.array_max(reached["percentile"])).drop("_edges")
+    placed = rows.join(F.broadcast(edges), list(by), "left")
+    for step in (64, 32, 16, 8, 4, 2, 1):
+        reached = f"get(_lowest, _at + {step}) <= `{value}`"
+        placed = placed.withColumn("_at", F.expr(f"_at + if({reached}, {step}, 0)"))
+    percentile = F.when(F.isnotnull(value), F.get("_buckets", "_at"))
+    return placed.withColumn("percentile", percentile).drop("_lowest", "_buckets", "_at")
 
 
 def select_top(ranked: DataFrame, cutoff: int = CUTOFF) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.values import lottery, number_array
+from factorloom.functions.values import lottery, name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, matrix, per_group
 from factorloom.operators.folds import FOLD, fold_months, tested_rows, training_rows
 from factorloom.operators.panel import KEY
@@ -119,9 +119,10 @@ def _start(rows: DataFrame, folds: DataFrame, features: Sequence[str], settings:
         pooled += [F.expr(f"{mean} as {name}_mean"), F.expr(f"{variance} as {name}_variance")]
     moments = training_rows(monthly, folds).groupBy(*FOLD).agg(*pooled)
 
-    draw = [lottery(settings.seed, *KEY), *KEY]
-    shortlist = top_per_group(points, ["month_end"], draw, settings.n_landmarks)
-    drawn = top_per_group(training_rows(shortlist, folds), FOLD, draw, settings.n_landmarks)
+    tickets = points.withColumn("ticket", lottery(settings.seed, *KEY))
+    shortlist = top_per_group(tickets, ["month_end"], ["ticket", "security_id"], settings.n_landmarks)
+    distinct = training_rows(shortlist, folds).groupBy(*FOLD, "point").agg(F.min("ticket").alias("ticket"))
+    drawn = top_per_group(distinct, FOLD, ["ticket", "point"], settings.n_landmarks)
     landmarks = F.sort_array(F.collect_list(F.struct("rank", "point")))["point"]
 
     kernels, searches = {}, {}
@@ -136,7 +137,7 @@ def _start(rows: DataFrame, folds: DataFrame, features: Sequence[str], settings:
 
 def _steady(aggregate: float) -> float:
     """Drop the last digits, which depend on the order of summation, so that a rerun starts alike."""
-    return float(f"{aggregate:.10g}")
+    return float(f"{aggregate:.11g}")
 
 
 def _partial_sums(points: np.ndarray, labels: np.ndarray, kernel: Kernel, search: Search, epsilon: float):
@@ -192,7 +193,7 @@ def _newton_pass(
         trial, penalty = searches[fold].trial, Kernel(*kernels.value[fold]).penalty()
         (n, loss, error), direction, curvature = np.split(_added(parts), [3, 3 + len(trial)])
         system = penalty + settings.cost * curvature.reshape(penalty.shape)
-        # Equal landmarks would make the system singular.
+        # Nearly equal landmarks would make the system singular.
         system[np.diag_indices_from(system)] *= 1 + 1e-11
         step = np.linalg.solve(system, settings.cost * direction - penalty @ trial)
         objective = trial @ penalty @ trial / 2 + settings.cost * loss
@@ -239,11 +240,13 @@ def fit_svr(
         "landmarks": [kernel.landmarks.ravel() for kernel in kernels.values()],
         "weights": [search.best for search in searches.values()],
     }
-    return spark.createDataFrame(pa.table(models), MODEL_COLUMNS)
+    return spark.createDataFrame(pa.table(models), MODEL_COLUMNS).withColumn("features", name_array(features))
 
 
-def score_svr(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+def score_svr(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``gamma`` and ``prediction`` to rows that name their fold. Folds without a model are left out."""
+    features = models.agg(F.max("features")).first()[0]
+    carried = {name: kind for name, kind in rows.dtypes if name not in FOLD}
 
     def score(block: pa.Table, model: pa.Table):
         landmarks, weights = (model[name][0].values.to_numpy() for name in ("landmarks", "weights"))
@@ -251,7 +254,6 @@ def score_svr(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> Da
         scores = {"gamma": np.full(len(block), kernel.gamma), "prediction": kernel.predict(matrix(block, features), weights)}
         return {name: block[name] for name in carried} | scores
 
-    carried = {name: kind for name, kind in rows.dtypes if name not in FOLD}
     returns = ", ".join([*map(" ".join, carried.items()), "gamma double, prediction double"])
     pairs = GroupPairs(rows, models, FOLD).split_left(KEY)
     return pairs.apply(score, returns).select(*rows.columns, "gamma", "prediction")
@@ -262,4 +264,4 @@ def forecast_svr(
 ) -> DataFrame:
     """Fit every fold and score its test month."""
     models = fit_svr(rows, folds, features, settings)
-    return score_svr(tested_rows(rows, folds), models, features).drop("gamma")
+    return score_svr(tested_rows(rows, folds), models).drop("gamma")

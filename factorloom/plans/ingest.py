@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from factorloom.operators import panel
 from factorloom.session import materialize
 from factorloom.sources import benchmark_files, factor_files, return_files
-from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.factor_files import STANDARD, FactorLayout
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
 
-def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout = STANDARD) -> DataFrame:
     """Quarantine the rejected lines of factor files, and return the panel of the others."""
-    checked = factor_files.check_files(lines, layout)
-    out.write("rejected_factor_lines", factor_files.rejected_lines(checked))
-    return factor_files.typed_panel(checked, layout)
+    parsed = materialize(factor_files.parse_lines(lines, factor_files.headers(lines, layout), layout))
+    out.write("rejected_factor_lines", factor_files.rejected_lines(parsed))
+    return factor_files.typed_panel(parsed, layout)
 
 
 def ingest_returns(lines: DataFrame, out: OutputFolder) -> DataFrame:
@@ -69,7 +69,7 @@ def repair_factor_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = OutputFolder.at(spark, out_dir)
     lines = read_input(spark, data_dir, "factor_lines")
-    repaired = factor_files.repair(lines)
+    repaired = materialize(factor_files.repair(lines))
     short = repaired.withColumn("reason", F.when(F.isnull("repaired"), "short"))
     out.write("rejected_factor_lines", factor_files.rejected_lines(short))
     factor_files.write_repaired(lines, repaired, out.table("repaired_files"))

@@ -1,7 +1,7 @@
 """What the file loading jobs return, stated in DuckDB SQL."""
 
 from factorloom.plans.series_sql import finite
-from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.factor_files import STANDARD
 
 
 def _number(text: str) -> str:
@@ -43,7 +43,7 @@ WINDOW newest_first AS (
     PARTITION BY problem, security_id, month_end ORDER BY file_id DESC, line_no DESC)"""
 
 TYPED_FIELDS = ", ".join(
-    f"{_number(_field(field))} AS {name}" for name, field in FactorLayout().numbers.items()
+    f"{_number(_field(field))} AS {name}" for name, field in STANDARD.numbers.items()
 )
 
 FACTOR_ROWS = f"""
@@ -57,7 +57,7 @@ FATE_COUNTS = ", ".join(
 
 FACTOR_FILE_AUDIT = f"""
 SELECT file_id,
-    coalesce(list_sort(names) = {sorted(FactorLayout().fields)} AND names[2] = 'Company Name', false)
+    coalesce(list_sort(names) = {sorted(STANDARD.fields)} AND names[2] = 'Company Name', false)
         AS header_ok,
     count(*) AS n_lines, {FATE_COUNTS}
 FROM ({FACTOR_LINE_FATES}) GROUP BY ALL"""

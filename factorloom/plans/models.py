@@ -11,7 +11,7 @@ from factorloom.operators import features, folds, forest, inference, linear, pan
 from factorloom.operators.folds import FOLD
 from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
-from factorloom.plans.panels import FEATURES, clean_panel, labelled_panel
+from factorloom.plans.panels import FEATURES, TARGET, clean_panel
 from factorloom.session import materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
@@ -25,9 +25,10 @@ class ModelInputs:
     """What the models of a feed work on. Each part is computed when first used, and only once."""
 
     def __init__(self, feed: DataFrame):
-        labelled = labelled_panel(feed)
-        self.candidates = panel.value_columns(labelled)
-        self.rows = features.normalize(features.complete_rows(labelled, self.candidates), self.candidates)
+        labelled = panel.labelled(panel.clean(feed), TARGET).drop("row_id")
+        scaled = panel.drop_empty_columns(materialize(features.normalize(labelled, panel.value_columns(labelled))))
+        self.candidates = panel.value_columns(scaled)
+        self.rows = features.complete_rows(scaled, self.candidates)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ModelInputs:
@@ -153,12 +154,12 @@ def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a random forest to each hold-out split and score its training and test rows.
 
-    Writes ``forest_trunks`` and ``forest_trees``, the latter with the names of the features.
+    Writes ``forest_trunks`` and ``forest_trees``.
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
     fitted = forest.fit_forests(data.rows, data.holdouts, data.features)
     stored = forest.Forests(out.write("forest_trunks", fitted.trunks), out.write("forest_trees", fitted.trees))
-    scored = forest.score_forests(data.holdout_rows, stored, data.features)
+    scored = forest.score_forests(data.holdout_rows, stored)
     return scored.select("train_start", *KEY, "role", "label", "prediction")
 
 
@@ -169,7 +170,7 @@ def svr_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
     stored = out.write("svr_models", svr.fit_svr(data.rows, data.holdouts, data.features, HOLDOUT_SVR))
-    scored = svr.score_svr(data.holdout_rows, stored, data.features)
+    scored = svr.score_svr(data.holdout_rows, stored)
     return scored.select("train_start", *KEY, "role", "label", "gamma", "prediction")
 
 

@@ -29,7 +29,8 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Count the known cells of each numeric column. Writes ``feed`` without the columns that have none."""
     feed = read_input(spark, data_dir, "factor_panel")
     profile = materialize(panel.column_profile(feed))
-    OutputFolder.at(spark, out_dir).write("feed", panel.drop_empty_columns(feed, profile))
+    empty = [row.column_name for row in profile.where("dropped").collect()]
+    OutputFolder.at(spark, out_dir).write("feed", feed.drop(*empty))
     return profile
 
 
@@ -64,9 +65,9 @@ def backfill_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.backfill(clean_panel(spark, data_dir), FEATURES).selectExpr(*KEY, "n_filled", *FEATURES)
 
 
-def labelled_panel(feed: DataFrame) -> DataFrame:
-    """The feed's clean rows that have a next return score, without features that none of them has."""
-    return panel.drop_empty_columns(materialize(panel.labelled(panel.clean(feed), TARGET).drop("row_id")))
+def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows that have a next return score, without the features that none of them has."""
+    return panel.drop_empty_columns(materialize(panel.labelled(clean_panel(spark, data_dir), TARGET)))
 
 
 def _impute(rows: DataFrame, within_month: bool, out: OutputFolder) -> DataFrame:
@@ -82,7 +83,7 @@ def knn_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Returns the filled cells and writes the completed rows to ``filled_panel``.
     """
-    rows = labelled_panel(read_input(spark, data_dir, "factor_panel"))
+    rows = _labelled_panel(spark, data_dir)
     return _impute(rows, False, OutputFolder.at(spark, out_dir))
 
 
@@ -97,7 +98,7 @@ def knn_impute_by_month(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def approx_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """``knn_impute`` from nearly nearest rows at a fraction of the cost, naming the donors used."""
-    rows = labelled_panel(read_input(spark, data_dir, "factor_panel"))
+    rows = _labelled_panel(spark, data_dir)
     cells = imputation.nearest_donors(rows, panel.value_columns(rows), slack=imputation.APPROXIMATE)
     donors = [
         F.get("donors", position)[field].alias(f"donor{position + 1}_{name}")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
 from factorloom.plans.ingest import ingest_factors, ingest_returns
 from factorloom.plans.series import report_benchmarks
-from factorloom.session import materialize
+from factorloom.session import Result, concurrently, materialize
 from factorloom.sources import matrices
-from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
 from factorloom.sources.inputs import PANEL_VALUES, TEXT_DELIVERIES, read_input
 from factorloom.sources.tables import OutputFolder
 
@@ -80,76 +81,92 @@ class Backtest:
     summary: DataFrame
 
 
-def with_held(predictions: DataFrame) -> DataFrame:
-    """Rank each fold's scored test rows, and mark those that are ``held``."""
-    scored = materialize(predictions.select(*FOLD, *KEY, "asset_id", "label", "prediction"))
+def with_held(predictions: DataFrame, *extra: str) -> DataFrame:
+    """Rank each fold's scored test rows, and mark those that are ``held``. Features are dropped."""
+    scored = materialize(predictions.select(*FOLD, *KEY, "asset_id", "label", "prediction", *extra))
     ranked = ranking.with_percentile(scored, FOLD, "prediction")
     return ranked.withColumn("held", F.coalesce(F.col("percentile") > ranking.CUTOFF, F.lit(False)))
 
 
 class Study:
-    """The study's stages on one data folder. Each is computed once and stored in ``out``."""
+    """The study's stages. Each is computed once, when first needed, and stored in ``out``.
 
-    def __init__(self, data_dir: str, out: OutputFolder, layout: FactorLayout = FactorLayout()):
-        self.data_dir, self.out, self.layout = data_dir, out, layout
-        self._inputs: dict[str, DataFrame] = {}
-        self._prepared: dict[str, PreparedPanel] = {}
+    ``read`` gives the input of a name: ``factor_lines``, ``return_lines`` or ``bench_rows``.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], out: OutputFolder, layout: FactorLayout = STANDARD):
+        self.read, self.out, self.layout = read, out, layout
+        self._results, self._locks = {}, {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str, out_dir: str | None, resume: bool = False) -> Study:
+        return cls(partial(read_input, spark, data_dir), OutputFolder.at(spark, out_dir, resume))
+
+    def _once(self, name: str, compute: Callable[[], Result]) -> Result:
+        """Strategies run side by side: the first to need a shared stage computes it, the others wait."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]
 
     def input(self, name: str) -> DataFrame:
-        if name not in self._inputs:
-            self._inputs[name] = read_input(self.out.spark, self.data_dir, name)
-        return self._inputs[name]
+        return self._once(name, partial(self.read, name))
 
     def check_inputs(self) -> None:
         """Record the size and checksum of each input, and refuse to resume on different ones."""
-        sums = [
-            self.input(name).selectExpr(f"'{name}' as input", "count(*) as n_rows", "bit_xor(xxhash64(*)) as checksum")
-            for name in TEXT_DELIVERIES
-        ]
+        measures = "count(*) as n_rows", "bit_xor(xxhash64(*)) as checksum"
+        sums = [self.input(name).selectExpr(f"'{name}' as input", *measures) for name in TEXT_DELIVERIES]
         found = materialize(reduce(DataFrame.unionByName, sums))
-        changed = sorted(row.input for row in found.exceptAll(self.out.write("inputs", found)).collect())
+        changed = set(found.collect()) - set(self.out.write("inputs", found).collect())
         if changed:
-            raise ValueError(f"{self.out.path} holds a study of other {', '.join(changed)}; use a new folder.")
+            names = ", ".join(sorted(row.input for row in changed))
+            raise ValueError(f"{self.out.path} holds a study of other {names}; use a new folder.")
 
-    @cached_property
     def factors(self) -> DataFrame:
-        rows = ingest_factors(self.input("factor_lines"), self.out, self.layout)
-        return materialize(rows.drop("file_id", "line_no"))
+        def load() -> DataFrame:
+            return ingest_factors(self.input("factor_lines"), self.out, self.layout).drop(*DELIVERY_ORDER)
+
+        return self._once("factors", load)
 
-    @cached_property
     def returns(self) -> DataFrame:
-        return ingest_returns(self.input("return_lines"), self.out)
+        return self._once("returns", lambda: ingest_returns(self.input("return_lines"), self.out))
 
     def prepared(self, target: str) -> PreparedPanel:
         """Store ``<target>/panel`` and ``<target>/features``."""
+        out = self.out / target
 
-        def prepare() -> DataFrame:
-            rows = panel.drop_empty_columns(materialize(panel.labelled(self.factors, target)))
+        def fill_and_scale() -> DataFrame:
+            rows = panel.drop_empty_columns(materialize(panel.labelled(self.factors(), target)))
             names = panel.value_columns(rows)
             return features.normalize(imputation.impute(rows, names), names).drop("norm")
 
-        if target not in self._prepared:
-            out = self.out / target
-            rows = out.write("panel", prepare)
-            chosen = out.write("features", features.feature_scores(rows, panel.value_columns(rows)).where("selected"))
-            self._prepared[target] = PreparedPanel(rows, features.selected_names(chosen))
-        return self._prepared[target]
+        def prepare() -> PreparedPanel:
+            rows = out.write("panel", fill_and_scale)
+            best = features.feature_scores(rows, panel.value_columns(rows)).where("selected")
+            return PreparedPanel(rows, features.selected_names(out.write("features", best)))
+
+        return self._once(target, prepare)
 
     def holdout(self) -> DataFrame:
         """Store under ``holdout`` the test errors and the full summary of one linear fit."""
         data, out = self.prepared("ret_score"), self.out / "holdout"
 
         def report() -> DataFrame:
-            split = folds.holdout_folds(data.rows, folds.HOLDOUT_STARTS[:1])
-            errors = error_metrics(linear.forecast_linear(data.rows, split, data.features), FOLD, "label", "prediction")
-            fit = inference.fit_with_intercept(data.rows, split, data.features)
-            out.write("terms", inference.term_inference(fit))
-            out.write("residual_diagnostics", inference.residual_diagnostics(data.rows, fit, data.features))
-            statistics = out.write("fit_statistics", inference.fit_statistics(fit))
+            rows, names = data.rows, data.features
+            split = folds.holdout_folds(rows, folds.HOLDOUT_STARTS[:1])
+            fit = inference.fit_with_intercept(rows, split, names)
+            steps = [
+                lambda: linear.forecast_linear(rows, split, names),
+                lambda: out.write("fit_statistics", inference.fit_statistics(fit)),
+                lambda: out.write("terms", inference.term_inference(fit)),
+                lambda: out.write("residual_diagnostics", inference.residual_diagnostics(rows, fit, names)),
+            ]
+            predictions, statistics, *_ = concurrently(out.spark, steps)
+            errors = error_metrics(predictions, FOLD, "label", "prediction").drop("n")
             quality = statistics.selectExpr(*FOLD, "r2 as fit_r2", "adj_r2", "f_stat", "f_p_value")
-            return split.join(errors, list(FOLD), "left").join(quality, list(FOLD), "left").drop("train_start", "n")
+            return split.join(errors, list(FOLD), "left").join(quality, list(FOLD), "left")
 
-        return out.write("report", report)
+        return out.write("report", report).drop("train_start")
 
     def backtest(self, strategy: Strategy) -> Backtest:
         """Store a strategy's results under its name."""
@@ -161,39 +178,47 @@ class Study:
             scored = with_held(strategy.forecast(data.model_rows, final_folds, data.features))
             return scored.withColumn("strategy", F.lit(strategy.name))
 
-        predictions = out.write("predictions", predict)
+        predictions, returns = concurrently(out.spark, [partial(out.write, "predictions", predict), self.returns])
         picks = predictions.where("held")
         held = out.write("holdings", holdings.distinct_holdings(picks, OWNER))
-        months = out.write("returns", lambda: holdings.backtest(held, self.returns, OWNER))
-        summary = out.write("information_coefficient", performance.evaluate(months, OWNER))
-        if strategy.exports_matrices:
-            exports = {
-                "weight_matrices": matrices.weight_cells(holdings.with_equal_weights(held, OWNER)),
-                "prediction_matrices": matrices.carried_cells(turnover.carry_leavers(picks, OWNER), OWNER, "label"),
-            }
-            for name, cells in exports.items():
-                if not out.is_done(name):
-                    matrices.write_matrices(cells, OWNER, out.table(name))
-        return Backtest(predictions, months, summary)
+
+        def earn() -> Backtest:
+            months = out.write("returns", holdings.backtest(held, returns, OWNER))
+            summary = out.write("information_coefficient", performance.evaluate(months, OWNER))
+            return Backtest(predictions, months, summary)
+
+        exports = _exports(picks, held, out) if strategy.exports_matrices else []
+        return concurrently(out.spark, [earn, *exports])[0]
+
+    def summarize(self, strategy: Strategy) -> DataFrame:
+        """One row on a strategy's backtest, even if it had no folds."""
+        result = self.backtest(strategy)
+        tested = result.predictions.agg(
+            F.lit(strategy.name).alias("strategy"),
+            F.lit(strategy.target).alias("target"),
+            F.count_distinct("month_end").alias("n_folds"),
+            F.min("month_end").alias("first_month"),
+            F.max("month_end").alias("last_month"),
+        )
+        return tested.join(result.summary.select(*OWNER, "final_growth", "ic", "p_value"), "strategy", "left")
 
     def run(self, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
         """Run every stage, and store and return the ``summary`` with one row per strategy."""
+        self.check_inputs()
+        reports = [self.holdout, partial(report_benchmarks, self.input("bench_rows"), self.out)]
+        backtests = [partial(self.summarize, strategy) for strategy in strategies]
+        summaries = concurrently(self.out.spark, backtests + reports)[: len(backtests)]
+        return self.out.write("summary", reduce(DataFrame.unionByName, summaries))
 
-        def summarize(strategy: Strategy) -> DataFrame:
-            result = self.backtest(strategy)
-            tested = result.predictions.agg(
-                F.lit(strategy.name).alias("strategy"),
-                F.lit(strategy.target).alias("target"),
-                F.count_distinct("month_end").alias("n_folds"),
-                F.min("month_end").alias("first_month"),
-                F.max("month_end").alias("last_month"),
-            )
-            return tested.join(result.summary.select(*OWNER, "final_growth", "ic", "p_value"), "strategy", "left")
 
-        self.check_inputs()
-        report_benchmarks(self.input("bench_rows"), self.out)
-        self.holdout()
-        return self.out.table("summary").write(reduce(DataFrame.unionByName, map(summarize, strategies)))
+def _exports(picks: DataFrame, held: DataFrame, out: OutputFolder) -> list[Callable[[], DataFrame]]:
+    """The steps that write a strategy's CSV matrices, less those that are done."""
+    cells = {
+        "weight_matrices": matrices.weight_cells(holdings.with_equal_weights(held, OWNER)),
+        "prediction_matrices": matrices.carried_cells(turnover.carry_leavers(picks, OWNER), OWNER, "label"),
+    }
+    pending = [name for name in cells if not out.is_done(name)]
+    return [partial(matrices.write_matrices, cells[name], OWNER, out.table(name)) for name in pending]
 
 
 def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -201,11 +226,13 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes each target's ``panel`` and ten ``features``, and ``rejected_factor_lines``.
     """
-    study = Study(data_dir, OutputFolder.at(spark, out_dir))
-    panels = [
-        panel.padded(study.prepared(target).rows, [f"'{target}' as target", *KEY, "asset_id", "label"], PANEL_VALUES)
-        for target in panel.TARGETS
-    ]
+    study = Study.at(spark, data_dir, out_dir)
+
+    def prepare(target: str) -> DataFrame:
+        rows = study.prepared(target).rows.withColumn("target", F.lit(target))
+        return panel.padded(rows, ["target", *KEY, "asset_id", "label"], PANEL_VALUES)
+
+    panels = concurrently(spark, [partial(prepare, target) for target in panel.TARGETS])
     return reduce(DataFrame.unionByName, panels)
 
 
@@ -214,7 +241,14 @@ def holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes the fit's ``terms``, ``fit_statistics`` and ``residual_diagnostics`` under ``holdout``.
     """
-    return Study(data_dir, OutputFolder.at(spark, out_dir)).holdout()
+    return Study.at(spark, data_dir, out_dir).holdout()
+
+
+def holdout_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The terms of the fit behind ``holdout_report``, with standard errors, t tests and 95% intervals."""
+    data = Study.at(spark, data_dir, out_dir).prepared("ret_score")
+    split = folds.holdout_folds(data.rows, folds.HOLDOUT_STARTS[:1])
+    return inference.term_inference(inference.fit_with_intercept(data.rows, split, data.features)).drop(*FOLD)
 
 
 def walk_forward_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,13 +256,13 @@ def walk_forward_picks(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes each test month's model to ``linear_models``, the ``picks`` and the final folds' ``holdings``.
     """
-    out = OutputFolder.at(spark, out_dir)
-    data = Study(data_dir, out).prepared("ret_score")
+    study = Study.at(spark, data_dir, out_dir)
+    data, out = study.prepared("ret_score"), study.out
     models = linear.fit_linear(data.rows, folds.walk_forward_folds(data.rows), data.features)
     out.write("linear_models", models.where("is_final"))
-    top = with_held(linear.predict_linear(data.rows, models, data.features)).where("held")
+    top = with_held(linear.predict_linear(data.rows, models, data.features), "is_final").where("held")
     columns = ["train_start", *KEY, "asset_id", "label", "prediction", "percentile", "is_final"]
-    picks = out.write("picks", top.join(F.broadcast(models), list(FOLD)).select(*columns))
+    picks = out.write("picks", top.select(*columns))
     out.write("holdings", holdings.distinct_holdings(picks.where("is_final"), []))
     return picks
 
@@ -239,7 +273,8 @@ def _monthly_report(result: Backtest) -> DataFrame:
 
 
 def _scored_report(result: Backtest) -> DataFrame:
-    rows = result.predictions.join(F.broadcast(result.months), ["strategy", "month_end"], "left")
+    one_row_per_month = F.broadcast(result.months)
+    rows = result.predictions.join(one_row_per_month, ["strategy", "month_end"], "left")
     return rows.select(*KEY, "asset_id", "label", "prediction", "held", "ret", "growth")
 
 
@@ -248,12 +283,20 @@ def ols_return_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes its predictions, holdings, returns and information coefficient under ``ols_return``.
     """
-    return _monthly_report(Study(data_dir, OutputFolder.at(spark, out_dir)).backtest(OLS_RETURN))
+    return _monthly_report(Study.at(spark, data_dir, out_dir).backtest(OLS_RETURN))
+
+
+def ols_growth_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The mean label of the linear strategy's picks, compounded, beside the growth that they realised."""
+    result = Study.at(spark, data_dir, out_dir).backtest(OLS_RETURN)
+    labels = performance.mean_value_growth(result.predictions.where("held"), OWNER, "label")
+    realised = result.months.selectExpr("month_end", "growth as realised_growth")
+    return labels.selectExpr("month_end", "mean_label", "growth as label_growth").join(realised, "month_end")
 
 
 def ols_ctef_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``ols_return_backtest`` for a model of the next earnings forecast score, under ``ols_ctef``."""
-    return _monthly_report(Study(data_dir, OutputFolder.at(spark, out_dir)).backtest(OLS_CTEF))
+    return _monthly_report(Study.at(spark, data_dir, out_dir).backtest(OLS_CTEF))
 
 
 def forest_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -261,12 +304,12 @@ def forest_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the tables of ``ols_return_backtest`` and both CSV matrices under ``forest``.
     """
-    return _scored_report(Study(data_dir, OutputFolder.at(spark, out_dir)).backtest(FOREST))
+    return _scored_report(Study.at(spark, data_dir, out_dir).backtest(FOREST))
 
 
 def svr_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``forest_backtest`` for the support-vector strategy, under ``svr``."""
-    return _scored_report(Study(data_dir, OutputFolder.at(spark, out_dir)).backtest(SVR))
+    return _scored_report(Study.at(spark, data_dir, out_dir).backtest(SVR))
 
 
 def run_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -274,4 +317,4 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Run again on the same ``out_dir``, it carries on after the last table that was finished.
     """
-    return Study(data_dir, OutputFolder.at(spark, out_dir, resume=True)).run()
+    return Study.at(spark, data_dir, out_dir, resume=True).run()

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_ROWS = "spark.factorloom.blockRows"
 BROADCAST_BYTES = "spark.factorloom.broadcastBytes"
 
+Result = TypeVar("Result")
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They also run on any other classic session."""
@@ -19,7 +25,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A study plans hundreds of stages; these three cut the cost of planning and compiling each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
 
@@ -55,3 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps side by side, so that one's small stages do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

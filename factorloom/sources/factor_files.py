@@ -18,6 +18,7 @@ from factorloom.functions.dates import parse_day
 from factorloom.functions.values import asset_of, csv_quoted, finite, parse_decimal
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import latest_per_key
+from factorloom.session import materialize
 from factorloom.sources.tables import Table
 from factorloom.sources.text_files import trimmed_fields, with_header
 
@@ -35,7 +36,7 @@ REJECTIONS = ("short", "no_id", "bad_date")
 class FactorLayout:
     """Which factor fields the files have, besides the fixed ones."""
 
-    factors: tuple[str, ...] = STANDARD_FACTORS
+    factors: tuple[str, ...]
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -53,6 +54,9 @@ class FactorLayout:
         return StructType.fromDDL(keys + "".join(f", `{name}` double" for name in self.numbers))
 
 
+STANDARD = FactorLayout(STANDARD_FACTORS)
+
+
 def _is_body() -> Column:
     return (F.col("line_no") > HEADER_LINE) & (F.length("line") > 1)
 
@@ -62,117 +66,123 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_body())
 
 
-def _split(lines: DataFrame, layout: FactorLayout) -> DataFrame:
-    pieces = lines.withColumn("pieces", F.split("line", ","))
-    return pieces.withColumn("surplus", F.size("pieces") - len(layout.fields))
-
+def header_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == HEADER_LINE)
 
-def _company_name() -> Column:
-    return F.expr("if(surplus >= 0, array_join(slice(pieces, 2, surplus + 1), ','), null)")
 
-
-def _field(position: Column) -> Column:
-    """The field at a position counted from 1; null for position 0 or one beyond the last."""
-    later = F.get("pieces", position - 1 + F.col("surplus"))
-    return F.when(position > 2, later).when(position == 2, _company_name()).when(position == 1, F.get("pieces", 0))
+def _with_fields(lines: DataFrame, layout: FactorLayout) -> DataFrame:
+    """Add ``n_pieces``, and ``fields`` with the company name rejoined; null if there are too few."""
+    width = len(layout.fields)
+    surplus = F.col("n_pieces") - width
+    name = F.array_join(F.slice("pieces", 2, surplus + 1), ",")
+    rejoined = F.concat(F.array(F.get("pieces", 0), name), F.slice("pieces", 2 - width, width - 2))
+    return (
+        lines.withColumn("pieces", F.split("line", ","))
+        .withColumn("n_pieces", F.size("pieces"))
+        .withColumn("fields", F.when(surplus == 0, F.col("pieces")).when(surplus > 0, rejoined))
+        .drop("pieces")
+    )
 
 
-def headers(lines: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
-    """Per file with a header: where the fields are, and whether they are exactly the expected ones."""
+def headers(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
+    """Per file with a header: the index of each field, -1 if absent, and whether all is as expected."""
 
-    def position(name: Column | str) -> Column:
-        return F.array_position("names", name).cast("int")
+    def index(name: Column | str) -> Column:
+        return F.array_position("names", name).cast("int") - 1
 
-    named = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", trimmed_fields("line").alias("names"))
     complete = F.sort_array("names") == F.sort_array(F.lit(list(layout.fields)))
-    return named.select(
+    return header_lines(lines).withColumn("names", trimmed_fields("line")).select(
         "file_id",
-        position("SEDOL").alias("id_at"),
-        position("DATE").alias("date_at"),
-        F.transform(F.lit(list(layout.numbers.values())), position).alias("numbers_at"),
-        (complete & (position("Company Name") == 2)).alias("header_ok"),
+        index("SEDOL").alias("id_at"),
+        index("DATE").alias("date_at"),
+        F.transform(F.lit(list(layout.numbers.values())), index).alias("numbers_at"),
+        (complete & (index("Company Name") == 1)).alias("header_ok"),
     )
 
 
-def check_lines(
-    body: DataFrame, file_headers: DataFrame, layout: FactorLayout = FactorLayout(), how: str = "left"
-) -> DataFrame:
-    """Split and key body lines under their file's header. ``reason`` says why a line is rejected.
+def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
+    """Each line's key and ``numbers`` under its file's header, or the ``line`` and a ``reason`` to skip it.
 
-    Lines of a file without a header have no id; with ``how="inner"`` they are left out instead.
+    ``has_header`` is false where the file's header is not among ``file_headers``.
     """
-    lines = with_header(_split(body, layout), file_headers.drop("header_ok"), how)
+    keys = {"security_id": F.trim(F.get("fields", "id_at")), "day": F.trim(F.get("fields", "date_at"))}
     reason = (
-        F.when(F.col("surplus") < 0, "short")
+        F.when(~_is_body(), "skipped")
+        .when(F.isnull("fields"), "short")
         .when(F.isnull("security_id") | (F.col("security_id") == ""), "no_id")
         .when(F.isnull("month_end"), "bad_date")
     )
-    return (
-        lines.withColumns({"security_id": F.trim(_field(F.col("id_at"))), "day": F.trim(_field(F.col("date_at")))})
+    checked = (
+        _with_fields(with_header(lines, file_headers), layout)
+        .withColumns(keys)
         .withColumn("month_end", F.last_day(parse_day(F.col("day"))))
         .withColumn("reason", reason)
     )
+    texts = F.transform("numbers_at", lambda index: F.get("fields", index))
+    return checked.select(
+        *KEY,
+        *DELIVERY_ORDER,
+        F.isnotnull("header_ok").alias("has_header"),
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        F.transform(texts, parse_decimal).alias("numbers"),
+    )
 
 
-def check_files(lines: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
-    """``check_lines`` for whole files."""
-    return check_lines(body_lines(lines), headers(lines, layout), layout)
-
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnotnull("reason")).select(*DELIVERY_ORDER, "reason", "line")
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isin(*REJECTIONS)).select(*DELIVERY_ORDER, "reason", "line")
 
 
-def typed_panel(checked: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def typed_panel(parsed: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     """One typed row per security and month: its last accepted line, whole. Text in a number is null."""
-    numbers = F.transform("numbers_at", lambda position: parse_decimal(_field(position)))
-    keys = [*KEY, asset_of("security_id").alias("asset_id"), *DELIVERY_ORDER]
-    accepted = checked.where(F.isnull("reason")).select(*keys, numbers.alias("numbers"))
+    accepted = parsed.where(F.isnull("reason")).select(*KEY, *DELIVERY_ORDER, "numbers")
+    numbers = [f"numbers[{index}] as `{name}`" for index, name in enumerate(layout.numbers)]
     return (
         latest_per_key(accepted, KEY, DELIVERY_ORDER)
-        .withColumns({name: F.expr(f"numbers[{position}]") for position, name in enumerate(layout.numbers)})
+        .withColumn("asset_id", asset_of("security_id"))
+        .selectExpr(*KEY, "asset_id", *DELIVERY_ORDER, *numbers)
         .withColumns({name: finite(name) for name in layout.numbers})
-        .drop("numbers")
     )
 
 
-def audit(lines: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def audit(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     """Per file, whether its header is right and what became of each of its lines."""
     file_headers = headers(lines, layout)
-    checked = check_lines(lines, file_headers, layout).withColumn("fate", F.when(_is_body(), F.col("reason")).otherwise("skipped"))
-    counts = checked.groupBy("file_id").agg(
+    fates = materialize(parse_lines(lines, file_headers, layout).select("file_id", "reason", *KEY))
+    reasons = {f"n_{reason}": F.col("reason") == reason for reason in ("skipped", *REJECTIONS)}
+    counts = fates.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
-        *[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("skipped", *REJECTIONS)],
-        F.count_if(F.isnull("fate")).alias("n_accepted"),
+        *[F.count_if(applies).alias(name) for name, applies in reasons.items()],
+        F.count_if(F.isnull("reason")).alias("n_accepted"),
     )
-    winners = checked.where(F.isnull("fate")).groupBy(*KEY).agg(F.max("file_id").alias("file_id"))
+    winners = fates.where(F.isnull("reason")).groupBy(*KEY).agg(F.max("file_id").alias("file_id"))
     loaded = winners.groupBy("file_id").agg(F.count("*").alias("n_loaded"))
-    return counts.join(loaded, "file_id", "left").join(file_headers, "file_id", "left").selectExpr(
+    files = counts.join(loaded, "file_id", "left").join(file_headers, "file_id", "left")
+    return files.selectExpr(
         "file_id",
         "coalesce(header_ok, false) as header_ok",
         "n_lines",
-        *[f"n_{fate}" for fate in ("skipped", *REJECTIONS)],
+        *reasons,
         "n_accepted - zeroifnull(n_loaded) as n_superseded",
         "zeroifnull(n_loaded) as n_loaded",
     )
 
 
-def repair(lines: DataFrame, layout: FactorLayout = FactorLayout()) -> DataFrame:
+def repair(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     """Add ``n_pieces``, ``company_name`` and the ``repaired`` line, its name quoted, to each body line.
 
     Name and repaired line are null where the line has too few fields.
     """
-    name = F.col("company_name")
-    is_quoted = (F.length(name) >= 2) & name.startswith('"') & name.endswith('"')
-    unquoted = F.replace(F.substring(name, 2, F.length(name) - 2), F.lit('""'), F.lit('"'))
-    n_trailing = len(layout.fields) - 2
-    trailing = F.array_join(F.slice("pieces", -n_trailing, n_trailing), ",")
+    written = F.get("fields", 1)
+    is_quoted = (F.length(written) >= 2) & written.startswith('"') & written.endswith('"')
+    unquoted = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    leading = F.array(F.get("fields", 0), csv_quoted(F.col("company_name")))
+    repaired = F.array_join(F.concat(leading, F.slice("fields", 3, len(layout.fields) - 2)), ",")
     return (
-        _split(body_lines(lines), layout)
-        .withColumns({"n_pieces": F.size("pieces"), "company_name": _company_name()})
-        .withColumn("company_name", F.when(is_quoted, unquoted).otherwise(name))
-        .withColumn("repaired", F.concat(F.get("pieces", 0), F.lit(","), csv_quoted(name), F.lit(","), trailing))
-        .drop("pieces", "surplus")
+        _with_fields(body_lines(lines), layout)
+        .withColumn("company_name", F.when(is_quoted, unquoted).otherwise(written))
+        .withColumn("repaired", repaired)
+        .drop("fields")
     )
 
 
@@ -181,7 +191,7 @@ def write_repaired(lines: DataFrame, repaired: DataFrame, table: Table) -> str:
 
     A large file comes in several parts, which follow one another in the order of their names.
     """
-    header = lines.where(F.col("line_no") == HEADER_LINE).select(*DELIVERY_ORDER, "line")
+    header = header_lines(lines).select(*DELIVERY_ORDER, "line")
     body = repaired.selectExpr(*DELIVERY_ORDER, "repaired as line").where(F.isnotnull("line"))
     ordered = header.unionByName(body).orderBy(*DELIVERY_ORDER).drop("line_no")
     return table.publish(ordered.write.partitionBy("file_id").text)

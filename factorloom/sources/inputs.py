@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.benchmark_files import BENCHMARKS, benchmark_rows
-from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.factor_files import STANDARD
 from factorloom.sources.tables import hadoop_path, path_exists
 from factorloom.sources.text_files import read_lines
 
-PANEL_VALUES = tuple(FactorLayout().numbers)
+PANEL_VALUES = tuple(STANDARD.numbers)
 LINES = "file_id long, line_no long, line string"
 
 
@@ -34,8 +34,23 @@ SCHEMAS = {
     "linear_models": "model_name string, model_month date, feature string, coef double",
 }
 TEXT_DELIVERIES = ("factor_lines", "return_lines", "bench_rows")
-# Parquet's usual row group. A smaller table may be a single group, which one task has to read.
-ROW_GROUP_BYTES = 128 * 2**20
+# Tables whose rows take much work each, with columns that tell their rows apart.
+SPREAD_BY = {
+    "factor_lines": ("file_id", "line_no"),
+    "return_lines": ("file_id", "line_no"),
+    "factor_panel": ("row_id",),
+    "pick_lists": ("list_id",),
+}
+# Sizes in bytes at which a table is worth sharing out, yet may be a single Parquet row group.
+ONE_ROW_GROUP = range(2**20, 2**27)
+
+
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Share out a table that one or two tasks would otherwise read and work through alone."""
+    files, location = hadoop_path(rows.sparkSession, path)
+    if name in SPREAD_BY and files.getContentSummary(location).getLength() in ONE_ROW_GROUP:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *SPREAD_BY[name])
+    return rows
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,11 +58,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in TEXT_DELIVERIES and not path_exists(spark, path):
         lines = read_lines(spark, f"{data_dir}/{name}")
         return benchmark_rows(lines) if name == "bench_rows" else lines
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet input as a stream that takes up each of its files once, as it appears."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name, f"{data_dir}/{name}.parquet")

@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def _merged(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    untouched = rows.join(changes, list(key), "left_anti").selectExpr(*rows.columns)
+    changed = latest_per_key(changes, key, ["_version"]).where(~F.col("_removed"))
+    return untouched.unionByName(changed.drop("_removed", "_version"))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table under ``path``. With a ``schema`` it reads as empty until written; upserts need a ``key``."""
@@ -67,8 +73,11 @@ class Table:
         rows = reader.parquet(*[self._folder(version) for version in versions if version["kind"] != "upsert"])
         if not upserts:
             return rows
-        logged = StructType(list(rows.schema)).add("_removed", "boolean").add("_version", "integer")
-        return self._merged(rows, self.spark.read.schema(logged).parquet(*upserts))
+        if self.key:
+            logged = StructType(list(rows.schema)).add("_removed", "boolean").add("_version", "integer")
+            return _merged(rows, self.spark.read.schema(logged).parquet(*upserts), self.key)
+        changes = self.spark.read.parquet(*upserts)
+        return _merged(rows, changes, changes.schema["_version"].metadata["key"])
 
     def publish(self, save: Callable[[str], None], kind: str = "full", label: str = "") -> str:
         """Have ``save`` write the next version to the folder that it is given, and return that folder."""
@@ -91,20 +100,16 @@ class Table:
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self._next_number()))
+        # The key is stored with the changes, so that a reader need not know it.
+        changes = changes.select("*", F.lit(self._next_number()).alias("_version", metadata={"key": self.key}))
         n_versions = len(self._current())
         if n_versions == 0:
             self.write(rows, label)
         elif n_versions > COMPACT_AFTER:
-            self.write(self._merged(self.read(), changes), label)
+            self.write(_merged(self.read(), changes, self.key), label)
         else:
             self.publish(changes.write.parquet, "upsert", label)
 
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)
-        changed = latest_per_key(changes, self.key, ["_version"]).where(~F.col("_removed"))
-        return untouched.unionByName(changed.drop("_removed", "_version"))
-
     def _versions(self) -> list[re.Match]:
         files, location = hadoop_path(self.spark, self.path)
         entries = files.listStatus(location) if files.exists(location) else []

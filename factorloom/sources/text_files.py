@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.dense_rank().over(Window.orderBy("path")).cast("long").alias("file_id"),
         (up_to_here - F.col("n") - F.col("first") + 1).alias("shift"),
     )
-    placed = lines.join(F.broadcast(materialize(numbered)), ["path", "split"])
+    placed = join_lookup(lines, broadcast_if_small(materialize(numbered)), ["path", "split"])
     return placed.selectExpr("file_id", "position + shift as line_no", "line")
 
 

@@ -10,15 +10,14 @@ from factorloom.operators import changes, linear, panel
 from factorloom.operators.panel import KEY
 from factorloom.session import materialize
 from factorloom.sources import factor_files
-from factorloom.sources.factor_files import DELIVERY_ORDER, FactorLayout
+from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
 from factorloom.sources.tables import OutputFolder
-from factorloom.sources.text_files import with_header
 from factorloom.streaming.live_table import LiveTable
 
 LABEL_COLUMNS = "security_id string, month_end date, label double, label_month date"
 
 
-def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout = FactorLayout()) -> LiveTable:
+def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout = STANDARD) -> LiveTable:
     """``factors``: the typed panel of the factor file lines so far. Also ``rejected_factor_lines``.
 
     Lines that overtake their file's header wait in ``waiting_lines`` until it is in ``headers``.
@@ -30,14 +29,13 @@ def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout
     def apply(batch: DataFrame, label: str) -> None:
         if waiting.has_applied(label):
             return
-        headers.append(batch.where(F.col("line_no") == factor_files.HEADER_LINE), label)
-        known = materialize(factor_files.headers(headers.read(), layout).distinct())
+        headers.append(factor_files.header_lines(batch), label)
         body = factor_files.body_lines(batch).unionByName(waiting.read())
-        checked = factor_files.check_lines(body, known, layout, how="inner")
-        out.table("rejected_factor_lines").append(factor_files.rejected_lines(checked), label)
-        incoming = materialize(factor_files.typed_panel(checked, layout))
+        parsed = materialize(factor_files.parse_lines(body, factor_files.headers(headers.read(), layout), layout))
+        out.table("rejected_factor_lines").append(factor_files.rejected_lines(parsed.where("has_header")), label)
+        incoming = materialize(factor_files.typed_panel(parsed, layout))
         factors.upsert(changes.news(changes.with_effect(incoming, factors.read(), DELIVERY_ORDER)), label)
-        waiting.write(with_header(body, known, "left_anti"), label)
+        waiting.write(parsed.where("not has_header").select(*lines.columns), label)
 
     return LiveTable.fed_by(lines, factors, apply)
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.factor_files import STANDARD
 from factorloom.sources.inputs import SCHEMAS
 
 MONTHS = [day.date() for day in pd.date_range("2002-10-31", "2005-04-30", freq="ME")]
@@ -90,7 +90,7 @@ def _factor_panel(rng):
 
 
 def _factor_lines(rng):
-    fields = FactorLayout().fields
+    fields = STANDARD.fields
     shuffled = [*fields[:2], *rng.permutation(fields[2:])]
     headers = {1: fields, 2: shuffled, 3: fields, 4: [*fields[:-1], "F01"], 5: fields, 6: fields[:3]}
     names = ["Plain Corp", "Comma, Inc.", '"Quoted, ""Q"" Ltd"', "Ünï, Sons, & Co" + ", x" * 400, '"', ""]

@@ -63,7 +63,7 @@ def test_a_layout_of_other_factors(spark, tmp_path):
     body = ["AAA,Alpha,1/30/2004,0012345,X1,55,40,", "", "BBB,Beta, Inc.,2/27/2004,B000017,X2,bad,61,0.5"]
     write_text(tmp_path / "export.csv", preamble + body)
     layout = factor_files.FactorLayout(("Book/Price",))
-    rows = factor_files.typed_panel(factor_files.check_files(read_lines(spark, str(tmp_path)), layout), layout)
+    rows = ingest.ingest_factors(read_lines(spark, str(tmp_path)), OutputFolder.at(spark, None), layout)
     assert rows.columns[-1] == "book_price"
     assert sorted(rows.collect()) == [
         ("0012345", date(2004, 1, 31), "001234", 1, 6, 55.0, 40.0, None),

@@ -76,7 +76,7 @@ def test_forest_learns_a_curve_in_one_cell_or_many(spark, curved, block_rows):
         rows, fold, names = task(spark, curved)
         scored = frame(forest.forecast_forest(rows, fold, names))
         fitted = forest.fit_forests(*task(spark, curved[::-1], 5))
-        rescored = forest.score_forests(folds.tested_rows(rows, fold), fitted, names)
+        rescored = forest.score_forests(folds.tested_rows(rows, fold), fitted)
 
         assert fitted.trunks.isEmpty() == (block_rows > 800)
         assert len(scored) == 400 and brute_force.errors(scored)["r2"] > 0.92

@@ -31,9 +31,9 @@ def test_screening_never_loses_a_nearest_donor(points, donors, wanted, k):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(POINTS, POINTS, st.integers(0, 4), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
+@given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
 def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radius):
-    regions = Regions.halving(donors[::2], 4)
+    regions = Regions.halving(donors[::2], 8)
     homes = regions.locate(donors, np.full(len(donors), depth))
     point, region = regions.within(points, np.full(len(points), depth), np.full(len(points), radius))
     for row in range(len(points)):

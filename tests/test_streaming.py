@@ -24,15 +24,15 @@ STREAMS = {
     streams.stream_drawdown_monitor: ("series_returns", "history", "drawdowns"),
     streams.stream_score_errors: ("model_scores", "score_errors"),
 }
-QUARANTINES = {
-    streams.stream_factor_files: (
-        "rejected_factor_lines",
-        f"SELECT file_id, line_no, fate AS reason FROM ({ingest_sql.FACTOR_LINE_FATES}) WHERE problem != 'skipped'",
-    ),
-    streams.stream_panel_upsert: (
-        "rejected_rows",
-        f"SELECT row_id, problem FROM ({panels_sql.KEY_VIOLATIONS}) WHERE winner_row_id IS NULL",
-    ),
+UNLOADED_LINES = f"({ingest_sql.FACTOR_LINE_FATES}) WHERE problem != 'skipped'"
+SET_ASIDE = {
+    streams.stream_factor_files: {
+        "rejected_factor_lines": f"file_id, line_no, fate AS reason FROM {UNLOADED_LINES} AND names IS NOT NULL",
+        "waiting_lines": f"file_id, line_no, line FROM {UNLOADED_LINES} AND names IS NULL",
+    },
+    streams.stream_panel_upsert: {
+        "rejected_rows": f"row_id, problem FROM ({panels_sql.KEY_VIOLATIONS}) WHERE winner_row_id IS NULL",
+    },
 }
 
 
@@ -57,9 +57,8 @@ def test_shuffled_arrival_with_stops_and_a_replay(spark, tmp_path, monkeypatch,
         record.unlink()
 
     assert_same_rows(job(spark, str(data_dir), out_dir), sql(STATEMENTS[job], data_dir))
-    if job in QUARANTINES:
-        name, statement = QUARANTINES[job]
-        expected = sql(statement, data_dir)
+    for name, selection in SET_ASIDE.get(job, {}).items():
+        expected = sql(f"SELECT {selection}", data_dir)
         assert_same_rows(stored(spark, out_dir, name)[list(expected)], expected)
 
 

@@ -51,6 +51,7 @@ def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
 
     assert_same_rows(study.holdout_report(spark, awkward_dir, tmp_path), pd.DataFrame([expected]))
     assert_same_rows(stored(spark, tmp_path, "holdout/terms")[list(terms)], terms, 1e-6)
+    assert_same_rows(study.holdout_terms(spark, awkward_dir), terms, 1e-6)
     residuals = stored(spark, tmp_path, "holdout/residual_diagnostics")
     assert_same_rows(residuals[list(diagnostics)], pd.DataFrame([diagnostics]))
 
@@ -70,6 +71,14 @@ def test_linear_backtest_on_return_scores(spark, sample_dir):
     assert_same_rows(study.ols_return_backtest(spark, sample_dir), expected)
 
 
+def test_growth_curves_of_the_linear_strategy(spark, awkward_dir, prepared, returns):
+    picks = brute_force.picks(prepared["ret_score"]).query("is_final")
+    labels = picks.groupby("month_end", as_index=False).agg(mean_label=("label", "mean"))
+    labels["label_growth"] = brute_force.growth(labels.mean_label.pct_change())
+    realised = brute_force.backtest(picks, returns).set_index("month_end").growth.rename("realised_growth")
+    assert_same_rows(study.ols_growth_curves(spark, awkward_dir), labels.merge(realised.reset_index()))
+
+
 def test_linear_backtest_on_earnings_forecasts(spark, awkward_dir, prepared, returns):
     assert_same_rows(study.ols_ctef_backtest(spark, awkward_dir), linear_backtest(prepared["ctef"], returns))
 
