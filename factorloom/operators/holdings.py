@@ -35,7 +35,7 @@ def distinct_holdings(picks: DataFrame, by: Sequence[str]) -> DataFrame:
 def with_equal_weights(holdings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``n_held``, the owner's number of holdings that month, and ``weight``, its inverse."""
     month = [*by, "month_end"]
-    counted = join_lookup(holdings, group_sizes(holdings, month, "n_held"), month)
+    counted = join_lookup(holdings, group_sizes(holdings, month, "n_held"), month, "left")
     return counted.withColumn("weight", 1 / F.col("n_held"))
 
 

@@ -123,16 +123,18 @@ def score_with_stored_models(rows: DataFrame, terms: DataFrame) -> DataFrame:
     ``n_missing`` counts the terms that cannot be evaluated; any such term makes ``prediction`` null.
     """
     names = value_columns(rows)
-    usable = terms.withColumn("coef", F.when(F.col("feature").isin(names), finite("coef")))
-    models = usable.groupBy("model_name", F.col("model_month").alias("month_end")).agg(
-        F.array(*[F.expr(f"max(coef) filter (where feature = '{name}')") for name in names]).alias("coefs"),
-        F.count_if(F.isnull("coef")).cast("int").alias("n_unusable"),
+    index = F.array_position(name_array(names), F.col("feature")).cast("int") - 1
+    usable = (index >= 0) & finite("coef").isNotNull()
+    models = terms.groupBy("model_name", F.col("model_month").alias("month_end")).agg(
+        F.sort_array(F.collect_list(F.when(usable, F.struct(index.alias("index"), "coef")))).alias("terms"),
+        F.count_if(~usable).cast("int").alias("n_unusable"),
     )
-    scored = join_lookup(rows, broadcast_if_small(materialize(models)), ["month_end"])
-    gaps = sum_of(f"int(coefs[{i}] is not null and `{name}` is null)" for i, name in enumerate(names))
-    total = sum_of(f"coalesce(coefs[{i}] * `{name}`, 0d)" for i, name in enumerate(names))
+    total = "aggregate(terms, 0d, (sum, term) -> sum + term.coef * point[term.index])"
+    n_null = "size(filter(terms, term -> point[term.index] is null))"
+    points = rows.withColumn("point", number_array(names))
     return (
-        scored.withColumn("n_missing", F.col("n_unusable") + gaps)
-        .withColumn("prediction", F.when(F.col("n_missing") == 0, total))
-        .drop("coefs", "n_unusable")
+        join_lookup(points, broadcast_if_small(materialize(models)), ["month_end"])
+        .withColumn("prediction", F.expr(f"if(n_unusable = 0, {total}, null)"))
+        .withColumn("n_missing", F.expr(f"if(prediction is null, n_unusable + {n_null}, 0)"))
+        .drop("point", "terms", "n_unusable")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_index, shift_months
 from factorloom.functions.values import asset_of, count_missing, finite, number_array
 from factorloom.operators.skew import join_lookup, latest_per_key
+from factorloom.session import materialize
 
 KEY = ("security_id", "month_end")
 TARGETS = ("ret_score", "ctef")
@@ -53,18 +54,12 @@ def clean(feed: DataFrame) -> DataFrame:
 def key_violations(feed: DataFrame) -> DataFrame:
     """The feed rows that ``clean`` does not keep: keyless, a ``repeat`` of the winner, or a ``conflict``."""
     rows = observations(feed).select(*KEY, "row_id", number_array(value_columns(feed)).alias("numbers"))
-    winners = rows.groupBy(*KEY).agg(
-        F.count("*").alias("n_versions"),
-        F.max("row_id").alias("winner_row_id"),
-        F.max_by("numbers", "row_id").alias("winner_numbers"),
-    )
-    contested = join_lookup(rows, winners.where(F.col("n_versions") > 1), KEY)
-    problem = F.when(F.col("numbers") == F.col("winner_numbers"), "repeat").otherwise("conflict")
-    return (
-        contested.where(F.col("row_id") != F.col("winner_row_id"))
-        .select("row_id", problem.alias("problem"), "winner_row_id")
-        .unionByName(keyless_rows(feed).select("row_id", "problem"), allowMissingColumns=True)
-    )
+    versions = rows.groupBy(*KEY).agg(F.count("*").alias("n"), F.max("row_id").alias("winner_row_id"))
+    contested = materialize(join_lookup(rows, versions.where("n > 1"), KEY))
+    winners = contested.where("row_id = winner_row_id").selectExpr("winner_row_id", "numbers as winning")
+    losers = contested.where("row_id != winner_row_id").join(winners, "winner_row_id", "left")
+    judged = losers.selectExpr("row_id", "if(numbers = winning, 'repeat', 'conflict') as problem", "winner_row_id")
+    return judged.unionByName(keyless_rows(feed).select("row_id", "problem"), allowMissingColumns=True)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

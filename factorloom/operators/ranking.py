@@ -66,14 +66,12 @@ def _with_percentile_in_hot_groups(rows: DataFrame, by: Sequence[str], value: st
         .agg(F.min(value).alias("lowest"))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("lowest", "percentile"))).alias("edges"))
-        .selectExpr(*by, "edges.lowest as _lowest", "edges.percentile as _buckets", "0 as _at")
+        .selectExpr(*by, "edges.lowest as _lowest", "edges.percentile as _buckets")
     )
-    placed = rows.join(F.broadcast(edges), list(by), "left")
-    for step in (64, 32, 16, 8, 4, 2, 1):
-        reached = f"get(_lowest, _at + {step}) <= `{value}`"
-        placed = placed.withColumn("_at", F.expr(f"_at + if({reached}, {step}, 0)"))
-    percentile = F.when(F.isnotnull(value), F.get("_buckets", "_at"))
-    return placed.withColumn("percentile", percentile).drop("_lowest", "_buckets", "_at")
+    advance = f"(at, step) -> if(get(_lowest, at + step) <= `{value}`, at + step, at)"
+    last_reached = F.expr(f"aggregate(array(64, 32, 16, 8, 4, 2, 1), 0, {advance})")
+    percentile = F.when(F.isnotnull(value), F.get("_buckets", last_reached))
+    return rows.join(F.broadcast(edges), list(by), "left").select(*rows.columns, percentile.alias("percentile"))
 
 
 def select_top(ranked: DataFrame, cutoff: int = CUTOFF) -> DataFrame:

@@ -31,7 +31,7 @@ def rebalance_moves(held: DataFrame, by: Sequence[str]) -> DataFrame:
         {"before": F.lag("month_end").over(months), "after": F.lead("month_end").over(months)}
     )
     spells = Window.partitionBy(*by, "asset_id").orderBy("month_end")
-    tracked = join_lookup(held, calendar, [*by, "month_end"]).withColumns(
+    tracked = join_lookup(held, calendar, [*by, "month_end"], "left").withColumns(
         {
             "was_held": F.lag("month_end").over(spells).eqNullSafe(F.col("before")),
             "stays_held": F.lead("month_end").over(spells).eqNullSafe(F.col("after")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.operators import performance, ranking
 from factorloom.operators.skew import OrderedGroups
 from factorloom.plans.ingest import ingest_benchmarks
+from factorloom.session import materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
@@ -60,7 +61,7 @@ def report_benchmarks(rows: DataFrame, out: OutputFolder) -> DataFrame:
     """Write ``benchmark_report`` and ``rejected_benchmark_rows`` for the rows of benchmark files."""
 
     def report() -> DataFrame:
-        ranked = ranking.with_percentile(ingest_benchmarks(rows, out), BENCHMARK, "ret")
+        ranked = ranking.with_percentile(materialize(ingest_benchmarks(rows, out)), BENCHMARK, "ret")
         measured = performance.with_drawdown(OrderedGroups.of(ranked, BENCHMARK, ["ret_date", "line_no"]))
         summary = performance.information_coefficient(measured.rows, BENCHMARK, F.max("drawdown").alias("max_drawdown"))
         return summary.select(*BENCHMARK, "n", "max_drawdown", "ic", "t_stat", "p_value")

@@ -38,6 +38,7 @@ TEXT_DELIVERIES = ("factor_lines", "return_lines", "bench_rows")
 SPREAD_BY = {
     "factor_lines": ("file_id", "line_no"),
     "return_lines": ("file_id", "line_no"),
+    "bench_rows": ("file_id", "line_no"),
     "factor_panel": ("row_id",),
     "pick_lists": ("list_id",),
 }

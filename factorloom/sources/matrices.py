@@ -54,7 +54,7 @@ def write_matrices(cells: DataFrame, by: Sequence[str], table: Table) -> DataFra
             f"int((number - 1) % {width} + 1) as place",
         )
     )
-    placed = join_lookup(cells, columns, [*by, "asset_id"])
+    placed = join_lookup(cells, columns, [*by, "asset_id"], "left")
 
     sheet = [*by, "sheet"]
     asset = F.col("asset_id")
@@ -71,7 +71,7 @@ def write_matrices(cells: DataFrame, by: Sequence[str], table: Table) -> DataFra
         F.expr("repeat(',', n_places - element_at(filled, -1).place)"),
     )
     widths = columns.groupBy(*sheet).agg(F.max("place").alias("n_places"))
-    lines = rows.join(widths, sheet).select(*sheet, "month_label", line.alias("line"))
+    lines = rows.join(widths, sheet, "left").select(*sheet, "month_label", line.alias("line"))
 
     file = list(by) if columns.where("sheet > 0").isEmpty() else sheet
     # The header has no month, and so sorts first.
