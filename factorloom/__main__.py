@@ -6,10 +6,22 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from factorloom.plans import ingest, models, panels, point_in_time, portfolios, scores, series, streams, study, upkeep
+from factorloom.plans import (
+    ingest,
+    models,
+    panels,
+    point_in_time,
+    portfolios,
+    scores,
+    series,
+    streams,
+    study,
+    upkeep,
+)
 from factorloom.session import build_session
 from factorloom.sources.tables import OutputFolder
 
+# A job is a public function of these modules that starts from a session and a data folder.
 JOBS = {
     name: job
     for module in (ingest, panels, models, study, point_in_time, scores, portfolios, series, upkeep, streams)
@@ -26,11 +38,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="folder of the input tables or vendor files")
     shared.add_argument("--out", required=True, help="folder for the job's tables and its result")
     shared.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser = argparse.ArgumentParser(prog="factorloom", description="Monthly equity factor research on Spark.")
+    parser = argparse.ArgumentParser("factorloom", description="Monthly equity factor research on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
-        jobs.add_parser(name, parents=[shared], description=purpose, help=purpose.splitlines()[0].replace("%", "%%"))
+        purpose = inspect.getdoc(job).replace("``", "")
+        headline = purpose.splitlines()[0].replace("%", "%%")
+        jobs.add_parser(name, parents=[shared], description=purpose, help=headline)
     return parser
 
 

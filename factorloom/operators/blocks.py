@@ -33,6 +33,11 @@ def stacked(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers.reshape(len(arrays), -1 if len(arrays) else 1)
 
 
+def in_order(block: pa.Table, names: Sequence[str]) -> pa.Table:
+    """Rows reach a task in any order; sorting them makes ties and sums come out alike on every run."""
+    return block.sort_by([(name, "ascending") for name in names])
+
+
 def first_value(block: pa.Table, name: str):
     """The value of a column that is the same throughout the block."""
     return block[name][0].as_py()

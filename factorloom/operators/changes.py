@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.folds import FOLD, training_rows
+from factorloom.operators.folds import training_rows
 from factorloom.operators.panel import KEY
 
+EFFECTS = ("inserted", "updated", "stale")
+
 
 def in_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored rows of the months that ``rows`` touch, as a filter that Parquet can skip files by."""
@@ -17,6 +19,11 @@ def in_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.where(F.col("month_end").isin(months))
 
 
+def with_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key, which includes the month, occurs in ``rows``."""
+    return in_months_of(stored, rows).join(rows.select(*key).distinct(), list(key), "left_semi")
+
+
 def with_effect(incoming: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """Add the ``effect`` of each incoming panel row: ``inserted``, ``updated`` or ``stale``.
 
@@ -40,6 +47,5 @@ def news(compared: DataFrame) -> DataFrame:
 def with_fingerprint(folds: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add to each fold a ``fingerprint`` of all that its fit depends on, whatever the row order."""
     months = rows.groupBy("month_end").agg(F.bit_xor(F.xxhash64(*KEY, "label", *features)).alias("digest"))
-    digests = training_rows(months, folds.select(*FOLD)).groupBy(*FOLD).agg(F.bit_xor("digest").alias("digest"))
-    fingerprint = F.concat_ws(":", F.lit(",".join(features)), "n_train", F.hex("digest"))
-    return folds.join(digests, list(FOLD)).withColumn("fingerprint", fingerprint).drop("digest")
+    fingerprint = F.concat_ws(":", F.lit(",".join(features)), "n_train", F.hex(F.bit_xor("digest")))
+    return training_rows(months, folds).groupBy(*folds.columns).agg(fingerprint.alias("fingerprint"))

@@ -17,6 +17,7 @@ from factorloom.functions.dates import advance_month_ends, month_index, shift_mo
 from factorloom.session import materialize
 
 FOLD = ("train_start", "test_month")
+FOLD_COLUMNS = "train_start date, test_month date"
 
 # The standard study: walk-forward training starts lie strictly between two days and last twelve
 # months; hold-out splits start at two month ends and last two months.

@@ -25,7 +25,9 @@ def _varies(name: str) -> Column:
     return F.min(name) < F.max(name)
 
 
-def error_metrics(rows: DataFrame, by: Sequence[str], actual: str, forecast: str, *extra: Column) -> DataFrame:
+def error_metrics(
+    rows: DataFrame, by: Sequence[str], actual: str, forecast: str, *extra: Column
+) -> DataFrame:
     """Per group, batch or streaming: ``n``, ``mae``, ``mse``, ``r2`` and any ``extra`` aggregates.
 
     Only rows with both values count. ``r2`` is null where the actual values are all equal.
@@ -62,7 +64,9 @@ def cutoff_sweep(
     )
 
 
-def decile_returns(ranked: DataFrame, returns: DataFrame, by: Sequence[str], return_lag: int = 1) -> DataFrame:
+def decile_returns(
+    ranked: DataFrame, returns: DataFrame, by: Sequence[str], return_lag: int = 1
+) -> DataFrame:
     """The mean monthly return of each tenth of an owner's ranking."""
     decile = F.ceil(F.col("percentile") / 10).cast("int")
     deciles, key = ranked.where(F.isnotnull("percentile")).withColumn("decile", decile), [*by, "decile"]

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from factorloom.functions.trees import TreeGrower, Trees
 from factorloom.functions.values import name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, matrix, per_group
-from factorloom.operators.folds import FOLD, tested_rows, training_rows
+from factorloom.operators.folds import FOLD, FOLD_COLUMNS, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
 from factorloom.session import block_rows, materialize
 
 CELL = (*FOLD, "cell")
 GROVE = (*CELL, "grove")
-TRUNK_COLUMNS = "train_start date, test_month date, cell string, split_feature int, split_at double"
+TRUNK_COLUMNS = f"{FOLD_COLUMNS}, cell string, split_feature int, split_at double"
 TREE_COLUMNS = "n_trees int, feature array<short>, value array<double>, child array<int>"
 SCORE_COLUMNS = "security_id string, month_end date, n_trees int, mean double"
 # Trees are grown together until they have about this many rows between them.
@@ -44,6 +44,13 @@ class ForestSettings:
     seed: int = 42
     n_groves: int = 4
 
+    def __post_init__(self):
+        if not 1 <= self.n_groves <= self.n_trees:
+            raise ValueError("A forest needs at least one grove, and a tree for each.")
+
+
+STANDARD_FOREST = ForestSettings()
+
 
 @dataclass(frozen=True)
 class Forests:
@@ -54,19 +61,20 @@ class Forests:
 
 
 def _steady_mean(name: str) -> Column:
-    """A mean in single precision, which hides the order of summation, so that a rerun grows the same trees."""
+    """A mean in single precision, which hides summation order, so that a rerun grows the same trees."""
     return F.expr(f"greatest(min({name}), least(max({name}), double(float(avg({name})))))")
 
 
 def _trunk_splits(cells: DataFrame, features: Sequence[str], limit: int) -> DataFrame:
     """For each cell above ``limit``: the feature most correlated with the label, split at its mean."""
     values = cells.select(*CELL, "label", F.posexplode(number_array(features)).alias("split_feature", "x"))
+    correlation = F.try_divide(F.covar_pop("x", "label"), F.stddev_pop("x") * F.stddev_pop("label"))
     options = values.groupBy(*CELL, "split_feature").agg(
         F.count("*").alias("n"),
         F.min("x").alias("low"),
         F.max("x").alias("high"),
         _steady_mean("x").alias("mean"),
-        F.expr("round(abs(try_divide(covar_pop(x, label), stddev_pop(x) * stddev_pop(label))), 7) as strength"),
+        F.round(F.abs(correlation), 7).alias("strength"),
     )
     divisible = options.where((F.col("n") > limit) & (F.col("low") < F.col("high")))
     best = top_per_group(divisible, CELL, [F.desc("strength"), "split_feature"], 1)
@@ -147,7 +155,7 @@ def _with_prediction(rows: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def fit_forests(
-    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> Forests:
     """One forest per fold with training rows. Store both tables before using them more than once."""
 
@@ -161,7 +169,8 @@ def fit_forests(
 
 def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out."""
-    n_groves, features = forests.trees.selectExpr("nvl(max(grove), 0) + 1", "nvl(max(features), array())").first()
+    last_grove, names = forests.trees.agg(F.max("grove"), F.max("features")).first()
+    n_groves, features = (last_grove or 0) + 1, names or []
 
     def vote(block: pa.Table, stored: pa.Table):
         arrays = ([cell.values.to_numpy() for cell in stored[name]] for name in Trees._fields[1:])
@@ -173,7 +182,7 @@ def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
 
 
 def forecast_forest(
-    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
     """Fit every fold and score its test month in the same tasks, so that no tree is ever stored."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_index
 from factorloom.functions.neighbours import DonorBlock, Regions
 from factorloom.functions.values import all_known, lottery, name_array, number_array, sum_of
-from factorloom.operators.blocks import GroupPairs, stacked
+from factorloom.operators.blocks import GroupPairs, in_order, stacked
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
 from factorloom.session import block_rows, materialize
@@ -38,7 +38,6 @@ SAMPLE_PER_REGION = 24
 # Routes worked out at once, were every probe to visit every region.
 ROUTES_AT_ONCE = 2**18
 
-BY_KEY = [(name, "ascending") for name in KEY]
 CANDIDATE = "probe binary, distance double, security_id string, month_end date, value double"
 
 
@@ -102,7 +101,7 @@ class _Search:
         k = self.k
 
         def search(visitors: pa.Table, residents: pa.Table):
-            residents = residents.sort_by(BY_KEY)
+            residents = in_order(residents, KEY)
             points = stacked(residents["point"])
             wanted, radius = visitors["wanted"].to_numpy(), visitors["radius"].to_numpy()
             probe, donor, distance = DonorBlock(points, k).nearest(stacked(visitors["point"]), wanted, radius)
@@ -178,7 +177,7 @@ def nearest_donors(
         candidates = search.everywhere()
     else:
         sample = donors.where(lottery(0, *KEY) < SAMPLE_PER_REGION * 2**depth / n_rows).toArrow()
-        candidates = search.nearby(Regions.halving(stacked(sample.sort_by(BY_KEY)["point"]), depth), slack)
+        candidates = search.nearby(Regions.halving(stacked(in_order(sample, KEY)["point"]), depth), slack)
 
     filled = F.coalesce(_weighted_mean(), F.get("means", "wanted"))
     answered = join_lookup(cells, search.best(candidates), ["probe"], "left")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from factorloom.functions import distributions
 from factorloom.operators.folds import FOLD, training_rows
 from factorloom.operators.linear import INTERCEPT, RANK_TOLERANCE, weighted_sum, with_condensed_rows
+from factorloom.operators.panel import KEY
 from factorloom.operators.skew import SLICE, OrderedGroups
 from factorloom.session import materialize
 
@@ -35,12 +36,12 @@ def _fit(condensed: np.ndarray) -> dict | None:
     inverse = (right.T / singular) @ left.T
     # The last column splits the labels' sum of squares: their mean, each feature, the residual.
     squares = triangle[:, -1] ** 2
-    sse, sst = (part if part > NEGLIGIBLE * squares.sum() else 0.0 for part in (squares[-1], squares[1:].sum()))
+    squares[squares <= NEGLIGIBLE * squares.sum()] = 0
     return {
         "coefs": inverse @ triangle[:-1, -1],
         "unit_variances": (inverse**2).sum(axis=1),
-        "sse": sse,
-        "sst": sst,
+        "sse": squares[-1],
+        "sst": squares[1:].sum(),
         "condition_number": singular[0] / singular[-1],
     }
 
@@ -117,7 +118,7 @@ def _residual_sums(rows: DataFrame, fits: DataFrame, features: Sequence[str]) ->
     Steps across the borders of months and slices are added from the residuals at both ends of each.
     """
     numbers = [*features, "label"]
-    months = OrderedGroups.of(rows.select("month_end", "security_id", *numbers), ["month_end"], ["security_id"])
+    months = OrderedGroups.of(rows.select(*KEY, *numbers), ["month_end"], ["security_id"])
     before = {f"previous_{name}": F.lag(name).over(months.slice_window) for name in numbers}
     at_end = F.lead("label").over(months.slice_window).isNull()
     paired = months.sliced_rows.withColumns(before | {"at_end": at_end, INTERCEPT: F.lit(1.0)})

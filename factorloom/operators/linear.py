@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.values import finite, name_array, sum_of
+from factorloom.functions.values import finite, name_array, number_array, sum_of
 from factorloom.operators.blocks import matrix, stacked
 from factorloom.operators.folds import tested_rows, training_rows
 from factorloom.operators.panel import value_columns

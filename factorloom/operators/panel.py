@@ -58,7 +58,8 @@ def key_violations(feed: DataFrame) -> DataFrame:
     contested = materialize(join_lookup(rows, versions.where("n > 1"), KEY))
     winners = contested.where("row_id = winner_row_id").selectExpr("winner_row_id", "numbers as winning")
     losers = contested.where("row_id != winner_row_id").join(winners, "winner_row_id", "left")
-    judged = losers.selectExpr("row_id", "if(numbers = winning, 'repeat', 'conflict') as problem", "winner_row_id")
+    problem = F.when(F.col("numbers") == F.col("winning"), "repeat").otherwise("conflict")
+    judged = losers.select("row_id", problem.alias("problem"), "winner_row_id")
     return judged.unionByName(keyless_rows(feed).select("row_id", "problem"), allowMissingColumns=True)
 
 
@@ -162,5 +163,5 @@ def approximate_universe_size(rows: DataFrame, months: int = 12) -> DataFrame:
 
 def padded(rows: DataFrame, leading: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The ``leading`` columns and then ``values``, with nulls for those that were dropped."""
-    present = set(rows.columns)
-    return rows.selectExpr(*leading, *[name if name in present else f"double(null) as {name}" for name in values])
+    absent = {name: F.lit(None).cast("double") for name in set(values) - set(rows.columns)}
+    return rows.withColumns(absent).selectExpr(*leading, *values)

@@ -19,7 +19,7 @@ from factorloom.session import materialize
 
 # Stocks above this percentile of their month's forecasts are held.
 CUTOFF = 70
-# An approximate threshold is off by at most this fraction's inverse of the group's rows.
+# An approximate threshold is off by at most one in this many of the group's rows.
 SKETCH_ACCURACY = 1000
 
 
@@ -71,7 +71,8 @@ def _with_percentile_in_hot_groups(rows: DataFrame, by: Sequence[str], value: st
     advance = f"(at, step) -> if(get(_lowest, at + step) <= `{value}`, at + step, at)"
     last_reached = F.expr(f"aggregate(array(64, 32, 16, 8, 4, 2, 1), 0, {advance})")
     percentile = F.when(F.isnotnull(value), F.get("_buckets", last_reached))
-    return rows.join(F.broadcast(edges), list(by), "left").select(*rows.columns, percentile.alias("percentile"))
+    placed = rows.join(F.broadcast(edges), list(by), "left")
+    return placed.withColumn("percentile", percentile).drop("_lowest", "_buckets")
 
 
 def select_top(ranked: DataFrame, cutoff: int = CUTOFF) -> DataFrame:

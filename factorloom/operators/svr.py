@@ -2,46 +2,45 @@
 
 A model is a weighted sum of kernels centred on *landmarks* drawn from its training rows (Williams
 and Seeger, 2001), fitted to all the rows. It minimises the usual objective in the primal by damped
-Newton steps on a smoothed loss (Chapelle, 2007). Each step is one pass over cached blocks of rows;
-what is shuffled has the size of the model, whatever the number of rows.
+Newton steps on a smoothed loss (Chapelle, 2007). Each step is one pass over cached blocks of rows,
+which overlapping folds share. What is shuffled has the size of a model, however many rows there are.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.kernels import Descent, Kernel, newton_step, partial_sums
 from factorloom.functions.values import lottery, name_array, number_array
-from factorloom.operators.blocks import GroupPairs, first_value, matrix, per_group
-from factorloom.operators.folds import FOLD, fold_months, tested_rows, training_rows
+from factorloom.operators.blocks import GroupPairs, first_value, in_order, matrix, per_group
+from factorloom.operators.folds import FOLD, FOLD_COLUMNS, fold_months, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import top_per_group
 from factorloom.session import block_rows
 
-MODEL_COLUMNS = """train_start date, test_month date, gamma double, landmarks array<double>,
-    weights array<double>"""
+MODEL_COLUMNS = f"{FOLD_COLUMNS}, gamma double, landmarks array<double>, weights array<double>"
 BLOCK = ("year", "shard")
-# Kernel values computed at once, and partial sums added in one task.
-VALUES_AT_ONCE = 2**18
+# The most shards of a year whose partial sums one task adds up.
 FAN_IN = 32
-# The loss is smoothed over a width that halves with each step, down to this share of the mean error.
-FINEST_SMOOTHING = 0.03
 
 Fold = tuple[date, date]
 
 
 @dataclass(frozen=True)
 class SvrSettings:
-    """``cost`` and ``epsilon`` define the model; more landmarks bring it closer to the exact one."""
+    """``cost`` and ``epsilon`` define the model; more landmarks bring it closer to the exact one.
+
+    A fit ends when a pass changes its objective by less than the share ``tolerance``.
+    """
 
     cost: float = 1.0
     epsilon: float = 0.1
@@ -51,88 +50,40 @@ class SvrSettings:
     max_passes: int = 50
 
 
-class Kernel(NamedTuple):
-    gamma: float
-    landmarks: np.ndarray
-
-    def design(self, points: np.ndarray) -> np.ndarray:
-        """Each point's kernel value at each landmark, and a last column of ones for the intercept."""
-        points, landmarks = points - self.landmarks[0], self.landmarks - self.landmarks[0]
-        squared = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * points @ landmarks.T
-        return np.column_stack([np.exp(-self.gamma * squared), np.ones(len(points))])
-
-    def penalty(self) -> np.ndarray:
-        """The matrix of the squared kernel norm, which leaves the intercept free."""
-        return np.pad(self.design(self.landmarks)[:, :-1], (0, 1))
+STANDARD_SVR = SvrSettings()
 
-    def predict(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Unlike a matrix product, this rounds alike wherever a point stands, so equal points tie."""
-        columns, total = np.ascontiguousarray(points.T), np.full(len(points), weights[-1])
-        for landmark, weight in zip(self.landmarks, weights):
-            total += weight * np.exp(-self.gamma * sum((columns - landmark[:, None]) ** 2))
-        return total
 
+def _spreads(points: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per fold: mean and variance of its training labels, and the variance of all its feature values."""
+    cells = points.select("month_end", F.col("label").alias("y"), F.explode_outer("point").alias("x"))
+    monthly = cells.groupBy("month_end").agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.var_pop("x").alias("xx"),
+        F.var_pop("y").alias("yy"),
+    )
 
-@dataclass
-class Search:
-    """One fold's way to its optimum.
-
-    ``caution`` blends Newton's curvature (0) with an upper bound of it (1), under which a step cannot
-    overshoot. It rises whenever a step makes the objective worse.
-    """
+    def pooled_variance(mean: str, variance: str):
+        between = f"sum(n * {mean} * {mean}) / sum(n) - pow(sum(n * {mean}) / sum(n), 2)"
+        exact_if_equal = f"if(min({mean}) < max({mean}), greatest({between}, 0), 0)"
+        return F.expr(f"zeroifnull(sum(n * {variance}) / sum(n) + {exact_if_equal})")
 
-    trial: np.ndarray
-    smoothing: float
-    caution: float = 0.1
-    best: np.ndarray | None = None
-    lowest: float = math.inf
-    n_steps: int = 0
-    done: bool = False
-
-    def advance(self, objective: float, mean_error: float, step: np.ndarray, tolerance: float) -> None:
-        """Take in a pass at ``trial`` and choose the next weights to try."""
-        self.done = self.n_steps >= 3 and abs(self.lowest - objective) <= tolerance * objective
-        if objective <= self.lowest:
-            self.n_steps += 1
-            self.best, self.lowest, self.trial = self.trial, objective, self.trial + step
-            self.smoothing = mean_error * max(0.5 ** (self.n_steps + 1), FINEST_SMOOTHING)
-            self.done |= objective == 0
-        else:
-            self.trial = (self.best + self.trial) / 2
-            self.caution = min(1.0, 3 * self.caution)
-
-
-def _start(rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings):
-    """Each fold's kernel and first trial. Both have a fixed size, and the calendar bounds the folds."""
-    points = rows.select(*KEY, "label", number_array(features).alias("point"))
-    monthly = points.select("month_end", "label", F.explode_outer("point").alias("x")).groupBy("month_end").agg(
-        F.count("*").alias("n"),
-        *[F.avg(name).alias(f"{name}_mean") for name in ("x", "label")],
-        *[F.var_pop(name).alias(f"{name}_variance") for name in ("x", "label")],
+    return training_rows(monthly, folds).groupBy(*FOLD).agg(
+        F.expr("sum(n * y) / sum(n)").alias("label_mean"),
+        pooled_variance("y", "yy").alias("label_variance"),
+        pooled_variance("x", "xx").alias("feature_variance"),
     )
-    pooled = []
-    for name in ("x", "label"):
-        mean = f"sum(n * {name}_mean) / sum(n)"
-        between = f"sum(n * {name}_mean * {name}_mean) / sum(n) - pow({mean}, 2)"
-        between = f"if(min({name}_mean) < max({name}_mean), greatest({between}, 0), 0)"
-        variance = f"zeroifnull(sum(n * {name}_variance) / sum(n) + {between})"
-        pooled += [F.expr(f"{mean} as {name}_mean"), F.expr(f"{variance} as {name}_variance")]
-    moments = training_rows(monthly, folds).groupBy(*FOLD).agg(*pooled)
 
+
+def _landmarks(points: DataFrame, folds: DataFrame, settings: SvrSettings) -> DataFrame:
+    """Per fold, distinct training points drawn at random from a shortlist of each month."""
     tickets = points.withColumn("ticket", lottery(settings.seed, *KEY))
     shortlist = top_per_group(tickets, ["month_end"], ["ticket", "security_id"], settings.n_landmarks)
     distinct = training_rows(shortlist, folds).groupBy(*FOLD, "point").agg(F.min("ticket").alias("ticket"))
     drawn = top_per_group(distinct, FOLD, ["ticket", "point"], settings.n_landmarks)
     landmarks = F.sort_array(F.collect_list(F.struct("rank", "point")))["point"]
-
-    kernels, searches = {}, {}
-    for row in drawn.groupBy(*FOLD).agg(landmarks.alias("landmarks")).join(moments, list(FOLD)).collect():
-        fold = (row.train_start, row.test_month)
-        gamma = 1 / (len(features) * row.x_variance) if row.x_variance > 0 else 1.0
-        kernels[fold] = Kernel(_steady(gamma), np.array(row.landmarks))
-        flat = np.append(np.zeros(len(row.landmarks)), _steady(row.label_mean))
-        searches[fold] = Search(flat, _steady(math.sqrt(row.label_variance)) / 2)
-    return kernels, searches
+    return drawn.groupBy(*FOLD).agg(landmarks.alias("landmarks"))
 
 
 def _steady(aggregate: float) -> float:
@@ -140,66 +91,53 @@ def _steady(aggregate: float) -> float:
     return float(f"{aggregate:.11g}")
 
 
-def _partial_sums(points: np.ndarray, labels: np.ndarray, kernel: Kernel, search: Search, epsilon: float):
-    """Row count, loss, absolute error, descent direction and curvature of some rows, as one vector."""
-    design = kernel.design(points)
-    errors = labels - design @ search.trial
-    # max(0, |e| - epsilon) is, up to a constant, the mean of |e - epsilon| and |e + epsilon|.
-    edges = errors + np.array([[-epsilon], [epsilon]])
-    width = max(search.smoothing, 1e-12)
-    softened = np.hypot(edges, width)
-    curvature = (search.caution + (1 - search.caution) * (width / softened) ** 2) / softened
-    direction = (edges / softened).mean(axis=0) @ design
-    design *= np.sqrt(curvature.mean(axis=0))[:, None]
-    totals = len(errors), np.maximum(np.abs(errors) - epsilon, 0).sum(), np.abs(errors).sum()
-    return np.concatenate([totals, direction, (design.T @ design).ravel()])
-
-
-def _added(parts: pa.Table) -> np.ndarray:
-    """The sum of partial vectors, in a fixed order."""
-    ordered = parts.sort_by([(name, "ascending") for name in BLOCK])
-    return sum(np.frombuffer(part.as_buffer()) for part in ordered["sums"])
+def _flat_models(
+    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings
+) -> dict[Fold, tuple[Kernel, Descent]]:
+    """Start each fold at its mean label. A model has a fixed size, and the calendar bounds the folds."""
+    points = rows.select(*KEY, "label", number_array(features).alias("point"))
+    models = {}
+    for fold in _landmarks(points, folds, settings).join(_spreads(points, folds), list(FOLD)).collect():
+        gamma = 1 / (len(features) * fold.feature_variance) if fold.feature_variance > 0 else 1.0
+        weights = np.append(np.zeros(len(fold.landmarks)), _steady(fold.label_mean))
+        models[fold.train_start, fold.test_month] = (
+            Kernel(_steady(gamma), np.array(fold.landmarks)),
+            Descent(weights, smoothing=_steady(math.sqrt(fold.label_variance)) / 2),
+        )
+    return models
 
 
 def _newton_pass(
     blocks: DataFrame,
     n_shards: int,
     features: Sequence[str],
-    kernels: Broadcast,
-    searches: dict[Fold, Search],
+    models: dict[Fold, tuple[Kernel, Descent]],
     settings: SvrSettings,
 ) -> DataFrame:
-    """For each unfinished fold, the ``objective`` and ``mean_error`` at its trial, and the next ``step``."""
+    """For each of ``models``, the ``objective`` and ``mean_error`` at its trial, and the next ``step``."""
 
     def measure(block: pa.Table):
-        block = block.sort_by([("month_end", "ascending"), ("security_id", "ascending")])
-        months, labels, points = block["month_end"].to_numpy(), block["label"].to_numpy(), matrix(block, features)
-        found = []
-        for fold, search in searches.items():
-            first, end = np.searchsorted(months, np.array(fold, months.dtype))
-            starts = range(first, end, VALUES_AT_ONCE // len(search.trial))
-            chunks = [slice(start, min(start + starts.step, end)) for start in starts]
-            if chunks:
-                kernel = Kernel(*kernels.value[fold])
-                sums = sum(_partial_sums(points[c], labels[c], kernel, search, settings.epsilon) for c in chunks)
-                found.append((*fold, sums.tobytes()))
-        return dict(zip([*FOLD, "sums"], map(list, zip(*found)))) or None
+        block = in_order(block, ["month_end", "security_id"])
+        months, labels = block["month_end"].to_numpy(), block["label"].to_numpy()
+        points, sums = matrix(block, features), {}
+        for fold, model in models.items():
+            own = slice(*np.searchsorted(months, np.array(fold, months.dtype)))
+            if own.start < own.stop:
+                sums[fold] = partial_sums(points[own], labels[own], *model, settings.epsilon).tobytes()
+        return dict(zip(FOLD, zip(*sums)), sums=list(sums.values())) if sums else None
+
+    def total(parts: pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(part.as_buffer()) for part in in_order(parts, BLOCK)["sums"])
 
     def merge(parts: pa.Table):
-        return {"shard": [first_value(parts, "bundle")], "sums": [_added(parts).tobytes()]}
+        return {"shard": [first_value(parts, "bundle")], "sums": [total(parts).tobytes()]}
 
     def solve(parts: pa.Table):
-        fold = tuple(first_value(parts, name) for name in FOLD)
-        trial, penalty = searches[fold].trial, Kernel(*kernels.value[fold]).penalty()
-        (n, loss, error), direction, curvature = np.split(_added(parts), [3, 3 + len(trial)])
-        system = penalty + settings.cost * curvature.reshape(penalty.shape)
-        # Nearly equal landmarks would make the system singular.
-        system[np.diag_indices_from(system)] *= 1 + 1e-11
-        step = np.linalg.solve(system, settings.cost * direction - penalty @ trial)
-        objective = trial @ penalty @ trial / 2 + settings.cost * loss
-        return {"objective": [objective], "mean_error": [error / n], "step": [step]}
-
-    parts = per_group(blocks, BLOCK, measure, "train_start date, test_month date, sums binary")
+        kernel, descent = models[tuple(first_value(parts, name) for name in FOLD)]
+        objective, mean_error, step = newton_step(total(parts), kernel, descent.trial, settings.cost)
+        return {"objective": [objective], "mean_error": [mean_error], "step": [step]}
+
+    parts = per_group(blocks, BLOCK, measure, f"{FOLD_COLUMNS}, sums binary")
     while n_shards > FAN_IN:
         bundles = parts.withColumn("bundle", F.expr(f"shard div {FAN_IN}"))
         parts = per_group(bundles, [*FOLD, "year", "bundle"], merge, "shard long, sums binary").drop("bundle")
@@ -208,60 +146,65 @@ def _newton_pass(
 
 
 def fit_svr(
-    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings = SvrSettings()
+    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings = STANDARD_SVR
 ) -> DataFrame:
-    """One model per fold with training rows: ``gamma``, flat ``landmarks`` and ``weights``, intercept last."""
+    """One model per fold with training rows: ``gamma``, ``landmarks``, ``weights`` and ``features``."""
     spark = rows.sparkSession
     months = fold_months(folds).where("role = 'train'").select("month_end")
     rows = rows.where(F.isnotnull("label")).join(F.broadcast(months), "month_end", "left_semi")
-    kernels, searches = _start(rows, folds.select(*FOLD), features, settings)
+    models = unfinished = _flat_models(rows, folds.select(*FOLD), features, settings)
 
     n_shards = math.ceil((folds.agg(F.max("n_train")).first()[0] or 1) / block_rows(spark))
     shard = F.floor(lottery(settings.seed + 1, *KEY) * n_shards)
     blocks = rows.select(F.year("month_end").alias("year"), shard.alias("shard"), *KEY, "label", *features)
+    # Unlike a checkpoint, a cache keeps the grouping; a lost part of it is made again from ``rows``.
     blocks = blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK).persist()
-    shared = spark.sparkContext.broadcast({fold: tuple(kernel) for fold, kernel in kernels.items()})
     try:
         for _ in range(settings.max_passes):
-            unfinished = {fold: search for fold, search in searches.items() if not search.done}
             if not unfinished:
                 break
-            for row in _newton_pass(blocks, n_shards, features, shared, unfinished, settings).collect():
-                search = searches[row.train_start, row.test_month]
-                search.advance(row.objective, row.mean_error, np.array(row.step), settings.tolerance)
+            for fold in _newton_pass(blocks, n_shards, features, unfinished, settings).collect():
+                _, descent = models[fold.train_start, fold.test_month]
+                descent.advance(fold.objective, fold.mean_error, np.array(fold.step), settings.tolerance)
+            unfinished = {fold: model for fold, model in models.items() if not model[1].done}
     finally:
         blocks.unpersist()
-        shared.unpersist()
-
-    models = {
-        "train_start": [start for start, _ in kernels],
-        "test_month": [month for _, month in kernels],
-        "gamma": [kernel.gamma for kernel in kernels.values()],
-        "landmarks": [kernel.landmarks.ravel() for kernel in kernels.values()],
-        "weights": [search.best for search in searches.values()],
+    if unfinished:
+        warnings.warn(f"{len(unfinished)} support-vector fits stopped before converging.", stacklevel=2)
+
+    columns = {
+        "train_start": [start for start, _ in models],
+        "test_month": [month for _, month in models],
+        "gamma": [kernel.gamma for kernel, _ in models.values()],
+        "landmarks": [kernel.landmarks.ravel() for kernel, _ in models.values()],
+        "weights": [descent.best for _, descent in models.values()],
     }
-    return spark.createDataFrame(pa.table(models), MODEL_COLUMNS).withColumn("features", name_array(features))
+    fitted = spark.createDataFrame(pa.table(columns), MODEL_COLUMNS)
+    return fitted.withColumn("features", name_array(features))
 
 
 def score_svr(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``gamma`` and ``prediction`` to rows that name their fold. Folds without a model are left out."""
-    features = models.agg(F.max("features")).first()[0]
     carried = {name: kind for name, kind in rows.dtypes if name not in FOLD}
 
     def score(block: pa.Table, model: pa.Table):
+        gamma, features = first_value(model, "gamma"), first_value(model, "features")
         landmarks, weights = (model[name][0].values.to_numpy() for name in ("landmarks", "weights"))
-        kernel = Kernel(first_value(model, "gamma"), landmarks.reshape(len(weights) - 1, len(features)))
-        scores = {"gamma": np.full(len(block), kernel.gamma), "prediction": kernel.predict(matrix(block, features), weights)}
-        return {name: block[name] for name in carried} | scores
+        kernel = Kernel(gamma, landmarks.reshape(len(weights) - 1, len(features)))
+        return {
+            **{name: block[name] for name in carried},
+            "gamma": np.full(len(block), gamma),
+            "prediction": kernel.predict(matrix(block, features), weights),
+        }
 
-    returns = ", ".join([*map(" ".join, carried.items()), "gamma double, prediction double"])
-    pairs = GroupPairs(rows, models, FOLD).split_left(KEY)
-    return pairs.apply(score, returns).select(*rows.columns, "gamma", "prediction")
+    columns = carried | {"gamma": "double", "prediction": "double"}
+    returns = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    scored = GroupPairs(rows, models, FOLD).split_left(KEY).apply(score, returns)
+    return scored.selectExpr(*rows.columns, "gamma", "prediction")
 
 
 def forecast_svr(
-    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings = SvrSettings()
+    rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings = STANDARD_SVR
 ) -> DataFrame:
     """Fit every fold and score its test month."""
-    models = fit_svr(rows, folds, features, settings)
-    return score_svr(tested_rows(rows, folds), models).drop("gamma")
+    return score_svr(tested_rows(rows, folds), fit_svr(rows, folds, features, settings)).drop("gamma")

@@ -39,8 +39,9 @@ def rebalance_moves(held: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     arrival = "before, month_end, if(was_held, 'stay', 'enter')"
     departure = "month_end, after, if(stays_held, null, 'leave')"
-    moves = tracked.selectExpr(*by, "asset_id", f"stack(2, {arrival}, {departure}) as (prev_month, month_end, move)")
-    return moves.dropna(subset=["prev_month", "move"]).select(*by, "month_end", "asset_id", "prev_month", "move")
+    both = f"stack(2, {arrival}, {departure}) as (prev_month, month_end, move)"
+    moves = tracked.selectExpr(*by, "asset_id", both).dropna(subset=["prev_month", "move"])
+    return moves.select(*by, "month_end", "asset_id", "prev_month", "move")
 
 
 def changes(moves: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def turnover_counts(moves: DataFrame, by: Sequence[str], max_swaps: int = MAX_SW
     return counts.withColumn("n_swaps", F.least(F.lit(max_swaps), "n_entrants", "n_leavers").cast("int"))
 
 
-def draw_swaps(moves: DataFrame, by: Sequence[str], max_swaps: int = MAX_SWAPS, seed: int = SEED) -> DataFrame:
+def draw_swaps(
+    moves: DataFrame, by: Sequence[str], max_swaps: int = MAX_SWAPS, seed: int = SEED
+) -> DataFrame:
     """Draw equally many entrants and leavers of each rebalance at random, as many as the cap allows."""
     rebalance = [*by, "month_end"]
     ticket = [lottery(seed, *rebalance, "asset_id"), "asset_id"]

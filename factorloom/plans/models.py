@@ -26,7 +26,8 @@ class ModelInputs:
 
     def __init__(self, feed: DataFrame):
         labelled = panel.labelled(panel.clean(feed), TARGET).drop("row_id")
-        scaled = panel.drop_empty_columns(materialize(features.normalize(labelled, panel.value_columns(labelled))))
+        scaled = features.normalize(labelled, panel.value_columns(labelled))
+        scaled = panel.drop_empty_columns(materialize(scaled))
         self.candidates = panel.value_columns(scaled)
         self.rows = features.complete_rows(scaled, self.candidates)
 
@@ -90,7 +91,8 @@ def fold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_fold_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients of a linear model without intercept for every fold. Writes ``linear_models``."""
-    models = OutputFolder.at(spark, out_dir).write("linear_models", ModelInputs.read(spark, data_dir).linear_models)
+    data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
+    models = out.write("linear_models", data.linear_models)
     return linear.coefficients(models).select("train_start", "feature", "test_month", "coef")
 
 
@@ -140,14 +142,16 @@ def ols_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample error of linear models trained on 3, 6, 12 and 24 trailing months."""
     data = ModelInputs.read(spark, data_dir)
-    predictions = linear.forecast_linear(data.rows, folds.trailing_folds(data.rows, SWEEP_MONTHS), data.features)
+    sweep = folds.trailing_folds(data.rows, SWEEP_MONTHS)
+    predictions = linear.forecast_linear(data.rows, sweep, data.features)
     by = ["train_months", "test_month", "n_train", "n_test"]
     return error_metrics(predictions, by, "label", "prediction").drop("n")
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the clean panel's unscaled rows with every supplied linear model of their month."""
-    scored = linear.score_with_stored_models(clean_panel(spark, data_dir), read_input(spark, data_dir, "linear_models"))
+    terms = read_input(spark, data_dir, "linear_models")
+    scored = linear.score_with_stored_models(clean_panel(spark, data_dir), terms)
     return scored.select("model_name", *KEY, "prediction", "n_missing")
 
 
@@ -158,8 +162,8 @@ def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
     fitted = forest.fit_forests(data.rows, data.holdouts, data.features)
-    stored = forest.Forests(out.write("forest_trunks", fitted.trunks), out.write("forest_trees", fitted.trees))
-    scored = forest.score_forests(data.holdout_rows, stored)
+    trunks, trees = out.write("forest_trunks", fitted.trunks), out.write("forest_trees", fitted.trees)
+    scored = forest.score_forests(data.holdout_rows, forest.Forests(trunks, trees))
     return scored.select("train_start", *KEY, "role", "label", "prediction")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.operators import holdings, imputation, panel
 from factorloom.operators.panel import KEY
 from factorloom.session import materialize
-from factorloom.sources.inputs import PANEL_VALUES, read_input
+from factorloom.sources.inputs import PANEL_VALUES, read_input, read_returns
 from factorloom.sources.tables import OutputFolder
 
 TARGET = "ret_score"
@@ -37,7 +37,7 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
 def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many of the panel's assets have a usable realised return."""
     rows = panel.observations(read_input(spark, data_dir, "factor_panel"))
-    return holdings.return_coverage(rows, holdings.returns_by_month(read_input(spark, data_dir, "asset_returns")))
+    return holdings.return_coverage(rows, read_returns(spark, data_dir))
 
 
 def universe_size(spark: SparkSession, data_dir: str) -> DataFrame:

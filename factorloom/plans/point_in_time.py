@@ -10,7 +10,7 @@ from factorloom.operators.folds import FOLD
 from factorloom.plans.panels import TARGET, clean_panel
 from factorloom.plans.study import OWNER, with_held
 from factorloom.session import materialize
-from factorloom.sources.inputs import read_input
+from factorloom.sources.inputs import read_returns
 from factorloom.sources.tables import OutputFolder
 
 
@@ -23,8 +23,8 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
     rows = panel.with_label(clean_panel(spark, data_dir).drop("row_id"), TARGET, contiguous=True)
     rows = panel.drop_empty_columns(materialize(rows))
     names, first_month = panel.value_columns(rows), rows.agg(F.min("month_end")).first()[0]
-    filled = features.complete_rows(imputation.impute(rows, names, within_month=True), names)
-    scaled = materialize(features.normalize(filled, names))
+    filled = imputation.impute(rows, names, within_month=True)
+    scaled = features.complete_rows(materialize(features.normalize(filled, names)), names)
 
     calendar = folds.trailing_folds(scaled, [folds.TRAIN_MONTHS], first_month)
     best = out.write("features", features.fold_feature_scores(scaled, calendar, names).where("selected"))
@@ -33,6 +33,6 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
 
     owned = picks.withColumn("strategy", F.lit("point_in_time"))
     held = out.write("holdings", holdings.distinct_holdings(owned, OWNER))
-    returns = holdings.returns_by_month(read_input(spark, data_dir, "asset_returns"))
-    months = performance.with_monthly_growth(holdings.monthly_results(held, returns, OWNER, return_lag=1), OWNER)
-    return out.write("returns", months.select("month_end", "n_held", "ret", "growth"))
+    months = holdings.monthly_results(held, read_returns(spark, data_dir), OWNER, return_lag=1)
+    grown = performance.with_monthly_growth(months, OWNER)
+    return out.write("returns", grown.select("month_end", "n_held", "ret", "growth"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import holdings, performance, turnover
 from factorloom.sources import matrices
-from factorloom.sources.inputs import read_input
+from factorloom.sources.inputs import read_input, read_returns
 from factorloom.sources.tables import OutputFolder
 
 PORTFOLIO = ("portfolio_id",)
@@ -14,15 +14,12 @@ HOLDING = ("portfolio_id", "month_end", "asset_id")
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdings.distinct_holdings(holdings.picked_assets(read_input(spark, data_dir, "pick_lists")), PORTFOLIO)
-
-
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdings.returns_by_month(read_input(spark, data_dir, "asset_returns"))
+    picks = holdings.picked_assets(read_input(spark, data_dir, "pick_lists"))
+    return holdings.distinct_holdings(picks, PORTFOLIO)
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdings.monthly_results(_holdings(spark, data_dir), _returns(spark, data_dir), PORTFOLIO)
+    return holdings.monthly_results(_holdings(spark, data_dir), read_returns(spark, data_dir), PORTFOLIO)
 
 
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +34,20 @@ def equal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weight_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``weight_matrices``: per portfolio, its weights by month and asset. Returns the filled cells."""
     cells = matrices.weight_cells(equal_weights(spark, data_dir))
-    written = matrices.write_matrices(cells, PORTFOLIO, OutputFolder.at(spark, out_dir).table("weight_matrices"))
+    export = OutputFolder.at(spark, out_dir).table("weight_matrices")
+    written = matrices.write_matrices(cells, PORTFOLIO, export)
     return written.select("portfolio_id", "month_label", "asset_id", "col_no", "weight")
 
 
 def holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding with its weight and each realised return of the same month."""
-    earned = holdings.attach_returns(equal_weights(spark, data_dir), _returns(spark, data_dir))
+    earned = holdings.attach_returns(equal_weights(spark, data_dir), read_returns(spark, data_dir))
     return earned.select(*HOLDING, "weight", "ret")
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's equally weighted monthly return and its growth of 1."""
-    return holdings.backtest(_holdings(spark, data_dir), _returns(spark, data_dir), PORTFOLIO)
+    return holdings.backtest(_holdings(spark, data_dir), read_returns(spark, data_dir), PORTFOLIO)
 
 
 def evaluate_portfolios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,4 +97,4 @@ def capped_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_rebalance_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four-swap cap costs: monthly returns of the capped holdings beside the full selection's."""
-    return turnover.cost_of_cap(capped_rebalance(spark, data_dir), _returns(spark, data_dir), PORTFOLIO)
+    return turnover.cost_of_cap(capped_rebalance(spark, data_dir), read_returns(spark, data_dir), PORTFOLIO)

@@ -9,7 +9,7 @@ from factorloom.operators import forecasts, holdings, performance, ranking, turn
 from factorloom.operators.skew import group_sizes, top_per_group
 from factorloom.session import materialize
 from factorloom.sources import matrices
-from factorloom.sources.inputs import read_input
+from factorloom.sources.inputs import read_input, read_returns
 from factorloom.sources.tables import OutputFolder
 
 STRATEGY = ("strategy_id",)
@@ -24,10 +24,6 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.where(F.isnotnull("score")).select(*SCORED)
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdings.returns_by_month(read_input(spark, data_dir, "asset_returns"))
-
-
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.select_top(score_percentiles(spark, data_dir))
 
@@ -39,8 +35,9 @@ def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's equally weighted monthly holdings: the assets above the 70th percentile."""
-    best = _selected(spark, data_dir).groupBy(*STRATEGY_MONTH, "asset_id").agg(F.max("score").alias("best_score"))
-    return holdings.with_equal_weights(materialize(best), STRATEGY).drop("n_held")
+    assets = _selected(spark, data_dir).groupBy(*STRATEGY_MONTH, "asset_id")
+    held = materialize(assets.agg(F.max("score").alias("best_score")))
+    return holdings.with_equal_weights(held, STRATEGY).drop("n_held")
 
 
 def approx_top_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +86,8 @@ def export_prediction_matrix(spark: SparkSession, data_dir: str, out_dir: str |
     Returns the filled cells.
     """
     cells = matrices.carried_cells(carry_leavers(spark, data_dir), STRATEGY, "outcome")
-    written = matrices.write_matrices(cells, STRATEGY, OutputFolder.at(spark, out_dir).table("prediction_matrices"))
+    export = OutputFolder.at(spark, out_dir).table("prediction_matrices")
+    written = matrices.write_matrices(cells, STRATEGY, export)
     return written.select(*STRATEGY_MONTH, "asset_id", "cell_value", "month_label")
 
 
@@ -104,15 +102,16 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest all strategies at once, earning either the month's own returns or the next month's."""
     held = holdings.distinct_holdings(_selected(spark, data_dir), STRATEGY)
     lagged = held.withColumn("return_lag", F.explode(F.lit(list(RETURN_LAGS))))
-    months = holdings.backtest(lagged, _returns(spark, data_dir), [*STRATEGY, "return_lag"], F.col("return_lag"))
-    return months.drop("n_returns")
+    returns, by = read_returns(spark, data_dir), [*STRATEGY, "return_lag"]
+    return holdings.backtest(lagged, returns, by, F.col("return_lag")).drop("n_returns")
 
 
 def compare_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's compounded outcome curve beside its realised growth of 1, where both have a month."""
     selected = materialize(_selected(spark, data_dir).select(*STRATEGY_MONTH, "asset_id", "outcome"))
     outcomes = performance.mean_value_growth(selected, STRATEGY, "outcome")
-    realised = holdings.backtest(holdings.distinct_holdings(selected, STRATEGY), _returns(spark, data_dir), STRATEGY)
+    held = holdings.distinct_holdings(selected, STRATEGY)
+    realised = holdings.backtest(held, read_returns(spark, data_dir), STRATEGY)
     return outcomes.selectExpr(*STRATEGY_MONTH, "growth as outcome_growth").join(
         realised.selectExpr(*STRATEGY_MONTH, "growth as realised_growth"), list(STRATEGY_MONTH)
     )
@@ -120,14 +119,15 @@ def compare_growth_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each strategy's result depends on the percentile above which it holds a stock."""
-    return forecasts.cutoff_sweep(score_percentiles(spark, data_dir), _returns(spark, data_dir), STRATEGY)
+    return forecasts.cutoff_sweep(score_percentiles(spark, data_dir), read_returns(spark, data_dir), STRATEGY)
 
 
 def score_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether higher scores earn more: the mean next-month return of each strategy's ten buckets."""
-    return forecasts.decile_returns(score_percentiles(spark, data_dir), _returns(spark, data_dir), STRATEGY)
+    ranked = score_percentiles(spark, data_dir)
+    return forecasts.decile_returns(ranked, read_returns(spark, data_dir), STRATEGY)
 
 
 def score_forecast_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast skill: how each month's score percentiles correlate with the next month's returns."""
-    return forecasts.forecast_ic(score_percentiles(spark, data_dir), _returns(spark, data_dir), STRATEGY)
+    return forecasts.forecast_ic(score_percentiles(spark, data_dir), read_returns(spark, data_dir), STRATEGY)

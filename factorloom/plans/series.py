@@ -63,7 +63,8 @@ def report_benchmarks(rows: DataFrame, out: OutputFolder) -> DataFrame:
     def report() -> DataFrame:
         ranked = ranking.with_percentile(materialize(ingest_benchmarks(rows, out)), BENCHMARK, "ret")
         measured = performance.with_drawdown(OrderedGroups.of(ranked, BENCHMARK, ["ret_date", "line_no"]))
-        summary = performance.information_coefficient(measured.rows, BENCHMARK, F.max("drawdown").alias("max_drawdown"))
+        worst = F.max("drawdown").alias("max_drawdown")
+        summary = performance.information_coefficient(measured.rows, BENCHMARK, worst)
         return summary.select(*BENCHMARK, "n", "max_drawdown", "ic", "t_stat", "p_value")
 
     return out.write("benchmark_report", report)

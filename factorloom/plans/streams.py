@@ -41,8 +41,9 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_portfolio_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every portfolio's monthly return current as realised returns arrive."""
     picks = holdings.picked_assets(read_input(spark, data_dir, "pick_lists"))
-    returns, held = stream_input(spark, data_dir, "asset_returns"), holdings.distinct_holdings(picks, ["portfolio_id"])
-    return monitors.live_portfolio_returns(returns, held, OutputFolder.at(spark, out_dir)).catch_up().drop("total")
+    held = holdings.distinct_holdings(picks, ["portfolio_id"])
+    returns, out = stream_input(spark, data_dir, "asset_returns"), OutputFolder.at(spark, out_dir)
+    return monitors.live_portfolio_returns(returns, held, out).catch_up().drop("total")
 
 
 def stream_drawdown_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

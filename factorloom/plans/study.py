@@ -178,7 +178,8 @@ class Study:
             scored = with_held(strategy.forecast(data.model_rows, final_folds, data.features))
             return scored.withColumn("strategy", F.lit(strategy.name))
 
-        predictions, returns = concurrently(out.spark, [partial(out.write, "predictions", predict), self.returns])
+        steps = [partial(out.write, "predictions", predict), self.returns]
+        predictions, returns = concurrently(out.spark, steps)
         picks = predictions.where("held")
         held = out.write("holdings", holdings.distinct_holdings(picks, OWNER))
 

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from factorloom.operators import changes, linear, panel
 from factorloom.operators.panel import KEY
 from factorloom.plans.models import ModelInputs
-from factorloom.session import materialize
+from factorloom.session import concurrently, materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder, Table
 
 # The days on which the second and each later delivery of the feed begin.
 DELIVERY_STARTS = (date(2018, 1, 1), date(2019, 1, 1), date(2020, 1, 1))
-EFFECTS = ("inserted", "updated", "stale")
 
 
 def merge_delivery(feed: DataFrame, number: int, out: OutputFolder) -> None:
@@ -25,21 +24,21 @@ def merge_delivery(feed: DataFrame, number: int, out: OutputFolder) -> None:
 
     The panel changes last and in one step, so a stop at any point is mended by merging again.
     """
-    label = f"delivery{number}"
-    incoming = panel.clean(feed)
+    label, incoming, rejected = f"delivery{number}", panel.clean(feed), panel.keyless_rows(feed)
     table = out.table("panel", incoming.schema, KEY)
     if table.has_applied(label):
         return
-    stored, rejected = table.read(), panel.keyless_rows(feed)
+    stored = table.read()
+    n_rows, n_rejected, n_before = concurrently(out.spark, [feed.count, rejected.count, stored.count])
     compared = materialize(changes.with_effect(incoming, stored, ["row_id"]))
-    marks = {"n_rows": feed, "n_rejected": rejected, "n_before": stored}
-    marked = compared.select(F.concat(F.lit("n_"), "effect").alias("mark"))
-    for mark, rows in marks.items():
-        marked = marked.unionByName(rows.select(F.lit(mark).alias("mark")))
-    names = [*marks, *[f"n_{effect}" for effect in EFFECTS]]
-    counts = marked.agg(F.lit(number).alias("delivery"), *[F.count_if(F.col("mark") == name).alias(name) for name in names])
-    report = counts.withColumn("n_stored", F.col("n_before") + F.col("n_inserted")).drop("n_before")
-
+    effects = [F.count_if(F.col("effect") == effect).alias(f"n_{effect}") for effect in changes.EFFECTS]
+    report = compared.agg(*effects).select(
+        F.lit(number).alias("delivery"),
+        F.lit(n_rows).cast("long").alias("n_rows"),
+        F.lit(n_rejected).cast("long").alias("n_rejected"),
+        "*",
+        (F.col("n_inserted") + n_before).alias("n_stored"),
+    )
     out.table("rejected_rows").append(rejected, label)
     out.table("deliveries").append(report, label)
     table.upsert(changes.news(compared), label)
@@ -65,22 +64,22 @@ def refresh_models(feed: DataFrame, table: Table) -> DataFrame:
     is written.
     """
     data = ModelInputs(feed)
-    current = changes.with_fingerprint(data.folds, data.rows, data.features)
+    current = materialize(changes.with_fingerprint(data.folds, data.rows, data.features))
     if not table.exists():
-        return table.write(linear.fit_linear(data.rows, current, data.features)).selectExpr("train_start", "'added' as action")
+        table.write(linear.fit_linear(data.rows, current, data.features))
+        return current.select("train_start", F.lit("added").alias("action"))
 
-    stored = table.read()
-    before = stored.select("train_start", F.struct(*current.columns).alias("before"), "features", "coefs")
+    stored, fold = table.read(), F.struct(*current.columns)
     action = (
         F.when(F.isnull("before"), "added")
         .when(F.col("before.fingerprint") != F.col("fingerprint"), "refitted")
         .otherwise("kept")
     )
+    before = stored.select("train_start", fold.alias("before"), "features", "coefs")
     compared = materialize(current.join(before, "train_start", "left").withColumn("action", action))
-    is_kept = F.col("action") == "kept"
-    outdated = compared.where(~is_kept).select(*current.columns)
+    outdated = compared.where("action != 'kept'").select(*current.columns)
     # A kept model stays as it is, but the calendar around it can move: it may no longer be final.
-    moved = compared.where(is_kept & (F.col("before") != F.struct(*current.columns))).select(*stored.columns)
+    moved = compared.where("action = 'kept'").where(F.col("before") != fold).select(*stored.columns)
     upserts = linear.fit_linear(data.rows, outdated, data.features).unionByName(moved)
     removed = stored.join(compared, "train_start", "left_anti")
     if not (upserts.isEmpty() and removed.isEmpty()):

@@ -30,7 +30,8 @@ def benchmark_rows(
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
     returns = [parse_decimal(field(header)).alias(name) for name, header in fields.items()]
-    return with_header(body, headers).select("file_id", "line_no", field(date_field).alias("date_text"), *returns)
+    day = field(date_field).alias("date_text")
+    return with_header(body, headers).select("file_id", "line_no", day, *returns)
 
 
 def undated_rows(rows: DataFrame) -> DataFrame:

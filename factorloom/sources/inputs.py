@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.operators.holdings import returns_by_month
 from factorloom.sources.benchmark_files import BENCHMARKS, benchmark_rows
 from factorloom.sources.factor_files import STANDARD
 from factorloom.sources.tables import hadoop_path, path_exists
@@ -15,6 +16,7 @@ from factorloom.sources.text_files import read_lines
 
 PANEL_VALUES = tuple(STANDARD.numbers)
 LINES = "file_id long, line_no long, line string"
+FEED_KEYS = "row_id long, loaded_on date, security_id string, obs_date date"
 
 
 def _doubles(names) -> str:
@@ -25,7 +27,7 @@ SCHEMAS = {
     "factor_lines": LINES,
     "return_lines": LINES,
     "bench_rows": f"file_id long, line_no long, date_text string, {_doubles(BENCHMARKS)}",
-    "factor_panel": f"row_id long, loaded_on date, security_id string, obs_date date, {_doubles(PANEL_VALUES)}",
+    "factor_panel": f"{FEED_KEYS}, {_doubles(PANEL_VALUES)}",
     "asset_returns": "asset_id string, ret_date date, ret double, loaded_on date",
     "series_returns": "row_id long, series_id long, ret_date date, ret double",
     "model_scores": "strategy_id long, score_date date, security_id string, score double, outcome double",
@@ -62,6 +64,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``asset_returns`` keyed by asset and month, as holdings are."""
+    return returns_by_month(read_input(spark, data_dir, "asset_returns"))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet input as a stream that takes up each of its files once, as it appears."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_label
 from factorloom.functions.values import csv_quoted
 from factorloom.operators.skew import SUM, OrderedGroups, join_lookup
-from factorloom.session import block_rows, materialize
+from factorloom.session import block_rows, materialize, shuffle_partitions
 from factorloom.sources.tables import Table
 
 DATE_HEADING = "DATE"
@@ -34,47 +34,51 @@ def carried_cells(carried: DataFrame, by: Sequence[str], value: str) -> DataFram
     return means.withColumn("month_label", month_label("new_month")).drop("new_month")
 
 
-def write_matrices(cells: DataFrame, by: Sequence[str], table: Table) -> DataFrame:
-    """Replace the export with one headed CSV matrix per owner, and return the cells with their ``col_no``.
-
-    ``cells`` has one ``cell_value`` per owner, ``month_label`` and ``asset_id``. Months and assets are
-    in ascending order and other cells are blank. If an owner has more assets than a block has rows,
-    matrices continue on further ``sheet`` files, so that no line or file is unbounded.
-    """
+def _columns(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each owner's assets with their ``col_no``, the date being 1, their ``sheet`` and ``place`` on it."""
     width = block_rows(cells.sparkSession)
-    cells = materialize(cells)
     assets = materialize(cells.select(*by, "asset_id").distinct())
-    numbered = OrderedGroups.of(assets, by, ["asset_id"]).running("number", SUM, F.lit(1)).rows
-    columns = materialize(
-        numbered.selectExpr(
-            *by,
-            "asset_id",
-            "int(number + 1) as col_no",
-            f"(number - 1) div {width} as sheet",
-            f"int((number - 1) % {width} + 1) as place",
-        )
+    numbered = OrderedGroups.of(assets, by, ["asset_id"]).running("number", SUM, F.lit(1))
+    return numbered.rows.selectExpr(
+        *by,
+        "asset_id",
+        "int(number + 1) as col_no",
+        f"(number - 1) div {width} as sheet",
+        f"int((number - 1) % {width} + 1) as place",
     )
-    placed = join_lookup(cells, columns, [*by, "asset_id"], "left")
 
-    sheet = [*by, "sheet"]
+
+def _lines(placed: DataFrame, columns: DataFrame, sheet: list[str]) -> DataFrame:
+    """The text ``line`` of each sheet and ``month_label``. The header is the line without a month."""
     asset = F.col("asset_id")
     heading = F.when(asset.rlike('[,"\r\n]'), csv_quoted(asset)).otherwise(asset)
-    texts = placed.selectExpr(*sheet, "month_label", "place", "string(cell_value) as text").unionByName(
-        columns.select(*sheet, "place", heading.alias("text")), allowMissingColumns=True
-    )
-    rows = texts.groupBy(*sheet, "month_label").agg(
-        F.sort_array(F.collect_list(F.struct("place", "text"))).alias("filled")
-    )
+    headings = columns.select(*sheet, "place", heading.alias("text"))
+    values = placed.selectExpr(*sheet, "month_label", "place", "string(cell_value) as text")
+    rows = values.unionByName(headings, allowMissingColumns=True).groupBy(*sheet, "month_label")
+    filled = rows.agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("cells"))
+    widths = columns.groupBy(*sheet).agg(F.max("place").alias("n_places"))
+
+    commas = "repeat(',', cell.place - zeroifnull(get(cells, i - 1).place))"
     line = F.concat(
         F.coalesce("month_label", F.lit(DATE_HEADING)),
-        F.expr("array_join(transform(filled, (c, i) -> repeat(',', c.place - zeroifnull(get(filled, i - 1).place)) || c.text), '')"),
-        F.expr("repeat(',', n_places - element_at(filled, -1).place)"),
+        F.expr(f"array_join(transform(cells, (cell, i) -> {commas} || cell.text), '')"),
+        F.expr("repeat(',', n_places - element_at(cells, -1).place)"),
     )
-    widths = columns.groupBy(*sheet).agg(F.max("place").alias("n_places"))
-    lines = rows.join(widths, sheet, "left").select(*sheet, "month_label", line.alias("line"))
+    return filled.join(widths, sheet, "left").select(*sheet, "month_label", line.alias("line"))
+
+
+def write_matrices(cells: DataFrame, by: Sequence[str], table: Table) -> DataFrame:
+    """Replace the export with one headed CSV matrix per owner, and return the cells with their ``col_no``.
 
-    file = list(by) if columns.where("sheet > 0").isEmpty() else sheet
-    # The header has no month, and so sorts first.
-    ordered = lines.repartition(*file).sortWithinPartitions(*file, "month_label").select(*file, "line")
+    ``cells`` has one ``cell_value`` per owner, ``month_label`` and ``asset_id``. Months and assets are
+    in ascending order and other cells are blank. If an owner has more assets than a block has rows,
+    matrices continue on further ``sheet`` files, so that no line or file is unbounded.
+    """
+    cells = materialize(cells)
+    columns = materialize(_columns(cells, by))
+    placed = join_lookup(cells, columns, [*by, "asset_id"], "left")
+    file = list(by) if columns.where("sheet > 0").isEmpty() else [*by, "sheet"]
+    lines = _lines(placed, columns, [*by, "sheet"]).repartition(shuffle_partitions(table.spark), *file)
+    ordered = lines.sortWithinPartitions(*file, F.asc_nulls_first("month_label")).select(*file, "line")
     table.publish(ordered.write.partitionBy(*file).text)
     return placed.drop("sheet", "place")

@@ -19,17 +19,15 @@ MISSING = ("", "NA", "NaN")
 
 def matrix_cells(lines: DataFrame) -> DataFrame:
     """One row per line and named asset column, with the cell's ``text``, ``ret`` and ``valid``."""
-    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", trimmed_fields("line").alias("names"))
-    body = lines.where((F.col("line_no") > HEADER_LINE) & (F.trim("line") != ""))
-    dated = body.select(
-        "file_id",
-        "line_no",
-        F.split("line", ",").alias("fields"),
-        F.trim(F.substring_index("line", ",", 1)).alias("day"),
-    ).withColumn("month_end", F.last_day(parse_day(F.col("day"))))
-    cells = with_header(dated, headers, "inner").select(
-        "file_id", "line_no", "month_end", F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell")
+    number, asset_names = F.col("line_no"), trimmed_fields("line").alias("names")
+    headers = lines.where(number == HEADER_LINE).select("file_id", asset_names)
+    body = (
+        lines.where((number > HEADER_LINE) & (F.trim("line") != ""))
+        .withColumns({"fields": F.split("line", ","), "day": F.trim(F.substring_index("line", ",", 1))})
+        .withColumn("month_end", F.last_day(parse_day(F.col("day"))))
     )
+    each_cell = F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell")
+    cells = with_header(body, headers, "inner").select("file_id", "line_no", "month_end", each_cell)
     named = cells.where("position > 0 and cell.names != ''").selectExpr(
         "file_id",
         "line_no",

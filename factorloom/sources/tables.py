@@ -1,6 +1,6 @@
 """Output tables on any Hadoop file system, where each change appears whole or not at all.
 
-Every write goes to a new numbered folder, which counts once Spark has marked it ``_SUCCESS``. A
+Every write goes to a new numbered folder, which counts once it is marked ``_SUCCESS``. A
 stopped job therefore leaves the table as it was, and readers never see half a result. Nothing is
 deleted: folders before the newest ``full`` one are no longer read and may be expired at will.
 A table has one writer at a time.
@@ -83,10 +83,15 @@ class Table:
         """Have ``save`` write the next version to the folder that it is given, and return that folder."""
         folder = f"{self.path}/v{self._next_number():08}-{kind}" + (f"-{label}" if label else "")
         save(folder)
+        files, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        files.createNewFile(marker)
         return folder
 
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the table's rows, and return them as stored."""
+        if "month_end" in self.key:
+            # Upserts look up a few months at a time, and can then skip the files of the others.
+            rows = rows.hint("rebalance", "month_end").sortWithinPartitions("month_end")
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, "full", label))
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -101,7 +106,8 @@ class Table:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         # The key is stored with the changes, so that a reader need not know it.
-        changes = changes.select("*", F.lit(self._next_number()).alias("_version", metadata={"key": self.key}))
+        number = F.lit(self._next_number()).alias("_version", metadata={"key": self.key})
+        changes = changes.select("*", number)
         n_versions = len(self._current())
         if n_versions == 0:
             self.write(rows, label)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators import forecasts, holdings, performance
+from factorloom.operators import changes, forecasts, holdings, performance
 from factorloom.operators.skew import OrderedGroups, broadcast_if_small, join_lookup
 from factorloom.session import materialize
 from factorloom.sources.tables import OutputFolder
 from factorloom.streaming.live_table import LiveTable
 
 RETURN_COLUMNS = "portfolio_id long, month_end date, n_returns long, total double, ret double"
-DRAWDOWN_COLUMNS = """series_id long, n long, last_date date, last_row_id long, last_ret double,
-    peak_ret double, max_drawdown double, last_drawdown double"""
+DRAWDOWN_COLUMNS = """series_id long, n long, last_date date, last_row_id long, last_drawdown double,
+    peak_ret double, max_drawdown double"""
 
 
 def live_portfolio_returns(asset_returns: DataFrame, held: DataFrame, out: OutputFolder) -> LiveTable:
@@ -26,49 +26,53 @@ def live_portfolio_returns(asset_returns: DataFrame, held: DataFrame, out: Outpu
     def apply(returns: DataFrame, label: str) -> None:
         if table.has_applied(label):
             return
-        months = holdings.monthly_results(held, returns, ["portfolio_id"]).where("matched")
-        added = materialize(months.select(*key, "n_returns", "total"))
-        before = table.read().join(added, key, "left_semi").drop("ret")
-        sums = added.unionByName(before).groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("n_returns", "total")])
+        months = holdings.monthly_results(changes.in_months_of(held, returns), returns, ["portfolio_id"])
+        added = materialize(months.where("matched").select(*key, "n_returns", "total"))
+        both = added.unionByName(changes.with_keys_of(table.read(), added, key).drop("ret"))
+        sums = both.groupBy(*key).agg(F.sum("n_returns").alias("n_returns"), F.sum("total").alias("total"))
         table.upsert(sums.withColumn("ret", F.try_divide("total", "n_returns")), label)
 
     return LiveTable.fed_by(holdings.returns_by_month(asset_returns), table, apply)
 
 
-def _drawdown_state(returns: DataFrame) -> DataFrame:
-    """Sum up series whose rows may each stand for ``n`` earlier rows with a ``max_drawdown`` of their own."""
-    measured = performance.with_drawdown(OrderedGroups.of(returns, ["series_id"], ["ret_date", "row_id"]))
-    state = measured.rows.groupBy("series_id").agg(
+def _updated_drawdowns(batch: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
+    """The new state of the series in a batch.
+
+    If all of a series' new rows follow its stored ones, a single row at its peak stands for its past.
+    Only a series that gets a late row is worked out again from its history.
+    """
+    earliest = batch.groupBy("series_id").agg(F.min(F.struct("ret_date", "row_id")).alias("earliest"))
+    is_late = F.expr("earliest < struct(last_date as ret_date, last_row_id as row_id)")
+    touched = materialize(stored.join(earliest, "series_id").withColumn("is_late", is_late))
+    late = touched.where("is_late").select("series_id")
+    if not late.isEmpty():
+        batch = batch.unionByName(join_lookup(history, broadcast_if_small(late), ["series_id"], "left_semi"))
+    pasts = touched.where("not is_late").selectExpr(
+        "series_id", "last_date as ret_date", "last_row_id as row_id", "peak_ret as ret", "n", "max_drawdown"
+    )
+    rows = batch.withColumn("n", F.lit(1)).unionByName(pasts, allowMissingColumns=True)
+
+    measured = performance.with_drawdown(OrderedGroups.of(rows, ["series_id"], ["ret_date", "row_id"]))
+    last = F.max(F.struct("ret_date", "row_id", "drawdown"))
+    return measured.rows.groupBy("series_id").agg(
         F.sum("n").alias("n"),
-        F.expr("max(struct(ret_date as last_date, row_id as last_row_id, ret as last_ret)) as last"),
+        last["ret_date"].alias("last_date"),
+        last["row_id"].alias("last_row_id"),
+        last["drawdown"].alias("last_drawdown"),
         F.max("ret").alias("peak_ret"),
         F.max(F.greatest("drawdown", "max_drawdown")).alias("max_drawdown"),
     )
-    return state.selectExpr("series_id", "n", "last.*", "peak_ret", "max_drawdown", "peak_ret - last.last_ret as last_drawdown")
 
 
 def live_drawdowns(series_returns: DataFrame, out: OutputFolder) -> LiveTable:
-    """``drawdowns``: the current and the worst drawdown of every series, in date order.
-
-    A series whose new rows all follow its stored ones carries on from its stored peak. Only one that
-    gets a late row is worked out again from its ``history``.
-    """
+    """``drawdowns``: the current and the worst drawdown of every series. Also their ``history``."""
     returns = performance.dated_returns(series_returns).where(F.isnotnull("ret"))
     history = out.table("history", returns.schema)
     table = out.table("drawdowns", StructType.fromDDL(DRAWDOWN_COLUMNS), ["series_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
         if not table.has_applied(label):
-            earliest = batch.groupBy("series_id").agg(F.min(F.struct("ret_date", "row_id")).alias("earliest"))
-            is_late = F.expr("earliest < struct(last_date as ret_date, last_row_id as row_id)")
-            touched = materialize(table.read().join(earliest, "series_id").withColumn("is_late", is_late))
-            peaks = touched.where("not is_late").selectExpr(
-                "series_id", "last_date as ret_date", "last_row_id as row_id", "peak_ret as ret", "n", "max_drawdown"
-            )
-            late = broadcast_if_small(touched.where("is_late").select("series_id"))
-            rows = batch.unionByName(join_lookup(history.read(), late, ["series_id"], "left_semi"))
-            rows = rows.withColumn("n", F.lit(1)).unionByName(peaks, allowMissingColumns=True)
-            table.upsert(_drawdown_state(rows), label)
+            table.upsert(_updated_drawdowns(batch, table.read(), history.read()), label)
         history.append(batch, label)
 
     return LiveTable.fed_by(returns, table, apply)
@@ -76,7 +80,7 @@ def live_drawdowns(series_returns: DataFrame, out: OutputFolder) -> LiveTable:
 
 def live_score_errors(model_scores: DataFrame, out: OutputFolder) -> LiveTable:
     """``score_errors``: each strategy's error over all its forecasts. The state is one row per strategy."""
-    last_date = F.max("score_date").alias("last_date")
-    errors = forecasts.error_metrics(forecasts.keyed_scores(model_scores), ["strategy_id"], "outcome", "score", last_date)
+    scores, last_date = forecasts.keyed_scores(model_scores), F.max("score_date").alias("last_date")
+    errors = forecasts.error_metrics(scores, ["strategy_id"], "outcome", "score", last_date)
     table = out.table("score_errors", errors.schema, ["strategy_id"])
     return LiveTable.fed_by(errors, table, table.upsert, mode="update")

@@ -21,18 +21,19 @@ def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout
     """``factors``: the typed panel of the factor file lines so far. Also ``rejected_factor_lines``.
 
     Lines that overtake their file's header wait in ``waiting_lines`` until it is in ``headers``.
+    That table is written last, so a batch that stops half-way finds the same lines waiting again.
     """
-    factors = out.table("factors", layout.panel_schema, KEY)
-    headers = out.table("headers", lines.schema)
-    waiting = out.table("waiting_lines", lines.schema)
+    factors, rejected = out.table("factors", layout.panel_schema, KEY), out.table("rejected_factor_lines")
+    headers, waiting = out.table("headers", lines.schema), out.table("waiting_lines", lines.schema)
 
     def apply(batch: DataFrame, label: str) -> None:
         if waiting.has_applied(label):
             return
         headers.append(factor_files.header_lines(batch), label)
+        known = factor_files.headers(headers.read(), layout)
         body = factor_files.body_lines(batch).unionByName(waiting.read())
-        parsed = materialize(factor_files.parse_lines(body, factor_files.headers(headers.read(), layout), layout))
-        out.table("rejected_factor_lines").append(factor_files.rejected_lines(parsed.where("has_header")), label)
+        parsed = materialize(factor_files.parse_lines(body, known, layout))
+        rejected.append(factor_files.rejected_lines(parsed.where("has_header")), label)
         incoming = materialize(factor_files.typed_panel(parsed, layout))
         factors.upsert(changes.news(changes.with_effect(incoming, factors.read(), DELIVERY_ORDER)), label)
         waiting.write(parsed.where("not has_header").select(*lines.columns), label)
@@ -41,7 +42,7 @@ def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout
 
 
 def live_panel(feed: DataFrame, out: OutputFolder) -> LiveTable:
-    """``panel``: the latest row of each security and month, and its ``n_versions``. Also ``rejected_rows``."""
+    """``panel``: each security and month's latest row and its ``n_versions``. Also ``rejected_rows``."""
     values = panel.value_columns(feed)
 
     def versions(rows: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def live_panel(feed: DataFrame, out: OutputFolder) -> LiveTable:
             return
         out.table("rejected_rows").append(panel.keyless_rows(batch), label)
         incoming = versions(batch)
-        touched = changes.in_months_of(table.read(), incoming).join(incoming.select(*KEY).distinct(), list(KEY))
+        touched = changes.with_keys_of(table.read(), incoming, KEY)
         merged = incoming.unionByName(touched).groupBy(*KEY).agg(
             F.max("row_id").alias("row_id"),
             F.sum("n_versions").alias("n_versions"),
@@ -75,12 +76,16 @@ def live_labels(feed: DataFrame, out: OutputFolder, target: str = "ret_score") -
     observed = out.table("observations", panel.observations(feed).schema, KEY)
     labels = out.table("labels", StructType.fromDDL(LABEL_COLUMNS), KEY)
 
-    def apply(batch: DataFrame, label: str) -> None:
+    def apply(batch: DataFrame, batch_label: str) -> None:
         incoming = materialize(panel.clean(batch))
-        observed.upsert(changes.news(changes.with_effect(incoming, observed.read(), ["row_id"])), label)
-        history, old = (table.read().join(incoming, "security_id", "left_semi") for table in (observed, labels))
+        compared = changes.with_effect(incoming, observed.read(), ["row_id"])
+        observed.upsert(changes.news(compared), batch_label)
+        securities = incoming.select("security_id").distinct()
+        history = observed.read().join(securities, "security_id", "left_semi")
+        old = labels.read().join(securities, "security_id", "left_semi")
         new = materialize(panel.forward_labels(history, [target]).select(*old.columns))
-        labels.upsert(new.join(old, old.columns, "left_anti"), label, removed=old.join(new, list(KEY), "left_anti"))
+        changed, withdrawn = new.join(old, old.columns, "left_anti"), old.join(new, list(KEY), "left_anti")
+        labels.upsert(changed, batch_label, removed=withdrawn)
 
     return LiveTable.fed_by(feed, labels, apply)
 

@@ -9,7 +9,6 @@ from factorloom.plans import (
     models_sql,
     panels,
     panels_sql,
-    point_in_time,
     portfolios,
     portfolios_sql,
     scores,
@@ -17,7 +16,6 @@ from factorloom.plans import (
     series,
     series_sql,
     streams,
-    study,
     upkeep,
 )
 from tests.support import assert_same_rows, sql
