@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from factorloom.operators.skew import GROUP_ROWS, broadcast_if_small, group_sizes, join_lookup
-from factorloom.session import block_rows, materialize
+from factorloom.session import block_rows, materialize, shuffle_partitions
+
+TASKS_PER_PARTITION = 4
 
 Columns = Mapping[str, Sequence] | None
 
@@ -102,6 +104,11 @@ class GroupPairs:
         swapped = GroupPairs(self.right, self.left, self.by).split_left(identity, at_most)
         return GroupPairs(swapped.right, swapped.left, swapped.by)
 
+    def in_small_tasks(self) -> GroupPairs:
+        """For work that is heavy for its bytes, which Spark would pack into too few and too uneven tasks."""
+        n_tasks = TASKS_PER_PARTITION * shuffle_partitions(self.left.sparkSession)
+        return GroupPairs(*(side.repartition(n_tasks, *self.by) for side in (self.left, self.right)), self.by)
+
     def apply(self, compute: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
         """Like ``per_group``, for the keys that have rows on both sides."""
         schema = _result_schema(self.left, self.by, returns)

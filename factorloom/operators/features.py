@@ -85,7 +85,8 @@ def _ranked(moments: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 
 def feature_scores(rows: DataFrame, features: Sequence[str], k: int = N_FEATURES) -> DataFrame:
     """Per feature: its correlation ``r`` with the label, ``f_score``, ``feature_rank`` and ``selected``."""
-    return _ranked(_moments(rows, features, []), [], k)
+    names = rows.sparkSession.range(1).select(F.explode(name_array(features)).alias("feature"))
+    return _ranked(names.join(_moments(rows, features, []), "feature", "left"), [], k)
 
 
 def fold_feature_scores(

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.trees import TreeGrower, Trees
 from factorloom.functions.values import name_array, number_array
-from factorloom.operators.blocks import GroupPairs, first_value, matrix, per_group
+from factorloom.operators.blocks import TASKS_PER_PARTITION, GroupPairs, first_value, matrix, per_group
 from factorloom.operators.folds import FOLD, FOLD_COLUMNS, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
-from factorloom.session import block_rows, materialize
+from factorloom.session import block_rows, materialize, shuffle_partitions
 
 CELL = (*FOLD, "cell")
 GROVE = (*CELL, "grove")
@@ -163,7 +163,9 @@ def fit_forests(
         return dict(zip(Trees._fields, map(list, zip(*_grow(block, features, settings)))))
 
     cells, trunks = _cells(rows, folds, features)
-    trees = per_group(_per_grove(cells, settings.n_groves), GROVE, grow, TREE_COLUMNS)
+    n_tasks = TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    groves = _per_grove(cells, settings.n_groves).repartition(n_tasks, *GROVE)
+    trees = per_group(groves, GROVE, grow, TREE_COLUMNS)
     return Forests(trunks, trees.withColumn("features", name_array(features)))
 
 
@@ -192,4 +194,5 @@ def forecast_forest(
     cells, trunks = _cells(rows, folds, features)
     tested = tested_rows(rows, folds)
     sides = (_per_grove(side, settings.n_groves) for side in (_in_cells(tested, trunks, features), cells))
-    return _with_prediction(tested, GroupPairs(*sides, GROVE).split_left(KEY).apply(vote, SCORE_COLUMNS))
+    votes = GroupPairs(*sides, GROVE).split_left(KEY).in_small_tasks().apply(vote, SCORE_COLUMNS)
+    return _with_prediction(tested, votes)

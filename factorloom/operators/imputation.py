@@ -8,12 +8,13 @@ while nothing but donors, probes and a few candidates is ever shuffled.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
@@ -27,7 +28,7 @@ from factorloom.session import block_rows, materialize
 # How many donors fill a cell.
 N_DONORS = 2
 # The slack of the approximate search; see ``nearest_donors``.
-APPROXIMATE = 3.0
+APPROXIMATE = 4.0
 # Regions hold about this many donors, until there are 2**MAX_DEPTH of them; larger ones are salted.
 REGION_ROWS = 16384
 MAX_DEPTH = 14
@@ -115,18 +116,26 @@ class _Search:
         by = ["scope", "region"]
         pairs = GroupPairs(probes.select(*by, "probe", "point", "wanted", "radius"), donors, by)
         pairs = pairs.split_right(KEY, self.most_donors).split_left(["probe"], self.most_probes)
+        if self.most_donors > REGION_ROWS:
+            pairs = pairs.in_small_tasks()
         return pairs.apply(search, CANDIDATE).drop(*pairs.by)
 
 
-def _scopes(scoped: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per scope: its rows and missing cells, its features' ``means``, and the ``depth`` of its regions."""
+def _scopes(scoped: DataFrame, features: Sequence[str]) -> list[Row]:
+    """Per scope, so at most per calendar month: rows, missing cells, ``depth`` of regions and ``means``."""
     region_rows = min(REGION_ROWS, block_rows(scoped.sparkSession))
-    return scoped.groupBy("scope").agg(
+    scopes = scoped.groupBy("scope").agg(
         F.count("*").alias("n_rows"),
         sum_of(f"count(*) - count(`{name}`)" for name in features).alias("n_cells"),
-        F.expr(f"int(least({MAX_DEPTH}, ceil(log2(ceil(count(*) / {region_rows}))))) as depth"),
-        F.array(*map(F.avg, features)).cast("array<double>").alias("means"),
+        F.expr(f"least({MAX_DEPTH}, ceil(log2(ceil(count(*) / {region_rows})))) as depth"),
+        F.expr(f"array({', '.join(f'avg(`{name}`)' for name in features)}) as means"),
     )
+    return scopes.collect()
+
+
+def _of_scope(values: dict[int, object], kind: str) -> Column:
+    """Look each row's scope up in a constant map."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col("scope").cast("string")]
 
 
 def _missing_cells(points: DataFrame) -> DataFrame:
@@ -161,13 +170,15 @@ def nearest_donors(
     ``rows`` is read several times and should be cheap to read.
     """
     scoped = rows.withColumn("scope", month_index("month_end") if within_month else F.lit(0))
-    scopes = materialize(_scopes(scoped, features))
-    totals = scopes.selectExpr("sum(n_rows)", "max(n_rows)", "max(n_cells)", "max(depth)").first()
-    n_rows, most_donors, most_cells, depth = (total or 0 for total in totals)
+    scopes = _scopes(scoped, features)
+    most_donors, most_cells, depth = (
+        max((scope[name] for scope in scopes), default=0) for name in ("n_rows", "n_cells", "depth")
+    )
+    depths = _of_scope({scope.scope: scope.depth for scope in scopes if scope.depth}, "int")
+    means = _of_scope({scope.scope: scope.means for scope in scopes}, "array<double>").alias("means")
 
-    # There is at most one scope per calendar month.
-    points = scoped.join(F.broadcast(scopes), "scope").withColumn("point", number_array(features))
-    incomplete = points.where(~all_known(features)).select(*KEY, "scope", "depth", "means", "point")
+    points = scoped.withColumns({"depth": F.zeroifnull(depths), "point": number_array(features)})
+    incomplete = points.where(~all_known(features)).select(*KEY, "scope", "depth", "point", means)
     cells = materialize(_missing_cells(incomplete))
     informative = F.array_max("point").isNotNull()
     probes = top_per_group(cells.where(informative), ["probe"], KEY, 1).drop("rank", *KEY)
@@ -176,8 +187,9 @@ def nearest_donors(
     if 2**depth <= FEW_REGIONS or not most_cells:
         candidates = search.everywhere()
     else:
-        sample = donors.where(lottery(0, *KEY) < SAMPLE_PER_REGION * 2**depth / n_rows).toArrow()
-        candidates = search.nearby(Regions.halving(stacked(in_order(sample, KEY)["point"]), depth), slack)
+        share = SAMPLE_PER_REGION * 2**depth / sum(scope.n_rows for scope in scopes)
+        sample = in_order(donors.where(lottery(0, *KEY) < share).toArrow(), KEY)
+        candidates = search.nearby(Regions.halving(stacked(sample["point"]), depth), slack)
 
     filled = F.coalesce(_weighted_mean(), F.get("means", "wanted"))
     answered = join_lookup(cells, search.best(candidates), ["probe"], "left")

@@ -87,11 +87,11 @@ def _label(target: str, contiguous: bool) -> Column:
 
 
 def with_label(panel: DataFrame, target: str, contiguous: bool = False) -> DataFrame:
-    """Replace ``target`` by ``label``, its value in the security's next row.
+    """Add ``label``, the value of ``target`` in the security's next row.
 
     That row may lie beyond a gap of months, unless ``contiguous`` is set.
     """
-    return panel.withColumn("label", _label(target, contiguous)).drop(target)
+    return panel.withColumn("label", _label(target, contiguous))
 
 
 def labelled(panel: DataFrame, target: str, contiguous: bool = False) -> DataFrame:

@@ -70,8 +70,12 @@ def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.drop_empty_columns(materialize(panel.labelled(clean_panel(spark, data_dir), TARGET)))
 
 
+def _features(rows: DataFrame) -> list[str]:
+    return panel.value_columns(rows.drop(TARGET))
+
+
 def _impute(rows: DataFrame, within_month: bool, out: OutputFolder) -> DataFrame:
-    features = [name for name in FEATURES if name in rows.columns]
+    features = _features(rows)
     cells = imputation.nearest_donors(rows, features, within_month)
     cells = materialize(cells.select(*KEY, "feature", "filled"))
     out.write("filled_panel", imputation.fill_gaps(rows, cells, features))
@@ -99,7 +103,7 @@ def knn_impute_by_month(spark: SparkSession, data_dir: str, out_dir: str | None
 def approx_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """``knn_impute`` from nearly nearest rows at a fraction of the cost, naming the donors used."""
     rows = _labelled_panel(spark, data_dir)
-    cells = imputation.nearest_donors(rows, panel.value_columns(rows), slack=imputation.APPROXIMATE)
+    cells = imputation.nearest_donors(rows, _features(rows), slack=imputation.APPROXIMATE)
     donors = [
         F.get("donors", position)[field].alias(f"donor{position + 1}_{name}")
         for position in range(imputation.N_DONORS)

@@ -20,8 +20,8 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes each month's ``features`` and ``holdings``, and the ``returns`` with their growth of 1.
     """
     out = OutputFolder.at(spark, out_dir)
-    rows = panel.with_label(clean_panel(spark, data_dir).drop("row_id"), TARGET, contiguous=True)
-    rows = panel.drop_empty_columns(materialize(rows))
+    rows = panel.with_label(clean_panel(spark, data_dir), TARGET, contiguous=True)
+    rows = panel.drop_empty_columns(materialize(rows.drop("row_id", TARGET)))
     names, first_month = panel.value_columns(rows), rows.agg(F.min("month_end")).first()[0]
     filled = imputation.impute(rows, names, within_month=True)
     scaled = features.complete_rows(materialize(features.normalize(filled, names)), names)

@@ -136,7 +136,8 @@ class Study:
         out = self.out / target
 
         def fill_and_scale() -> DataFrame:
-            rows = panel.drop_empty_columns(materialize(panel.labelled(self.factors(), target)))
+            rows = panel.labelled(self.factors(), target).drop(target)
+            rows = panel.drop_empty_columns(materialize(rows))
             names = panel.value_columns(rows)
             return features.normalize(imputation.impute(rows, names), names).drop("norm")
 
@@ -194,14 +195,15 @@ class Study:
     def summarize(self, strategy: Strategy) -> DataFrame:
         """One row on a strategy's backtest, even if it had no folds."""
         result = self.backtest(strategy)
-        tested = result.predictions.agg(
+        both = result.predictions.select("month_end").unionByName(result.summary, allowMissingColumns=True)
+        return both.agg(
             F.lit(strategy.name).alias("strategy"),
             F.lit(strategy.target).alias("target"),
             F.count_distinct("month_end").alias("n_folds"),
             F.min("month_end").alias("first_month"),
             F.max("month_end").alias("last_month"),
+            *[F.max(name).alias(name) for name in ("final_growth", "ic", "p_value")],
         )
-        return tested.join(result.summary.select(*OWNER, "final_growth", "ic", "p_value"), "strategy", "left")
 
     def run(self, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
         """Run every stage, and store and return the ``summary`` with one row per strategy."""

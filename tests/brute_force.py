@@ -25,7 +25,9 @@ def labelled(panel: pd.DataFrame, target: str) -> pd.DataFrame:
 
 
 def distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.ma.masked_invalid((points - point) ** 2).mean(axis=1).filled(np.nan))
+    squares = (points - point) ** 2
+    shared = (~np.isnan(squares)).sum(axis=1)
+    return np.sqrt(np.nansum(squares, axis=1) / np.where(shared > 0, shared, np.nan))
 
 
 def nearest_donors(rows: pd.DataFrame, features: list[str], within_month: bool = False) -> pd.DataFrame:
@@ -44,7 +46,8 @@ def nearest_donors(rows: pd.DataFrame, features: list[str], within_month: bool =
                 filled = values[donors[away[donors] == 0]].mean()
             else:
                 filled = np.average(values[donors], weights=1 / away[donors])
-            cells.append((*keys[row], features[column], filled, away[donors[1]] if len(donors) > 1 else np.nan))
+            second = away[donors[1]] if len(donors) > 1 else np.nan
+            cells.append((*keys[row], features[column], filled, second))
     return pd.DataFrame(cells, columns=[*KEY, "feature", "filled", "second"])
 
 
@@ -104,7 +107,10 @@ def percentiles(values: pd.Series) -> pd.Series:
 
 def picks(rows: pd.DataFrame) -> pd.DataFrame:
     features = best_features(rows)
-    folds = [predicted(train, test, features).assign(train_start=start) for start, _, train, test in walk_forward(rows)]
+    folds = [
+        predicted(train, test, features).assign(train_start=start)
+        for start, _, train, test in walk_forward(rows)
+    ]
     scored = pd.concat(folds, ignore_index=True)
     scored["percentile"] = scored.groupby("train_start").prediction.transform(percentiles)
     scored["is_final"] = scored.train_start == scored.groupby("month_end").train_start.transform("max")
@@ -159,7 +165,8 @@ def regression_summary(train: pd.DataFrame, features: list[str]):
     e = y - x @ coef
     sse, sst = e @ e, n * y.var()
     std_err = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * sse / (n - k))
-    terms = pd.DataFrame({"term": ["const", *features], "coef": coef, "std_err": std_err, "t_stat": coef / std_err})
+    terms = pd.DataFrame({"term": ["const", *features], "coef": coef, "std_err": std_err})
+    terms["t_stat"] = coef / std_err
     terms["p_value"] = [f_tail(t**2, 1, n - k) for t in terms.t_stat]
     half_width = t_critical(n - k) * std_err
     f_stat = (sst - sse) / (k - 1) / (sse / (n - k))
@@ -191,7 +198,7 @@ def regression_summary(train: pd.DataFrame, features: list[str]):
     return terms.assign(ci_low=coef - half_width, ci_high=coef + half_width), statistics, diagnostics
 
 
-def exact_svr(train: pd.DataFrame, test: pd.DataFrame, features: list[str], epsilon: float = 0.1) -> np.ndarray:
+def exact_svr(train: pd.DataFrame, test: pd.DataFrame, features: list[str], epsilon=0.1) -> np.ndarray:
     """Predictions of the exact kernel model with cost 1, by solving its dual two rows at a time."""
     x, y = train[features].to_numpy(), train.label.to_numpy()
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from factorloom.session import BLOCK_ROWS, BROADCAST_BYTES, build_session
+from factorloom.session import build_session
 from tests import made_up
-from tests.support import settings
+from tests.support import SMALL_BLOCKS, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -41,6 +42,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def small_blocks(spark):
-    """Limits so low that a few hundred rows take the paths meant for hot groups and large lookups."""
-    with settings(spark, {BLOCK_ROWS: 40, BROADCAST_BYTES: 0}):
+    with settings(spark, SMALL_BLOCKS):
         yield

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -94,18 +95,21 @@ def _factor_lines(rng):
     shuffled = [*fields[:2], *rng.permutation(fields[2:])]
     headers = {1: fields, 2: shuffled, 3: fields, 4: [*fields[:-1], "F01"], 5: fields, 6: fields[:3]}
     names = ["Plain Corp", "Comma, Inc.", '"Quoted, ""Q"" Ltd"', "Ünï, Sons, & Co" + ", x" * 400, '"', ""]
-    junk = ["NA", "nan", "#N/A", "--", "1d", "0x10", "1e999", "Infinity", "1 2", "\t3", " -1.5e1 ", "+.5", "7."]
+    junk = ["NA", "nan", "#N/A", "--", "1d", "0x10", "1e999", "Infinity", "1 2", "\t3"]
+    junk += [" -1.5e1 ", "+.5", "7."]
     bad_days = ["2/30/2004", "2004-1-31", "31/1/2004", "1/31/04", "0000-01-31", "2004-01-31T00", ""]
     files = {file_id: ["Export", "", "a,b", "x", " , ".join(header)] for file_id, header in headers.items()}
     for security, month, numbers in _observations(rng):
         for file_id in [1 + int(rng.random() < 0.3)] + [n for n in (3, 4, 5, 6) if rng.random() < 0.03]:
             day = month.isoformat() if rng.random() < 0.5 else f"{month.month}/{month.day - 20}/{month.year}"
             texts = ["" if x is None else _spoil(rng, str(x + (file_id > 2)), 0.004, junk) for x in numbers]
-            keys = [_spoil(rng, day, 0.03, bad_days), _spoil(rng, f" {security[:7]}".replace(",", ""), 0.02, [" "])]
+            padded_id = f" {security[:7]}".replace(",", "")
+            keys = [_spoil(rng, day, 0.03, bad_days), _spoil(rng, padded_id, 0.02, [" "])]
             values = dict(zip(fields, ["SYM", names[rng.integers(len(names))], *keys, "Q1", *texts]))
             line = ",".join(values[name] for name in (shuffled if file_id == 2 else fields))
-            files[file_id] += _spoil(rng, [line], 0.08, [[line, line], [line[:40]], ["", line, ","], [",".join(fields)]])
-    lines = [(file_id, number, line) for file_id, file in files.items() for number, line in enumerate(file, 1)]
+            mishaps = [[line, line], [line[:40]], ["", line, ","], [",".join(fields)]]
+            files[file_id] += _spoil(rng, [line], 0.08, mishaps)
+    lines = [(file_id, *numbered) for file_id, file in files.items() for numbered in enumerate(file, 1)]
     return [line for line in lines if line[:2] != (5, 5)]
 
 
@@ -127,12 +131,13 @@ def _return_lines(rng):
 def _bench_rows(rng):
     bad_days = [None, "", "2004013", " 20040130", "20040230", "20040130\n", "２００４０１３０", "00000101"]
     days = [_spoil(rng, f"{MONTHS[rng.integers(len(MONTHS))]:%Y%m%d}", 0.1, bad_days) for _ in range(260)]
-    rows = [(1 + number // 230, number, day, _ret(rng), _ret(rng), _ret(rng)) for number, day in enumerate(days)]
-    return rows + [(3, 1, "20040130", 0.1, None, 0.2), (3, 2, "20040227", 0.1, None, None), (4, 1, "?", 0, 0, 0)]
+    rows = [(1 + n // 230, n, day, _ret(rng), _ret(rng), _ret(rng)) for n, day in enumerate(days)]
+    sparse = [(3, 1, "20040130", 0.1, None, 0.2), (3, 2, "20040227", 0.1, None, None)]
+    return rows + sparse + [(4, 1, "?", 0, 0, 0)]
 
 
 def _asset_returns(rng):
-    keys = [(asset, month) for asset in ASSETS[1:] for month in MONTHS for _ in range(rng.choice([0, 1, 1, 1, 2]))]
+    keys = [key for key in product(ASSETS[1:], MONTHS) for _ in range(rng.choice([0, 1, 1, 1, 2]))]
     rows = [(_spoil(rng, asset, 0.02, [None]), _day(rng, month), _ret(rng), month) for asset, month in keys]
     ruin = [("DOOMED", month, ret, month) for month, ret in zip(MONTHS, [0.1, None, -2.5, 0.2, -1.0, 0.5])]
     return rows + ruin + [(ASSETS[3], CROWDED_MONTH, 0.25, CROWDED_MONTH)] * 300
@@ -147,7 +152,7 @@ def _series_returns(rng):
 
 
 def _model_scores(rng):
-    keys = [(strategy, month, s) for strategy in (1, 2) for month in MONTHS[:: strategy * 2 - 1] for s in SECURITIES]
+    keys = [*product([1], MONTHS, SECURITIES), *product([2], MONTHS[::3], SECURITIES)]
     keys += [(1, CROWDED_MONTH, f"NEW{number // 2:03}{number % 2}") for number in range(500)]
     rows = [
         (
@@ -159,7 +164,8 @@ def _model_scores(rng):
         )
         for strategy, month, security in keys
     ]
-    rows += rows[:40] + [(3, MONTHS[0], "ALONE_1", 1.0, 2.0)] + [(3, MONTHS[1], s, 5.0, 0.1) for s in SECURITIES]
+    rows += rows[:40] + [(3, MONTHS[0], "ALONE_1", 1.0, 2.0)]
+    rows += [(3, MONTHS[1], security, 5.0, 0.1) for security in SECURITIES]
     for month, outcome in zip(MONTHS, [4.0, -2.0, 6.0, 0.0, 3.0, 9.0]):
         rows += [(4, month, "DOOMED1", 9.0, outcome), (4, month, "OTHER_1", 1.0, 1.0)]
     return rows
@@ -172,12 +178,17 @@ def _pick_lists(rng):
     months = [(portfolio, month) for portfolio in (1, 2, 3) for month in [*MONTHS[::portfolio], *MONTHS[:3]]]
     rows = [(portfolio, _day(rng, month), _spoil(rng, picks(), 0.04, [None])) for portfolio, month in months]
     rows += [(1, CROWDED_MONTH, [f"NEW{number:03}" for number in range(200)])] * 2
-    rows += [(4, month, ["DOOMED"]) for month in MONTHS[:7]] + [(5, MONTHS[1], ["DOOMED"]), (6, MONTHS[0], ["NOBODY"])]
+    rows += [(4, month, ["DOOMED"]) for month in MONTHS[:7]]
+    rows += [(5, MONTHS[1], ["DOOMED"]), (6, MONTHS[0], ["NOBODY"])]
     return [(list_id, *row) for list_id, row in enumerate(rows)]
 
 
 def _linear_models(rng):
-    terms = {"plain": ["f01", "f18", "ctef", "ret_score"], "empty": ["f01", "f22"], "unknown": ["F01", "row_id"]}
+    terms = {
+        "plain": ["f01", "f18", "ctef", "ret_score"],
+        "empty": ["f01", "f22"],
+        "unknown": ["F01", "row_id"],
+    }
     rows = [(name, month, f, rng.normal()) for name in terms for month in MONTHS[::2] for f in terms[name]]
     return rows + [("broken", MONTHS[1], "f02", math.nan), ("midmonth", date(2003, 1, 15), "f02", 1.0)]
 

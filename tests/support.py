@@ -1,5 +1,6 @@
 """Helpers for running SQL beside Spark and comparing tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,8 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from factorloom.session import BLOCK_ROWS, BROADCAST_BYTES
 from factorloom.sources.tables import OutputFolder, Table
 
+# Limits so low that a few hundred rows take the paths meant for hot groups and large lookups.
+SMALL_BLOCKS = {BLOCK_ROWS: 40, BROADCAST_BYTES: 0}
+
 
 def sql(statement: str, data_dir: str) -> pd.DataFrame:
     """Run DuckDB SQL over the Parquet tables of a data folder."""
@@ -32,6 +37,14 @@ def frame(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
     return table.to_pandas()
 
 
+def run_ahead(request, spark, data_dir: str) -> dict:
+    """The finished run of every ``job`` whose test uses the asking fixture, made a few at a time."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: frame(job(spark, data_dir)), job) for job in jobs}
+
+
 def stored(spark, out_dir, name: str) -> pd.DataFrame:
     return frame(OutputFolder.at(spark, out_dir).table(name).read())
 

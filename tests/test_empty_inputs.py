@@ -7,7 +7,7 @@ import pytest
 from factorloom.__main__ import JOBS
 from factorloom.plans import models
 from tests import made_up
-from tests.support import frame
+from tests.support import frame, run_ahead
 
 # The jobs that report on a fixed set of things.
 FIXED_ROWS = {
@@ -20,13 +20,13 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_runs(request, spark, tmp_path_factory):
+    return run_ahead(request, spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_without_rows(spark, empty_dir, name):
-    assert len(frame(JOBS[name](spark, empty_dir))) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_without_rows(empty_runs, job):
+    assert len(empty_runs[job].result()) == FIXED_ROWS.get(job.__name__, 0)
 
 
 def test_models_without_features_predict_a_constant(spark, tmp_path):

@@ -23,17 +23,23 @@ def export_folder(spark, out_dir, name) -> Path:
     return Path(OutputFolder.at(spark, out_dir).table(name).latest_folder())
 
 
+def number_of(folder: Path) -> int:
+    return int(folder.name.split("=")[1])
+
+
 def read_matrices(folder: Path, owner: str) -> pd.DataFrame:
     """The filled cells of an export, checking the shape and order of each file on the way."""
     cells = []
     for owner_folder in folder.glob(f"{owner}=*"):
         assets = []
-        for path in sorted(owner_folder.rglob("part-*"), key=lambda path: int(path.parent.name.split("=")[1])):
+        for path in sorted(owner_folder.rglob("part-*"), key=lambda path: number_of(path.parent)):
             header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
-            assert header[0] == "DATE" and lines == sorted(lines) and len(list(path.parent.glob("part-*"))) == 1
+            assert header[0] == "DATE" and lines == sorted(lines)
+            assert list(path.parent.glob("part-*")) == [path]
             for month, *texts in lines:
                 for col_no, (asset, text) in enumerate(zip(header[1:], texts, strict=True), 2 + len(assets)):
-                    cells += [(int(owner_folder.name.split("=")[1]), month, asset, col_no, float(text))] if text else []
+                    if text:
+                        cells.append((number_of(owner_folder), month, asset, col_no, float(text)))
             assets += header[1:]
         assert assets == sorted(set(assets))
     return pd.DataFrame(cells, columns=[owner, "month_label", "asset_id", "col_no", "cell_value"])
@@ -80,7 +86,8 @@ def test_a_return_matrix_may_have_tens_of_thousands_of_columns(spark, tmp_path):
 
 
 def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
-    write_text(tmp_path / "bench_rows" / "a.csv", ["date_text,emerging,overseas,large_cap", "20040130,0.1,,0.3"])
+    complete = ["date_text,emerging,overseas,large_cap", "20040130,0.1,,0.3"]
+    write_text(tmp_path / "bench_rows" / "a.csv", complete)
     write_text(tmp_path / "bench_rows" / "b.csv", ['"large_cap",date_text', "0.5,20040227", "0.6,2004-03-31"])
     rows = ingest.load_benchmarks(spark, str(tmp_path), tmp_path / "out").dropna()
     assert sorted(rows.collect()) == [
@@ -89,7 +96,8 @@ def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
         (2, 2, "large_cap", date(2004, 2, 27), 0.5),
     ]
     assert stored(spark, tmp_path / "out", "rejected_benchmark_rows").date_text.tolist() == ["2004-03-31"]
-    renamed = benchmark_files.benchmark_rows(read_lines(spark, str(tmp_path / "bench_rows")), fields={"us": "large_cap"})
+    lines = read_lines(spark, str(tmp_path / "bench_rows"))
+    renamed = benchmark_files.benchmark_rows(lines, fields={"us": "large_cap"})
     assert sorted(frame(renamed).us) == [0.3, 0.5, 0.6]
 
 
@@ -112,7 +120,8 @@ def test_the_feed_is_delivered_without_empty_columns(spark, awkward_dir, tmp_pat
     panels.drop_empty_columns(spark, awkward_dir, tmp_path)
     feed = spark.read.parquet(f"{awkward_dir}/factor_panel.parquet").drop("f22")
     delivered = OutputFolder.at(spark, tmp_path).table("feed").read()
-    assert delivered.columns == feed.columns and delivered.count() == feed.count() and feed.exceptAll(delivered).isEmpty()
+    assert (delivered.columns, delivered.count()) == (feed.columns, feed.count())
+    assert feed.exceptAll(delivered).isEmpty()
 
 
 def test_repaired_files_are_well_formed_and_need_no_more_repair(spark, awkward_dir, tmp_path):
@@ -128,14 +137,17 @@ def test_repaired_files_are_well_formed_and_need_no_more_repair(spark, awkward_d
 
 
 @pytest.mark.parametrize("several_sheets", [False, True])
-def test_weight_matrices_read_back_and_replace_the_last_export(spark, awkward_dir, tiny_dir, tmp_path, request, several_sheets):
+def test_weight_matrices_read_back_and_replace_the_last_export(
+    spark, awkward_dir, tiny_dir, tmp_path, request, several_sheets
+):
     if several_sheets:
         request.getfixturevalue("small_blocks")
     portfolios.export_weight_matrix(spark, tiny_dir, tmp_path)
     cells = portfolios.export_weight_matrix(spark, awkward_dir, tmp_path)
     folder = export_folder(spark, tmp_path, "weight_matrices")
     assert any(folder.glob("*/sheet=1")) == several_sheets
-    assert_same_rows(read_matrices(folder, "portfolio_id"), cells.withColumnRenamed("weight", "cell_value"), 0)
+    written = read_matrices(folder, "portfolio_id").rename(columns={"cell_value": "weight"})
+    assert_same_rows(written, cells, tolerance=0)
 
 
 def test_prediction_matrices_hold_the_mean_of_distinct_outcomes(spark, awkward_dir, tmp_path):
@@ -143,6 +155,8 @@ def test_prediction_matrices_hold_the_mean_of_distinct_outcomes(spark, awkward_d
     carried = frame(scores.carry_leavers(spark, awkward_dir)).dropna(subset="outcome")
     carried["month_label"] = [f"{month:%Y-%m}" for month in carried.new_month]
     groups = carried.groupby(["strategy_id", "month_end", "asset_id", "month_label"], as_index=False)
-    assert_same_rows(cells, groups.agg(cell_value=("outcome", lambda values: values.unique().mean()))[list(cells)])
-    written = read_matrices(export_folder(spark, tmp_path, "prediction_matrices"), "strategy_id").drop(columns="col_no")
+    expected = groups.agg(cell_value=("outcome", lambda values: values.unique().mean()))
+    assert_same_rows(cells, expected[list(cells)])
+    folder = export_folder(spark, tmp_path, "prediction_matrices")
+    written = read_matrices(folder, "strategy_id").drop(columns="col_no")
     assert_same_rows(written, cells[list(written)], 0)

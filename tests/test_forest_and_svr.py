@@ -117,13 +117,15 @@ def test_holdout_fits_and_their_comparison(spark, sample_dir, tmp_path):
     assert len(stored(spark, tmp_path, "svr_models")) == 2
 
     comparison = []
-    both = by_forest.rename(columns={"prediction": "forest"}).merge(by_svr.rename(columns={"prediction": "svr"}))
+    both = by_forest.rename(columns={"prediction": "forest"})
+    both = both.merge(by_svr.rename(columns={"prediction": "svr"}))
     for start, split in both.merge(rows).groupby("train_start"):
         train, test = split[split.role == "train"], split[split.role == "test"]
         assert split.forest.between(train.label.min(), train.label.max()).all()
         assert ((train.forest - train.label) ** 2).mean() < train.label.var() / 4
         assert split.gamma.tolist() == pytest.approx([1 / (10 * train[names].to_numpy().var())] * len(split))
-        assert np.sqrt(((test.svr - brute_force.exact_svr(train, test, names)) ** 2).mean()) < 0.03 * train.label.std()
+        difference = test.svr - brute_force.exact_svr(train, test, names)
+        assert np.sqrt((difference**2).mean()) < 0.03 * train.label.std()
         test = test.assign(ols=brute_force.predicted(train, test, names).prediction)
         for model in ("ols", "forest", "svr"):
             counts = {"train_start": start, "model": model, "n_train": len(train), "n_test": len(test)}

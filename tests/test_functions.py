@@ -40,14 +40,20 @@ def test_only_decimal_text_is_a_number(spark):
 def test_tail_probabilities_match_numerical_integration(spark, df):
     statistics = [0.0, 0.3, 2.0, 6.0, 40.0]
     found = evaluated(spark, lambda t: distributions.t_p_value(-t, F.lit(df)), [*statistics, None], "double")
-    assert found == [pytest.approx(brute_force.f_tail(t * t, 1, df), rel=1e-9, abs=0) for t in statistics] + [None]
+    expected = [brute_force.f_tail(t * t, 1, df) for t in statistics]
+    assert found[:-1] == pytest.approx(expected, rel=1e-9, abs=0) and found[-1] is None
     found = evaluated(spark, lambda f: distributions.f_p_value(f, F.lit(7), F.lit(df)), statistics, "double")
     assert found == pytest.approx([brute_force.f_tail(f, 7, df) for f in statistics], rel=1e-9, abs=0)
 
 
 @pytest.mark.parametrize(
     "confidence, df, expected",
-    [(0.95, 1, 12.7062047362), (0.95, 10, 2.2281388520), (0.95, 10**9, 1.9599639869), (0.999, 1, 636.61924877)],
+    [
+        (0.95, 1, 12.7062047362),
+        (0.95, 10, 2.2281388520),
+        (0.95, 10**9, 1.9599639869),
+        (0.999, 1, 636.61924877),
+    ],
 )
 def test_critical_values_match_published_tables(spark, confidence, df, expected):
     row = distributions.with_t_critical(spark.range(1), F.lit(df), confidence).first()
@@ -59,7 +65,8 @@ def test_normality_scores_are_standard_normal_on_normal_samples(spark):
     z = (samples - samples.mean(axis=1, keepdims=True)) / samples.std(axis=1, keepdims=True)
     shapes = spark.createDataFrame(np.column_stack([(z**3).mean(axis=1), (z**4).mean(axis=1)]), ["s", "k"])
     n = F.lit(30.0)
-    scores = shapes.select(distributions.skew_score(F.col("s"), n), distributions.kurtosis_score(F.col("k"), n))
+    skew, kurtosis = shapes["s"], shapes["k"]
+    scores = shapes.select(distributions.skew_score(skew, n), distributions.kurtosis_score(kurtosis, n))
     scores = np.array(scores.collect())
     assert scores.mean(axis=0) == pytest.approx([0, 0], abs=0.03)
     assert scores.std(axis=0) == pytest.approx([1, 1], abs=0.02)

@@ -2,36 +2,39 @@
 
 from datetime import date
 
+import hypothesis
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from factorloom.functions.neighbours import DonorBlock, Regions
 from factorloom.operators import imputation
 from factorloom.plans import panels, panels_sql
+from factorloom.session import BLOCK_ROWS
 from tests import brute_force
 from tests.brute_force import KEY
-from tests.support import assert_same_rows, frame, sql, stored
+from tests.support import assert_same_rows, frame, settings, sql, stored
 
 COORDINATES = st.sampled_from([np.nan, 0.0, 1.0, 2.0, -1.0, 0.1, 0.1000001, 1e-9, 1e6, 1e6 + 1, -1e30])
 POINTS = arrays(float, st.tuples(st.integers(1, 30), st.just(4)), elements=COORDINATES, fill=st.nothing())
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(POINTS, POINTS, st.integers(0, 3), st.integers(1, 3))
+@hypothesis.settings(max_examples=300, deadline=None, database=None)
+@hypothesis.given(POINTS, POINTS, st.integers(0, 3), st.integers(1, 3))
 def test_screening_never_loses_a_nearest_donor(points, donors, wanted, k):
-    point, donor, _ = DonorBlock(donors, k).nearest(points, np.full(len(points), wanted), np.full(len(points), np.inf))
+    unlimited = np.full(len(points), np.inf)
+    point, donor, _ = DonorBlock(donors, k).nearest(points, np.full(len(points), wanted), unlimited)
     for row in range(len(points)):
         away = brute_force.distances(donors, points[row])
         eligible = np.flatnonzero(~np.isnan(away) & ~np.isnan(donors[:, wanted]))
-        assert donor[point == row].tolist() == eligible[np.argsort(away[eligible], kind="stable")[:k]].tolist()
+        nearest = eligible[np.argsort(away[eligible], kind="stable")[:k]]
+        assert donor[point == row].tolist() == nearest.tolist()
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
+@hypothesis.settings(max_examples=300, deadline=None, database=None)
+@hypothesis.given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
 def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radius):
     regions = Regions.halving(donors[::2], 8)
     homes = regions.locate(donors, np.full(len(donors), depth))
@@ -48,12 +51,12 @@ def test_worked_example(spark):
     np.testing.assert_allclose(filled, [(1, 2, 11 / 3), (3, 4, 3), (5.5, 6, 5), (8, 8, 7), (4, 5, 5)])
 
 
-@pytest.fixture(params=["sample", "hot keys"])
-def data_dir(request):
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    request.getfixturevalue("small_blocks")
-    return request.getfixturevalue("awkward_dir")
+@pytest.fixture(params=[("sample_dir", 100), ("awkward_dir", 40)], ids=["sample", "hot keys"])
+def data_dir(spark, request):
+    """Tables, with blocks so small that the search has many regions to choose from."""
+    tables, block_rows = request.param
+    with settings(spark, {BLOCK_ROWS: block_rows}):
+        yield request.getfixturevalue(tables)
 
 
 @pytest.mark.parametrize("job", [panels.knn_impute, panels.knn_impute_by_month])
@@ -85,7 +88,8 @@ def test_approximate_donors_are_nearly_nearest_and_explain_the_fill(spark, data_
             assert cell.donor2_id is None and cell.filled == pytest.approx(cell.filled_exactly)
             continue
         donors = points.loc[[(cell.donor1_id, cell.donor1_month), (cell.donor2_id, cell.donor2_month)]]
-        away = brute_force.distances(donors.to_numpy(), points.loc[cell.security_id, cell.month_end].to_numpy())
+        own = points.loc[cell.security_id, cell.month_end]
+        away = brute_force.distances(donors.to_numpy(), own.to_numpy())
         assert donors.index.is_unique and away[0] <= away[1] + 1e-12
         weights = away == 0 if away[0] == 0 else 1 / away
         assert cell.filled == pytest.approx(np.average(donors[cell.feature], weights=weights))

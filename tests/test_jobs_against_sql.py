@@ -18,7 +18,7 @@ from factorloom.plans import (
     streams,
     upkeep,
 )
-from tests.support import assert_same_rows, sql
+from tests.support import SMALL_BLOCKS, assert_same_rows, run_ahead, settings, sql
 
 STATEMENTS = {
     ingest.load_factor_files: ingest_sql.FACTOR_ROWS,
@@ -78,13 +78,24 @@ STATEMENTS = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_ahead(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with settings(spark, SMALL_BLOCKS):
+        return run_ahead(request, spark, awkward_dir)
+
+
 @every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), sql(STATEMENTS[job], sample_dir))
+def test_on_sample_tables(sample_runs, sample_dir, job):
+    assert_same_rows(sample_runs[job].result(), sql(STATEMENTS[job], sample_dir))
 
 
 @every_job
-def test_on_faulty_rows_with_hot_keys(spark, awkward_dir, small_blocks, job):
+def test_on_faulty_rows_with_hot_keys(awkward_runs, awkward_dir, job):
     expected = sql(STATEMENTS[job], awkward_dir)
     assert len(expected) > 0
-    assert_same_rows(job(spark, awkward_dir), expected)
+    assert_same_rows(awkward_runs[job].result(), expected)

@@ -35,7 +35,8 @@ def fold_coefficients(rows):
 @pytest.fixture(scope="module")
 def summaries(rows):
     names = brute_force.best_features(rows)
-    fits = {start: brute_force.regression_summary(train, names) for start, _, train, _ in brute_force.walk_forward(rows)}
+    training = {start: train for start, _, train, _ in brute_force.walk_forward(rows)}
+    fits = {start: brute_force.regression_summary(train, names) for start, train in training.items()}
     return {start: fit for start, fit in fits.items() if fit}
 
 
@@ -79,9 +80,11 @@ def test_training_length_sweep(spark, awkward_dir, rows):
 
 
 def test_term_inference_and_coefficient_table(spark, awkward_dir, summaries):
-    terms = pd.concat({start: fit[0] for start, fit in summaries.items()}, names=["train_start"]).reset_index(0)
+    by_fold = {start: terms for start, (terms, _, _) in summaries.items()}
+    terms = pd.concat(by_fold, names=["train_start"]).reset_index(0)
     assert_same_rows(models.ols_term_inference(spark, awkward_dir), terms, 1e-6)
-    listed = terms.assign(varname=terms.term, ci_err=terms.ci_high - terms.coef, pvalue=terms.p_value.round(4))
+    listed = terms.assign(varname=terms.term, ci_err=terms.ci_high - terms.coef)
+    listed["pvalue"] = terms.p_value.round(4)
     expected = listed[listed.term != "const"][["train_start", "varname", "coef", "ci_err", "pvalue"]]
     assert_same_rows(models.coefficient_table(spark, awkward_dir), expected, 1e-6)
 
@@ -111,7 +114,9 @@ def one_fold(spark, label, **columns):
 
 def test_worked_example(spark):
     rows, fold, names = one_fold(spark, [3, 5, 6, 10], x=[1, 2, 3, 4])
-    assert features.feature_scores(rows.where(rows.month_end == JANUARY), names).first().f_score == pytest.approx(26.888889)
+    scores = features.feature_scores(rows.where(rows.month_end == JANUARY), names)
+    assert scores.first().f_score == pytest.approx(26.888889)
+    assert features.feature_scores(rows.limit(0), names).collect() == [("x", None, None, 1, True)]
     assert linear.fit_linear(rows, fold, names).first().coefs == pytest.approx([2.366667])
     fit = inference.fit_with_intercept(rows, fold, names)
     slope = inference.term_inference(fit).where("term = 'x'").first()
@@ -122,7 +127,8 @@ def test_worked_example(spark):
 
 
 def test_dependent_features_get_the_shortest_solution_and_no_inference(spark):
-    rows, fold, names = one_fold(spark, [5, 10, 15, 20, 25], a=[1, 2, 3, 4, 5], b=[2, 4, 6, 8, 10], zero=[0] * 5)
+    a = np.arange(1, 6)
+    rows, fold, names = one_fold(spark, 5 * a, a=a, b=2 * a, zero=0 * a)
     assert linear.fit_linear(rows, fold, names).first().coefs == pytest.approx([1, 2, 0])
     assert inference.fit_with_intercept(rows, fold, names).isEmpty()
     ranked = features.feature_scores(rows, names).orderBy("feature_rank").collect()
@@ -132,7 +138,8 @@ def test_dependent_features_get_the_shortest_solution_and_no_inference(spark):
 def test_nearly_dependent_features_keep_their_precision(spark):
     a, noise = np.random.default_rng(0).random((2, 50))
     b = a + 1e-8 * noise
-    assert linear.fit_linear(*one_fold(spark, 3 * a - 2 * b, a=a, b=b)).first().coefs == pytest.approx([3, -2])
+    model = linear.fit_linear(*one_fold(spark, 3 * a - 2 * b, a=a, b=b)).first()
+    assert model.coefs == pytest.approx([3, -2])
 
 
 def test_a_perfect_fit_has_no_tests(spark):
@@ -145,7 +152,8 @@ def test_a_perfect_fit_has_no_tests(spark):
 
 
 def test_short_folds_can_be_left_out(spark, awkward_dir):
-    calendar = frame(folds.walk_forward_folds(models.ModelInputs.read(spark, awkward_dir).rows, keep_short=False))
+    rows = models.ModelInputs.read(spark, awkward_dir).rows
+    calendar = frame(folds.walk_forward_folds(rows, keep_short=False))
     assert len(calendar) == 6 and calendar.is_final.all()
 
 
@@ -156,7 +164,8 @@ def test_refresh_refits_only_folds_whose_training_rows_changed(spark, sample_dir
 
     def training_sets(rows):
         columns = [*KEY, "label", *brute_force.best_features(rows)]
-        return {start: train[columns].set_index(KEY).sort_index() for start, _, train, _ in brute_force.walk_forward(rows)}
+        walk = brute_force.walk_forward(rows[columns])
+        return {start: train.set_index(KEY).sort_index() for start, _, train, _ in walk}
 
     before = training_sets(old)
     actions = {

@@ -1,4 +1,4 @@
-"""Hot groups are really spread over tasks, sketches keep their bounds, and plans stay free of all pairs."""
+"""Hot groups are really spread over tasks, and sketches keep their bounds."""
 
 import numpy as np
 import pytest
@@ -72,7 +72,8 @@ def test_numpy_never_gets_a_hot_group_whole(lopsided):
 def test_approximate_thresholds_keep_their_bounds_and_counts_are_exact(spark, awkward_dir, tmp_path):
     found = frame(scores.approx_top_selection(spark, awkward_dir, tmp_path))
     rows = sql(scores_sql.SCORE_PERCENTILES, awkward_dir).merge(found, how="left")
-    for (n, threshold, n_selected, n_assets, *_), month in rows.groupby([*found][2:] + [*found][:2], dropna=False):
+    for _, month in rows.groupby(["strategy_id", "month_end"]):
+        n, threshold, n_selected, n_assets = month[["n", "threshold", "n_selected", "n_assets"]].iloc[0]
         assert n == len(month) and threshold in set(month.score)
         assert (month.score < threshold).sum() <= 0.71 * n and (month.score <= threshold).sum() >= 0.69 * n
         above = month.asset_id[month.score > threshold]
@@ -86,6 +87,7 @@ def test_approximate_universe_sizes_keep_their_bounds(spark, sample_dir):
     found = frame(panels.approx_universe_size(spark, sample_dir))
     assert sorted(found.month_end) == sorted(set(rows.month_end))
     for name, back in {"n_assets": 0, "n_assets_12m": 11}.items():
-        periods = [rows.month_end.between(brute_force.months_after(month, -back), month) for month in found.month_end]
+        starts = [brute_force.months_after(month, -back) for month in found.month_end]
+        periods = map(rows.month_end.between, starts, found.month_end)
         exact = np.array([rows.asset_id[period].nunique() for period in periods])
         assert (np.abs(found[name] - exact) <= np.maximum(2, 0.05 * exact)).all()

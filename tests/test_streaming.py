@@ -27,7 +27,7 @@ STREAMS = {
 UNLOADED_LINES = f"({ingest_sql.FACTOR_LINE_FATES}) WHERE problem != 'skipped'"
 SET_ASIDE = {
     streams.stream_factor_files: {
-        "rejected_factor_lines": f"file_id, line_no, fate AS reason FROM {UNLOADED_LINES} AND names IS NOT NULL",
+        "rejected_factor_lines": f"file_id, line_no, fate reason FROM {UNLOADED_LINES} AND names IS NOT NULL",
         "waiting_lines": f"file_id, line_no, line FROM {UNLOADED_LINES} AND names IS NULL",
     },
     streams.stream_panel_upsert: {
@@ -65,14 +65,16 @@ def test_shuffled_arrival_with_stops_and_a_replay(spark, tmp_path, monkeypatch,
 def test_drawdowns_carry_on_from_their_peak_when_rows_arrive_in_order(spark, tmp_path, small_blocks):
     rows = sorted(made_up.awkward_tables()["series_returns"], key=lambda row: (row[2] or date.min, row[0]))
     for start in range(0, len(rows), 250):
-        made_up.write_file(tmp_path / f"series_returns.parquet/{start}.parquet", "series_returns", rows[start : start + 250])
+        arrival = tmp_path / f"series_returns.parquet/{start}.parquet"
+        made_up.write_file(arrival, "series_returns", rows[start : start + 250])
         monitored = streams.stream_drawdown_monitor(spark, str(tmp_path), tmp_path / "out")
         assert_same_rows(monitored, sql(series_sql.LATEST_DRAWDOWNS, tmp_path))
 
 
 def test_a_running_query_corrects_and_withdraws_labels(spark, tmp_path):
     (tmp_path / "factor_panel.parquet").mkdir()
-    live = panels.live_labels(stream_input(spark, str(tmp_path), "factor_panel"), OutputFolder.at(spark, tmp_path / "out"))
+    feed = stream_input(spark, str(tmp_path), "factor_panel")
+    live = panels.live_labels(feed, OutputFolder.at(spark, tmp_path / "out"))
     query = live.start("100 milliseconds")
 
     def labels_after(row_id, month, score):

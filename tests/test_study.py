@@ -35,10 +35,12 @@ def linear_backtest(rows, returns):
 
 
 def test_prepare_panel(spark, awkward_dir, prepared, tmp_path):
-    expected = pd.concat(prepared, names=["target"]).reset_index(0)[["target", *KEY, "asset_id", "label", *PANEL_VALUES]]
+    columns = ["target", *KEY, "asset_id", "label", *PANEL_VALUES]
+    expected = pd.concat(prepared, names=["target"]).reset_index(0)[columns]
     assert_same_rows(study.prepare_panel(spark, awkward_dir, tmp_path), expected)
     for target, rows in prepared.items():
-        assert sorted(stored(spark, tmp_path, f"{target}/features").feature) == brute_force.best_features(rows)
+        chosen = stored(spark, tmp_path, f"{target}/features")
+        assert sorted(chosen.feature) == brute_force.best_features(rows)
 
 
 def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
@@ -86,7 +88,8 @@ def test_linear_backtest_on_earnings_forecasts(spark, awkward_dir, prepared, ret
 @pytest.mark.parametrize("model", ["forest", "svr"])
 def test_non_linear_backtests_follow_from_their_predictions(scored, prepared, returns, model):
     rows, names = scored[model], brute_force.best_features(prepared["ret_score"])
-    final = {month: (train, test) for _, month, train, test in brute_force.walk_forward(prepared["ret_score"])}
+    walk = brute_force.walk_forward(prepared["ret_score"])
+    final = {month: (train, test) for _, month, train, test in walk}
     by_line = pd.concat([brute_force.predicted(train, test, names) for train, test in final.values()])
     assert_same_rows(rows[[*KEY, "asset_id", "label"]], by_line[[*KEY, "asset_id", "label"]])
     assert rows.prediction.corr(rows.label) > by_line.prediction.corr(by_line.label) - 0.1
@@ -108,7 +111,8 @@ def test_a_stopped_study_resumes_and_agrees_with_each_backtest(
     expected = []
     for strategy in study.STRATEGIES:
         rows, own = prepared[strategy.target], scored.get(strategy.name)
-        months = linear_backtest(rows, returns) if own is None else brute_force.backtest(own[own.held], returns)
+        picks = brute_force.picks(rows).query("is_final") if own is None else own[own.held]
+        months = brute_force.backtest(picks, returns)
         tested = sorted({month for _, month, _, _ in brute_force.walk_forward(rows)})
         results = months.growth.dropna().iloc[-1], months.ic[0], months.p_value[0]
         expected.append((strategy.name, strategy.target, len(tested), tested[0], tested[-1], *results))
@@ -117,8 +121,9 @@ def test_a_stopped_study_resumes_and_agrees_with_each_backtest(
     assert {marker: marker.stat().st_mtime_ns for marker in finished} == finished
     tables = [str(marker.parents[1].relative_to(tmp_path)) for marker in tmp_path.rglob("_SUCCESS")]
     assert len(tables) == len(set(tables))
-    assert {"benchmark_report", "holdout/report", "rejected_factor_lines", "rejected_return_cells"} <= set(tables)
-    assert {f"{model}/{kind}_matrices" for model in scored for kind in ("weight", "prediction")} <= set(tables)
+    reports = {"benchmark_report", "holdout/report", "rejected_factor_lines", "rejected_return_cells"}
+    exports = {f"{model}/{kind}_matrices" for model in scored for kind in ("weight", "prediction")}
+    assert reports | exports <= set(tables)
     with pytest.raises(ValueError, match="other bench_rows, factor_lines, return_lines"):
         study.run_study(spark, tiny_dir, tmp_path)
 
@@ -140,8 +145,10 @@ def test_point_in_time_backtest_ignores_the_future(spark, awkward_dir, tmp_path)
         test = brute_force.predicted(train, test, brute_force.best_features(train))
         picks.append(test[brute_force.percentiles(test.prediction) > 70])
     held = pd.concat(picks)[["month_end", "asset_id"]].drop_duplicates()
-    earned = held.merge(a_month_earlier(sql(panels_sql.MONTHLY_ASSET_RETURNS, awkward_dir).dropna()), how="left")
-    months = earned.groupby("month_end", as_index=False).agg(n_held=("asset_id", "nunique"), ret=("ret", "mean"))
+    returns = sql(panels_sql.MONTHLY_ASSET_RETURNS, awkward_dir).dropna()
+    earned = held.merge(a_month_earlier(returns), how="left")
+    months = earned.groupby("month_end").agg(n_held=("asset_id", "nunique"), ret=("ret", "mean"))
+    months = months.reset_index()
 
     result = point_in_time.point_in_time_backtest(spark, awkward_dir)
     assert_same_rows(result, months.assign(growth=brute_force.growth(months.ret)))
@@ -153,7 +160,8 @@ def test_point_in_time_backtest_ignores_the_future(spark, awkward_dir, tmp_path)
         else row
         for row in tables["factor_panel"]
     ]
-    point_in_time.point_in_time_backtest(spark, made_up.write_tables(tmp_path / "in", tables), tmp_path / "out")
+    altered_dir = made_up.write_tables(tmp_path / "in", tables)
+    point_in_time.point_in_time_backtest(spark, altered_dir, tmp_path / "out")
     altered = stored(spark, tmp_path / "out", "holdings")[list(held)]
     assert_same_rows(altered[altered.month_end <= horizon], held[held.month_end <= horizon])
     assert len(altered.merge(held)) < len(held)

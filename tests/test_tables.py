@@ -37,7 +37,7 @@ def test_upserts_and_removals_apply_in_order_across_compaction(spark, tmp_path,
     assert table.has_applied("step1") and not table.has_applied("step5")
 
 
-def test_a_stopped_merge_resumes_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_merge_resumes_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     stop_at(monkeypatch, "panel", "delivery2")
     with pytest.raises(Stopped):
         upkeep.merge_panel_deliveries(spark, awkward_dir, tmp_path)

@@ -25,26 +25,30 @@ def test_each_side_draws_exactly_its_swaps_without_replacement(awkward_dir, swap
         for move in ("enter", "leave")
         for draw_no in range(row.n_swaps)
     ]
-    assert_same_rows(swaps.drop(columns="asset_id"), pd.DataFrame(expected, columns=[*REBALANCE, "move", "draw_no"]))
-    genuine = swaps.drop(columns="draw_no").drop_duplicates().merge(sql(portfolios_sql.HOLDING_CHANGES, awkward_dir))
+    columns = [*REBALANCE, "move", "draw_no"]
+    assert_same_rows(swaps[columns], pd.DataFrame(expected, columns=columns))
+    changes = sql(portfolios_sql.HOLDING_CHANGES, awkward_dir)
+    genuine = swaps.drop(columns="draw_no").drop_duplicates().merge(changes)
     assert len(genuine) == len(swaps)
 
 
 def test_capped_holdings_and_their_returns_follow_from_the_draw(spark, awkward_dir, swaps):
     moves = sql(portfolios_sql.REBALANCE_MOVES, awkward_dir).merge(swaps, how="left")
     moves["held"] = (moves.move == "enter") == moves.draw_no.notna()
-    assert_same_rows(portfolios.capped_rebalance(spark, awkward_dir), moves[[*REBALANCE, "asset_id", "move", "held"]])
+    capped = portfolios.capped_rebalance(spark, awkward_dir)
+    assert_same_rows(capped, moves[[*REBALANCE, "asset_id", "move", "held"]])
 
     returns, expected = sql(panels_sql.MONTHLY_ASSET_RETURNS, awkward_dir), {}
     for name, members in {"uncapped": moves[moves.move != "leave"], "capped": moves[moves.held]}.items():
         expected[f"n_{name}"] = members.groupby(REBALANCE).size()
         expected[f"{name}_ret"] = members.merge(returns).groupby(REBALANCE).ret.mean()
-    assert_same_rows(portfolios.capped_rebalance_returns(spark, awkward_dir), pd.DataFrame(expected).reset_index())
+    costs = portfolios.capped_rebalance_returns(spark, awkward_dir)
+    assert_same_rows(costs, pd.DataFrame(expected).reset_index())
 
 
 def test_draws_are_fair_and_fixed_by_the_seed_alone(spark):
     sides = {date(2004, 1, 31): "ABCDEFGH", date(2004, 4, 30): "IJKLMNOP"}
-    rows = [(owner, month, asset) for owner in range(2000) for month, assets in sides.items() for asset in assets]
+    rows = [(owner, month, asset) for owner in range(2000) for month in sides for asset in sides[month]]
     held = spark.createDataFrame(rows, "owner int, month_end date, asset_id string")
 
     def draw(held, seed):
