@@ -9,7 +9,7 @@ from factorloom.operators import panel
 from factorloom.session import materialize
 from factorloom.sources import benchmark_files, factor_files, return_files
 from factorloom.sources.factor_files import STANDARD, FactorLayout
-from factorloom.sources.inputs import read_input
+from factorloom.sources.inputs import read_input, read_layout
 from factorloom.sources.tables import OutputFolder
 
 
@@ -39,7 +39,8 @@ def load_factor_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``factors``, without wholly empty columns, and ``rejected_factor_lines``.
     """
     out = OutputFolder.at(spark, out_dir)
-    rows = materialize(ingest_factors(read_input(spark, data_dir, "factor_lines"), out))
+    lines = read_input(spark, data_dir, "factor_lines")
+    rows = materialize(ingest_factors(lines, out, read_layout(spark, data_dir)))
     out.write("factors", panel.drop_empty_columns(rows))
     return rows
 
@@ -69,7 +70,7 @@ def repair_factor_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = OutputFolder.at(spark, out_dir)
     lines = read_input(spark, data_dir, "factor_lines")
-    repaired = materialize(factor_files.repair(lines))
+    repaired = materialize(factor_files.repair(lines, read_layout(spark, data_dir)))
     short = repaired.withColumn("reason", F.when(F.isnull("repaired"), "short"))
     out.write("rejected_factor_lines", factor_files.rejected_lines(short))
     factor_files.write_repaired(lines, repaired, out.table("repaired_files"))
@@ -78,4 +79,4 @@ def repair_factor_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def audit_factor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every factor file, so that a bad delivery is seen before it is used."""
-    return factor_files.audit(read_input(spark, data_dir, "factor_lines"))
+    return factor_files.audit(read_input(spark, data_dir, "factor_lines"), read_layout(spark, data_dir))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators import features, folds, holdings, imputation, linear, panel, performance
+from factorloom.operators import features, folds, holdings, imputation, linear, panel, performance, ranking
 from factorloom.operators.folds import FOLD
 from factorloom.plans.panels import TARGET, clean_panel
-from factorloom.plans.study import OWNER, with_held
+from factorloom.plans.study import OWNER, ranked_in_folds
 from factorloom.session import materialize
 from factorloom.sources.inputs import read_returns
 from factorloom.sources.tables import OutputFolder
@@ -29,7 +29,7 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
     calendar = folds.trailing_folds(scaled, [folds.TRAIN_MONTHS], first_month)
     best = out.write("features", features.fold_feature_scores(scaled, calendar, names).where("selected"))
     choices = best.groupBy(*FOLD).agg(F.collect_list("feature").alias("chosen"))
-    picks = with_held(linear.forecast_linear(scaled, choices, names)).where("held")
+    picks = ranking.select_top(ranked_in_folds(linear.forecast_linear(scaled, choices, names)))
 
     owned = picks.withColumn("strategy", F.lit("point_in_time"))
     held = out.write("holdings", holdings.distinct_holdings(owned, OWNER))

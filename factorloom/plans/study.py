@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from threading import Lock
 
@@ -37,7 +38,7 @@ from factorloom.plans.series import report_benchmarks
 from factorloom.session import Result, concurrently, materialize
 from factorloom.sources import matrices
 from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
-from factorloom.sources.inputs import PANEL_VALUES, TEXT_DELIVERIES, read_input
+from factorloom.sources.inputs import TEXT_DELIVERIES, read_input, read_layout
 from factorloom.sources.tables import OutputFolder
 
 OWNER = ("strategy",)
@@ -45,11 +46,19 @@ OWNER = ("strategy",)
 
 @dataclass(frozen=True)
 class Strategy:
-    """``forecast`` takes rows, folds and feature names, and returns the scored test rows."""
+    """``forecast`` takes rows, folds and feature names, and returns the scored test rows.
+
+    Training starts strictly between ``start`` and ``end``. Stocks above the percentile ``cutoff`` are
+    held, and earn the returns dated ``return_lag`` months after they are picked.
+    """
 
     name: str
     target: str
     forecast: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+    start: date = folds.STUDY_START
+    end: date = folds.STUDY_END
+    cutoff: int = ranking.CUTOFF
+    return_lag: int = 0
     exports_matrices: bool = False
 
 
@@ -81,11 +90,10 @@ class Backtest:
     summary: DataFrame
 
 
-def with_held(predictions: DataFrame, *extra: str) -> DataFrame:
-    """Rank each fold's scored test rows, and mark those that are ``held``. Features are dropped."""
+def ranked_in_folds(predictions: DataFrame, *extra: str) -> DataFrame:
+    """Scored test rows without their features, with the ``percentile`` of each within its fold."""
     scored = materialize(predictions.select(*FOLD, *KEY, "asset_id", "label", "prediction", *extra))
-    ranked = ranking.with_percentile(scored, FOLD, "prediction")
-    return ranked.withColumn("held", F.coalesce(F.col("percentile") > ranking.CUTOFF, F.lit(False)))
+    return ranking.with_percentile(scored, FOLD, "prediction")
 
 
 class Study:
@@ -100,7 +108,8 @@ class Study:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str, out_dir: str | None, resume: bool = False) -> Study:
-        return cls(partial(read_input, spark, data_dir), OutputFolder.at(spark, out_dir, resume))
+        out = OutputFolder.at(spark, out_dir, resume)
+        return cls(partial(read_input, spark, data_dir), out, read_layout(spark, data_dir))
 
     def _once(self, name: str, compute: Callable[[], Result]) -> Result:
         """Strategies run side by side: the first to need a shared stage computes it, the others wait."""
@@ -175,9 +184,10 @@ class Study:
 
         def predict() -> DataFrame:
             data = self.prepared(strategy.target)
-            final_folds = folds.walk_forward_folds(data.rows).where("is_final")
-            scored = with_held(strategy.forecast(data.model_rows, final_folds, data.features))
-            return scored.withColumn("strategy", F.lit(strategy.name))
+            calendar = folds.walk_forward_folds(data.rows, strategy.start, strategy.end).where("is_final")
+            ranked = ranked_in_folds(strategy.forecast(data.model_rows, calendar, data.features))
+            is_held = F.zeroifnull("percentile") > strategy.cutoff
+            return ranked.withColumns({"held": is_held, "strategy": F.lit(strategy.name)})
 
         steps = [partial(out.write, "predictions", predict), self.returns]
         predictions, returns = concurrently(out.spark, steps)
@@ -185,7 +195,7 @@ class Study:
         held = out.write("holdings", holdings.distinct_holdings(picks, OWNER))
 
         def earn() -> Backtest:
-            months = out.write("returns", holdings.backtest(held, returns, OWNER))
+            months = out.write("returns", holdings.backtest(held, returns, OWNER, strategy.return_lag))
             summary = out.write("information_coefficient", performance.evaluate(months, OWNER))
             return Backtest(predictions, months, summary)
 
@@ -233,7 +243,7 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def prepare(target: str) -> DataFrame:
         rows = study.prepared(target).rows.withColumn("target", F.lit(target))
-        return panel.padded(rows, ["target", *KEY, "asset_id", "label"], PANEL_VALUES)
+        return panel.padded(rows, ["target", *KEY, "asset_id", "label"], list(study.layout.numbers))
 
     panels = concurrently(spark, [partial(prepare, target) for target in panel.TARGETS])
     return reduce(DataFrame.unionByName, panels)
@@ -263,9 +273,9 @@ def walk_forward_picks(spark: SparkSession, data_dir: str, out_dir: str | None =
     data, out = study.prepared("ret_score"), study.out
     models = linear.fit_linear(data.rows, folds.walk_forward_folds(data.rows), data.features)
     out.write("linear_models", models.where("is_final"))
-    top = with_held(linear.predict_linear(data.rows, models, data.features), "is_final").where("held")
+    ranked = ranked_in_folds(linear.predict_linear(data.rows, models, data.features), "is_final")
     columns = ["train_start", *KEY, "asset_id", "label", "prediction", "percentile", "is_final"]
-    picks = out.write("picks", top.select(*columns))
+    picks = out.write("picks", ranking.select_top(ranked).select(*columns))
     out.write("holdings", holdings.distinct_holdings(picks.where("is_final"), []))
     return picks
 

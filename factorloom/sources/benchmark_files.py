@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import parse_compact_day
 from factorloom.functions.values import finite, parse_decimal
-from factorloom.sources.text_files import with_header
+from factorloom.sources.text_files import column_name, with_header
 
 BENCHMARKS = ("emerging", "overseas", "large_cap")
 
 
-def benchmark_rows(
-    lines: DataFrame, date_field: str = "date_text", fields: Mapping[str, str] | None = None
-) -> DataFrame:
+def benchmark_rows(lines: DataFrame) -> DataFrame:
     """Turn the lines of headed CSV files into rows with ``date_text`` and one column per benchmark.
 
-    ``fields`` gives the header name of each benchmark, where the two differ.
+    The first file's header names the fields, the date first. Later files may have them in any order.
     """
-    fields = fields or {name: name for name in BENCHMARKS}
     split = F.transform(F.split("line", ","), lambda field: F.btrim(field, F.lit(' "')))
     headers = lines.where("line_no = 1").select("file_id", split.alias("names"))
     body = lines.where("line_no > 1 and trim(line) != ''").withColumn("fields", split)
+    date_field, *benchmarks = headers.agg(F.min_by("names", "file_id")).first()[0] or ["Date", *BENCHMARKS]
 
     def field(name: str) -> Column:
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
-    returns = [parse_decimal(field(header)).alias(name) for name, header in fields.items()]
     day = field(date_field).alias("date_text")
+    returns = [parse_decimal(field(name)).alias(column_name(name)) for name in benchmarks]
+    known = F.size(F.array_except("names", F.lit([date_field, *benchmarks]))) == 0
+    stray = headers.where(~known).first()
+    if stray:
+        raise ValueError(f"Benchmark file {stray.file_id} has fields that the first lacks: {stray.names}")
     return with_header(body, headers).select("file_id", "line_no", day, *returns)
 
 

@@ -7,7 +7,6 @@ from file to file.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ from factorloom.operators.panel import KEY
 from factorloom.operators.skew import latest_per_key
 from factorloom.session import materialize
 from factorloom.sources.tables import Table
-from factorloom.sources.text_files import trimmed_fields, with_header
+from factorloom.sources.text_files import column_name, trimmed_fields, with_header
 
 # The export format: the header's line, the fields that every export has, and the usual factors.
 HEADER_LINE = 5
@@ -38,6 +37,15 @@ class FactorLayout:
 
     factors: tuple[str, ...]
 
+    def __post_init__(self):
+        if len(self.numbers) != len(self.factors) + 2:
+            raise ValueError(f"Factor names must give distinct column names: {self.factors}")
+
+    @classmethod
+    def from_header(cls, line: str) -> FactorLayout:
+        names = (name.strip(" ") for name in line.split(","))
+        return cls(tuple(sorted(name for name in names if name not in FIXED_FIELDS)))
+
     @property
     def fields(self) -> tuple[str, ...]:
         return (*FIXED_FIELDS, *self.factors)
@@ -45,8 +53,7 @@ class FactorLayout:
     @property
     def numbers(self) -> dict[str, str]:
         """The header name behind each numeric column of the panel."""
-        factors = {re.sub(r"\W+", "_", name, flags=re.ASCII).lower(): name for name in self.factors}
-        return {"ret_score": "RETURN", "ctef": "CTEF"} | factors
+        return {"ret_score": "RETURN", "ctef": "CTEF"} | {column_name(name): name for name in self.factors}
 
     @property
     def panel_schema(self) -> StructType:

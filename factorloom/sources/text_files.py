@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return placed.selectExpr("file_id", "position + shift as line_no", "line")
 
 
+def column_name(field: str) -> str:
+    """A header field as a plain column name: ``Book/Price`` becomes ``book_price``, ``12M`` ``_12m``."""
+    return re.sub(r"\W+|^(?=\d)", "_", field.strip(), flags=re.ASCII).lower()
+
+
 def trimmed_fields(line: Column | str) -> Column:
     """A line split at every comma, without the spaces around its fields."""
     return F.transform(F.split(line, ","), lambda field: F.trim(field))

@@ -8,9 +8,8 @@ import pandas as pd
 import pytest
 
 from factorloom.plans import ingest, ingest_sql, panels, portfolios, scores
-from factorloom.sources import benchmark_files, factor_files
+from factorloom.sources import factor_files
 from factorloom.sources.tables import OutputFolder
-from factorloom.sources.text_files import read_lines
 from tests.support import assert_same_rows, frame, settings, sql, stored
 
 
@@ -63,13 +62,12 @@ def test_text_files_in_many_splits_load_like_their_lines(spark, tiny_dir, tmp_pa
         assert_same_rows(job(spark, str(tmp_path)), expected.assign(file_id=expected.file_id.map(numbers)))
 
 
-def test_a_layout_of_other_factors(spark, tmp_path):
+def test_text_files_may_name_their_own_factors(spark, tmp_path):
     # A made-up export with an unquoted comma, text for a number and a blank line.
     preamble = ["Factor export", "", "", "", "Symbol,Company Name,DATE,SEDOL,FS_ID,RETURN,CTEF,Book/Price"]
     body = ["AAA,Alpha,1/30/2004,0012345,X1,55,40,", "", "BBB,Beta, Inc.,2/27/2004,B000017,X2,bad,61,0.5"]
-    write_text(tmp_path / "export.csv", preamble + body)
-    layout = factor_files.FactorLayout(("Book/Price",))
-    rows = ingest.ingest_factors(read_lines(spark, str(tmp_path)), OutputFolder.at(spark, None), layout)
+    write_text(tmp_path / "factor_lines" / "export.csv", preamble + body)
+    rows = ingest.load_factor_files(spark, str(tmp_path))
     assert rows.columns[-1] == "book_price"
     assert sorted(rows.collect()) == [
         ("0012345", date(2004, 1, 31), "001234", 1, 6, 55.0, 40.0, None),
@@ -86,9 +84,9 @@ def test_a_return_matrix_may_have_tens_of_thousands_of_columns(spark, tmp_path):
 
 
 def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
-    complete = ["date_text,emerging,overseas,large_cap", "20040130,0.1,,0.3"]
+    complete = ["Date,Emerging,Overseas,Large Cap", "20040130,0.1,,0.3"]
     write_text(tmp_path / "bench_rows" / "a.csv", complete)
-    write_text(tmp_path / "bench_rows" / "b.csv", ['"large_cap",date_text', "0.5,20040227", "0.6,2004-03-31"])
+    write_text(tmp_path / "bench_rows" / "b.csv", ['"Large Cap",Date', "0.5,20040227", "0.6,2004-03-31"])
     rows = ingest.load_benchmarks(spark, str(tmp_path), tmp_path / "out").dropna()
     assert sorted(rows.collect()) == [
         (1, 2, "emerging", date(2004, 1, 30), 0.1),
@@ -96,9 +94,9 @@ def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
         (2, 2, "large_cap", date(2004, 2, 27), 0.5),
     ]
     assert stored(spark, tmp_path / "out", "rejected_benchmark_rows").date_text.tolist() == ["2004-03-31"]
-    lines = read_lines(spark, str(tmp_path / "bench_rows"))
-    renamed = benchmark_files.benchmark_rows(lines, fields={"us": "large_cap"})
-    assert sorted(frame(renamed).us) == [0.3, 0.5, 0.6]
+    write_text(tmp_path / "bench_rows" / "c.csv", ["Date,Small Cap"])
+    with pytest.raises(ValueError, match="Small Cap"):
+        ingest.load_benchmarks(spark, str(tmp_path))
 
 
 def test_rejected_factor_lines_are_quarantined_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path):
