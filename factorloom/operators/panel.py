@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index, shift_months
 from factorloom.functions.values import asset_of, count_missing, finite, number_array
-from factorloom.operators.skew import join_lookup, latest_per_key
+from factorloom.operators.skew import colocated, join_lookup, latest_per_key
 from factorloom.session import materialize
 
 KEY = ("security_id", "month_end")
@@ -51,6 +51,11 @@ def clean(feed: DataFrame) -> DataFrame:
     return latest_per_key(observations(feed), KEY, ["row_id"])
 
 
+def histories(feed: DataFrame) -> DataFrame:
+    """The rows of ``clean``, laid out for steps that go on to follow each security through time."""
+    return clean(colocated(feed, ["security_id"]))
+
+
 def key_violations(feed: DataFrame) -> DataFrame:
     """The feed rows that ``clean`` does not keep: keyless, a ``repeat`` of the winner, or a ``conflict``."""
     rows = observations(feed).select(*KEY, "row_id", number_array(value_columns(feed)).alias("numbers"))

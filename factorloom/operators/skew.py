@@ -76,6 +76,11 @@ def hot_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
     return F.broadcast(materialize(sizes.where(F.col(GROUP_ROWS) > limit)))
 
 
+def colocated(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition by ``by``, so that all later windows within it share one shuffle, unless a group is hot."""
+    return rows.repartition(*by) if hot_groups(rows, by) is None else rows
+
+
 class Accumulator(NamedTuple):
     """An aggregate that skips nulls, and how to combine two of its results, either possibly null."""
 

@@ -21,27 +21,21 @@ MAX_SWAPS = 4
 SEED = 42
 
 
-def rebalance_moves(held: DataFrame, by: Sequence[str]) -> DataFrame:
+def rebalance_moves(picks: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per rebalance (``prev_month`` to ``month_end``) and asset held before or after it.
 
-    ``move`` is ``stay``, ``enter`` or ``leave``. Both windows hold at most one row per month.
+    Each pick, repeated or not, enters the rebalance that ends in its month and leaves the one that
+    starts there. ``move`` is ``enter`` or ``leave``, or ``stay`` for an asset that does both.
     """
     months = Window.partitionBy(*by).orderBy("month_end")
-    calendar = held.select(*by, "month_end").distinct().withColumns(
+    calendar = picks.select(*by, "month_end").distinct().withColumns(
         {"before": F.lag("month_end").over(months), "after": F.lead("month_end").over(months)}
     )
-    spells = Window.partitionBy(*by, "asset_id").orderBy("month_end")
-    tracked = join_lookup(held, calendar, [*by, "month_end"], "left").withColumns(
-        {
-            "was_held": F.lag("month_end").over(spells).eqNullSafe(F.col("before")),
-            "stays_held": F.lead("month_end").over(spells).eqNullSafe(F.col("after")),
-        }
-    )
-    arrival = "before, month_end, if(was_held, 'stay', 'enter')"
-    departure = "month_end, after, if(stays_held, null, 'leave')"
-    both = f"stack(2, {arrival}, {departure}) as (prev_month, month_end, move)"
-    moves = tracked.selectExpr(*by, "asset_id", both).dropna(subset=["prev_month", "move"])
-    return moves.select(*by, "month_end", "asset_id", "prev_month", "move")
+    both = "stack(2, before, month_end, true, month_end, after, false) as (prev_month, month_end, enters)"
+    sides = join_lookup(picks, calendar, [*by, "month_end"], "left").selectExpr(*by, "asset_id", both)
+    move = F.when(F.bool_and("enters"), "enter").when(F.bool_or("enters"), "stay").otherwise("leave")
+    paired = sides.dropna(subset=["prev_month", "month_end"])
+    return paired.groupBy(*by, "month_end", "asset_id", "prev_month").agg(move.alias("move"))
 
 
 def changes(moves: DataFrame) -> DataFrame:
@@ -74,8 +68,8 @@ def capped_rebalance(
     moves: DataFrame, by: Sequence[str], max_swaps: int = MAX_SWAPS, seed: int = SEED
 ) -> DataFrame:
     """Add ``held``: whether the asset is owned after a rebalance that makes only the drawn swaps."""
-    swaps = draw_swaps(moves, by, max_swaps, seed).drop("prev_month", "move")
-    marked = join_lookup(moves, swaps, [*by, "month_end", "asset_id"], "left")
+    swaps = draw_swaps(moves, by, max_swaps, seed).drop("move")
+    marked = moves.join(swaps, [*by, "month_end", "asset_id", "prev_month"], "left")
     swapped = F.isnotnull("draw_no")
     held = F.when(F.col("move") == "enter", swapped).otherwise(~swapped)
     return marked.withColumn("held", held).drop("draw_no")
@@ -96,7 +90,7 @@ def carry_leavers(
     selected: DataFrame, by: Sequence[str], max_swaps: int = MAX_SWAPS, seed: int = SEED
 ) -> DataFrame:
     """Add ``new_month``: the next rebalance month for the rows of drawn leavers, else ``month_end``."""
-    moves = rebalance_moves(holdings.distinct_holdings(selected, by), by)
+    moves = rebalance_moves(selected, by)
     swaps = draw_swaps(moves, by, max_swaps, seed)
     leavers = swaps.where(F.col("move") == "leave").selectExpr(
         *by, "asset_id", "prev_month as month_end", "month_end as new_month"

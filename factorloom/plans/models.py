@@ -25,7 +25,7 @@ class ModelInputs:
     """What the models of a feed work on. Each part is computed when first used, and only once."""
 
     def __init__(self, feed: DataFrame):
-        labelled = panel.labelled(panel.clean(feed), TARGET).drop("row_id", TARGET)
+        labelled = panel.labelled(panel.histories(feed), TARGET).drop("row_id", TARGET)
         scaled = features.normalize(labelled, panel.value_columns(labelled))
         scaled = panel.drop_empty_columns(materialize(scaled))
         self.candidates = panel.value_columns(scaled)

@@ -20,6 +20,10 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.clean(read_input(spark, data_dir, "factor_panel"))
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.histories(read_input(spark, data_dir, "factor_panel"))
+
+
 def panel_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that are not in the clean panel, and why."""
     return panel.key_violations(read_input(spark, data_dir, "factor_panel"))
@@ -52,7 +56,7 @@ def approx_universe_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each security and month with its next observed value of each target."""
-    return panel.forward_labels(clean_panel(spark, data_dir))
+    return panel.forward_labels(_histories(spark, data_dir))
 
 
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +66,12 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in a security's factors with its next known values."""
-    return panel.backfill(clean_panel(spark, data_dir), FEATURES).selectExpr(*KEY, "n_filled", *FEATURES)
+    return panel.backfill(_histories(spark, data_dir), FEATURES).selectExpr(*KEY, "n_filled", *FEATURES)
 
 
 def _labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows that have a next return score, without the features that none of them has."""
-    return panel.drop_empty_columns(materialize(panel.labelled(clean_panel(spark, data_dir), TARGET)))
+    return panel.drop_empty_columns(materialize(panel.labelled(_histories(spark, data_dir), TARGET)))
 
 
 def _features(rows: DataFrame) -> list[str]:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import features, folds, holdings, imputation, linear, panel, performance, ranking
 from factorloom.operators.folds import FOLD
-from factorloom.plans.panels import TARGET, clean_panel
+from factorloom.plans.panels import TARGET
 from factorloom.plans.study import OWNER, ranked_in_folds
 from factorloom.session import materialize
-from factorloom.sources.inputs import read_returns
+from factorloom.sources.inputs import read_input, read_returns
 from factorloom.sources.tables import OutputFolder
 
 
@@ -20,7 +20,8 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes each month's ``features`` and ``holdings``, and the ``returns`` with their growth of 1.
     """
     out = OutputFolder.at(spark, out_dir)
-    rows = panel.with_label(clean_panel(spark, data_dir), TARGET, contiguous=True)
+    feed = read_input(spark, data_dir, "factor_panel")
+    rows = panel.with_label(panel.histories(feed), TARGET, contiguous=True)
     rows = panel.drop_empty_columns(materialize(rows.drop("row_id", TARGET)))
     names, first_month = panel.value_columns(rows), rows.agg(F.min("month_end")).first()[0]
     filled = imputation.impute(rows, names, within_month=True)

@@ -13,9 +13,12 @@ PORTFOLIO = ("portfolio_id",)
 HOLDING = ("portfolio_id", "month_end", "asset_id")
 
 
+def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings.picked_assets(read_input(spark, data_dir, "pick_lists"))
+
+
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    picks = holdings.picked_assets(read_input(spark, data_dir, "pick_lists"))
-    return holdings.distinct_holdings(picks, PORTFOLIO)
+    return holdings.distinct_holdings(_picks(spark, data_dir), PORTFOLIO)
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def _months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return turnover.rebalance_moves(_holdings(spark, data_dir), PORTFOLIO)
+    return turnover.rebalance_moves(_picks(spark, data_dir), PORTFOLIO)
 
 
 def equal_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,11 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_labels_read_only_the_targets_and_filter_in_the_scan(spark, tiny_dir, capsys):
+def test_labels_need_one_shuffle_of_the_targets_alone(spark, tiny_dir, capsys):
     panels.forward_labels(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "IsNotNull(obs_date)" in plan and "WindowGroupLimit" in plan and "f01" not in plan
+    assert plan.count(") Exchange") == 1
 
 
 def test_both_drawdowns_and_their_maxima_share_one_shuffle(spark, tiny_dir, capsys):
