@@ -36,7 +36,7 @@ from factorloom.operators.panel import KEY
 from factorloom.plans.ingest import ingest_factors, ingest_returns
 from factorloom.plans.series import report_benchmarks
 from factorloom.session import Result, concurrently, materialize
-from factorloom.sources import matrices
+from factorloom.sources import factor_files, matrices
 from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
 from factorloom.sources.inputs import TEXT_DELIVERIES, read_input, read_layout
 from factorloom.sources.tables import OutputFolder
@@ -131,6 +131,11 @@ class Study:
             names = ", ".join(sorted(row.input for row in changed))
             raise ValueError(f"{self.out.path} holds a study of other {names}; use a new folder.")
 
+    def audit(self) -> DataFrame:
+        """Store ``factor_file_audit``: what became of the lines of each factor file."""
+        lines = self.input("factor_lines")
+        return self.out.write("factor_file_audit", partial(factor_files.audit, lines, self.layout))
+
     def factors(self) -> DataFrame:
         def load() -> DataFrame:
             return ingest_factors(self.input("factor_lines"), self.out, self.layout).drop(*DELIVERY_ORDER)
@@ -218,7 +223,7 @@ class Study:
     def run(self, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
         """Run every stage, and store and return the ``summary`` with one row per strategy."""
         self.check_inputs()
-        reports = [self.holdout, partial(report_benchmarks, self.input("bench_rows"), self.out)]
+        reports = [self.audit, self.holdout, partial(report_benchmarks, self.input("bench_rows"), self.out)]
         backtests = [partial(self.summarize, strategy) for strategy in strategies]
         summaries = concurrently(self.out.spark, backtests + reports)[: len(backtests)]
         return self.out.write("summary", reduce(DataFrame.unionByName, summaries))

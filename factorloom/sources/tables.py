@@ -1,9 +1,9 @@
 """Output tables on any Hadoop file system, where each change appears whole or not at all.
 
-Every write goes to a new numbered folder, which counts once it is marked ``_SUCCESS``. A
-stopped job therefore leaves the table as it was, and readers never see half a result. Nothing is
-deleted: folders before the newest ``full`` one are no longer read and may be expired at will.
-A table has one writer at a time.
+Every write goes to a new numbered folder, which counts once it is marked ``_SUCCESS``. A stopped job
+therefore leaves the table as it was, and readers never see half a result. No version is deleted:
+those before the newest ``full`` one are no longer read and may be expired at will. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
