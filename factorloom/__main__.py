@@ -6,32 +6,10 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from factorloom.plans import (
-    ingest,
-    models,
-    panels,
-    point_in_time,
-    portfolios,
-    scores,
-    series,
-    streams,
-    study,
-    upkeep,
-)
+from factorloom.plans.catalog import JOBS
 from factorloom.session import build_session
 from factorloom.sources.tables import OutputFolder
 
-# A job is a public function of these modules that starts from a session and a data folder.
-JOBS = {
-    name: job
-    for module in (ingest, panels, models, study, point_in_time, scores, portfolios, series, upkeep, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
-
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)

@@ -117,6 +117,12 @@ def training_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
     return split_rows(rows, folds).where(F.col("role") == "train").drop("role")
 
 
+def ever_trained_on(rows: DataFrame, folds: DataFrame) -> DataFrame:
+    """The labelled rows of the months that any fold trains on, each once."""
+    months = fold_months(folds.select(*FOLD)).where(F.col("role") == "train").select("month_end")
+    return rows.where(F.isnotnull("label")).join(F.broadcast(months), "month_end", "left_semi")
+
+
 def tested_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Each row once per fold that is tested on its month."""
     return rows.join(F.broadcast(folds.withColumn("month_end", F.col("test_month"))), "month_end")

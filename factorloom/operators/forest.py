@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.trees import TreeGrower, Trees
 from factorloom.functions.values import name_array, number_array
 from factorloom.operators.blocks import TASKS_PER_PARTITION, GroupPairs, first_value, matrix, per_group
-from factorloom.operators.folds import FOLD, FOLD_COLUMNS, tested_rows, training_rows
+from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
 from factorloom.session import block_rows, materialize, shuffle_partitions
@@ -93,7 +93,7 @@ def _cells(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> tuple[
     """The training rows of all folds in cells that fit a task, and the trunks that lead to these."""
     spark, limit = rows.sparkSession, block_rows(rows.sparkSession)
     oversized = not folds.where(F.col("n_train") > limit).isEmpty()
-    weighted = rows.where(F.isnotnull("label")).selectExpr("month_end", *features, "label", "1L as weight")
+    weighted = ever_trained_on(rows, folds).selectExpr("month_end", *features, "label", "1L as weight")
     if oversized:
         # No split can part copies of one point, so they become one row with their mean label.
         copies = weighted.groupBy("month_end", *features)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from factorloom.functions import distributions
-from factorloom.operators.folds import FOLD, training_rows
+from factorloom.operators.folds import FOLD, ever_trained_on, training_rows
 from factorloom.operators.linear import INTERCEPT, RANK_TOLERANCE, weighted_sum, with_condensed_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import SLICE, OrderedGroups
@@ -118,7 +118,8 @@ def _residual_sums(rows: DataFrame, fits: DataFrame, features: Sequence[str]) ->
     Steps across the borders of months and slices are added from the residuals at both ends of each.
     """
     numbers = [*features, "label"]
-    months = OrderedGroups.of(rows.select(*KEY, *numbers), ["month_end"], ["security_id"])
+    trained_on = ever_trained_on(rows, fits).select(*KEY, *numbers)
+    months = OrderedGroups.of(trained_on, ["month_end"], ["security_id"])
     before = {f"previous_{name}": F.lag(name).over(months.slice_window) for name in numbers}
     at_end = F.lead("label").over(months.slice_window).isNull()
     paired = months.sliced_rows.withColumns(before | {"at_end": at_end, INTERCEPT: F.lit(1.0)})

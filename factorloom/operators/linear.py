@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.values import finite, name_array, number_array, sum_of
 from factorloom.operators.blocks import matrix, stacked
-from factorloom.operators.folds import tested_rows, training_rows
+from factorloom.operators.folds import ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import value_columns
 from factorloom.operators.skew import broadcast_if_small, join_lookup
 from factorloom.session import materialize
@@ -57,7 +57,7 @@ def with_condensed_rows(rows: DataFrame, folds: DataFrame, features: Sequence[st
         shape = (-1, len(columns), len(columns))
         return _triangle_per_month((b["month_end"], stacked(b["triangle"]).reshape(shape)) for b in batches)
 
-    design = rows.where(F.isnotnull("label")).withColumn(INTERCEPT, F.lit(1.0))
+    design = ever_trained_on(rows, folds).withColumn(INTERCEPT, F.lit(1.0))
     partial = design.selectExpr("month_end", *columns).mapInArrow(condense, TRIANGLE_COLUMNS)
     monthly = partial.repartition("month_end").mapInArrow(merge, TRIANGLE_COLUMNS)
     condensed = F.flatten(F.collect_list("triangle")).alias("condensed")

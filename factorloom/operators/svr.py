@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.kernels import Descent, Kernel, newton_step, partial_sums
 from factorloom.functions.values import lottery, name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, in_order, matrix, per_group
-from factorloom.operators.folds import FOLD, FOLD_COLUMNS, fold_months, tested_rows, training_rows
+from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import top_per_group
 from factorloom.session import block_rows
@@ -149,9 +149,7 @@ def fit_svr(
     rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: SvrSettings = STANDARD_SVR
 ) -> DataFrame:
     """One model per fold with training rows: ``gamma``, ``landmarks``, ``weights`` and ``features``."""
-    spark = rows.sparkSession
-    months = fold_months(folds).where("role = 'train'").select("month_end")
-    rows = rows.where(F.isnotnull("label")).join(F.broadcast(months), "month_end", "left_semi")
+    spark, rows = rows.sparkSession, ever_trained_on(rows, folds)
     models = unfinished = _flat_models(rows, folds.select(*FOLD), features, settings)
 
     n_shards = math.ceil((folds.agg(F.max("n_train")).first()[0] or 1) / block_rows(spark))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.operators import changes, linear, panel
 from factorloom.operators.panel import KEY
+from factorloom.operators.skew import latest_per_key
 from factorloom.session import materialize
 from factorloom.sources import factor_files
 from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
@@ -69,8 +70,8 @@ def live_panel(feed: DataFrame, out: OutputFolder) -> LiveTable:
 def live_labels(feed: DataFrame, out: OutputFolder, target: str = "ret_score") -> LiveTable:
     """``labels``: each security and month with its next value of ``target``, as soon as that is known.
 
-    The target's values are kept in ``observations``. Only securities with rows in the batch are
-    labelled again, and only labels that are new, corrected or withdrawn are written.
+    The target's values are kept in ``observations``. A security with rows in the batch is labelled
+    again from the month before the earliest, and only new, corrected or withdrawn labels are written.
     """
     feed = feed.select("row_id", "security_id", "obs_date", target)
     observed = out.table("observations", panel.observations(feed).schema, KEY)
@@ -80,10 +81,12 @@ def live_labels(feed: DataFrame, out: OutputFolder, target: str = "ret_score") -
         incoming = materialize(panel.clean(batch))
         compared = changes.with_effect(incoming, observed.read(), ["row_id"])
         observed.upsert(changes.news(compared), batch_label)
-        securities = incoming.select("security_id").distinct()
-        history = observed.read().join(securities, "security_id", "left_semi")
-        old = labels.read().join(securities, "security_id", "left_semi")
-        new = materialize(panel.forward_labels(history, [target]).select(*old.columns))
+        since = incoming.groupBy("security_id").agg(F.min("month_end").alias("since"))
+        history = observed.read().join(since, "security_id")
+        just_before = latest_per_key(history.where("month_end < since"), ["security_id"], ["month_end"])
+        affected = history.where("month_end >= since").unionByName(just_before)
+        old = labels.read().join(since, "security_id").where("label_month >= since").drop("since")
+        new = materialize(panel.forward_labels(affected, [target]).select(*old.columns))
         changed, withdrawn = new.join(old, old.columns, "left_anti"), old.join(new, list(KEY), "left_anti")
         labels.upsert(changed, batch_label, removed=withdrawn)
 

@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from factorloom.__main__ import JOBS
 from factorloom.plans import models
+from factorloom.plans.catalog import JOBS
 from tests import made_up
 from tests.support import frame, run_ahead
 
