@@ -5,6 +5,7 @@ The distance between two points is the root mean squared difference over the fea
 
 from __future__ import annotations
 
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
@@ -23,57 +24,58 @@ SCREENING_ULPS = 128
 class Regions(NamedTuple):
     """A k-d tree whose nodes are regions of feature space; children are ``child`` and ``child + 1``.
 
-    A donor that lacks a feature on its way down lives in a region above that split, so that every
-    bound of a region holds for all its donors.
+    A donor goes down until it reaches a leaf or lacks the split feature, and then lives in that node's
+    ``shelter``: the leaf itself, or a region above the split. So every bound of a region holds for all
+    its donors.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
+    shelter: np.ndarray
 
     @classmethod
     def halving(cls, sample: np.ndarray, depth: int) -> Regions:
         """Halve the sample ``depth`` times, each time along its widest well-known feature."""
-        pending, nodes = [(sample, 0)], []
-        while len(nodes) < len(pending):
-            points, level = pending[len(nodes)]
-            pending[len(nodes)] = None
+        pending, nodes = deque([(sample, 0, 0)]), []
+        while pending:
+            points, level, above = pending.popleft()
             known = ~np.isnan(points)
             width = (_centred(points, _centre(points)) ** 2).sum(axis=0) * known.sum(axis=0) ** 2.0
             feature = width.argmax()
             values = np.sort(points[known[:, feature], feature])
             if level == depth or len(values) < 2 or values[0] == values[-1]:
-                nodes.append((LEAF, 0.0, 0))
+                nodes.append((LEAF, 0.0, 0, len(nodes)))
                 continue
             threshold = min(values[(len(values) - 1) // 2], np.nextafter(values[-1], -np.inf))
-            nodes.append((feature, threshold, len(pending)))
+            shelter = len(nodes) if level <= depth - COARSER else above
+            nodes.append((feature, threshold, len(nodes) + 1 + len(pending), shelter))
             sides = points[:, feature] <= threshold, points[:, feature] > threshold
-            pending += [(points[side], level + 1) for side in sides]
+            pending.extend((points[side], level + 1, shelter) for side in sides)
         return cls(*map(np.array, zip(*nodes)))
 
-    def locate(self, points: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """Each point's region, at most its ``depth`` levels down."""
-        rows = np.arange(len(points))
-        node = coarse = np.zeros(len(points), np.int64)
-        undecided = np.zeros(len(points), bool)
-        for level in range(depth.max(initial=0)):
-            value = points[rows, self.feature[node]]
-            splits = (level < depth) & (self.feature[node] != LEAF)
-            undecided |= splits & np.isnan(value)
-            node = np.where(splits & ~undecided, self.child[node] + (value > self.threshold[node]), node)
-            coarse = np.where(level < depth - COARSER, node, coarse)
-        return np.where(undecided, coarse, node)
-
-    def within(self, points: np.ndarray, depth: np.ndarray, radius: np.ndarray):
-        """Every (point, region) such that the region could hold a donor within the point's radius."""
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The region in which each point lives."""
+        node, moving = np.zeros(len(points), np.int64), np.arange(len(points))
+        while len(moving):
+            at = node[moving]
+            value = points[moving, self.feature[at]]
+            goes_on = (self.feature[at] != LEAF) & ~np.isnan(value)
+            moving = moving[goes_on]
+            node[moving] = (self.child[at] + (value > self.threshold[at]))[goes_on]
+        return self.shelter[node]
+
+    def within(self, points: np.ndarray, radius: np.ndarray, gaps: np.ndarray):
+        """Every (point, region, gaps) such that the region could hold a donor within the point's radius.
+
+        ``gaps`` says how far a point lies outside a region along each feature; those of the root go in.
+        """
         allowance = (1 + 1e-9) * radius**2 * (~np.isnan(points)).sum(axis=1)
-        point, node, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(points.shape)
-        found = []
-        for level in range(depth.max(initial=0) + 1):
-            splits = (level < depth[point]) & (self.feature[node] != LEAF)
-            inhabited = ~splits | (level <= np.maximum(depth[point] - COARSER, 0))
-            found.append((point[inhabited], node[inhabited]))
-            parents = np.repeat(np.flatnonzero(splits), 2)
+        point, node, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
+        while len(point):
+            inhabited = self.shelter[node] == node
+            found.append((point[inhabited], node[inhabited], gaps[inhabited]))
+            parents = np.repeat(np.flatnonzero(self.feature[node] != LEAF), 2)
             point, node, gaps = point[parents], node[parents], gaps[parents]
             pair, feature = np.arange(len(point)), self.feature[node]
             is_right = pair % 2

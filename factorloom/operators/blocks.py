@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from factorloom.operators.skew import GROUP_ROWS, broadcast_if_small, group_sizes, join_lookup
 from factorloom.session import block_rows, materialize, shuffle_partitions
 
+SALT = "_salt"
 TASKS_PER_PARTITION = 4
 
 Columns = Mapping[str, Sequence] | None
@@ -45,9 +46,14 @@ def first_value(block: pa.Table, name: str):
     return block[name][0].as_py()
 
 
-def _result_schema(rows: DataFrame, by: Sequence[str], returns: str) -> StructType:
-    keys = [StructField(name, rows.schema[name].dataType) for name in by]
-    return StructType(keys + StructType.fromDDL(returns).fields)
+def in_small_tasks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Group rows whose work is heavy for their bytes, and which Spark would pack into too few tasks."""
+    return rows.repartition(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), *by)
+
+
+def _result_schema(rows: DataFrame, kept: Sequence[str], returns: str) -> StructType:
+    fields = [StructField(name, rows.schema[name].dataType) for name in kept]
+    return StructType(fields + StructType.fromDDL(returns).fields).toNullable()
 
 
 def _result(key: Sequence[pa.Scalar], columns: Columns, schema: pa.Schema) -> pa.Table:
@@ -82,12 +88,13 @@ class GroupPairs:
     right: DataFrame
     by: Sequence[str]
 
-    def split_left(self, identity: Sequence[str], at_most: int | None = None) -> GroupPairs:
+    def split_left(self, identity: Sequence[str], at_most: int | None = None, weight: int = 1) -> GroupPairs:
         """Deal oversized left groups into blocks by ``identity``; each block meets the whole right group.
 
-        ``at_most`` is a known bound on the size of a group. A low one saves counting them.
+        ``at_most`` is a known bound on the size of a group; a low one saves counting them. A row that
+        will turn into ``weight`` rows takes up that much of a block.
         """
-        limit = block_rows(self.left.sparkSession)
+        limit = max(1, block_rows(self.left.sparkSession) // weight)
         if at_most is not None and at_most <= limit:
             return self
         oversized = materialize(group_sizes(self.left, self.by).where(F.col(GROUP_ROWS) > limit))
@@ -95,8 +102,8 @@ class GroupPairs:
             return self
         oversized = broadcast_if_small(oversized)
         left, right = (join_lookup(side, oversized, self.by, "left") for side in (self.left, self.right))
-        salt, n_salts = f"_salt{len(self.by)}", F.coalesce(F.ceil(F.col(GROUP_ROWS) / limit), F.lit(1))
-        left = left.withColumn(salt, F.pmod(F.xxhash64(*identity), n_salts))
+        salt, n_salts = f"{SALT}{len(self.by)}", F.coalesce(F.ceil(F.col(GROUP_ROWS) / limit), F.lit(1))
+        left = left.withColumn(salt, F.pmod(F.xxhash64(*self.by, *identity), n_salts))
         right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return GroupPairs(left.drop(GROUP_ROWS), right.drop(GROUP_ROWS), [*self.by, salt])
 
@@ -105,9 +112,7 @@ class GroupPairs:
         return GroupPairs(swapped.right, swapped.left, swapped.by)
 
     def in_small_tasks(self) -> GroupPairs:
-        """For work that is heavy for its bytes, which Spark would pack into too few and too uneven tasks."""
-        n_tasks = TASKS_PER_PARTITION * shuffle_partitions(self.left.sparkSession)
-        return GroupPairs(*(side.repartition(n_tasks, *self.by) for side in (self.left, self.right)), self.by)
+        return GroupPairs(in_small_tasks(self.left, self.by), in_small_tasks(self.right, self.by), self.by)
 
     def apply(self, compute: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
         """Like ``per_group``, for the keys that have rows on both sides."""
@@ -118,6 +123,24 @@ class GroupPairs:
             columns = compute(left, right) if left.num_rows and right.num_rows else None
             return _result(key, columns, arrow_schema)
 
+        return self._cogrouped(apply, schema)
+
+    def extend_left(self, compute: Callable[[pa.Table, pa.Table], pa.Table | None], adds: str) -> DataFrame:
+        """``compute`` gives rows of a left block with the columns of ``adds`` appended, or None.
+
+        It is also called for left blocks whose right group is empty.
+        """
+        schema = _result_schema(self.left, self.left.columns, adds)
+        arrow_schema = to_arrow_schema(schema)
+
+        def extend(left, right):
+            extended = compute(left, right) if left.num_rows else None
+            return arrow_schema.empty_table() if extended is None else extended.cast(arrow_schema)
+
+        return self._cogrouped(extend, schema)
+
+    def _cogrouped(self, function: Callable, schema: StructType) -> DataFrame:
         # Renaming gives each side columns of its own, even when both derive from one table.
         left, right = (side.toDF(*side.columns).groupBy(*self.by) for side in (self.left, self.right))
-        return left.cogroup(right).applyInArrow(apply, schema)
+        salts = [name for name in self.by if name.startswith(SALT)]
+        return left.cogroup(right).applyInArrow(function, schema).drop(*salts)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.trees import TreeGrower, Trees
 from factorloom.functions.values import name_array, number_array
-from factorloom.operators.blocks import TASKS_PER_PARTITION, GroupPairs, first_value, matrix, per_group
+from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, matrix, per_group
 from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
-from factorloom.session import block_rows, materialize, shuffle_partitions
+from factorloom.session import block_rows, materialize
 
 CELL = (*FOLD, "cell")
 GROVE = (*CELL, "grove")
@@ -163,8 +163,7 @@ def fit_forests(
         return dict(zip(Trees._fields, map(list, zip(*_grow(block, features, settings)))))
 
     cells, trunks = _cells(rows, folds, features)
-    n_tasks = TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    groves = _per_grove(cells, settings.n_groves).repartition(n_tasks, *GROVE)
+    groves = in_small_tasks(_per_grove(cells, settings.n_groves), GROVE)
     trees = per_group(groves, GROVE, grow, TREE_COLUMNS)
     return Forests(trunks, trees.withColumn("features", name_array(features)))
 

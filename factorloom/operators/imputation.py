@@ -1,147 +1,46 @@
-"""Fill missing features from the nearest rows that have them, without joining rows to rows.
-
-Donor rows are partitioned into regions of feature space. Each missing cell becomes a *probe*, which
-first visits its own region. The donors found there give it a radius, and it then visits only the
-regions that reach within that radius. A visit returns at most ``k`` donors, so the search is exact
-while nothing but donors, probes and a few candidates is ever shuffled.
-"""
+"""Fill missing features from the nearest rows that have them."""
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
-from factorloom.functions.neighbours import DonorBlock, Regions
-from factorloom.functions.values import all_known, lottery, name_array, number_array, sum_of
-from factorloom.operators.blocks import GroupPairs, in_order, stacked
+from factorloom.functions.values import all_known, name_array, number_array, sum_of
+from factorloom.operators.donor_search import DonorSearch
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
-from factorloom.session import block_rows, materialize
+from factorloom.session import materialize
 
 # How many donors fill a cell.
 N_DONORS = 2
 # The slack of the approximate search; see ``nearest_donors``.
 APPROXIMATE = 4.0
-# Regions hold about this many donors, until there are 2**MAX_DEPTH of them; larger ones are salted.
-REGION_ROWS = 16384
-MAX_DEPTH = 14
-# Up to this many regions, too few could be skipped to repay the work of finding out which.
-FEW_REGIONS = 16
-# The regions' borders are drawn from a sample of this size. They decide the cost, not the result.
-SAMPLE_PER_REGION = 24
-# Routes worked out at once, were every probe to visit every region.
-ROUTES_AT_ONCE = 2**18
-
-CANDIDATE = "probe binary, distance double, security_id string, month_end date, value double"
-
-
-def _region_of(regions: Regions, point: Column) -> Column:
-    @F.arrow_udf("long")
-    def locate(points: pa.Array, depth: pa.Array) -> pa.Array:
-        return pa.array(regions.locate(stacked(points), depth.to_numpy()))
-
-    return locate(point, "depth")
-
-
-def _routes(probes: DataFrame, regions: Regions, slack: float) -> DataFrame:
-    """Each probe once per region, other than its own, that comes within its radius over ``slack``."""
-    step, position = max(1, ROUTES_AT_ONCE // len(regions.feature)), probes.columns.index("region")
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                radius, home, depth = (part[name].to_numpy() for name in ("radius", "region", "depth"))
-                probe, region = regions.within(stacked(part["point"]), depth, radius / slack)
-                away = region != home[probe]
-                yield part.take(probe[away]).set_column(position, "region", pa.array(region[away]))
-
-    return probes.mapInArrow(route, probes.schema)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """Probes and donors, which meet only within a ``scope``, and the most that any scope has of each."""
-
-    probes: DataFrame
-    donors: DataFrame
-    most_probes: int
-    most_donors: int
-    k: int
-
-    def everywhere(self) -> DataFrame:
-        """The candidates when donors are dealt into a few regions at random and probes visit them all."""
-        n_regions = F.expr("shiftleft(1L, depth)")
-        probes = self.probes.withColumn("region", F.explode(F.sequence(F.lit(0), n_regions - 1)))
-        return self._visit(probes, self.donors.withColumn("region", F.pmod(F.xxhash64(*KEY), n_regions)))
-
-    def nearby(self, regions: Regions, slack: float) -> DataFrame:
-        """The candidates from each probe's own region, and then from those within its reach."""
-        typical = F.zip_with("point", "means", lambda known, mean: F.coalesce(known, mean))
-        probes = materialize(self.probes.withColumn("region", _region_of(regions, typical)).drop("means"))
-        donors = materialize(self.donors.withColumn("region", _region_of(regions, F.col("point"))))
-        at_home = materialize(self._visit(probes, donors))
-        radius = F.coalesce(F.get("donors", self.k - 1)["distance"], "radius")
-        bounded = probes.join(self.best(at_home), "probe", "left").withColumn("radius", radius)
-        return at_home.unionByName(self._visit(_routes(bounded.drop("donors"), regions, slack), donors))
-
-    def best(self, candidates: DataFrame) -> DataFrame:
-        """Per probe, the ``donors`` array of its k best candidates, nearest first."""
-        nearest = top_per_group(candidates, ["probe"], ["distance", *KEY], self.k)
-        donors = F.sort_array(F.collect_list(F.struct("distance", *KEY, "value")))
-        return nearest.groupBy("probe").agg(donors.alias("donors"))
-
-    def _visit(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
-        k = self.k
-
-        def search(visitors: pa.Table, residents: pa.Table):
-            residents = in_order(residents, KEY)
-            points = stacked(residents["point"])
-            wanted, radius = visitors["wanted"].to_numpy(), visitors["radius"].to_numpy()
-            probe, donor, distance = DonorBlock(points, k).nearest(stacked(visitors["point"]), wanted, radius)
-            return {
-                "probe": visitors["probe"].take(probe),
-                "distance": distance,
-                **{name: residents[name].take(donor) for name in KEY},
-                "value": points[donor, wanted[probe]],
-            }
-
-        by = ["scope", "region"]
-        pairs = GroupPairs(probes.select(*by, "probe", "point", "wanted", "radius"), donors, by)
-        pairs = pairs.split_right(KEY, self.most_donors).split_left(["probe"], self.most_probes)
-        if self.most_donors > REGION_ROWS:
-            pairs = pairs.in_small_tasks()
-        return pairs.apply(search, CANDIDATE).drop(*pairs.by)
-
-
-def _scopes(scoped: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Per scope, so at most per calendar month: rows, missing cells, ``depth`` of regions and ``means``."""
-    region_rows = min(REGION_ROWS, block_rows(scoped.sparkSession))
-    scopes = scoped.groupBy("scope").agg(
+
+
+def _census(points: DataFrame, features: Sequence[str]) -> list[Row]:
+    """Rows, missing cells and feature means of each starting region: the whole panel, or one month."""
+    regions = points.groupBy("region").agg(
         F.count("*").alias("n_rows"),
         sum_of(f"count(*) - count(`{name}`)" for name in features).alias("n_cells"),
-        F.expr(f"least({MAX_DEPTH}, ceil(log2(ceil(count(*) / {region_rows})))) as depth"),
-        F.expr(f"array({', '.join(f'avg(`{name}`)' for name in features)}) as means"),
+        F.expr(f"array({', '.join(f'avg(`{name}`)' for name in features)})").alias("means"),
     )
-    return scopes.collect()
+    return regions.collect()
 
 
-def _of_scope(values: dict[int, object], kind: str) -> Column:
-    """Look each row's scope up in a constant map."""
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col("scope").cast("string")]
+def _from_census(census: list[Row], name: str, kind: str) -> Column:
+    """One figure of each row's starting region, looked up in a constant map."""
+    figures = json.dumps({row.region: row[name] for row in census})
+    return F.from_json(F.lit(figures), f"map<string, {kind}>")[F.col("region").cast("string")]
 
 
 def _missing_cells(points: DataFrame) -> DataFrame:
     """One row per null feature, at position ``wanted``. Cells of equal rows share a ``probe`` id."""
     cells = points.select("*", F.posexplode("point").alias("wanted", "value")).where(F.isnull("value"))
-    probe = F.unhex(F.sha1(F.to_json(F.struct("scope", "wanted", "point"))))
+    probe = F.unhex(F.sha1(F.to_json(F.struct("region", "wanted", "point"))))
     return cells.drop("value").withColumn("probe", probe)
 
 
@@ -169,32 +68,26 @@ def nearest_donors(
     more than that factor. The factor is a hard bound on the error; the usual error is far smaller.
     ``rows`` is read several times and should be cheap to read.
     """
-    scoped = rows.withColumn("scope", month_index("month_end") if within_month else F.lit(0))
-    scopes = _scopes(scoped, features)
-    most_donors, most_cells, depth = (
-        max((scope[name] for scope in scopes), default=0) for name in ("n_rows", "n_cells", "depth")
-    )
-    depths = _of_scope({scope.scope: scope.depth for scope in scopes if scope.depth}, "int")
-    means = _of_scope({scope.scope: scope.means for scope in scopes}, "array<double>").alias("means")
-
-    points = scoped.withColumns({"depth": F.zeroifnull(depths), "point": number_array(features)})
-    incomplete = points.where(~all_known(features)).select(*KEY, "scope", "depth", "point", means)
+    region = month_index("month_end") if within_month else F.lit(0)
+    points = rows.withColumns({"region": region.cast("long"), "point": number_array(features)})
+    census = _census(points, features)
+    means = _from_census(census, "means", "array<double>")
+    typical = F.zip_with("point", means, lambda known, mean: F.coalesce(known, mean)).alias("typical")
+    incomplete = points.where(~all_known(features)).select(*KEY, "region", "point", typical)
     cells = materialize(_missing_cells(incomplete))
-    informative = F.array_max("point").isNotNull()
-    probes = top_per_group(cells.where(informative), ["probe"], KEY, 1).drop("rank", *KEY)
-    donors = points.dropna(thresh=1, subset=list(features)).select(*KEY, "scope", "depth", "point")
-    search = _Search(probes.withColumn("radius", F.lit(math.inf)), donors, most_cells, most_donors, k)
-    if 2**depth <= FEW_REGIONS or not most_cells:
-        candidates = search.everywhere()
-    else:
-        share = SAMPLE_PER_REGION * 2**depth / sum(scope.n_rows for scope in scopes)
-        sample = in_order(donors.where(lottery(0, *KEY) < share).toArrow(), KEY)
-        candidates = search.nearby(Regions.halving(stacked(sample["point"]), depth), slack)
-
-    filled = F.coalesce(_weighted_mean(), F.get("means", "wanted"))
-    answered = join_lookup(cells, search.best(candidates), ["probe"], "left")
-    feature = F.get(name_array(features), "wanted")
-    return answered.select(*KEY, feature.alias("feature"), "donors", filled.alias("filled"))
+
+    comparable = cells.where(F.array_max("point").isNotNull())
+    search = DonorSearch(
+        probes=top_per_group(comparable, ["probe"], KEY, 1).drop("rank", *KEY),
+        donors=points.dropna(thresh=1, subset=list(features)).select(*KEY, "region", "point"),
+        most_probes=max((row.n_cells for row in census), default=0),
+        most_donors=max((row.n_rows for row in census), default=0),
+        k=k,
+    )
+    nearest = search.nearest(_from_census(census, "n_rows", "long"), slack)
+    feature = F.get(name_array(features), "wanted").alias("feature")
+    filled = F.coalesce(_weighted_mean(), F.get("typical", "wanted")).alias("filled")
+    return join_lookup(cells, nearest, ["probe"], "left").select(*KEY, feature, "donors", filled)
 
 
 def fill_gaps(rows: DataFrame, cells: DataFrame, features: Sequence[str]) -> DataFrame:

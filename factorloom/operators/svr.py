@@ -183,21 +183,18 @@ def fit_svr(
 
 def score_svr(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``gamma`` and ``prediction`` to rows that name their fold. Folds without a model are left out."""
-    carried = {name: kind for name, kind in rows.dtypes if name not in FOLD}
 
-    def score(block: pa.Table, model: pa.Table):
+    def score(block: pa.Table, model: pa.Table) -> pa.Table | None:
+        if not model.num_rows:
+            return None
         gamma, features = first_value(model, "gamma"), first_value(model, "features")
         landmarks, weights = (model[name][0].values.to_numpy() for name in ("landmarks", "weights"))
         kernel = Kernel(gamma, landmarks.reshape(len(weights) - 1, len(features)))
-        return {
-            **{name: block[name] for name in carried},
-            "gamma": np.full(len(block), gamma),
-            "prediction": kernel.predict(matrix(block, features), weights),
-        }
-
-    columns = carried | {"gamma": "double", "prediction": "double"}
-    returns = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    scored = GroupPairs(rows, models, FOLD).split_left(KEY).apply(score, returns)
+        block = block.append_column("gamma", pa.repeat(gamma, len(block)))
+        return block.append_column("prediction", [kernel.predict(matrix(block, features), weights)])
+
+    pairs = GroupPairs(rows, models, FOLD).split_left(KEY)
+    scored = pairs.extend_left(score, "gamma double, prediction double")
     return scored.selectExpr(*rows.columns, "gamma", "prediction")
 
 

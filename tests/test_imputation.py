@@ -36,9 +36,9 @@ def test_screening_never_loses_a_nearest_donor(points, donors, wanted, k):
 @hypothesis.settings(max_examples=300, deadline=None, database=None)
 @hypothesis.given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
 def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radius):
-    regions = Regions.halving(donors[::2], 8)
-    homes = regions.locate(donors, np.full(len(donors), depth))
-    point, region = regions.within(points, np.full(len(points), depth), np.full(len(points), radius))
+    regions = Regions.halving(donors[::2], depth)
+    homes = regions.locate(donors)
+    point, region, _ = regions.within(points, np.full(len(points), radius), np.zeros(points.shape))
     for row in range(len(points)):
         assert set(homes[brute_force.distances(donors, points[row]) <= radius]) <= set(region[point == row])
 
