@@ -52,8 +52,12 @@ class FactorLayout:
 
     @property
     def numbers(self) -> dict[str, str]:
-        """The header name behind each numeric column of the panel."""
-        return {"ret_score": "RETURN", "ctef": "CTEF"} | {column_name(name): name for name in self.factors}
+        """The header name behind each numeric column of the panel.
+
+        Factors with other names get a prefix, so that one called ``Label`` cannot pass for the label.
+        """
+        columns = [column_name(name if name in STANDARD_FACTORS else f"f_{name}") for name in self.factors]
+        return {"ret_score": "RETURN", "ctef": "CTEF"} | dict(zip(columns, self.factors))
 
     @property
     def panel_schema(self) -> StructType:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.skew import broadcast_if_small, join_lookup
+from factorloom.operators.skew import SUM, OrderedGroups, broadcast_if_small, join_lookup
 from factorloom.session import materialize
 
 
@@ -25,15 +25,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    # One row per split: no more than the file listing that Spark holds to plan the scan.
     splits = lines.groupBy("path", "split").agg(F.min("position").alias("first"), F.count("*").alias("n"))
     up_to_here = F.sum("n").over(Window.partitionBy("path").orderBy("split"))
-    numbered = splits.select(
-        "path",
-        "split",
-        F.dense_rank().over(Window.orderBy("path")).cast("long").alias("file_id"),
-        (up_to_here - F.col("n") - F.col("first") + 1).alias("shift"),
-    )
+    derived = {
+        "folder": F.lit(folder),
+        "starts_file": (up_to_here == F.col("n")).cast("int"),
+        "shift": up_to_here - F.col("n") - F.col("first") + 1,
+    }
+    ordered = OrderedGroups.of(materialize(splits.withColumns(derived)), ["folder"], ["path", "split"])
+    numbered = ordered.running("file_id", SUM, F.col("starts_file")).rows.drop("folder")
     placed = join_lookup(lines, broadcast_if_small(materialize(numbered)), ["path", "split"])
     return placed.selectExpr("file_id", "position + shift as line_no", "line")
 

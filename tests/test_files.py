@@ -68,7 +68,7 @@ def test_text_files_may_name_their_own_factors(spark, tmp_path):
     body = ["AAA,Alpha,1/30/2004,0012345,X1,55,40,", "", "BBB,Beta, Inc.,2/27/2004,B000017,X2,bad,61,0.5"]
     write_text(tmp_path / "factor_lines" / "export.csv", preamble + body)
     rows = ingest.load_factor_files(spark, str(tmp_path))
-    assert rows.columns[-1] == "book_price"
+    assert rows.columns[-1] == "f_book_price"
     assert sorted(rows.collect()) == [
         ("0012345", date(2004, 1, 31), "001234", 1, 6, 55.0, 40.0, None),
         ("B000017", date(2004, 2, 29), "B00001", 1, 8, None, 61.0, 0.5),

@@ -151,6 +151,13 @@ def test_a_perfect_fit_has_no_tests(spark):
     assert inference.residual_diagnostics(rows, fit, names).first()[2:] == (10, *[None] * 7)
 
 
+def test_omnibus_statistic_of_a_published_sample(spark):
+    # The weights of eleven men in Shapiro and Wilk (1965), as residuals from their mean.
+    rows, fold, names = one_fold(spark, [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
+    found = inference.residual_diagnostics(rows, inference.fit_with_intercept(rows, fold, names), names)
+    assert found.first().omnibus == pytest.approx(13.0342631)
+
+
 def test_short_folds_can_be_left_out(spark, awkward_dir):
     rows = models.ModelInputs.read(spark, awkward_dir).rows
     calendar = frame(folds.walk_forward_folds(rows, keep_short=False))
