@@ -29,6 +29,7 @@ def _f_tail(statistic: Column, df_model: Column, df_resid: Column) -> Column:
 
 
 def _reported(p: Column) -> Column:
+    """``p``, or 0 if it is tiny. Passing it through an array has it evaluated once, not twice."""
     return F.transform(F.array(p), lambda value: F.when(value < SMALLEST_P, 0.0).otherwise(value))[0]
 
 
