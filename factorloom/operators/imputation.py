@@ -99,6 +99,8 @@ def fill_gaps(rows: DataFrame, cells: DataFrame, features: Sequence[str]) -> Dat
     return rows.where(complete).unionByName(patched.drop("fills"))
 
 
-def impute(rows: DataFrame, features: Sequence[str], within_month: bool = False) -> DataFrame:
-    """``rows`` with their gaps filled from their exact nearest donors."""
-    return fill_gaps(rows, nearest_donors(rows, features, within_month), features)
+def impute(
+    rows: DataFrame, features: Sequence[str], within_month: bool = False, slack: float = 1.0
+) -> DataFrame:
+    """``rows`` with their gaps filled from their ``nearest_donors``."""
+    return fill_gaps(rows, nearest_donors(rows, features, within_month, slack=slack), features)

@@ -100,10 +100,17 @@ class Study:
     """The study's stages. Each is computed once, when first needed, and stored in ``out``.
 
     ``read`` gives the input of a name: ``factor_lines``, ``return_lines`` or ``bench_rows``.
+    ``impute`` fills the gaps in a panel's features; on a very large panel, give it some slack.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], out: OutputFolder, layout: FactorLayout = STANDARD):
-        self.read, self.out, self.layout = read, out, layout
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        out: OutputFolder,
+        layout: FactorLayout = STANDARD,
+        impute: Callable[[DataFrame, Sequence[str]], DataFrame] = imputation.impute,
+    ):
+        self.read, self.out, self.layout, self.impute = read, out, layout, impute
         self._results, self._locks = {}, {}
 
     @classmethod
@@ -153,7 +160,7 @@ class Study:
             rows = panel.labelled(self.factors(), target).drop(target)
             rows = panel.drop_empty_columns(materialize(rows))
             names = panel.value_columns(rows)
-            return features.normalize(imputation.impute(rows, names), names).drop("norm")
+            return features.normalize(self.impute(rows, names), names).drop("norm")
 
         def prepare() -> PreparedPanel:
             rows = out.write("panel", fill_and_scale)

@@ -2,12 +2,15 @@
 
 import math
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pytest
 
+from factorloom.operators import imputation
 from factorloom.plans import ingest_sql, panels_sql, point_in_time, study
-from factorloom.sources.inputs import PANEL_VALUES
+from factorloom.sources.inputs import PANEL_VALUES, read_input
+from factorloom.sources.tables import OutputFolder
 from tests import brute_force, made_up
 from tests.brute_force import KEY
 from tests.support import Stopped, assert_same_rows, frame, sql, stop_at, stored
@@ -43,6 +46,15 @@ def test_prepare_panel(spark, awkward_dir, prepared, tmp_path):
         assert sorted(chosen.feature) == brute_force.best_features(rows)
 
 
+def test_a_study_can_fill_gaps_another_way(spark, awkward_dir):
+    read, by_month = partial(read_input, spark, awkward_dir), partial(imputation.impute, within_month=True)
+    variant = study.Study(read, OutputFolder.at(spark, None), impute=by_month)
+    rows = brute_force.labelled(sql(ingest_sql.FACTOR_ROWS, awkward_dir), "ctef")
+    names = brute_force.feature_names(rows)
+    expected = brute_force.scaled(brute_force.imputed(rows, names, within_month=True), names)
+    assert_same_rows(variant.prepared("ctef").rows.select(*KEY, *names), expected[KEY + names])
+
+
 def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
     names = brute_force.best_features(prepared["ret_score"])
     train, test = brute_force.split(prepared["ret_score"], date(2002, 12, 31), date(2003, 2, 28))
