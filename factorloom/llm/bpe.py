@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import text_column
+from factorloom.llm.documents import struct_of, text_column
 from factorloom.llm.perfect_hash import PerfectHash, hash_keys
 from factorloom.llm.pieces import PreTokenizer, piecewise_encoder, read_vocabulary
 from factorloom.llm.ragged import Ragged
 
 DECODED_AT_ONCE = 512
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class RankVocabulary:
@@ -34,7 +35,8 @@ class RankVocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        # One entry past the last rank stands for every unknown id.
+        self._tokens = pa.array([by_rank.get(rank, REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.binary())
         keys = hash_keys(ranks)
         self._hash = PerfectHash.build(keys)
         self._rank_in_slot = np.empty(len(ranks), np.int32)
@@ -49,7 +51,7 @@ class RankVocabulary:
     def whole_ranks(self, words: list[bytes]) -> np.ndarray:
         """The rank of each word that is a token, and -1 for the others."""
         ranks = self._rank_in_slot[self._hash.slots(hash_keys(words))]
-        is_token = pc.equal(self.tokens.take(ranks), pa.array(words, pa.binary()))
+        is_token = pc.equal(self._tokens.take(ranks), pa.array(words, pa.binary()))
         return np.where(is_token.to_numpy(zero_copy_only=False), ranks, -1)
 
     def merged_ranks(self, word: bytes) -> list[int]:
@@ -88,6 +90,11 @@ class RankVocabulary:
             encoded.append(array("i", ids).tobytes())
         return encoded
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.BinaryArray:
+        unknown = len(self._tokens) - 1
+        ids = Ragged.from_lists(lists, null=unknown)
+        return ids.with_values(np.minimum(ids.values.view(np.uint32), unknown)).expanded(self._tokens).to_binary()
+
 
 def encode(docs: DataFrame, vocabulary: RankVocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text: none for a null or empty one.
@@ -105,15 +112,30 @@ def decode(docs: DataFrame, vocabulary: RankVocabulary) -> DataFrame:
     They are bytes, not text, because a list may end inside a character. An id that is null or not in
     the vocabulary gives U+FFFD, the replacement character. An existing ``decoded`` is replaced.
     """
-    replacement = "\N{REPLACEMENT CHARACTER}".encode()
-    tokens = pa.concat_arrays([vocabulary.tokens.fill_null(replacement), pa.array([replacement])])
-    unknown = len(tokens) - 1
 
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for start in range(0, len(lists), DECODED_AT_ONCE):
-                ids = Ragged.from_lists(lists[start : start + DECODED_AT_ONCE], null=unknown)
-                known = np.minimum(ids.values.view(np.uint32), unknown)
-                yield ids.with_values(known).expanded(tokens).to_binary()
+                yield vocabulary.decode_lists(lists[start : start + DECODED_AT_ONCE])
 
     return docs.withColumn("decoded", F.arrow_udf(token_bytes, "binary")(F.col("token_ids").cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, vocabulary: RankVocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two.
+
+    With ``packed``, ``token_ids`` holds the bytes of the ids as little-endian unsigned 32-bit integers.
+    """
+
+    def prepare():
+        encode_texts = piecewise_encoder(vocabulary.encode_pieces)
+
+        def there_and_back(texts):
+            lists = encode_texts(texts)
+            ids = Ragged.from_lists(lists).to_binary() if packed else lists
+            return struct_of(token_ids=ids, decoded=vocabulary.decode_lists(lists))
+
+        return there_and_back
+
+    both = text_column(prepare, f"token_ids {'binary' if packed else 'array<int>'}, decoded binary")
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})

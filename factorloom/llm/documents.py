@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from factorloom.llm.ragged import bounds_of
 from factorloom.operators.skew import broadcast_if_small, join_lookup
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 BLOCK_DOCUMENTS = 2**13
 NO_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"

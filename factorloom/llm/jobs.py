@@ -6,9 +6,7 @@ output is bulky, such as texts or token ids, the report holds a digest of it.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
-from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +24,13 @@ from factorloom.sources.tables import OutputFolder
 
 STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 TOXIC_FROM = 0.7
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open an input. A session that has not chosen a size for Arrow batches gets one that suits long texts."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -36,14 +38,10 @@ def _is_in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def _ids_digest(digest: Callable, returns: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, bounds = Ragged.from_lists(lists)
-        return pa.array([digest(ids[start:end].astype("<u4")) for start, end in zip(bounds, bounds[1:])])
-
-    return F.arrow_udf(digests, returns)("token_ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, bounds = Ragged.from_lists(lists)
+    return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(bounds, bounds[1:])], pa.int64())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +65,11 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of byte-level BPE tokens, with digests of their ids and of the bytes they decode to."""
     vocabulary = bpe.RankVocabulary.load("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -80,7 +78,7 @@ def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the tokenized corpus as the ORC store ``tokens``, and report what the files hold of each document."""
     path = f"{OutputFolder.at(spark, out_dir).path}/tokens"
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, "word_bpe_49k.json", end_id=1)
-    checksum = _ids_digest(zlib.crc32, "long").alias("ids_crc32")
+    checksum = F.arrow_udf(_checksums, "long")("token_ids").alias("ids_crc32")
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 

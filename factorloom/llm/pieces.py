@@ -18,7 +18,7 @@ from factorloom.llm.words import python_values
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last two UTF-8 bytes of every white space character beyond ASCII; the last of them is U+3000.
 WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:], "big") for c in range(128, 0x3001) if chr(c).isspace()]
-MEMO_BYTES = 160 * 2**20
+MEMO_BYTES = 96 * 2**20
 MEMO_ENTRY_BYTES = 120
 
 

@@ -149,7 +149,7 @@ def measure_quality(
     pieces, merges = read_vocabulary(piece_model, folder), MergeTable.load(byte_model, folder)
     fields = [f"{name} long" for name in COUNTS] + ["script string", "entropy double"]
     fields += [f"{name} double" for name in BANDS]
-    measures = text_column(lambda: _Meter(pieces, merges), ", ".join(fields), max_bytes=2**21)
+    measures = text_column(lambda: _Meter(pieces, merges), ", ".join(fields))
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     measured = docs.select("doc_id", lang.alias("group"), measures.alias("measures"))
     measured = measured.select("doc_id", F.coalesce("group", "measures.script").alias("group"), "measures.*")

@@ -108,7 +108,7 @@ def _cue_documents(labelled: DataFrame) -> DataFrame:
                 in_toxic = np.searchsorted(cues, held.values[toxic[held.owners()] == 1])
                 yield {"cue": cues, "n_documents": n_documents, "n_toxic": np.bincount(in_toxic, minlength=len(cues))}
 
-    counted = scan_texts(labelled, ["toxic"], count, "cue long, n_documents long, n_toxic long", 2 * BLOCK_BYTES)
+    counted = scan_texts(labelled, ["toxic"], count, "cue long, n_documents long, n_toxic long")
     return counted.groupBy("cue").agg(*[F.sum(name).alias(name) for name in ("n_documents", "n_toxic")])
 
 
@@ -176,7 +176,7 @@ def spans_from_labels(
 
     marked, is_toxic = text_column(lambda: mark, SPANS, BLOCK_BYTES), F.col("toxic") == 1
     spans = {"spans": F.when(is_toxic, marked), "lookalikes": F.when(~is_toxic, marked)}
-    return labelled.withColumns(spans).drop("toxic")
+    return materialize(labelled.withColumns(spans).drop("toxic"))
 
 
 def _training_windows(annotated: DataFrame, limit: int) -> pa.Table:

@@ -63,8 +63,8 @@ def test_another_rank_file_is_encoded_as_by_the_library(jumbled_texts):
     assert ids.to_pylist() == list(map(brute_force.rank_encoder(name).encode_ordinary, jumbled_texts))
 
 
-def test_the_first_tier_answers_exactly_the_whole_tokens(vocabulary):
-    tokens = vocabulary.tokens.to_pylist()
+def test_the_first_tier_answers_exactly_the_whole_tokens(vocabulary, rank_encoder):
+    tokens = rank_encoder.decode_tokens_bytes(range(rank_encoder.n_vocab))
     assert vocabulary.whole_ranks(tokens).tolist() == list(range(len(tokens)))
     assert set(vocabulary.whole_ranks([token + b"\xff\xfe" for token in tokens])) == {-1}
 
