@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's byte-level BPE ids, none for a null text, and whether they decode to its text again."""
-    vocabulary = bpe.RankVocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, bpe.RankVocabulary.load())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     is_lossless = (F.col("decoded") == whole_text().cast("binary")).alias("is_lossless")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", is_lossless)
