@@ -108,10 +108,12 @@ def _shared_signatures(docs: DataFrame, width: int, scheme: PartEnum, workload:
     # A common signature has its anchor already, so its rows are spread by their holders instead.
     held = _signatures(docs, width, scheme).join(common, "signature", "left")
     is_common = F.col("n_sampled").isNotNull()
-    holders = Window.partitionBy("signature", F.when(is_common, F.col("key")))
-    held = held.withColumns({"first": F.min("key").over(holders), "last": F.max("key").over(holders)})
-    n_holders = F.coalesce(F.col("n_sampled") / workload.sampled, F.count("*").over(holders))
-    shared = held.withColumn("n_holders", n_holders).where(is_common | (F.col("first") != F.col("last")))
+    holders = Window.partitionBy("signature", "salt")
+    tallies = {"first": F.min("key"), "last": F.max("key"), "n_holders": F.count("*")}
+    held = held.withColumn("salt", F.when(is_common, F.col("key")))
+    held = held.withColumns({name: tally.over(holders) for name, tally in tallies.items()})
+    shared = held.where(is_common | (F.col("first") != F.col("last")))
+    shared = shared.withColumn("n_holders", F.coalesce(F.col("n_sampled") / workload.sampled, "n_holders"))
     return shared.withColumn("anchor", F.coalesce("anchor", "first"))
 
 
