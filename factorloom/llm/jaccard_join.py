@@ -13,7 +13,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from factorloom.llm.documents import row_key, scan_texts, struct_of, text_column
 from factorloom.llm.links import distinct_nodes, shared_counts, verified_links, with_links
 from factorloom.llm.partenum import PartEnum
 from factorloom.llm.ragged import Ragged, scramble
-from factorloom.llm.words import python_values, split_words, window_hashes
+from factorloom.llm.words import hash_words, window_hashes
 from factorloom.operators.skew import top_per_group
 from factorloom.session import materialize
 
@@ -64,11 +63,10 @@ class Jaccard:
 
 def shingle_sets(texts: pa.StringArray, width: int) -> Ragged:
     """Each text's distinct shingles of ``width`` words, with A to Z in lower case; fewer words make one."""
-    distinct, words = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(distinct.view(pa.binary()))), np.uint64)
-    shingles, counts = window_hashes(words.with_values(hashes[words.values]), width)
-    counts[words.bounds[:-1][words.lengths > 0]] = True
-    return shingles.where(counts).tallied()[0]
+    words = hash_words(pc.ascii_lower(texts))
+    windows, is_shingle = window_hashes(words, width)
+    is_shingle[words.bounds[:-1][words.lengths > 0]] = True
+    return windows.where(is_shingle).tallied()[0]
 
 
 def _set_keys(sets: Ragged) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
 from factorloom.llm.ragged import Ragged
-from factorloom.llm.words import python_values
+from factorloom.llm.words import is_ascii_space, python_values
 
 # The pre-token pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +37,7 @@ def cut_pieces(texts: pa.StringArray) -> tuple[list[str], Ragged]:
     ``SPLIT_PATTERN`` always ends a match there, and matches the same on either side.
     """
     data, bounds = Ragged.from_bytes(texts)
-    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    is_space = is_ascii_space(data)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_stop = (data == ord(".")) | (data == ord(","))
     starts = np.zeros(len(data) + 1, bool)

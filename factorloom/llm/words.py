@@ -7,9 +7,17 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from factorloom.llm.ragged import GOLDEN, Ragged, bounds_of, scramble
 
+# Entry n keeps the first n bytes of a little-endian 64-bit integer.
+FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
+
+def is_ascii_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+
 
 def python_values(strings: pa.Array) -> list:
     """As ``to_pylist``, several times as fast."""
@@ -25,6 +33,21 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
     return coded.dictionary, words if blank < 0 else words.where(words.values != blank)
 
 
+def hash_words(texts: pa.StringArray) -> Ragged:
+    """A 64-bit hash of each of the same words. One of up to 16 bytes is read as two integers and mixed."""
+    data, bounds = Ragged.from_bytes(texts)
+    in_word = np.pad(~is_ascii_space(data), 1)
+    is_edge = in_word[1:] != in_word[:-1]
+    is_edge[bounds] = True
+    starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
+    sizes, from_each_byte = ends - starts, np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=[1])
+    head, tail = (from_each_byte[starts + skip] & FIRST_BYTES.take(sizes - skip, mode="clip") for skip in (0, 8))
+    hashes = scramble(scramble(head) + tail + sizes.view(np.uint64) * GOLDEN)
+    long_words = zip(starts[sizes > 16].tolist(), ends[sizes > 16].tolist())
+    hashes[sizes > 16] = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in long_words), np.uint64)
+    return Ragged(hashes, np.searchsorted(starts, bounds))
+
+
 def window_hashes(words: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
     """Hash the ``width`` words from each word on, and say which windows the text's end leaves complete."""
     n_words = len(words.values)

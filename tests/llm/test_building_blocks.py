@@ -15,7 +15,7 @@ from factorloom.llm.partenum import PartEnum
 from factorloom.llm.perfect_hash import PerfectHash, hash_keys
 from factorloom.llm.pieces import Memo
 from factorloom.llm.ragged import Ragged, bounds_of, scramble
-from factorloom.llm.words import split_words
+from factorloom.llm.words import hash_words, split_words
 from tests.llm import brute_force
 
 relaxed = settings(deadline=None, max_examples=60)
@@ -43,6 +43,14 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert words.with_values(distinct.take(words.values)).to_lists().to_pylist() == list(map(brute_force.words, texts))
 
 
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    stems = ["a" * length for length in range(20)]
+    texts = ["", "end", "start ", "\n", *(f"{stem} {stem}b\t{stem}\x00 b{stem} {stem}é" for stem in stems), "end"]
+    hashes, words = hash_words(pa.array(texts)), list(map(brute_force.words, texts))
+    assert hashes.lengths.tolist() == list(map(len, words))
+    assert len(set(hashes.values)) == len(set(sum(words, []))) == len(set(zip(hashes.values, sum(words, []))))
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 65, 20_000])
 def test_the_perfect_hash_is_minimal_and_small(n_keys):
     keys = hash_keys(str(number).encode() for number in range(n_keys))
