@@ -78,7 +78,8 @@ def decile_returns(
 def forecast_ic(ranked: DataFrame, returns: DataFrame, by: Sequence[str], return_lag: int = 1) -> DataFrame:
     """Per owner and month, the correlation of forecast percentiles with the returns that followed."""
     earned = holdings.with_return_totals(ranked.where(F.isnotnull("percentile")), returns, return_lag)
-    pairs = earned.where("n_returns > 0").withColumn("ret", F.try_divide("total", "n_returns"))
+    # The mean of equal returns could differ from them by rounding, and so pass for variation.
+    pairs = earned.where("n_returns > 0").withColumn("ret", F.coalesce("same_ret", F.try_divide("total", "n_returns")))
     spread = F.stddev_pop("percentile") * F.stddev_pop("ret")
     correlation = F.try_divide(F.covar_pop("percentile", "ret"), spread)
     defined = (F.count("*") >= 3) & _varies("percentile") & _varies("ret") & (spread > 0)

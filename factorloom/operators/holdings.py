@@ -58,11 +58,15 @@ def attach_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
 def with_return_totals(holdings: DataFrame, returns: DataFrame, return_lag: Column | int = 0) -> DataFrame:
     """Add what each holding earns ``return_lag`` months on, or nulls if it has no return row.
 
-    ``n_rows`` counts the return rows, ``n_returns`` those with a value, and ``total`` sums these.
-    Returns are aggregated first, so repeated ones never multiply the holdings.
+    ``n_rows`` counts the return rows, ``n_returns`` those with a value, ``total`` sums these, and
+    ``same_ret`` is their value if all are equal. Returns are aggregated first, so repeated ones never
+    multiply the holdings.
     """
     totals = returns.groupBy("asset_id", F.col("month_end").alias("return_month")).agg(
-        F.count("*").alias("n_rows"), F.count("ret").alias("n_returns"), F.sum("ret").alias("total")
+        F.count("*").alias("n_rows"),
+        F.count("ret").alias("n_returns"),
+        F.sum("ret").alias("total"),
+        F.when(F.min("ret") == F.max("ret"), F.min("ret")).alias("same_ret"),
     )
     due = holdings.withColumn("return_month", shift_months("month_end", return_lag))
     return join_lookup(due, totals, ["asset_id", "return_month"], "left").drop("return_month")

@@ -85,6 +85,6 @@ SELECT strategy_id, month_end, count(*) AS n,
     CASE WHEN count(*) >= 3 AND min(percentile) < max(percentile) AND min(ret) < max(ret)
         THEN corr(percentile, ret) END AS forecast_ic
 FROM ({SCORE_PERCENTILES})
-JOIN (SELECT asset_id, month_end, avg(ret) AS ret FROM ({NEXT_RETURNS}) GROUP BY ALL)
-    USING (asset_id, month_end)
+JOIN (SELECT asset_id, month_end, if(min(ret) = max(ret), min(ret), avg(ret)) AS ret
+    FROM ({NEXT_RETURNS}) GROUP BY ALL) USING (asset_id, month_end)
 WHERE percentile IS NOT NULL AND ret IS NOT NULL GROUP BY ALL"""

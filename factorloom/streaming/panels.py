@@ -21,8 +21,9 @@ LABEL_COLUMNS = "security_id string, month_end date, label double, label_month d
 def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout = STANDARD) -> LiveTable:
     """``factors``: the typed panel of the factor file lines so far. Also ``rejected_factor_lines``.
 
-    Lines that overtake their file's header wait in ``waiting_lines`` until it is in ``headers``.
-    That table is written last, so a batch that stops half-way finds the same lines waiting again.
+    Lines that overtake their file's header wait in ``waiting_lines`` until it is in ``headers``, unless
+    they are too short for any header. That table is written last, so a batch that stops half-way finds the
+    same lines waiting again.
     """
     factors, rejected = out.table("factors", layout.panel_schema, KEY), out.table("rejected_factor_lines")
     headers, waiting = out.table("headers", lines.schema), out.table("waiting_lines", lines.schema)
@@ -34,10 +35,11 @@ def live_factor_files(lines: DataFrame, out: OutputFolder, layout: FactorLayout
         known = factor_files.headers(headers.read(), layout)
         body = factor_files.body_lines(batch).unionByName(waiting.read())
         parsed = materialize(factor_files.parse_lines(body, known, layout))
-        rejected.append(factor_files.rejected_lines(parsed.where("has_header")), label)
+        can_be_judged = F.col("has_header") | (F.col("reason") == "short")
+        rejected.append(factor_files.rejected_lines(parsed.where(can_be_judged)), label)
         incoming = materialize(factor_files.typed_panel(parsed, layout))
         factors.upsert(changes.news(changes.with_effect(incoming, factors.read(), DELIVERY_ORDER)), label)
-        waiting.write(parsed.where("not has_header").select(*lines.columns), label)
+        waiting.write(parsed.where(~can_be_judged).select(*lines.columns), label)
 
     return LiveTable.fed_by(lines, factors, apply)
 

@@ -25,10 +25,11 @@ STREAMS = {
     streams.stream_score_errors: ("model_scores", "score_errors"),
 }
 UNLOADED_LINES = f"({ingest_sql.FACTOR_LINE_FATES}) WHERE problem != 'skipped'"
+CAN_BE_JUDGED = "(names IS NOT NULL OR problem = 'short')"
 SET_ASIDE = {
     streams.stream_factor_files: {
-        "rejected_factor_lines": f"file_id, line_no, fate reason FROM {UNLOADED_LINES} AND names IS NOT NULL",
-        "waiting_lines": f"file_id, line_no, line FROM {UNLOADED_LINES} AND names IS NULL",
+        "rejected_factor_lines": f"file_id, line_no, fate reason FROM {UNLOADED_LINES} AND {CAN_BE_JUDGED}",
+        "waiting_lines": f"file_id, line_no, line FROM {UNLOADED_LINES} AND NOT {CAN_BE_JUDGED}",
     },
     streams.stream_panel_upsert: {
         "rejected_rows": f"row_id, problem FROM ({panels_sql.KEY_VIOLATIONS}) WHERE winner_row_id IS NULL",
