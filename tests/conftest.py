@@ -24,14 +24,20 @@ def spark():
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
