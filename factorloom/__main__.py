@@ -4,13 +4,36 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date
 
 from factorloom.plans.catalog import JOBS
 from factorloom.session import build_session
 from factorloom.sources.tables import OutputFolder
 
 
+def _default_settings(job: Callable):
+    parameter = inspect.signature(job).parameters.get("settings")
+    return parameter and parameter.default
+
+
+def _add_settings(parser: argparse.ArgumentParser, defaults) -> None:
+    kinds = {tuple: {"nargs": "+"}, date: {"type": date.fromisoformat}, int: {"type": int}, str: {}}
+    for setting in fields(defaults):
+        default, choices = getattr(defaults, setting.name), setting.metadata["choices"]
+        shown = " ".join(default) if isinstance(default, tuple) else default
+        meaning = f"{setting.metadata['meaning']} (default: {shown})"
+        option = f"--{setting.name.replace('_', '-')}"
+        parser.add_argument(option, choices=choices, help=meaning, **kinds[type(default)])
+
+
+def _chosen_settings(defaults, options: argparse.Namespace):
+    given = {setting.name: getattr(options, setting.name) for setting in fields(defaults)}
+    given = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables or vendor files")
@@ -21,17 +44,25 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job).replace("``", "")
         headline = purpose.splitlines()[0].replace("%", "%%")
-        jobs.add_parser(name, parents=[shared], description=purpose, help=headline)
+        options = jobs.add_parser(name, parents=[shared], description=purpose, help=headline)
+        if defaults := _default_settings(job):
+            _add_settings(options, defaults)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store the rows that it returns as the table ``result``, and show the first of them."""
-    options = _parser().parse_args(argv)
-    spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
+    parser = _parser()
+    options = parser.parse_args(argv)
     job = JOBS[options.job]
-    destination = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    OutputFolder.at(spark, options.out).write("result", job(spark, options.data, **destination)).show()
+    arguments = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
+    if defaults := _default_settings(job):
+        try:
+            arguments["settings"] = _chosen_settings(defaults, options)
+        except ValueError as error:
+            parser.error(str(error))
+    spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
+    OutputFolder.at(spark, options.out).write("result", job(spark, options.data, **arguments)).show()
 
 
 if __name__ == "__main__":

@@ -2,25 +2,52 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ways a day is written in vendor files: yyyy-MM-dd, M/d/yyyy and yyyyMMdd. There is no year 0.
-ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-US_DAY = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
-COMPACT_DAY = r"^(?!0000)(\d{4})(\d\d)(\d\d)\z"
+# The ways a day is usually written in factor and return files.
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+# What each field of a format matches. There is no year 0.
+FIELDS = {
+    "yyyy": r"(?!0000)(?<y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+    "d": r"(?<d>\d\d?)",
+}
+
+
+def day_pattern(date_format: str) -> str:
+    """The regular expression for a format made of one year, month and day field, and any punctuation."""
+    parts = re.findall(r"y+|M+|d+|.", date_format, re.DOTALL)
+    fields = [part for part in parts if part.isalnum()]
+    if not set(fields) <= set(FIELDS) or sorted(part[0] for part in fields) != sorted("yMd"):
+        raise ValueError(f"A date format needs yyyy, M or MM, and d or dd, once each: {date_format!r}")
+    return "^" + "".join(FIELDS.get(part, "\\" + part) for part in parts) + r"\z"
+
+
+def _parse_as(text: Column, date_format: str) -> Column:
+    pattern = day_pattern(date_format)
+    dashed = text if date_format == "yyyy-MM-dd" else F.regexp_replace(text, pattern, "${y}-${M}-${d}")
+    return F.when(text.rlike(pattern), dashed).try_cast("date")
+
+
+def parse_day(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day under the first of ``formats`` that makes the whole text a real one; otherwise null."""
+    return F.coalesce(*[_parse_as(text, date_format) for date_format in formats])
 
 
-def parse_day(text: Column) -> Column:
-    """A real day written ``yyyy-MM-dd`` or ``M/d/yyyy``; anything else is null."""
-    reordered = F.regexp_replace(text, US_DAY, "$3-$1-$2")
-    return F.when(text.rlike(ISO_DAY), text).when(text.rlike(US_DAY), reordered).try_cast("date")
+def format_of(text: Column, formats: Sequence[str]) -> Column:
+    """The format by which ``parse_day`` reads the text, or null."""
+    return F.coalesce(*[F.when(_parse_as(text, date_format).isNotNull(), date_format) for date_format in formats])
 
 
 def parse_compact_day(text: Column) -> Column:
     """A real day written as exactly eight digits, ``yyyyMMdd``; anything else is null."""
-    dashed = F.regexp_replace(text, COMPACT_DAY, "$1-$2-$3")
-    return F.when(text.rlike(COMPACT_DAY), dashed).try_cast("date")
+    return _parse_as(text, "yyyyMMdd")
 
 
 def shift_months(day: Column | str, months: Column | int) -> Column:

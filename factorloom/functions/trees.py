@@ -1,139 +1,147 @@
-"""Regression trees as flat arrays, grown inside a task from one bounded block of rows.
+"""Regression trees on binned features and whole-number labels, as flat arrays.
 
-Several trees grow together, a level at a time, so that every step is an array operation. A *sample*
-is a row as drawn for one tree, numbered ``tree * n_rows + row``.
+Sums of whole numbers are exact in any order. So ``best_splits`` chooses the same split from a node's
+samples as from their histogram, and a tree does not depend on where each of its nodes is grown.
+
+A node's id is its tree's number times 2**32 plus its place in the tree: 1 for the root, and ``2p`` and
+``2p + 1`` below place ``p``.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
-LEFT, RIGHT, FINISHED = np.int8([0, 1, 2])
-# Weights and residuals are summed as fixed-point shares of their node, this many steps to the whole.
-WHOLE = 2.0**29
+PLACE = 2**32 - 1
+MAX_DEPTH = 30
+# While a task grows trees, a sample is one integer: its node, then bin, weight and label in these bits.
+BIN_BITS, WEIGHT_BITS, LABEL_BITS = 8, 4, 28
+TOP_LABEL = 2**LABEL_BITS - 1
+# The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on.
+POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(2**WEIGHT_BITS - 1)])
+# The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Trees(NamedTuple):
-    """One or more trees, roots first. A node's children are ``child`` and ``child + 1``.
+def uniform(numbers: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) that is fixed by each integer."""
+    mixed = numbers.astype(np.uint64)
+    for _ in range(3):
+        mixed = (mixed ^ mixed >> 32) * MULTIPLIER
+    return (mixed >> 11) / 2.0**53
 
-    An inner node sends a point left when ``point[feature] <= value``. A leaf has feature ``LEAF``
-    and keeps its prediction in ``value``.
-    """
 
-    n_trees: int
-    feature: np.ndarray
-    value: np.ndarray
-    child: np.ndarray
+def roots(n_trees: int) -> np.ndarray:
+    return np.arange(n_trees) << 32 | 1
 
-    def predict(self, points: np.ndarray) -> np.ndarray:
-        """One row of predictions per tree."""
-        node = np.repeat(np.arange(self.n_trees), len(points))
-        moving = np.flatnonzero(self.feature[node] != LEAF)
-        while len(moving):
-            at = node[moving]
-            at = self.child[at] + (points[moving % len(points), self.feature[at]] > self.value[at])
-            node[moving] = at
-            moving = moving[self.feature[at] != LEAF]
-        return self.value[node].reshape(self.n_trees, len(points))
 
+def children(nodes: np.ndarray, goes_right) -> np.ndarray:
+    return nodes + (nodes & PLACE) + goes_right
 
-def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """``values.flat[positions]`` for positions known to be valid, at twice the speed."""
-    return values.take(positions, mode="clip")
 
+def draws(tickets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """How often the bootstrap of a node's tree draws the row with a ticket, which is a hash of its key."""
+    return np.searchsorted(POISSON, uniform(tickets ^ nodes >> 32))
 
-def _summarize(weights: np.ndarray, labels: np.ndarray, sizes: np.ndarray):
-    """Each node's mean, whether its labels differ, and each sample's term for ``_best_cuts``.
 
-    A term holds the weighted residual in its high half and the weight in its low half, so that one
-    running sum gives both, exactly, and equal splits on different features score equally.
-    """
-    starts = np.cumsum(sizes) - sizes
-    node = np.repeat(np.arange(len(sizes)), sizes)
-    origin = labels[starts]
-    offsets = labels - _at(origin, node)
-    shares = weights / _at(np.add.reduceat(weights, starts), node)
-    means = np.add.reduceat(shares * offsets, starts)
-    residuals = shares * (offsets - _at(means, node))
-    spread = np.add.reduceat(np.abs(residuals), starts)
-    residuals /= _at(np.where(spread > 0, spread, 1), node)
-    terms = ((residuals * WHOLE).astype(np.int64) << 32) + (shares * WHOLE + 1).astype(np.int64)
-    return origin + means, spread > 0, terms
-
-
-def _best_cuts(terms: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, rng: np.random.Generator):
-    """Per node, the feature and last left position of the split that removes most squared error.
-
-    ``terms`` and ``ranks`` have one row per feature, sorted by node and then by that feature. Equally
-    good features are chosen between at random; a node whose points are all equal gets ``LEAF``.
+class Splits(NamedTuple):
+    """A node sends a point left if its bin of ``feature`` is at most ``value``; a ``LEAF`` predicts that."""
+
+    feature: np.ndarray
+    value: np.ndarray
+    left_weight: np.ndarray
+    weight: np.ndarray
+
+
+def best_splits(nodes, sizes, bins, weights, totals, max_depth: int) -> Splits:
+    """For each node, the split that removes most squared error, or its mean label if none removes any.
+
+    ``bins``, ``weights`` and ``totals`` (of weighted labels) have one row per feature, with ``sizes`` entries
+    of each node in the order of their bins; the last two are overwritten. Of equal splits, the first feature
+    after one drawn for the node wins, and then the lowest bin.
     """
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    totals = np.add.reduceat(terms[0], starts)
-    terms[:, starts[1:]] -= totals[:-1]
-    np.cumsum(terms, axis=1, out=terms)
-
-    left = terms.astype(np.int32)
-    whole = np.repeat(totals.astype(np.int32), sizes)
-    whole[ends - 1] = 0
-    gain = np.square(terms.astype(np.float32))
-    gain /= left.astype(np.float32) * (whole - left).astype(np.float32)
-    gain[:, :-1] *= ranks[:, :-1] != ranks[:, 1:]
-
-    by_position = gain.max(axis=0)
-    best = np.maximum.reduceat(by_position, starts)
-    winners = np.flatnonzero(by_position == np.repeat(best, sizes))
-    cut = winners[np.searchsorted(winners, starts)]
-    tickets = (gain[:, cut] == best) * rng.integers(1, 2**16, (len(terms), len(cut)), np.uint16)
-    return np.where(best > 0, tickets.argmax(axis=0), LEAF), cut
-
-
-class TreeGrower:
-    """Grows trees on one block of rows, which it sorts once for all of them."""
-
-    def __init__(self, points: np.ndarray, labels: np.ndarray):
-        self.points, self.labels = points, labels
-        self.by_value = np.argsort(points.T, axis=1, kind="stable")
-        ascending = np.take_along_axis(points.T, self.by_value, axis=1)
-        self.ranks = np.cumsum(np.diff(ascending, prepend=-np.inf) > 0, axis=1, dtype=np.int32)
-
-    def grow(self, draws: np.ndarray, max_depth: int, rng: np.random.Generator) -> Trees:
-        """One tree per row of ``draws``, which says how often each row of the block was drawn for it."""
-        n_trees, n_rows = draws.shape
-        n_features = len(self.ranks)
-        weights, labels = draws.ravel().astype(float), np.tile(self.labels, n_trees)
-        order = np.hstack([self.by_value + tree * n_rows for tree in range(n_trees)])
-        ranks = np.tile(self.ranks, n_trees)
-        fates, terms = np.full(len(weights), FINISHED), np.zeros(len(weights), np.int64)
-
-        samples, sizes, sides = np.flatnonzero(weights), np.count_nonzero(draws, axis=1), LEFT
-        divisible, levels, n_nodes = True, [], 0
-        while True:
-            value, mixed, terms[samples] = _summarize(_at(weights, samples), _at(labels, samples), sizes)
-            feature, child = np.full(len(sizes), LEAF, np.int16), np.zeros(len(sizes), np.int32)
-            levels.append((feature, value, child))
-            n_nodes += len(sizes)
-            sides = np.where(mixed & divisible, sides, FINISHED)
-            nodes = np.concatenate([np.flatnonzero(sides == side) for side in (LEFT, RIGHT)])
-            if not len(nodes) or not n_features or len(levels) > max_depth:
-                return Trees(n_trees, *map(np.concatenate, zip(*levels)))
-
-            # Taking all left children, then all right ones, keeps each node sorted by each feature.
-            fates[samples] = np.repeat(sides, sizes)
-            going = _at(fates, order)
-            kept = np.hstack([np.flatnonzero(going == s).reshape(n_features, -1) for s in (LEFT, RIGHT)])
-            order, ranks, sizes = _at(order, kept), _at(ranks, kept), sizes[nodes]
-
-            chosen, cut = _best_cuts(_at(terms, order), ranks, sizes, rng)
-            low, high = (self.points[order[chosen, at] % n_rows, chosen] for at in (cut, cut + 1))
-            threshold = np.minimum((low + high) / 2, np.nextafter(high, low))
-            value[nodes] = np.where(chosen == LEAF, value[nodes], threshold)
-            feature[nodes], child[nodes] = chosen, n_nodes + 2 * np.arange(len(nodes))
-
-            ends = np.cumsum(sizes)
-            samples = _at(order, np.repeat(chosen % n_features * ends[-1], sizes) + np.arange(ends[-1]))
-            sizes = np.column_stack([cut + 1 - (ends - sizes), ends - cut - 1]).ravel()
-            sides, divisible = np.tile([LEFT, RIGHT], len(nodes)), np.repeat(chosen != LEAF, 2)
+    (n_features, n_entries), starts = bins.shape, np.cumsum(sizes) - sizes
+    weight, total = np.add.reduceat(weights[0], starts), np.add.reduceat(totals[0], starts)
+    for running, whole in ((weights, weight), (totals, total)):
+        running[:, starts[1:]] -= whole[:-1]
+        np.cumsum(running, axis=1, out=running)
+
+    left, all_weight = weights.astype(float), np.repeat(weight.astype(float), sizes)
+    gain = totals * all_weight
+    gain -= left * np.repeat(total.astype(float), sizes)
+    gain *= gain
+    left *= all_weight - left
+    gain /= np.maximum(left, 1, out=left)
+    gain[:, :-1] *= bins[:, :-1] != bins[:, 1:]
+
+    best = np.maximum.reduceat(gain.max(axis=0), starts)
+    divides = (best > 0) & (nodes & PLACE < 2**max_depth)
+    tied, at = np.divmod(np.flatnonzero(gain == np.repeat(np.where(divides, best, -1), sizes)), n_entries)
+    owner, drawn = np.repeat(np.arange(len(sizes)), sizes)[at], (uniform(nodes) * n_features).astype(np.int64)
+    winner = np.where(divides, bins.size, 0)
+    np.minimum.at(winner, owner, (tied - drawn[owner]) % n_features * n_entries + at)
+    feature, cut = (winner // n_entries + drawn) % n_features, winner % n_entries
+    midway = (bins[feature, cut].astype(np.int64) + bins[feature, cut + divides] - 1) // 2
+    value = np.where(divides, midway, (total + weight // 2) // weight)
+    return Splits(np.where(divides, feature, LEAF), value, weights[feature, cut], weight)
+
+
+def histogram_splits(nodes: np.ndarray, weights: np.ndarray, totals: np.ndarray, max_depth: int) -> Splits:
+    """``best_splits`` from sums by feature, node and bin."""
+    n_features, _, n_bins = weights.shape
+    # An empty bin passes for the next filled one, so that no split is tried between the two.
+    filled = np.where(weights > 0, np.arange(n_bins), n_bins)
+    bins = np.minimum.accumulate(filled[..., ::-1], axis=2)[..., ::-1]
+    entries = (values.reshape(n_features, -1) for values in (bins, weights, totals))
+    return best_splits(nodes, np.full(len(nodes), n_bins), *entries, max_depth)
+
+
+class Branches(NamedTuple):
+    """The subtrees below the nodes ``tops``, level by level; each inner node has the next two children."""
+
+    tops: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def grow(cls, reached: np.ndarray, bins: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int):
+        """Finish the nodes that samples have ``reached``. ``bins`` has one row per feature."""
+        tops, member = np.unique(reached, return_inverse=True)
+        samples = (bins.astype(np.int64, order="C") << WEIGHT_BITS | weights) << LABEL_BITS | labels
+        nodes, levels, bin_shift = tops, [], WEIGHT_BITS + LABEL_BITS
+        while len(nodes):
+            feature, value = np.full(len(nodes), LEAF, np.int16), np.empty(len(nodes), np.int32)
+            value[member] = samples[0] & TOP_LABEL
+            levels.append((feature, value))
+            sizes = np.bincount(member, minlength=len(nodes))
+            mixed = sizes > 1
+            if not mixed.any():
+                break
+            samples, member = samples.compress(mixed[member], axis=1), member[mixed[member]]
+            ordered = samples | member << (BIN_BITS + bin_shift)
+            ordered.sort(axis=1)
+            weights = ordered >> LABEL_BITS & 2**WEIGHT_BITS - 1
+            entries = (ordered >> bin_shift).astype(np.uint8), weights, weights * (ordered & TOP_LABEL)
+            feature[mixed], value[mixed], *_ = best_splits(nodes[mixed], sizes[mixed], *entries, max_depth)
+
+            inner = feature != LEAF
+            if not inner[mixed].all():
+                samples, member = samples.compress(inner[member], axis=1), member[inner[member]]
+            goes_right = samples[feature[member], np.arange(len(member))] >> bin_shift > value[member]
+            member = 2 * (np.cumsum(inner) - 1)[member] + goes_right
+            nodes = children(nodes[inner, None], [0, 1]).ravel()
+        return cls(tops, *map(np.concatenate, zip(*levels)))
+
+    def predict(self, reached: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The leaf value for each point, which has ``reached`` one of the ``tops``."""
+        left_child = len(self.tops) + 2 * (np.cumsum(self.feature != LEAF) - 1)
+        at = np.searchsorted(self.tops, reached)
+        moving = np.flatnonzero(self.feature[at] != LEAF)
+        while len(moving):
+            here = at[moving]
+            at[moving] = here = left_child[here] + (bins[self.feature[here], moving] > self.value[here])
+            moving = moving[self.feature[here] != LEAF]
+        return self.value[at]

@@ -29,13 +29,27 @@ REGION = ("region",)
 REGION_ROWS = 16384
 # Up to this many regions, too few could be skipped to repay the work of finding out which.
 FEW_REGIONS = 16
-# A tree's borders are drawn from this many sampled donors per leaf. They decide the cost, not the result.
+# A tree's borders are drawn from this many sampled donors per leaf.
 SAMPLE_PER_REGION = 24
+# The most leaves of one tree, whose sample a task has to hold.
+MOST_LEAVES = 4096
 
 TREE_COLUMNS = "feature array<long>, threshold array<double>, child array<long>, shelter array<long>"
 CANDIDATE_COLUMNS = "probe binary, distance double, security_id string, month_end date, value double"
 
 
+@dataclass(frozen=True)
+class Approximation:
+    """Skip the regions that could improve on the donors of a probe's own by no more than the factor ``slack``.
+
+    That factor is a hard bound on the error; the usual error is far smaller. The regions, of about
+    ``region_rows`` donors, now shape the result, so no setting of the session has a say in them.
+    """
+
+    slack: float = 4.0
+    region_rows: int = 4096
+
+
 def _grow_trees(donors: DataFrame, region_rows: int, max_depth: int) -> DataFrame:
     """One k-d tree for each region with more than ``region_rows`` donors."""
 
@@ -106,12 +120,15 @@ class DonorSearch:
     def region_rows(self) -> int:
         return min(REGION_ROWS, block_rows(self.donors.sparkSession))
 
-    def nearest(self, n_donors: Column, slack: float) -> DataFrame:
+    def nearest(self, n_donors: Column, approximation: Approximation | None) -> DataFrame:
         """Per ``probe``, its ``donors``, nearest first. ``n_donors`` counts those of a row's region."""
         probes = self.probes.withColumn("radius", F.lit(math.inf))
+        if approximation:
+            return self._best(self._nearby(probes, approximation.slack, approximation.region_rows, MOST_LEAVES))
         if self.most_donors <= FEW_REGIONS * self.region_rows or not self.most_probes:
             return self._best(self._everywhere(probes, F.ceil(n_donors / self.region_rows)))
-        return self._best(self._nearby(probes, slack))
+        most_leaves = max(FEW_REGIONS, block_rows(probes.sparkSession) // SAMPLE_PER_REGION)
+        return self._best(self._nearby(probes, 1.0, self.region_rows, most_leaves))
 
     def _everywhere(self, probes: DataFrame, n_parts: Column) -> DataFrame:
         """The candidates when donors are dealt into a few parts at random and probes visit them all."""
@@ -119,17 +136,16 @@ class DonorSearch:
         donors = self.donors.withColumn("node", F.pmod(F.xxhash64(*KEY), n_parts))
         return self._visit(_in_subregions(probes), _in_subregions(donors), self.region_rows)
 
-    def _nearby(self, probes: DataFrame, slack: float) -> DataFrame:
+    def _nearby(self, probes: DataFrame, slack: float, region_rows: int, most_leaves: int) -> DataFrame:
         """The candidates from each probe's own region, and then from those within its reach."""
-        depth = math.ceil(math.log2(self.most_donors / self.region_rows))
+        depth = math.ceil(math.log2(max(2, self.most_donors / region_rows)))
         # A tree's sample has to fit a block, so deep partitions take several tiers of trees.
-        most_leaves = max(FEW_REGIONS, block_rows(probes.sparkSession) // SAMPLE_PER_REGION)
         n_tiers = math.ceil(depth / int(math.log2(most_leaves)))
         tier_depth = math.ceil(depth / n_tiers)
 
         donors, probes, tiers = materialize(self.donors), probes.withColumn("start", F.col("region")), []
         for _ in range(n_tiers):
-            tiers.append(_grow_trees(donors, self.region_rows, tier_depth))
+            tiers.append(_grow_trees(donors, region_rows, tier_depth))
             donors = _settle(donors, tiers[-1], KEY, "point", self.most_donors)
             probes = _settle(probes, tiers[-1], ["probe"], "typical", self.most_probes)
         at_home = materialize(self._visit(probes, donors, self.most_donors))

@@ -98,6 +98,12 @@ def trailing_folds(rows: DataFrame, lengths: Sequence[int], first_month: date |
     return materialize(_with_counts(folds).where("n_train > 0"))
 
 
+def newest_fold(rows: DataFrame, train_months: int = TRAIN_MONTHS) -> DataFrame:
+    """The fold that is tested on the last month of ``rows``, if the months before have labelled rows."""
+    months = {"train_start": shift_months("last_month", -train_months), "test_month": F.col("last_month")}
+    return materialize(_with_counts(_calendar(rows).withColumns(months)).where("n_train > 0"))
+
+
 def fold_months(folds: DataFrame) -> DataFrame:
     """One row per fold and ``month_end`` in it, with that month's ``role``: ``train`` or ``test``."""
     length = F.greatest(month_index("test_month") - month_index("train_start"), F.lit(0))

@@ -1,9 +1,10 @@
 """Random forests of fully grown regression trees, for all folds at once.
 
-A fold with more training rows than a task may hold is first split by Spark aggregates, a level at a
-time, into *cells* of feature space. These splits are the trunk that all its trees share. Below the
-trunk, each cell grows its bootstrapped trees inside a task (Panda et al., "PLANET", 2009). A small
-fold is a single cell. A cell's trees are dealt into *groves* so that few cells still fill many cores.
+Each tree has its own bootstrap, a Poisson weight for every row from a hash of seed, tree and key. Splits
+are tried between quantile bins of the features. Every root, and every further node with more rows than a
+task may hold, is split by Spark aggregates keyed by fold, tree and node; these nodes form the *trunks*.
+The smaller nodes below are dealt into *groves*, whose tasks finish them by the same rule (Panda et al.,
+"PLANET", 2009). Where the trunks end therefore changes no prediction.
 
 MLlib's forest is not used: it fits one fold at a time and gathers the trees in one process, while
 fully grown trees are as large as their training data. Here they stay rows of a table.
@@ -11,42 +12,49 @@ fully grown trees are as large as their training data. Here they stay rows of a
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.trees import TreeGrower, Trees
+from factorloom.functions import trees
+from factorloom.functions.trees import LEAF, TOP_LABEL, Branches
 from factorloom.functions.values import name_array, number_array
-from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, matrix, per_group
-from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows, training_rows
+from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, per_group, stacked
+from factorloom.operators.folds import FOLD, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
-from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
+from factorloom.operators.skew import top_per_group
 from factorloom.session import block_rows, materialize
 
-CELL = (*FOLD, "cell")
-GROVE = (*CELL, "grove")
-TRUNK_COLUMNS = f"{FOLD_COLUMNS}, cell string, split_feature int, split_at double"
-TREE_COLUMNS = "n_trees int, feature array<short>, value array<double>, child array<int>"
-SCORE_COLUMNS = "security_id string, month_end date, n_trees int, mean double"
-# Trees are grown together until they have about this many rows between them.
-ROWS_AT_ONCE = 2**16
+GROVE = (*FOLD, "grove")
+VISIT_COLUMNS = "grove long, bins binary, reached array<long>, votes long"
+BRANCH_TYPES = np.int64, np.int16, np.int32
+# In place of a feature: a trunk node that is yet to be split, and a node below the trunk.
+OPEN, BELOW = -2, -3
+# The bins are quantiles of this many rows of a fold, drawn by hash.
+QUANTILE_ROWS = 1000
+# A row counts for this many in a block, since it is followed down every tree at once.
+ROW_WEIGHT = 10
+GROVE_DRAWS = 2**18
+SAMPLES_AT_ONCE = 2**14
+NODES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     n_trees: int = 100
-    max_depth: int = 30
+    max_depth: int = trees.MAX_DEPTH
     seed: int = 42
-    n_groves: int = 4
+    n_bins: int = 32
 
     def __post_init__(self):
-        if not 1 <= self.n_groves <= self.n_trees:
-            raise ValueError("A forest needs at least one grove, and a tree for each.")
+        if not (self.n_trees > 0 and 0 <= self.max_depth <= trees.MAX_DEPTH and 2 <= self.n_bins <= 256):
+            raise ValueError(f"A forest needs trees, a depth of at most {trees.MAX_DEPTH}, and 2 to 256 bins.")
 
 
 STANDARD_FOREST = ForestSettings()
@@ -54,144 +62,219 @@ STANDARD_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests as two tables. A ``cell`` is named by the left and right turns that lead to it."""
+    """Fitted forests as three tables. ``scales`` has one row per fold: its features, bins and label range."""
 
+    scales: DataFrame
     trunks: DataFrame
-    trees: DataFrame
+    branches: DataFrame
 
 
-def _steady_mean(name: str) -> Column:
-    """A mean in single precision, which hides summation order, so that a rerun grows the same trees."""
-    return F.expr(f"greatest(min({name}), least(max({name}), double(float(avg({name})))))")
+def _points(features: Sequence[str]):
+    """Without features, trees get one that is constant."""
+    return (number_array(features) if features else F.array(F.lit(0.0))).alias("point")
 
 
-def _trunk_splits(cells: DataFrame, features: Sequence[str], limit: int) -> DataFrame:
-    """For each cell above ``limit``: the feature most correlated with the label, split at its mean."""
-    values = cells.select(*CELL, "label", F.posexplode(number_array(features)).alias("split_feature", "x"))
-    correlation = F.try_divide(F.covar_pop("x", "label"), F.stddev_pop("x") * F.stddev_pop("label"))
-    options = values.groupBy(*CELL, "split_feature").agg(
-        F.count("*").alias("n"),
-        F.min("x").alias("low"),
-        F.max("x").alias("high"),
-        _steady_mean("x").alias("mean"),
-        F.round(F.abs(correlation), 7).alias("strength"),
-    )
-    divisible = options.where((F.col("n") > limit) & (F.col("low") < F.col("high")))
-    best = top_per_group(divisible, CELL, [F.desc("strength"), "split_feature"], 1)
-    return best.selectExpr(*CELL, "split_feature", "if(mean < high, mean, low) as split_at")
-
-
-def _descend(rows: DataFrame, splits: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Move each row one level down, unless its cell is not split."""
-    goes_right = F.get(number_array(features), "split_feature") > F.col("split_at")
-    turn = F.when(goes_right, "R").when(~goes_right, "L").otherwise("")
-    moved = join_lookup(rows, splits, CELL, "left").withColumn("cell", F.concat("cell", turn))
-    return moved.drop("split_feature", "split_at")
-
-
-def _cells(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The training rows of all folds in cells that fit a task, and the trunks that lead to these."""
-    spark, limit = rows.sparkSession, block_rows(rows.sparkSession)
-    oversized = not folds.where(F.col("n_train") > limit).isEmpty()
-    weighted = ever_trained_on(rows, folds).selectExpr("month_end", *features, "label", "1L as weight")
-    if oversized:
-        # No split can part copies of one point, so they become one row with their mean label.
-        copies = weighted.groupBy("month_end", *features)
-        weighted = copies.agg(_steady_mean("label").alias("label"), F.sum("weight").alias("weight"))
-    cells = training_rows(weighted, folds.select(*FOLD)).drop("month_end").withColumn("cell", F.lit(""))
-    trunks = spark.createDataFrame([], TRUNK_COLUMNS).limit(0)
-    while oversized:
-        splits = materialize(_trunk_splits(cells, features, limit))
-        if splits.isEmpty():
-            break
-        cells = materialize(_descend(cells, broadcast_if_small(splits), features))
-        trunks = trunks.unionByName(splits)
-    return cells, trunks
-
-
-def _in_cells(rows: DataFrame, trunks: DataFrame, features: Sequence[str]) -> DataFrame:
-    rows = rows.select(*FOLD, *KEY, *features, F.lit("").alias("cell"))
-    depth = trunks.agg(F.max(F.length("cell")) + 1).first()[0]
-    if depth:
-        trunks = broadcast_if_small(materialize(trunks))
-        for _ in range(depth):
-            rows = _descend(rows, trunks, features)
-    return rows
-
-
-def _per_grove(rows: DataFrame, n_groves: int) -> DataFrame:
-    return rows.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1))))
-
-
-def _grow(block: pa.Table, features: Sequence[str], settings: ForestSettings) -> Iterator[Trees]:
-    """The trees of one grove. They depend on the seed and the rows, not on the rows' order."""
-    numbers = matrix(block, ["label", "weight", *features])
-    numbers = numbers[np.lexsort(numbers.T)]
-    grower, weights = TreeGrower(numbers[:, 2:], numbers[:, 0]), numbers[:, 1]
-    identity = "/".join(str(first_value(block, name)) for name in GROVE)
-    rng = np.random.default_rng([settings.seed, zlib.crc32(identity.encode())])
-    n_trees = len(range(first_value(block, "grove"), settings.n_trees, settings.n_groves))
-    at_once = max(1, ROWS_AT_ONCE // len(numbers))
-    for done in range(0, n_trees, at_once):
-        draws = rng.multinomial(int(weights.sum()), weights / weights.sum(), min(at_once, n_trees - done))
-        yield grower.grow(draws, settings.max_depth, rng)
-
-
-def _vote(rows: pa.Table, grove: Iterable[Trees], features: Sequence[str]):
-    points = matrix(rows, features)
-    votes = np.sort(np.vstack([trees.predict(points) for trees in grove]), axis=0)
-    mean = np.clip(np.cumsum(votes, axis=0)[-1] / len(votes), votes[0], votes[-1])
-    return {name: rows[name] for name in KEY} | {"n_trees": np.full(len(mean), len(votes)), "mean": mean}
-
-
-def _with_prediction(rows: DataFrame, votes: DataFrame) -> DataFrame:
-    """Average the groves in a fixed order, so that equal rows tie exactly, on every run."""
-    groves = votes.groupBy(*FOLD, *KEY).agg(
-        F.sort_array(F.collect_list(F.struct("mean", "n_trees"))).alias("votes"), F.sum("n_trees").alias("n")
+def _scales(training: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    def quantiles(values):
+        steps = F.sequence(F.lit(1), F.lit(settings.n_bins - 1))
+        return F.transform(steps, lambda step: F.get(values, (step * F.size(values) / settings.n_bins).cast("int")))
+
+    drawn = top_per_group(training.select(*FOLD, "ticket", "point"), FOLD, ["ticket"], QUANTILE_ROWS)
+    ascending = [F.sort_array(F.collect_list(F.col("point")[at])) for at in range(len(features) or 1)]
+    edges = drawn.groupBy(*FOLD).agg(F.transform(F.array(*ascending), quantiles).alias("edges"))
+    ranges = training.groupBy(*FOLD).agg(
+        F.count("*").alias("n_train"),
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        (1 + F.ceil(F.count("*") * settings.n_trees / GROVE_DRAWS)).alias("n_groves"),
+        name_array(features).alias("features"),
     )
-    mean = "aggregate(votes, 0d, (sum, vote) -> sum + vote.mean * vote.n_trees) / n"
-    prediction = f"greatest(array_min(votes.mean), least(array_max(votes.mean), {mean})) as prediction"
-    return rows.join(groves.selectExpr(*FOLD, *KEY, prediction), [*FOLD, *KEY])
+    return materialize(ranges.join(edges, list(FOLD)))
+
+
+def _by_fold(scales: DataFrame) -> dict:
+    """The scales for use in tasks. Each has a fixed size, and the calendar bounds the folds."""
+    folds = scales.collect()
+    return {(fold.train_start, fold.test_month): fold.asDict() | {"edges": np.array(fold.edges)} for fold in folds}
+
+
+class _Descent:
+    """A block of one fold's rows, followed down the trunk of every tree that has drawn them, or of all trees.
+
+    ``row``, ``node``, ``state`` (``OPEN``, ``LEAF`` or ``BELOW``) and ``value`` say where each descent ends.
+    """
+
+    def __init__(self, block: pa.Table, trunk: pa.Table, scales: dict):
+        self.scale = scale = scales[tuple(first_value(block, name) for name in FOLD)]
+        self.bins = np.array(list(map(np.searchsorted, scale["edges"], stacked(block["point"]).T)), np.uint8)
+        trunk = trunk.sort_by("node")
+        nodes, features, values = (trunk[name].to_numpy() for name in ("node", "feature", "value"))
+        # A tree that drew none of a tiny fold's rows has no root, and so no vote.
+        self.roots = nodes[nodes & trees.PLACE == 1]
+        self.row, self.node = np.repeat(np.arange(block.num_rows), len(self.roots)), np.tile(self.roots, block.num_rows)
+        if "ticket" in block.column_names:
+            weight = trees.draws(block["ticket"].to_numpy()[self.row], self.node)
+            self.row, self.node, self.weight = (values[weight > 0] for values in (self.row, self.node, weight))
+            shares = (block["label"].to_numpy() - scale["low"]) / (scale["high"] - scale["low"] or 1)
+            self.labels = np.rint(shares * TOP_LABEL).astype(np.int64)
+
+        self.state, self.value = np.empty((2, len(self.row)), np.int64)
+        moving = np.arange(len(self.row))
+        while len(moving):
+            at = np.searchsorted(nodes, self.node[moving]).clip(max=len(nodes) - 1)
+            self.state[moving] = np.where(nodes[at] == self.node[moving], features[at], BELOW)
+            self.value[moving] = values[at]
+            moving = moving[self.state[moving] >= 0]
+            goes_right = self.bins[self.state[moving], self.row[moving]] > self.value[moving]
+            self.node[moving] = trees.children(self.node[moving], goes_right)
+
+    def histograms(self, n_bins: int) -> dict:
+        """The weight and weighted labels in each filled bin of the open nodes."""
+        is_open, found = self.state == OPEN, []
+        row, weight = self.row[is_open], self.weight[is_open].astype(float)
+        nodes, member = np.unique(self.node[is_open], return_inverse=True)
+        total = weight * self.labels[row]
+        for feature, bins in enumerate(self.bins):
+            cells = member * n_bins + bins[row]
+            weights, totals = (np.bincount(cells, values).astype(np.int64) for values in (weight, total))
+            filled = np.flatnonzero(weights)
+            found.append((nodes[filled // n_bins], feature * n_bins + filled % n_bins, weights[filled], totals[filled]))
+        return dict(zip(["node", "cell", "weight", "total"], map(np.concatenate, zip(*found))))
+
+    def by_grove(self) -> tuple[np.ndarray, dict]:
+        """Each row once per grove that it has reached: its nodes there, and the ``votes`` of trunk leaves."""
+        n_groves = self.scale["n_groves"]
+        visit = self.row * n_groves + (trees.uniform(~self.node) * n_groves).astype(np.int64)
+        order = np.argsort(visit, kind="stable")
+        starts = np.flatnonzero(np.diff(visit[order], prepend=-1))
+        row, grove = np.divmod(visit[order[starts]], n_groves)
+        below = np.flatnonzero(self.state[order] == BELOW)
+        bounds = np.append(np.searchsorted(below, starts), len(below)).astype(np.int32)
+        return row, {
+            "grove": grove,
+            "bins": pa.array(np.ascontiguousarray(self.bins.T).view(f"V{len(self.bins)}").ravel().tolist()).take(row),
+            "reached": pa.ListArray.from_arrays(bounds, self.node[order[below]]),
+            "votes": np.add.reduceat((self.value * (self.state == LEAF))[order], starts),
+        }
+
+
+def _samples(grove: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a grove and the nodes that they have reached, by node, and all rows' bins by feature."""
+    lists = grove["reached"].combine_chunks()
+    row, reached = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    bins = np.frombuffer(b"".join(grove["bins"].to_numpy()), np.uint8).reshape(grove.num_rows, -1)
+    order = np.argsort(reached)
+    return row[order], reached[order], bins.T
+
+
+def _split_level(blocks: GroupPairs, scales: dict, depth: int, settings: ForestSettings) -> DataFrame:
+    """The split of every open node, and as ``OPEN`` those of their children that are still too large."""
+    limit, n_bins = block_rows(blocks.left.sparkSession), settings.n_bins
+
+    def count(block, trunk):
+        return _Descent(block, trunk, scales).histograms(n_bins)
+
+    def choose(cells):
+        nodes, member = np.unique(cells["node"].to_numpy(), return_inverse=True)
+        feature, bins = np.divmod(cells["cell"].to_numpy(), n_bins)
+        sums = np.zeros((2, feature.max() + 1, len(nodes), n_bins), np.int64)
+        sums[:, feature, member, bins] = [cells[name].to_numpy() for name in ("weight", "total")]
+        splits = trees.histogram_splits(nodes, *sums, settings.max_depth)
+        sides = np.column_stack([splits.left_weight, splits.weight - splits.left_weight])
+        large = trees.children(nodes[:, None], [0, 1])[(sides > limit) & (splits.feature != LEAF)[:, None]]
+        return {
+            "node": np.append(nodes, large),
+            "feature": np.append(splits.feature, np.full_like(large, OPEN)),
+            "value": np.append(splits.value, np.zeros_like(large)),
+        }
+
+    counted = blocks.apply(count, "node long, cell int, weight long, total long")
+    cells = counted.groupBy(*FOLD, "node", "cell").agg(*[F.sum(name).alias(name) for name in ("weight", "total")])
+    most_open = min(2**depth, 1 + max(scale["n_train"] for scale in scales.values()) // limit) * settings.n_trees
+    cells = cells.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(math.ceil(most_open / NODES_AT_ONCE))))
+    return materialize(per_group(cells, [*FOLD, "lot"], choose, "node long, feature int, value int").drop("lot"))
+
+
+def _finish(blocks: GroupPairs, scales: dict, max_depth: int) -> DataFrame:
+    """Send the rows to the groves of their nodes below the trunks, and grow these nodes' branches there."""
+
+    def deal(block, trunk):
+        descent = _Descent(block, trunk, scales)
+        row, visits = descent.by_grove()
+        return visits | {"ticket": block["ticket"].take(row), "label": descent.labels[row]}
+
+    def grow(grove):
+        row, reached, bins = _samples(grove)
+        weights, labels = trees.draws(grove["ticket"].to_numpy()[row], reached), grove["label"].to_numpy()[row]
+        cuts = [*np.unique(np.searchsorted(reached, reached[::SAMPLES_AT_ONCE])), len(row)]
+        lots = map(slice, cuts, cuts[1:])
+        grown = [Branches.grow(reached[lot], bins[:, row[lot]], weights[lot], labels[lot], max_depth) for lot in lots]
+        return {name: [values.tobytes() for values in arrays] for name, arrays in zip(Branches._fields, zip(*grown))}
+
+    visits = blocks.apply(deal, f"{VISIT_COLUMNS}, ticket long, label int").drop("shard", "votes")
+    groves = in_small_tasks(visits.where("size(reached) > 0"), GROVE)
+    return per_group(groves, GROVE, grow, ", ".join(f"{name} binary" for name in Branches._fields))
 
 
 def fit_forests(
     rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> Forests:
-    """One forest per fold with training rows. Store both tables before using them more than once."""
-
-    def grow(block: pa.Table):
-        return dict(zip(Trees._fields, map(list, zip(*_grow(block, features, settings)))))
-
-    cells, trunks = _cells(rows, folds, features)
-    groves = in_small_tasks(_per_grove(cells, settings.n_groves), GROVE)
-    trees = per_group(groves, GROVE, grow, TREE_COLUMNS)
-    return Forests(trunks, trees.withColumn("features", name_array(features)))
+    """One forest per fold with training rows. Store the ``branches`` before using them more than once."""
+    ticket = F.xxhash64(F.lit(settings.seed), *KEY).alias("ticket")
+    points = ever_trained_on(rows, folds).select("month_end", ticket, _points(features), "label")
+    training = training_rows(points, folds.select(*FOLD)).drop("month_end")
+    scales = _scales(training, features, settings)
+    by_fold = _by_fold(scales)
+
+    n_shards = 1 + F.ceil(F.col("n_train") * ROW_WEIGHT / block_rows(rows.sparkSession))
+    shards = F.broadcast(scales.select(*FOLD, n_shards.alias("n_shards")))
+    sharded = training.join(shards, list(FOLD)).withColumn("shard", F.pmod("ticket", "n_shards")).drop("n_shards")
+
+    def meeting(trunks):
+        copies = trunks.join(shards, list(FOLD)).withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
+        return GroupPairs(sharded, copies, [*FOLD, "shard"]).in_small_tasks()
+
+    root = F.explode(F.lit(trees.roots(settings.n_trees).tolist()).cast("array<long>")).alias("node")
+    level = scales.select(*FOLD, root, F.lit(OPEN).alias("feature"), F.lit(0).alias("value"))
+    trunks, depth, is_open = level.limit(0), 0, F.col("feature") == OPEN
+    while not level.where(is_open).isEmpty():
+        level = _split_level(meeting(trunks.unionByName(level.where(is_open))), by_fold, depth, settings)
+        trunks, depth = trunks.unionByName(level.where(~is_open)), depth + 1
+    return Forests(scales, trunks, _finish(meeting(trunks), by_fold, settings.max_depth))
 
 
 def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out."""
-    last_grove, names = forests.trees.agg(F.max("grove"), F.max("features")).first()
-    n_groves, features = (last_grove or 0) + 1, names or []
-
-    def vote(block: pa.Table, stored: pa.Table):
-        arrays = ([cell.values.to_numpy() for cell in stored[name]] for name in Trees._fields[1:])
-        return _vote(block, map(Trees, stored["n_trees"].to_pylist(), *arrays), features)
-
-    placed = _per_grove(_in_cells(rows, forests.trunks, features), n_groves)
-    votes = GroupPairs(placed, forests.trees, GROVE).split_left(KEY).apply(vote, SCORE_COLUMNS)
-    return _with_prediction(rows, votes)
+    scales = _by_fold(forests.scales)
+    features = next((scale["features"] for scale in scales.values()), [])
+
+    def deal(block, trunk):
+        descent = _Descent(block, trunk, scales)
+        row, visits = descent.by_grove()
+        keys = {name: block[name].take(row) for name in KEY}
+        return visits | keys | {"n_trees": np.full(len(row), len(descent.roots))}
+
+    def vote(grove, stored):
+        (row, reached, bins), votes = _samples(grove), grove["votes"].to_numpy().copy()
+        for arrays in stored.select(Branches._fields).to_pylist():
+            branches = Branches(*map(np.frombuffer, arrays.values(), BRANCH_TYPES))
+            lot = slice(*np.searchsorted(reached, [branches.tops[0], branches.tops[-1] + 1]))
+            np.add.at(votes, row[lot], branches.predict(reached[lot], bins[:, row[lot]]).astype(np.int64))
+        return grove.append_column("all_votes", [votes])
+
+    points = rows.select(*FOLD, *KEY, _points(features))
+    blocks = GroupPairs(points, forests.trunks, FOLD).split_left(KEY, weight=ROW_WEIGHT)
+    visits = materialize(blocks.apply(deal, f"{VISIT_COLUMNS}, security_id string, month_end date, n_trees int"))
+    voted = GroupPairs(visits, forests.branches, GROVE).split_left(KEY).extend_left(vote, "all_votes long")
+    # Votes are whole numbers, so equal rows tie exactly, on every run.
+    totals = voted.groupBy(*FOLD, *KEY).agg(F.sum("all_votes").alias("votes"), F.max("n_trees").alias("n_trees"))
+    totals = totals.join(F.broadcast(forests.scales.select(*FOLD, "low", "high")), list(FOLD))
+    prediction = f"least(high, low + (high - low) * (votes / n_trees / {TOP_LABEL})) as prediction"
+    return rows.join(totals.selectExpr(*FOLD, *KEY, prediction), [*FOLD, *KEY])
 
 
 def forecast_forest(
     rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
-    """Fit every fold and score its test month in the same tasks, so that no tree is ever stored."""
-
-    def vote(block: pa.Table, training: pa.Table):
-        return _vote(block, _grow(training, features, settings), features)
-
-    cells, trunks = _cells(rows, folds, features)
-    tested = tested_rows(rows, folds)
-    sides = (_per_grove(side, settings.n_groves) for side in (_in_cells(tested, trunks, features), cells))
-    votes = GroupPairs(*sides, GROVE).split_left(KEY).in_small_tasks().apply(vote, SCORE_COLUMNS)
-    return _with_prediction(tested, votes)
+    """Fit every fold and score its test month."""
+    return score_forests(tested_rows(rows, folds), fit_forests(rows, folds, features, settings))

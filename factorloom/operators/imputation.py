@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
 from factorloom.functions.values import all_known, name_array, number_array, sum_of
-from factorloom.operators.donor_search import DonorSearch
+from factorloom.operators.donor_search import Approximation, DonorSearch
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
 from factorloom.session import materialize
 
 # How many donors fill a cell.
 N_DONORS = 2
-# The slack of the approximate search; see ``nearest_donors``.
-APPROXIMATE = 4.0
+APPROXIMATE = Approximation()
 
 
 def _census(points: DataFrame, features: Sequence[str]) -> list[Row]:
@@ -56,7 +55,8 @@ def nearest_donors(
     features: Sequence[str],
     within_month: bool = False,
     k: int = N_DONORS,
-    slack: float = 1.0,
+    approximation: Approximation | None = None,
+    donors: DataFrame | None = None,
 ) -> DataFrame:
     """One row per missing cell of a panel: its key, ``feature``, ``donors`` and the ``filled`` value.
 
@@ -64,13 +64,14 @@ def nearest_donors(
     smaller key. Without donors a cell gets the feature's mean. ``within_month`` keeps both donors
     and mean to the cell's month, so that nothing is learnt from the future.
 
-    A ``slack`` above 1 skips regions that could improve on the donors of the cell's own region by no
-    more than that factor. The factor is a hard bound on the error; the usual error is far smaller.
-    ``rows`` is read several times and should be cheap to read.
+    The search is exact at every size, unless an ``approximation`` is asked for. Donors and means come from
+    ``donors``, by default the rows themselves. Both tables are read several times and should be cheap to read.
     """
     region = month_index("month_end") if within_month else F.lit(0)
-    points = rows.withColumns({"region": region.cast("long"), "point": number_array(features)})
-    census = _census(points, features)
+    located = {"region": region.cast("long"), "point": number_array(features)}
+    points, pool = rows.withColumns(located), (rows if donors is None else donors).withColumns(located)
+    census = _census(pool, features)
+    gaps = census if donors is None else _census(points, features)
     means = _from_census(census, "means", "array<double>")
     typical = F.zip_with("point", means, lambda known, mean: F.coalesce(known, mean)).alias("typical")
     incomplete = points.where(~all_known(features)).select(*KEY, "region", "point", typical)
@@ -79,12 +80,12 @@ def nearest_donors(
     comparable = cells.where(F.array_max("point").isNotNull())
     search = DonorSearch(
         probes=top_per_group(comparable, ["probe"], KEY, 1).drop("rank", *KEY),
-        donors=points.dropna(thresh=1, subset=list(features)).select(*KEY, "region", "point"),
-        most_probes=max((row.n_cells for row in census), default=0),
+        donors=pool.dropna(thresh=1, subset=list(features)).select(*KEY, "region", "point"),
+        most_probes=max((row.n_cells for row in gaps), default=0),
         most_donors=max((row.n_rows for row in census), default=0),
         k=k,
     )
-    nearest = search.nearest(_from_census(census, "n_rows", "long"), slack)
+    nearest = search.nearest(_from_census(census, "n_rows", "long"), approximation)
     feature = F.get(name_array(features), "wanted").alias("feature")
     filled = F.coalesce(_weighted_mean(), F.get("typical", "wanted")).alias("filled")
     return join_lookup(cells, nearest, ["probe"], "left").select(*KEY, feature, "donors", filled)
@@ -99,8 +100,6 @@ def fill_gaps(rows: DataFrame, cells: DataFrame, features: Sequence[str]) -> Dat
     return rows.where(complete).unionByName(patched.drop("fills"))
 
 
-def impute(
-    rows: DataFrame, features: Sequence[str], within_month: bool = False, slack: float = 1.0
-) -> DataFrame:
-    """``rows`` with their gaps filled from their ``nearest_donors``."""
-    return fill_gaps(rows, nearest_donors(rows, features, within_month, slack=slack), features)
+def impute(rows: DataFrame, features: Sequence[str], **search) -> DataFrame:
+    """``rows`` with their gaps filled from their ``nearest_donors``, which takes the ``search`` options."""
+    return fill_gaps(rows, nearest_donors(rows, features, **search), features)

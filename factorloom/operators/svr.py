@@ -9,7 +9,6 @@ which overlapping folds share. What is shuffled has the size of a model, however
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -39,7 +38,8 @@ Fold = tuple[date, date]
 class SvrSettings:
     """``cost`` and ``epsilon`` define the model; more landmarks bring it closer to the exact one.
 
-    A fit ends when a pass changes its objective by less than the share ``tolerance``.
+    A fit ends when a pass changes its objective by less than the share ``tolerance``. One that has not
+    ended after ``max_passes`` raises an error.
     """
 
     cost: float = 1.0
@@ -47,10 +47,12 @@ class SvrSettings:
     n_landmarks: int = 128
     seed: int = 42
     tolerance: float = 3e-4
-    max_passes: int = 50
+    max_passes: int = 200
 
 
 STANDARD_SVR = SvrSettings()
+# A few hold-out fits can afford to come closer to the exact model than hundreds of folds can.
+HOLDOUT_SVR = SvrSettings(n_landmarks=512, tolerance=1e-4)
 
 
 def _spreads(points: DataFrame, folds: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def _newton_pass(
     """For each of ``models``, the ``objective`` and ``mean_error`` at its trial, and the next ``step``."""
 
     def measure(block: pa.Table):
-        block = in_order(block, ["month_end", "security_id"])
+        block = in_order(block, ["month_end", "ticket"])
         months, labels = block["month_end"].to_numpy(), block["label"].to_numpy()
         points, sums = matrix(block, features), {}
         for fold, model in models.items():
@@ -153,8 +155,9 @@ def fit_svr(
     models = unfinished = _flat_models(rows, folds.select(*FOLD), features, settings)
 
     n_shards = math.ceil((folds.agg(F.max("n_train")).first()[0] or 1) / block_rows(spark))
-    shard = F.floor(lottery(settings.seed + 1, *KEY) * n_shards)
-    blocks = rows.select(F.year("month_end").alias("year"), shard.alias("shard"), *KEY, "label", *features)
+    ticket = lottery(settings.seed + 1, *KEY)
+    block = [F.year("month_end").alias("year"), F.floor(ticket * n_shards).alias("shard")]
+    blocks = rows.select(*block, "month_end", ticket.alias("ticket"), "label", *features)
     # Unlike a checkpoint, a cache keeps the grouping; a lost part of it is made again from ``rows``.
     blocks = blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK).persist()
     try:
@@ -168,7 +171,7 @@ def fit_svr(
     finally:
         blocks.unpersist()
     if unfinished:
-        warnings.warn(f"{len(unfinished)} support-vector fits stopped before converging.", stacklevel=2)
+        raise RuntimeError(f"{len(unfinished)} support-vector fits did not converge in {settings.max_passes} passes.")
 
     columns = {
         "train_start": [start for start, _ in models],

@@ -21,16 +21,21 @@ MAX_SWAPS = 4
 SEED = 42
 
 
-def rebalance_moves(picks: DataFrame, by: Sequence[str]) -> DataFrame:
+def rebalance_calendar(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each owner's distinct months, with the one ``before`` and the one ``after``, across gaps."""
+    months = Window.partitionBy(*by).orderBy("month_end")
+    neighbours = {"before": F.lag("month_end").over(months), "after": F.lead("month_end").over(months)}
+    return rows.select(*by, "month_end").distinct().withColumns(neighbours)
+
+
+def rebalance_moves(picks: DataFrame, by: Sequence[str], months: DataFrame | None = None) -> DataFrame:
     """One row per rebalance (``prev_month`` to ``month_end``) and asset held before or after it.
 
     Each pick, repeated or not, enters the rebalance that ends in its month and leaves the one that
-    starts there. ``move`` is ``enter`` or ``leave``, or ``stay`` for an asset that does both.
+    starts there. ``move`` is ``enter`` or ``leave``, or ``stay`` for an asset that does both. Owners
+    rebalance in the months in which they have picks or, if that is given, rows in ``months``.
     """
-    months = Window.partitionBy(*by).orderBy("month_end")
-    calendar = picks.select(*by, "month_end").distinct().withColumns(
-        {"before": F.lag("month_end").over(months), "after": F.lead("month_end").over(months)}
-    )
+    calendar = rebalance_calendar(picks if months is None else months, by)
     both = "stack(2, before, month_end, true, month_end, after, false) as (prev_month, month_end, enters)"
     sides = join_lookup(picks, calendar, [*by, "month_end"], "left").selectExpr(*by, "asset_id", both)
     move = F.when(F.bool_and("enters"), "enter").when(F.bool_or("enters"), "stay").otherwise("leave")

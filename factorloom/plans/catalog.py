@@ -3,6 +3,7 @@
 import inspect
 
 from factorloom.plans import (
+    experiments,
     ingest,
     models,
     panels,
@@ -12,13 +13,17 @@ from factorloom.plans import (
     series,
     streams,
     study,
+    trading,
     upkeep,
 )
 
+MODULES = (ingest, panels, models, study, experiments, trading, point_in_time)
+MODULES += (scores, portfolios, series, upkeep, streams)
+
 # A job is a public function of these modules that starts from a session and a data folder.
 JOBS = {
     name: job
-    for module in (ingest, panels, models, study, point_in_time, scores, portfolios, series, upkeep, streams)
+    for module in MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job)
     and job.__module__ == module.__name__

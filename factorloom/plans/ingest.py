@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import DATE_FORMATS, format_of, parse_day
 from factorloom.operators import panel
+from factorloom.plans.settings import STANDARD_FILES, FileSettings
 from factorloom.session import materialize
 from factorloom.sources import benchmark_files, factor_files, return_files
-from factorloom.sources.factor_files import STANDARD, FactorLayout
-from factorloom.sources.inputs import read_input, read_layout
+from factorloom.sources.factor_files import FactorLayout
+from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
+COMMON_DATES = FileSettings(date_formats=(*DATE_FORMATS, "yyyyMMdd", "yyyy/M/d", "d/M/yyyy"))
+
 
-def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout = STANDARD) -> DataFrame:
-    """Quarantine the rejected lines of factor files, and return the panel of the others."""
+def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout) -> DataFrame:
+    """Parse the lines of factor files once, quarantine the rejected ones, and return all as parsed."""
     parsed = materialize(factor_files.parse_lines(lines, factor_files.headers(lines, layout), layout))
     out.write("rejected_factor_lines", factor_files.rejected_lines(parsed))
-    return factor_files.typed_panel(parsed, layout)
+    return parsed
 
 
-def ingest_returns(lines: DataFrame, out: OutputFolder) -> DataFrame:
-    """Quarantine the invalid cells of return matrices, and return the others in long form."""
-    cells = return_files.matrix_cells(lines)
+def ingest_returns(lines: DataFrame, out: OutputFolder, date_formats: Sequence[str]) -> DataFrame:
+    """Parse return matrices once, quarantine the invalid cells, and return the others in long form."""
+    cells = materialize(return_files.matrix_cells(lines, date_formats))
     out.write("rejected_return_cells", return_files.invalid_cells(cells))
     return return_files.long_returns(cells)
 
@@ -33,50 +40,86 @@ def ingest_benchmarks(rows: DataFrame, out: OutputFolder) -> DataFrame:
     return benchmark_files.benchmark_series(rows)
 
 
-def load_factor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_factor_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Load factor exports as one typed row per security and month, a correction replacing the original.
 
     Writes ``factors``, without wholly empty columns, and ``rejected_factor_lines``.
     """
     out = OutputFolder.at(spark, out_dir)
-    lines = read_input(spark, data_dir, "factor_lines")
-    rows = materialize(ingest_factors(lines, out, read_layout(spark, data_dir)))
+    parsed = ingest_factors(read_input(spark, data_dir, "factor_lines"), out, settings.layout)
+    rows = materialize(factor_files.typed_panel(parsed, settings.layout))
     out.write("factors", panel.drop_empty_columns(rows))
     return rows
 
 
-def load_return_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_return_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Turn date-by-asset return files into one row per cell.
 
     Writes ``returns`` and ``rejected_return_cells``.
     """
     out = OutputFolder.at(spark, out_dir)
-    return out.write("returns", ingest_returns(read_input(spark, data_dir, "return_lines"), out))
+    lines = read_input(spark, data_dir, "return_lines")
+    return out.write("returns", ingest_returns(lines, out, settings.date_formats))
 
 
-def load_benchmarks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_benchmarks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Turn benchmark files into one row per line and benchmark.
 
     Writes ``benchmarks`` and ``rejected_benchmark_rows``.
     """
     out = OutputFolder.at(spark, out_dir)
-    return out.write("benchmarks", ingest_benchmarks(read_input(spark, data_dir, "bench_rows"), out))
+    rows = read_input(spark, data_dir, "bench_rows", settings.benchmarks)
+    return out.write("benchmarks", ingest_benchmarks(rows, out))
 
 
-def repair_factor_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_factor_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Rewrite factor exports as CSV that any tool can read, and return what became of each body line.
 
     Writes ``repaired_files`` and, for the lines with too few fields, ``rejected_factor_lines``.
     """
     out = OutputFolder.at(spark, out_dir)
     lines = read_input(spark, data_dir, "factor_lines")
-    repaired = materialize(factor_files.repair(lines, read_layout(spark, data_dir)))
+    repaired = materialize(factor_files.repair(lines, settings.layout))
     short = repaired.withColumn("reason", F.when(F.isnull("repaired"), "short"))
     out.write("rejected_factor_lines", factor_files.rejected_lines(short))
     factor_files.write_repaired(lines, repaired, out.table("repaired_files"))
     return repaired.drop("line")
 
 
-def audit_factor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_factor_files(spark: SparkSession, data_dir: str, settings: FileSettings = STANDARD_FILES) -> DataFrame:
     """Account for every line of every factor file, so that a bad delivery is seen before it is used."""
-    return factor_files.audit(read_input(spark, data_dir, "factor_lines"), read_layout(spark, data_dir))
+    lines = read_input(spark, data_dir, "factor_lines")
+    headers = factor_files.headers(lines, settings.layout)
+    return factor_files.audit(factor_files.parse_lines(lines, headers, settings.layout), headers)
+
+
+def date_format_report(spark: SparkSession, data_dir: str, settings: FileSettings = COMMON_DATES) -> DataFrame:
+    """Which date formats, and which months, each factor, return and benchmark file holds.
+
+    A text counts for the first of the formats that makes it a real day, or else for ``none``. Run this on
+    a new delivery to see which formats the loaders should be given.
+    """
+    sources = {
+        "factor": factor_files.date_texts(read_input(spark, data_dir, "factor_lines"), settings.layout),
+        "return": return_files.body_lines(read_input(spark, data_dir, "return_lines")),
+        "bench": read_input(spark, data_dir, "bench_rows", settings.benchmarks),
+    }
+    text, formats = F.col("text"), settings.date_formats
+    texts = [rows.selectExpr(f"'{name}' source", "file_id", "trim(date_text) text") for name, rows in sources.items()]
+    # Texts are counted first, so that each is parsed once per file.
+    counted = reduce(DataFrame.unionByName, texts).groupBy("source", "file_id", "text").count()
+    read = {"date_format": F.coalesce(format_of(text, formats), F.lit("none")), "day": parse_day(text, formats)}
+    return counted.withColumns(read).groupBy("source", "file_id", "date_format").agg(
+        F.sum("count").alias("n_lines"),
+        F.count_distinct(F.last_day("day")).alias("n_months"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    )

@@ -85,3 +85,29 @@ cells AS (
 SELECT file_id, line_no, col_no, asset_id, {_month_end("day_text")} AS month_end,
     {_number("cell")} AS ret
 FROM cells WHERE ret IS NOT NULL OR cell IN ('', 'NA', 'NaN')"""
+
+# Each common date format with the shape of its texts and DuckDB's name for it.
+DATE_SHAPES = [
+    ("yyyy-MM-dd", r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    ("M/d/yyyy", r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+    ("yyyyMMdd", r"\d{8}", "%Y%m%d"),
+    ("yyyy/M/d", r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
+    ("d/M/yyyy", r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y"),
+]
+
+DATE_READINGS = ", ".join(
+    f"{{'name': '{name}', 'day': CASE WHEN text SIMILAR TO '{shape}' THEN try_strptime(text, '{fields}')::DATE END}}"
+    for name, shape, fields in DATE_SHAPES
+)
+
+DATE_FORMATS_BY_FILE = f"""
+WITH texts AS (
+    SELECT 'factor' AS source, file_id, {_field("DATE")} AS text
+    FROM ({FACTOR_LINE_FATES}) WHERE fate NOT IN ('skipped', 'short')
+    UNION ALL SELECT 'return', file_id, trim(split_part(line, ',', 1), ' ')
+    FROM return_lines WHERE line_no > 1 AND trim(line, ' ') != ''
+    UNION ALL SELECT 'bench', file_id, trim(date_text, ' ') FROM bench_rows),
+parsed AS (SELECT *, [way FOR way IN [{DATE_READINGS}] IF year(way.day) > 0][1] AS reading FROM texts)
+SELECT source, file_id, coalesce(reading.name, 'none') AS date_format, count(*) AS n_lines,
+    count(DISTINCT last_day(reading.day)) AS n_months, min(reading.day) AS first_date, max(reading.day) AS last_date
+FROM parsed GROUP BY ALL"""

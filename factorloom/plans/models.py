@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,12 @@ from factorloom.operators.folds import FOLD
 from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
 from factorloom.plans.panels import FEATURES, TARGET, clean_panel
-from factorloom.session import materialize
+from factorloom.plans.settings import HOLDOUT_MODELS
+from factorloom.session import concurrently, materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
 SWEEP_MONTHS = (3, 6, 12, 24)
-# A few hold-out fits can afford to come closer to the exact model than hundreds of folds can.
-HOLDOUT_SVR = svr.SvrSettings(n_landmarks=512, tolerance=1e-4)
 
 
 class ModelInputs:
@@ -155,15 +154,18 @@ def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("model_name", *KEY, "prediction", "n_missing")
 
 
+def stored_forests(fitted: forest.Forests, out: OutputFolder) -> forest.Forests:
+    return forest.Forests(**{name: out.write(f"forest_{name}", rows) for name, rows in vars(fitted).items()})
+
+
 def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a random forest to each hold-out split and score its training and test rows.
 
-    Writes ``forest_trunks`` and ``forest_trees``.
+    Writes ``forest_scales``, ``forest_trunks`` and ``forest_branches``.
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
     fitted = forest.fit_forests(data.rows, data.holdouts, data.features)
-    trunks, trees = out.write("forest_trunks", fitted.trunks), out.write("forest_trees", fitted.trees)
-    scored = forest.score_forests(data.holdout_rows, forest.Forests(trunks, trees))
+    scored = forest.score_forests(data.holdout_rows, stored_forests(fitted, out))
     return scored.select("train_start", *KEY, "role", "label", "prediction")
 
 
@@ -173,7 +175,7 @@ def svr_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes ``svr_models``.
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
-    stored = out.write("svr_models", svr.fit_svr(data.rows, data.holdouts, data.features, HOLDOUT_SVR))
+    stored = out.write("svr_models", svr.fit_svr(data.rows, data.holdouts, data.features, svr.HOLDOUT_SVR))
     scored = svr.score_svr(data.holdout_rows, stored)
     return scored.select("train_start", *KEY, "role", "label", "gamma", "prediction")
 
@@ -182,14 +184,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the linear, forest and support-vector models on the same hold-out splits."""
     data = ModelInputs.read(spark, data_dir)
     task = data.rows.select(*KEY, "label", *data.features), data.holdouts, data.features
-    forecasts = {
-        "ols": linear.forecast_linear(*task),
-        "forest": forest.forecast_forest(*task),
-        "svr": svr.forecast_svr(*task, HOLDOUT_SVR),
-    }
-    predictions = reduce(
-        DataFrame.unionByName, (rows.withColumn("model", F.lit(name)) for name, rows in forecasts.items())
-    )
+    forecasts = concurrently(spark, [partial(forecast, *task) for forecast in HOLDOUT_MODELS.values()])
+    named = [rows.withColumn("model", F.lit(name)) for name, rows in zip(HOLDOUT_MODELS, forecasts)]
+    predictions = reduce(DataFrame.unionByName, named)
     errors = error_metrics(predictions, ["train_start", "model", "n_train", "n_test"], "label", "prediction")
     rank = F.row_number().over(Window.partitionBy("train_start").orderBy("mse", "model"))
     return errors.drop("n").withColumn("mse_rank", rank)

@@ -107,7 +107,7 @@ def knn_impute_by_month(spark: SparkSession, data_dir: str, out_dir: str | None
 def approx_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """``knn_impute`` from nearly nearest rows at a fraction of the cost, naming the donors used."""
     rows = _labelled_panel(spark, data_dir)
-    cells = imputation.nearest_donors(rows, _features(rows), slack=imputation.APPROXIMATE)
+    cells = imputation.nearest_donors(rows, _features(rows), approximation=imputation.APPROXIMATE)
     donors = [
         F.get("donors", position)[field].alias(f"donor{position + 1}_{name}")
         for position in range(imputation.N_DONORS)

@@ -37,8 +37,7 @@ def equal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weight_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``weight_matrices``: per portfolio, its weights by month and asset. Returns the filled cells."""
     cells = matrices.weight_cells(equal_weights(spark, data_dir))
-    export = OutputFolder.at(spark, out_dir).table("weight_matrices")
-    written = matrices.write_matrices(cells, PORTFOLIO, export)
+    written = matrices.write_matrices(cells, PORTFOLIO, OutputFolder.at(spark, out_dir), "weight_matrices")
     return written.select("portfolio_id", "month_label", "asset_id", "col_no", "weight")
 
 

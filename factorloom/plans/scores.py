@@ -86,8 +86,7 @@ def export_prediction_matrix(spark: SparkSession, data_dir: str, out_dir: str |
     Returns the filled cells.
     """
     cells = matrices.carried_cells(carry_leavers(spark, data_dir), STRATEGY, "outcome")
-    export = OutputFolder.at(spark, out_dir).table("prediction_matrices")
-    written = matrices.write_matrices(cells, STRATEGY, export)
+    written = matrices.write_matrices(cells, STRATEGY, OutputFolder.at(spark, out_dir), "prediction_matrices")
     return written.select(*STRATEGY_MONTH, "asset_id", "cell_value", "month_label")
 
 

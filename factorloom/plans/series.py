@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.operators import performance, ranking
 from factorloom.operators.skew import OrderedGroups
 from factorloom.plans.ingest import ingest_benchmarks
+from factorloom.plans.settings import STANDARD_FILES, FileSettings
 from factorloom.session import materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
@@ -70,9 +71,12 @@ def report_benchmarks(rows: DataFrame, out: OutputFolder) -> DataFrame:
     return out.write("benchmark_report", report)
 
 
-def benchmark_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def benchmark_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Maximum drawdown and information coefficient of every benchmark, from the raw benchmark files.
 
     Writes ``benchmark_report`` and ``rejected_benchmark_rows``.
     """
-    return report_benchmarks(read_input(spark, data_dir, "bench_rows"), OutputFolder.at(spark, out_dir))
+    rows = read_input(spark, data_dir, "bench_rows", settings.benchmarks)
+    return report_benchmarks(rows, OutputFolder.at(spark, out_dir))

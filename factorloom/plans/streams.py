@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import holdings
+from factorloom.plans.settings import STANDARD_FILES, FileSettings
 from factorloom.sources.inputs import read_input, stream_input
 from factorloom.sources.tables import OutputFolder
 from factorloom.streaming import monitors, panels
 
 
-def stream_factor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_factor_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
     """Load factor exports as they arrive. An old file that follows its correction does not undo it."""
     lines = stream_input(spark, data_dir, "factor_lines")
-    return panels.live_factor_files(lines, OutputFolder.at(spark, out_dir)).catch_up()
+    return panels.live_factor_files(lines, OutputFolder.at(spark, out_dir), settings.layout).catch_up()
 
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,38 +7,29 @@ all months, so the study looks ahead; ``point_in_time`` is the variant that does
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators import (
-    features,
-    folds,
-    forest,
-    holdings,
-    imputation,
-    inference,
-    linear,
-    panel,
-    performance,
-    ranking,
-    svr,
-    turnover,
-)
+from factorloom.operators import features, folds, holdings, inference, linear, panel, performance, ranking, turnover
 from factorloom.operators.folds import FOLD
 from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
+from factorloom.operators.skew import colocated
 from factorloom.plans.ingest import ingest_factors, ingest_returns
 from factorloom.plans.series import report_benchmarks
+from factorloom.plans.settings import FILLINGS, MODELS, STANDARD_STUDY, StudySettings
 from factorloom.session import Result, concurrently, materialize
 from factorloom.sources import factor_files, matrices
-from factorloom.sources.factor_files import DELIVERY_ORDER, STANDARD, FactorLayout
-from factorloom.sources.inputs import TEXT_DELIVERIES, read_input, read_layout
+from factorloom.sources.exports import is_exported
+from factorloom.sources.factor_files import DELIVERY_ORDER
+from factorloom.sources.inputs import TEXT_DELIVERIES, read_input
 from factorloom.sources.tables import OutputFolder
 
 OWNER = ("strategy",)
@@ -46,26 +37,18 @@ OWNER = ("strategy",)
 
 @dataclass(frozen=True)
 class Strategy:
-    """``forecast`` takes rows, folds and feature names, and returns the scored test rows.
-
-    Training starts strictly between ``start`` and ``end``. Stocks above the percentile ``cutoff`` are
-    held, and earn the returns dated ``return_lag`` months after they are picked.
-    """
+    """A ``target`` and the name of the ``model`` that forecasts it."""
 
     name: str
     target: str
-    forecast: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-    start: date = folds.STUDY_START
-    end: date = folds.STUDY_END
-    cutoff: int = ranking.CUTOFF
-    return_lag: int = 0
+    model: str
     exports_matrices: bool = False
 
 
-OLS_RETURN = Strategy("ols_return", "ret_score", linear.forecast_linear)
-OLS_CTEF = Strategy("ols_ctef", "ctef", linear.forecast_linear)
-FOREST = Strategy("forest", "ret_score", forest.forecast_forest, exports_matrices=True)
-SVR = Strategy("svr", "ret_score", svr.forecast_svr, exports_matrices=True)
+OLS_RETURN = Strategy("ols_return", "ret_score", "ols")
+OLS_CTEF = Strategy("ols_ctef", "ctef", "ols")
+FOREST = Strategy("forest", "ret_score", "forest", exports_matrices=True)
+SVR = Strategy("svr", "ret_score", "svr", exports_matrices=True)
 STRATEGIES = (OLS_RETURN, OLS_CTEF, FOREST, SVR)
 
 
@@ -100,23 +83,24 @@ class Study:
     """The study's stages. Each is computed once, when first needed, and stored in ``out``.
 
     ``read`` gives the input of a name: ``factor_lines``, ``return_lines`` or ``bench_rows``.
-    ``impute`` fills the gaps in a panel's features; on a very large panel, give it some slack.
     """
 
-    def __init__(
-        self,
-        read: Callable[[str], DataFrame],
-        out: OutputFolder,
-        layout: FactorLayout = STANDARD,
-        impute: Callable[[DataFrame, Sequence[str]], DataFrame] = imputation.impute,
-    ):
-        self.read, self.out, self.layout, self.impute = read, out, layout, impute
+    def __init__(self, read: Callable[[str], DataFrame], out: OutputFolder, settings: StudySettings = STANDARD_STUDY):
+        self.read, self.out, self.settings, self.layout = read, out, settings, settings.layout
         self._results, self._locks = {}, {}
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, out_dir: str | None, resume: bool = False) -> Study:
-        out = OutputFolder.at(spark, out_dir, resume)
-        return cls(partial(read_input, spark, data_dir), out, read_layout(spark, data_dir))
+    def at(
+        cls, spark: SparkSession, data_dir: str, out_dir: str | None, settings: StudySettings, resume: bool = False
+    ) -> Study:
+        read = partial(read_input, spark, data_dir, benchmarks=settings.benchmarks)
+        return cls(read, OutputFolder.at(spark, out_dir, resume), settings)
+
+    def under(self, settings: StudySettings) -> Study:
+        """A study that shares this one's prepared panels, but splits and holds by other ``settings``."""
+        other = copy(self)
+        other.settings = settings
+        return other
 
     def _once(self, name: str, compute: Callable[[], Result]) -> Result:
         """Strategies run side by side: the first to need a shared stage computes it, the others wait."""
@@ -129,9 +113,11 @@ class Study:
         return self._once(name, partial(self.read, name))
 
     def check_inputs(self) -> None:
-        """Record the size and checksum of each input, and refuse to resume on different ones."""
+        """Record the size and checksum of each input and of the settings, and refuse to resume on different ones."""
         measures = "count(*) as n_rows", "bit_xor(xxhash64(*)) as checksum"
-        sums = [self.input(name).selectExpr(f"'{name}' as input", *measures) for name in TEXT_DELIVERIES]
+        inputs = {name: self.input(name) for name in TEXT_DELIVERIES}
+        inputs["settings"] = self.out.spark.range(1).select(F.lit(repr(self.settings)).alias("settings"))
+        sums = [rows.selectExpr(f"'{name}' as input", *measures) for name, rows in inputs.items()]
         found = materialize(reduce(DataFrame.unionByName, sums))
         changed = set(found.collect()) - set(self.out.write("inputs", found).collect())
         if changed:
@@ -140,27 +126,41 @@ class Study:
 
     def audit(self) -> DataFrame:
         """Store ``factor_file_audit``: what became of the lines of each factor file."""
-        lines = self.input("factor_lines")
-        return self.out.write("factor_file_audit", partial(factor_files.audit, lines, self.layout))
+        headers = factor_files.headers(self.input("factor_lines"), self.layout)
+        return self.out.write("factor_file_audit", lambda: factor_files.audit(self._parsed_lines(), headers))
+
+    def _parsed_lines(self) -> DataFrame:
+        return self._once("parsed", lambda: ingest_factors(self.input("factor_lines"), self.out, self.layout))
 
     def factors(self) -> DataFrame:
+        """The typed panel, laid out so that choosing each row's last delivery and labelling share a shuffle."""
+
         def load() -> DataFrame:
-            return ingest_factors(self.input("factor_lines"), self.out, self.layout).drop(*DELIVERY_ORDER)
+            accepted = colocated(self._parsed_lines().where(F.isnull("reason")), ["security_id"])
+            return factor_files.typed_panel(accepted, self.layout).drop(*DELIVERY_ORDER)
 
         return self._once("factors", load)
 
     def returns(self) -> DataFrame:
-        return self._once("returns", lambda: ingest_returns(self.input("return_lines"), self.out))
+        formats = self.settings.date_formats
+        return self._once("returns", lambda: ingest_returns(self.input("return_lines"), self.out, formats))
+
+    def labelled(self, target: str) -> DataFrame:
+        """The rows that have a label for ``target``, with their features as delivered."""
+
+        def label() -> DataFrame:
+            return panel.drop_empty_columns(materialize(panel.labelled(self.factors(), target).drop(target)))
+
+        return self._once(f"labelled {target}", label)
 
     def prepared(self, target: str) -> PreparedPanel:
         """Store ``<target>/panel`` and ``<target>/features``."""
         out = self.out / target
 
         def fill_and_scale() -> DataFrame:
-            rows = panel.labelled(self.factors(), target).drop(target)
-            rows = panel.drop_empty_columns(materialize(rows))
+            rows = self.labelled(target)
             names = panel.value_columns(rows)
-            return features.normalize(self.impute(rows, names), names).drop("norm")
+            return features.normalize(FILLINGS[self.settings.filling](rows, names), names).drop("norm")
 
         def prepare() -> PreparedPanel:
             rows = out.write("panel", fill_and_scale)
@@ -169,13 +169,19 @@ class Study:
 
         return self._once(target, prepare)
 
+    def holdout_split(self, rows: DataFrame) -> DataFrame:
+        return folds.holdout_folds(rows, [self.settings.holdout_start], self.settings.holdout_months)
+
+    def walk_forward(self, rows: DataFrame) -> DataFrame:
+        return folds.walk_forward_folds(rows, self.settings.start, self.settings.end)
+
     def holdout(self) -> DataFrame:
         """Store under ``holdout`` the test errors and the full summary of one linear fit."""
         data, out = self.prepared("ret_score"), self.out / "holdout"
 
         def report() -> DataFrame:
             rows, names = data.rows, data.features
-            split = folds.holdout_folds(rows, folds.HOLDOUT_STARTS[:1])
+            split = self.holdout_split(rows)
             fit = inference.fit_with_intercept(rows, split, names)
             steps = [
                 lambda: linear.forecast_linear(rows, split, names),
@@ -190,24 +196,33 @@ class Study:
 
         return out.write("report", report).drop("train_start")
 
-    def backtest(self, strategy: Strategy) -> Backtest:
-        """Store a strategy's results under its name."""
-        out = self.out / strategy.name
+    def with_picks(self, scored: DataFrame, strategy: Strategy, *extra: str) -> DataFrame:
+        """``ranked_in_folds``, with the ``strategy`` and whether each row is ``held``."""
+        is_held = F.zeroifnull("percentile") > self.settings.cutoff
+        return ranked_in_folds(scored, *extra).withColumns({"held": is_held, "strategy": F.lit(strategy.name)})
+
+    def predictions(self, strategy: Strategy) -> DataFrame:
+        """Store ``<strategy>/predictions``: the test rows of its final folds. Warns if there are none."""
 
         def predict() -> DataFrame:
             data = self.prepared(strategy.target)
-            calendar = folds.walk_forward_folds(data.rows, strategy.start, strategy.end).where("is_final")
-            ranked = ranked_in_folds(strategy.forecast(data.model_rows, calendar, data.features))
-            is_held = F.zeroifnull("percentile") > strategy.cutoff
-            return ranked.withColumns({"held": is_held, "strategy": F.lit(strategy.name)})
+            calendar = self.walk_forward(data.rows).where("is_final")
+            if calendar.isEmpty():
+                dates = f"between {self.settings.start} and {self.settings.end}"
+                warnings.warn(f"{strategy.name} has no folds: no training can start {dates}.", stacklevel=2)
+            return self.with_picks(MODELS[strategy.model](data.model_rows, calendar, data.features), strategy)
 
-        steps = [partial(out.write, "predictions", predict), self.returns]
-        predictions, returns = concurrently(out.spark, steps)
+        return (self.out / strategy.name).write("predictions", predict)
+
+    def backtest(self, strategy: Strategy) -> Backtest:
+        """Store a strategy's results under its name."""
+        out = self.out / strategy.name
+        predictions, returns = concurrently(out.spark, [partial(self.predictions, strategy), self.returns])
         picks = predictions.where("held")
         held = out.write("holdings", holdings.distinct_holdings(picks, OWNER))
 
         def earn() -> Backtest:
-            months = out.write("returns", holdings.backtest(held, returns, OWNER, strategy.return_lag))
+            months = out.write("returns", holdings.backtest(held, returns, OWNER, self.settings.return_lag))
             summary = out.write("information_coefficient", performance.evaluate(months, OWNER))
             return Backtest(predictions, months, summary)
 
@@ -242,16 +257,18 @@ def _exports(picks: DataFrame, held: DataFrame, out: OutputFolder) -> list[Calla
         "weight_matrices": matrices.weight_cells(holdings.with_equal_weights(held, OWNER)),
         "prediction_matrices": matrices.carried_cells(turnover.carry_leavers(picks, OWNER), OWNER, "label"),
     }
-    pending = [name for name in cells if not out.is_done(name)]
-    return [partial(matrices.write_matrices, cells[name], OWNER, out.table(name)) for name in pending]
+    pending = [name for name in cells if not (out.resume and is_exported(out, name))]
+    return [partial(matrices.write_matrices, cells[name], OWNER, out, name) for name in pending]
 
 
-def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """Make the model-ready panel of both targets from raw factor files: label, fill gaps and scale.
 
     Writes each target's ``panel`` and ten ``features``, and ``rejected_factor_lines``.
     """
-    study = Study.at(spark, data_dir, out_dir)
+    study = Study.at(spark, data_dir, out_dir, settings)
 
     def prepare(target: str) -> DataFrame:
         rows = study.prepared(target).rows.withColumn("target", F.lit(target))
@@ -261,29 +278,36 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reduce(DataFrame.unionByName, panels)
 
 
-def holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holdout_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """One row with the test errors and the quality of a linear fit to two months of the raw files.
 
     Writes the fit's ``terms``, ``fit_statistics`` and ``residual_diagnostics`` under ``holdout``.
     """
-    return Study.at(spark, data_dir, out_dir).holdout()
+    return Study.at(spark, data_dir, out_dir, settings).holdout()
 
 
-def holdout_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holdout_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """The terms of the fit behind ``holdout_report``, with standard errors, t tests and 95% intervals."""
-    data = Study.at(spark, data_dir, out_dir).prepared("ret_score")
-    split = folds.holdout_folds(data.rows, folds.HOLDOUT_STARTS[:1])
+    study = Study.at(spark, data_dir, out_dir, settings)
+    data = study.prepared("ret_score")
+    split = study.holdout_split(data.rows)
     return inference.term_inference(inference.fit_with_intercept(data.rows, split, data.features)).drop(*FOLD)
 
 
-def walk_forward_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def walk_forward_picks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """From raw factor files, the top 30% of each fold's test month by that fold's linear model.
 
     Writes each test month's model to ``linear_models``, the ``picks`` and the final folds' ``holdings``.
     """
-    study = Study.at(spark, data_dir, out_dir)
+    study = Study.at(spark, data_dir, out_dir, settings)
     data, out = study.prepared("ret_score"), study.out
-    models = linear.fit_linear(data.rows, folds.walk_forward_folds(data.rows), data.features)
+    models = linear.fit_linear(data.rows, study.walk_forward(data.rows), data.features)
     out.write("linear_models", models.where("is_final"))
     ranked = ranked_in_folds(linear.predict_linear(data.rows, models, data.features), "is_final")
     columns = ["train_start", *KEY, "asset_id", "label", "prediction", "percentile", "is_final"]
@@ -303,43 +327,55 @@ def _scored_report(result: Backtest) -> DataFrame:
     return rows.select(*KEY, "asset_id", "label", "prediction", "held", "ret", "growth")
 
 
-def ols_return_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ols_return_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """Monthly return, growth of 1 and information coefficient of the linear strategy on return scores.
 
     Writes its predictions, holdings, returns and information coefficient under ``ols_return``.
     """
-    return _monthly_report(Study.at(spark, data_dir, out_dir).backtest(OLS_RETURN))
+    return _monthly_report(Study.at(spark, data_dir, out_dir, settings).backtest(OLS_RETURN))
 
 
-def ols_growth_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ols_growth_curves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """The mean label of the linear strategy's picks, compounded, beside the growth that they realised."""
-    result = Study.at(spark, data_dir, out_dir).backtest(OLS_RETURN)
+    result = Study.at(spark, data_dir, out_dir, settings).backtest(OLS_RETURN)
     labels = performance.mean_value_growth(result.predictions.where("held"), OWNER, "label")
     realised = result.months.selectExpr("month_end", "growth as realised_growth")
     return labels.selectExpr("month_end", "mean_label", "growth as label_growth").join(realised, "month_end")
 
 
-def ols_ctef_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ols_ctef_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """``ols_return_backtest`` for a model of the next earnings forecast score, under ``ols_ctef``."""
-    return _monthly_report(Study.at(spark, data_dir, out_dir).backtest(OLS_CTEF))
+    return _monthly_report(Study.at(spark, data_dir, out_dir, settings).backtest(OLS_CTEF))
 
 
-def forest_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """Every row that the random forest strategy scores, whether it is held, and its month's result.
 
     Writes the tables of ``ols_return_backtest`` and both CSV matrices under ``forest``.
     """
-    return _scored_report(Study.at(spark, data_dir, out_dir).backtest(FOREST))
+    return _scored_report(Study.at(spark, data_dir, out_dir, settings).backtest(FOREST))
 
 
-def svr_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def svr_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """``forest_backtest`` for the support-vector strategy, under ``svr``."""
-    return _scored_report(Study.at(spark, data_dir, out_dir).backtest(SVR))
+    return _scored_report(Study.at(spark, data_dir, out_dir, settings).backtest(SVR))
 
 
-def run_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
+) -> DataFrame:
     """Run the benchmark report, the hold-out report and all four backtests; one row per strategy.
 
     Run again on the same ``out_dir``, it carries on after the last table that was finished.
     """
-    return Study.at(spark, data_dir, out_dir, resume=True).run()
+    return Study.at(spark, data_dir, out_dir, settings, resume=True).run()

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import parse_compact_day
 from factorloom.functions.values import finite, parse_decimal
-from factorloom.sources.text_files import column_name, with_header
+from factorloom.sources.text_files import UNFIT_FOR_NAMES, column_name, with_header
 
 BENCHMARKS = ("emerging", "overseas", "large_cap")
+DATE_FIELDS = ("date_text", "date")
 
 
-def benchmark_rows(lines: DataFrame) -> DataFrame:
+def benchmark_rows(lines: DataFrame, benchmarks: Sequence[str] = BENCHMARKS) -> DataFrame:
     """Turn the lines of headed CSV files into rows with ``date_text`` and one column per benchmark.
 
-    The first file's header names the fields, the date first. Later files may have them in any order.
+    Each file's own header says where its fields are, whatever their case and punctuation. Of repeated
+    names the first counts, and a missing one gives nulls. If no file has any of them, that is an error.
     """
+    columns = [column_name(name) for name in benchmarks]
     split = F.transform(F.split("line", ","), lambda field: F.btrim(field, F.lit(' "')))
-    headers = lines.where("line_no = 1").select("file_id", split.alias("names"))
-    body = lines.where("line_no > 1 and trim(line) != ''").withColumn("fields", split)
-    date_field, *benchmarks = headers.agg(F.min_by("names", "file_id")).first()[0] or ["Date", *BENCHMARKS]
+    names = F.transform(split, lambda name: F.lower(F.regexp_replace(name, UNFIT_FOR_NAMES, "_")))
+    headers = lines.where("line_no = 1").select("file_id", names.alias("names"))
+    any_known, example = headers.agg(F.bool_or(F.arrays_overlap("names", F.lit(columns))), F.min("names")).first()
+    if example and not any_known:
+        raise ValueError(f"No benchmark file has any of {columns}; name the benchmarks among {example}.")
 
     def field(name: str) -> Column:
         return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
-    day = field(date_field).alias("date_text")
-    returns = [parse_decimal(field(name)).alias(column_name(name)) for name in benchmarks]
-    known = F.size(F.array_except("names", F.lit([date_field, *benchmarks]))) == 0
-    stray = headers.where(~known).first()
-    if stray:
-        raise ValueError(f"Benchmark file {stray.file_id} has fields that the first lacks: {stray.names}")
+    body = lines.where("line_no > 1 and trim(line) != ''").withColumn("fields", split)
+    day = F.coalesce(*map(field, DATE_FIELDS)).alias("date_text")
+    returns = [parse_decimal(field(name)).alias(name) for name in columns]
     return with_header(body, headers).select("file_id", "line_no", day, *returns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.functions.dates import parse_day
+from factorloom.functions.dates import DATE_FORMATS, day_pattern, parse_day
 from factorloom.functions.values import asset_of, csv_quoted, finite, parse_decimal
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import latest_per_key
@@ -33,18 +33,16 @@ REJECTIONS = ("short", "no_id", "bad_date")
 
 @dataclass(frozen=True)
 class FactorLayout:
-    """Which factor fields the files have, besides the fixed ones."""
+    """Which factor fields the files have, besides the fixed ones, and how they write dates."""
 
     factors: tuple[str, ...]
+    date_formats: tuple[str, ...] = DATE_FORMATS
 
     def __post_init__(self):
         if len(self.numbers) != len(self.factors) + 2:
             raise ValueError(f"Factor names must give distinct column names: {self.factors}")
-
-    @classmethod
-    def from_header(cls, line: str) -> FactorLayout:
-        names = (name.strip(" ") for name in line.split(","))
-        return cls(tuple(sorted(name for name in names if name not in FIXED_FIELDS)))
+        if not [day_pattern(date_format) for date_format in self.date_formats]:
+            raise ValueError("At least one date format is needed")
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -126,7 +124,7 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout
     checked = (
         _with_fields(with_header(lines, file_headers), layout)
         .withColumns(keys)
-        .withColumn("month_end", F.last_day(parse_day(F.col("day"))))
+        .withColumn("month_end", F.last_day(parse_day(F.col("day"), layout.date_formats)))
         .withColumn("reason", reason)
     )
     texts = F.transform("numbers_at", lambda index: F.get("fields", index))
@@ -140,6 +138,12 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout
     )
 
 
+def date_texts(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
+    """``file_id`` and ``date_text`` of every body line that has enough fields."""
+    split = _with_fields(with_header(body_lines(lines), headers(lines, layout)), layout)
+    return split.where(F.col("n_pieces") >= len(layout.fields)).selectExpr("file_id", "get(fields, date_at) date_text")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isin(*REJECTIONS)).select(*DELIVERY_ORDER, "reason", "line")
 
@@ -156,10 +160,9 @@ def typed_panel(parsed: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame
     )
 
 
-def audit(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
-    """Per file, whether its header is right and what became of each of its lines."""
-    file_headers = headers(lines, layout)
-    fates = materialize(parse_lines(lines, file_headers, layout).select("file_id", "reason", *KEY))
+def audit(parsed: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Per file, whether its header is right and what became of each of its lines, from ``parse_lines``."""
+    fates = materialize(parsed.select("file_id", "reason", *KEY))
     reasons = {f"n_{reason}": F.col("reason") == reason for reason in ("skipped", *REJECTIONS)}
     counts = fates.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),

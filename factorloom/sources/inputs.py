@@ -6,14 +6,15 @@ Each is ``<name>.parquet``, a file or a folder. The three vendor deliveries may
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorloom.operators.holdings import returns_by_month
 from factorloom.sources.benchmark_files import BENCHMARKS, benchmark_rows
-from factorloom.sources.factor_files import FIXED_FIELDS, STANDARD, FactorLayout
+from factorloom.sources.factor_files import STANDARD
 from factorloom.sources.tables import hadoop_path, path_exists
-from factorloom.sources.text_files import read_lines, trimmed_fields
+from factorloom.sources.text_files import read_lines
 
 PANEL_VALUES = tuple(STANDARD.numbers)
 LINES = "file_id long, line_no long, line string"
@@ -57,23 +58,15 @@ def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
     return rows
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, benchmarks: Sequence[str] = BENCHMARKS) -> DataFrame:
+    """One input. ``benchmarks`` are the fields to take from benchmark files that come as text."""
     path = f"{data_dir}/{name}.parquet"
     if name in TEXT_DELIVERIES and not path_exists(spark, path):
         lines = read_lines(spark, f"{data_dir}/{name}")
-        return benchmark_rows(lines) if name == "bench_rows" else lines
+        return benchmark_rows(lines, benchmarks) if name == "bench_rows" else lines
     return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
-def read_layout(spark: SparkSession, data_dir: str) -> FactorLayout:
-    """The standard layout for a table of factor lines. Text files may have any factors, the same in all."""
-    if path_exists(spark, f"{data_dir}/factor_lines.parquet"):
-        return STANDARD
-    is_header = F.size(F.array_except(F.lit(list(FIXED_FIELDS)), trimmed_fields("value"))) == 0
-    header = spark.read.text(f"{data_dir}/factor_lines").where(is_header).first()
-    return FactorLayout.from_header(header.value) if header else STANDARD
-
-
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asset_returns`` keyed by asset and month, as holdings are."""
     return returns_by_month(read_input(spark, data_dir, "asset_returns"))

@@ -16,9 +16,19 @@ from factorloom.functions.dates import month_label
 from factorloom.functions.values import csv_quoted
 from factorloom.operators.skew import SUM, OrderedGroups, join_lookup
 from factorloom.session import block_rows, materialize, shuffle_partitions
-from factorloom.sources.tables import Table
+from factorloom.sources.exports import export
+from factorloom.sources.tables import OutputFolder
 
 DATE_HEADING = "DATE"
+# Options under which Spark's CSV writer passes a finished line through as it is.
+VERBATIM = {
+    "sep": "\x1f\x1e\x1d\x1c",
+    "quote": "",
+    "escapeQuotes": False,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def weight_cells(weighted: DataFrame) -> DataFrame:
@@ -35,50 +45,46 @@ def carried_cells(carried: DataFrame, by: Sequence[str], value: str) -> DataFram
 
 
 def _columns(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each owner's assets with their ``col_no``, the date being 1, their ``sheet`` and ``place`` on it."""
-    width = block_rows(cells.sparkSession)
+    """Each owner's assets with their ``col_no``, the date being 1."""
     assets = materialize(cells.select(*by, "asset_id").distinct())
     numbered = OrderedGroups.of(assets, by, ["asset_id"]).running("number", SUM, F.lit(1))
-    return numbered.rows.selectExpr(
-        *by,
-        "asset_id",
-        "int(number + 1) as col_no",
-        f"(number - 1) div {width} as sheet",
-        f"int((number - 1) % {width} + 1) as place",
-    )
+    return numbered.rows.selectExpr(*by, "asset_id", "int(number + 1) as col_no")
 
 
-def _lines(placed: DataFrame, columns: DataFrame, sheet: list[str]) -> DataFrame:
-    """The text ``line`` of each sheet and ``month_label``. The header is the line without a month."""
+def _lines(placed: DataFrame, columns: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The text ``line`` of each owner and ``month_label``. The header is the line without a month."""
     asset = F.col("asset_id")
     heading = F.when(asset.rlike('[,"\r\n]'), csv_quoted(asset)).otherwise(asset)
-    headings = columns.select(*sheet, "place", heading.alias("text"))
-    values = placed.selectExpr(*sheet, "month_label", "place", "string(cell_value) as text")
-    rows = values.unionByName(headings, allowMissingColumns=True).groupBy(*sheet, "month_label")
-    filled = rows.agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("cells"))
-    widths = columns.groupBy(*sheet).agg(F.max("place").alias("n_places"))
+    headings = columns.select(*by, "col_no", heading.alias("text"))
+    values = placed.selectExpr(*by, "month_label", "col_no", "string(cell_value) as text")
+    rows = values.unionByName(headings, allowMissingColumns=True).groupBy(*by, "month_label")
+    filled = rows.agg(F.sort_array(F.collect_list(F.struct("col_no", "text"))).alias("cells"))
+    widths = columns.groupBy(*by).agg(F.max("col_no").alias("width"))
 
-    commas = "repeat(',', cell.place - zeroifnull(get(cells, i - 1).place))"
+    commas = "repeat(',', cell.col_no - coalesce(get(cells, i - 1).col_no, 1))"
     line = F.concat(
         F.coalesce("month_label", F.lit(DATE_HEADING)),
         F.expr(f"array_join(transform(cells, (cell, i) -> {commas} || cell.text), '')"),
-        F.expr("repeat(',', n_places - element_at(cells, -1).place)"),
+        F.expr("repeat(',', width - element_at(cells, -1).col_no)"),
     )
-    return filled.join(widths, sheet, "left").select(*sheet, "month_label", line.alias("line"))
+    return filled.join(widths, list(by), "left").select(*by, "month_label", "width", line.alias("line"))
 
 
-def write_matrices(cells: DataFrame, by: Sequence[str], table: Table) -> DataFrame:
-    """Replace the export with one headed CSV matrix per owner, and return the cells with their ``col_no``.
+def write_matrices(cells: DataFrame, by: Sequence[str], out: OutputFolder, name: str) -> DataFrame:
+    """Replace the export ``name`` with one headed CSV matrix per owner; return the cells with their ``col_no``.
 
     ``cells`` has one ``cell_value`` per owner, ``month_label`` and ``asset_id``. Months and assets are
-    in ascending order and other cells are blank. If an owner has more assets than a block has rows,
-    matrices continue on further ``sheet`` files, so that no line or file is unbounded.
+    in ascending order and other cells are blank. A matrix is one file. Only one with more assets than a
+    block has rows may come in several parts of whole lines, which follow in the order of their names.
     """
     cells = materialize(cells)
     columns = materialize(_columns(cells, by))
     placed = join_lookup(cells, columns, [*by, "asset_id"], "left")
-    file = list(by) if columns.where("sheet > 0").isEmpty() else [*by, "sheet"]
-    lines = _lines(placed, columns, [*by, "sheet"]).repartition(shuffle_partitions(table.spark), *file)
-    ordered = lines.sortWithinPartitions(*file, F.asc_nulls_first("month_label")).select(*file, "line")
-    table.publish(ordered.write.partitionBy(*file).text)
-    return placed.drop("sheet", "place")
+    part = F.when(F.col("width") > block_rows(out.spark), F.col("month_label"))
+    lines = _lines(placed, columns, by).withColumn("part", part)
+    lines = lines.repartitionByRange(shuffle_partitions(out.spark), *by, "part")
+    # The writer would quote a line break inside an asset id, so the text on either side is a row of its own.
+    rows = lines.select(*by, "month_label", F.posexplode(F.split("line", "\n")).alias("row_no", "row"))
+    ordered = rows.sortWithinPartitions(*by, "month_label", "row_no").select(*by, "row")
+    export(out, name, ordered.write.partitionBy(*by).options(**VERBATIM).csv)
+    return placed

@@ -5,10 +5,12 @@ Lines are split into arrays, never into table columns, so the width of a file do
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import parse_day
+from factorloom.functions.dates import DATE_FORMATS, parse_day
 from factorloom.functions.values import finite, parse_decimal
 from factorloom.sources.text_files import trimmed_fields, with_header
 
@@ -17,15 +19,17 @@ HEADER_LINE = 1
 MISSING = ("", "NA", "NaN")
 
 
-def matrix_cells(lines: DataFrame) -> DataFrame:
+def body_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the header that hold more than spaces, each with its ``date_text``."""
+    body = lines.where((F.col("line_no") > HEADER_LINE) & (F.trim("line") != ""))
+    return body.withColumn("date_text", F.trim(F.substring_index("line", ",", 1)))
+
+
+def matrix_cells(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One row per line and named asset column, with the cell's ``text``, ``ret`` and ``valid``."""
-    number, asset_names = F.col("line_no"), trimmed_fields("line").alias("names")
-    headers = lines.where(number == HEADER_LINE).select("file_id", asset_names)
-    body = (
-        lines.where((number > HEADER_LINE) & (F.trim("line") != ""))
-        .withColumns({"fields": F.split("line", ","), "day": F.trim(F.substring_index("line", ",", 1))})
-        .withColumn("month_end", F.last_day(parse_day(F.col("day"))))
-    )
+    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", trimmed_fields("line").alias("names"))
+    month_end = F.last_day(parse_day(F.col("date_text"), date_formats))
+    body = body_lines(lines).withColumns({"fields": F.split("line", ","), "month_end": month_end})
     each_cell = F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell")
     cells = with_header(body, headers, "inner").select("file_id", "line_no", "month_end", each_cell)
     named = cells.where("position > 0 and cell.names != ''").selectExpr(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from factorloom.operators.skew import SUM, OrderedGroups, broadcast_if_small, join_lookup
 from factorloom.session import materialize
 
+UNFIT_FOR_NAMES = r"\W+|^(?=\d)"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``line`` for every line of every file, even files read in many splits.
@@ -40,7 +42,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_name(field: str) -> str:
     """A header field as a plain column name: ``Book/Price`` becomes ``book_price``, ``12M`` ``_12m``."""
-    return re.sub(r"\W+|^(?=\d)", "_", field.strip(), flags=re.ASCII).lower()
+    return re.sub(UNFIT_FOR_NAMES, "_", field.strip(), flags=re.ASCII).lower()
 
 
 def trimmed_fields(line: Column | str) -> Column:

@@ -30,14 +30,15 @@ def distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.nansum(squares, axis=1) / np.where(shared > 0, shared, np.nan))
 
 
-def nearest_donors(rows: pd.DataFrame, features: list[str], within_month: bool = False) -> pd.DataFrame:
+def nearest_donors(rows: pd.DataFrame, features: list[str], within_month: bool = False, pool=None) -> pd.DataFrame:
     """Per missing cell, its ``filled`` value and the distance of its ``second`` donor."""
     rows = rows.sort_values(KEY)
     cells = []
     for _, scope in rows.groupby("month_end") if within_month else [(None, rows)]:
         points, keys = scope[features].to_numpy(), scope[KEY].to_numpy()
+        others = points if pool is None else pool.sort_values(KEY)[features].to_numpy()
         for row, column in np.argwhere(np.isnan(points)):
-            away, values = distances(points, points[row]), points[:, column]
+            away, values = distances(others, points[row]), others[:, column]
             eligible = np.flatnonzero(~np.isnan(away) & ~np.isnan(values))
             donors = eligible[np.argsort(away[eligible], kind="stable")[:2]]
             if len(donors) == 0:
@@ -51,8 +52,8 @@ def nearest_donors(rows: pd.DataFrame, features: list[str], within_month: bool =
     return pd.DataFrame(cells, columns=[*KEY, "feature", "filled", "second"])
 
 
-def imputed(rows: pd.DataFrame, features: list[str], within_month: bool = False) -> pd.DataFrame:
-    fills = nearest_donors(rows, features, within_month).pivot(index=KEY, columns="feature", values="filled")
+def imputed(rows: pd.DataFrame, features: list[str], within_month: bool = False, donors=None) -> pd.DataFrame:
+    fills = nearest_donors(rows, features, within_month, donors).pivot(index=KEY, columns="feature", values="filled")
     return rows.set_index(KEY).fillna(fills).reset_index()
 
 
@@ -75,11 +76,11 @@ def split(rows: pd.DataFrame, start: date, test_month: date):
     return rows[(rows.month_end >= start) & (rows.month_end < test_month)], rows[rows.month_end == test_month]
 
 
-def walk_forward(rows: pd.DataFrame):
+def walk_forward(rows: pd.DataFrame, after: date = date(2003, 10, 1), before: date = date(2019, 1, 1)):
     """(train_start, test_month, training rows, test rows) of every fold."""
     last = rows.month_end.max()
     for start in sorted(set(rows.month_end)):
-        if date(2003, 10, 1) < start < min(date(2019, 1, 1), last):
+        if after < start < min(before, last):
             test_month = min(months_after(start, 12), last)
             train, test = split(rows, start, test_month)
             if len(test):
@@ -105,11 +106,11 @@ def percentiles(values: pd.Series) -> pd.Series:
     return np.maximum(1, -(-100 * lower // (values.count() - 1)))
 
 
-def picks(rows: pd.DataFrame) -> pd.DataFrame:
+def picks(rows: pd.DataFrame, *bounds: date) -> pd.DataFrame:
     features = best_features(rows)
     folds = [
         predicted(train, test, features).assign(train_start=start)
-        for start, _, train, test in walk_forward(rows)
+        for start, _, train, test in walk_forward(rows, *bounds)
     ]
     scored = pd.concat(folds, ignore_index=True)
     scored["percentile"] = scored.groupby("train_start").prediction.transform(percentiles)

@@ -1,5 +1,6 @@
 """Helpers for running SQL beside Spark and comparing tables."""
 
+import csv
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -49,6 +50,20 @@ def stored(spark, out_dir, name: str) -> pd.DataFrame:
     return frame(OutputFolder.at(spark, out_dir).table(name).read())
 
 
+def read_matrices(folder: Path, owner: str) -> pd.DataFrame:
+    """The filled cells of an export as any CSV reader finds them, checking each matrix's shape and order."""
+    cells = []
+    for owner_folder in {path.parent for path in folder.rglob("*.csv")}:
+        text = "".join(path.read_text(encoding="utf-8") for path in sorted(owner_folder.glob("*.csv")))
+        (heading, *assets), *lines = csv.reader(text.splitlines(keepends=True))
+        assert heading == "DATE" and lines == sorted(lines) and assets == sorted(set(assets))
+        name = str(owner_folder.relative_to(folder)).removeprefix(f"{owner}=")
+        for month, *texts in lines:
+            filled = [cell for cell in enumerate(zip(assets, texts, strict=True), 2) if cell[1][1]]
+            cells += [(name, month, asset, col_no, float(text)) for col_no, (asset, text) in filled]
+    return pd.DataFrame(cells, columns=[owner, "month_label", "asset_id", "col_no", "cell_value"])
+
+
 def _sorted(rows: pd.DataFrame) -> pd.DataFrame:
     floats = list(rows.select_dtypes(float))
     order = [name for name in rows if name not in floats] + floats

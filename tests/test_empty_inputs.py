@@ -15,6 +15,8 @@ FIXED_ROWS = {
     "target_histogram": 20,
     "holdout_report": 1,
     "run_study": 4,
+    "configured_study": 4,
+    "run_experiment": 1,
     "merge_panel_deliveries": 4,
 }
 
@@ -24,6 +26,7 @@ def empty_runs(request, spark, tmp_path_factory):
     return run_ahead(request, spark, made_up.write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
+@pytest.mark.filterwarnings("ignore:.* has no folds")
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_without_rows(empty_runs, job):
     assert len(empty_runs[job].result()) == FIXED_ROWS.get(job.__name__, 0)

@@ -4,13 +4,15 @@ import csv
 from datetime import date
 from pathlib import Path
 
-import pandas as pd
+import numpy as np
 import pytest
 
 from factorloom.plans import ingest, ingest_sql, panels, portfolios, scores
-from factorloom.sources import factor_files
+from factorloom.plans.settings import FileSettings
+from factorloom.sources import factor_files, matrices
 from factorloom.sources.tables import OutputFolder
-from tests.support import assert_same_rows, frame, settings, sql, stored
+from tests import made_up
+from tests.support import assert_same_rows, frame, read_matrices, settings, sql, stored
 
 
 def write_text(path: Path, lines, ending="\n"):
@@ -22,28 +24,6 @@ def export_folder(spark, out_dir, name) -> Path:
     return Path(OutputFolder.at(spark, out_dir).table(name).latest_folder())
 
 
-def number_of(folder: Path) -> int:
-    return int(folder.name.split("=")[1])
-
-
-def read_matrices(folder: Path, owner: str) -> pd.DataFrame:
-    """The filled cells of an export, checking the shape and order of each file on the way."""
-    cells = []
-    for owner_folder in folder.glob(f"{owner}=*"):
-        assets = []
-        for path in sorted(owner_folder.rglob("part-*"), key=lambda path: number_of(path.parent)):
-            header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
-            assert header[0] == "DATE" and lines == sorted(lines)
-            assert list(path.parent.glob("part-*")) == [path]
-            for month, *texts in lines:
-                for col_no, (asset, text) in enumerate(zip(header[1:], texts, strict=True), 2 + len(assets)):
-                    if text:
-                        cells.append((number_of(owner_folder), month, asset, col_no, float(text)))
-            assets += header[1:]
-        assert assets == sorted(set(assets))
-    return pd.DataFrame(cells, columns=[owner, "month_label", "asset_id", "col_no", "cell_value"])
-
-
 @pytest.mark.parametrize(
     "name, job, statement",
     [
@@ -62,12 +42,31 @@ def test_text_files_in_many_splits_load_like_their_lines(spark, tiny_dir, tmp_pa
         assert_same_rows(job(spark, str(tmp_path)), expected.assign(file_id=expected.file_id.map(numbers)))
 
 
-def test_text_files_may_name_their_own_factors(spark, tmp_path):
+def test_one_files_odd_header_does_not_affect_the_others(spark, tmp_path):
+    # Made-up exports with faulty headers: a trailing comma, a missing name, a repeated name. The last is sound.
+    header = ",".join(factor_files.STANDARD.fields)
+    headers = [header + ",", header.replace("F05", "Value"), header.replace("F02", "F01"), header]
+    lines = []
+    for file_id, names in enumerate(headers, 1):
+        texts = ["Export", "", "", "", names, f"A,Name,1/30/2004,ID0000{file_id},X," + ",".join(map(str, range(24)))]
+        write_text(tmp_path / "text" / "factor_lines" / f"{file_id}.csv", texts)
+        lines += [(file_id, line_no, text) for line_no, text in enumerate(texts, 1)]
+    text_dir, table_dir = str(tmp_path / "text"), made_up.write_tables(tmp_path / "tables", {"factor_lines": lines})
+    rows = frame(ingest.load_factor_files(spark, text_dir)).sort_values("file_id")
+    assert_same_rows(rows, sql(ingest_sql.FACTOR_ROWS, table_dir))
+    assert_same_rows(ingest.audit_factor_files(spark, text_dir), sql(ingest_sql.FACTOR_FILE_AUDIT, table_dir))
+    np.testing.assert_equal(rows[["f01", "f02", "f05"]].values, [[2, 3, 6], [2, 3, np.nan], [2, np.nan, 6], [2, 3, 6]])
+
+
+def test_files_may_have_other_factors_and_date_formats(spark, tmp_path):
     # A made-up export with an unquoted comma, text for a number and a blank line.
     preamble = ["Factor export", "", "", "", "Symbol,Company Name,DATE,SEDOL,FS_ID,RETURN,CTEF,Book/Price"]
-    body = ["AAA,Alpha,1/30/2004,0012345,X1,55,40,", "", "BBB,Beta, Inc.,2/27/2004,B000017,X2,bad,61,0.5"]
+    body = ["AAA,Alpha,1/30/2004,0012345,X1,55,40,", "", "BBB,Beta, Inc.,20040227,B000017,X2,bad,61,0.5"]
     write_text(tmp_path / "factor_lines" / "export.csv", preamble + body)
-    rows = ingest.load_factor_files(spark, str(tmp_path))
+    write_text(tmp_path / "return_lines" / "matrix.csv", ["Date,B00001", "27.02.2004,0.5"])
+    own = FileSettings(factors=("Book/Price",), date_formats=("M/d/yyyy", "yyyyMMdd", "dd.MM.yyyy"))
+    assert ingest.load_return_matrix(spark, str(tmp_path), settings=own).first().month_end == date(2004, 2, 29)
+    rows = ingest.load_factor_files(spark, str(tmp_path), settings=own)
     assert rows.columns[-1] == "f_book_price"
     assert sorted(rows.collect()) == [
         ("0012345", date(2004, 1, 31), "001234", 1, 6, 55.0, 40.0, None),
@@ -84,8 +83,8 @@ def test_a_return_matrix_may_have_tens_of_thousands_of_columns(spark, tmp_path):
 
 
 def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
-    complete = ["Date,Emerging,Overseas,Large Cap", "20040130,0.1,,0.3"]
-    write_text(tmp_path / "bench_rows" / "a.csv", complete)
+    # Made-up files with the date in the middle, a trailing comma, a repeated name and missing ones.
+    write_text(tmp_path / "bench_rows" / "a.csv", ["emerging,date_text,large_cap,emerging,", "0.1,20040130,0.3,0.9,"])
     write_text(tmp_path / "bench_rows" / "b.csv", ['"Large Cap",Date', "0.5,20040227", "0.6,2004-03-31"])
     rows = ingest.load_benchmarks(spark, str(tmp_path), tmp_path / "out").dropna()
     assert sorted(rows.collect()) == [
@@ -94,9 +93,12 @@ def test_benchmark_files_are_read_by_their_headers(spark, tmp_path):
         (2, 2, "large_cap", date(2004, 2, 27), 0.5),
     ]
     assert stored(spark, tmp_path / "out", "rejected_benchmark_rows").date_text.tolist() == ["2004-03-31"]
-    write_text(tmp_path / "bench_rows" / "c.csv", ["Date,Small Cap"])
-    with pytest.raises(ValueError, match="Small Cap"):
-        ingest.load_benchmarks(spark, str(tmp_path))
+    small_caps = FileSettings(benchmarks=("Small Cap",))
+    with pytest.raises(ValueError, match="small_cap"):
+        ingest.load_benchmarks(spark, str(tmp_path), settings=small_caps)
+    write_text(tmp_path / "bench_rows" / "c.csv", ["Date,Small Cap", "20040130,0.7"])
+    rows = ingest.load_benchmarks(spark, str(tmp_path), settings=small_caps).dropna()
+    assert rows.collect() == [(3, 2, "small_cap", date(2004, 1, 30), 0.7)]
 
 
 def test_rejected_factor_lines_are_quarantined_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path):
@@ -134,18 +136,28 @@ def test_repaired_files_are_well_formed_and_need_no_more_repair(spark, awkward_d
     assert again.where("repaired != line").isEmpty()
 
 
-@pytest.mark.parametrize("several_sheets", [False, True])
+@pytest.mark.parametrize("in_parts", [False, True])
 def test_weight_matrices_read_back_and_replace_the_last_export(
-    spark, awkward_dir, tiny_dir, tmp_path, request, several_sheets
+    spark, awkward_dir, tiny_dir, tmp_path, request, in_parts
 ):
-    if several_sheets:
+    if in_parts:
         request.getfixturevalue("small_blocks")
-    portfolios.export_weight_matrix(spark, tiny_dir, tmp_path)
+    earlier = frame(portfolios.export_weight_matrix(spark, tiny_dir, tmp_path))
     cells = portfolios.export_weight_matrix(spark, awkward_dir, tmp_path)
-    folder = export_folder(spark, tmp_path, "weight_matrices")
-    assert any(folder.glob("*/sheet=1")) == several_sheets
+    folder = tmp_path / "weight_matrices"
     written = read_matrices(folder, "portfolio_id").rename(columns={"cell_value": "weight"})
-    assert_same_rows(written, cells, tolerance=0)
+    assert (len(list(folder.rglob("*.csv"))) > written.portfolio_id.nunique()) == in_parts
+    assert_same_rows(cells, written, tolerance=0)
+    np.testing.assert_allclose(written.groupby(["portfolio_id", "month_label"]).weight.sum(), 1)
+    (kept,) = (tmp_path / "_earlier_exports").iterdir()
+    assert len(read_matrices(kept, "portfolio_id")) == len(earlier)
+
+
+def test_any_asset_id_can_head_a_column(spark, tmp_path):
+    rows = [("one", "2004-01", asset, 0.5) for asset in [" padded ", '"q', "a,b", 'x\n"y', "back\\slash", "#"]]
+    cells = spark.createDataFrame(rows, "owner string, month_label string, asset_id string, cell_value double")
+    matrices.write_matrices(cells, ["owner"], OutputFolder.at(spark, tmp_path), "odd")
+    assert_same_rows(cells, read_matrices(tmp_path / "odd", "owner").drop(columns="col_no"))
 
 
 def test_prediction_matrices_hold_the_mean_of_distinct_outcomes(spark, awkward_dir, tmp_path):
@@ -155,6 +167,5 @@ def test_prediction_matrices_hold_the_mean_of_distinct_outcomes(spark, awkward_d
     groups = carried.groupby(["strategy_id", "month_end", "asset_id", "month_label"], as_index=False)
     expected = groups.agg(cell_value=("outcome", lambda values: values.unique().mean()))
     assert_same_rows(cells, expected[list(cells)])
-    folder = export_folder(spark, tmp_path, "prediction_matrices")
-    written = read_matrices(folder, "strategy_id").drop(columns="col_no")
-    assert_same_rows(written, cells[list(written)], 0)
+    written = read_matrices(tmp_path / "prediction_matrices", "strategy_id").drop(columns="col_no")
+    assert_same_rows(cells[list(written)], written, 0)

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.functions.trees import LEAF, TreeGrower
+from factorloom.functions import trees
+from factorloom.functions.trees import LEAF, Branches
 from factorloom.operators import folds, forest, svr
 from factorloom.plans import models, models_sql
 from factorloom.session import BLOCK_ROWS, materialize
@@ -25,34 +26,42 @@ def squared_error(labels, weights):
 @pytest.mark.parametrize("seed", range(8))
 def test_every_split_is_the_best_possible_and_every_leaf_is_final(seed):
     rng = np.random.default_rng(seed)
-    points, labels = rng.integers(0, 3 + seed**2, (60, 3)) / 7, rng.integers(0, 9, 60) / 10
-    draws = rng.multinomial(60, np.full(60, 1 / 60), 3)
-    trees = TreeGrower(points, labels).grow(draws, 30, rng)
+    bins, labels = rng.integers(0, 3 + 5 * seed**2, (3, 60)), rng.integers(0, 9, 60) * 10**7
+    draws = trees.draws(rng.integers(0, 2**63, 60), trees.roots(3)[:, None])
+    tree, row = np.nonzero(draws)
+    grown = Branches.grow(trees.roots(3)[tree], bins[:, row], draws[tree, row], labels[row], 30)
+    left_child = 3 + 2 * (np.cumsum(grown.feature != LEAF) - 1)
 
     def check(node, weights):
-        x, y, w = points[weights > 0], labels[weights > 0], weights[weights > 0]
+        x, y, w = bins[:, weights > 0], labels[weights > 0] / 10**7, weights[weights > 0]
 
         def error(left):
             return squared_error(y[left], w[left]) + squared_error(y[~left], w[~left])
 
-        if trees.feature[node] == LEAF:
-            assert len(set(y)) == 1 or (x == x[0]).all()
-            assert trees.value[node] == pytest.approx(np.average(y, weights=w))
+        options = [error(column <= value) for column in x for value in np.unique(column)[:-1]]
+        if grown.feature[node] == LEAF:
+            assert options == pytest.approx([squared_error(y, w)] * len(options), abs=1e-9)
+            assert grown.value[node] == pytest.approx(10**7 * np.average(y, weights=w), abs=0.5)
             return
-        options = [error(column <= value) for column in x.T for value in np.unique(column)[:-1]]
-        left = points[:, trees.feature[node]] <= trees.value[node]
-        assert error(left[weights > 0]) == pytest.approx(min(options), abs=1e-5)
-        check(trees.child[node], weights * left)
-        check(trees.child[node] + 1, weights * ~left)
+        left = bins[grown.feature[node]] <= grown.value[node]
+        assert error(left[weights > 0]) == pytest.approx(min(options), abs=1e-9)
+        check(left_child[node], weights * left)
+        check(left_child[node] + 1, weights * ~left)
 
     for root, weights in enumerate(draws):
         check(root, weights)
 
 
 def test_depth_is_limited():
-    values = np.arange(64.0)
-    trees = TreeGrower(values[:, None], values).grow(np.ones((1, 64)), 2, np.random.default_rng(0))
-    assert sorted(set(trees.predict(values[:, None])[0])) == [7.5, 23.5, 39.5, 55.5]
+    values, root = np.arange(64), np.full(64, trees.roots(1)[0])
+    grown = Branches.grow(root, values[None], np.ones(64, int), 2 * values, 2)
+    assert sorted(set(grown.predict(root, values[None]))) == [15, 47, 79, 111]
+
+
+def test_each_tree_draws_its_own_bootstrap():
+    draws = trees.draws(np.random.default_rng(0).integers(-(2**63), 2**63, 20_000), trees.roots(100)[:, None])
+    assert (draws.mean(), draws.var(), (draws == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.01)
+    assert np.abs(np.corrcoef(draws) - np.eye(100)).max() < 0.04
 
 
 @pytest.fixture(scope="module")
@@ -70,18 +79,21 @@ def task(spark, rows, n_partitions=3):
     return table, folds.holdout_folds(table, MONTHS[:1]), FEATURES
 
 
-@pytest.mark.parametrize("block_rows", [100000, 90])
-def test_forest_learns_a_curve_in_one_cell_or_many(spark, curved, block_rows):
-    with settings(spark, {BLOCK_ROWS: block_rows}):
-        rows, fold, names = task(spark, curved)
-        scored = frame(forest.forecast_forest(rows, fold, names))
+def test_forest_learns_a_curve_and_predicts_the_same_at_any_block_size(spark, curved):
+    rows, fold, names = task(spark, curved)
+    scored = frame(forest.forecast_forest(rows, fold, names))
+    assert len(scored) == 400 and brute_force.errors(scored)["r2"] > 0.92
+    assert scored[scored.a == 0.5].prediction.nunique() == 1
+
+    with settings(spark, {BLOCK_ROWS: 40}):
         fitted = forest.fit_forests(*task(spark, curved[::-1], 5))
-        rescored = forest.score_forests(folds.tested_rows(rows, fold), fitted)
+        assert fitted.trunks.count() > 10 * forest.STANDARD_FOREST.n_trees
+        assert_same_rows(forest.score_forests(folds.tested_rows(rows, fold), fitted), scored, tolerance=0)
+
 
-        assert fitted.trunks.isEmpty() == (block_rows > 800)
-        assert len(scored) == 400 and brute_force.errors(scored)["r2"] > 0.92
-        assert scored[scored.a == 0.5].prediction.nunique() == 1
-        assert_same_rows(rescored, scored, tolerance=0)
+def test_an_svr_that_does_not_converge_raises(spark, curved):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
 
 
 @pytest.mark.parametrize("block_rows, scale", [(100000, 1.0), (100000, 0.05), (20, 1.0)])
@@ -113,7 +125,8 @@ def test_holdout_fits_and_their_comparison(spark, sample_dir, tmp_path):
     by_svr = frame(models.svr_holdout_fit(spark, sample_dir, tmp_path))
     assert_same_rows(by_forest[list(splits)], splits)
     assert_same_rows(by_svr[list(splits)], splits)
-    assert stored(spark, tmp_path, "forest_trees").groupby("train_start").n_trees.sum().tolist() == [100, 100]
+    trunks = stored(spark, tmp_path, "forest_trunks")
+    assert trunks[trunks.node & trees.PLACE == 1].groupby("train_start").size().tolist() == [100, 100]
     assert len(stored(spark, tmp_path, "svr_models")) == 2
 
     comparison = []

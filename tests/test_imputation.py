@@ -73,7 +73,9 @@ def test_exact_fills(spark, data_dir, tmp_path, job):
     assert_same_rows(stored(spark, tmp_path, "filled_panel")[KEY + features], expected[KEY + features])
 
 
-def test_approximate_donors_are_nearly_nearest_and_explain_the_fill(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_approximate_donors_are_nearly_nearest_and_explain_the_fill(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     rows = brute_force.labelled(sql(panels_sql.CLEAN_PANEL, data_dir), "ret_score")
     features = brute_force.feature_names(rows)
     points = rows.set_index(KEY)[features]
@@ -81,6 +83,8 @@ def test_approximate_donors_are_nearly_nearest_and_explain_the_fill(spark, data_
 
     cells = frame(panels.approx_knn_impute(spark, data_dir))
 
+    with settings(spark, {BLOCK_ROWS: 100}):
+        assert_same_rows(panels.approx_knn_impute(spark, data_dir), cells)
     assert_same_rows(cells[[*KEY, "feature"]], exact[[*KEY, "feature"]])
     close = []
     for cell in cells.merge(exact, on=[*KEY, "feature"], suffixes=("", "_exactly")).itertuples():

@@ -26,6 +26,7 @@ STATEMENTS = {
     ingest.load_benchmarks: series_sql.BENCHMARK_SERIES,
     ingest.repair_factor_lines: ingest_sql.REPAIRED_LINES,
     ingest.audit_factor_files: ingest_sql.FACTOR_FILE_AUDIT,
+    ingest.date_format_report: ingest_sql.DATE_FORMATS_BY_FILE,
     panels.clean_panel: panels_sql.CLEAN_PANEL,
     panels.panel_key_violations: panels_sql.KEY_VIOLATIONS,
     panels.drop_empty_columns: panels_sql.COLUMN_PROFILE,

@@ -2,18 +2,17 @@
 
 import math
 from datetime import date
-from functools import partial
 
 import pandas as pd
 import pytest
 
-from factorloom.operators import imputation
+from factorloom.operators import panel as panel_steps
 from factorloom.plans import ingest_sql, panels_sql, point_in_time, study
-from factorloom.sources.inputs import PANEL_VALUES, read_input
-from factorloom.sources.tables import OutputFolder
+from factorloom.plans.settings import STANDARD_STUDY, StudySettings
+from factorloom.sources.inputs import PANEL_VALUES
 from tests import brute_force, made_up
 from tests.brute_force import KEY
-from tests.support import Stopped, assert_same_rows, frame, sql, stop_at, stored
+from tests.support import Stopped, assert_same_rows, frame, read_matrices, sql, stop_at, stored
 
 
 @pytest.fixture(scope="module")
@@ -47,14 +46,21 @@ def test_prepare_panel(spark, awkward_dir, prepared, tmp_path):
 
 
 def test_a_study_can_fill_gaps_another_way(spark, awkward_dir):
-    read, by_month = partial(read_input, spark, awkward_dir), partial(imputation.impute, within_month=True)
-    variant = study.Study(read, OutputFolder.at(spark, None), impute=by_month)
+    variant = study.Study.at(spark, awkward_dir, None, StudySettings(filling="within_month"))
     rows = brute_force.labelled(sql(ingest_sql.FACTOR_ROWS, awkward_dir), "ctef")
     names = brute_force.feature_names(rows)
     expected = brute_force.scaled(brute_force.imputed(rows, names, within_month=True), names)
     assert_same_rows(variant.prepared("ctef").rows.select(*KEY, *names), expected[KEY + names])
 
 
+def test_one_shuffle_leads_from_parsed_lines_to_labels_and_nothing_is_parsed_again(spark, tiny_dir, capsys):
+    stages = study.Study.at(spark, tiny_dir, None, STANDARD_STUDY)
+    panel_steps.labelled(stages.factors(), "ret_score").explain()
+    stages.returns().explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange") == 1 and "split(" not in plans
+
+
 def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
     names = brute_force.best_features(prepared["ret_score"])
     train, test = brute_force.split(prepared["ret_score"], date(2002, 12, 31), date(2003, 2, 28))
@@ -113,7 +119,7 @@ def test_non_linear_backtests_follow_from_their_predictions(scored, prepared, re
 def test_a_stopped_study_resumes_and_agrees_with_each_backtest(
     spark, awkward_dir, tiny_dir, prepared, returns, scored, tmp_path, monkeypatch
 ):
-    stop_at(monkeypatch, "forest/prediction_matrices")
+    stop_at(monkeypatch, "forest/holdings")
     with pytest.raises(Stopped):
         study.run_study(spark, awkward_dir, tmp_path)
     finished = {marker: marker.stat().st_mtime_ns for marker in tmp_path.rglob("_SUCCESS")}
@@ -131,11 +137,21 @@ def test_a_stopped_study_resumes_and_agrees_with_each_backtest(
     assert_same_rows(summary, pd.DataFrame(expected, columns=summary.columns))
 
     assert {marker: marker.stat().st_mtime_ns for marker in finished} == finished
-    tables = [str(marker.parents[1].relative_to(tmp_path)) for marker in tmp_path.rglob("_SUCCESS")]
-    assert len(tables) == len(set(tables))
-    reports = {"benchmark_report", "holdout/report", "rejected_factor_lines", "rejected_return_cells"}
-    exports = {f"{model}/{kind}_matrices" for model in scored for kind in ("weight", "prediction")}
-    assert reports | exports <= set(tables)
+    tables = [str(marker.parents[1].relative_to(tmp_path)) for marker in tmp_path.rglob("v0*/_SUCCESS")]
+    assert len(tables) == len(set(tables)) and not any(tmp_path.rglob("*-replaced"))
+    assert {"benchmark_report", "holdout/report", "rejected_factor_lines", "rejected_return_cells"} <= set(tables)
+    assert_same_rows(stored(spark, tmp_path, "factor_file_audit"), sql(ingest_sql.FACTOR_FILE_AUDIT, awkward_dir))
+    for model, rows in scored.items():
+        picks = rows[rows.held].groupby(["month_end", "asset_id"], as_index=False)
+        held = picks.agg(cell_value=("label", lambda labels: labels.unique().mean()))
+        labels = read_matrices(tmp_path / model / "prediction_matrices", "strategy")[["asset_id", "cell_value"]]
+        assert_same_rows(labels, held[list(labels)])
+        held["month_label"] = [f"{month:%Y-%m}" for month in held.month_end]
+        held["cell_value"] = 1 / held.groupby("month_end").asset_id.transform("size")
+        weights = read_matrices(tmp_path / model / "weight_matrices", "strategy").drop(columns=["strategy", "col_no"])
+        assert_same_rows(weights, held[list(weights)])
+    with pytest.raises(ValueError, match="other settings"):
+        study.run_study(spark, awkward_dir, tmp_path, StudySettings(cutoff=80))
     with pytest.raises(ValueError, match="other bench_rows, factor_lines, return_lines"):
         study.run_study(spark, tiny_dir, tmp_path)
 
