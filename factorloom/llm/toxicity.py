@@ -113,7 +113,10 @@ def _cue_documents(labelled: DataFrame) -> DataFrame:
 
 
 def _cue_surroundings(toxic: DataFrame, cues: pa.Array) -> DataFrame:
-    """Among how many different words each cue stands, on the side where these are fewer."""
+    """In how many different pairs of neighbours each cue stands.
+
+    Those with the commonest word on either side count as one, as do therefore the edited copies of a text.
+    """
 
     def occurrences(blocks):
         for block in blocks:
@@ -124,8 +127,10 @@ def _cue_surroundings(toxic: DataFrame, cues: pa.Array) -> DataFrame:
                 yield {"cue": hashes[found].view(np.int64), "before": before[found], "after": after[found]}
 
     found = scan_texts(toxic, [], occurrences, "cue long, before long, after long", BLOCK_BYTES)
-    n_different = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    return found.groupBy("cue").agg(n_different.alias("n_surroundings"))
+    sides = found.distinct().select("cue", F.posexplode(F.array("before", "after")).alias("side", "word"))
+    most_before, most_after = (F.max(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1))
+    n_different = F.sum("count") / 2 - (most_before - 1) - (most_after - 1)
+    return sides.groupBy(sides.columns).count().groupBy("cue").agg(n_different.alias("n_surroundings"))
 
 
 def _toxic_cues(labelled: DataFrame, precision: float, max_cues: int) -> pa.Array:

@@ -14,7 +14,7 @@ from factorloom.llm.language_id import LanguageModel, identify_language
 from factorloom.llm.pieces import read_vocabulary
 from factorloom.llm.toxicity import SPANS, ToxicityModel, drop_toxic, score_toxicity, spans_from_labels
 from tests.llm import brute_force
-from tests.llm.made_up import ODD_TEXTS, documents, long_text, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, edited, long_text, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, sql
 
 # Syllables of two made-up languages, the second written in two scripts.
@@ -74,10 +74,11 @@ def test_toxicity_of_held_out_documents(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def insult_model(spark):
-    """Learnt from document labels, among them many copies of one toxic text with an innocent rare word."""
+    """Learnt from document labels, among them many near copies of one toxic text with an innocent rare word."""
     chance = random.Random(12)
     texts = [f"{prose(chance, 20)} {INSULTS[n % 3] if n < 60 else ''} {prose(chance, 20)}" for n in range(500)]
-    texts += [f"{prose(chance, 9)} heliotrope {prose(chance, 9)} grobnik"] * 20
+    original = f"{prose(chance, 3)} heliotrope {prose(chance, 3)}"
+    texts += [f"{edited(chance, original, 1)} grobnik" for _ in range(100)]
     labels = [(n, int(n < 60 or n >= 500)) for n in range(len(texts))] + [(None, 1), (70, None), (0, 0), (600, 1)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (600, None), (None, "no id")]))
     return ToxicityModel.fit(spans_from_labels(docs, spark.createDataFrame(labels, LABELS)))
