@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from factorloom.functions import trees
 from factorloom.functions.trees import LEAF, TOP_LABEL, Branches
-from factorloom.functions.values import name_array, number_array
+from factorloom.functions.values import lottery, name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, per_group, stacked
 from factorloom.operators.folds import FOLD, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
-from factorloom.operators.skew import top_per_group
+from factorloom.operators.skew import sample_per_group
 from factorloom.session import block_rows, materialize
 
 GROVE = (*FOLD, "grove")
@@ -79,7 +79,7 @@ def _scales(training: DataFrame, features: Sequence[str], settings: ForestSettin
         steps = F.sequence(F.lit(1), F.lit(settings.n_bins - 1))
         return F.transform(steps, lambda step: F.get(values, (step * F.size(values) / settings.n_bins).cast("int")))
 
-    drawn = top_per_group(training.select(*FOLD, "ticket", "point"), FOLD, ["ticket"], QUANTILE_ROWS)
+    drawn = sample_per_group(training.drop("label"), FOLD, lottery(settings.seed, "ticket"), QUANTILE_ROWS)
     ascending = [F.sort_array(F.collect_list(F.col("point")[at])) for at in range(len(features) or 1)]
     edges = drawn.groupBy(*FOLD).agg(F.transform(F.array(*ascending), quantiles).alias("edges"))
     ranges = training.groupBy(*FOLD).agg(

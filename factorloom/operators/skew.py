@@ -33,6 +33,16 @@ def top_per_group(
     return numbered.where(F.col(rank) <= k)
 
 
+def sample_per_group(rows: DataFrame, by: Sequence[str], lot: Column, k: int) -> DataFrame:
+    """Up to ``k`` rows of each group, those of lowest ``lot`` (uniform from 0 to 1), numbered in ``rank``.
+
+    Groups are counted first, so that few more than ``k`` rows of one are shuffled, from however many tasks.
+    """
+    sizes = broadcast_if_small(materialize(group_sizes(rows, by)))
+    likely = join_lookup(rows, sizes, by).where(lot * F.col(GROUP_ROWS) < k + 6 * k**0.5 + 10)
+    return top_per_group(likely.drop(GROUP_ROWS), by, [lot], k)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The whole row with the highest ``precedence`` for each key."""
     return top_per_group(rows, key, [F.desc(name) for name in precedence], 1, "_rank").drop("_rank")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.functions.values import lottery
 from factorloom.operators import ranking, skew
 from factorloom.operators.blocks import GroupPairs
 from factorloom.plans import panels, panels_sql, scores, scores_sql
@@ -91,3 +92,9 @@ def test_approximate_universe_sizes_keep_their_bounds(spark, sample_dir):
         periods = map(rows.month_end.between, starts, found.month_end)
         exact = np.array([rows.asset_id[period].nunique() for period in periods])
         assert (np.abs(found[name] - exact) <= np.maximum(2, 0.05 * exact)).all()
+
+
+def test_a_sample_is_each_groups_rows_of_lowest_lot(spark):
+    rows = spark.range(5003).selectExpr("id", "id < 5000 as is_hot").withColumn("lot", lottery(1, "id"))
+    expected = rows.toPandas().sort_values("lot").groupby("is_hot").head(20)
+    assert {row.id for row in skew.sample_per_group(rows, ["is_hot"], rows.lot, 20).collect()} == set(expected.id)
