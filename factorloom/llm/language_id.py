@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.values import lottery
 from factorloom.llm.documents import scan_texts, struct_of, text_column
 from factorloom.llm.ragged import Ragged, bounds_of
 from factorloom.llm.words import fold_characters
 from factorloom.operators.blocks import per_group
-from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
-from factorloom.session import materialize
+from factorloom.operators.skew import sample_per_group
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 2**18
@@ -76,15 +76,6 @@ def _inverse_frequencies(labelled: DataFrame, bits: int) -> np.ndarray:
     return 1 + np.log((1 + n_documents[-1]) / (1 + n_documents[:-1]))
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The rows of lowest id hash in each language. Finding the last of them first spares shuffling other texts."""
-    lots = labelled.withColumn("lot", F.xxhash64("doc_id"))
-    drawn = top_per_group(lots.select("lang", "lot"), ["lang"], ["lot"], per_language)
-    last = materialize(drawn.groupBy("lang").agg(F.max("lot").alias("last")))
-    within = join_lookup(lots, broadcast_if_small(last), ["lang"]).where("lot <= last")
-    return top_per_group(within, ["lang"], ["lot", F.xxhash64("text")], per_language)
-
-
 def _spherical_means(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
     """Lloyd's steps on the sphere. A cluster too small to stand for anything is given up."""
     n_clusters = max(1, min(n_clusters, len(vectors) // LEAST_CLUSTER))
@@ -120,7 +111,7 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``, ignoring rows whose language is null or whose text has no letter.
 
         Document frequencies are counted over all labelled rows. Centroids are fitted to at most
-        ``per_language`` of them, drawn by a hash of ``doc_id``. A language's radius takes in the share
+        ``per_language`` of them, drawn by a hash of id and text. A language's radius takes in the share
         ``coverage`` of these. Vectors have ``2**bits`` dimensions.
         """
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
@@ -144,7 +135,7 @@ class LanguageModel:
             return {"number": range(len(centroids)), "centroid": list(centroids), "radius": [radius] * len(centroids)}
 
         sparse = "lang string, rank int, grams array<int>, values array<float>"
-        sample = _sample(labelled, per_language)
+        sample = sample_per_group(labelled, ["lang"], lottery(0, "doc_id", "text"), per_language)
         vectors = scan_texts(sample, ["lang", "rank"], sparse_vectors, sparse, BLOCK_BYTES, BLOCK_CELLS >> bits)
         fitted = per_group(vectors, ["lang"], cluster, "number int, centroid array<float>, radius float")
         fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
