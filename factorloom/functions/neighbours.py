@@ -6,6 +6,7 @@ The distance between two points is the root mean squared difference over the fea
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,9 @@ LEAF = -1
 # Donors that lack a split feature are few, so they share a region this many levels above the others.
 COARSER = 5
 # Points and donors screened at once; their scores stay within the processor's cache.
-POINTS_AT_ONCE, DONORS_AT_ONCE = 256, 768
-# Donors used for a first radius when a search starts without one.
-SCOUTS = 2048
+POINTS_AT_ONCE, DONORS_AT_ONCE = 512, 384
+# Once this many donors a point have passed screening, they are measured and the radii drawn in.
+PASSED_PER_POINT = 6
 # Screening errs by less than this many units of rounding, relative to the squared lengths.
 SCREENING_ULPS = 128
 
@@ -106,26 +107,49 @@ def _leading(groups: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([np.ones(min(k, len(groups)), bool), groups[k:] != groups[:-k]])
 
 
-class DonorBlock:
-    """Finds nearest donors by screening with one matrix product and measuring only what passes."""
-
-    def __init__(self, donors: np.ndarray, k: int):
-        # Ties go to the earlier donor, so only the first k of any identical donors can be chosen.
-        as_bytes = np.ascontiguousarray(donors).view(f"V{donors[0].nbytes}").ravel()
-        order = np.argsort(as_bytes, kind="stable")
-        self.positions = np.sort(order[_leading(as_bytes[order], k)])
-        self.donors, self.k = donors[self.positions], k
-        self.known, self.centre = ~np.isnan(self.donors), _centre(self.donors)
-        centred = _centred(self.donors, self.centre)
+class _Shortlist:
+    """The ``k`` nearest donors so far of each ``wanted`` cell of some points. Cells are numbered row by row."""
+
+    def __init__(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray, k: int):
+        self.points, self.k = points, k
+        self.reach = np.where(wanted, radius[:, None], -1.0)
+        self.cell, self.donor, self.distance = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    @property
+    def radius(self) -> np.ndarray:
+        """How far from each point a donor may be and still serve one of its cells."""
+        return self.reach.max(axis=1)
+
+    def offer(self, point: np.ndarray, donor: np.ndarray, values: np.ndarray) -> None:
+        """Measure pairs exactly, keep the best of each cell, and draw its reach in to the k-th."""
+        away = _distances(self.points[point], values)
+        pair, feature = np.nonzero(~np.isnan(values) & (away[:, None] <= self.reach[point]))
+        cell = np.append(self.cell, point[pair] * values.shape[1] + feature)
+        donor, distance = np.append(self.donor, donor[pair]), np.append(self.distance, away[pair])
+        order = np.lexsort((donor, distance, cell))
+        rank = np.arange(len(order)) - np.searchsorted(cell[order], cell[order])
+        best, last = order[rank < self.k], order[rank == self.k - 1]
+        self.reach.flat[cell[last]] = distance[last]
+        self.cell, self.donor, self.distance = cell[best], donor[best], distance[best]
+
+
+class _Screen:
+    """Some ``members`` of the donors in single precision, so that a matrix product rules out the distant ones."""
+
+    def __init__(self, donors: np.ndarray, members: np.ndarray):
+        # In random order, the first few donors already give a radius that rules out most of the others.
+        self.members = np.random.default_rng(0).permutation(members)
+        donors = donors[self.members]
+        known, self.centre = ~np.isnan(donors), _centre(donors)
+        centred = _centred(donors, self.centre)
         self.scale = np.abs(centred).max() or 1.0
-        centred /= self.scale
-        # Features that every donor has can share one column of the product.
-        self.gappy = ~self.known.all(axis=0)
-        columns = np.ones(len(centred)), self.known[:, self.gappy], centred, centred**2
-        self.basis = np.column_stack(columns).astype(np.float32)
+        centred = (centred.T / self.scale).astype(np.float32, order="C")
+        self.gappy = ~known.all(axis=0)
+        self.linear = np.vstack([np.ones(len(donors), np.float32), known.T[self.gappy], centred])
+        self.squares = centred**2
 
-    def _screen(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """Rows whose product with a donor's ``basis`` is above zero only if it is outside the radius.
+    def _weights(self, points: np.ndarray, radius: np.ndarray, varying: np.ndarray) -> np.ndarray:
+        """Rows whose product with a donor's terms is above zero only if it is outside the radius.
 
         The product is a lower bound on the sum of (squared difference - squared radius) over the
         features in common. A row that would overflow is all zeros, and so lets every donor pass.
@@ -134,50 +158,64 @@ class DonorBlock:
         shrink = 1 - SCREENING_ULPS * float(np.finfo(np.float32).eps)
         with np.errstate(over="ignore", invalid="ignore"):
             own = shrink * centred**2 - known * (radius[:, None] / self.scale) ** 2 / shrink
-            columns = own[:, ~self.gappy].sum(axis=1), own[:, self.gappy], -2 * centred, shrink * known
-        rows = np.column_stack(columns)
+            linear = own[:, ~self.gappy].sum(axis=1), own[:, self.gappy], -2 * centred
+        rows = np.column_stack([*linear, np.full(len(points), shrink), shrink * known[:, varying]])
         return np.where((np.abs(rows) < 1e30).all(axis=1, keepdims=True), rows, 0).astype(np.float32)
 
-    def _first_radius(self, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The distance of the k-th of some promising donors, or infinity if they are unusable."""
-        if len(self.donors) <= self.k:
-            return np.full(len(points), np.inf)
-        radius = np.zeros(len(points))
-        scouts = np.arange(0, len(self.donors), max(1, len(self.donors) // SCOUTS))
-        rough = self._screen(points, radius) @ self.basis[scouts].T
-        rough[~self.known[scouts].T[wanted]] = np.inf
-        for scout in scouts[np.argpartition(rough, self.k - 1, axis=1)[:, : self.k].T]:
-            distance = np.where(self.known[scout, wanted], _distances(points, self.donors[scout]), np.nan)
-            radius = np.maximum(radius, distance)
-        return np.where(np.isnan(radius), np.inf, radius)
-
-    def _passing(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray):
-        """The (point, donor) pairs that pass screening, in lots of bounded size."""
-        if np.isinf(radius).any():
-            radius = np.minimum(radius, self._first_radius(points, wanted))
-        screen, lot, n_passed = self._screen(points, radius).T, [], 0
-        for start in range(0, len(self.donors), DONORS_AT_ONCE):
-            end = start + DONORS_AT_ONCE
-            lot.append(np.flatnonzero(self.basis[start:end] @ screen <= 1e-30) + start * len(points))
-            n_passed += len(lot[-1])
-            if n_passed >= POINTS_AT_ONCE * DONORS_AT_ONCE or end >= len(self.donors):
-                donor, point = np.divmod(np.concatenate(lot), len(points))
-                usable = self.known[donor, wanted[point]]
-                yield point[usable], donor[usable]
-                lot, n_passed = [], 0
+    def passing(self, shortlist: _Shortlist) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lots of (point, donor) pairs, of bounded size, each screened with the shortlist's latest radius."""
+        points, known = shortlist.points, ~np.isnan(shortlist.points)
+        # The features that all points have share one term of the product, as do those that all donors have.
+        always = known.all(axis=0)
+        varying = known.any(axis=0) & ~always
+        terms = np.vstack([self.linear, always.astype(np.float32) @ self.squares, self.squares[varying]])
+        start = 0
+        while start < len(self.members):
+            weights, lot, n_passed = self._weights(points, shortlist.radius, varying).T, [], 0
+            while n_passed < PASSED_PER_POINT * len(points) and start < len(self.members):
+                end = start + min(DONORS_AT_ONCE, max(PASSED_PER_POINT, 3 * start))
+                passes = terms[:, start:end].T @ weights <= 1e-30
+                near = np.flatnonzero(passes.any(axis=1))
+                member, point = np.divmod(np.flatnonzero(passes[near]), len(points))
+                lot.append((point, self.members[start + near[member]]))
+                start, n_passed = end, n_passed + len(point)
+            yield tuple(map(np.concatenate, zip(*lot)))
+
+
+class DonorBlock:
+    """Finds nearest donors by screening with matrix products and measuring only what passes.
+
+    A point is screened once for all the features that it wants and most donors have. A feature that
+    few donors have is sought among these alone.
+    """
+
+    def __init__(self, donors: np.ndarray, k: int):
+        # Ties go to the earlier donor, so only the first k of any identical donors can be chosen.
+        as_bytes = np.ascontiguousarray(donors).view(f"V{donors[0].nbytes}").ravel()
+        order = np.argsort(as_bytes, kind="stable")
+        self.positions = np.sort(order[_leading(as_bytes[order], k)])
+        self.donors, self.k = donors, k
+        self.known = ~np.isnan(donors)[self.positions]
+        self.common = 2 * self.known.sum(axis=0) > len(self.known)
+
+    def _screens(self, features: np.ndarray) -> list[_Screen]:
+        """The donors that have any of ``features``. Those without gaps go apart, as they need fewer terms."""
+        useful, whole = self.known[:, features].any(axis=1), self.known[:, self.common].all(axis=1)
+        return [_Screen(self.donors, self.positions[part]) for part in (useful & whole, useful & ~whole) if part.any()]
 
     def nearest(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray):
-        """(point, donor, distance) for each point's k nearest donors in its radius that have ``wanted``."""
-        found = []
-        for start in range(0, len(points), POINTS_AT_ONCE):
-            some = slice(start, start + POINTS_AT_ONCE)
-            for point, donor in self._passing(points[some], wanted[some], radius[some]):
-                distance = _distances(points[start + point], self.donors[donor])
-                found.append(self._best(start + point, donor, distance))
-        point, donor, distance = self._best(*map(np.concatenate, zip(*found)))
-        return point, self.positions[donor], distance
-
-    def _best(self, point: np.ndarray, donor: np.ndarray, distance: np.ndarray):
-        order = np.lexsort((donor, distance, point))
-        best = order[_leading(point[order], self.k) & ~np.isnan(distance[order])]
-        return point[best], donor[best], distance[best]
+        """(point, feature, donor, distance) of the k nearest donors in a point's radius, for each ``wanted`` cell."""
+        gaps, found = np.isnan(points), [(*np.empty((3, 0), np.int64), np.empty(0))]
+        alike = np.lexsort([*gaps.T, gaps.sum(axis=1)])
+        for features in [self.common, *np.eye(len(self.common), dtype=bool)[~self.common]]:
+            asking = alike[wanted[:, features].any(axis=1)[alike]]
+            screens = self._screens(features) if len(asking) else []
+            for start in range(0, len(asking), POINTS_AT_ONCE):
+                some = asking[start : start + POINTS_AT_ONCE]
+                shortlist = _Shortlist(points[some], wanted[some] & features, radius[some], self.k)
+                for screen in screens:
+                    for point, donor in screen.passing(shortlist):
+                        shortlist.offer(point, donor, self.donors[donor])
+                point, feature = np.divmod(shortlist.cell, points.shape[1])
+                found.append((some[point], feature, shortlist.donor, shortlist.distance))
+        return tuple(map(np.concatenate, zip(*found)))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -18,6 +18,8 @@ from factorloom.session import block_rows, materialize, shuffle_partitions
 
 SALT = "_salt"
 TASKS_PER_PARTITION = 4
+# A prime, so that multiplying by it only reorders the tasks.
+TURN_STRIDE = 1009
 
 Columns = Mapping[str, Sequence] | None
 
@@ -51,6 +53,14 @@ def in_small_tasks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), *by)
 
 
+def task_in_turn(by: Sequence[str], n_tasks: int) -> Column:
+    """A task for each key of consecutive whole numbers. Hashing would give some task several of a few groups."""
+    task = F.lit(0).cast("long")
+    for name in by:
+        task = F.pmod(task * TURN_STRIDE + F.col(name), F.lit(n_tasks))
+    return task.cast("int")
+
+
 def _result_schema(rows: DataFrame, kept: Sequence[str], returns: str) -> StructType:
     fields = [StructField(name, rows.schema[name].dataType) for name in kept]
     return StructType(fields + StructType.fromDDL(returns).fields).toNullable()
@@ -114,6 +124,12 @@ class GroupPairs:
     def in_small_tasks(self) -> GroupPairs:
         return GroupPairs(in_small_tasks(self.left, self.by), in_small_tasks(self.right, self.by), self.by)
 
+    def in_turn(self) -> GroupPairs:
+        """Like ``in_small_tasks``, but deals the groups out evenly. Their keys are consecutive whole numbers."""
+        n_tasks, task = TASKS_PER_PARTITION * shuffle_partitions(self.left.sparkSession), f"{SALT}{len(self.by)}"
+        sides = (side.withColumn(task, task_in_turn(self.by, n_tasks)) for side in (self.left, self.right))
+        return GroupPairs(*(side.repartitionById(n_tasks, task) for side in sides), [*self.by, task])
+
     def apply(self, compute: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
         """Like ``per_group``, for the keys that have rows on both sides."""
         schema = _result_schema(self.left, self.by, returns)

@@ -1,9 +1,10 @@
 """An exact nearest-neighbour search that never joins rows to rows.
 
 Donor rows are partitioned into regions of feature space by k-d trees, and regions that are still
-large by further trees. A *probe* first visits its own region. The donors found there give it a
-radius, and it then visits only the regions that reach within that radius. A visit returns at most
-``k`` donors, so nothing but donors, probes and a few candidates is ever shuffled.
+large by further trees. A *probe*, which is a row with all its gaps, first visits its own region. The
+donors found there give it a radius, and it then visits only the regions that reach within that radius.
+A visit returns at most ``k`` donors a gap, so nothing but donors, probes and a few candidates is ever
+shuffled. A probe is copied for each visit, so the exact search makes regions as large as a task allows.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from factorloom.operators.skew import broadcast_if_small, group_sizes, join_look
 from factorloom.session import block_rows, materialize
 
 REGION = ("region",)
-# Regions are halved until they hold about this many donors.
+GAP = ("probe", "wanted")
+# Donors are not spread over more regions than it takes to bring each down to this many.
 REGION_ROWS = 16384
 # Up to this many regions, too few could be skipped to repay the work of finding out which.
 FEW_REGIONS = 16
@@ -35,7 +37,7 @@ SAMPLE_PER_REGION = 24
 MOST_LEAVES = 4096
 
 TREE_COLUMNS = "feature array<long>, threshold array<double>, child array<long>, shelter array<long>"
-CANDIDATE_COLUMNS = "probe binary, distance double, security_id string, month_end date, value double"
+CANDIDATE_COLUMNS = "probe binary, wanted int, distance double, security_id string, month_end date, value double"
 
 
 @dataclass(frozen=True)
@@ -103,10 +105,10 @@ def _fan_out(routes: DataFrame, trees: DataFrame, max_depth: int, slack: float)
 
 @dataclass(frozen=True)
 class DonorSearch:
-    """The search for each probe's ``k`` nearest donors among those that start in its ``region``.
+    """The search for the ``k`` nearest donors of each gap of a probe, among those that start in its ``region``.
 
-    Donors have a key and a ``point``. Probes have a ``probe`` id, a ``point``, the position that is
-    ``wanted`` of a donor, and a ``typical`` point without gaps that tells where to look first.
+    Donors have a key and a ``point``. Probes have a ``probe`` id, a ``point``, ``n_gaps`` (those that some
+    donor can fill), and a ``typical`` point without these gaps that tells where to look first.
     ``most_probes`` and ``most_donors`` are the most that start in any one region.
     """
 
@@ -118,10 +120,11 @@ class DonorSearch:
 
     @property
     def region_rows(self) -> int:
-        return min(REGION_ROWS, block_rows(self.donors.sparkSession))
+        in_few_regions = max(REGION_ROWS, math.ceil(self.most_donors / FEW_REGIONS))
+        return min(in_few_regions, block_rows(self.donors.sparkSession))
 
     def nearest(self, n_donors: Column, approximation: Approximation | None) -> DataFrame:
-        """Per ``probe``, its ``donors``, nearest first. ``n_donors`` counts those of a row's region."""
+        """Per ``probe`` and ``wanted`` position, its ``donors``, nearest first. ``n_donors`` counts a region's."""
         probes = self.probes.withColumn("radius", F.lit(math.inf))
         if approximation:
             return self._best(self._nearby(probes, approximation.slack, approximation.region_rows, MOST_LEAVES))
@@ -134,7 +137,8 @@ class DonorSearch:
         """The candidates when donors are dealt into a few parts at random and probes visit them all."""
         probes = probes.withColumn("node", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         donors = self.donors.withColumn("node", F.pmod(F.xxhash64(*KEY), n_parts))
-        return self._visit(_in_subregions(probes), _in_subregions(donors), self.region_rows)
+        pairs = self._meetings(probes, donors, [*REGION, "node"], self.region_rows)
+        return self._candidates(pairs.in_turn() if self.most_donors > REGION_ROWS else pairs)
 
     def _nearby(self, probes: DataFrame, slack: float, region_rows: int, most_leaves: int) -> DataFrame:
         """The candidates from each probe's own region, and then from those within its reach."""
@@ -148,44 +152,51 @@ class DonorSearch:
             tiers.append(_grow_trees(donors, region_rows, tier_depth))
             donors = _settle(donors, tiers[-1], KEY, "point", self.most_donors)
             probes = _settle(probes, tiers[-1], ["probe"], "typical", self.most_probes)
-        at_home = materialize(self._visit(probes, donors, self.most_donors))
+        at_home = materialize(self._visit(probes, donors))
 
-        routes = probes.join(self._best(at_home), "probe", "left").selectExpr(
+        last = F.get("donors", self.k - 1)["distance"]
+        served = self._best(at_home).groupBy("probe").agg(F.count(last).alias("n_served"), F.max(last).alias("reach"))
+        routes = probes.join(served, "probe", "left").selectExpr(
             "probe",
             "point",
-            "wanted",
-            f"coalesce(get(donors, {self.k - 1}).distance, radius) as radius",
+            "if(n_served = n_gaps, reach, radius) as radius",
             "array_repeat(0d, size(point)) as gaps",
             "region as home",
             "start as region",
         )
         for trees in tiers:
             routes = _fan_out(materialize(routes), trees, tier_depth, slack)
-        return at_home.unionByName(self._visit(routes.where("region != home"), donors, self.most_donors))
+        return at_home.unionByName(self._visit(routes.where("region != home"), donors))
 
-    def _visit(self, probes: DataFrame, donors: DataFrame, most_donors: int) -> DataFrame:
-        """Each probe's best candidates in the region that it is in."""
+    def _visit(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
+        """Each probe's candidates in the region that it is in."""
+        pairs = self._meetings(probes, donors, REGION, self.most_donors)
+        return self._candidates(pairs.in_small_tasks() if self.most_donors > REGION_ROWS else pairs)
+
+    def _meetings(self, probes: DataFrame, donors: DataFrame, by: Sequence[str], most_donors: int) -> GroupPairs:
+        pairs = GroupPairs(probes.select(*by, "probe", "point", "radius"), donors, by)
+        return pairs.split_right(KEY, most_donors).split_left(["probe"], self.most_probes)
+
+    def _candidates(self, pairs: GroupPairs) -> DataFrame:
+        """The best donors for each gap of a probe, from every block of donors that it meets."""
         k = self.k
 
         def search(visitors: pa.Table, residents: pa.Table):
             residents = in_order(residents, KEY)
-            points = stacked(residents["point"])
-            wanted, radius = visitors["wanted"].to_numpy(), visitors["radius"].to_numpy()
-            probe, donor, distance = DonorBlock(points, k).nearest(stacked(visitors["point"]), wanted, radius)
+            values, points = stacked(residents["point"]), stacked(visitors["point"])
+            radius = visitors["radius"].to_numpy()
+            probe, wanted, donor, distance = DonorBlock(values, k).nearest(points, np.isnan(points), radius)
             return {
                 "probe": visitors["probe"].take(probe),
+                "wanted": wanted,
                 "distance": distance,
                 **{name: residents[name].take(donor) for name in KEY},
-                "value": points[donor, wanted[probe]],
+                "value": values[donor, wanted],
             }
 
-        pairs = GroupPairs(probes.select(*REGION, "probe", "point", "wanted", "radius"), donors, REGION)
-        pairs = pairs.split_right(KEY, most_donors).split_left(["probe"], self.most_probes)
-        if self.most_donors > REGION_ROWS:
-            pairs = pairs.in_small_tasks()
-        return pairs.apply(search, CANDIDATE_COLUMNS).drop(*REGION)
+        return pairs.apply(search, CANDIDATE_COLUMNS).drop(*pairs.by)
 
     def _best(self, candidates: DataFrame) -> DataFrame:
-        nearest = top_per_group(candidates, ["probe"], ["distance", *KEY], self.k)
+        nearest = top_per_group(candidates, GAP, ["distance", *KEY], self.k)
         donors = F.sort_array(F.collect_list(F.struct("distance", *KEY, "value")))
-        return nearest.groupBy("probe").agg(donors.alias("donors"))
+        return nearest.groupBy(*GAP).agg(donors.alias("donors"))

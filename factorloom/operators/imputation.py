@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
 from factorloom.functions.values import all_known, name_array, number_array, sum_of
-from factorloom.operators.donor_search import Approximation, DonorSearch
+from factorloom.operators.donor_search import GAP, Approximation, DonorSearch
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
 from factorloom.session import materialize
@@ -36,11 +36,17 @@ def _from_census(census: list[Row], name: str, kind: str) -> Column:
     return F.from_json(F.lit(figures), f"map<string, {kind}>")[F.col("region").cast("string")]
 
 
-def _missing_cells(points: DataFrame) -> DataFrame:
-    """One row per null feature, at position ``wanted``. Cells of equal rows share a ``probe`` id."""
-    cells = points.select("*", F.posexplode("point").alias("wanted", "value")).where(F.isnull("value"))
-    probe = F.unhex(F.sha1(F.to_json(F.struct("region", "wanted", "point"))))
-    return cells.drop("value").withColumn("probe", probe)
+def _distinct_probes(incomplete: DataFrame) -> DataFrame:
+    """One of each set of equal rows, if it has a value to compare and a gap that some donor can fill."""
+    n_known, n_typical = (F.size(F.array_compact(name)) for name in ("point", "typical"))
+    fillable = incomplete.withColumn("n_gaps", n_typical - n_known).where((n_known > 0) & (F.col("n_gaps") > 0))
+    return top_per_group(fillable, ["probe"], KEY, 1).drop("rank", *KEY)
+
+
+def _missing_cells(incomplete: DataFrame) -> DataFrame:
+    """One row per null feature, with its position as ``wanted`` and the feature's ``mean``."""
+    cells = incomplete.select("*", F.posexplode("point").alias("wanted", "value")).where(F.isnull("value"))
+    return cells.select(*KEY, *GAP, F.get("typical", "wanted").alias("mean"))
 
 
 def _weighted_mean() -> Column:
@@ -74,21 +80,20 @@ def nearest_donors(
     gaps = census if donors is None else _census(points, features)
     means = _from_census(census, "means", "array<double>")
     typical = F.zip_with("point", means, lambda known, mean: F.coalesce(known, mean)).alias("typical")
-    incomplete = points.where(~all_known(features)).select(*KEY, "region", "point", typical)
-    cells = materialize(_missing_cells(incomplete))
+    probe = F.unhex(F.sha1(F.to_json(F.struct("region", "point")))).alias("probe")
+    incomplete = materialize(points.where(~all_known(features)).select(*KEY, "region", "point", typical, probe))
 
-    comparable = cells.where(F.array_max("point").isNotNull())
     search = DonorSearch(
-        probes=top_per_group(comparable, ["probe"], KEY, 1).drop("rank", *KEY),
+        probes=_distinct_probes(incomplete),
         donors=pool.dropna(thresh=1, subset=list(features)).select(*KEY, "region", "point"),
-        most_probes=max((row.n_cells for row in gaps), default=0),
+        most_probes=max((min(row.n_rows, row.n_cells) for row in gaps), default=0),
         most_donors=max((row.n_rows for row in census), default=0),
         k=k,
     )
     nearest = search.nearest(_from_census(census, "n_rows", "long"), approximation)
     feature = F.get(name_array(features), "wanted").alias("feature")
-    filled = F.coalesce(_weighted_mean(), F.get("typical", "wanted")).alias("filled")
-    return join_lookup(cells, nearest, ["probe"], "left").select(*KEY, feature, "donors", filled)
+    filled = F.coalesce(_weighted_mean(), "mean").alias("filled")
+    return join_lookup(_missing_cells(incomplete), nearest, GAP, "left").select(*KEY, feature, "donors", filled)
 
 
 def fill_gaps(rows: DataFrame, cells: DataFrame, features: Sequence[str]) -> DataFrame:

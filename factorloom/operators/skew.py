@@ -59,13 +59,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the table's measured size is within the session's limit for broadcasts."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= broadcast_bytes(lookup.sparkSession)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a table that is usually small, and mark it for broadcast if it is.
 
     Knowing this before the join is planned spares the other side its shuffle.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= broadcast_bytes(lookup.sparkSession) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def group_sizes(rows: DataFrame, by: Sequence[str], name: str = GROUP_ROWS) -> DataFrame:

@@ -21,16 +21,29 @@ COORDINATES = st.sampled_from([np.nan, 0.0, 1.0, 2.0, -1.0, 0.1, 0.1000001, 1e-9
 POINTS = arrays(float, st.tuples(st.integers(1, 30), st.just(4)), elements=COORDINATES, fill=st.nothing())
 
 
-@hypothesis.settings(max_examples=300, deadline=None, database=None)
-@hypothesis.given(POINTS, POINTS, st.integers(0, 3), st.integers(1, 3))
-def test_screening_never_loses_a_nearest_donor(points, donors, wanted, k):
-    unlimited = np.full(len(points), np.inf)
-    point, donor, _ = DonorBlock(donors, k).nearest(points, np.full(len(points), wanted), unlimited)
-    for row in range(len(points)):
+def assert_nearest_donors(points, donors, wanted, k, radius=np.inf):
+    point, feature, donor, _ = DonorBlock(donors, k).nearest(points, wanted, np.full(len(points), radius))
+    assert wanted[point, feature].all()
+    for row, column in zip(*np.nonzero(wanted)):
         away = brute_force.distances(donors, points[row])
-        eligible = np.flatnonzero(~np.isnan(away) & ~np.isnan(donors[:, wanted]))
+        eligible = np.flatnonzero((away <= radius) & ~np.isnan(donors[:, column]))
         nearest = eligible[np.argsort(away[eligible], kind="stable")[:k]]
-        assert donor[point == row].tolist() == nearest.tolist()
+        assert donor[(point == row) & (feature == column)].tolist() == nearest.tolist()
+
+
+@hypothesis.settings(max_examples=300, deadline=None, database=None)
+@hypothesis.given(POINTS, POINTS, arrays(bool, (30, 4)), st.integers(1, 3))
+def test_screening_never_loses_a_nearest_donor(points, donors, wanted, k):
+    assert_nearest_donors(points, donors, wanted[: len(points)], k)
+    assert_nearest_donors(points, donors, ~wanted[: len(points)], k)
+
+
+@pytest.mark.parametrize("radius", [np.inf, 0.6])
+def test_many_points_find_their_donors_for_common_rare_and_absent_features(radius):
+    chance = np.random.default_rng(0)
+    rows = chance.integers(0, 6, (4000, 7)).astype(float)
+    rows[chance.random(rows.shape) < [0, 0, 0.02, 0.3, 0.6, 0.995, 1]] = np.nan
+    assert_nearest_donors(rows[:700], rows, np.isnan(rows[:700]), 2, radius)
 
 
 @hypothesis.settings(max_examples=300, deadline=None, database=None)
