@@ -6,7 +6,7 @@ tagged tokens. With two labels, these say all that a transition matrix can.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +93,7 @@ class Weights(NamedTuple):
     bias: float
     coupling: float
 
-    def evidence(self, features: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    def evidence(self, features: Iterable[np.ndarray], strengths: np.ndarray) -> np.ndarray:
         """``features`` has a row of feature numbers for each template, whose value ``strengths`` gives."""
         return self.bias + sum(strength * self.features[row] for strength, row in zip(strengths, features))
 

@@ -25,7 +25,8 @@ from factorloom.session import materialize
 
 BLOCK_BYTES = 2**20
 STEM_LENGTH = 4
-FEATURE_BITS = 22
+# A feature's weight is sought from the first known feature that shares this many leading bits with it.
+SLOT_BITS = 20
 # The values of a token's features: its word, stem and ending, and the words before and after it.
 STRENGTHS = np.array([1, 1, 0.4, 0.2, 0.2])
 WINDOW_TOKENS = 8
@@ -65,11 +66,10 @@ class Tokens:
         return before[:-1], after[1:]
 
     def features(self) -> np.ndarray:
-        """One row of feature numbers for each of ``STRENGTHS``."""
+        """One row of feature hashes for each of ``STRENGTHS``."""
         endings = self._hashes(np.maximum(self.ends - STEM_LENGTH, self.starts), self.ends, 2)
         before, after = self.neighbours()
-        hashes = np.stack([self.words, self.stems, endings, before * GOLDEN, after * GOLDEN * GOLDEN + GOLDEN])
-        return (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+        return np.stack([self.words, self.stems, endings, before * GOLDEN, after * GOLDEN * GOLDEN + GOLDEN])
 
     def spans(self, tagged: np.ndarray) -> pa.ListArray:
         """Each text's runs of tagged tokens, as character offsets from 0, the end excluded."""
@@ -202,11 +202,11 @@ def _training_windows(annotated: DataFrame, limit: int) -> pa.Table:
             for kind in lowest:
                 lowest[kind] = np.union1d(lowest[kind], np.sort(lots[is_marked == kind])[:limit])[:limit]
                 may_win |= (is_marked == kind) & (lots <= lowest[kind].max(initial=np.iinfo(np.int64).min))
-            rows = np.column_stack([*tokens.features(), tags])[np.repeat(may_win, windows.lengths)]
-            cells = Ragged(rows.astype(np.int32).ravel(), rows.shape[1] * bounds_of(windows.lengths[may_win]))
+            rows = np.column_stack([*tokens.features().view(np.int64), tags])[np.repeat(may_win, windows.lengths)]
+            cells = Ragged(rows.ravel(), rows.shape[1] * bounds_of(windows.lengths[may_win]))
             yield {"is_marked": is_marked[may_win], "lot": lots[may_win], "cells": cells.to_lists()}
 
-    schema = "is_marked boolean, lot long, cells array<int>"
+    schema = "is_marked boolean, lot long, cells array<long>"
     lookalikes = F.col("lookalikes") if "lookalikes" in annotated.columns else F.lit(None)
     marks = [F.col("spans").cast(SPANS), lookalikes.cast(SPANS).alias("lookalikes")]
     windows = materialize(scan_texts(annotated, marks, cut, schema, BLOCK_BYTES).dropDuplicates(["is_marked", "lot"]))
@@ -216,7 +216,10 @@ def _training_windows(annotated: DataFrame, limit: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The feature numbers met in training, and the field's weights in their order."""
+    """The hashes of the features met in training, ascending, and the field's weights in their order.
+
+    All 64 bits are kept: in a table of shorter hashes, harmless words would inherit the weights of insults.
+    """
 
     features: np.ndarray
     weights: crf.Weights
@@ -232,12 +235,29 @@ class ToxicityModel:
         cells = Ragged.from_lists(_training_windows(annotated, max_windows // 2)["cells"])
         *features, tags = cells.values.reshape(-1, len(STRENGTHS) + 1).T
         if not tags.any():
-            return cls(np.empty(0, np.int32), crf.Weights(np.empty(0), -crf.MAX_LOG_ODDS, 0.0))
-        met, numbers = np.unique(features, return_inverse=True)
+            return cls(np.empty(0, np.uint64), crf.Weights(np.empty(0), -crf.MAX_LOG_ODDS, 0.0))
+        met, numbers = np.unique(np.stack(features).view(np.uint64), return_inverse=True)
         sequences = Ragged(tags, cells.bounds // (len(STRENGTHS) + 1))
         return cls(met, crf.fit(numbers.reshape(len(STRENGTHS), -1), STRENGTHS, sequences, penalty))
 
 
+class FeatureNumbers:
+    """Finds hashes among ``known`` ones, which ascend. One that is not there gets the number after the last."""
+
+    def __init__(self, known: np.ndarray):
+        self._known = np.append(known, np.uint64(2**64 - 1))
+        slots = (known >> (64 - SLOT_BITS)).view(np.int64)
+        self._firsts = bounds_of(np.bincount(slots, minlength=2**SLOT_BITS)).astype(np.int32)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        at = self._firsts.take((hashes >> (64 - SLOT_BITS)).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._known.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._known[at[behind]] < hashes[behind]]
+        return np.where(self._known.take(at) == hashes, at, len(self._known) - 1)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``spans``: the offsets of the runs of tokens more likely toxic than not.
 
@@ -247,13 +267,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def prepare():
-        by_number = np.zeros(2**FEATURE_BITS, np.float32)
-        by_number[model.features] = model.weights.features
-        weights = model.weights._replace(features=by_number)
+        numbers = FeatureNumbers(model.features)
+        weights = model.weights._replace(features=np.append(model.weights.features, 0).astype(np.float32))
 
         def score(texts):
             tokens = Tokens(texts)
-            evidence = tokens.by_text(weights.evidence(tokens.features(), STRENGTHS))
+            evidence = tokens.by_text(weights.evidence(map(numbers, tokens.features()), STRENGTHS))
             marginals = tokens.by_text(crf.forward_backward(evidence, weights.coupling).marginals())
             suspects = marginals.where(marginals.values >= NOISE_FLOOR)
             all_clean = suspects.with_values(1 - suspects.values).reduced(np.multiply)

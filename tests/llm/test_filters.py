@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from factorloom.llm import jobs, jobs_sql, quality
 from factorloom.llm.language_id import LanguageModel, identify_language
 from factorloom.llm.pieces import read_vocabulary
-from factorloom.llm.toxicity import SPANS, ToxicityModel, drop_toxic, score_toxicity, spans_from_labels
+from factorloom.llm.toxicity import SPANS, FeatureNumbers, ToxicityModel, drop_toxic, score_toxicity, spans_from_labels
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, long_text, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, sql
@@ -97,6 +97,21 @@ def test_spans_point_at_the_offending_words(spark, insult_model):
     assert [row.text for row in kept] == texts[3:] and kept[0].score == "mine"
 
 
+def test_unseen_words_do_not_inherit_the_weights_of_insults(spark, insult_model):
+    # Two million made-up words of Cyrillic letters, none of which the model has met.
+    letters = np.random.default_rng(0).integers(0x430, 0x450, (40, 50_000, 8), np.uint16)
+    letters[..., -1] = ord(" ")
+    docs = documents(spark, [(1, text.astype("<u2").tobytes().decode("utf-16-le")) for text in letters], 8)
+    assert frame(score_toxicity(docs, insult_model).select("score")).score.max() < 0.01
+
+
+def test_features_are_told_apart_by_their_whole_hashes():
+    known = np.array([0, 5, 7, 2**63, 2**63 + 2], np.uint64)
+    asked = np.array([7, 6, 0, 8, 2**63 + 1, 2**63 + 2, 2**64 - 1], np.uint64)
+    assert FeatureNumbers(known)(asked).tolist() == [2, 5, 0, 5, 5, 4, 5]
+    assert not FeatureNumbers(known[:0])(asked).any()
+
+
 def test_learning_from_given_spans(spark):
     chance = random.Random(13)
     rows = [(f"ba grobnik {prose(chance, 9)}", [(3, 10)]) for _ in range(20)]
