@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.llm.ragged import bounds_of
-from factorloom.operators.skew import broadcast_if_small, join_lookup
 
 BLOCK_BYTES = 2**21
 BLOCK_DOCUMENTS = 2**13
@@ -36,15 +35,6 @@ def row_key(id_column: str = "doc_id", *content: str) -> Column:
     return F.struct(id_order(id_column).alias("id"), fingerprint.alias("content"))
 
 
-def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``facts``, unique in ``row``, to the documents whose ``key`` that is.
-
-    Each document comes back as the struct ``doc``, so none of its column names can clash with theirs.
-    """
-    packed = docs.select(key.alias("row"), F.struct("*").alias("doc"))
-    return join_lookup(packed, broadcast_if_small(facts), ["row"], how)
-
-
 def _cuts(texts: pa.Array, max_bytes: int, max_documents: int) -> Iterator[slice]:
     bounds, start = bounds_of(pc.binary_length(texts).to_numpy()), 0
     while start < len(texts):

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import row_key, scan_texts, struct_of, text_column, with_facts
+from factorloom.llm.documents import row_key, scan_texts, struct_of, text_column
+from factorloom.llm.facts import with_facts
 from factorloom.llm.links import distinct_nodes, shared_counts, verified_links, with_links
 from factorloom.llm.partenum import PartEnum
 from factorloom.llm.ragged import Ragged, scramble

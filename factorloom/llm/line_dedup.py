@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import id_order, row_key, scan_texts, whole_text, with_facts
+from factorloom.llm.documents import id_order, row_key, scan_texts, whole_text
+from factorloom.llm.facts import with_facts
 from factorloom.llm.perfect_hash import PerfectHash, hash_keys
 from factorloom.llm.ragged import Ragged, bounds_of
 from factorloom.operators.blocks import GroupPairs, per_group

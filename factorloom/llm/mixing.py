@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import WORD, row_key, whole_text, with_facts
+from factorloom.llm.documents import WORD, row_key, whole_text
+from factorloom.llm.facts import with_facts
 from factorloom.operators.skew import broadcast_if_small, join_lookup
 from factorloom.session import materialize
 

@@ -10,8 +10,10 @@ from factorloom.llm import jobs
 from factorloom.llm.embedding_dedup import Cosine, Forest, near_duplicate_vectors
 from factorloom.llm.jaccard_join import Workload, drop_near_duplicates, jaccard_join
 from factorloom.llm.links import verified_links
+from factorloom.session import BROADCAST_BYTES
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, long_text, prose, with_clashing_columns
+from tests.support import settings
 
 # So small that a few dozen documents crowd a cell and make a signature common.
 CRAMPED = Workload(sampled=0.5, common_from=5, max_common=300, block_shingles=3000, least_shingles=100)
@@ -50,12 +52,14 @@ def test_the_join_is_exact_on_crowds_chains_and_shared_passages(spark, width, th
     assert_exact_join(jaccard_join(docs, width, float(threshold), CRAMPED), ids, texts, width, threshold)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("limit", [2**20, 64], ids=["verdicts broadcast", "verdicts too large"])
+def test_one_row_of_each_group_stays(spark, limit):
     text, other, nameless = (prose(random.Random(seed), 100) for seed in range(1, 4))
     stay = [(1, text + " end"), (4, other), (None, nameless), (6, None), (6, None), (7, ""), (8, long_text())]
     go = [(2, text), (None, text), (4, other), (5, other.upper()), (None, nameless), (9, long_text() + " more")]
     docs = with_clashing_columns(documents(spark, [*go, *stay]))
-    kept = drop_near_duplicates(docs)
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(stay, key=repr)
 
