@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Kernel values computed at once.
-VALUES_AT_ONCE = 2**18
+VALUES_AT_ONCE = 2**17
 # The loss is smoothed over a width that halves with each step, down to this share of the mean error.
 FINEST_SMOOTHING = 0.03
 # The first steps are too smooth for a small gain to mean that the optimum is near.
@@ -29,8 +29,12 @@ class Kernel(NamedTuple):
     def design(self, points: np.ndarray) -> np.ndarray:
         """Each point's kernel value at each landmark, and a one for the intercept."""
         points, landmarks = points - self.landmarks[0], self.landmarks - self.landmarks[0]
-        squared = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * points @ landmarks.T
-        return np.column_stack([np.exp(-self.gamma * squared), np.ones(len(points))])
+        # One product gives all squared distances, and a last one of zero for the intercept.
+        left = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
+        right = np.zeros((len(landmarks) + 1, left.shape[1]))
+        right[:-1] = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
+        exponents = left @ (-self.gamma * right.T)
+        return np.exp(exponents, out=exponents)
 
     def penalty(self) -> np.ndarray:
         """The matrix of the squared kernel norm, which leaves the intercept free."""
@@ -76,8 +80,8 @@ class Descent:
 def partial_sums(
     points: np.ndarray, labels: np.ndarray, kernel: Kernel, descent: Descent, epsilon: float
 ) -> np.ndarray:
-    """Row count, loss, absolute error, downhill direction and curvature at the trial, as one vector."""
-    total, step, width = 0, VALUES_AT_ONCE // len(descent.trial), max(descent.smoothing, 1e-12)
+    """Row count, loss, absolute error, downhill direction and the curvature's lower half, as one vector."""
+    total, bends, step, width = 0, 0, VALUES_AT_ONCE // len(descent.trial), max(descent.smoothing, 1e-12)
     for start in range(0, len(points), step):
         design = kernel.design(points[start : start + step])
         errors = labels[start : start + step] - design @ descent.trial
@@ -88,15 +92,18 @@ def partial_sums(
         direction = (edges / softened).mean(axis=0) @ design
         design *= np.sqrt(curvature.mean(axis=0))[:, None]
         scalars = len(errors), np.maximum(np.abs(errors) - epsilon, 0).sum(), np.abs(errors).sum()
-        total += np.concatenate([scalars, direction, (design.T @ design).ravel()])
-    return total
+        total += np.append(scalars, direction)
+        bends += design.T @ design
+    return np.append(total, bends[np.tri(len(bends), dtype=bool)])
 
 
 def newton_step(sums: np.ndarray, kernel: Kernel, trial: np.ndarray, cost: float):
     """The objective and mean absolute error at ``trial``, and the step from there."""
     penalty = kernel.penalty()
-    (n, loss, error), direction, curvature = np.split(sums, [3, 3 + len(trial)])
-    system = penalty + cost * curvature.reshape(penalty.shape)
+    (n, loss, error), direction, half = np.split(sums, [3, 3 + len(trial)])
+    curvature, lower = np.empty_like(penalty), np.tri(len(trial), dtype=bool)
+    curvature[lower] = curvature.T[lower] = half
+    system = penalty + cost * curvature
     # Nearly equal landmarks would make the system singular.
     system[np.diag_indices_from(system)] *= 1 + 1e-11
     step = np.linalg.solve(system, cost * direction - penalty @ trial)

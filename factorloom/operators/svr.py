@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.kernels import Descent, Kernel, newton_step, partial_sums
 from factorloom.functions.values import lottery, name_array, number_array
-from factorloom.operators.blocks import GroupPairs, first_value, in_order, matrix, per_group
+from factorloom.operators.blocks import GroupPairs, first_value, in_order, matrix, per_group, task_in_turn
 from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import top_per_group
-from factorloom.session import block_rows
+from factorloom.session import block_rows, shuffle_partitions
 
 MODEL_COLUMNS = f"{FOLD_COLUMNS}, gamma double, landmarks array<double>, weights array<double>"
 BLOCK = ("year", "shard")
+PLACED_BLOCK = (*BLOCK, "task")
+ROW_ORDER = ("month_end", "ticket")
 # The most shards of a year whose partial sums one task adds up.
 FAN_IN = 32
 
@@ -119,7 +121,7 @@ def _newton_pass(
     """For each of ``models``, the ``objective`` and ``mean_error`` at its trial, and the next ``step``."""
 
     def measure(block: pa.Table):
-        block = in_order(block, ["month_end", "ticket"])
+        block = in_order(block, ROW_ORDER)
         months, labels = block["month_end"].to_numpy(), block["label"].to_numpy()
         points, sums = matrix(block, features), {}
         for fold, model in models.items():
@@ -139,7 +141,7 @@ def _newton_pass(
         objective, mean_error, step = newton_step(total(parts), kernel, descent.trial, settings.cost)
         return {"objective": [objective], "mean_error": [mean_error], "step": [step]}
 
-    parts = per_group(blocks, BLOCK, measure, f"{FOLD_COLUMNS}, sums binary")
+    parts = per_group(blocks, PLACED_BLOCK, measure, f"{FOLD_COLUMNS}, sums binary").drop("task")
     while n_shards > FAN_IN:
         bundles = parts.withColumn("bundle", F.expr(f"shard div {FAN_IN}"))
         parts = per_group(bundles, [*FOLD, "year", "bundle"], merge, "shard long, sums binary").drop("bundle")
@@ -158,8 +160,10 @@ def fit_svr(
     ticket = lottery(settings.seed + 1, *KEY)
     block = [F.year("month_end").alias("year"), F.floor(ticket * n_shards).alias("shard")]
     blocks = rows.select(*block, "month_end", ticket.alias("ticket"), "label", *features)
+    n_tasks = shuffle_partitions(spark)
+    blocks = blocks.withColumn("task", task_in_turn(BLOCK, n_tasks))
     # Unlike a checkpoint, a cache keeps the grouping; a lost part of it is made again from ``rows``.
-    blocks = blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK).persist()
+    blocks = blocks.repartitionById(n_tasks, "task").sortWithinPartitions(*PLACED_BLOCK, *ROW_ORDER).persist()
     try:
         for _ in range(settings.max_passes):
             if not unfinished:

@@ -5,14 +5,16 @@ from datetime import date
 import hypothesis
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from factorloom.functions.neighbours import DonorBlock, Regions
 from factorloom.operators import imputation
+from factorloom.operators.donor_search import REGION_ROWS
 from factorloom.plans import panels, panels_sql
-from factorloom.session import BLOCK_ROWS
+from factorloom.session import BLOCK_ROWS, materialize
 from tests import brute_force
 from tests.brute_force import KEY
 from tests.support import assert_same_rows, frame, settings, sql, stored
@@ -64,6 +66,16 @@ def test_worked_example(spark):
     np.testing.assert_allclose(filled, [(1, 2, 11 / 3), (3, 4, 3), (5.5, 6, 5), (8, 8, 7), (4, 5, 5)])
 
 
+def test_donors_dealt_into_a_few_large_regions(spark):
+    chance, names = np.random.default_rng(1), list("abcd")
+    rows = pd.DataFrame(chance.normal(size=(2 * REGION_ROWS + 1, 4)), columns=names)
+    rows[:40] = rows[:40].mask(chance.random((40, 4)) < 0.4)
+    rows = rows.assign(security_id=[f"S{n:06}" for n in rows.index], month_end=date(2004, 1, 31))
+    panel = spark.createDataFrame(pa.Table.from_pandas(rows))
+    cells = imputation.nearest_donors(materialize(panel), names).drop("donors")
+    assert_same_rows(cells, brute_force.nearest_donors(rows, names).drop(columns="second"))
+
+
 @pytest.fixture(params=[("sample_dir", 100), ("awkward_dir", 40)], ids=["sample", "hot keys"])
 def data_dir(spark, request):
     """Tables, with blocks so small that the search has many regions to choose from."""

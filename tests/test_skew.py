@@ -98,3 +98,12 @@ def test_a_sample_is_each_groups_rows_of_lowest_lot(spark):
     rows = spark.range(5003).selectExpr("id", "id < 5000 as is_hot").withColumn("lot", lottery(1, "id"))
     expected = rows.toPandas().sort_values("lot").groupby("is_hot").head(20)
     assert {row.id for row in skew.sample_per_group(rows, ["is_hot"], rows.lot, 20).collect()} == set(expected.id)
+
+
+def test_a_few_heavy_groups_each_get_a_task_of_their_own(spark):
+    rows = spark.range(160).selectExpr("7 as region", "id % 16 as part")
+    pairs = GroupPairs(rows, rows, ["region", "part"]).in_turn()
+    met = pairs.apply(lambda left, right: {"n_pairs": [len(left) * len(right)]}, "n_pairs long")
+    met = frame(met.withColumn("task", F.spark_partition_id()))
+    assert list(met) == ["region", "part", "n_pairs", "task"]
+    assert met.task.nunique() == len(met) == 16 and set(met.n_pairs) == {100}
