@@ -113,6 +113,12 @@ def fold_months(folds: DataFrame) -> DataFrame:
     return months.withColumns({"month_end": shift_months("test_month", -age), "role": role}).drop("_age")
 
 
+def in_fold_months(rows: DataFrame, folds: DataFrame) -> DataFrame:
+    """The rows that any fold uses, by a filter that reaches the scan. The calendar bounds its list of months."""
+    months = fold_months(folds.select(*FOLD)).agg(F.collect_set("month_end")).first()[0]
+    return rows.where(F.col("month_end").isin(sorted(months)))
+
+
 def split_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Each row once per fold that uses it, with the fold's columns and the row's ``role``."""
     return rows.join(F.broadcast(fold_months(folds)), "month_end")

@@ -7,13 +7,14 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.values import sum_of
 from factorloom.operators import features, folds, forest, inference, linear, panel, svr
 from factorloom.operators.folds import FOLD
 from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
 from factorloom.plans.panels import FEATURES, TARGET, clean_panel
 from factorloom.plans.settings import HOLDOUT_MODELS
-from factorloom.session import concurrently, materialize
+from factorloom.session import concurrently
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
@@ -21,14 +22,20 @@ SWEEP_MONTHS = (3, 6, 12, 24)
 
 
 class ModelInputs:
-    """What the models of a feed work on. Each part is computed when first used, and only once."""
+    """What the models of a feed work on. Each part is computed when first used, and only once.
+
+    The rows are stored as Parquet in order of month, so a step reads only its own columns and months.
+    """
 
     def __init__(self, feed: DataFrame):
         labelled = panel.labelled(panel.histories(feed), TARGET).drop("row_id", TARGET)
         scaled = features.normalize(labelled, panel.value_columns(labelled))
-        scaled = panel.drop_empty_columns(materialize(scaled))
+        # With this count, a step need not read every feature to learn whether a row is complete.
+        n_known = sum_of(f"int(isnotnull(`{name}`))" for name in panel.value_columns(scaled))
+        scaled = scaled.withColumn("n_known", n_known).sortWithinPartitions("month_end")
+        scaled = panel.drop_empty_columns(OutputFolder.at(feed.sparkSession, None).write("model_rows", scaled))
         self.candidates = panel.value_columns(scaled)
-        self.rows = features.complete_rows(scaled, self.candidates)
+        self.rows = scaled.where(F.col("n_known") == len(self.candidates)).drop("n_known")
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ModelInputs:
@@ -46,9 +53,13 @@ class ModelInputs:
     def holdouts(self) -> DataFrame:
         return folds.holdout_folds(self.rows)
 
+    @cached_property
+    def holdout_months(self) -> DataFrame:
+        return folds.in_fold_months(self.rows, self.holdouts).select(*KEY, "label", *self.features)
+
     @cached_property
     def holdout_rows(self) -> DataFrame:
-        return folds.split_rows(self.rows, self.holdouts).select(*FOLD, *KEY, "role", "label", *self.features)
+        return folds.split_rows(self.holdout_months, self.holdouts).select(*FOLD, *KEY, "role", "label", *self.features)
 
     @cached_property
     def linear_models(self) -> DataFrame:
@@ -164,7 +175,7 @@ def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``forest_scales``, ``forest_trunks`` and ``forest_branches``.
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
-    fitted = forest.fit_forests(data.rows, data.holdouts, data.features)
+    fitted = forest.fit_forests(data.holdout_months, data.holdouts, data.features)
     scored = forest.score_forests(data.holdout_rows, stored_forests(fitted, out))
     return scored.select("train_start", *KEY, "role", "label", "prediction")
 
@@ -175,7 +186,7 @@ def svr_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes ``svr_models``.
     """
     data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
-    stored = out.write("svr_models", svr.fit_svr(data.rows, data.holdouts, data.features, svr.HOLDOUT_SVR))
+    stored = out.write("svr_models", svr.fit_svr(data.holdout_months, data.holdouts, data.features, svr.HOLDOUT_SVR))
     scored = svr.score_svr(data.holdout_rows, stored)
     return scored.select("train_start", *KEY, "role", "label", "gamma", "prediction")
 
@@ -183,7 +194,7 @@ def svr_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the linear, forest and support-vector models on the same hold-out splits."""
     data = ModelInputs.read(spark, data_dir)
-    task = data.rows.select(*KEY, "label", *data.features), data.holdouts, data.features
+    task = data.holdout_months, data.holdouts, data.features
     forecasts = concurrently(spark, [partial(forecast, *task) for forecast in HOLDOUT_MODELS.values()])
     named = [rows.withColumn("model", F.lit(name)) for name, rows in zip(HOLDOUT_MODELS, forecasts)]
     predictions = reduce(DataFrame.unionByName, named)

@@ -6,7 +6,7 @@ import pytest
 
 from factorloom import __main__ as command_line
 from factorloom import session
-from factorloom.plans import panels, series, series_sql
+from factorloom.plans import models, panels, series, series_sql
 from factorloom.sources.tables import OutputFolder
 from tests.support import assert_same_rows, sql, stored
 
@@ -41,6 +41,14 @@ def test_labels_need_one_shuffle_of_the_targets_alone(spark, tiny_dir, capsys):
     assert plan.count(") Exchange") == 1
 
 
+def test_hold_out_fits_read_only_their_months_and_features(spark, tiny_dir, capsys):
+    data = models.ModelInputs.read(spark, tiny_dir)
+    data.holdout_months.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(month_end" in plan
+    assert {name for name in data.candidates if f"{name}:double" in plan} == set(data.features)
+
+
 def test_both_drawdowns_and_their_maxima_share_one_shuffle(spark, tiny_dir, capsys):
     series.max_drawdowns(spark, tiny_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
