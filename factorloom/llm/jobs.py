@@ -27,11 +27,15 @@ TOXIC_FROM = 0.7
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """Open an input. A session that has not chosen a size for Arrow batches gets one that suits long texts."""
     if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, "8m")
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_rows(spark, f"{data_dir}/{name}.parquet")
 
 
 def _is_in_fold(fold: int, n_folds: int) -> Column:
