@@ -28,7 +28,7 @@ from factorloom.functions.values import lottery, name_array, number_array
 from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, per_group, stacked
 from factorloom.operators.folds import FOLD, ever_trained_on, tested_rows, training_rows
 from factorloom.operators.panel import KEY
-from factorloom.operators.skew import sample_per_group
+from factorloom.operators.skew import GROUP_ROWS, sample_per_group
 from factorloom.session import block_rows, materialize
 
 GROVE = (*FOLD, "grove")
@@ -74,21 +74,26 @@ def _points(features: Sequence[str]):
     return (number_array(features) if features else F.array(F.lit(0.0))).alias("point")
 
 
-def _scales(training: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+def _scales(points: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     def quantiles(values):
         steps = F.sequence(F.lit(1), F.lit(settings.n_bins - 1))
         return F.transform(steps, lambda step: F.get(values, (step * F.size(values) / settings.n_bins).cast("int")))
 
-    drawn = sample_per_group(training.drop("label"), FOLD, lottery(settings.seed, "ticket"), QUANTILE_ROWS)
-    ascending = [F.sort_array(F.collect_list(F.col("point")[at])) for at in range(len(features) or 1)]
-    edges = drawn.groupBy(*FOLD).agg(F.transform(F.array(*ascending), quantiles).alias("edges"))
-    ranges = training.groupBy(*FOLD).agg(
-        F.count("*").alias("n_train"),
-        F.min("label").alias("low"),
-        F.max("label").alias("high"),
-        (1 + F.ceil(F.count("*") * settings.n_trees / GROVE_DRAWS)).alias("n_groves"),
+    extremes = F.min("label").alias("low"), F.max("label").alias("high")
+    monthly = points.groupBy("month_end").agg(F.count("*").alias("n"), *extremes)
+    ranges = training_rows(monthly, folds).groupBy(*FOLD).agg(
+        F.sum("n").alias("n_train"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        (1 + F.ceil(F.sum("n") * settings.n_trees / GROVE_DRAWS)).alias("n_groves"),
         name_array(features).alias("features"),
     )
+    ranges = F.broadcast(materialize(ranges))
+
+    training, sizes = training_rows(points.drop("label"), folds), ranges.selectExpr(*FOLD, f"n_train as {GROUP_ROWS}")
+    drawn = sample_per_group(training, FOLD, lottery(settings.seed, "ticket"), QUANTILE_ROWS, sizes)
+    ascending = [F.sort_array(F.collect_list(F.col("point")[at])) for at in range(len(features) or 1)]
+    edges = drawn.groupBy(*FOLD).agg(F.transform(F.array(*ascending), quantiles).alias("edges"))
     return materialize(ranges.join(edges, list(FOLD)))
 
 
@@ -223,7 +228,7 @@ def fit_forests(
     ticket = F.xxhash64(F.lit(settings.seed), *KEY).alias("ticket")
     points = ever_trained_on(rows, folds).select("month_end", ticket, _points(features), "label")
     training = training_rows(points, folds.select(*FOLD)).drop("month_end")
-    scales = _scales(training, features, settings)
+    scales = _scales(points, folds.select(*FOLD), features, settings)
     by_fold = _by_fold(scales)
 
     n_shards = 1 + F.ceil(F.col("n_train") * ROW_WEIGHT / block_rows(rows.sparkSession))

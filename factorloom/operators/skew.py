@@ -33,12 +33,16 @@ def top_per_group(
     return numbered.where(F.col(rank) <= k)
 
 
-def sample_per_group(rows: DataFrame, by: Sequence[str], lot: Column, k: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, by: Sequence[str], lot: Column, k: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """Up to ``k`` rows of each group, those of lowest ``lot`` (uniform from 0 to 1), numbered in ``rank``.
 
     Groups are counted first, so that few more than ``k`` rows of one are shuffled, from however many tasks.
+    A caller that has their ``group_sizes`` already can pass these as ``sizes``.
     """
-    sizes = broadcast_if_small(materialize(group_sizes(rows, by)))
+    if sizes is None:
+        sizes = broadcast_if_small(materialize(group_sizes(rows, by)))
     likely = join_lookup(rows, sizes, by).where(lot * F.col(GROUP_ROWS) < k + 6 * k**0.5 + 10)
     return top_per_group(likely.drop(GROUP_ROWS), by, [lot], k)
 

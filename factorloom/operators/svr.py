@@ -57,16 +57,16 @@ STANDARD_SVR = SvrSettings()
 HOLDOUT_SVR = SvrSettings(n_landmarks=512, tolerance=1e-4)
 
 
-def _spreads(points: DataFrame, folds: DataFrame) -> DataFrame:
+def _spreads(rows: DataFrame, folds: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per fold: mean and variance of its training labels, and the variance of all its feature values."""
-    cells = points.select("month_end", F.col("label").alias("y"), F.explode_outer("point").alias("x"))
-    monthly = cells.groupBy("month_end").agg(
+    moments = ", ".join(f"struct(avg(`{name}`) as x, var_pop(`{name}`) as xx)" for name in features)
+    monthly = rows.groupBy("month_end").agg(
         F.count("*").alias("n"),
-        F.avg("x").alias("x"),
-        F.avg("y").alias("y"),
-        F.var_pop("x").alias("xx"),
-        F.var_pop("y").alias("yy"),
+        F.avg("label").alias("y"),
+        F.var_pop("label").alias("yy"),
+        F.expr(f"array({moments})").cast("array<struct<x: double, xx: double>>").alias("moments"),
     )
+    monthly = monthly.select("month_end", "n", "y", "yy", F.inline_outer("moments"))
 
     def pooled_variance(mean: str, variance: str):
         between = f"sum(n * {mean} * {mean}) / sum(n) - pow(sum(n * {mean}) / sum(n), 2)"
@@ -101,7 +101,7 @@ def _flat_models(
     """Start each fold at its mean label. A model has a fixed size, and the calendar bounds the folds."""
     points = rows.select(*KEY, "label", number_array(features).alias("point"))
     models = {}
-    for fold in _landmarks(points, folds, settings).join(_spreads(points, folds), list(FOLD)).collect():
+    for fold in _landmarks(points, folds, settings).join(_spreads(rows, folds, features), list(FOLD)).collect():
         gamma = 1 / (len(features) * fold.feature_variance) if fold.feature_variance > 0 else 1.0
         weights = np.append(np.zeros(len(fold.landmarks)), _steady(fold.label_mean))
         models[fold.train_start, fold.test_month] = (

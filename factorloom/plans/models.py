@@ -166,7 +166,8 @@ def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_forests(fitted: forest.Forests, out: OutputFolder) -> forest.Forests:
-    return forest.Forests(**{name: out.write(f"forest_{name}", rows) for name, rows in vars(fitted).items()})
+    writes = [partial(out.write, f"forest_{name}", rows) for name, rows in vars(fitted).items()]
+    return forest.Forests(*concurrently(out.spark, writes))
 
 
 def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
