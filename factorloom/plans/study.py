@@ -153,17 +153,22 @@ class Study:
 
         return self._once(f"labelled {target}", label)
 
-    def prepared(self, target: str) -> PreparedPanel:
-        """Store ``<target>/panel`` and ``<target>/features``."""
-        out = self.out / target
+    def scaled(self, target: str) -> DataFrame:
+        """Store ``<target>/panel``: the labelled rows, filled and scaled."""
 
         def fill_and_scale() -> DataFrame:
             rows = self.labelled(target)
             names = panel.value_columns(rows)
             return features.normalize(FILLINGS[self.settings.filling](rows, names), names).drop("norm")
 
+        return self._once(f"scaled {target}", partial((self.out / target).write, "panel", fill_and_scale))
+
+    def prepared(self, target: str) -> PreparedPanel:
+        """Store ``<target>/panel`` and ``<target>/features``."""
+        out = self.out / target
+
         def prepare() -> PreparedPanel:
-            rows = out.write("panel", fill_and_scale)
+            rows = self.scaled(target)
             best = features.feature_scores(rows, panel.value_columns(rows)).where("selected")
             return PreparedPanel(rows, features.selected_names(out.write("features", best)))
 
@@ -204,9 +209,11 @@ class Study:
     def predictions(self, strategy: Strategy) -> DataFrame:
         """Store ``<strategy>/predictions``: the test rows of its final folds. Warns if there are none."""
 
+        def final_folds() -> DataFrame:
+            return self.walk_forward(self.scaled(strategy.target)).where("is_final")
+
         def predict() -> DataFrame:
-            data = self.prepared(strategy.target)
-            calendar = self.walk_forward(data.rows).where("is_final")
+            data, calendar = concurrently(self.out.spark, [partial(self.prepared, strategy.target), final_folds])
             if calendar.isEmpty():
                 dates = f"between {self.settings.start} and {self.settings.end}"
                 warnings.warn(f"{strategy.name} has no folds: no training can start {dates}.", stacklevel=2)
