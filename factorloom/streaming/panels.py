@@ -84,10 +84,13 @@ def live_labels(feed: DataFrame, out: OutputFolder, target: str = "ret_score") -
         compared = changes.with_effect(incoming, observed.read(), ["row_id"])
         observed.upsert(changes.news(compared), batch_label)
         since = incoming.groupBy("security_id").agg(F.min("month_end").alias("since"))
+        # As a constant, the batch's first month lets the scans skip the stored months before it.
+        first_month = F.lit(incoming.agg(F.min("month_end")).first()[0])
         history = observed.read().join(since, "security_id")
         just_before = latest_per_key(history.where("month_end < since"), ["security_id"], ["month_end"])
-        affected = history.where("month_end >= since").unionByName(just_before)
-        old = labels.read().join(since, "security_id").where("label_month >= since").drop("since")
+        affected = history.where(F.col("month_end") >= first_month).where("month_end >= since").unionByName(just_before)
+        recent_labels = labels.read().where(F.col("label_month") >= first_month)
+        old = recent_labels.join(since, "security_id").where("label_month >= since").drop("since")
         new = materialize(panel.forward_labels(affected, [target]).select(*old.columns))
         changed, withdrawn = new.join(old, old.columns, "left_anti"), old.join(new, list(KEY), "left_anti")
         labels.upsert(changed, batch_label, removed=withdrawn)
