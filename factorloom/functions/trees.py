@@ -1,7 +1,7 @@
-"""Regression trees on binned features and whole-number labels, as flat arrays.
+"""Regression trees on whole-number labels, as flat arrays. A node may split between any two values.
 
-Sums of whole numbers are exact in any order. So ``best_splits`` chooses the same split from a node's
-samples as from their histogram, and a tree does not depend on where each of its nodes is grown.
+Features are compared in single precision, as *codes*: whole numbers in the order of the values. Sums of
+whole numbers are exact in any order, so a tree does not depend on where each of its nodes is grown.
 
 A node's id is its tree's number times 2**32 plus its place in the tree: 1 for the root, and ``2p`` and
 ``2p + 1`` below place ``p``.
@@ -10,20 +10,22 @@ A node's id is its tree's number times 2**32 plus its place in the tree: 1 for t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-LEAF = -1
+# In place of a feature: a leaf, a trunk node that is yet to be split, and one that a grove finishes.
+LEAF, OPEN, BELOW = -1, -2, -3
 PLACE = 2**32 - 1
 MAX_DEPTH = 30
-# While a task grows trees, a sample is one integer: its node, then bin, weight and label in these bits.
-BIN_BITS, WEIGHT_BITS, LABEL_BITS = 8, 4, 28
-TOP_LABEL = 2**LABEL_BITS - 1
+TOP_LABEL = 2**28 - 1
 # The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on.
-POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(2**WEIGHT_BITS - 1)])
+POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)])
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+LARGEST_VALUE = float(np.finfo(np.float32).max)
+DESCENTS_AT_ONCE = 2**17
 
 
 def uniform(numbers: np.ndarray) -> np.ndarray:
@@ -47,23 +49,47 @@ def draws(tickets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return np.searchsorted(POISSON, uniform(tickets ^ nodes >> 32))
 
 
+def _mirrored(bits: np.ndarray) -> np.ndarray:
+    """Reverse the order of the negative numbers, which is that of their magnitudes in floating point."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
+def codes_of(values: np.ndarray) -> np.ndarray:
+    # Adding zero makes minus zero equal to it.
+    return _mirrored((values.clip(-LARGEST_VALUE, LARGEST_VALUE).astype(np.float32, order="C") + 0).view(np.int32))
+
+
+def midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The code of the mean of two values, less than the second even if they are adjacent."""
+    low, high = (_mirrored(codes.astype(np.int32)).view(np.float32).astype(float) for codes in (below, above))
+    return np.minimum(codes_of((low + high) / 2), above - 1)
+
+
+def mean_labels(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (totals + weights // 2) // weights
+
+
+def turns(nodes: np.ndarray, features: np.ndarray, n_features: int) -> np.ndarray:
+    """The order in which a node prefers features whose splits are equal. It starts at one drawn for the node."""
+    return (features - (uniform(nodes) * n_features).astype(np.int64)) % n_features
+
+
 class Splits(NamedTuple):
-    """A node sends a point left if its bin of ``feature`` is at most ``value``; a ``LEAF`` predicts that."""
+    """A node sends a point left if its code of ``feature`` is at most ``value``; a ``LEAF`` predicts that."""
 
     feature: np.ndarray
     value: np.ndarray
-    left_weight: np.ndarray
-    weight: np.ndarray
+    n_left: np.ndarray
 
 
-def best_splits(nodes, sizes, bins, weights, totals, max_depth: int) -> Splits:
+def best_splits(nodes, sizes, codes, weights, totals, max_depth: int) -> Splits:
     """For each node, the split that removes most squared error, or its mean label if none removes any.
 
-    ``bins``, ``weights`` and ``totals`` (of weighted labels) have one row per feature, with ``sizes`` entries
-    of each node in the order of their bins; the last two are overwritten. Of equal splits, the first feature
-    after one drawn for the node wins, and then the lowest bin.
+    ``codes``, ``weights`` and ``totals`` (of weighted labels) have one row per feature, with ``sizes`` samples
+    of each node in the order of their codes; the last two are overwritten. Of equal splits, the feature whose
+    turn comes first wins, and then the lowest value.
     """
-    (n_features, n_entries), starts = bins.shape, np.cumsum(sizes) - sizes
+    (n_features, n_samples), starts = codes.shape, np.cumsum(sizes) - sizes
     weight, total = np.add.reduceat(weights[0], starts), np.add.reduceat(totals[0], starts)
     for running, whole in ((weights, weight), (totals, total)):
         running[:, starts[1:]] -= whole[:-1]
@@ -74,29 +100,60 @@ def best_splits(nodes, sizes, bins, weights, totals, max_depth: int) -> Splits:
     gain -= left * np.repeat(total.astype(float), sizes)
     gain *= gain
     left *= all_weight - left
-    gain /= np.maximum(left, 1, out=left)
-    gain[:, :-1] *= bins[:, :-1] != bins[:, 1:]
+    left[:, starts + sizes - 1] = 1
+    gain /= left
+    gain[:, :-1][codes[:, :-1] == codes[:, 1:]] = 0
 
-    best = np.maximum.reduceat(gain.max(axis=0), starts)
+    highest = gain.max(axis=0)
+    best = np.maximum.reduceat(highest, starts)
     divides = (best > 0) & (nodes & PLACE < 2**max_depth)
-    tied, at = np.divmod(np.flatnonzero(gain == np.repeat(np.where(divides, best, -1), sizes)), n_entries)
-    owner, drawn = np.repeat(np.arange(len(sizes)), sizes)[at], (uniform(nodes) * n_features).astype(np.int64)
-    winner = np.where(divides, bins.size, 0)
-    np.minimum.at(winner, owner, (tied - drawn[owner]) % n_features * n_entries + at)
-    feature, cut = (winner // n_entries + drawn) % n_features, winner % n_entries
-    midway = (bins[feature, cut].astype(np.int64) + bins[feature, cut + divides] - 1) // 2
-    value = np.where(divides, midway, (total + weight // 2) // weight)
-    return Splits(np.where(divides, feature, LEAF), value, weights[feature, cut], weight)
-
-
-def histogram_splits(nodes: np.ndarray, weights: np.ndarray, totals: np.ndarray, max_depth: int) -> Splits:
-    """``best_splits`` from sums by feature, node and bin."""
-    n_features, _, n_bins = weights.shape
-    # An empty bin passes for the next filled one, so that no split is tried between the two.
-    filled = np.where(weights > 0, np.arange(n_bins), n_bins)
-    bins = np.minimum.accumulate(filled[..., ::-1], axis=2)[..., ::-1]
-    entries = (values.reshape(n_features, -1) for values in (bins, weights, totals))
-    return best_splits(nodes, np.full(len(nodes), n_bins), *entries, max_depth)
+    at = np.flatnonzero(highest == np.repeat(np.where(divides, best, -1), sizes))
+    owner, features = np.searchsorted(starts, at, "right") - 1, np.arange(n_features)[:, None]
+    turn = np.where(gain[:, at] == highest[at], turns(nodes[owner], features, n_features), n_features)
+    winner = np.where(divides, n_features * codes.size, 0)
+    np.minimum.at(winner, owner, (turn * n_features + features).min(axis=0) * n_samples + at)
+    feature, cut = winner // n_samples % n_features, winner % n_samples
+    value = np.where(divides, midway(codes[feature, cut], codes[feature, cut + divides]), mean_labels(total, weight))
+    return Splits(np.where(divides, feature, LEAF), value, cut + 1 - starts)
+
+
+def _descend(at: np.ndarray, row: np.ndarray, codes: np.ndarray, feature, value, left_child) -> np.ndarray:
+    """Move each of the positions ``at`` down to the node where its ``row`` of ``codes`` is split no further."""
+    moving = np.flatnonzero(feature[at] >= 0)
+    while len(moving):
+        here = at[moving]
+        at[moving] = here = left_child[here] + (codes[feature[here], row[moving]] > value[here])
+        moving = moving[feature[here] >= 0]
+    return at
+
+
+class Trunk(NamedTuple):
+    """The upper nodes of some trees of one forest, by ascending id.
+
+    The ``value`` of an ``OPEN`` node is near its mean label, and that of a node ``BELOW`` is its grove.
+    """
+
+    node: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
+    @property
+    def roots(self) -> np.ndarray:
+        return np.flatnonzero(self.node & PLACE == 1)
+
+    def above(self, nodes: np.ndarray) -> Trunk:
+        """The trees that ``nodes`` belong to."""
+        kept = np.isin(self.node >> 32, nodes >> 32)
+        return Trunk(*(values[kept] for values in self))
+
+    def descents(self, codes: np.ndarray, tickets: np.ndarray | None = None) -> Iterator[tuple]:
+        """Lots of (row, position of the node where it ends, weight), for the trees that draw a row, or for all."""
+        left_child, roots, n_rows = np.searchsorted(self.node, children(self.node, 0)), self.roots, codes.shape[1]
+        step = math.ceil(DESCENTS_AT_ONCE / n_rows)
+        for some in (roots[start : start + step] for start in range(0, len(roots), step)):
+            weights = np.ones((len(some), n_rows), int) if tickets is None else draws(tickets, self.node[some, None])
+            tree, row = np.nonzero(weights)
+            yield row, _descend(some[tree], row, codes, self.feature, self.value, left_child), weights[tree, row]
 
 
 class Branches(NamedTuple):
@@ -107,41 +164,33 @@ class Branches(NamedTuple):
     value: np.ndarray
 
     @classmethod
-    def grow(cls, reached: np.ndarray, bins: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int):
-        """Finish the nodes that samples have ``reached``. ``bins`` has one row per feature."""
-        tops, member = np.unique(reached, return_inverse=True)
-        samples = (bins.astype(np.int64, order="C") << WEIGHT_BITS | weights) << LABEL_BITS | labels
-        nodes, levels, bin_shift = tops, [], WEIGHT_BITS + LABEL_BITS
+    def grow(cls, reached: np.ndarray, codes: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int):
+        """Finish the nodes that samples have ``reached``. ``codes`` has one row per feature.
+
+        Samples are sorted by each feature once. All left children, and then all right ones, inherit that order.
+        """
+        tops, member, sizes = np.unique(reached, return_inverse=True, return_counts=True)
+        entries = np.sort(codes.astype(np.int64, order="C") << 32 | np.arange(len(reached)))
+        by_node = np.argsort(member.astype(np.min_scalar_type(len(tops))).take(entries & PLACE), kind="stable")
+        entries = np.take_along_axis(entries, by_node, axis=1)
+        nodes, totals, side, levels = tops, weights * labels, np.empty(len(reached), np.int8), []
         while len(nodes):
-            feature, value = np.full(len(nodes), LEAF, np.int16), np.empty(len(nodes), np.int32)
-            value[member] = samples[0] & TOP_LABEL
-            levels.append((feature, value))
-            sizes = np.bincount(member, minlength=len(nodes))
-            mixed = sizes > 1
-            if not mixed.any():
-                break
-            samples, member = samples.compress(mixed[member], axis=1), member[mixed[member]]
-            ordered = samples | member << (BIN_BITS + bin_shift)
-            ordered.sort(axis=1)
-            weights = ordered >> LABEL_BITS & 2**WEIGHT_BITS - 1
-            entries = (ordered >> bin_shift).astype(np.uint8), weights, weights * (ordered & TOP_LABEL)
-            feature[mixed], value[mixed], *_ = best_splits(nodes[mixed], sizes[mixed], *entries, max_depth)
-
-            inner = feature != LEAF
-            if not inner[mixed].all():
-                samples, member = samples.compress(inner[member], axis=1), member[inner[member]]
-            goes_right = samples[feature[member], np.arange(len(member))] >> bin_shift > value[member]
-            member = 2 * (np.cumsum(inner) - 1)[member] + goes_right
-            nodes = children(nodes[inner, None], [0, 1]).ravel()
+            samples = entries & PLACE
+            sums = weights.take(samples), totals.take(samples)
+            feature, value, n_left = best_splits(nodes, sizes, entries >> 32, *sums, max_depth)
+            ascending = np.argsort(nodes)
+            levels.append((feature[ascending].astype(np.int16), value[ascending].astype(np.int32)))
+
+            chosen, inner = np.repeat(feature, sizes), feature != LEAF
+            side[samples[0]] = np.where(chosen == LEAF, LEAF, codes[chosen, samples[0]] > np.repeat(value, sizes))
+            sides = side.take(samples).ravel()
+            entries = np.hstack([entries.compress(sides == right).reshape(len(codes), -1) for right in (0, 1)])
+            nodes = np.append(children(nodes[inner], 0), children(nodes[inner], 1))
+            sizes = np.append(n_left[inner], (sizes - n_left)[inner])
         return cls(tops, *map(np.concatenate, zip(*levels)))
 
-    def predict(self, reached: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    def predict(self, reached: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The leaf value for each point, which has ``reached`` one of the ``tops``."""
         left_child = len(self.tops) + 2 * (np.cumsum(self.feature != LEAF) - 1)
-        at = np.searchsorted(self.tops, reached)
-        moving = np.flatnonzero(self.feature[at] != LEAF)
-        while len(moving):
-            here = at[moving]
-            at[moving] = here = left_child[here] + (bins[self.feature[here], moving] > self.value[here])
-            moving = moving[self.feature[here] != LEAF]
-        return self.value[at]
+        at, row = np.searchsorted(self.tops, reached), np.arange(len(reached))
+        return self.value[_descend(at, row, codes, self.feature, self.value, left_child)]

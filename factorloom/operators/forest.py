@@ -1,52 +1,56 @@
 """Random forests of fully grown regression trees, for all folds at once.
 
-Each tree has its own bootstrap, a Poisson weight for every row from a hash of seed, tree and key. Splits
-are tried between quantile bins of the features. Every root, and every further node with more rows than a
-task may hold, is split by Spark aggregates keyed by fold, tree and node; these nodes form the *trunks*.
-The smaller nodes below are dealt into *groves*, whose tasks finish them by the same rule (Panda et al.,
-"PLANET", 2009). Where the trunks end therefore changes no prediction.
-
-MLlib's forest is not used: it fits one fold at a time and gathers the trees in one process, while
-fully grown trees are as large as their training data. Here they stay rows of a table.
+Each tree has its own bootstrap, a Poisson weight for every row from a hash of seed, tree and key. A node
+takes the best of all splits, midway between two of its rows' values. Every root, and every further node with
+more rows than a task may hold, is split by Spark aggregates over rows that stay where they are stored; these
+nodes form the *trunks*. The smaller nodes below are dealt into *groves*, whose tasks finish them by the same
+rule (Panda et al., "PLANET", 2009). Where the trunks end therefore changes no prediction.
+
+MLlib's forest is not used: it splits between bins only, fits one fold at a time and gathers the trees in one
+process, while fully grown trees are as large as their training data. Here they stay rows of a table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.functions import trees
-from factorloom.functions.trees import LEAF, TOP_LABEL, Branches
-from factorloom.functions.values import lottery, name_array, number_array
-from factorloom.operators.blocks import GroupPairs, first_value, in_small_tasks, per_group, stacked
-from factorloom.operators.folds import FOLD, ever_trained_on, tested_rows, training_rows
+from factorloom.functions.trees import BELOW, LEAF, OPEN, TOP_LABEL, Branches, Trunk
+from factorloom.functions.values import name_array, number_array
+from factorloom.operators.blocks import TASKS_PER_PARTITION, GroupPairs, first_value, per_group, stacked
+from factorloom.operators.folds import FOLD, FOLD_COLUMNS, ever_trained_on, tested_rows
 from factorloom.operators.panel import KEY
-from factorloom.operators.skew import GROUP_ROWS, sample_per_group
-from factorloom.session import block_rows, materialize
+from factorloom.operators.split_search import best_cells
+from factorloom.operators.training_blocks import Fold, FoldRows, TrainingBlocks
+from factorloom.session import block_rows, materialize, shuffle_partitions
 
 GROVE = (*FOLD, "grove")
-VISIT_COLUMNS = "grove long, bins binary, reached array<long>, votes long"
-BRANCH_TYPES = np.int64, np.int16, np.int32
-# In place of a feature: a trunk node that is yet to be split, and a node below the trunk.
-OPEN, BELOW = -2, -3
-# The bins are quantiles of this many rows of a fold, drawn by hash.
-QUANTILE_ROWS = 1000
-# A row counts for this many in a block, since it is followed down every tree at once.
+SCALE_COLUMNS = f"{FOLD_COLUMNS}, n_train long, low double, high double"
+TRUNK_COLUMNS = f"{FOLD_COLUMNS}, node long, feature int, value long"
+BRANCH_COLUMNS, BRANCH_TYPES = "tops binary, feature binary, value binary", (np.int64, np.int16, np.int32)
+# Trees are grown in batches with about this many large nodes a level at most. That bounds the trunks which
+# a batch broadcasts: two nodes for each of these and each level, so two million.
+OPEN_AT_ONCE = 2**15
+# A grove has about this many draws for each row of a block, and a row to be scored counts for as many.
 ROW_WEIGHT = 10
-GROVE_DRAWS = 2**18
-SAMPLES_AT_ONCE = 2**14
-NODES_AT_ONCE = 1024
+SAMPLES_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """``n_bins`` is where the search for a large node's split starts. It changes no prediction."""
+
     n_trees: int = 100
     max_depth: int = trees.MAX_DEPTH
     seed: int = 42
@@ -62,7 +66,7 @@ STANDARD_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests as three tables. ``scales`` has one row per fold: its features, bins and label range."""
+    """Fitted forests as three tables. ``scales`` has one row per fold: its features and label range."""
 
     scales: DataFrame
     trunks: DataFrame
@@ -74,203 +78,162 @@ def _points(features: Sequence[str]):
     return (number_array(features) if features else F.array(F.lit(0.0))).alias("point")
 
 
-def _scales(points: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    def quantiles(values):
-        steps = F.sequence(F.lit(1), F.lit(settings.n_bins - 1))
-        return F.transform(steps, lambda step: F.get(values, (step * F.size(values) / settings.n_bins).cast("int")))
+def _table(spark: SparkSession, rows: pd.DataFrame, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pandas(rows[schema.names], preserve_index=False), schema)
 
-    extremes = F.min("label").alias("low"), F.max("label").alias("high")
-    monthly = points.groupBy("month_end").agg(F.count("*").alias("n"), *extremes)
-    ranges = training_rows(monthly, folds).groupBy(*FOLD).agg(
-        F.sum("n").alias("n_train"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        (1 + F.ceil(F.sum("n") * settings.n_trees / GROVE_DRAWS)).alias("n_groves"),
-        name_array(features).alias("features"),
-    )
-    ranges = F.broadcast(materialize(ranges))
 
-    training, sizes = training_rows(points.drop("label"), folds), ranges.selectExpr(*FOLD, f"n_train as {GROUP_ROWS}")
-    drawn = sample_per_group(training, FOLD, lottery(settings.seed, "ticket"), QUANTILE_ROWS, sizes)
-    ascending = [F.sort_array(F.collect_list(F.col("point")[at])) for at in range(len(features) or 1)]
-    edges = drawn.groupBy(*FOLD).agg(F.transform(F.array(*ascending), quantiles).alias("edges"))
-    return materialize(ranges.join(edges, list(FOLD)))
+def _batches(folds: Sequence[Fold], n_trees: int, limit: int) -> Iterator[pd.DataFrame]:
+    """The roots of all trees, in lots whose levels have about ``OPEN_AT_ONCE`` nodes above ``limit`` at most."""
+    fold = np.repeat(np.arange(len(folds)), n_trees)
+    roots = pd.DataFrame({"fold": fold, "node": np.tile(trees.roots(n_trees), len(folds)), "feature": OPEN, "value": 0})
+    most_open = 1 + np.array([one.n_train for one in folds])[fold] // limit
+    return (batch.assign(weight=0) for _, batch in roots.groupby((np.cumsum(most_open) - 1) // OPEN_AT_ONCE))
 
 
-def _by_fold(scales: DataFrame) -> dict:
-    """The scales for use in tasks. Each has a fixed size, and the calendar bounds the folds."""
-    folds = scales.collect()
-    return {(fold.train_start, fold.test_month): fold.asDict() | {"edges": np.array(fold.edges)} for fold in folds}
+def _by_fold(nodes: pd.DataFrame) -> dict[int, Trunk]:
+    folds = nodes.sort_values("node").groupby("fold")
+    return {fold: Trunk(*(own[name].to_numpy() for name in Trunk._fields)) for fold, own in folds}
 
 
-class _Descent:
-    """A block of one fold's rows, followed down the trunk of every tree that has drawn them, or of all trees.
+def _split(cells: pd.DataFrame, max_depth: int, limit: int) -> list[pd.DataFrame]:
+    """The nodes that have these best cells, and their children: ``OPEN`` if above ``limit``, else ``BELOW``."""
+    divides = (cells.gain > 0) & (cells.node & trees.PLACE < 2**max_depth)
+    leaves, inner = cells[~divides], cells[divides]
+    made = [
+        leaves.assign(feature=LEAF, value=trees.mean_labels(leaves.node_total, leaves.node_weight)),
+        inner.assign(value=trees.midway(inner.high.to_numpy(), inner.following.to_numpy())),
+    ]
+    left = inner.weight_before + inner.weight, inner.total_before + inner.total
+    for goes_right, (weight, total) in enumerate([left, (inner.weight_after, inner.total_after)]):
+        child = inner.assign(node=trees.children(inner.node, goes_right), weight=weight)
+        made.append(child.assign(feature=np.where(weight > limit, OPEN, BELOW), value=trees.mean_labels(total, weight)))
+    return made
 
-    ``row``, ``node``, ``state`` (``OPEN``, ``LEAF`` or ``BELOW``) and ``value`` say where each descent ends.
-    """
 
-    def __init__(self, block: pa.Table, trunk: pa.Table, scales: dict):
-        self.scale = scale = scales[tuple(first_value(block, name) for name in FOLD)]
-        self.bins = np.array(list(map(np.searchsorted, scale["edges"], stacked(block["point"]).T)), np.uint8)
-        trunk = trunk.sort_by("node")
-        nodes, features, values = (trunk[name].to_numpy() for name in ("node", "feature", "value"))
-        # A tree that drew none of a tiny fold's rows has no root, and so no vote.
-        self.roots = nodes[nodes & trees.PLACE == 1]
-        self.row, self.node = np.repeat(np.arange(block.num_rows), len(self.roots)), np.tile(self.roots, block.num_rows)
-        if "ticket" in block.column_names:
-            weight = trees.draws(block["ticket"].to_numpy()[self.row], self.node)
-            self.row, self.node, self.weight = (values[weight > 0] for values in (self.row, self.node, weight))
-            shares = (block["label"].to_numpy() - scale["low"]) / (scale["high"] - scale["low"] or 1)
-            self.labels = np.rint(shares * TOP_LABEL).astype(np.int64)
-
-        self.state, self.value = np.empty((2, len(self.row)), np.int64)
-        moving = np.arange(len(self.row))
-        while len(moving):
-            at = np.searchsorted(nodes, self.node[moving]).clip(max=len(nodes) - 1)
-            self.state[moving] = np.where(nodes[at] == self.node[moving], features[at], BELOW)
-            self.value[moving] = values[at]
-            moving = moving[self.state[moving] >= 0]
-            goes_right = self.bins[self.state[moving], self.row[moving]] > self.value[moving]
-            self.node[moving] = trees.children(self.node[moving], goes_right)
-
-    def histograms(self, n_bins: int) -> dict:
-        """The weight and weighted labels in each filled bin of the open nodes."""
-        is_open, found = self.state == OPEN, []
-        row, weight = self.row[is_open], self.weight[is_open].astype(float)
-        nodes, member = np.unique(self.node[is_open], return_inverse=True)
-        total = weight * self.labels[row]
-        for feature, bins in enumerate(self.bins):
-            cells = member * n_bins + bins[row]
-            weights, totals = (np.bincount(cells, values).astype(np.int64) for values in (weight, total))
-            filled = np.flatnonzero(weights)
-            found.append((nodes[filled // n_bins], feature * n_bins + filled % n_bins, weights[filled], totals[filled]))
-        return dict(zip(["node", "cell", "weight", "total"], map(np.concatenate, zip(*found))))
-
-    def by_grove(self) -> tuple[np.ndarray, dict]:
-        """Each row once per grove that it has reached: its nodes there, and the ``votes`` of trunk leaves."""
-        n_groves = self.scale["n_groves"]
-        visit = self.row * n_groves + (trees.uniform(~self.node) * n_groves).astype(np.int64)
-        order = np.argsort(visit, kind="stable")
-        starts = np.flatnonzero(np.diff(visit[order], prepend=-1))
-        row, grove = np.divmod(visit[order[starts]], n_groves)
-        below = np.flatnonzero(self.state[order] == BELOW)
-        bounds = np.append(np.searchsorted(below, starts), len(below)).astype(np.int32)
-        return row, {
-            "grove": grove,
-            "bins": pa.array(np.ascontiguousarray(self.bins.T).view(f"V{len(self.bins)}").ravel().tolist()).take(row),
-            "reached": pa.ListArray.from_arrays(bounds, self.node[order[below]]),
-            "votes": np.add.reduceat((self.value * (self.state == LEAF))[order], starts),
-        }
-
-
-def _samples(grove: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a grove and the nodes that they have reached, by node, and all rows' bins by feature."""
-    lists = grove["reached"].combine_chunks()
-    row, reached = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    bins = np.frombuffer(b"".join(grove["bins"].to_numpy()), np.uint8).reshape(grove.num_rows, -1)
-    order = np.argsort(reached)
-    return row[order], reached[order], bins.T
-
-
-def _split_level(blocks: GroupPairs, scales: dict, depth: int, settings: ForestSettings) -> DataFrame:
-    """The split of every open node, and as ``OPEN`` those of their children that are still too large."""
-    limit, n_bins = block_rows(blocks.left.sparkSession), settings.n_bins
-
-    def count(block, trunk):
-        return _Descent(block, trunk, scales).histograms(n_bins)
-
-    def choose(cells):
-        nodes, member = np.unique(cells["node"].to_numpy(), return_inverse=True)
-        feature, bins = np.divmod(cells["cell"].to_numpy(), n_bins)
-        sums = np.zeros((2, feature.max() + 1, len(nodes), n_bins), np.int64)
-        sums[:, feature, member, bins] = [cells[name].to_numpy() for name in ("weight", "total")]
-        splits = trees.histogram_splits(nodes, *sums, settings.max_depth)
-        sides = np.column_stack([splits.left_weight, splits.weight - splits.left_weight])
-        large = trees.children(nodes[:, None], [0, 1])[(sides > limit) & (splits.feature != LEAF)[:, None]]
-        return {
-            "node": np.append(nodes, large),
-            "feature": np.append(splits.feature, np.full_like(large, OPEN)),
-            "value": np.append(splits.value, np.zeros_like(large)),
-        }
-
-    counted = blocks.apply(count, "node long, cell int, weight long, total long")
-    cells = counted.groupBy(*FOLD, "node", "cell").agg(*[F.sum(name).alias(name) for name in ("weight", "total")])
-    most_open = min(2**depth, 1 + max(scale["n_train"] for scale in scales.values()) // limit) * settings.n_trees
-    cells = cells.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(math.ceil(most_open / NODES_AT_ONCE))))
-    return materialize(per_group(cells, [*FOLD, "lot"], choose, "node long, feature int, value int").drop("lot"))
-
-
-def _finish(blocks: GroupPairs, scales: dict, max_depth: int) -> DataFrame:
-    """Send the rows to the groves of their nodes below the trunks, and grow these nodes' branches there."""
-
-    def deal(block, trunk):
-        descent = _Descent(block, trunk, scales)
-        row, visits = descent.by_grove()
-        return visits | {"ticket": block["ticket"].take(row), "label": descent.labels[row]}
-
-    def grow(grove):
-        row, reached, bins = _samples(grove)
-        weights, labels = trees.draws(grove["ticket"].to_numpy()[row], reached), grove["label"].to_numpy()[row]
-        cuts = [*np.unique(np.searchsorted(reached, reached[::SAMPLES_AT_ONCE])), len(row)]
-        lots = map(slice, cuts, cuts[1:])
-        grown = [Branches.grow(reached[lot], bins[:, row[lot]], weights[lot], labels[lot], max_depth) for lot in lots]
+def _grow_trunks(blocks: TrainingBlocks, nodes: pd.DataFrame, max_depth: int, limit: int) -> pd.DataFrame:
+    """Split the open ``nodes``, level by level, until none is left. A tree that drew no row loses its root."""
+    while (nodes.feature == OPEN).any():
+        made = _split(best_cells(blocks, _by_fold(nodes)).to_pandas(), max_depth, limit)
+        nodes = pd.concat([nodes[nodes.feature != OPEN], *(some[nodes.columns] for some in made)], ignore_index=True)
+    return nodes
+
+
+def _with_groves(nodes: pd.DataFrame, first: int, capacity: int, n_tasks: int) -> pd.DataFrame:
+    """Number groves of about ``capacity`` draws from ``first`` on, or smaller ones if tasks would be idle.
+
+    Nodes in the same place of different trees go together, since they share many rows, and a grove gets each once.
+    """
+    below = nodes[nodes.feature == BELOW]
+    below = below.assign(place=below.node & trees.PLACE).sort_values(["fold", "place", "node"])
+    capacity = max(1, min(capacity, math.ceil(below.weight.sum() / n_tasks)))
+    in_fold = (below.groupby("fold").weight.cumsum() - 1) // capacity
+    below = below.assign(value=first + below.groupby(["fold", in_fold]).ngroup())
+    return pd.concat([nodes[nodes.feature != BELOW], below[nodes.columns]])
+
+
+def _finish(blocks: TrainingBlocks, nodes: pd.DataFrame, max_depth: int, n_tasks: int) -> DataFrame:
+    """Send each row, packed, to the groves of its nodes below the trunks, and grow these nodes' branches there."""
+    trunks, folds = _by_fold(nodes), blocks.folds
+    packed = np.dtype([("ticket", np.int64), ("label", np.int32), ("codes", np.int32, (len(blocks.edges),))])
+
+    def deal(fold: int, rows: FoldRows):
+        trunk, n_rows, visits = trunks[fold], len(rows.tickets), [np.empty(0, np.int64)]
+        for row, at, _ in trunk.descents(rows.codes, rows.tickets):
+            visits.append((trunk.value[at] * n_rows + row)[trunk.feature[at] == BELOW])
+        visits = np.sort(np.concatenate(visits))
+        grove, row = np.divmod(visits[np.diff(visits, prepend=-1) > 0], n_rows)
+        records = np.rec.fromarrays([rows.tickets, rows.labels, rows.codes.T], dtype=packed)
+        groves, starts = np.unique(grove, return_index=True)
+        for number, own in zip(groves, np.split(row, starts[1:])):
+            sent = dict(zip(FOLD, folds[fold]), fold=fold, grove=number, records=records.take(own).tobytes())
+            yield {name: [value] for name, value in sent.items()}
+
+    def grow(grove: pa.Table):
+        rows, trunk = np.frombuffer(b"".join(grove["records"].to_pylist()), packed), trunks[first_value(grove, "fold")]
+        tops = trunk.node[(trunk.feature == BELOW) & (trunk.value == first_value(grove, "grove"))]
+        trunk, codes, grown = trunk.above(tops), np.ascontiguousarray(rows["codes"].T), []
+        is_top = np.isin(trunk.node, tops)
+        for row, at, weight in trunk.descents(codes, rows["ticket"]):
+            samples = np.flatnonzero(is_top[at])
+            samples = samples[np.argsort(at[samples], kind="stable")]
+            cuts = np.unique(np.searchsorted(at[samples], at[samples[::SAMPLES_AT_ONCE]]))
+            for lot in np.split(samples, cuts)[1:]:
+                drawn = codes[:, row[lot]], weight[lot], rows["label"][row[lot]]
+                grown.append(Branches.grow(trunk.node[at[lot]], *drawn, max_depth))
         return {name: [values.tobytes() for values in arrays] for name, arrays in zip(Branches._fields, zip(*grown))}
 
-    visits = blocks.apply(deal, f"{VISIT_COLUMNS}, ticket long, label int").drop("shard", "votes")
-    groves = in_small_tasks(visits.where("size(reached) > 0"), GROVE)
-    return per_group(groves, GROVE, grow, ", ".join(f"{name} binary" for name in Branches._fields))
+    dealt = blocks.scan(list(trunks), deal, f"{FOLD_COLUMNS}, fold int, grove long, records binary")
+    dealt = dealt.withColumn("task", F.pmod("grove", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+    return per_group(dealt, ["task", *GROVE], grow, BRANCH_COLUMNS).drop("task")
 
 
 def fit_forests(
     rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> Forests:
     """One forest per fold with training rows. Store the ``branches`` before using them more than once."""
-    ticket = F.xxhash64(F.lit(settings.seed), *KEY).alias("ticket")
+    spark, ticket = rows.sparkSession, F.xxhash64(F.lit(settings.seed), *KEY).alias("ticket")
     points = ever_trained_on(rows, folds).select("month_end", ticket, _points(features), "label")
-    training = training_rows(points, folds.select(*FOLD)).drop("month_end")
-    scales = _scales(points, folds.select(*FOLD), features, settings)
-    by_fold = _by_fold(scales)
-
-    n_shards = 1 + F.ceil(F.col("n_train") * ROW_WEIGHT / block_rows(rows.sparkSession))
-    shards = F.broadcast(scales.select(*FOLD, n_shards.alias("n_shards")))
-    sharded = training.join(shards, list(FOLD)).withColumn("shard", F.pmod("ticket", "n_shards")).drop("n_shards")
+    blocks = TrainingBlocks.store(points.withColumn("label", F.col("label").cast("double")), folds, settings.n_bins)
+    if blocks is None:
+        columns = f"{SCALE_COLUMNS}, features array<string>", TRUNK_COLUMNS, f"{FOLD_COLUMNS}, grove long, {BRANCH_COLUMNS}"
+        return Forests(*(spark.createDataFrame([], table) for table in columns))
+
+    limit, n_tasks = block_rows(spark), TASKS_PER_PARTITION * shuffle_partitions(spark)
+    batches, grown, n_nodes = list(_batches(blocks.folds, settings.n_trees, limit)), [], 0
+    scales = pd.DataFrame(blocks.folds)
+    for roots in batches:
+        nodes = _grow_trunks(blocks, roots, settings.max_depth, limit)
+        nodes, n_nodes = _with_groves(nodes, n_nodes, ROW_WEIGHT * limit, n_tasks), n_nodes + len(nodes)
+        trunks = _table(spark, nodes.join(scales, "fold"), TRUNK_COLUMNS)
+        tables = trunks, _finish(blocks, nodes, settings.max_depth, n_tasks)
+        # Only one batch's trunks at a time are held outside the cluster.
+        grown.append(tables if len(batches) == 1 else [materialize(table) for table in tables])
+    scales = _table(spark, scales, SCALE_COLUMNS).withColumn("features", name_array(features))
+    return Forests(scales, *(reduce(DataFrame.unionByName, tables) for tables in zip(*grown)))
+
+
+def _visits(block: pa.Table, stored: pa.Table) -> dict:
+    """Each row once per grove that it reaches, with its nodes there. The ``votes`` of trunk leaves go to grove -1."""
+    trunk = Trunk(*(column.to_numpy() for column in stored.sort_by("node").select(Trunk._fields).columns))
+    codes = trees.codes_of(stacked(block["point"]))
+    row, at, _ = map(np.concatenate, zip(*trunk.descents(codes.T)))
+    grove = np.where(trunk.feature == BELOW, trunk.value, -1)[at]
+    order = np.lexsort([grove, row])
+    row, at, grove = row[order], at[order], grove[order]
+    starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(grove, prepend=0))
+    below = np.flatnonzero(grove >= 0)
+    bounds = np.append(np.searchsorted(below, starts), len(below)).astype(np.int32)
+    return {name: block[name].take(row[starts]) for name in KEY} | {
+        "grove": grove[starts],
+        "codes": pa.array(codes.view(f"V{codes[0].nbytes}").ravel().tolist()).take(row[starts]),
+        "reached": pa.ListArray.from_arrays(bounds, trunk.node[at[below]]),
+        "votes": np.add.reduceat(trunk.value[at] * (grove < 0), starts),
+        # A tree that drew none of a tiny fold's rows has no root, and so no vote.
+        "n_trees": np.full(len(starts), len(trunk.roots)),
+    }
 
-    def meeting(trunks):
-        copies = trunks.join(shards, list(FOLD)).withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-        return GroupPairs(sharded, copies, [*FOLD, "shard"]).in_small_tasks()
 
-    root = F.explode(F.lit(trees.roots(settings.n_trees).tolist()).cast("array<long>")).alias("node")
-    level = scales.select(*FOLD, root, F.lit(OPEN).alias("feature"), F.lit(0).alias("value"))
-    trunks, depth, is_open = level.limit(0), 0, F.col("feature") == OPEN
-    while not level.where(is_open).isEmpty():
-        level = _split_level(meeting(trunks.unionByName(level.where(is_open))), by_fold, depth, settings)
-        trunks, depth = trunks.unionByName(level.where(~is_open)), depth + 1
-    return Forests(scales, trunks, _finish(meeting(trunks), by_fold, settings.max_depth))
+def _vote(grove: pa.Table, stored: pa.Table) -> pa.Table:
+    lists, votes = grove["reached"].combine_chunks(), grove["votes"].to_numpy().copy()
+    codes = np.frombuffer(b"".join(grove["codes"].to_numpy()), np.int32).reshape(grove.num_rows, -1).T
+    order = np.argsort(lists.flatten().to_numpy())
+    row, reached = pc.list_parent_indices(lists).to_numpy()[order], lists.flatten().to_numpy()[order]
+    for arrays in stored.select(Branches._fields).to_pylist():
+        branches = Branches(*map(np.frombuffer, arrays.values(), BRANCH_TYPES))
+        lot = slice(*np.searchsorted(reached, [branches.tops[0], branches.tops[-1] + 1]))
+        np.add.at(votes, row[lot], branches.predict(reached[lot], codes[:, row[lot]]).astype(np.int64))
+    return grove.append_column("all_votes", [votes])
 
 
 def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out."""
-    scales = _by_fold(forests.scales)
-    features = next((scale["features"] for scale in scales.values()), [])
-
-    def deal(block, trunk):
-        descent = _Descent(block, trunk, scales)
-        row, visits = descent.by_grove()
-        keys = {name: block[name].take(row) for name in KEY}
-        return visits | keys | {"n_trees": np.full(len(row), len(descent.roots))}
-
-    def vote(grove, stored):
-        (row, reached, bins), votes = _samples(grove), grove["votes"].to_numpy().copy()
-        for arrays in stored.select(Branches._fields).to_pylist():
-            branches = Branches(*map(np.frombuffer, arrays.values(), BRANCH_TYPES))
-            lot = slice(*np.searchsorted(reached, [branches.tops[0], branches.tops[-1] + 1]))
-            np.add.at(votes, row[lot], branches.predict(reached[lot], bins[:, row[lot]]).astype(np.int64))
-        return grove.append_column("all_votes", [votes])
-
+    features = next((scale.features for scale in forests.scales.select("features").collect()), [])
     points = rows.select(*FOLD, *KEY, _points(features))
     blocks = GroupPairs(points, forests.trunks, FOLD).split_left(KEY, weight=ROW_WEIGHT)
-    visits = materialize(blocks.apply(deal, f"{VISIT_COLUMNS}, security_id string, month_end date, n_trees int"))
-    voted = GroupPairs(visits, forests.branches, GROVE).split_left(KEY).extend_left(vote, "all_votes long")
+    columns = "security_id string, month_end date, grove long, codes binary, reached array<long>, votes long, n_trees int"
+    visits = materialize(blocks.apply(_visits, columns))
+    voted = GroupPairs(visits, forests.branches, GROVE).split_left(KEY).extend_left(_vote, "all_votes long")
     # Votes are whole numbers, so equal rows tie exactly, on every run.
     totals = voted.groupBy(*FOLD, *KEY).agg(F.sum("all_votes").alias("votes"), F.max("n_trees").alias("n_trees"))
     totals = totals.join(F.broadcast(forests.scales.select(*FOLD, "low", "high")), list(FOLD))

@@ -1,5 +1,6 @@
 """The non-linear models against exhaustive search, an exact solver and held-out accuracy."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -7,8 +8,9 @@ import pandas as pd
 import pytest
 
 from factorloom.functions import trees
-from factorloom.functions.trees import LEAF, Branches
-from factorloom.operators import folds, forest, svr
+from factorloom.functions.trees import LEAF, OPEN, Branches, Trunk
+from factorloom.operators import folds, forest, split_search, svr
+from factorloom.operators.training_blocks import TrainingBlocks
 from factorloom.plans import models, models_sql
 from factorloom.session import BLOCK_ROWS, materialize
 from tests import brute_force
@@ -58,6 +60,12 @@ def test_depth_is_limited():
     assert sorted(set(grown.predict(root, values[None]))) == [15, 47, 79, 111]
 
 
+def test_codes_keep_the_order_of_values_and_cuts_lie_midway():
+    codes = trees.codes_of(np.array([-1e300, -2.0, -1e-40, -0.0, 0.0, 1.0, 1 + 2.0**-23, 3.0, 1e300]))
+    assert np.sign(np.diff(codes.astype(int))).tolist() == [1, 1, 1, 0, 1, 1, 1, 1]
+    assert trees.midway(codes[[1, 5, 5]], codes[[7, 7, 6]]).tolist() == trees.codes_of(np.array([0.5, 2, 1])).tolist()
+
+
 def test_each_tree_draws_its_own_bootstrap():
     draws = trees.draws(np.random.default_rng(0).integers(-(2**63), 2**63, 20_000), trees.roots(100)[:, None])
     assert (draws.mean(), draws.var(), (draws == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.01)
@@ -91,6 +99,66 @@ def test_forest_learns_a_curve_and_predicts_the_same_at_any_block_size(spark, cu
         assert_same_rows(forest.score_forests(folds.tested_rows(rows, fold), fitted), scored, tolerance=0)
 
 
+def test_a_forest_on_two_features_fits_noise_like_fully_grown_trees(spark):
+    rng = np.random.default_rng(4)
+    angle = rng.random(3000)
+    rows = pd.DataFrame({"a": np.cos(angle), "b": np.sin(angle), "label": 100 * rng.random(3000)})
+    table, fold, _ = task(spark, rows.assign(security_id=[f"S{n}" for n in rows.index], month_end=MONTHS * 1000))
+    scored = frame(forest.score_forests(folds.training_rows(table, fold), forest.fit_forests(table, fold, ["a", "b"])))
+    assert ((scored.prediction - scored.label) ** 2).mean() < 0.3 * scored.label.var()
+    assert scored.prediction.nunique() > 0.99 * len(scored)
+
+
+@pytest.fixture(scope="module")
+def unruly(spark):
+    """Stored rows whose features have heavy tails, ties, a twin and a constant, under labels that are mostly noise."""
+    rng = np.random.default_rng(5)
+    tails, ties = rng.standard_cauchy(6000), rng.integers(-3, 300, 6000) * (rng.random(6000) < 0.6)
+    points = np.column_stack([tails, ties, 2 * tails, np.ones(6000), np.exp(rng.normal(0, 20, 6000))])
+    rows = pd.DataFrame({"month_end": MONTHS[:2] * 3000, "ticket": rng.integers(-(2**63), 2**63, 6000)})
+    rows = rows.assign(point=points.tolist(), label=rng.standard_t(3, 6000) + 0.1 * (ties > 77))
+    fold = spark.createDataFrame([MONTHS[::2]], folds.FOLD_COLUMNS)
+    return rows, TrainingBlocks.store(spark.createDataFrame(rows), fold, 8)
+
+
+def open_roots(n_trees):
+    return {0: Trunk(trees.roots(n_trees), np.full(n_trees, OPEN), np.zeros(n_trees, int))}
+
+
+def test_refined_histograms_find_the_split_that_sorting_finds(unruly, monkeypatch):
+    monkeypatch.setattr(split_search, "CELLS_PER_PASS", 0)
+    monkeypatch.setattr(split_search, "RANGES_AT_ONCE", 600)
+    rows, blocks = unruly
+    codes = trees.codes_of(np.array(rows.point.tolist()).T)
+    labels = np.rint((rows.label - rows.label.min()) / np.ptp(rows.label) * trees.TOP_LABEL).to_numpy(int)
+    cells = split_search.best_cells(blocks, open_roots(30)).to_pandas()
+    assert len(cells) == 30 and cells.feature.nunique() > 2
+    for cell, cut in zip(cells.itertuples(), trees.midway(cells.high.to_numpy(), cells.following.to_numpy())):
+        weights = trees.draws(rows.ticket.to_numpy(), np.int64(cell.node))
+        drawn = np.flatnonzero(weights)
+        root = Branches.grow(np.full(len(drawn), cell.node), codes[:, drawn], weights[drawn], labels[drawn], 1)
+        assert (cell.feature, cut) == (root.feature[0], root.value[0])
+
+
+def test_a_trunk_level_reads_the_stored_rows_and_shuffles_only_histograms(unruly, capsys):
+    rows, blocks = unruly
+    assert blocks.stored.selectExpr("sum(length(ticket)) / 8").first()[0] == len(rows)
+    split_search.promising_cells(blocks, open_roots(2), split_search.whole_ranges(open_roots(2), 5)).explain("formatted")
+    plan = capsys.readouterr().out
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == re.findall(r"(\w+) \w+", split_search.HISTOGRAM_COLUMNS)
+    assert "Scan ExistingRDD" in plan
+
+
+def test_neither_batches_nor_bins_change_a_prediction(spark, curved, monkeypatch):
+    rows, _, names = task(spark, curved)
+    calendar = folds.holdout_folds(rows, MONTHS[:2])
+    at_once = frame(forest.forecast_forest(rows, calendar, names, forest.ForestSettings(n_trees=6)))
+    monkeypatch.setattr(forest, "OPEN_AT_ONCE", 8)
+    in_batches = forest.forecast_forest(rows, calendar, names, forest.ForestSettings(n_trees=6, n_bins=2))
+    assert_same_rows(in_batches, at_once, tolerance=0)
+
+
 def test_an_svr_that_does_not_converge_raises(spark, curved):
     with pytest.raises(RuntimeError, match="did not converge"):
         svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
