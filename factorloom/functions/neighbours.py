@@ -5,92 +5,23 @@ The distance between two points is the root mean squared difference over the fea
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-LEAF = -1
-# Donors that lack a split feature are few, so they share a region this many levels above the others.
-COARSER = 5
+from factorloom.functions.regions import SAMPLE_PER_LEAF, Axes, Regions
+
+# Donors are ruled out in leaves of this many to twice as many.
+LEAF_DONORS = 96
+# A point without a radius gets one from the donors in the node this many levels above its own leaf.
+SEED_LEVELS = 3
 # Points and donors screened at once; their scores stay within the processor's cache.
-POINTS_AT_ONCE, DONORS_AT_ONCE = 512, 384
-# Once this many donors a point have passed screening, they are measured and the radii drawn in.
-PASSED_PER_POINT = 6
+POINTS_AT_ONCE, DONORS_AT_ONCE = 2048, 192
+MEASURED_AT_ONCE = 2**14
 # Screening errs by less than this many units of rounding, relative to the squared lengths.
 SCREENING_ULPS = 128
 
 
-class Regions(NamedTuple):
-    """A k-d tree whose nodes are regions of feature space; children are ``child`` and ``child + 1``.
-
-    A donor goes down until it reaches a leaf or lacks the split feature, and then lives in that node's
-    ``shelter``: the leaf itself, or a region above the split. So every bound of a region holds for all
-    its donors.
-    """
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    child: np.ndarray
-    shelter: np.ndarray
-
-    @classmethod
-    def halving(cls, sample: np.ndarray, depth: int) -> Regions:
-        """Halve the sample ``depth`` times, each time along its widest well-known feature."""
-        pending, nodes = deque([(sample, 0, 0)]), []
-        while pending:
-            points, level, above = pending.popleft()
-            known = ~np.isnan(points)
-            width = (_centred(points, _centre(points)) ** 2).sum(axis=0) * known.sum(axis=0) ** 2.0
-            feature = width.argmax()
-            values = np.sort(points[known[:, feature], feature])
-            if level == depth or len(values) < 2 or values[0] == values[-1]:
-                nodes.append((LEAF, 0.0, 0, len(nodes)))
-                continue
-            threshold = min(values[(len(values) - 1) // 2], np.nextafter(values[-1], -np.inf))
-            shelter = len(nodes) if level <= depth - COARSER else above
-            nodes.append((feature, threshold, len(nodes) + 1 + len(pending), shelter))
-            sides = points[:, feature] <= threshold, points[:, feature] > threshold
-            pending.extend((points[side], level + 1, shelter) for side in sides)
-        return cls(*map(np.array, zip(*nodes)))
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The region in which each point lives."""
-        node, moving = np.zeros(len(points), np.int64), np.arange(len(points))
-        while len(moving):
-            at = node[moving]
-            value = points[moving, self.feature[at]]
-            goes_on = (self.feature[at] != LEAF) & ~np.isnan(value)
-            moving = moving[goes_on]
-            node[moving] = (self.child[at] + (value > self.threshold[at]))[goes_on]
-        return self.shelter[node]
-
-    def within(self, points: np.ndarray, radius: np.ndarray, gaps: np.ndarray):
-        """Every (point, region, gaps) such that the region could hold a donor within the point's radius.
-
-        ``gaps`` says how far a point lies outside a region along each feature; those of the root go in.
-        """
-        allowance = (1 + 1e-9) * radius**2 * (~np.isnan(points)).sum(axis=1)
-        point, node, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
-        while len(point):
-            inhabited = self.shelter[node] == node
-            found.append((point[inhabited], node[inhabited], gaps[inhabited]))
-            parents = np.repeat(np.flatnonzero(self.feature[node] != LEAF), 2)
-            point, node, gaps = point[parents], node[parents], gaps[parents]
-            pair, feature = np.arange(len(point)), self.feature[node]
-            is_right = pair % 2
-            outside = (points[point, feature] - self.threshold[node]) * (1 - 2 * is_right)
-            gaps[pair, feature] = np.fmax(gaps[pair, feature], outside)
-            near = np.einsum("ij,ij->i", gaps, gaps) <= allowance[point]
-            point, node, gaps = point[near], (self.child[node] + is_right)[near], gaps[near]
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-def _centre(points: np.ndarray) -> np.ndarray:
-    return np.nansum(points, axis=0) / np.maximum((~np.isnan(points)).sum(axis=0), 1)
-
-
 def _centred(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(points), 0.0, points - centre)
 
@@ -113,34 +44,41 @@ class _Shortlist:
     def __init__(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray, k: int):
         self.points, self.k = points, k
         self.reach = np.where(wanted, radius[:, None], -1.0)
+        # How far from each point a donor may be and still serve one of its cells.
+        self.radius = self.reach.max(axis=1)
         self.cell, self.donor, self.distance = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
-    @property
-    def radius(self) -> np.ndarray:
-        """How far from each point a donor may be and still serve one of its cells."""
-        return self.reach.max(axis=1)
-
     def offer(self, point: np.ndarray, donor: np.ndarray, values: np.ndarray) -> None:
-        """Measure pairs exactly, keep the best of each cell, and draw its reach in to the k-th."""
+        """Measure pairs exactly, keep the best of each cell, and draw its reach in to the k-th. Pairs may recur."""
         away = _distances(self.points[point], values)
         pair, feature = np.nonzero(~np.isnan(values) & (away[:, None] <= self.reach[point]))
         cell = np.append(self.cell, point[pair] * values.shape[1] + feature)
         donor, distance = np.append(self.donor, donor[pair]), np.append(self.distance, away[pair])
         order = np.lexsort((donor, distance, cell))
+        order = order[np.diff(cell[order], prepend=-1) | np.diff(donor[order], prepend=-1) != 0]
         rank = np.arange(len(order)) - np.searchsorted(cell[order], cell[order])
         best, last = order[rank < self.k], order[rank == self.k - 1]
         self.reach.flat[cell[last]] = distance[last]
+        self.reach.max(axis=1, out=self.radius)
         self.cell, self.donor, self.distance = cell[best], donor[best], distance[best]
 
 
 class _Screen:
-    """Some ``members`` of the donors in single precision, so that a matrix product rules out the distant ones."""
+    """Some ``members`` of the donors, leaf by leaf of a tree whose boxes rule out most of them.
 
-    def __init__(self, donors: np.ndarray, members: np.ndarray):
-        # In random order, the first few donors already give a radius that rules out most of the others.
-        self.members = np.random.default_rng(0).permutation(members)
+    In the leaves that remain, a matrix product in single precision rules out the distant ones.
+    """
+
+    def __init__(self, donors: np.ndarray, members: np.ndarray, axes: Axes):
+        images, depth = axes.images(donors[members]), max(1, len(members) // LEAF_DONORS).bit_length() - 1
+        tree = Regions.halving(images[:, :: LEAF_DONORS // SAMPLE_PER_LEAF], depth)
+        leaves = tree.locate(images)
+        order = np.argsort(leaves, kind="stable")
+        self.members, self.tree, self.axes = members[order], tree.fitted(images[:, order], leaves[order]), axes
+        self.starts, self.n_screened = np.searchsorted(leaves[order], np.arange(2 ** (depth + 1) + 1)), 0
         donors = donors[self.members]
-        known, self.centre = ~np.isnan(donors), _centre(donors)
+        self.most_gaps = axes.gaps(donors).sum(axis=1).max()
+        known, self.centre = ~np.isnan(donors), axes.middle
         centred = _centred(donors, self.centre)
         self.scale = np.abs(centred).max() or 1.0
         centred = (centred.T / self.scale).astype(np.float32, order="C")
@@ -168,40 +106,59 @@ class _Screen:
         # The features that all points have share one term of the product, as do those that all donors have.
         always = known.all(axis=0)
         varying = known.any(axis=0) & ~always
-        terms = np.vstack([self.linear, always.astype(np.float32) @ self.squares, self.squares[varying]])
-        start = 0
-        while start < len(self.members):
-            weights, lot, n_passed = self._weights(points, shortlist.radius, varying).T, [], 0
-            while n_passed < PASSED_PER_POINT * len(points) and start < len(self.members):
-                end = start + min(DONORS_AT_ONCE, max(PASSED_PER_POINT, 3 * start))
-                passes = terms[:, start:end].T @ weights <= 1e-30
-                near = np.flatnonzero(passes.any(axis=1))
-                member, point = np.divmod(np.flatnonzero(passes[near]), len(points))
-                lot.append((point, self.members[start + near[member]]))
-                start, n_passed = end, n_passed + len(point)
+        terms = np.vstack([self.linear, always.astype(np.float32) @ self.squares, self.squares[varying]]).T.copy()
+        if len(unbounded := np.flatnonzero(np.isinf(shortlist.radius))):
+            weights = self._weights(points[unbounded], np.zeros(len(unbounded)), varying)
+            point, donor = map(np.concatenate, zip(*self._seeds(points[unbounded], weights, terms, 2 * shortlist.k)))
+            yield unbounded[point], donor
+
+        shadows, each = self.axes.shadows(points, self.most_gaps), np.arange(len(points))
+        weights, lot, n_passed = self._weights(points, shortlist.radius, varying), [], 0
+        for leaf, near in self.tree.within(shadows, shortlist.radius, self.tree.depth, each):
+            for start in range(self.starts[leaf], self.starts[leaf + 1], DONORS_AT_ONCE):
+                own = terms[start : min(start + DONORS_AT_ONCE, self.starts[leaf + 1])]
+                point, member = np.divmod(np.flatnonzero(weights.take(near, axis=0) @ own.T <= 1e-30), len(own))
+                lot.append((near[point], self.members[start + member]))
+                n_passed, self.n_screened = n_passed + len(point), self.n_screened + len(near) * len(own)
+                if n_passed >= len(points):
+                    yield tuple(map(np.concatenate, zip(*lot)))
+                    weights, lot, n_passed = self._weights(points, shortlist.radius, varying), [], 0
+        if lot:
             yield tuple(map(np.concatenate, zip(*lot)))
 
+    def _seeds(self, points: np.ndarray, weights: np.ndarray, terms: np.ndarray, n_seeds: int) -> Iterator[tuple]:
+        """Pairs of each point and the donors that seem nearest in its own part of the tree."""
+        levels = min(SEED_LEVELS, self.tree.depth)
+        homes = self.tree.locate(self.axes.images(points)) >> levels
+        for home in np.unique(homes):
+            point, (start, end) = np.flatnonzero(homes == home), self.starts[[home << levels, home + 1 << levels]]
+            scores = weights[point] @ terms[start : min(end, start + (DONORS_AT_ONCE << levels))].T
+            best = scores.argpartition(n_seeds)[:, :n_seeds] if scores.shape[1] > n_seeds else scores.argsort()
+            self.n_screened += scores.size
+            yield np.repeat(point, best.shape[1]), self.members[start + best.ravel()]
+
 
 class DonorBlock:
-    """Finds nearest donors by screening with matrix products and measuring only what passes.
+    """Finds nearest donors by bounding whole leaves, screening what remains, and measuring only what passes.
 
     A point is screened once for all the features that it wants and most donors have. A feature that
-    few donors have is sought among these alone.
+    few donors have is sought among these alone. ``n_screened`` counts the pairs that the bounds left over.
     """
 
-    def __init__(self, donors: np.ndarray, k: int):
+    def __init__(self, donors: np.ndarray, k: int, axes: Axes | None = None):
         # Ties go to the earlier donor, so only the first k of any identical donors can be chosen.
         as_bytes = np.ascontiguousarray(donors).view(f"V{donors[0].nbytes}").ravel()
         order = np.argsort(as_bytes, kind="stable")
         self.positions = np.sort(order[_leading(as_bytes[order], k)])
-        self.donors, self.k = donors, k
+        self.donors, self.k, self.axes, self.n_screened = donors, k, axes or Axes.principal(donors), 0
         self.known = ~np.isnan(donors)[self.positions]
         self.common = 2 * self.known.sum(axis=0) > len(self.known)
 
     def _screens(self, features: np.ndarray) -> list[_Screen]:
         """The donors that have any of ``features``. Those without gaps go apart, as they need fewer terms."""
         useful, whole = self.known[:, features].any(axis=1), self.known[:, self.common].all(axis=1)
-        return [_Screen(self.donors, self.positions[part]) for part in (useful & whole, useful & ~whole) if part.any()]
+        parts = (part for part in (useful & whole, useful & ~whole) if part.any())
+        return [_Screen(self.donors, self.positions[part], self.axes) for part in parts]
 
     def nearest(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray):
         """(point, feature, donor, distance) of the k nearest donors in a point's radius, for each ``wanted`` cell."""
@@ -215,7 +172,10 @@ class DonorBlock:
                 shortlist = _Shortlist(points[some], wanted[some] & features, radius[some], self.k)
                 for screen in screens:
                     for point, donor in screen.passing(shortlist):
-                        shortlist.offer(point, donor, self.donors[donor])
+                        for first in range(0, len(point), MEASURED_AT_ONCE):
+                            lot = slice(first, first + MEASURED_AT_ONCE)
+                            shortlist.offer(point[lot], donor[lot], self.donors[donor[lot]])
                 point, feature = np.divmod(shortlist.cell, points.shape[1])
                 found.append((some[point], feature, shortlist.donor, shortlist.distance))
+            self.n_screened += sum(screen.n_screened for screen in screens)
         return tuple(map(np.concatenate, zip(*found)))

@@ -1,42 +1,41 @@
 """An exact nearest-neighbour search that never joins rows to rows.
 
-Donor rows are partitioned into regions of feature space by k-d trees, and regions that are still
-large by further trees. A *probe*, which is a row with all its gaps, first visits its own region. The
-donors found there give it a radius, and it then visits only the regions that reach within that radius.
-A visit returns at most ``k`` donors a gap, so nothing but donors, probes and a few candidates is ever
-shuffled. A probe is copied for each visit, so the exact search makes regions as large as a task allows.
+Donor rows are partitioned into regions by a tree along the principal axes of the features. A *probe*, which
+is a row with all its gaps, first visits its own region. The donors found there give it a radius, and it then
+visits only the regions, and within these only the leaves, that a lower bound on the distance does not rule out.
+A visit returns at most ``k`` donors a gap, so nothing but donors, probes and a few candidates is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.neighbours import DonorBlock, Regions
+from factorloom.functions.neighbours import DonorBlock
+from factorloom.functions.regions import SAMPLE_PER_LEAF, Axes, Regions
 from factorloom.functions.values import lottery
-from factorloom.operators.blocks import GroupPairs, first_value, in_order, per_group, stacked
+from factorloom.operators.blocks import GroupPairs, in_order, stacked
 from factorloom.operators.panel import KEY
-from factorloom.operators.skew import broadcast_if_small, group_sizes, join_lookup, top_per_group
-from factorloom.session import block_rows, materialize
+from factorloom.operators.skew import GROUP_ROWS, group_sizes, top_per_group
+from factorloom.session import block_rows, materialize, shuffle_partitions
 
 REGION = ("region",)
 GAP = ("probe", "wanted")
 # Donors are not spread over more regions than it takes to bring each down to this many.
-REGION_ROWS = 16384
-# Up to this many regions, too few could be skipped to repay the work of finding out which.
-FEW_REGIONS = 16
-# A tree's borders are drawn from this many sampled donors per leaf.
-SAMPLE_PER_REGION = 24
-# The most leaves of one tree, whose sample a task has to hold.
-MOST_LEAVES = 4096
-
-TREE_COLUMNS = "feature array<long>, threshold array<double>, child array<long>, shelter array<long>"
+REGION_ROWS = 2**15
+# The tree's depth bounds its sample, to about 100,000 rows. A region that stays too large is split at random.
+MOST_LEVELS = 12
+LEAST_SAMPLE = 2048
+# Gaps in a donor loosen the bound, so donors with up to each of these numbers of them have regions of their own.
+GAP_CLASSES = (0, 1, 2**31)
+
 CANDIDATE_COLUMNS = "probe binary, wanted int, distance double, security_id string, month_end date, value double"
 
 
@@ -52,149 +51,136 @@ class Approximation:
     region_rows: int = 4096
 
 
-def _grow_trees(donors: DataFrame, region_rows: int, max_depth: int) -> DataFrame:
-    """One k-d tree for each region with more than ``region_rows`` donors."""
-
-    def grow(sample: pa.Table):
-        tree = Regions.halving(stacked(in_order(sample, KEY)["point"]), first_value(sample, "depth"))
-        return {name: [values] for name, values in zip(Regions._fields, tree)}
-
-    depth = F.least(F.lit(max_depth), F.ceil(F.log2(F.col("n") / region_rows)))
-    large = group_sizes(donors, REGION, "n").where(F.col("n") > region_rows).withColumn("depth", depth)
-    drawn = lottery(0, *REGION, *KEY) * F.col("n") < SAMPLE_PER_REGION * F.pow(2, "depth")
-    sample = join_lookup(donors, broadcast_if_small(materialize(large)), REGION).where(drawn)
-    return materialize(per_group(sample, REGION, grow, TREE_COLUMNS))
-
-
-def _tree(stored: pa.Table) -> Regions:
-    """A region's tree, or a single leaf if it has none."""
-    if not stored.num_rows:
-        return Regions.halving(np.zeros((0, 1)), 0)
-    return Regions(*(stored[name][0].values.to_numpy() for name in Regions._fields))
-
-
-def _in_subregions(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("region", F.xxhash64("region", "node")).drop("node")
-
-
-def _settle(
-    rows: DataFrame, trees: DataFrame, identity: Sequence[str], point: str, at_most: int
-) -> DataFrame:
-    """Move each row into the part of its region that holds its ``point``."""
-
-    def locate(block: pa.Table, stored: pa.Table) -> pa.Table:
-        return block.append_column("node", [_tree(stored).locate(stacked(block[point]))])
-
-    pairs = GroupPairs(rows, trees, REGION).split_left(identity, at_most).in_small_tasks()
-    return materialize(_in_subregions(pairs.extend_left(locate, "node long")))
-
-
-def _fan_out(routes: DataFrame, trees: DataFrame, max_depth: int, slack: float) -> DataFrame:
-    """Repeat each probe for every part of its region that comes within its radius over ``slack``."""
-
-    def route(block: pa.Table, stored: pa.Table) -> pa.Table:
-        reach = block["radius"].to_numpy() / slack
-        probe, node, gaps = _tree(stored).within(stacked(block["point"]), reach, stacked(block["gaps"]))
-        gaps = pa.FixedSizeListArray.from_arrays(gaps.ravel(), gaps.shape[1])
-        repeated = block.take(probe).set_column(block.column_names.index("gaps"), "gaps", gaps)
-        return repeated.append_column("node", [node])
-
-    pairs = GroupPairs(routes, trees, REGION).split_left(["probe"], weight=2**max_depth).in_small_tasks()
-    return _in_subregions(pairs.extend_left(route, "node long"))
+@dataclass(frozen=True)
+class DonorMap:
+    """Where donors live. All pools share one tree, each down to the ``depths`` that suit its classes of donors."""
+
+    axes: Axes
+    tree: Regions
+    pools: np.ndarray
+    depths: np.ndarray
+    largest_class: int
+
+    @classmethod
+    def draw(cls, donors: DataFrame, n_donors: Mapping[int, int], region_rows: int) -> DonorMap | None:
+        """From a sample of the donors, drawn by hash. None if every pool can be one region."""
+        if max(n_donors.values(), default=0) <= region_rows:
+            return None
+        pools, sizes = np.array(sorted(n_donors.items())).T
+        depth = min(MOST_LEVELS, math.ceil(math.log2(sizes.max() / region_rows)))
+        drawn = lottery(0, *KEY) < max(LEAST_SAMPLE, SAMPLE_PER_LEAF << depth) / int(sizes.sum())
+        sample = stacked(in_order(donors.where(drawn).toArrow(), KEY)["point"])
+        if not len(sample):
+            return None
+        axes = Axes.principal(sample)
+        shares = np.bincount(cls.classes(axes, sample), minlength=len(GAP_CLASSES)) / len(sample)
+        depths = np.ceil(np.log2((np.outer(sizes, shares) / region_rows).clip(1, 2**depth))).astype(int)
+        return cls(axes, Regions.halving(axes.images(sample), depth), pools, depths, shares.argmax())
+
+    @staticmethod
+    def classes(axes: Axes, points: np.ndarray) -> np.ndarray:
+        return np.searchsorted(GAP_CLASSES, axes.gaps(points).sum(axis=1))
+
+    def _region(self, pool, kind, node):
+        """A number for a node of the tree in one pool and class. Those of one level follow each other."""
+        return (pool * len(GAP_CLASSES) + kind) * (len(self.tree.low) + 1) + node
+
+    def _depth(self, pool, kind):
+        return self.depths[np.searchsorted(self.pools[:-1], pool), kind]
+
+    def home(self, are_donors: bool) -> Column:
+        """The region that each row's ``point`` lies in. Probes go with the largest class of donors."""
+
+        def locate(pools: pa.Array, lists: pa.Array) -> pa.Array:
+            pools, points = pools.to_numpy(), stacked(lists)
+            kind = self.classes(self.axes, points) if are_donors else self.largest_class
+            node = self.tree.locate(self.axes.images(points)) >> self.tree.depth - self._depth(pools, kind)
+            return pa.array(self._region(pools, kind, node))
+
+        return F.arrow_udf(locate, "long")("pool", "point")
+
+    def within(self, radius: Column) -> Column:
+        """The regions that could hold a donor within ``radius`` of each row's ``point``."""
+
+        def route(pools: pa.Array, lists: pa.Array, radii: pa.Array) -> pa.Array:
+            pools, points, visits = pools.to_numpy(), stacked(lists), [np.empty((2, 0), np.int64)]
+            for kind, most_gaps in enumerate(GAP_CLASSES):
+                shadows, depths = self.axes.shadows(points, most_gaps), self._depth(pools, kind)
+                for depth in np.unique(depths).tolist():
+                    reached = self.tree.within(shadows, radii.to_numpy(), depth, np.flatnonzero(depths == depth))
+                    visits += [(near, self._region(pools[near], kind, node)) for node, near in reached]
+            probe, region = np.hstack(visits)
+            order = np.argsort(probe, kind="stable")
+            bounds = np.searchsorted(probe[order], np.arange(len(points) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, region[order])
+
+        return F.arrow_udf(route, "array<long>")("pool", "point", radius)
 
 
 @dataclass(frozen=True)
 class DonorSearch:
-    """The search for the ``k`` nearest donors of each gap of a probe, among those that start in its ``region``.
+    """The search for the ``k`` nearest donors of each gap of a probe, among those of its ``pool``.
 
-    Donors have a key and a ``point``. Probes have a ``probe`` id, a ``point``, ``n_gaps`` (those that some
-    donor can fill), and a ``typical`` point without these gaps that tells where to look first.
-    ``most_probes`` and ``most_donors`` are the most that start in any one region.
+    Donors have a key and a ``point``, and ``n_donors`` counts those of each pool. Probes have a ``probe`` id, a
+    ``point`` and ``n_gaps`` (those that some donor can fill); no pool has more than ``most_probes``. The number
+    of distances that the search works out is added to ``effort``.
     """
 
     probes: DataFrame
     donors: DataFrame
     most_probes: int
-    most_donors: int
+    n_donors: Mapping[int, int]
     k: int
+    effort: Accumulator | None = None
 
-    @property
-    def region_rows(self) -> int:
-        in_few_regions = max(REGION_ROWS, math.ceil(self.most_donors / FEW_REGIONS))
-        return min(in_few_regions, block_rows(self.donors.sparkSession))
+    def _region_rows(self) -> int:
+        """A probe is copied for each visit, so regions are as large as tasks allow without leaving any idle."""
+        spark = self.donors.sparkSession
+        even_share = math.ceil(sum(self.n_donors.values()) / shuffle_partitions(spark))
+        return min(max(REGION_ROWS, even_share), block_rows(spark))
 
-    def nearest(self, n_donors: Column, approximation: Approximation | None) -> DataFrame:
-        """Per ``probe`` and ``wanted`` position, its ``donors``, nearest first. ``n_donors`` counts a region's."""
+    def nearest(self, approximation: Approximation | None) -> DataFrame:
+        """Per ``probe`` and ``wanted`` position, its ``donors``, nearest first."""
+        plan = approximation or Approximation(1.0, self._region_rows())
         probes = self.probes.withColumn("radius", F.lit(math.inf))
-        if approximation:
-            return self._best(self._nearby(probes, approximation.slack, approximation.region_rows, MOST_LEAVES))
-        if self.most_donors <= FEW_REGIONS * self.region_rows or not self.most_probes:
-            return self._best(self._everywhere(probes, F.ceil(n_donors / self.region_rows)))
-        most_leaves = max(FEW_REGIONS, block_rows(probes.sparkSession) // SAMPLE_PER_REGION)
-        return self._best(self._nearby(probes, 1.0, self.region_rows, most_leaves))
-
-    def _everywhere(self, probes: DataFrame, n_parts: Column) -> DataFrame:
-        """The candidates when donors are dealt into a few parts at random and probes visit them all."""
-        probes = probes.withColumn("node", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        donors = self.donors.withColumn("node", F.pmod(F.xxhash64(*KEY), n_parts))
-        pairs = self._meetings(probes, donors, [*REGION, "node"], self.region_rows)
-        return self._candidates(pairs.in_turn() if self.most_donors > REGION_ROWS else pairs)
-
-    def _nearby(self, probes: DataFrame, slack: float, region_rows: int, most_leaves: int) -> DataFrame:
-        """The candidates from each probe's own region, and then from those within its reach."""
-        depth = math.ceil(math.log2(max(2, self.most_donors / region_rows)))
-        # A tree's sample has to fit a block, so deep partitions take several tiers of trees.
-        n_tiers = math.ceil(depth / int(math.log2(most_leaves)))
-        tier_depth = math.ceil(depth / n_tiers)
-
-        donors, probes, tiers = materialize(self.donors), probes.withColumn("start", F.col("region")), []
-        for _ in range(n_tiers):
-            tiers.append(_grow_trees(donors, region_rows, tier_depth))
-            donors = _settle(donors, tiers[-1], KEY, "point", self.most_donors)
-            probes = _settle(probes, tiers[-1], ["probe"], "typical", self.most_probes)
-        at_home = materialize(self._visit(probes, donors))
-
-        last = F.get("donors", self.k - 1)["distance"]
-        served = self._best(at_home).groupBy("probe").agg(F.count(last).alias("n_served"), F.max(last).alias("reach"))
-        routes = probes.join(served, "probe", "left").selectExpr(
-            "probe",
-            "point",
-            "if(n_served = n_gaps, reach, radius) as radius",
-            "array_repeat(0d, size(point)) as gaps",
-            "region as home",
-            "start as region",
-        )
-        for trees in tiers:
-            routes = _fan_out(materialize(routes), trees, tier_depth, slack)
-        return at_home.unionByName(self._visit(routes.where("region != home"), donors))
-
-    def _visit(self, probes: DataFrame, donors: DataFrame) -> DataFrame:
-        """Each probe's candidates in the region that it is in."""
-        pairs = self._meetings(probes, donors, REGION, self.most_donors)
-        return self._candidates(pairs.in_small_tasks() if self.most_donors > REGION_ROWS else pairs)
-
-    def _meetings(self, probes: DataFrame, donors: DataFrame, by: Sequence[str], most_donors: int) -> GroupPairs:
-        pairs = GroupPairs(probes.select(*by, "probe", "point", "radius"), donors, by)
-        return pairs.split_right(KEY, most_donors).split_left(["probe"], self.most_probes)
-
-    def _candidates(self, pairs: GroupPairs) -> DataFrame:
-        """The best donors for each gap of a probe, from every block of donors that it meets."""
-        k = self.k
+        regions = DonorMap.draw(self.donors, self.n_donors, plan.region_rows) if self.most_probes else None
+        if regions is None:
+            probes, donors = (rows.withColumnRenamed("pool", "region") for rows in (probes, self.donors))
+            return self._best(self._visit(probes, donors, max(self.n_donors.values(), default=0), None))
+
+        donors = materialize(self.donors.select(*KEY, "point", regions.home(are_donors=True).alias("region")))
+        most_donors = group_sizes(donors, REGION).agg(F.max(GROUP_ROWS)).first()[0]
+        probes = probes.withColumn("home", regions.home(are_donors=False))
+        at_home = materialize(self._visit(probes.withColumn("region", F.col("home")), donors, most_donors, regions.axes))
+
+        last = top_per_group(at_home.repartition("probe"), GAP, ["distance"], self.k).where(F.col("rank") == self.k)
+        served = last.groupBy("probe").agg(F.count("*").alias("n_served"), F.max("distance").alias("reach"))
+        probes = probes.join(served, "probe", "left").withColumn("radius", F.expr("if(n_served = n_gaps, reach, radius)"))
+        routes = probes.withColumn("region", F.explode(regions.within(F.col("radius") / plan.slack)))
+        away = self._visit(routes.where("region != home"), donors, most_donors, regions.axes)
+        return self._best(at_home.unionByName(away))
+
+    def _visit(self, probes: DataFrame, donors: DataFrame, most_donors: int, axes: Axes | None) -> DataFrame:
+        """The best donors for each gap of a probe, from every block of donors of the ``region`` that it is in."""
+        k, effort = self.k, self.effort
 
         def search(visitors: pa.Table, residents: pa.Table):
             residents = in_order(residents, KEY)
-            values, points = stacked(residents["point"]), stacked(visitors["point"])
-            radius = visitors["radius"].to_numpy()
-            probe, wanted, donor, distance = DonorBlock(values, k).nearest(points, np.isnan(points), radius)
+            block, points = DonorBlock(stacked(residents["point"]), k, axes), stacked(visitors["point"])
+            probe, wanted, donor, distance = block.nearest(points, np.isnan(points), visitors["radius"].to_numpy())
+            if effort is not None:
+                effort.add(block.n_screened)
             return {
                 "probe": visitors["probe"].take(probe),
                 "wanted": wanted,
                 "distance": distance,
                 **{name: residents[name].take(donor) for name in KEY},
-                "value": values[donor, wanted],
+                "value": block.donors[donor, wanted],
             }
 
-        return pairs.apply(search, CANDIDATE_COLUMNS).drop(*pairs.by)
+        pairs = GroupPairs(probes.select(*REGION, "probe", "point", "radius"), donors, REGION)
+        pairs = pairs.split_right(KEY, most_donors).split_left(["probe"], self.most_probes)
+        return (pairs if axes is None else pairs.in_turn()).apply(search, CANDIDATE_COLUMNS).drop(*REGION)
 
     def _best(self, candidates: DataFrame) -> DataFrame:
         nearest = top_per_group(candidates, GAP, ["distance", *KEY], self.k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -21,19 +22,19 @@ APPROXIMATE = Approximation()
 
 
 def _census(points: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Rows, missing cells and feature means of each starting region: the whole panel, or one month."""
-    regions = points.groupBy("region").agg(
+    """Rows, missing cells and feature means of each pool: the whole panel, or one month."""
+    pools = points.groupBy("pool").agg(
         F.count("*").alias("n_rows"),
         sum_of(f"count(*) - count(`{name}`)" for name in features).alias("n_cells"),
         F.expr(f"array({', '.join(f'avg(`{name}`)' for name in features)})").alias("means"),
     )
-    return regions.collect()
+    return pools.collect()
 
 
-def _from_census(census: list[Row], name: str, kind: str) -> Column:
-    """One figure of each row's starting region, looked up in a constant map."""
-    figures = json.dumps({row.region: row[name] for row in census})
-    return F.from_json(F.lit(figures), f"map<string, {kind}>")[F.col("region").cast("string")]
+def _pool_means(census: list[Row]) -> Column:
+    """The feature means of each row's pool, looked up in a constant map."""
+    means = json.dumps({row.pool: row.means for row in census})
+    return F.from_json(F.lit(means), "map<string, array<double>>")[F.col("pool").cast("string")]
 
 
 def _distinct_probes(incomplete: DataFrame) -> DataFrame:
@@ -63,6 +64,7 @@ def nearest_donors(
     k: int = N_DONORS,
     approximation: Approximation | None = None,
     donors: DataFrame | None = None,
+    effort: Accumulator | None = None,
 ) -> DataFrame:
     """One row per missing cell of a panel: its key, ``feature``, ``donors`` and the ``filled`` value.
 
@@ -72,25 +74,26 @@ def nearest_donors(
 
     The search is exact at every size, unless an ``approximation`` is asked for. Donors and means come from
     ``donors``, by default the rows themselves. Both tables are read several times and should be cheap to read.
+    An accumulator given as ``effort`` counts the distances that are worked out.
     """
-    region = month_index("month_end") if within_month else F.lit(0)
-    located = {"region": region.cast("long"), "point": number_array(features)}
-    points, pool = rows.withColumns(located), (rows if donors is None else donors).withColumns(located)
-    census = _census(pool, features)
+    pool = month_index("month_end") if within_month else F.lit(0)
+    located = {"pool": pool.cast("long"), "point": number_array(features)}
+    points, offered = rows.withColumns(located), (rows if donors is None else donors).withColumns(located)
+    census = _census(offered, features)
     gaps = census if donors is None else _census(points, features)
-    means = _from_census(census, "means", "array<double>")
-    typical = F.zip_with("point", means, lambda known, mean: F.coalesce(known, mean)).alias("typical")
-    probe = F.unhex(F.sha1(F.to_json(F.struct("region", "point")))).alias("probe")
-    incomplete = materialize(points.where(~all_known(features)).select(*KEY, "region", "point", typical, probe))
+    typical = F.zip_with("point", _pool_means(census), lambda known, mean: F.coalesce(known, mean)).alias("typical")
+    probe = F.unhex(F.sha1(F.to_json(F.struct("pool", "point")))).alias("probe")
+    incomplete = materialize(points.where(~all_known(features)).select(*KEY, "pool", "point", typical, probe))
 
     search = DonorSearch(
         probes=_distinct_probes(incomplete),
-        donors=pool.dropna(thresh=1, subset=list(features)).select(*KEY, "region", "point"),
+        donors=offered.dropna(thresh=1, subset=list(features)).select(*KEY, "pool", "point"),
         most_probes=max((min(row.n_rows, row.n_cells) for row in gaps), default=0),
-        most_donors=max((row.n_rows for row in census), default=0),
+        n_donors={row.pool: row.n_rows for row in census},
         k=k,
+        effort=effort,
     )
-    nearest = search.nearest(_from_census(census, "n_rows", "long"), approximation)
+    nearest = search.nearest(approximation)
     feature = F.get(name_array(features), "wanted").alias("feature")
     filled = F.coalesce(_weighted_mean(), "mean").alias("filled")
     return join_lookup(_missing_cells(incomplete), nearest, GAP, "left").select(*KEY, feature, "donors", filled)

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from factorloom.functions.neighbours import DonorBlock, Regions
+from factorloom.functions.neighbours import DonorBlock
+from factorloom.functions.regions import Axes, Regions
 from factorloom.operators import imputation
 from factorloom.operators.donor_search import REGION_ROWS
 from factorloom.plans import panels, panels_sql
@@ -49,13 +50,39 @@ def test_many_points_find_their_donors_for_common_rare_and_absent_features(radiu
 
 
 @hypothesis.settings(max_examples=300, deadline=None, database=None)
-@hypothesis.given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]))
-def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radius):
-    regions = Regions.halving(donors[::2], depth)
-    homes = regions.locate(donors)
-    point, region, _ = regions.within(points, np.full(len(points), radius), np.zeros(points.shape))
+@hypothesis.given(POINTS, POINTS, st.integers(0, 8), st.sampled_from([0.0, 0.5, 1.0, 1e5]), st.booleans())
+def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radius, shrunk):
+    axes = Axes.principal(donors[::2])
+    regions, images = Regions.halving(axes.images(donors[::2]), depth), axes.images(donors)
+    homes = regions.locate(images)
+    regions = regions.fitted(images[:, np.argsort(homes)], np.sort(homes)) if shrunk else regions
+    shadows = axes.shadows(points, axes.gaps(donors).sum(axis=1).max())
+    visitors = dict(regions.within(shadows, np.full(len(points), radius), depth, np.arange(len(points))))
     for row in range(len(points)):
-        assert set(homes[brute_force.distances(donors, points[row]) <= radius]) <= set(region[point == row])
+        assert all(row in visitors[home] for home in homes[brute_force.distances(donors, points[row]) <= radius])
+
+
+def correlated_panel(n_rows: int) -> pd.DataFrame:
+    """22 features that follow five common factors, with gaps in one row of fifty and a few wild values."""
+    chance = np.random.default_rng(2)
+    values = 22 * chance.normal(size=(n_rows, 5))[:, np.arange(22) % 5] + 14 * chance.normal(size=(n_rows, 22))
+    values[chance.random(values.shape) < 0.0002] = 1e9
+    values[::50][chance.random(values[::50].shape) < 0.06] = np.nan
+    rows = pd.DataFrame(values).add_prefix("x")
+    return rows.assign(security_id=[f"S{n:06}" for n in rows.index], month_end=date(2004, 1, 31))
+
+
+def test_distances_worked_out_grow_far_less_than_the_pairs_of_rows(spark, tmp_path):
+    efforts = []
+    for rows in (correlated_panel(15_000), correlated_panel(150_000)):
+        names, effort = list(rows)[:22], spark.sparkContext.accumulator(0)
+        rows.to_parquet(tmp_path / str(len(rows)))
+        panel = spark.read.parquet(str(tmp_path / str(len(rows))))
+        cells = frame(imputation.nearest_donors(panel, names, effort=effort).drop("donors"))
+        expected = brute_force.nearest_donors(rows[:2000], names, pool=rows).drop(columns="second")
+        assert_same_rows(cells[cells.security_id < "S002000"], expected)
+        efforts.append(effort.value)
+    assert efforts[1] < 65 * efforts[0] and efforts[1] < 0.4 * len(rows) * cells.security_id.nunique()
 
 
 def test_worked_example(spark):
