@@ -20,12 +20,13 @@ def _default_settings(job: Callable):
 
 def _add_settings(parser: argparse.ArgumentParser, defaults) -> None:
     kinds = {tuple: {"nargs": "+"}, date: {"type": date.fromisoformat}, int: {"type": int}, str: {}}
+    kinds[bool] = {"action": argparse.BooleanOptionalAction}
     for setting in fields(defaults):
         default, choices = getattr(defaults, setting.name), setting.metadata["choices"]
         shown = " ".join(default) if isinstance(default, tuple) else default
         meaning = f"{setting.metadata['meaning']} (default: {shown})"
         option = f"--{setting.name.replace('_', '-')}"
-        parser.add_argument(option, choices=choices, help=meaning, **kinds[type(default)])
+        parser.add_argument(option, help=meaning, **({"choices": choices} if choices else kinds[type(default)]))
 
 
 def _chosen_settings(defaults, options: argparse.Namespace):

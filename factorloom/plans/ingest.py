@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import DATE_FORMATS, format_of, parse_day
 from factorloom.operators import panel
+from factorloom.operators.skew import join_lookup
 from factorloom.plans.settings import STANDARD_FILES, FileSettings
-from factorloom.session import materialize
+from factorloom.session import concurrently, materialize
 from factorloom.sources import benchmark_files, factor_files, return_files
 from factorloom.sources.factor_files import FactorLayout
 from factorloom.sources.inputs import read_input
@@ -20,16 +20,16 @@ from factorloom.sources.tables import OutputFolder
 COMMON_DATES = FileSettings(date_formats=(*DATE_FORMATS, "yyyyMMdd", "yyyy/M/d", "d/M/yyyy"))
 
 
-def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout) -> DataFrame:
+def ingest_factors(lines: DataFrame, out: OutputFolder, layout: FactorLayout, with_names: bool = False) -> DataFrame:
     """Parse the lines of factor files once, quarantine the rejected ones, and return all as parsed."""
-    parsed = materialize(factor_files.parse_lines(lines, factor_files.headers(lines, layout), layout))
+    parsed = materialize(factor_files.parse_lines(lines, factor_files.headers(lines, layout), layout, with_names))
     out.write("rejected_factor_lines", factor_files.rejected_lines(parsed))
     return parsed
 
 
-def ingest_returns(lines: DataFrame, out: OutputFolder, date_formats: Sequence[str]) -> DataFrame:
+def ingest_returns(lines: DataFrame, out: OutputFolder, settings: FileSettings) -> DataFrame:
     """Parse return matrices once, quarantine the invalid cells, and return the others in long form."""
-    cells = materialize(return_files.matrix_cells(lines, date_formats))
+    cells = materialize(return_files.matrix_cells(lines, settings.date_formats, settings.quoted))
     out.write("rejected_return_cells", return_files.invalid_cells(cells))
     return return_files.long_returns(cells)
 
@@ -63,7 +63,35 @@ def load_return_matrix(
     """
     out = OutputFolder.at(spark, out_dir)
     lines = read_input(spark, data_dir, "return_lines")
-    return out.write("returns", ingest_returns(lines, out, settings.date_formats))
+    return out.write("returns", ingest_returns(lines, out, settings))
+
+
+def stock_months(
+    factor_lines: DataFrame, return_lines: DataFrame, out: OutputFolder, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
+    """``load_stock_months`` for lines from anywhere."""
+    steps = [
+        lambda: ingest_factors(factor_lines, out, settings.layout, with_names=True),
+        lambda: ingest_returns(return_lines, out, settings),
+    ]
+    parsed, returns = concurrently(out.spark, steps)
+    on = ["asset_id", "month_end"]
+    earned = returns.dropna().groupBy(*on).agg(F.count("*").alias("n_returns"), F.avg("ret").alias("ret"))
+    rows = factor_files.typed_panel(parsed, settings.layout)
+    joined = join_lookup(rows, earned, on, "left").fillna({"n_returns": 0})
+    return out.write("stock_months", joined.select(*rows.columns, "n_returns", "ret"))
+
+
+def load_stock_months(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FileSettings = STANDARD_FILES
+) -> DataFrame:
+    """Load factor and return files as one row per security and month, with its company name and realised return.
+
+    ``ret`` is the mean of the ``n_returns`` that the files give for its asset and month, or null without any.
+    Writes ``stock_months``, ``rejected_factor_lines`` and ``rejected_return_cells``.
+    """
+    lines = [read_input(spark, data_dir, name) for name in ("factor_lines", "return_lines")]
+    return stock_months(*lines, OutputFolder.at(spark, out_dir), settings)
 
 
 def load_benchmarks(
@@ -109,7 +137,7 @@ def date_format_report(spark: SparkSession, data_dir: str, settings: FileSetting
     """
     sources = {
         "factor": factor_files.date_texts(read_input(spark, data_dir, "factor_lines"), settings.layout),
-        "return": return_files.body_lines(read_input(spark, data_dir, "return_lines")),
+        "return": return_files.body_lines(read_input(spark, data_dir, "return_lines"), settings.quoted),
         "bench": read_input(spark, data_dir, "bench_rows", settings.benchmarks),
     }
     text, formats = F.col("text"), settings.date_formats

@@ -111,3 +111,10 @@ parsed AS (SELECT *, [way FOR way IN [{DATE_READINGS}] IF year(way.day) > 0][1]
 SELECT source, file_id, coalesce(reading.name, 'none') AS date_format, count(*) AS n_lines,
     count(DISTINCT last_day(reading.day)) AS n_months, min(reading.day) AS first_date, max(reading.day) AS last_date
 FROM parsed GROUP BY ALL"""
+
+STOCK_MONTHS = f"""
+WITH names AS (SELECT file_id, line_no, trim(fields[2], ' ') AS company_name FROM ({FACTOR_LINE_FATES})),
+earned AS (SELECT asset_id, month_end, count(ret) AS n_returns, avg(ret) AS ret FROM ({RETURN_CELLS}) GROUP BY ALL)
+SELECT security_id, month_end, asset_id, company_name, file_id, line_no, {", ".join(STANDARD.numbers)},
+    coalesce(n_returns, 0) AS n_returns, ret
+FROM ({FACTOR_ROWS}) JOIN names USING (file_id, line_no) LEFT JOIN earned USING (asset_id, month_end)"""

@@ -33,6 +33,7 @@ class FileSettings:
     factors: tuple[str, ...] = _setting(STANDARD_FACTORS, "header names of the factors in factor files")
     benchmarks: tuple[str, ...] = _setting(BENCHMARKS, "header names of the benchmarks in benchmark text files")
     date_formats: tuple[str, ...] = _setting(DATE_FORMATS, "formats of factor and return dates, tried in order")
+    quoted: bool = _setting(False, "whether fields of factor and return files may stand in double quotes")
 
     def __post_init__(self):
         for name, setting in self.__dataclass_fields__.items():
@@ -45,7 +46,7 @@ class FileSettings:
 
     @property
     def layout(self) -> FactorLayout:
-        return FactorLayout(self.factors, self.date_formats)
+        return FactorLayout(self.factors, self.date_formats, self.quoted)
 
 
 @dataclass(frozen=True)

@@ -142,8 +142,7 @@ class Study:
         return self._once("factors", load)
 
     def returns(self) -> DataFrame:
-        formats = self.settings.date_formats
-        return self._once("returns", lambda: ingest_returns(self.input("return_lines"), self.out, formats))
+        return self._once("returns", lambda: ingest_returns(self.input("return_lines"), self.out, self.settings))
 
     def labelled(self, target: str) -> DataFrame:
         """The rows that have a label for ``target``, with their features as delivered."""

@@ -2,7 +2,8 @@
 
 The vendor does not quote company names, so a line can have more commas than fields. The name is
 always the second field, and every surplus piece belongs to it. The order of the other fields varies
-from file to file.
+from file to file. A layout may say that files are ``quoted``, as a spreadsheet would write them. Any field
+may then stand in double quotes, and unquoted commas in a name are still repaired.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from factorloom.operators.panel import KEY
 from factorloom.operators.skew import latest_per_key
 from factorloom.session import materialize
 from factorloom.sources.tables import Table
-from factorloom.sources.text_files import column_name, trimmed_fields, with_header
+from factorloom.sources.text_files import column_name, field_text, field_texts, pieces_of, with_header
 
 # The export format: the header's line, the fields that every export has, and the usual factors.
 HEADER_LINE = 5
@@ -33,10 +34,11 @@ REJECTIONS = ("short", "no_id", "bad_date")
 
 @dataclass(frozen=True)
 class FactorLayout:
-    """Which factor fields the files have, besides the fixed ones, and how they write dates."""
+    """Which factor fields the files have, besides the fixed ones, and how they write dates and quotes."""
 
     factors: tuple[str, ...]
     date_formats: tuple[str, ...] = DATE_FORMATS
+    quoted: bool = False
 
     def __post_init__(self):
         if len(self.numbers) != len(self.factors) + 2:
@@ -86,7 +88,7 @@ def _with_fields(lines: DataFrame, layout: FactorLayout) -> DataFrame:
     name = F.array_join(F.slice("pieces", 2, surplus + 1), ",")
     rejoined = F.concat(F.array(F.get("pieces", 0), name), F.slice("pieces", 2 - width, width - 2))
     return (
-        lines.withColumn("pieces", F.split("line", ","))
+        lines.withColumn("pieces", pieces_of(F.col("line"), layout.quoted))
         .withColumn("n_pieces", F.size("pieces"))
         .withColumn("fields", F.when(surplus == 0, F.col("pieces")).when(surplus > 0, rejoined))
         .drop("pieces")
@@ -100,7 +102,7 @@ def headers(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
         return F.array_position("names", name).cast("int") - 1
 
     complete = F.sort_array("names") == F.sort_array(F.lit(list(layout.fields)))
-    return header_lines(lines).withColumn("names", trimmed_fields("line")).select(
+    return header_lines(lines).withColumn("names", field_texts(F.col("line"), layout.quoted)).select(
         "file_id",
         index("SEDOL").alias("id_at"),
         index("DATE").alias("date_at"),
@@ -109,12 +111,19 @@ def headers(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
+def _field(index: Column | str | int, layout: FactorLayout) -> Column:
+    return field_text(F.get("fields", index), layout.quoted)
+
+
+def parse_lines(
+    lines: DataFrame, file_headers: DataFrame, layout: FactorLayout = STANDARD, with_names: bool = False
+) -> DataFrame:
     """Each line's key and ``numbers`` under its file's header, or the ``line`` and a ``reason`` to skip it.
 
-    ``has_header`` is false where the file's header is not among ``file_headers``.
+    ``has_header`` is false where the file's header is not among ``file_headers``. ``with_names`` adds
+    the ``company_name``, which no model needs.
     """
-    keys = {"security_id": F.trim(F.get("fields", "id_at")), "day": F.trim(F.get("fields", "date_at"))}
+    keys = {"security_id": _field("id_at", layout), "day": _field("date_at", layout)}
     reason = (
         F.when(~_is_body(), "skipped")
         .when(F.isnull("fields"), "short")
@@ -127,7 +136,7 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout
         .withColumn("month_end", F.last_day(parse_day(F.col("day"), layout.date_formats)))
         .withColumn("reason", reason)
     )
-    texts = F.transform("numbers_at", lambda index: F.get("fields", index))
+    texts = F.transform("numbers_at", lambda index: _field(index, layout) if layout.quoted else F.get("fields", index))
     return checked.select(
         *KEY,
         *DELIVERY_ORDER,
@@ -135,13 +144,15 @@ def parse_lines(lines: DataFrame, file_headers: DataFrame, layout: FactorLayout
         "reason",
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         F.transform(texts, parse_decimal).alias("numbers"),
+        *([_field(1, layout).alias("company_name")] if with_names else []),
     )
 
 
 def date_texts(lines: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     """``file_id`` and ``date_text`` of every body line that has enough fields."""
     split = _with_fields(with_header(body_lines(lines), headers(lines, layout)), layout)
-    return split.where(F.col("n_pieces") >= len(layout.fields)).selectExpr("file_id", "get(fields, date_at) date_text")
+    full = split.where(F.col("n_pieces") >= len(layout.fields))
+    return full.select("file_id", _field("date_at", layout).alias("date_text"))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -150,12 +161,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def typed_panel(parsed: DataFrame, layout: FactorLayout = STANDARD) -> DataFrame:
     """One typed row per security and month: its last accepted line, whole. Text in a number is null."""
-    accepted = parsed.where(F.isnull("reason")).select(*KEY, *DELIVERY_ORDER, "numbers")
+    carried = [name for name in ("company_name", *DELIVERY_ORDER) if name in parsed.columns]
+    accepted = parsed.where(F.isnull("reason")).select(*KEY, *carried, "numbers")
     numbers = [f"numbers[{index}] as `{name}`" for index, name in enumerate(layout.numbers)]
     return (
         latest_per_key(accepted, KEY, DELIVERY_ORDER)
         .withColumn("asset_id", asset_of("security_id"))
-        .selectExpr(*KEY, "asset_id", *DELIVERY_ORDER, *numbers)
+        .selectExpr(*KEY, "asset_id", *carried, *numbers)
         .withColumns({name: finite(name) for name in layout.numbers})
     )
 

@@ -12,33 +12,36 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import DATE_FORMATS, parse_day
 from factorloom.functions.values import finite, parse_decimal
-from factorloom.sources.text_files import trimmed_fields, with_header
+from factorloom.sources.text_files import QUOTED_FIELD, field_text, field_texts, pieces_of, with_header
 
 HEADER_LINE = 1
 # The ways a matrix says that there is no return.
 MISSING = ("", "NA", "NaN")
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
+def body_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """The lines after the header that hold more than spaces, each with its ``date_text``."""
     body = lines.where((F.col("line_no") > HEADER_LINE) & (F.trim("line") != ""))
-    return body.withColumn("date_text", F.trim(F.substring_index("line", ",", 1)))
+    first = F.regexp_extract("line", rf"^(?:{QUOTED_FIELD}(?=,|\z)|[^,]*+)" if quoted else "^[^,]*+", 0)
+    return body.withColumn("date_text", field_text(first, quoted))
 
 
-def matrix_cells(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+def matrix_cells(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS, quoted: bool = False) -> DataFrame:
     """One row per line and named asset column, with the cell's ``text``, ``ret`` and ``valid``."""
-    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", trimmed_fields("line").alias("names"))
+    names, fields = field_texts(F.col("line"), quoted), pieces_of(F.col("line"), quoted)
+    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", names.alias("names"))
     month_end = F.last_day(parse_day(F.col("date_text"), date_formats))
-    body = body_lines(lines).withColumns({"fields": F.split("line", ","), "month_end": month_end})
+    body = body_lines(lines, quoted).withColumns({"fields": fields, "month_end": month_end})
     each_cell = F.posexplode(F.arrays_zip("names", "fields")).alias("position", "cell")
     cells = with_header(body, headers, "inner").select("file_id", "line_no", "month_end", each_cell)
+    cells = cells.withColumn("text", field_text(F.col("cell.fields"), quoted))
     named = cells.where("position > 0 and cell.names != ''").selectExpr(
         "file_id",
         "line_no",
         "position + 1 as col_no",
         "cell.names as asset_id",
         "month_end",
-        "coalesce(trim(cell.fields), '') as text",
+        "coalesce(text, '') as text",
     )
     parsed = named.withColumn("ret", parse_decimal(F.col("text"))).withColumn("ret", finite("ret"))
     return parsed.withColumn("valid", F.col("text").isin(*MISSING) | F.isnotnull("ret"))

@@ -11,6 +11,8 @@ from factorloom.operators.skew import SUM, OrderedGroups, broadcast_if_small, jo
 from factorloom.session import materialize
 
 UNFIT_FOR_NAMES = r"\W+|^(?=\d)"
+# A field wholly in double quotes, with inner quotes doubled and perhaps spaces around it.
+QUOTED_FIELD = ' *+"[^"]*+(?:""[^"]*+)*+" *+'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +47,28 @@ def column_name(field: str) -> str:
     return re.sub(UNFIT_FOR_NAMES, "_", field.strip(), flags=re.ASCII).lower()
 
 
-def trimmed_fields(line: Column | str) -> Column:
-    """A line split at every comma, without the spaces around its fields."""
-    return F.transform(F.split(line, ","), lambda field: F.trim(field))
+def pieces_of(line: Column, quoted: bool = False) -> Column:
+    """A line split at every comma, or if ``quoted`` at those outside quoted fields. Pieces keep their quotes.
+
+    A quote that does not enclose a whole field is an ordinary character, as a backslash always is. Unlike
+    ``from_csv``, this needs no schema, so lines may have any number of fields, and different ones.
+    """
+    if not quoted:
+        return F.split(line, ",")
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
+
+
+def field_text(piece: Column, quoted: bool = False) -> Column:
+    """What a field says: its text without the spaces around it, and if ``quoted`` without enclosing quotes."""
+    text = F.trim(piece)
+    if not quoted:
+        return text
+    inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.rlike(rf"^{QUOTED_FIELD}\z"), F.trim(inner)).otherwise(text)
+
+
+def field_texts(line: Column, quoted: bool = False) -> Column:
+    return F.transform(pieces_of(line, quoted), lambda piece: field_text(piece, quoted))
 
 
 def with_header(lines: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:

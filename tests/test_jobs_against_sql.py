@@ -23,6 +23,7 @@ from tests.support import SMALL_BLOCKS, assert_same_rows, run_ahead, settings, s
 STATEMENTS = {
     ingest.load_factor_files: ingest_sql.FACTOR_ROWS,
     ingest.load_return_matrix: ingest_sql.RETURN_CELLS,
+    ingest.load_stock_months: ingest_sql.STOCK_MONTHS,
     ingest.load_benchmarks: series_sql.BENCHMARK_SERIES,
     ingest.repair_factor_lines: ingest_sql.REPAIRED_LINES,
     ingest.audit_factor_files: ingest_sql.FACTOR_FILE_AUDIT,
