@@ -53,6 +53,7 @@ class FileSettings:
 class StudySettings(FileSettings):
     """How the panel is prepared and split, and how picks are held, whatever the strategy."""
 
+    target: str = _setting("ret_score", "the score to forecast, where no named strategy has its own", TARGETS)
     filling: str = _setting("exact", "how missing factors are filled from the nearest rows", FILLINGS)
     holdout_start: date = _setting(folds.HOLDOUT_STARTS[0], "first day of the hold-out split's training")
     holdout_months: int = _setting(folds.HOLDOUT_MONTHS, "month ends from that day to the test month")
@@ -73,7 +74,6 @@ class StudySettings(FileSettings):
 class Experiment(StudySettings):
     """A study of one target with one model."""
 
-    target: str = _setting("ret_score", "the score whose next value is forecast", TARGETS)
     model: str = _setting("ols", "the kind of model", MODELS)
 
 

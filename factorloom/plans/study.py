@@ -33,6 +33,7 @@ from factorloom.sources.inputs import TEXT_DELIVERIES, read_input
 from factorloom.sources.tables import OutputFolder
 
 OWNER = ("strategy",)
+CTEF_HOLDOUT = StudySettings(target="ctef", holdout_start=folds.HOLDOUT_STARTS[1])
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,15 @@ class PreparedPanel:
         return self.rows.select(*KEY, "asset_id", "label", *self.features)
 
 
+@dataclass(frozen=True)
+class FitSummary:
+    """The stored tables on one linear fit: a row per term, and one row each on its quality and its residuals."""
+
+    terms: DataFrame
+    statistics: DataFrame
+    diagnostics: DataFrame
+
+
 @dataclass(frozen=True)
 class Backtest:
     """A strategy's stored results: every scored row, its months, and one row that sums them up."""
@@ -179,23 +189,27 @@ class Study:
     def walk_forward(self, rows: DataFrame) -> DataFrame:
         return folds.walk_forward_folds(rows, self.settings.start, self.settings.end)
 
+    def fit_summary(self, split: DataFrame, out: OutputFolder) -> FitSummary:
+        """Store in ``out`` the three tables on a linear fit, with intercept, to the training rows of ``split``."""
+        data = self.prepared(self.settings.target)
+        fit = inference.fit_with_intercept(data.rows, split, data.features)
+        steps = [
+            lambda: out.write("terms", inference.term_inference(fit)),
+            lambda: out.write("fit_statistics", inference.fit_statistics(fit)),
+            lambda: out.write("residual_diagnostics", inference.residual_diagnostics(data.rows, fit, data.features)),
+        ]
+        return FitSummary(*concurrently(out.spark, steps))
+
     def holdout(self) -> DataFrame:
         """Store under ``holdout`` the test errors and the full summary of one linear fit."""
-        data, out = self.prepared("ret_score"), self.out / "holdout"
+        data, out = self.prepared(self.settings.target), self.out / "holdout"
 
         def report() -> DataFrame:
-            rows, names = data.rows, data.features
-            split = self.holdout_split(rows)
-            fit = inference.fit_with_intercept(rows, split, names)
-            steps = [
-                lambda: linear.forecast_linear(rows, split, names),
-                lambda: out.write("fit_statistics", inference.fit_statistics(fit)),
-                lambda: out.write("terms", inference.term_inference(fit)),
-                lambda: out.write("residual_diagnostics", inference.residual_diagnostics(rows, fit, names)),
-            ]
-            predictions, statistics, *_ = concurrently(out.spark, steps)
+            split = self.holdout_split(data.rows)
+            forecast = partial(linear.forecast_linear, data.rows, split, data.features)
+            predictions, summary = concurrently(out.spark, [forecast, partial(self.fit_summary, split, out)])
             errors = error_metrics(predictions, FOLD, "label", "prediction").drop("n")
-            quality = statistics.selectExpr(*FOLD, "r2 as fit_r2", "adj_r2", "f_stat", "f_p_value")
+            quality = summary.statistics.selectExpr(*FOLD, "r2 as fit_r2", "adj_r2", "f_stat", "f_p_value")
             return split.join(errors, list(FOLD), "left").join(quality, list(FOLD), "left")
 
         return out.write("report", report).drop("train_start")
@@ -294,14 +308,30 @@ def holdout_report(
     return Study.at(spark, data_dir, out_dir, settings).holdout()
 
 
+def _holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None, settings: StudySettings) -> FitSummary:
+    study = Study.at(spark, data_dir, out_dir, settings)
+    return study.fit_summary(study.holdout_split(study.scaled(settings.target)), study.out / "holdout")
+
+
 def holdout_terms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = STANDARD_STUDY
 ) -> DataFrame:
     """The terms of the fit behind ``holdout_report``, with standard errors, t tests and 95% intervals."""
-    study = Study.at(spark, data_dir, out_dir, settings)
-    data = study.prepared("ret_score")
-    split = study.holdout_split(data.rows)
-    return inference.term_inference(inference.fit_with_intercept(data.rows, split, data.features)).drop(*FOLD)
+    return _holdout_fit(spark, data_dir, out_dir, settings).terms.drop(*FOLD)
+
+
+def ctef_fit_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StudySettings = CTEF_HOLDOUT
+) -> DataFrame:
+    """The whole summary of a hold-out fit to the next earnings forecast score, or to the target that you set.
+
+    One row per term, each also with the fit's statistics and residual diagnostics. Writes ``terms``,
+    ``fit_statistics`` and ``residual_diagnostics`` under ``holdout``.
+    """
+    summary = _holdout_fit(spark, data_dir, out_dir, settings)
+    whole_fit = summary.statistics.join(summary.diagnostics.drop("n"), list(FOLD))
+    columns = [*summary.terms.drop(*FOLD).columns, *whole_fit.drop("train_start").columns]
+    return summary.terms.join(F.broadcast(whole_fit), list(FOLD)).select(columns)
 
 
 def walk_forward_picks(
@@ -312,12 +342,12 @@ def walk_forward_picks(
     Writes each test month's model to ``linear_models``, the ``picks`` and the final folds' ``holdings``.
     """
     study = Study.at(spark, data_dir, out_dir, settings)
-    data, out = study.prepared("ret_score"), study.out
+    data, out = study.prepared(settings.target), study.out
     models = linear.fit_linear(data.rows, study.walk_forward(data.rows), data.features)
     out.write("linear_models", models.where("is_final"))
     ranked = ranked_in_folds(linear.predict_linear(data.rows, models, data.features), "is_final")
     columns = ["train_start", *KEY, "asset_id", "label", "prediction", "percentile", "is_final"]
-    picks = out.write("picks", ranking.select_top(ranked).select(*columns))
+    picks = out.write("picks", ranking.select_top(ranked, settings.cutoff).select(*columns))
     out.write("holdings", holdings.distinct_holdings(picks.where("is_final"), []))
     return picks
 

@@ -76,6 +76,28 @@ def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
     assert_same_rows(residuals[list(diagnostics)], pd.DataFrame([diagnostics]))
 
 
+def test_the_whole_fit_summary_for_the_earnings_forecast(spark, sample_dir, tmp_path):
+    rows = brute_force.prepared(sql(ingest_sql.FACTOR_ROWS, sample_dir), "ctef")
+    train, _ = brute_force.split(rows, date(2004, 9, 30), date(2004, 11, 30))
+    terms, statistics, diagnostics = brute_force.regression_summary(train, brute_force.best_features(rows))
+    expected = terms.assign(test_month=date(2004, 11, 30), **(statistics | diagnostics))
+    assert_same_rows(study.ctef_fit_summary(spark, sample_dir, tmp_path), expected, 1e-6)
+    assert_same_rows(stored(spark, tmp_path, "holdout/terms")[list(terms)], terms, 1e-6)
+
+
+def test_picks_follow_the_target_and_the_cutoff(spark, awkward_dir, prepared):
+    picks = frame(study.walk_forward_picks(spark, awkward_dir, settings=StudySettings(target="ctef", cutoff=90)))
+    assert_same_rows(picks, brute_force.picks(prepared["ctef"]).query("percentile > 90")[list(picks)])
+
+
+def test_a_backtest_follows_the_cutoff_and_the_return_lag(spark, awkward_dir, prepared, returns):
+    picks = brute_force.picks(prepared["ret_score"]).query("is_final and percentile > 90")
+    earlier = returns.dropna().month_end.map(lambda month: brute_force.months_after(month, -1))
+    expected = brute_force.backtest(picks, returns.dropna().assign(month_end=earlier))
+    found = study.ols_return_backtest(spark, awkward_dir, settings=StudySettings(cutoff=90, return_lag=1))
+    assert_same_rows(found, expected)
+
+
 def test_walk_forward_picks_with_a_hot_month(spark, awkward_dir, prepared, small_blocks, tmp_path):
     columns = ["train_start", *KEY, "asset_id", "label", "prediction", "percentile", "is_final"]
     expected = brute_force.picks(prepared["ret_score"])[columns]
