@@ -1,11 +1,13 @@
 """Plain, slow versions of the corpus operators, and the public tokenizer libraries, to compare against."""
 
 import base64
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -73,3 +75,45 @@ def mix_targets(sizes: dict, weights: dict, budget: float, max_repeats: float) -
         if not over:
             return full | shares
         full |= over
+
+
+def is_finite(vector) -> bool:
+    return vector is not None and all(value is not None and math.isfinite(value) for value in vector)
+
+
+def whitening_rows(vectors: list[tuple], n_components: int) -> pd.DataFrame:
+    """The report on (id, whole numbers) by a dense eigensolver, each component with its largest entry positive."""
+    ids, points = [vec_id for vec_id, _ in vectors], np.array([vector for _, vector in vectors])
+    fitted = np.unique(points, axis=0)
+    n, offsets = len(fitted), len(fitted) * points - fitted.sum(axis=0)
+    variances, components = np.linalg.eigh(np.cov((fitted - fitted[0]).T, bias=True))
+    parts = []
+    for number, variance, component in zip(range(1, n_components + 1), variances[::-1], components.T[::-1]):
+        whitened = offsets / n @ component * np.sign(max(component, key=abs)) / variance**0.5
+        columns = {"vec_id": ids, "component": number, "n": n, "deviation": (offsets**2).sum(axis=1)}
+        parts.append(pd.DataFrame(columns | {"whitened": whitened, "explained": variance / variances.sum()}))
+    return pd.concat(parts).assign(identity_error=0.0)
+
+
+def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    forms = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    found = []
+    for kind, pattern, group, least in forms:
+        found += [(kind, *match.span(group)) for match in re.finditer(pattern, text or "") if len(match[group]) >= least]
+    return sorted(found, key=lambda secret: secret[1])
+
+
+def triplets(rows: list[tuple], is_anchor, n_positives: int = 5, n_negatives: int = 10) -> list[tuple]:
+    """From (id, label, vector), by scoring every row for every anchor in Python's whole numbers."""
+    rows = [row for row in rows if None not in row[:2] and is_finite(row[2])]
+    rows, found = [(vec_id, label, tuple(math.floor(256 * x) for x in vector)) for vec_id, label, vector in rows], []
+    for anchor_id, anchor_label, anchor in {row for row in rows if is_anchor(row[0])}:
+        scored = [(vec_id, label, sum(a * b for a, b in zip(anchor, vector))) for vec_id, label, vector in rows]
+        scored.sort(key=lambda row: (-row[2], row[0]))
+        positives = [row for row in scored if row[1] == anchor_label and row[0] != anchor_id]
+        for positive_id, _, score in positives[:n_positives]:
+            band = [row for row in scored if row[1] != anchor_label and 30 * score <= 100 * row[2] <= 90 * score]
+            ranked = enumerate(band[:n_negatives], 1)
+            found += [(anchor_id, positive_id, rank, row[0], score, row[2]) for rank, row in ranked]
+    return sorted(found)
