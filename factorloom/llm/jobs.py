@@ -19,6 +19,7 @@ from factorloom.llm.language_id import LanguageModel, identify_language
 from factorloom.llm.line_dedup import drop_repeated_lines
 from factorloom.llm.mixing import Mixture, plan_mix
 from factorloom.llm.ragged import Ragged
+from factorloom.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from factorloom.llm.token_counts import MergeTable, count_tokens
 from factorloom.sources.tables import OutputFolder
 
@@ -119,3 +120,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's bytes and byte-level BPE tokens, and whether it overflows a context of 1,024 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), MergeTable.load("byte_bpe_50k.json"), 1024)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text holds secrets: the number of each kind, a digest of those of known forms, and all spans."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_secrets(read_table(spark, data_dir, "documents"), bpe.RankVocabulary.load("byte_bpe_50k.tiktoken"))
+    digest = F.sha2(listed(F.filter("secrets", lambda one: one.kind != RANDOM)), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KNOWN_FORMS), digest, listed(F.col("secrets")).alias("spans"), count(RANDOM))
