@@ -10,18 +10,22 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.llm import (
     bpe,
     embedding_dedup,
+    hard_negatives,
     jaccard_join,
     language_id,
     line_dedup,
     mixing,
     quality,
+    secret_scan,
     token_counts,
     token_store,
     toxicity,
+    whitening,
 )
 from factorloom.llm.jobs import TOXIC_FROM, read_rows
 from factorloom.session import build_session
@@ -81,6 +85,24 @@ def store_tokens(docs: DataFrame, output: str, *, tokenizer: str = "word_bpe_49k
     token_store.write_tokens(docs, output, tokenizer, end_id=end_id)
 
 
+def find_secrets(
+    docs: DataFrame, output: str, *, ranks: str = "byte_bpe_50k.tiktoken", max_chars_per_token: float = 2.0
+) -> None:
+    """Add where each text holds credentials, or strings that RANKS spells at MAX_CHARS_PER_TOKEN or fewer."""
+    secret_scan.find_secrets(docs, bpe.RankVocabulary.load(ranks), max_chars_per_token).write.parquet(output)
+
+
+def whiten(vectors: DataFrame, output: str, *, components: int = 16) -> None:
+    """Add each embedding's coordinates along the leading COMPONENTS, scaled to unit variance."""
+    whitening.whiten(vectors, whitening.Whitening.fit(vectors, components)).write.parquet(output)
+
+
+def mine_negatives(vectors: DataFrame, output: str, *, anchors: str, positives: int = 5, negatives: int = 10) -> None:
+    """Make training triplets from vec_id, label and embedding, for the rows that meet the SQL condition ANCHORS."""
+    mining = hard_negatives.Mining(positives, negatives)
+    hard_negatives.mine_hard_negatives(vectors, F.expr(anchors), mining).write.parquet(output)
+
+
 STEPS = (
     drop_toxic,
     drop_repeated_lines,
@@ -92,6 +114,9 @@ STEPS = (
     count_tokens,
     encode,
     store_tokens,
+    find_secrets,
+    whiten,
+    mine_negatives,
 )
 
 
