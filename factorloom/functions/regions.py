@@ -136,7 +136,8 @@ class Regions(NamedTuple):
             corner = corners[name] = np.full_like(self.low, empty)
             corner[filled] = outermost.reduceat(images, starts, axis=1).T
             for first in 2 ** np.arange(self.depth)[::-1]:
-                corner[first : 2 * first] = outermost.reduce(corner[2 * first : 4 * first].reshape(first, 2, -1), axis=1)
+                below = corner[2 * first : 4 * first]
+                corner[first : 2 * first] = outermost(below[::2], below[1::2])
         # No image is further from the origin than the root of the number of features, so none is near an empty box.
         return self._replace(**{name: corner.clip(-1e9, 1e9) for name, corner in corners.items()})
 

@@ -74,6 +74,17 @@ def turns(nodes: np.ndarray, features: np.ndarray, n_features: int) -> np.ndarra
     return (features - (uniform(nodes) * n_features).astype(np.int64)) % n_features
 
 
+def gains(left_weight: np.ndarray, left_total: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The squared error that a split removes, times its node's weight. Totals are of weighted labels."""
+    left, weight = left_weight.astype(float), weight.astype(float)
+    gain = left_total * weight
+    gain -= left * total.astype(float)
+    gain *= gain
+    left *= weight - left
+    gain /= np.maximum(left, 1, out=left)
+    return gain
+
+
 class Splits(NamedTuple):
     """A node sends a point left if its code of ``feature`` is at most ``value``; a ``LEAF`` predicts that."""
 
@@ -95,13 +106,7 @@ def best_splits(nodes, sizes, codes, weights, totals, max_depth: int) -> Splits:
         running[:, starts[1:]] -= whole[:-1]
         np.cumsum(running, axis=1, out=running)
 
-    left, all_weight = weights.astype(float), np.repeat(weight.astype(float), sizes)
-    gain = totals * all_weight
-    gain -= left * np.repeat(total.astype(float), sizes)
-    gain *= gain
-    left *= all_weight - left
-    left[:, starts + sizes - 1] = 1
-    gain /= left
+    gain = gains(weights, totals, np.repeat(weight, sizes), np.repeat(total, sizes))
     gain[:, :-1][codes[:, :-1] == codes[:, 1:]] = 0
 
     highest = gain.max(axis=0)

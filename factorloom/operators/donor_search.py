@@ -150,12 +150,13 @@ class DonorSearch:
 
         donors = materialize(self.donors.select(*KEY, "point", regions.home(are_donors=True).alias("region")))
         most_donors = group_sizes(donors, REGION).agg(F.max(GROUP_ROWS)).first()[0]
-        probes = probes.withColumn("home", regions.home(are_donors=False))
-        at_home = materialize(self._visit(probes.withColumn("region", F.col("home")), donors, most_donors, regions.axes))
+        probes = probes.withColumn("region", regions.home(are_donors=False))
+        at_home = materialize(self._visit(probes, donors, most_donors, regions.axes))
 
         last = top_per_group(at_home.repartition("probe"), GAP, ["distance"], self.k).where(F.col("rank") == self.k)
         served = last.groupBy("probe").agg(F.count("*").alias("n_served"), F.max("distance").alias("reach"))
-        probes = probes.join(served, "probe", "left").withColumn("radius", F.expr("if(n_served = n_gaps, reach, radius)"))
+        radius = F.expr("if(n_served = n_gaps, reach, radius)")
+        probes = probes.join(served, "probe", "left").withColumns({"home": F.col("region"), "radius": radius})
         routes = probes.withColumn("region", F.explode(regions.within(F.col("radius") / plan.slack)))
         away = self._visit(routes.where("region != home"), donors, most_donors, regions.axes)
         return self._best(at_home.unionByName(away))

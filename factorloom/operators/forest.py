@@ -2,7 +2,7 @@
 
 Each tree has its own bootstrap, a Poisson weight for every row from a hash of seed, tree and key. A node
 takes the best of all splits, midway between two of its rows' values. Every root, and every further node with
-more rows than a task may hold, is split by Spark aggregates over rows that stay where they are stored; these
+more rows than a task may hold, is split by histograms of rows that stay where they are stored; these
 nodes form the *trunks*. The smaller nodes below are dealt into *groves*, whose tasks finish them by the same
 rule (Panda et al., "PLANET", 2009). Where the trunks end therefore changes no prediction.
 
@@ -39,6 +39,7 @@ GROVE = (*FOLD, "grove")
 SCALE_COLUMNS = f"{FOLD_COLUMNS}, n_train long, low double, high double"
 TRUNK_COLUMNS = f"{FOLD_COLUMNS}, node long, feature int, value long"
 BRANCH_COLUMNS, BRANCH_TYPES = "tops binary, feature binary, value binary", (np.int64, np.int16, np.int32)
+VISIT_COLUMNS = "grove long, codes binary, reached array<long>, votes long, n_trees int"
 # Trees are grown in batches with about this many large nodes a level at most. That bounds the trunks which
 # a batch broadcasts: two nodes for each of these and each level, so two million.
 OPEN_AT_ONCE = 2**15
@@ -99,13 +100,14 @@ def _by_fold(nodes: pd.DataFrame) -> dict[int, Trunk]:
 def _split(cells: pd.DataFrame, max_depth: int, limit: int) -> list[pd.DataFrame]:
     """The nodes that have these best cells, and their children: ``OPEN`` if above ``limit``, else ``BELOW``."""
     divides = (cells.gain > 0) & (cells.node & trees.PLACE < 2**max_depth)
-    leaves, inner = cells[~divides], cells[divides]
+    cells = cells.assign(weight=cells.weight_before + cells.weight, total=cells.total_before + cells.total)
+    mean, inner = trees.mean_labels(cells.total + cells.total_after, cells.weight + cells.weight_after), cells[divides]
     made = [
-        leaves.assign(feature=LEAF, value=trees.mean_labels(leaves.node_total, leaves.node_weight)),
+        cells.assign(feature=LEAF, value=mean)[~divides],
         inner.assign(value=trees.midway(inner.high.to_numpy(), inner.following.to_numpy())),
     ]
-    left = inner.weight_before + inner.weight, inner.total_before + inner.total
-    for goes_right, (weight, total) in enumerate([left, (inner.weight_after, inner.total_after)]):
+    sides = (inner.weight, inner.total), (inner.weight_after, inner.total_after)
+    for goes_right, (weight, total) in enumerate(sides):
         child = inner.assign(node=trees.children(inner.node, goes_right), weight=weight)
         made.append(child.assign(feature=np.where(weight > limit, OPEN, BELOW), value=trees.mean_labels(total, weight)))
     return made
@@ -114,7 +116,7 @@ def _split(cells: pd.DataFrame, max_depth: int, limit: int) -> list[pd.DataFrame
 def _grow_trunks(blocks: TrainingBlocks, nodes: pd.DataFrame, max_depth: int, limit: int) -> pd.DataFrame:
     """Split the open ``nodes``, level by level, until none is left. A tree that drew no row loses its root."""
     while (nodes.feature == OPEN).any():
-        made = _split(best_cells(blocks, _by_fold(nodes)).to_pandas(), max_depth, limit)
+        made = _split(best_cells(blocks, _by_fold(nodes)), max_depth, limit)
         nodes = pd.concat([nodes[nodes.feature != OPEN], *(some[nodes.columns] for some in made)], ignore_index=True)
     return nodes
 
@@ -176,8 +178,8 @@ def fit_forests(
     points = ever_trained_on(rows, folds).select("month_end", ticket, _points(features), "label")
     blocks = TrainingBlocks.store(points.withColumn("label", F.col("label").cast("double")), folds, settings.n_bins)
     if blocks is None:
-        columns = f"{SCALE_COLUMNS}, features array<string>", TRUNK_COLUMNS, f"{FOLD_COLUMNS}, grove long, {BRANCH_COLUMNS}"
-        return Forests(*(spark.createDataFrame([], table) for table in columns))
+        scales, branches = f"{SCALE_COLUMNS}, features array<string>", f"{FOLD_COLUMNS}, grove long, {BRANCH_COLUMNS}"
+        return Forests(*(spark.createDataFrame([], columns) for columns in (scales, TRUNK_COLUMNS, branches)))
 
     limit, n_tasks = block_rows(spark), TASKS_PER_PARTITION * shuffle_partitions(spark)
     batches, grown, n_nodes = list(_batches(blocks.folds, settings.n_trees, limit)), [], 0
@@ -231,8 +233,7 @@ def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
     features = next((scale.features for scale in forests.scales.select("features").collect()), [])
     points = rows.select(*FOLD, *KEY, _points(features))
     blocks = GroupPairs(points, forests.trunks, FOLD).split_left(KEY, weight=ROW_WEIGHT)
-    columns = "security_id string, month_end date, grove long, codes binary, reached array<long>, votes long, n_trees int"
-    visits = materialize(blocks.apply(_visits, columns))
+    visits = materialize(blocks.apply(_visits, f"security_id string, month_end date, {VISIT_COLUMNS}"))
     voted = GroupPairs(visits, forests.branches, GROVE).split_left(KEY).extend_left(_vote, "all_votes long")
     # Votes are whole numbers, so equal rows tie exactly, on every run.
     totals = voted.groupBy(*FOLD, *KEY).agg(F.sum("all_votes").alias("votes"), F.max("n_trees").alias("n_trees"))

@@ -12,26 +12,29 @@ import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from factorloom.functions import trees
 from factorloom.functions.trees import OPEN, Trunk
 from factorloom.operators.training_blocks import FoldRows, TrainingBlocks
-from factorloom.session import materialize
+from factorloom.session import materialize, shuffle_partitions
 
-# The most ranges that one pass cuts up. They are broadcast, at about 80 bytes each.
-RANGES_AT_ONCE = 2**19
+# About the most ranges that a later pass cuts up. They are broadcast, at some 150 bytes each.
+RANGES_AT_ONCE = 2**18
 # A pass cuts its ranges into about this many cells in all, and each into no fewer than the second number.
-CELLS_PER_PASS, LEAST_CELLS = 2**20, 16
+CELLS_PER_PASS, LEAST_CELLS = 2**22, 16
+CELLS_PER_TASK = 2**19
 # A bound is widened by this share against rounding.
 MARGIN = 1e-6
-# The better split comes first.
-PREFERENCE = [("gain", "descending"), ("turn", "ascending"), ("low", "ascending")]
-OUTSIDE = ("weight_before", "total_before", "weight_after", "total_after")
-HISTOGRAM_COLUMNS = "site int, range int, cell long, low int, high int, weight long, total long, squares double"
+# A cell of a histogram: its range and its place there, its extreme values, and the sums of its rows' weights,
+# weighted labels, and squared deviations from the node's ``centre``. Each with how two counts are merged.
+CELL = np.dtype({"names": "slot low high weight total squares".split(), "formats": "i8 i4 i4 i8 i8 f8".split()})
+MERGES = (np.minimum, np.minimum, np.maximum, np.add, np.add, np.add)
+# A range of one feature's values in a node: whose it is, where it lies, and what the node has on either side.
+OWNER = ("site", "fold", "node", "centre", "feature", "turn")
+EXTENT = ("low", "high", "following", "weight", "total", "weight_before", "total_before", "weight_after", "total_after")
+RANGE_COLUMNS = ", ".join(f"{name} long" for name in (*OWNER, *EXTENT))
 
 
 def _reduced(operation: np.ufunc, start, slots: np.ndarray, values: np.ndarray, n_slots: int) -> np.ndarray:
@@ -43,12 +46,10 @@ def _reduced(operation: np.ufunc, start, slots: np.ndarray, values: np.ndarray,
 class _Ranges:
     """The stretches of values, from ``low`` to ``high``, that a pass counts for the nodes of one fold."""
 
-    def __init__(self, asked: pa.Table, trunk: Trunk, edges: np.ndarray, n_cells: int | None):
-        """``asked`` is in order of feature, node and value. Without ``n_cells``, the stored bins are the cells."""
-        self.site, self.number, self.low, self.high, node, feature, weight = (
-            asked[name].to_numpy().astype(np.int64) for name in ("site", "range", "low", "high", "node", "feature", "weight")
-        )
-        self.trunk, self.edges = trunk.above(node), edges
+    def __init__(self, asked: pd.DataFrame, trunk: Trunk, edges: np.ndarray, n_cells: int | None):
+        """``asked`` is in order of feature, node and value, and its index numbers the ranges."""
+        self.low, self.high, node, feature, weight = asked[["low", "high", "node", "feature", "weight"]].to_numpy().T
+        self.first, self.trunk, self.edges = asked.index[0], trunk.above(node), edges
         self.nodes, self.member = np.unique(np.searchsorted(self.trunk.node, node), return_inverse=True)
         self.bounds = np.searchsorted(feature, np.arange(len(edges) + 1))
         self.step = n_cells and np.where(weight <= n_cells, 1, (self.high - self.low) // n_cells + 1)
@@ -72,112 +73,137 @@ class _Ranges:
         cells, slots = np.unique(cells[inside], return_inverse=True)
         return samples[inside], slots, cells >> 32, cells & trees.PLACE
 
-    def histograms(self, rows: FoldRows) -> Iterator[dict]:
-        """Each filled cell's extreme values, weight, weighted labels, and squared deviations from its node's."""
-        members = np.full(len(self.trunk.node), -1)
+    def histograms(self, rows: FoldRows) -> Iterator[np.ndarray]:
+        """The filled cells, for a few trees at a time."""
+        members, limits = np.full(len(self.trunk.node), -1), np.iinfo(np.int32)
         members[self.nodes] = np.arange(len(self.nodes))
         for descents in self.trunk.descents(rows.codes, rows.tickets):
             row, at, weight = (values[members[descents[1]] >= 0] for values in descents)
-            member, labels = members[at], rows.labels[row]
-            squares = weight * (labels - self.trunk.value[at]).astype(float) ** 2
-            sums = {"weight": weight, "total": weight * labels, "squares": squares}
+            member, labels, found = members[at], rows.labels[row], []
+            sums = weight, weight * labels, weight * (labels - self.trunk.value[at]).astype(float) ** 2
             for feature in np.flatnonzero(np.diff(self.bounds)):
                 samples, slots, within, cell = self._cells(feature, member, row, rows)
-                codes, limits = rows.codes[feature].take(row[samples]), np.iinfo(np.int32)
-                found = {name: _reduced(np.add, 0, slots, values[samples], len(cell)) for name, values in sums.items()}
-                found["low"] = _reduced(np.minimum, limits.max, slots, codes, len(cell))
-                found["high"] = _reduced(np.maximum, limits.min, slots, codes, len(cell))
-                found |= {"site": self.site[within], "range": self.number[within], "cell": cell}
-                filled = np.flatnonzero(found["weight"])
-                yield {name: values[filled] for name, values in found.items()}
+                codes = rows.codes[feature].take(row[samples])
+                fields = [
+                    self.first + within << 32 | cell,
+                    _reduced(np.minimum, limits.max, slots, codes, len(cell)),
+                    _reduced(np.maximum, limits.min, slots, codes, len(cell)),
+                    *(_reduced(np.add, 0, slots, values[samples], len(cell)) for values in sums),
+                ]
+                found.append(fields)
+            cells = np.rec.fromarrays(map(np.concatenate, zip(*found)), dtype=CELL)
+            yield cells.compress(cells["weight"] > 0)
+
+
+def _merged(histograms: list[bytes]) -> np.ndarray:
+    cells = np.frombuffer(b"".join(histograms), CELL)
+    cells = cells.take(np.argsort(cells["slot"], kind="stable"))
+    starts = np.flatnonzero(np.diff(cells["slot"], prepend=-1))
+    fields = [merge.reduceat(cells[name], starts) for name, merge in zip(CELL.names, MERGES)]
+    return np.rec.fromarrays(fields, dtype=CELL)
+
+
+def _as_ranges(cells: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
+    """Ascending cells as ranges of their own, each placed within the range that it was cut from."""
+    within = cells["slot"] >> 32
+    ranges = asked.take(within).reset_index(drop=True)
+    is_last = np.diff(within, append=-1) != 0
+    ranges["following"] = np.where(is_last, ranges.following, np.roll(cells["low"], -1))
+    for name in ("low", "high", "weight", "total"):
+        ranges[name] = cells[name].astype(np.int64)
+    for name in ("weight", "total"):
+        siblings = ranges[name].groupby(within)
+        ranges[f"{name}_before"] += siblings.cumsum() - ranges[name]
+        ranges[f"{name}_after"] += siblings.transform("sum") - siblings.cumsum()
+    return ranges
 
 
-def _gain(weight: str, total: str) -> Column:
-    """That of a split with these sums on its left, in the very arithmetic of ``trees.best_splits``."""
-    excess = f"(double({total}) * double(node_weight) - double({weight}) * double(node_total))"
-    return F.expr(f"{excess} * {excess} / greatest(double({weight}) * double(node_weight - ({weight})), 1d)")
+def _judged(cells: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
+    """The cell that ``leads`` each node by the ``gain`` of a split after it, and each cell that ``is_open``.
 
+    Were a cell's labels all equal, the gain within it would be highest at one of its ends, being convex. Their
+    scatter limits how far the sum of any share of them can stray from that, by the Cauchy-Schwarz inequality.
+    """
+    ranges = _as_ranges(cells, asked)
+    before, own, after = (ranges[f"weight{side}"].to_numpy() for side in ("_before", "", "_after"))
+    total_before, total, total_after = (ranges[f"total{side}"].to_numpy() for side in ("_before", "", "_after"))
+    node = before + own + after, total_before + total + total_after
+    at_start, gain = trees.gains(before, total_before, *node), trees.gains(before + own, total_before + total, *node)
+    scatter = cells["squares"] * (1 + MARGIN) - (total - ranges.centre.to_numpy() * own).astype(float) ** 2 / own
+    sides = np.sqrt(before) * np.sqrt(after) + np.sqrt(before + own) * np.sqrt(after + own)
+    hope = (np.sqrt(np.maximum(at_start, gain)) + node[0] * np.sqrt(own * scatter.clip(0)) / sides) ** 2 * (1 + MARGIN)
 
-def _highest_gain_within() -> Column:
-    """What a split inside a cell can gain at most.
+    ranges["gain"] = gain
+    ranges["best"] = np.maximum(ranges.best, ranges.groupby("site").gain.transform("max"))
+    ranges["leads"] = ranges.index.isin(_preferred(ranges[ranges.gain == ranges.best]).index)
+    ranges["is_open"] = (ranges.low < ranges.high) & (hope > ranges.best)
+    return ranges[ranges.leads | ranges.is_open]
 
-    Were the cell's labels all equal, the gain would be highest at one of its ends, being convex. Their scatter
-    limits how far the sum of any share of them can stray from that, by the Cauchy-Schwarz inequality.
-    """
-    scatter = f"greatest(squares * {1 + MARGIN}d - pow(total - centre * weight, 2) / weight, 0d)"
-    sides = "sqrt(double(weight_before) * weight_after) + sqrt(double(weight_before + weight) * (weight_after + weight))"
-    stray = F.expr(f"node_weight * sqrt(weight * {scatter}) / ({sides})")
-    return F.pow(F.sqrt(F.greatest("gain", _gain("weight_before", "total_before"))) + stray, 2) * (1 + MARGIN)
+
+def _preferred(ranges: pd.DataFrame) -> pd.DataFrame:
+    """Each node's best split. Of equal ones, that of the feature whose turn comes first, and then the lowest."""
+    return ranges.sort_values(["gain", "turn", "low"], ascending=[False, True, True]).drop_duplicates("site")
+
+
+def _most_cells(blocks: TrainingBlocks, asked: pd.DataFrame, n_cells: int | None) -> int:
+    return int(asked.weight.clip(upper=n_cells).sum()) if n_cells else len(asked) * (blocks.edges.shape[1] + 1)
 
 
 def promising_cells(
-    blocks: TrainingBlocks, trunks: Mapping[int, Trunk], asked: pa.Table, n_cells: int | None = None
+    blocks: TrainingBlocks, trunks: Mapping[int, Trunk], asked: pd.DataFrame, n_cells: int | None = None
 ) -> DataFrame:
-    """One pass: cut the ``asked`` ranges into cells, and keep each node's best and those that may hide a better.
-
-    The first ``leads``, and each of the others ``is_open``. A cell has the columns of a range, to be asked in turn.
-    """
-    asked = asked.sort_by([(name, "ascending") for name in ("fold", "feature", "node", "low")])
-    asked = asked.append_column("range", [np.arange(asked.num_rows, dtype=np.int32)])
-    by_fold = zip(*np.unique(asked["fold"].to_numpy(), return_index=True, return_counts=True))
-    ranges = {int(fold): _Ranges(asked.slice(*rows), trunks[fold], blocks.edges, n_cells) for fold, *rows in by_fold}
-    counted = blocks.scan(list(ranges), lambda fold, rows: ranges[fold].histograms(rows), HISTOGRAM_COLUMNS)
-
-    merges = {"low": F.min, "high": F.max, "weight": F.sum, "total": F.sum, "squares": F.sum}
-    cells = counted.repartition("site").groupBy("site", "range", "cell")
-    cells = cells.agg(*[merge(name).alias(name) for name, merge in merges.items()])
-    context = asked.select(["range", "fold", "node", "feature", "turn", "centre", "best", "following", *OUTSIDE])
-    cells = cells.join(F.broadcast(cells.sparkSession.createDataFrame(context)), "range")
-
-    ascending = Window.partitionBy("site", "range").orderBy("cell")
-    so_far, whole = (ascending.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    placed = {"following": F.coalesce(F.lead("low").over(ascending), "following")}
-    for name in ("weight", "total"):
-        running = F.sum(name).over(so_far)
-        placed[f"{name}_before"] = F.col(f"{name}_before") + running - F.col(name)
-        placed[f"{name}_after"] = F.col(f"{name}_after") + F.sum(name).over(whole) - running
-    of_node = {f"node_{name}": F.expr(f"{name}_before + {name} + {name}_after") for name in ("weight", "total")}
-    cells = cells.withColumns(placed).withColumns(of_node)
-    cells = cells.withColumn("gain", _gain("weight_before + weight", "total_before + total"))
-    cells = cells.withColumn("hope", F.when(F.col("low") < F.col("high"), _highest_gain_within()).otherwise(0))
-
-    preferred = Window.partitionBy("site").orderBy(F.desc("gain"), "turn", "low")
-    judged = {"leads": F.row_number().over(preferred) == 1, "best": F.greatest("best", F.max("gain").over(preferred))}
-    cells = cells.where("greatest(gain, hope) >= best").withColumns(judged)
-    cells = cells.withColumn("is_open", F.col("hope") > F.col("best"))
-    return cells.where("leads or is_open").drop("range", "cell", "squares", "hope")
-
-
-def whole_ranges(trunks: Mapping[int, Trunk], n_features: int) -> pa.Table:
+    """One pass: cut each ``asked`` range into ``n_cells``, or else into the stored bins, and judge these cells."""
+    asked = asked[[*OWNER, *EXTENT, "best"]].sort_values(["fold", "feature", "node", "low"], ignore_index=True)
+    ranges = {fold: _Ranges(own, trunks[fold], blocks.edges, n_cells) for fold, own in asked.groupby("fold")}
+    most_cells = _most_cells(blocks, asked, n_cells)
+    n_tasks = max(shuffle_partitions(blocks.stored.sparkSession), math.ceil(most_cells / CELLS_PER_TASK))
+    task_of = (asked.site.rank(method="min").to_numpy(int) - 1) * n_tasks // len(asked)
+
+    def count(fold: int, rows: FoldRows):
+        for cells in ranges[fold].histograms(rows):
+            tasks = task_of[cells["slot"] >> 32]
+            for task in np.flatnonzero(np.bincount(tasks)):
+                yield {"task": [task], "histogram": [cells.compress(tasks == task).tobytes()]}
+
+    def judge(batches):
+        # Counts are merged as they come, so a node may have any number of blocks.
+        cells = np.empty(0, CELL)
+        for batch in batches:
+            cells = _merged([cells.tobytes(), *batch.histogram])
+        if len(cells):
+            yield _judged(cells, asked)
+
+    histograms = blocks.scan(list(ranges), count, "task int, histogram binary").repartitionById(n_tasks, "task")
+    return histograms.mapInPandas(judge, f"{RANGE_COLUMNS}, best double, gain double, leads boolean, is_open boolean")
+
+
+def whole_ranges(trunks: Mapping[int, Trunk], n_features: int) -> pd.DataFrame:
     """One range of all values for each feature of each ``OPEN`` node. ``site`` numbers these nodes."""
     sites = [(np.full(len(trunk.node), fold), *trunk) for fold, trunk in trunks.items()]
     fold, node, state, centre = map(np.concatenate, zip(*sites))
     site, feature = np.nonzero(np.repeat((state == OPEN)[:, None], n_features, axis=1))
     columns = {"site": site, "fold": fold[site], "node": node[site], "centre": centre[site], "feature": feature}
     columns |= {"turn": trees.turns(node[site], feature, n_features), "best": np.zeros(len(site))}
-    return pa.table(columns | dict.fromkeys(["low", "high", "weight", "following", *OUTSIDE], np.zeros_like(site)))
-
-
-def _preferred(cells: list[pa.Table]) -> pa.Table:
-    ranked = pa.concat_tables(cells, promote_options="default").sort_by([("site", "ascending"), *PREFERENCE])
-    return ranked.take(np.unique(ranked["site"].to_numpy(), return_index=True)[1])
+    return pd.DataFrame(columns | dict.fromkeys(EXTENT, 0))
 
 
-def best_cells(blocks: TrainingBlocks, trunks: Mapping[int, Trunk]) -> pa.Table:
+def best_cells(blocks: TrainingBlocks, trunks: Mapping[int, Trunk]) -> pd.DataFrame:
     """For each ``OPEN`` node that has rows, the cell after which it is best split; ``following`` is the next value.
 
     Only such cells and open ones leave the cluster, in lots of about ``RANGES_AT_ONCE``.
     """
 
-    def search(asked: pa.Table, n_cells: int | None) -> pa.Table:
-        cells = materialize(promising_cells(blocks, trunks, asked, n_cells))
-        n_lots, leaders = max(1, math.ceil(cells.count() / RANGES_AT_ONCE)), []
+    def search(asked: pd.DataFrame, n_cells: int | None) -> pd.DataFrame:
+        cells, n_lots, leaders = promising_cells(blocks, trunks, asked, n_cells), 1, []
+        if _most_cells(blocks, asked, n_cells) > RANGES_AT_ONCE:
+            cells = materialize(cells)
+            n_lots = max(1, math.ceil(cells.count() / RANGES_AT_ONCE))
         for lot in range(n_lots):
-            found = cells.where(f"pmod(hash(site, feature, low), {n_lots}) = {lot}").toArrow()
-            leaders.append(found.filter(found["leads"]))
-            if n_open := pc.sum(found["is_open"]).as_py():
-                leaders.append(search(found.filter(found["is_open"]), max(LEAST_CELLS, CELLS_PER_PASS // n_open)))
-            leaders = [_preferred(leaders)]
+            found = cells.where(f"pmod(hash(site, feature, low), {n_lots}) = {lot}").toArrow().to_pandas()
+            leaders.append(found[found.leads])
+            if n_open := int(found.is_open.sum()):
+                leaders.append(search(found[found.is_open], max(LEAST_CELLS, CELLS_PER_PASS // n_open)))
+            leaders = [_preferred(pd.concat(leaders, ignore_index=True))]
         return leaders[0]
 
     return search(whole_ranges(trunks, len(blocks.edges)), None)

@@ -100,7 +100,7 @@ class TrainingBlocks:
         packed = per_group(_in_blocks(points, sorted(months)), ["block"], pack, columns)
         return cls(materialize(packed.drop("block")), _folds(calendar, months), edges)
 
-    def scan(self, numbers: Sequence[int], compute: Callable[[int, FoldRows], Iterator[dict]], returns: str) -> DataFrame:
+    def scan(self, numbers: Sequence[int], compute: Callable[[int, FoldRows], Iterator], returns: str) -> DataFrame:
         """The rows that ``compute`` makes, where the blocks lie, of their rows in each of the folds of ``numbers``.
 
         Labels are whole numbers from 0 to ``TOP_LABEL`` over the fold's range.

@@ -131,7 +131,7 @@ def test_refined_histograms_find_the_split_that_sorting_finds(unruly, monkeypatc
     rows, blocks = unruly
     codes = trees.codes_of(np.array(rows.point.tolist()).T)
     labels = np.rint((rows.label - rows.label.min()) / np.ptp(rows.label) * trees.TOP_LABEL).to_numpy(int)
-    cells = split_search.best_cells(blocks, open_roots(30)).to_pandas()
+    cells = split_search.best_cells(blocks, open_roots(30))
     assert len(cells) == 30 and cells.feature.nunique() > 2
     for cell, cut in zip(cells.itertuples(), trees.midway(cells.high.to_numpy(), cells.following.to_numpy())):
         weights = trees.draws(rows.ticket.to_numpy(), np.int64(cell.node))
@@ -143,10 +143,11 @@ def test_refined_histograms_find_the_split_that_sorting_finds(unruly, monkeypatc
 def test_a_trunk_level_reads_the_stored_rows_and_shuffles_only_histograms(unruly, capsys):
     rows, blocks = unruly
     assert blocks.stored.selectExpr("sum(length(ticket)) / 8").first()[0] == len(rows)
-    split_search.promising_cells(blocks, open_roots(2), split_search.whole_ranges(open_roots(2), 5)).explain("formatted")
+    trunks = open_roots(2)
+    split_search.promising_cells(blocks, trunks, split_search.whole_ranges(trunks, 5)).explain("formatted")
     plan = capsys.readouterr().out
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert re.findall(r"(\w+)#", shuffled) == re.findall(r"(\w+) \w+", split_search.HISTOGRAM_COLUMNS)
+    assert re.findall(r"(\w+)#", shuffled) == ["task", "histogram"]
     assert "Scan ExistingRDD" in plan
 
 

@@ -70,7 +70,8 @@ def test_a_quoted_delivery_loads_like_its_plain_twin(spark, twins, tmp_path):
     assert_same_rows(ingest.audit_factor_files(spark, quoted, QUOTED), sql(ingest_sql.FACTOR_FILE_AUDIT, plain))
     ingest.load_stock_months(spark, plain, tmp_path / "plain")
     for name in ("rejected_factor_lines", "rejected_return_cells"):
-        found, expected = (stored(spark, tmp_path, f"{run}/{name}").filter(regex="^(?!line$)") for run in ("quoted", "plain"))
+        both = (stored(spark, tmp_path, f"{run}/{name}") for run in ("quoted", "plain"))
+        found, expected = (rows.drop(columns="line", errors="ignore") for rows in both)
         assert len(expected)
         assert_same_rows(found, expected)
 
