@@ -8,6 +8,7 @@ shard says how many tokens come before it; it is written last, so it also marks
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from array import array
@@ -30,8 +31,33 @@ MANIFEST = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_
 INDEX_STRIDE = 1000
 # Latin, Greek and Cyrillic letters, none of which Unicode normalisation combines with a neighbour.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
-# A tokenizer that gives this text the ids of its pieces is taken to cut wherever pieces end.
-PROBE = "It's one, or two.\n\n  Three\tof the 45 camelCase examples, e.g. www.example.com,ended...  \n Été mixЖed 東京 "
+# The steps of the public tokenizers that keep words and drop white space. None looks beyond the end of a piece.
+WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
+
+def _cuts_where_pieces_end(spec: dict) -> bool:
+    """Whether a tokenizer's definition is of a kind that gives any text the ids of its pieces."""
+    normalizers = (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
+    *splits, last = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [spec["pre_tokenizer"] or {}]
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"] or spec["model"].get("dropout"):
+        return False
+    for token in spec["added_tokens"]:
+        is_matched_loosely = any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
+        if is_matched_loosely or not re.fullmatch(r"[<\[][^\s.,]+", token["content"]):
+            return False
+    if last["use_regex"]:
+        return not (splits or normalizers)
+    return splits == [WORD_SPLIT] and all(step in WORD_NORMALIZERS for step in normalizers)
 
 
 def _piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
@@ -67,10 +93,8 @@ def text_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.ListArray]:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in python_values(texts)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    if tokenizer.pre_tokenizer is None:
-        return whole
-    piecewise, probe = piecewise_encoder(_piece_encoder(tokenizer)), pa.array([PROBE])
-    return piecewise if piecewise(probe) == whole(probe) else whole
+    is_piecewise = _cuts_where_pieces_end(json.loads(tokenizer.to_str()))
+    return piecewise_encoder(_piece_encoder(tokenizer)) if is_piecewise else whole
 
 
 def _shard_count(docs: DataFrame, shard_bytes: int) -> int:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from factorloom.llm import bpe, jobs, token_store
 from factorloom.llm.pieces import cut_pieces, piecewise_encoder, read_vocabulary
@@ -115,6 +116,27 @@ def test_the_store_encodes_piece_by_piece_as_the_library_does_whole_texts(name,
     assert encode(pa.array(texts)).to_pylist() == brute_force.library_ids(name, texts)
 
 
+@pytest.mark.parametrize("change", ["added token", "normalizer", "prefix space"])
+def test_a_tokenizer_that_looks_beyond_a_piece_gets_whole_texts(change):
+    tokenizer, text = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json")), "I left New York."
+    if change == "added token":
+        tokenizer.add_tokens(["New York"])
+    elif change == "normalizer":
+        tokenizer.normalizer = normalizers.Replace("New York", "town")
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    encode = token_store.text_encoder(tokenizer.to_str().encode())
+    assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
+def test_texts_that_share_an_id_are_stored_in_the_same_order_however_they_arrive(spark, tmp_path):
+    rows, orders = [(1, "one"), (1, "two words"), (1, "and three more")], []
+    for name, given in (("forth", rows), ("back", rows[::-1])):
+        token_store.write_tokens(documents(spark, given), str(tmp_path / name))
+        orders.append(token_store.read_tokens(spark, str(tmp_path / name)).toArrow().sort_by("start")["n_tokens"])
+    assert orders[0] == orders[1] and sorted(orders[0].to_pylist()) == [2, 3, 4]
+
+
 def test_the_store_holds_odd_rows_in_id_order(spark, tmp_path):
     rows = [(50 - 7 * number, text) for number, text in enumerate(ODD_TEXTS)]
     rows = [(None, "no id"), (3, "twice"), (3, "twice"), *rows]
