@@ -21,13 +21,14 @@ from factorloom.llm.ragged import Ragged, bounds_of
 from factorloom.llm.words import fold_characters
 from factorloom.operators.blocks import per_group
 from factorloom.operators.skew import sample_per_group
+from factorloom.session import materialize
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 2**18
 BLOCK_CELLS = 2**20
 # The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
-MAX_LLOYD_STEPS = 30
+CENTROIDS_AT_ONCE = 64
 LEAST_CLUSTER = 10
 
 
@@ -77,25 +78,37 @@ def _inverse_frequencies(labelled: DataFrame, bits: int) -> np.ndarray:
 
 
 def _spherical_means(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Lloyd's steps on the sphere. A cluster too small to stand for anything is given up."""
+    """Lloyd's steps on the sphere, until the clusters recur. One too small to stand for anything is given up."""
     n_clusters = max(1, min(n_clusters, len(vectors) // LEAST_CLUSTER))
-    nearest = np.arange(len(vectors)) % n_clusters
-    for _ in range(MAX_LLOYD_STEPS):
+    nearest, seen = np.arange(len(vectors)) % n_clusters, set()
+    while nearest.tobytes() not in seen:
+        seen.add(nearest.tobytes())
         members = nearest == np.arange(n_clusters)[:, None]
         members = members[members.sum(axis=1) >= min(LEAST_CLUSTER, len(vectors))]
         centroids = _normalised(members.astype(vectors.dtype) @ vectors)
-        previous, nearest = nearest, (vectors @ centroids.T).argmax(axis=1)
-        if (previous == nearest).all():
-            break
+        nearest = (vectors @ centroids.T).argmax(axis=1)
     return centroids
 
 
+def _sparse(vectors: np.ndarray) -> dict:
+    """The ``grams`` and ``values`` of each vector's entries that are not zero."""
+    rows, grams = np.nonzero(vectors)
+    grams = Ragged(grams.astype(np.int32), bounds_of(np.count_nonzero(vectors, axis=1)))
+    return {"grams": grams.to_lists(), "values": grams.with_values(vectors[rows, grams.values]).to_lists()}
+
+
+def dense(sparse: pa.Table, width: int, dtype=np.float64) -> np.ndarray:
+    grams, vectors = Ragged.from_lists(sparse["grams"]), np.zeros((sparse.num_rows, width), dtype)
+    vectors[grams.owners(), grams.values] = Ragged.from_lists(sparse["values"]).values
+    return vectors
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit ``centroids``, the language of each, and the cosine distance beyond which it rejects a text."""
+    """Sparse unit ``centroids``, the language of each, and the cosine distance beyond which it rejects a text."""
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: pa.Table
     languages: list[str]
     radii: np.ndarray
 
@@ -107,12 +120,14 @@ class LanguageModel:
         per_language: int = 1000,
         bits: int = 14,
         coverage: float = 0.995,
+        max_bytes: int = 2**27,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``, ignoring rows whose language is null or whose text has no letter.
 
         Document frequencies are counted over all labelled rows. Centroids are fitted to at most
         ``per_language`` of them, drawn by a hash of id and text. A language's radius takes in the share
-        ``coverage`` of these. Vectors have ``2**bits`` dimensions.
+        ``coverage`` of these. Vectors have ``2**bits`` dimensions. The model goes to every task, so it is
+        measured first and refused above ``max_bytes``, which by default hold 256 languages at the very least.
         """
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
         idf = _inverse_frequencies(labelled, bits)
@@ -121,26 +136,23 @@ class LanguageModel:
             for block in blocks:
                 block = block.filter(_has_letter(block["text"]))
                 vectors = _vectors(block["text"], idf).astype(np.float32)
-                rows, grams = np.nonzero(vectors)
-                grams = Ragged(grams.astype(np.int32), bounds_of(np.count_nonzero(vectors, axis=1)))
-                values = grams.with_values(vectors[rows, grams.values]).to_lists()
-                yield {"lang": block["lang"], "rank": block["rank"], "grams": grams.to_lists(), "values": values}
+                yield {"lang": block["lang"], "rank": block["rank"]} | _sparse(vectors)
 
         def cluster(language):
-            language = language.sort_by("rank")
-            grams, vectors = Ragged.from_lists(language["grams"]), np.zeros((language.num_rows, len(idf)), np.float32)
-            vectors[grams.owners(), grams.values] = Ragged.from_lists(language["values"]).values
+            vectors = dense(language.sort_by("rank"), len(idf), np.float32)
             centroids = _spherical_means(vectors, n_centroids)
             radius = np.quantile(1 - (vectors @ centroids.T).max(axis=1), coverage, method="higher")
-            return {"number": range(len(centroids)), "centroid": list(centroids), "radius": [radius] * len(centroids)}
+            return {"number": range(len(centroids)), "radius": [radius] * len(centroids)} | _sparse(centroids)
 
-        sparse = "lang string, rank int, grams array<int>, values array<float>"
+        sparse = "grams array<int>, values array<float>"
         sample = sample_per_group(labelled, ["lang"], lottery(0, "doc_id", "text"), per_language)
-        vectors = scan_texts(sample, ["lang", "rank"], sparse_vectors, sparse, BLOCK_BYTES, BLOCK_CELLS >> bits)
-        fitted = per_group(vectors, ["lang"], cluster, "number int, centroid array<float>, radius float")
+        columns = f"lang string, rank int, {sparse}"
+        vectors = scan_texts(sample, ["lang", "rank"], sparse_vectors, columns, BLOCK_BYTES, BLOCK_CELLS >> bits)
+        fitted = materialize(per_group(vectors, ["lang"], cluster, f"number int, radius float, {sparse}"))
+        if (n_bytes := 8 * (fitted.agg(F.sum(F.size("grams"))).first()[0] or 0)) > max_bytes:
+            raise ValueError(f"The centroids take {n_bytes} bytes; merge languages, or use fewer centroids or bits")
         fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
-        centroids = Ragged.from_lists(fitted["centroid"]).values.reshape(-1, len(idf)).astype(np.float64)
-        return cls(idf, centroids, fitted["lang"].to_pylist(), fitted["radius"].to_numpy())
+        return cls(idf, fitted.select(["grams", "values"]), fitted["lang"].to_pylist(), fitted["radius"].to_numpy())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -154,8 +166,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(texts):
         # Column 0 stands for no language; it wins only where there is nothing to compare.
-        cosines = np.full((len(texts), 1 + len(model.languages)), -1.0)
-        cosines[:, 1:] = (_vectors(texts, model.idf) @ model.centroids.T).round(9)
+        cosines, vectors = np.full((len(texts), 1 + len(model.languages)), -1.0), _vectors(texts, model.idf)
+        for first in range(0, len(model.languages), CENTROIDS_AT_ONCE):
+            centroids = dense(model.centroids.slice(first, CENTROIDS_AT_ONCE), len(model.idf))
+            cosines[:, 1 + first : 1 + first + len(centroids)] = (vectors @ centroids.T).round(9)
         cosines[~_has_letter(texts)] = -1
         nearest, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
         is_within = 1 - score <= np.append(0, model.radii)[nearest] + 1e-6
