@@ -1,217 +1,86 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by its marginals.
 
-The field learns from labelled tokens. Where only whole documents are labelled, ``spans_from_labels``
-derives these: a word or stem is toxic if it occurs almost only in toxic documents, and in more different
-surroundings than chance or the copying of one document would explain. Fitting uses bounded samples of
-the labelled rows. Scoring reads every text whole and shuffles nothing.
+The field learns from labelled tokens. Where only whole documents are labelled, and some of them wrongly,
+``spans_from_labels`` estimates the tokens' tags. It starts from ``toxic_cues``, and then takes turns at fitting
+the field and at re-estimating every tag from its marginal under the document's label. Fitting uses bounded
+samples of the labelled rows. Scoring reads every text whole and shuffles nothing.
 """
 
 from __future__ import annotations
 
-import math
+import warnings
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm import crf
 from factorloom.llm.documents import scan_texts, struct_of, text_column
-from factorloom.llm.ragged import GOLDEN, Ragged, bounds_of, scramble
-from factorloom.llm.words import fold_characters
+from factorloom.llm.ragged import Ragged, bounds_of, scramble
+from factorloom.llm.token_features import BLOCK_BYTES, SPANS, STRENGTHS, Tokens
+from factorloom.llm.toxic_cues import is_among, toxic_cues
 from factorloom.session import materialize
 
-BLOCK_BYTES = 2**20
-STEM_LENGTH = 4
 # A feature's weight is sought from the first known feature that shares this many leading bits with it.
 SLOT_BITS = 20
-# The values of a token's features: its word, stem and ending, and the words before and after it.
-STRENGTHS = np.array([1, 1, 0.4, 0.2, 0.2])
-WINDOW_TOKENS = 8
-# A document vouches for a cue in at most this many surroundings, however often it uses it.
-SURROUNDINGS_PER_DOCUMENT = 2
+# Ordinary text has a new window of this many tokens far more often than once in the second number of bytes.
+WINDOW_TOKENS, WINDOW_BYTES = 8, 300
+MAX_WINDOWS = 12_000
+PENALTY = 0.03
 # Marginals below this do not add up, or the length of a clean document alone would condemn it.
 NOISE_FLOOR = 0.2
-SPANS = "array<struct<start: int, end: int>>"
-
-
-class Tokens:
-    """The runs of letters, marks and digits in a block of texts, hashed in lower case."""
-
-    def __init__(self, texts: pa.StringArray):
-        codes, self._origins = fold_characters(texts, "LMN")
-        edges = 1 + np.flatnonzero(np.diff(codes > 0))
-        self.starts, self.ends = edges[::2], edges[1::2]
-        self.bounds = np.searchsorted(self.starts, self._origins)
-        self._powers = np.cumprod(np.full(len(codes), GOLDEN))
-        self._sums = np.cumsum(codes * self._powers)
-        self.words = self._hashes(self.starts, self.ends, 0)
-        self.stems = self._hashes(self.starts, np.minimum(self.starts + STEM_LENGTH, self.ends), 1)
-
-    def _hashes(self, starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:
-        """Polynomial hashes of stretches, from running sums, shifted so that their position drops out."""
-        back = np.uint64(pow(int(GOLDEN), -len(self._powers), 2**64))
-        shifted = (self._sums[ends - 1] - self._sums[starts - 1]) * self._powers[len(self._powers) - starts]
-        return scramble(shifted * back + kind)
-
-    def by_text(self, values: np.ndarray) -> Ragged:
-        return Ragged(values, self.bounds)
-
-    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words before and after each token in its text, or 0."""
-        before, after = np.append(np.uint64(0), self.words), np.append(self.words, np.uint64(0))
-        before[self.bounds], after[self.bounds] = 0, 0
-        return before[:-1], after[1:]
-
-    def features(self) -> np.ndarray:
-        """One row of feature hashes for each of ``STRENGTHS``."""
-        endings = self._hashes(np.maximum(self.ends - STEM_LENGTH, self.starts), self.ends, 2)
-        before, after = self.neighbours()
-        return np.stack([self.words, self.stems, endings, before * GOLDEN, after * GOLDEN * GOLDEN + GOLDEN])
-
-    def spans(self, tagged: np.ndarray) -> pa.ListArray:
-        """Each text's runs of tagged tokens, as character offsets from 0, the end excluded."""
-        joined = np.zeros(len(tagged) + 1, bool)
-        joined[1:-1] = tagged[:-1] & tagged[1:]
-        joined[self.bounds] = False
-        starts = self.by_text(self.starts).where(tagged & ~joined[:-1])
-        origins = self._origins[starts.owners()] + 1
-        offsets = {"start": starts.values - origins, "end": self.ends[tagged & ~joined[1:]] - origins}
-        return starts.with_values(struct_of(**{k: v.astype(np.int32) for k, v in offsets.items()})).to_lists()
-
-    def inside(self, spans: pa.ListArray) -> np.ndarray:
-        """Which tokens overlap a span of their text."""
-        owners, covered = pc.list_parent_indices(spans).to_pylist(), np.zeros(self._origins[-1], bool)
-        for owner, span in zip(owners, spans.flatten().to_pylist()):
-            if span and None not in (span["start"], span["end"]):
-                text = covered[self._origins[owner] + 1 : self._origins[owner + 1]]
-                text[max(span["start"], 0) : max(span["end"], 0)] = True
-        n_covered = bounds_of(covered)
-        return n_covered[self.ends] > n_covered[self.starts]
-
-
-def _is_among(hashes: np.ndarray, known: pa.Array) -> np.ndarray:
-    return pc.is_in(hashes.view(np.int64), known).to_numpy(zero_copy_only=False)
-
-
-def _cue_documents(labelled: DataFrame) -> DataFrame:
-    """In how many documents each word and stem occurs, and in how many toxic ones."""
-
-    def count(blocks):
-        for block in blocks:
-            tokens, toxic = Tokens(block["text"]), block["toxic"].to_numpy()
-            for hashes in (tokens.words, tokens.stems):
-                held, _ = tokens.by_text(hashes.view(np.int64)).tallied()
-                cues, n_documents = np.unique(held.values, return_counts=True)
-                in_toxic = np.searchsorted(cues, held.values[toxic[held.owners()] == 1])
-                yield {"cue": cues, "n_documents": n_documents, "n_toxic": np.bincount(in_toxic, minlength=len(cues))}
-
-    counted = scan_texts(labelled, ["toxic"], count, "cue long, n_documents long, n_toxic long")
-    return counted.groupBy("cue").agg(*[F.sum(name).alias(name) for name in ("n_documents", "n_toxic")])
+DISCOUNT_PRIOR = 2
 
+# Says of the tokens of a block of rows which are toxic, and which deserve attention in training.
+Tagger = Callable[[Tokens, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-def _cue_surroundings(toxic: DataFrame, cues: pa.Array) -> DataFrame:
-    """In how many different pairs of neighbours each cue stands.
 
-    Those with the commonest word on either side count as one, as do therefore the edited copies of a text.
-    """
+def _training_windows(rows: DataFrame, beside: Sequence[Column | str], tagger: Tagger, n_windows: int) -> pa.Table:
+    """Distinct windows of lowest hash, up to half with a token that deserves attention, and their row's ``half``."""
+    limit, n_bytes = n_windows // 2, rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    plain_share = limit * WINDOW_BYTES / n_bytes
 
-    def occurrences(blocks):
+    def cut(blocks):
         for block in blocks:
             tokens = Tokens(block["text"])
-            before, after = (words.view(np.int64) for words in tokens.neighbours())
-            for hashes in (tokens.words, tokens.stems):
-                found = _is_among(hashes, cues)
-                yield {"cue": hashes[found].view(np.int64), "before": before[found], "after": after[found]}
-
-    found = scan_texts(toxic, [], occurrences, "cue long, before long, after long", BLOCK_BYTES)
-    sides = found.distinct().select("cue", F.posexplode(F.array("before", "after")).alias("side", "word"))
-    most_before, most_after = (F.max(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1))
-    n_different = F.sum("count") / 2 - (most_before - 1) - (most_after - 1)
-    return sides.groupBy(sides.columns).count().groupBy("cue").agg(n_different.alias("n_surroundings"))
-
-
-def _toxic_cues(labelled: DataFrame, precision: float, max_cues: int) -> pa.Array:
-    n_labelled, n_toxic, n_bytes = labelled.agg(F.count("*"), F.sum("toxic"), F.sum(F.octet_length("text"))).first()
-    if not (n_bytes and 0 < n_toxic < n_labelled):
-        return pa.array([], pa.int64())
-    base_rate = n_toxic / n_labelled
-    # Of the words in a text, about one in a hundred bytes recurs; that many cues could stand out by luck.
-    least_surprise = math.log(1 + n_bytes / 100)
-
-    def telling(cues, n_for):
-        n_against = F.col("n_documents") - F.col("n_toxic")
-        share = n_for / (n_for + n_against)
-        surprise = n_for * F.log(share / base_rate)
-        surprise += F.when(n_against > 0, n_against * F.log((1 - share) / (1 - base_rate))).otherwise(0)
-        return cues.withColumn("surprise", surprise).where(F.col("surprise") >= least_surprise)
-
-    vouched = SURROUNDINGS_PER_DOCUMENT * F.col("n_toxic")
-    precise = _cue_documents(labelled).where(F.col("n_toxic") >= precision * F.col("n_documents"))
-    suspects = materialize(telling(precise, vouched).orderBy(F.desc("surprise"), "cue").limit(max_cues))
-    surroundings = _cue_surroundings(labelled.where("toxic = 1"), suspects.toArrow()["cue"].combine_chunks())
-    confirmed = telling(surroundings.join(F.broadcast(suspects), "cue"), F.least(vouched, "n_surroundings"))
-    return confirmed.select("cue").toArrow()["cue"].combine_chunks()
-
-
-def spans_from_labels(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 30_000,
-    precision: float = 0.85,
-    max_cues: int = 100_000,
-) -> DataFrame:
-    """``text`` and toxic ``spans`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
-
-    Uses at most ``max_documents`` labelled ids, drawn by hash, and the ``max_cues`` most telling words and
-    stems of which at least ``precision`` of the documents are toxic. In clean documents these are not
-    spans but ``lookalikes``. Labels with a null id or another value are ignored, and an id labelled both
-    ways is toxic.
-    """
-    valid = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    drawn = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_documents)), "doc_id"))
-    cues = _toxic_cues(labelled, precision, max_cues)
-
-    def mark(texts):
-        tokens = Tokens(texts)
-        return tokens.spans(_is_among(tokens.words, cues) | _is_among(tokens.stems, cues))
+            (tags, notable), owners = tagger(tokens, block), tokens.by_text(tokens.words).owners()
+            place = (np.arange(len(tags)) - tokens.bounds[owners]) % WINDOW_TOKENS
+            windows = Ragged(tags, np.append(np.flatnonzero(place == 0), len(tags)))
+            lots = windows.with_values(scramble(tokens.words + (2 * place + tags).astype(np.uint64))).reduced() / 2**64
+            is_marked = windows.with_values(tags | notable).reduced() > 0
+            may_win = is_marked | (lots < plain_share)
+            columns = np.column_stack([*tokens.features().view(np.int64), tags])[np.repeat(may_win, windows.lengths)]
+            cells = Ragged(columns.ravel(), columns.shape[1] * bounds_of(windows.lengths[may_win])).to_lists()
+            halves = block["half"].take(owners[place == 0][may_win])
+            yield {"is_marked": is_marked[may_win], "lot": lots[may_win], "half": halves, "cells": cells}
+
+    windows = scan_texts(rows, beside, cut, "is_marked boolean, lot double, half int, cells array<long>", BLOCK_BYTES)
+    distinct = windows.groupBy("is_marked", "lot").agg(F.min(F.struct("half", "cells")).alias("first"))
+    distinct = materialize(distinct.select("is_marked", "lot", "first.*"))
+    marked, plain = (distinct.where(F.col("is_marked") == kind).orderBy("lot").limit(limit) for kind in (True, False))
+    return marked.union(plain).toArrow().sort_by("lot")
 
-    marked, is_toxic = text_column(lambda: mark, SPANS, BLOCK_BYTES), F.col("toxic") == 1
-    spans = {"spans": F.when(is_toxic, marked), "lookalikes": F.when(~is_toxic, marked)}
-    return materialize(labelled.withColumns(spans).drop("toxic"))
 
+class FeatureNumbers:
+    """Finds hashes among ``known`` ones, which ascend. One that is not there gets the number after the last."""
 
-def _training_windows(annotated: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` distinct windows of lowest hash that touch a span or a lookalike, and as many others."""
+    def __init__(self, known: np.ndarray):
+        self._known = np.append(known, np.uint64(2**64 - 1))
+        slots = (known >> (64 - SLOT_BITS)).view(np.int64)
+        self._firsts = bounds_of(np.bincount(slots, minlength=2**SLOT_BITS)).astype(np.int32)
 
-    def cut(blocks):
-        lowest = {True: np.empty(0, np.int64), False: np.empty(0, np.int64)}
-        for block in blocks:
-            tokens = Tokens(block["text"])
-            tags = tokens.inside(block["spans"])
-            place = (np.arange(len(tags)) - tokens.bounds[tokens.by_text(tags).owners()]) % WINDOW_TOKENS
-            windows = Ragged(tags, np.append(np.flatnonzero(place == 0), len(tags)))
-            content = scramble(tokens.words + (2 * place + tags).astype(np.uint64))
-            lots = windows.with_values(content).reduced().view(np.int64)
-            is_marked = windows.with_values(tags | tokens.inside(block["lookalikes"])).reduced() > 0
-            # Only windows among the lowest that this task has seen can be among the lowest of all.
-            may_win = np.zeros(len(lots), bool)
-            for kind in lowest:
-                lowest[kind] = np.union1d(lowest[kind], np.sort(lots[is_marked == kind])[:limit])[:limit]
-                may_win |= (is_marked == kind) & (lots <= lowest[kind].max(initial=np.iinfo(np.int64).min))
-            rows = np.column_stack([*tokens.features().view(np.int64), tags])[np.repeat(may_win, windows.lengths)]
-            cells = Ragged(rows.ravel(), rows.shape[1] * bounds_of(windows.lengths[may_win]))
-            yield {"is_marked": is_marked[may_win], "lot": lots[may_win], "cells": cells.to_lists()}
-
-    schema = "is_marked boolean, lot long, cells array<long>"
-    lookalikes = F.col("lookalikes") if "lookalikes" in annotated.columns else F.lit(None)
-    marks = [F.col("spans").cast(SPANS), lookalikes.cast(SPANS).alias("lookalikes")]
-    windows = materialize(scan_texts(annotated, marks, cut, schema, BLOCK_BYTES).dropDuplicates(["is_marked", "lot"]))
-    marked, plain = (windows.where(F.col("is_marked") == kind).orderBy("lot").limit(limit) for kind in (True, False))
-    return marked.union(plain).toArrow().sort_by("lot")
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        at = self._firsts.take((hashes >> (64 - SLOT_BITS)).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._known.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._known[at[behind]] < hashes[behind]]
+        return np.where(self._known.take(at) == hashes, at, len(self._known) - 1)
 
 
 @dataclass(frozen=True)
@@ -219,69 +88,169 @@ class ToxicityModel:
     """The hashes of the features met in training, ascending, and the field's weights in their order.
 
     All 64 bits are kept: in a table of shorter hashes, harmless words would inherit the weights of insults.
+    Insults come in company, so each suspect token counts for only the share ``discount`` of an independent one.
     """
 
     features: np.ndarray
     weights: crf.Weights
+    discount: float = 1.0
 
     @classmethod
-    def fit(cls, annotated: DataFrame, max_windows: int = 12_000, penalty: float = 0.01) -> ToxicityModel:
+    def fit(cls, annotated: DataFrame, max_windows: int = MAX_WINDOWS, penalty: float = PENALTY) -> ToxicityModel:
         """Learn from ``text`` and its toxic ``spans`` (character offsets ``start`` and ``end``).
 
         The sample is at most ``max_windows`` different runs of eight tokens, drawn by hash from the whole
         texts. Up to half of them touch a span, or one of the harmless ``lookalikes`` that an optional column
         of the same type may mark. Null marks nothing. Without any toxic token, the model finds all clean.
+        The metadata of ``spans`` may give a ``discount``.
         """
-        cells = Ragged.from_lists(_training_windows(annotated, max_windows // 2)["cells"])
+        lookalikes = F.col("lookalikes") if "lookalikes" in annotated.columns else F.lit(None)
+        marks = [F.col("spans").cast(SPANS), lookalikes.cast(SPANS).alias("lookalikes"), F.lit(0).alias("half")]
+
+        def as_marked(tokens, block):
+            return tokens.inside(block["spans"]), tokens.inside(block["lookalikes"])
+
+        windows = _training_windows(annotated, marks, as_marked, max_windows)
+        return cls.from_windows(windows, penalty, annotated.schema["spans"].metadata.get("discount", 1.0))
+
+    @classmethod
+    def from_windows(cls, windows: pa.Table, penalty: float, discount: float = 1.0) -> ToxicityModel:
+        cells = Ragged.from_lists(windows["cells"])
         *features, tags = cells.values.reshape(-1, len(STRENGTHS) + 1).T
         if not tags.any():
             return cls(np.empty(0, np.uint64), crf.Weights(np.empty(0), -crf.MAX_LOG_ODDS, 0.0))
         met, numbers = np.unique(np.stack(features).view(np.uint64), return_inverse=True)
         sequences = Ragged(tags, cells.bounds // (len(STRENGTHS) + 1))
-        return cls(met, crf.fit(numbers.reshape(len(STRENGTHS), -1), STRENGTHS, sequences, penalty))
+        return cls(met, crf.fit(numbers.reshape(len(STRENGTHS), -1), STRENGTHS, sequences, penalty), discount)
 
+    @cached_property
+    def _lookup(self) -> tuple[FeatureNumbers, crf.Weights]:
+        padded = np.append(self.weights.features, 0).astype(np.float32)
+        return FeatureNumbers(self.features), self.weights._replace(features=padded)
 
-class FeatureNumbers:
-    """Finds hashes among ``known`` ones, which ascend. One that is not there gets the number after the last."""
+    def marginals(self, tokens: Tokens) -> Ragged:
+        """The chance that each token of each text is toxic."""
+        numbers, weights = self._lookup
+        evidence = tokens.by_text(weights.evidence(map(numbers, tokens.features()), STRENGTHS))
+        return tokens.by_text(crf.forward_backward(evidence, weights.coupling).marginals())
 
-    def __init__(self, known: np.ndarray):
-        self._known = np.append(known, np.uint64(2**64 - 1))
-        slots = (known >> (64 - SLOT_BITS)).view(np.int64)
-        self._firsts = bounds_of(np.bincount(slots, minlength=2**SLOT_BITS)).astype(np.int32)
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        at = self._firsts.take((hashes >> (64 - SLOT_BITS)).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self._known.take(at) < hashes)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self._known[at[behind]] < hashes[behind]]
-        return np.where(self._known.take(at) == hashes, at, len(self._known) - 1)
+def _all_clean(marginals: Ragged) -> np.ndarray:
+    """The chance that none of a text's suspect tokens is toxic, or if it has none, that its likeliest is not."""
+    suspects = marginals.where(marginals.values >= NOISE_FLOOR)
+    of_suspects = suspects.with_values(1 - suspects.values).reduced(np.multiply)
+    return np.where(suspects.lengths > 0, of_suspects, 1 - marginals.reduced(np.maximum))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``spans``: the offsets of the runs of tokens more likely toxic than not.
+class LabelModel(NamedTuple):
+    """The field's ``discount``, and the shares of toxic texts that labels ``missed`` and of clean they ``accused``."""
 
-    The score is the chance that any of the suspect tokens is toxic, or the highest marginal if that is more.
-    A text that is null or has no tokens scores 0. Every row is scored on its own text alone, whatever its
-    id, and existing columns of these names are replaced.
+    discount: float
+    missed: float
+    accused: float
+
+    @classmethod
+    def fit(cls, all_clean: np.ndarray, labels: np.ndarray) -> LabelModel:
+        """The likeliest on a grid. Where missed labels explain as much as a discount would, they are preferred."""
+        surprise = -np.log(all_clean.clip(1e-30)).round(1)
+        (surprise, labels), counts = np.unique(np.stack([surprise, labels]), axis=1, return_counts=True)
+        errors = np.geomspace(0.001, 0.5, 16)
+        grid = np.stack(np.meshgrid(np.geomspace(1, 0.1, 16), errors, errors)).reshape(3, -1, 1)
+        likelihoods = np.log(sum(cls(*grid).explanations(np.exp(-surprise), labels))) @ counts
+        return cls(*grid[:, (likelihoods + DISCOUNT_PRIOR * np.log(grid[0, :, 0])).argmax(), 0].tolist())
+
+    def explanations(self, all_clean: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chances that a text has its label and is toxic, and that it has it and is clean."""
+        clean = all_clean**self.discount
+        return (1 - clean) * np.abs(labels - self.missed), clean * np.abs(1 - labels - self.accused)
+
+
+def _re_estimated(labelled: DataFrame, tagger: Tagger) -> tuple[Tagger, LabelModel]:
+    """Fit fields to one tagger's tags, and give the tagger that goes by their marginals and the documents' labels.
+
+    Each half of the documents is judged by the field of the other half, which cannot have learnt its tags by heart.
     """
+    windows = _training_windows(labelled, ["toxic", "half"], tagger, MAX_WINDOWS)
+    others = (windows.filter(windows["half"].to_numpy() != half) for half in (0, 1))
+    fields = [ToxicityModel.from_windows(other_half, PENALTY) for other_half in others]
+
+    def marginals_of(tokens, block) -> Ragged:
+        half = np.repeat(block["half"].to_numpy(), np.diff(tokens.bounds))
+        return tokens.by_text(np.choose(half, [field.marginals(tokens).values for field in fields]))
+
+    def judge(blocks):
+        for block in blocks:
+            yield {"all_clean": _all_clean(marginals_of(Tokens(block["text"]), block)), "toxic": block["toxic"]}
+
+    judged = scan_texts(labelled, ["toxic", "half"], judge, "all_clean double, toxic int", BLOCK_BYTES)
+    label_model = LabelModel.fit(*(column.to_numpy() for column in judged.toArrow().columns))
+
+    def under_labels(tokens, block):
+        marginals = marginals_of(tokens, block)
+        all_clean = _all_clean(marginals)
+        toxic, clean = label_model.explanations(all_clean, block["toxic"].to_numpy())
+        # A toxic token makes its text toxic, so its chance changes with the label by the same factor.
+        factor = np.repeat(toxic / (toxic + clean) / (1 - all_clean).clip(1e-12), marginals.lengths)
+        # The field has seen the tokens of missed texts untagged, and rates all toxic tokens lower by that share.
+        tags = marginals.values * factor > (1 - label_model.missed) / 2
+        return tags, (marginals.values >= NOISE_FLOOR) | tagger(tokens, block)[1]
 
-    def prepare():
-        numbers = FeatureNumbers(model.features)
-        weights = model.weights._replace(features=np.append(model.weights.features, 0).astype(np.float32))
+    return under_labels, label_model
 
-        def score(texts):
-            tokens = Tokens(texts)
-            evidence = tokens.by_text(weights.evidence(map(numbers, tokens.features()), STRENGTHS))
-            marginals = tokens.by_text(crf.forward_backward(evidence, weights.coupling).marginals())
-            suspects = marginals.where(marginals.values >= NOISE_FLOOR)
-            all_clean = suspects.with_values(1 - suspects.values).reduced(np.multiply)
-            any_toxic = np.where(suspects.lengths > 0, 1 - all_clean, marginals.reduced(np.maximum))
-            return struct_of(score=any_toxic.round(9), spans=tokens.spans(marginals.values > 0.5))
 
-        return score
+def spans_from_labels(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, min_odds_ratio: float = 5, n_passes: int = 1
+) -> DataFrame:
+    """``text`` and toxic ``spans`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+
+    Uses at most ``max_documents`` labelled ids, drawn by hash. Tags start from the cues of ``min_odds_ratio`` and
+    are re-estimated ``n_passes`` times, so a document that is labelled clean by mistake may get spans. Suspects found
+    harmless are ``lookalikes``. Labels with a null id or another value are ignored, and an id labelled both ways is
+    toxic. Warns if there are toxic labels, but no token is found to blame for them.
+    """
+    valid = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    drawn = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_documents)), "doc_id")
+    labelled = materialize(labelled.selectExpr("bigint(doc_id)", "text", "toxic", "pmod(hash(text), 2) as half"))
+    cues = toxic_cues(labelled, min_odds_ratio)
+
+    def by_cues(tokens, block):
+        is_cue = np.any([is_among(hashes, cues) for hashes in tokens.forms()], axis=0)
+        return is_cue & np.repeat(block["toxic"].to_numpy() == 1, np.diff(tokens.bounds)), is_cue
+
+    tagger, discount = by_cues, 1.0
+    for _ in range(n_passes if len(cues) else 0):
+        tagger, (discount, *_) = _re_estimated(labelled, tagger)
+
+    def mark(blocks):
+        for block in blocks:
+            tokens = Tokens(block["text"])
+            tags, notable = tagger(tokens, block)
+            marks = {"spans": tokens.spans(tags), "lookalikes": tokens.spans(notable & ~tags)}
+            yield {name: block[name] for name in ("doc_id", "text", "toxic")} | marks
+
+    columns = f"doc_id long, text string, toxic int, spans {SPANS}, lookalikes {SPANS}"
+    marked = materialize(scan_texts(labelled, ["doc_id", "toxic", "half"], mark, columns, BLOCK_BYTES))
+    if marked.agg((F.max("toxic") == 1) & (F.max(F.size("spans")) == 0)).first()[0]:
+        warnings.warn("No token sets the toxic documents apart, so every text will pass as clean.", stacklevel=2)
+    return marked.drop("toxic").withMetadata("spans", {"discount": discount})
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score``, from 0 to 1, and ``spans``: the offsets of the runs of tokens more likely toxic than not.
+
+    The score is the chance that any of the suspect tokens is toxic, or without suspects that the likeliest token is,
+    under the model's discount. A text that is null or has no tokens scores 0. Every row is scored on its own text
+    alone, whatever its id, and existing columns of these names are replaced.
+    """
+
+    def score(texts):
+        tokens = Tokens(texts)
+        marginals = model.marginals(tokens)
+        any_toxic = 1 - _all_clean(marginals) ** model.discount
+        return struct_of(score=any_toxic.round(9), spans=tokens.spans(marginals.values > 0.5))
 
-    scored = text_column(prepare, f"score double, spans {SPANS}", BLOCK_BYTES)
+    scored = text_column(lambda: score, f"score double, spans {SPANS}", BLOCK_BYTES)
     return docs.withColumns({"score": scored["score"], "spans": scored["spans"]})
 
 

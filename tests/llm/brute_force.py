@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,8 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     forms = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = []
     for kind, pattern, group, least in forms:
-        found += [(kind, *match.span(group)) for match in re.finditer(pattern, text or "") if len(match[group]) >= least]
+        matches = re.finditer(pattern, text or "")
+        found += [(kind, *match.span(group)) for match in matches if len(match[group]) >= least]
     return sorted(found, key=lambda secret: secret[1])
 
 
@@ -117,3 +119,40 @@ def triplets(rows: list[tuple], is_anchor, n_positives: int = 5, n_negatives: in
             ranked = enumerate(band[:n_negatives], 1)
             found += [(anchor_id, positive_id, rank, row[0], score, row[2]) for rank, row in ranked]
     return sorted(found)
+
+
+def kept_lines(texts: dict[int, str | None]) -> dict[int, list[str]]:
+    """Each document's lines, less the long ones that a document of smaller id has."""
+    first_holder, kept = {}, {}
+    for doc_id in sorted(texts):
+        lines = [(line, line.encode().strip().lower().decode()) for line in (texts[doc_id] or "").split("\n")]
+        kept[doc_id] = [line for line, key in lines if len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id]
+    return kept
+
+
+def gram_counts(text: str, bits: int) -> np.ndarray:
+    """The hashed 1-, 2- and 3-grams around each letter, where 0 stands for a word's edge."""
+    codes, counts = [ord(char.lower()[0]) * char.isalpha() for char in f" {text} "], np.zeros(2**bits)
+    multiplier, modulus = 0x9E3779B1, 2**32
+    for before, here, after in zip(codes, codes[1:], codes[2:]):
+        single = here * multiplier % modulus
+        double = ((single ^ single >> 15) + (after + 1) * multiplier) % modulus
+        double = (double ^ double >> 13) * multiplier % modulus
+        for gram in (single, double, ((double ^ double >> 15) + before + 1) * multiplier % modulus):
+            counts[gram >> 32 - bits] += here > 0
+    return counts
+
+
+def tag_marginals(evidence: list[float], coupling: float) -> np.ndarray:
+    labellings = np.array(list(product([0, 1], repeat=len(evidence))))
+    weights = np.exp(labellings @ evidence + coupling * (labellings[:, 1:] & labellings[:, :-1]).sum(axis=1))
+    return weights @ labellings / weights.sum()
+
+
+def quality_counts(text: str | None) -> list[int]:
+    found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    windows = list(zip(found, found[1:], found[2:]))
+    counts = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    n_symbols = sum(map((text or "").count, "#*$%&|<>"))
+    return [len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)]

@@ -2,17 +2,22 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from factorloom.llm import jobs, jobs_sql, quality
-from factorloom.llm.language_id import LanguageModel, identify_language
+from factorloom.llm import crf, jobs, jobs_sql, quality
+from factorloom.llm.language_id import LanguageModel, dense, identify_language
 from factorloom.llm.pieces import read_vocabulary
-from factorloom.llm.toxicity import SPANS, FeatureNumbers, ToxicityModel, drop_toxic, score_toxicity, spans_from_labels
+from factorloom.llm.token_features import SPANS, STRENGTHS, Tokens
+from factorloom.llm.toxicity import FeatureNumbers, ToxicityModel, drop_toxic, score_toxicity, spans_from_labels
+from tests.conftest import data_folder
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, long_text, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, sql
@@ -58,6 +63,30 @@ def test_languages_of_odd_rows_and_rejection(spark):
     assert found.score[:3].min() > 0.9 and set(found.score[5:]) == {0}
 
 
+def test_the_language_report_equals_counting_and_comparing_one_by_one(spark, tiny_dir):
+    report = with_table(jobs.language_id(spark, tiny_dir), tiny_dir, "documents")
+    model = LanguageModel.fit(jobs.read_table(spark, tiny_dir, "documents").where("crc32(string(doc_id)) % 4 != 2"))
+    counts, is_known = np.array([brute_force.gram_counts(text, 14) for text in report.text]), ~report.held_out
+    vectors = np.sqrt(counts) * (1 + np.log((1 + is_known.sum()) / (1 + (counts[is_known] > 0).sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids, languages = dense(model.centroids, 2**14), np.array(model.languages)
+    assert report.lang_pred.tolist() == languages[(vectors @ centroids.T).argmax(axis=1)].tolist()
+    np.testing.assert_allclose(report.score, (vectors @ centroids.T).max(axis=1), atol=1e-8)
+    for language in set(languages):
+        own, its_centroids = vectors[is_known & (report.lang == language)], centroids[languages == language]
+        for number, centroid in enumerate(its_centroids):
+            total = own[(own @ its_centroids.T).argmax(axis=1) == number].sum(axis=0)
+            np.testing.assert_allclose(centroid, total / np.linalg.norm(total), atol=1e-5)
+
+
+def test_equally_near_languages_go_by_name_and_a_model_has_a_bounded_size(spark):
+    docs = documents(spark, [(n, "the same words", f"x{n:03}") for n in reversed(range(100))])
+    model = LanguageModel.fit(docs, max_bytes=50_000)
+    assert set(frame(identify_language(docs, model)).nearest) == {"x000"}
+    with pytest.raises(ValueError, match="merge languages"):
+        LanguageModel.fit(docs, max_bytes=5000)
+
+
 def test_no_documents_teach_no_language(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert identify_language(documents(spark, [(1, "some words")]), model).first()[-3:] == ("und", 0, "und")
@@ -72,6 +101,32 @@ def test_toxicity_of_held_out_documents(spark, sample_dir):
     assert flagged[0] < 0.03 and flagged[1] > 0.6, flagged
 
 
+def test_toxicity_survives_labels_that_miss_toxic_documents(spark):
+    folder = data_folder("sf0.1")
+    docs, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(string(doc_id)) % 3 = 1")
+    careless = labels.where(~held_out).withColumn("toxic", F.expr("if(pmod(hash(doc_id), 100) < 15, 0, toxic)"))
+    model = ToxicityModel.fit(spans_from_labels(docs, careless))
+    scored = frame(score_toxicity(docs.join(labels.where(held_out), "doc_id"), model).select("toxic", "score"))
+    flagged = (scored.score >= jobs.TOXIC_FROM).groupby(scored.toxic).mean()
+    assert flagged[0] < 0.02 and flagged[1] > 0.8, flagged
+
+
+def test_tags_are_re_estimated_under_each_documents_label(spark):
+    chance = random.Random(19)
+    texts = [(" grobnik " if n < 100 else " ").join(prose(chance, 5) for _ in range(5)) for n in range(500)]
+    labels = spark.createDataFrame([(n, int(20 <= n < 100)) for n in range(500)], LABELS).coalesce(1)
+    annotated = spans_from_labels(documents(spark, list(enumerate(texts))), labels).where("size(spans) > 0").collect()
+    assert {row.doc_id for row in annotated} == set(range(100))
+    assert {row.text[span.start : span.end] for row in annotated for span in row.spans} == {"grobnik"}
+
+
+def test_toxic_labels_that_no_token_explains_cause_a_warning(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], LABELS)
+    with pytest.warns(UserWarning, match="pass as clean"):
+        spans_from_labels(documents(spark, [(1, "ba de"), (2, "ba de")]), labels)
+
+
 @pytest.fixture(scope="module")
 def insult_model(spark):
     """Learnt from document labels, among them many near copies of one toxic text with an innocent rare word."""
@@ -97,6 +152,28 @@ def test_spans_point_at_the_offending_words(spark, insult_model):
     assert [row.text for row in kept] == texts[3:] and kept[0].score == "mine"
 
 
+def test_scores_and_spans_equal_a_sum_over_all_labellings(spark):
+    chance, words = np.random.default_rng(20), ["ba", "grobnik", "dekilomu", "été", "7"]
+    texts = [" ".join(chance.choice(words, size)) for size in [*range(1, 9)] * 5]
+    features = np.unique(Tokens(pa.array(texts[:9])).features())
+    model = ToxicityModel(features, crf.Weights(chance.normal(size=len(features)), -2.0, 1.2), discount=0.6)
+    weight_of, docs = dict(zip(features, model.weights.features)), documents(spark, list(enumerate(texts)))
+    rows = score_toxicity(docs, model).collect()
+    for row in rows:
+        by_token = Tokens(pa.array([row.text])).features().T
+        evidence = [STRENGTHS @ [weight_of.get(feature, 0) for feature in token] - 2 for token in by_token]
+        marginals = brute_force.tag_marginals(evidence, 1.2)
+        suspects = [marginal for marginal in marginals if marginal >= 0.2] or [max(marginals)]
+        assert row.score == pytest.approx(1 - np.prod(np.subtract(1, suspects)) ** 0.6, abs=1e-6)
+        runs = groupby(zip(row.text.split(), marginals), key=lambda token: token[1] > 0.5)
+        expected = [" ".join(word for word, _ in run) for is_toxic, run in runs if is_toxic]
+        assert [row.text[span.start : span.end] for span in row.spans] == expected
+    threshold = sorted(row.score for row in rows)[20]
+    assert {row.doc_id for row in drop_toxic(docs, model, threshold).collect()} == {
+        row.doc_id for row in rows if row.score < threshold
+    }
+
+
 def test_unseen_words_do_not_inherit_the_weights_of_insults(spark, insult_model):
     # Two million made-up words of Cyrillic letters, none of which the model has met.
     letters = np.random.default_rng(0).integers(0x430, 0x450, (40, 50_000, 8), np.uint16)
@@ -165,5 +242,30 @@ def test_each_language_or_script_is_held_to_its_own_bands(spark):
     assert {"fertility", "fallback"} <= set(rejected.rejected_for.iloc[0])
 
 
+def test_the_quality_report_equals_plain_counting_and_judging(spark, tiny_dir):
+    report = with_table(jobs.quality_rules(spark, tiny_dir), tiny_dir, "documents")
+    assert report[list(quality.COUNTS)].values.tolist() == list(map(brute_force.quality_counts, report.text))
+    assert report.base_failed.equals((report.n_words < 50) | (2 * report.n_repeat_words > report.n_words))
+    kept = set()
+    for _, group in report[~report.base_failed].groupby("lang"):
+        spreads_away = defaultdict(float)
+        for name, band in quality.BANDS.items():
+            first, median, third = group[name].round(2).quantile([0.25, 0.5, 0.75])
+            below, above = (max(third - first, least or np.inf) for least in (band.below, band.above))
+            away = np.maximum((median - group[name]) / below, (group[name] - median) / above)
+            spreads_away[band.aspect] = np.maximum(spreads_away[band.aspect], away)
+        away = pd.DataFrame(spreads_away)
+        kept |= set(group.doc_id[((away > 1).sum(axis=1) < 2) & (away <= 6).all(axis=1)])
+    assert set(report.doc_id[report.kept]) == kept < set(report.doc_id[~report.base_failed])
+
+
+def test_a_value_on_a_bands_end_is_within_it(spark):
+    measures = [f"{'1d + id' if name == 'fallback_share' else '1d'} as {name}" for name in quality.BANDS]
+    measured = spark.range(5, 8).selectExpr("id div 9 as group", "false as base_failed", *measures)
+    band = "named_struct('median', 1d, 'below', 1d, 'above', 1d)"
+    bands = spark.range(1).selectExpr("id as group", *[f"{band} as {name}" for name in quality.BANDS])
+    assert frame(quality.judge_quality(measured, bands)).kept.tolist() == [True, True, False]
+
+
 def test_no_documents_have_no_quality(spark):
     assert quality.judge_quality(quality.measure_quality(documents(spark, []))).collect() == []
