@@ -1,9 +1,13 @@
+from hashlib import sha256
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm import jobs, jobs_sql
 from factorloom.llm.line_dedup import LineIndex, drop_repeated_lines
 from factorloom.session import BLOCK_ROWS, BROADCAST_BYTES
+from tests.llm import brute_force
 from tests.llm.made_up import documents, long_text, with_clashing_columns
 from tests.support import assert_same_rows, settings, sql
 
@@ -64,3 +68,12 @@ def test_the_counts_in_the_index_allow_a_higher_threshold(spark):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_report_equals_going_through_the_documents_in_order(spark, sample_dir):
+    texts = pd.read_parquet(f"{sample_dir}/documents.parquet").set_index("doc_id").text.to_dict()
+    expected = []
+    for doc_id, kept in brute_force.kept_lines(texts).items():
+        n_lines = texts[doc_id].count("\n") + 1
+        expected.append((doc_id, n_lines, n_lines - len(kept), sha256("\n".join(kept).encode()).hexdigest()))
+    assert sorted(jobs.line_dedup(spark, sample_dir).collect()) == expected

@@ -4,9 +4,11 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom.llm import jobs
-from factorloom.llm.mixing import Mixture, mix, plan_mix
+from factorloom.llm.documents import row_key
+from factorloom.llm.mixing import OFFSET_STEPS, Mixture, mix, plan_mix
 from tests.llm import brute_force
 from tests.llm.made_up import documents, long_text, with_clashing_columns
 from tests.support import SMALL_BLOCKS, frame, settings
@@ -60,3 +62,15 @@ def test_no_documents_give_an_empty_mix(spark):
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
         Mixture(weights)
+
+
+def test_the_report_draws_a_document_once_for_each_whole_number_that_it_crosses(spark, sample_dir):
+    docs = jobs.read_table(spark, sample_dir, "documents")
+    offset = F.pmod(F.xxhash64(F.isnull("source"), "source", F.lit(0)), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
+    lot = F.xxhash64(row_key("doc_id", "source", "text"), F.lit(0))
+    chances = frame(docs.select("doc_id", offset.alias("offset"), lot.alias("lot")))
+    for _, source in frame(jobs.source_mix(spark, sample_dir)).merge(chances).groupby("source"):
+        position = source.offset.iloc[0]
+        for row in source.sort_values(["size", "lot"]).itertuples():
+            before, position = position, position + row.target / row.source_size
+            assert row.taken == row.size * (int(position) - int(before))
