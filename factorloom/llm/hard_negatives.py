@@ -42,15 +42,18 @@ class Mining:
     scale: float = 256
 
     def __post_init__(self):
-        if min(self.n_positives, self.n_negatives, self.scale) <= 0 or not 0 <= self.low_percent <= self.high_percent <= 100:
-            raise ValueError("Counts and scale must be positive, and the band must lie from 0 to 100 percent")
+        if min(self.n_positives, self.n_negatives, self.scale) <= 0:
+            raise ValueError("The numbers of positives and negatives, and the scale, must be above 0")
+        if not 0 <= self.low_percent <= self.high_percent <= 100:
+            raise ValueError("The band must lie from 0 to 100 percent, its low end first")
 
 
 def _padded(lists: pa.ChunkedArray, width: int, filler) -> np.ndarray:
     """Lists of any lengths as the rows of a matrix, with NaN for a null entry."""
     lists = lists.combine_chunks()
     matrix = np.full((len(lists), width), filler)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    is_given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = lists.flatten().to_numpy(zero_copy_only=False)
     return matrix
 
 
@@ -136,7 +139,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding, is_anchor.alias("is_anchor"))
     rows = rows.dropna(subset=["vec_id", "label", "embedding"])
     tiling = _Tiling.of(rows, mining.scale)
-    named = rows.where("is_anchor").selectExpr("vec_id anchor_id", "xxhash64(label, embedding) content", "label", "embedding")
+    identity = "vec_id as anchor_id", "xxhash64(label, embedding) as content"
+    named = rows.where("is_anchor").selectExpr(*identity, "label", "embedding")
     anchors = materialize(top_per_group(named, ANCHOR, ANCHOR, 1).drop("rank"))
 
     any_score = {"low": F.lit([LOWEST]), "high": F.lit([HIGHEST])}
@@ -144,10 +148,10 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     listed = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("positives")
     positives = materialize(found.groupBy(*ANCHOR).agg(listed))
 
-    def ends(rounded, percent: int) -> Column:
-        return F.transform("positives.score", lambda score: rounded(score.cast("decimal(20)") * percent / 100).cast("long"))
+    def ends(rounding: str, percent: int) -> Column:
+        return F.expr(f"transform(positives, p -> bigint({rounding}(cast(p.score as decimal(20)) * {percent} / 100)))")
 
-    bands = {"low": ends(F.ceil, mining.low_percent), "high": ends(F.floor, mining.high_percent)}
+    bands = {"low": ends("ceil", mining.low_percent), "high": ends("floor", mining.high_percent)}
     asking = anchors.join(positives, list(ANCHOR)).withColumns(bands).drop("positives")
     return tiling.best(asking, False, mining.n_negatives).join(positives, list(ANCHOR)).selectExpr(
         "anchor_id",

@@ -133,4 +133,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = find_secrets(read_table(spark, data_dir, "documents"), bpe.RankVocabulary.load("byte_bpe_50k.tiktoken"))
     digest = F.sha2(listed(F.filter("secrets", lambda one: one.kind != RANDOM)), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, KNOWN_FORMS), digest, listed(F.col("secrets")).alias("spans"), count(RANDOM))
+    spans = listed(F.col("secrets")).alias("spans")
+    return found.select("doc_id", *map(count, KNOWN_FORMS), digest, spans, count(RANDOM))

@@ -79,7 +79,9 @@ def scores_between(queries: Summarised, items: Summarised, live: np.ndarray, low
     return query, item, scores.ravel()[found].astype(np.int64)
 
 
-def best_in_bands(queries: Summarised, items: Summarised, eligible: np.ndarray, low: np.ndarray, high: np.ndarray, k: int):
+def best_in_bands(
+    queries: Summarised, items: Summarised, eligible: np.ndarray, low: np.ndarray, high: np.ndarray, k: int
+) -> tuple:
     """(query, band, item, score) of the ``k`` highest scores in each band, the earlier item winning a tie.
 
     ``low`` and ``high`` hold the ends of the bands, and ``eligible`` marks the items, one row per query.

@@ -14,7 +14,8 @@ from tests.support import settings
 
 def mined(spark, rows, every, label="int"):
     vectors = spark.createDataFrame(rows, f"vec_id long, label {label}, embedding array<double>").coalesce(2).cache()
-    return sorted(map(tuple, mine_hard_negatives(with_clashing_columns(vectors), F.col("vec_id") % every == 0).collect()))
+    triplets = mine_hard_negatives(with_clashing_columns(vectors), F.col("vec_id") % every == 0)
+    return sorted(map(tuple, triplets.collect()))
 
 
 def smooth_vectors(size: float) -> np.ndarray:
@@ -41,7 +42,8 @@ def test_filtering_loses_none_of_the_best(size):
     found = np.column_stack(best_in_bands(items.take(np.arange(20)), items, eligible, low, high, 4)).tolist()
     expected = []
     for query, band in np.ndindex(low.shape):
-        inside = np.flatnonzero(eligible[query] & (low[query, band] <= scores[query]) & (scores[query] <= high[query, band]))
+        in_band = (low[query, band] <= scores[query]) & (scores[query] <= high[query, band])
+        inside = np.flatnonzero(eligible[query] & in_band)
         best = inside[np.argsort(-scores[query, inside], kind="stable")[:4]]
         expected += [[query, band, item, scores[query, item]] for item in best]
     assert found == expected
@@ -59,8 +61,9 @@ def test_triplets_with_a_hot_label_and_a_hot_vector(spark, block_rows):
 
 
 def test_the_ends_of_a_band_and_odd_rows(spark):
-    rows = [(0, "a", [1 / 256])] * 2 + [(1, "a", [100 / 256, 9.0]), (2, "a", [-1.0]), (3, "a", []), (100, "lone", [1.0])]
-    rows += [(10 + n, "b", [score / 256]) for n, score in enumerate([29, 30, 90, 91, 0, -100])] + [(12, "b", [90 / 256])]
+    rows = [(0, "a", [1 / 256])] * 2 + [(1, "a", [100 / 256, 9.0]), (2, "a", [-1.0]), (3, "a", [])]
+    rows += [(10 + n, "b", [score / 256]) for n, score in enumerate([29, 30, 90, 91, 0, -100])]
+    rows += [(12, "b", [90 / 256]), (100, "lone", [1.0])]
     unusable = [None, [0.2, None], [0.2, float("nan")], [0.2, float("inf")]]
     rows += [(None, "b", [0.2]), (200, None, [0.2]), *((300, "b", vector) for vector in unusable)]
     expected = [(0, 1, 1, 12, 100, 90), (0, 1, 2, 12, 100, 90), (0, 1, 3, 11, 100, 30), (0, 3, 1, 14, 0, 0)]

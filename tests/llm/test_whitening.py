@@ -21,7 +21,8 @@ SPECTRA = {
 
 
 def table(spark, rows, kind="double"):
-    return with_clashing_columns(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")).coalesce(2).cache()
+    vectors = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), f"vec_id long, embedding array<{kind}>")
+    return with_clashing_columns(vectors.cache())
 
 
 @pytest.mark.parametrize("spectrum", SPECTRA.values(), ids=SPECTRA)
