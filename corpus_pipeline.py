@@ -1,31 +1,45 @@
 """From raw documents to token ids: drop toxic texts, repeated lines and near copies, mix sources, encode.
 
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, and with them any others, unchanged whatever their
+names. Every stage reads texts of any length whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm import bpe, toxicity
-from factorloom.llm.documents import whole_text
+from factorloom.llm.documents import WORD, whole_text
 from factorloom.llm.jaccard_join import drop_near_duplicates
 from factorloom.llm.jobs import STANDARD_MIXTURE, TOXIC_FROM, read_table
 from factorloom.llm.line_dedup import drop_repeated_lines
 from factorloom.llm.mixing import mix
+from factorloom.session import materialize
 from factorloom.sources.tables import OutputFolder
 
+INPUTS = ("documents", "labels")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic. Empty texts stay."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so repeated rows and null ids fare like any others. Null and empty
+    texts stay, and a score right at the threshold goes. Without labels, all rows stay.
+    """
     annotated = toxicity.spans_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.ToxicityModel.fit(annotated), TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a recurring line only in the document of smallest id. All rows stay, and ``n_chars`` follows the text."""
+    """Keep a recurring line only in the document of smallest id. All rows stay, and ``n_chars`` follows the text.
+
+    Rows that tie on that id all keep the line, and a null id comes last. A null text stays null, and one that
+    loses all its lines becomes empty.
+    """
     deduped = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
     doc = F.col("given").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -33,17 +47,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words stay."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Of repeated rows one stays, a tie on the id goes by a hash of the text, and a null id comes last. Texts that
+    are null or have no words link with nothing, so they all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document zero, one or two times, under its own id, so that sources reach their weights."""
-    return mix(docs, STANDARD_MIXTURE)
+    """Emit each document zero, one or two times, under its own id, so that sources reach their weights.
+
+    Null is a source like any other. Equal sizes are ordered by a seeded hash, and repeated rows are drawn as one.
+    Texts that are null or have no words, such as the copies that lost all their lines, add nothing and go.
+    """
+    return mix(docs, STANDARD_MIXTURE).where(whole_text().rlike(WORD))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's byte-level BPE ids, none for a null text, and whether they decode to its text again."""
+    """Each row's byte-level BPE ids, none for a null text, and whether they decode to its text again.
+
+    Repeated rows and null ids are encoded like any others. Of the other columns, ``lang`` and ``source`` stay.
+    """
     decoded = bpe.round_trip(docs, bpe.RankVocabulary.load())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     is_lossless = (F.col("decoded") == whole_text().cast("binary")).alias("is_lossless")
@@ -59,12 +84,25 @@ STAGES = [
 ]
 
 
+def _check_inputs(out: OutputFolder, sf_dir: str) -> None:
+    """Record the size and checksum of each input table, and refuse to resume on different ones."""
+    measures = "count(*) as n_rows", "sum(decimal(hash(xxhash64(*)))) as checksum"
+    sums = [read_table(out.spark, sf_dir, name).selectExpr(f"'{name}' as input", *measures) for name in INPUTS]
+    found = materialize(reduce(DataFrame.unionByName, sums))
+    if changed := set(found.collect()) - set(out.write("inputs", found).collect()):
+        names = " and ".join(sorted(row.input for row in changed))
+        raise ValueError(f"{out.path} holds a run on other {names}; use a new folder.")
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as a Parquet table that the next one reads.
 
-    A second run into the same ``out_dir`` takes up after the last stage that was stored whole.
+    A second run into the same ``out_dir`` takes up after the last stage that was stored whole. If the
+    input tables have changed since, it is refused.
     """
     out, docs = OutputFolder.at(spark, out_dir, resume=True), read_table(spark, sf_dir, "documents")
+    if out_dir is not None:
+        _check_inputs(out, sf_dir)
     for name, stage in STAGES:
         docs = out.write(name, lambda: stage(spark, docs, sf_dir))
     return docs
