@@ -49,6 +49,7 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(spa
     n_before, n_after = (sum(len(brute_force.words(text)) for text in docs.text) for docs in (distinct, mixed))
     assert set(mixed.doc_id) <= set(distinct.doc_id) and max(Counter(mixed.doc_id).values()) == 2
     assert abs(n_after - 1.5 * n_before) <= 200_000
+    assert all(map(brute_force.words, mixed.text))
     text_of, encoder = dict(zip(mixed.doc_id, mixed.text)), brute_force.rank_encoder()
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id) and encoded.is_lossless.all()
     for row in encoded.itertuples():
@@ -58,3 +59,12 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(spa
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_does_not_resume_on_another_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    write_corpus(tmp_path, [(1, "one text", None, None)] * 2, [])
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+    write_corpus(tmp_path, [(1, "one more", None, None)] * 2, [])
+    with pytest.raises(ValueError, match="other documents;"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
