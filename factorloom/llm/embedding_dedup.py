@@ -1,15 +1,15 @@
 """Find near-duplicate embeddings with a forest of random-projection trees that spill.
 
-Each node of a tree splits its vectors by the sign of their projection on a random direction of its own.
-Vectors near the cut go to both sides. Vectors are compared only within leaves, by their exact cosine,
-and linked ones are united. Since the cuts do not depend on the data, the chance that a pair stays together
-follows from its angle alone; the forest is made as large as the wanted recall requires.
+Each node of a tree splits its vectors at the median of their projections on a random direction, so leaves stay
+small however the vectors crowd around a mean direction. Vectors near the cut go to both sides. Vectors are
+compared only within leaves, by their exact cosine, and linked ones are united. The cuts are fitted to a bounded
+sample, which also tells how likely a pair is to stay together; trees are added until the wanted recall is reached.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -18,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.values import lottery
 from factorloom.llm.documents import row_key
 from factorloom.llm.links import distinct_nodes, verified_links, with_links
 from factorloom.llm.ragged import Ragged, bounds_of, scramble
 
-MIN_DEPTH = 4
+MIN_DEPTH, MAX_DEPTH = 4, 48
 MIN_TREES = 8
-# Nodes draw their directions from this many, so that a forest of any size need not be stored.
-DIRECTIONS = 4096
+# Nodes have their own sample while it holds this many vectors. Those further down share their ancestor's.
+NODE_SAMPLE = 32
+# A node is not cut if a pair in it would then have stayed together with a smaller chance. That bounds the trees.
+LEAST_CHANCE = 0.07
 ROUTED_AT_ONCE = 2048
-LEAVES_PER_BLOCK = 3
+LEAVES_PER_BLOCK = 6
 ROUNDING_MARGIN = 1e-9
+NORMAL_SCORES = np.linspace(0, 8, 801)
+NORMAL_TAILS = np.array([NormalDist().cdf(-score) for score in NORMAL_SCORES])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,71 +63,137 @@ class Cosine:
         return squares.between(1e-200, 1e200) & is_near
 
 
+def _without_crowds(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop the vectors that nearly repeat an earlier one. A crowd would draw medians into its midst and be cut up."""
+    rough, is_repeat = sample.astype(np.float32), []
+    for start in range(0, len(sample), 512):
+        is_near = rough[start : start + 512] @ rough[: start + 512].T >= 2 * threshold - 1
+        is_repeat.append(np.tril(is_near, start - 1).any(axis=1))
+    return sample[~np.concatenate(is_repeat)]
+
+
+def _middles(values: np.ndarray, groups: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The point between the two middle values of each group, infinite if it has not two, and their deviation."""
+    ordered, sizes = values[np.lexsort((values, groups))], np.bincount(groups, minlength=n_groups)
+    upper = bounds_of(sizes)[:-1] + sizes // 2
+    middles = np.where(sizes > 1, (ordered.take(upper - 1, mode="clip") + ordered.take(upper, mode="clip")) / 2, 0)
+    deviations = np.sqrt(np.bincount(groups, (values - middles[groups]) ** 2, n_groups) / sizes.clip(1))
+    return np.where(sizes > 1, middles, np.inf), deviations
+
+
 @dataclass(frozen=True)
-class Forest:
-    """``spill`` is how far from a cut a vector still goes to both sides, in standard deviations of projections."""
+class Tree:
+    """Each of the ``levels`` is a random direction, and by ``_group`` of nodes the cut and the overlap around it."""
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    sampled_depth: int
 
-    n_trees: int
-    depth: int
-    spill: float
-    seed: int
+    def _group(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        return nodes >> max(0, depth - self.sampled_depth)
+
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, leaf_share: float, distance: float, spill: float, chance: np.random.Generator
+    ) -> tuple[Tree, np.ndarray]:
+        """Split until a vector's leaf holds about ``leaf_share`` of all.
+
+        Also gives each sampled vector's chance of sharing a leaf with one that is ``distance`` away.
+        """
+        tree, n = cls([], max(1, len(sample) // NODE_SAMPLE).bit_length() - 1), len(sample)
+        nodes, together, n_groups = np.zeros(n, np.int64), np.ones(n), 2**tree.sampled_depth
+        for depth in range(MAX_DEPTH):
+            sizes = np.unique(nodes, return_counts=True)[1]
+            share = max(0.5**depth, sizes @ (sizes - 1) / n**2) * (2 * NormalDist().cdf(spill)) ** depth
+            direction, group = chance.standard_normal(sample.shape[1]), tree._group(nodes, depth)
+            cut, deviation = _middles(sample @ direction, group, n_groups)
+            away, overlap = np.abs(sample @ direction - cut[group]), spill * deviation[group]
+            parted = (away > overlap) * np.interp((away + overlap) / distance, NORMAL_SCORES, NORMAL_TAILS)
+            cut[np.bincount(group, together * (1 - parted) - LEAST_CHANCE, n_groups) < 0] = np.inf
+            if np.isinf(cut).all() or (depth >= MIN_DEPTH and share <= leaf_share):
+                break
+            tree.levels.append((direction, cut, spill * deviation))
+            nodes = 2 * nodes + (sample @ direction > cut[group])
+            together *= 1 - parted * np.isfinite(cut[group])
+        return tree, together
+
+    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``vectors`` and the leaves that they reach."""
+        rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        for depth, (direction, cut, overlap) in enumerate(self.levels):
+            group = self._group(nodes, depth)
+            beyond = (vectors @ direction)[rows] - cut[group]
+            low, high = beyond <= overlap[group], beyond >= -overlap[group]
+            rows, nodes = np.append(rows[low], rows[high]), np.append(2 * nodes[low], 2 * nodes[high] + 1)
+        return rows, nodes
+
+
+@dataclass(frozen=True)
+class Forest:
+    trees: list[Tree]
 
     @classmethod
-    def sized(cls, n_vectors: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int) -> Forest:
-        """Leaves of about ``leaf_size``, and trees enough for a pair at ``threshold`` to meet with that ``recall``."""
-        normal = NormalDist()
-        depth = max(MIN_DEPTH, math.ceil(math.log(leaf_size / max(n_vectors, 1), normal.cdf(spill))))
-        # A cut parts a pair when one projects above the spill and the other below its negative.
-        deviation, step = math.sqrt(1 - threshold**2), 0.001
-        above = np.arange(spill + step / 2, 6, step)
-        parted = 2 * step * sum(normal.pdf(x) * normal.cdf((-spill - threshold * x) / deviation) for x in above)
-        missed = max(1 - (1 - parted) ** depth, ROUNDING_MARGIN)
-        return cls(max(MIN_TREES, math.ceil(math.log(1 - recall, missed))), depth, spill, seed)
-
-    def directions(self, width: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, width]).standard_normal((DIRECTIONS, width))
-
-    def leaves(self, vectors: np.ndarray, directions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Tree by tree, rows of ``vectors`` and the leaves that they reach. Each width has its own forest."""
-        for tree in range(self.n_trees):
-            rows = np.arange(len(vectors))
-            nodes = scramble(np.full(len(rows), vectors.shape[1] * self.n_trees + tree))
-            for _ in range(self.depth):
-                projections = np.einsum("ij,ij->i", vectors[rows], directions[nodes % DIRECTIONS])
-                low, high = projections <= self.spill, projections >= -self.spill
-                rows = np.concatenate([rows[low], rows[high]])
-                nodes = scramble(np.concatenate([nodes[low], ~nodes[high]]))
-            yield rows, (nodes >> 1).astype(np.int64)
-
-    def leaves_of(self, vector: str) -> Column:
-        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                widths, reached = batch.value_lengths().to_numpy(), []
-                for width in np.unique(widths).tolist():
-                    alike, directions = np.flatnonzero(widths == width), self.directions(width)
-                    for some in np.array_split(alike, math.ceil(len(alike) / ROUTED_AT_ONCE)):
-                        vectors = _unit(batch.take(some).flatten().to_numpy().reshape(-1, width))
-                        reached += [(some[rows], leaves) for rows, leaves in self.leaves(vectors, directions)]
-                rows, leaves = map(np.concatenate, zip(*reached))
-                yield Ragged(leaves[np.argsort(rows)], bounds_of(np.bincount(rows))).to_lists()
-
-        return F.arrow_udf(route, "array<long>")(vector)
+    def fit(
+        cls, sample: np.ndarray, n_all: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int
+    ) -> Forest:
+        """Leaves of about ``leaf_size``, and trees enough for a pair at ``threshold`` to meet with that ``recall``.
+
+        ``sample`` holds unit vectors that stand for ``n_all``.
+        """
+        spread, chance = _without_crowds(sample, threshold), np.random.default_rng(seed)
+        leaf_share = leaf_size * len(sample) / (n_all * len(spread))
+        trees, missed = [], np.ones(len(spread))
+        while missed.mean() > 1 - recall or (len(trees) < MIN_TREES and missed.any()):
+            tree, together = Tree.fit(spread, leaf_share, math.sqrt(2 - 2 * threshold), spill, chance)
+            trees, missed = [*trees, tree], missed * (1 - together)
+        return cls(trees)
+
+    def leaves(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tree by tree, rows of ``vectors`` and their leaves, numbered apart from those of other trees and widths."""
+        for number, tree in enumerate(self.trees):
+            rows, nodes = tree.leaves(vectors)
+            yield rows, (scramble(scramble(nodes) + (number << 32 | vectors.shape[1])) >> 1).astype(np.int64)
+
+
+def _by_width(lists: pa.ListArray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lots of equally long vectors: their positions, and the vectors at unit length."""
+    widths = lists.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for some in np.array_split(alike, math.ceil(len(alike) / at_once)):
+            yield some, _unit(lists.take(some).flatten().to_numpy().reshape(-1, width))
+
+
+def _leaves_of(vector: str, forests: Mapping[int, Forest]) -> Column:
+    """Each width has its own forest. Vectors of one too rare to be sampled all share one leaf."""
+
+    def route(batch: pa.Array) -> pa.Array:
+        reached = []
+        for some, vectors in _by_width(batch, ROUTED_AT_ONCE):
+            forest = forests.get(vectors.shape[1], Forest([Tree([], 0)]))
+            reached += [(some[rows], leaves) for rows, leaves in forest.leaves(vectors)]
+        rows, leaves = np.hstack(reached)
+        return Ragged(leaves[np.argsort(rows)], bounds_of(np.bincount(rows))).to_lists()
+
+    return F.arrow_udf(route, "array<long>")(vector)
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     recall: float = 0.99,
-    leaf_size: int = 512,
+    leaf_size: int = 256,
     spill: float = 0.05,
     seed: int = 0,
+    sample_size: int = 8192,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is ``threshold`` or more.
 
     Gives, for each row, ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable, its own included) and ``kept`` (its id is that one); other columns are left out.
-    No pair below the threshold is linked. One right at it is found with chance ``recall`` or more, a closer
-    one more surely, and equal vectors always.
+    No pair below the threshold is linked. One right at it is found with a chance of about ``recall``, a closer
+    one more surely, and equal vectors always. The cuts are fitted to about ``sample_size`` distinct vectors, drawn by
+    hash, and all vectors pass through them. ``spill`` is how far from a cut a vector still goes to both sides, in
+    standard deviations of its node's projections.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. Rows that repeat an id are linked like any others. A null id
@@ -141,8 +212,13 @@ def near_duplicate_vectors(
         item.alias("item"),
     )
     nodes = distinct_nodes(rows, ["item"])
-    forest = Forest.sized(nodes.count(), threshold, recall, leaf_size, spill, seed)
-    members = nodes.select("node", "copies", "item", forest.leaves_of("item").alias("cells"), F.lit(1).alias("load"))
+    sampled = min(1, sample_size / max(1, nodes.count()))
+    sample = nodes.where(lottery(seed, "digest") < sampled).select("digest.*", "item").toArrow().sort_by("high")
+    forests = {
+        units.shape[1]: Forest.fit(units, math.ceil(len(units) / sampled), threshold, recall, leaf_size, spill, seed)
+        for _, units in _by_width(sample["item"].combine_chunks(), sample.num_rows)
+    }
+    members = nodes.drop("digest").withColumns({"cells": _leaves_of("item", forests), "load": F.lit(1)})
     links = verified_links(members, Cosine(threshold), LEAVES_PER_BLOCK * leaf_size)
     kept = (F.col("row.id") == F.col("component.id")).alias("kept")
     return with_links(rows.drop("item"), nodes, links).select("vec_id", "n_links", "component_id", kept)
