@@ -6,12 +6,13 @@ and one edge; pairs are never emitted. A pair that shares several cells counts i
 
 A cell too large for a task is *crowded*. Its members close to its centre are all linked to each other by
 the triangle inequality, so they form a *clique* that is counted without being compared, however large
-it is. The rest of the cell is compared exactly, in tiles of bounded size.
+it is. A search may also mark members as *aloof*, if those that are linked meet in some earlier cell too. The
+rest of the cell is compared exactly, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -27,6 +28,8 @@ from factorloom.session import materialize
 
 CENTRE_MEMBERS = 63
 COLUMNS_AT_ONCE = 2048
+# In the cells from this number on, aloof members need not meet each other.
+LAST_CELLS = 2**62
 
 
 class Similarity(Protocol):
@@ -90,24 +93,34 @@ def _cliques(members: DataFrame, crowded: DataFrame, similarity: Similarity) ->
 def _tiled(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
     """Deal the members of crowded cells into blocks, and copy each to its tiles, which are pairs of blocks.
 
-    A cell's largest clique is its core. That has blocks of its own, which never meet each other.
+    A cell's largest clique is its core. That has blocks of its own, which never meet each other, and so have the
+    aloof members. The other blocks are the outer ones, and are numbered between these two kinds.
     """
-    parts = join_lookup(placed, broadcast_if_small(crowded), ["cell"]).groupBy("cell", "cell_load", "clique")
+    marked = F.col("aloof") if "aloof" in placed.columns else F.lit(False)
+    placed = placed.withColumn("aloof", marked.eqNullSafe(True) & (F.col("cell") >= LAST_CELLS) & F.isnull("clique"))
+    parts = join_lookup(placed, broadcast_if_small(crowded), ["cell"]).groupBy("cell", "cell_load", "clique", "aloof")
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("core")
-    cores = parts.agg(F.sum("load").alias("load")).groupBy("cell", "cell_load").agg(largest)
+    aloof_load = F.sum(F.col("load") * F.col("aloof").cast("int")).alias("aloof_load")
+    cores = parts.agg(F.sum("load").alias("load")).groupBy("cell", "cell_load").agg(largest, aloof_load)
     core_load = F.coalesce("core.load", F.lit(0))
     layout = cores.select(
         "cell",
         F.col("core.clique").alias("core"),
-        F.ceil((F.col("cell_load") - core_load) / capacity).alias("n_outer"),
         F.ceil(core_load / capacity).alias("n_core"),
+        F.ceil((F.col("cell_load") - core_load - F.col("aloof_load")) / capacity).alias("n_outer"),
+        F.ceil(F.col("aloof_load") / capacity).alias("n_aloof"),
     )
     placed = join_lookup(placed, broadcast_if_small(materialize(layout)), ["cell"], "left")
-    n_outer, n_core = F.coalesce("n_outer", F.lit(1)), F.coalesce("n_core", F.lit(0))
-    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("node")
-    block = F.when(in_core, n_outer + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_outer))
-    n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
-    partners = F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))
+    placed = placed.fillna({"n_core": 0, "n_outer": 1, "n_aloof": 0})
+    n_core, n_outer, n_aloof = map(F.col, ("n_core", "n_outer", "n_aloof"))
+    in_core, is_aloof = F.col("clique") == F.col("core"), F.col("aloof") & (n_aloof > 0)
+
+    def by_kind(core, outer, aloof) -> Column:
+        return F.when(in_core, core).when(is_aloof, aloof).otherwise(outer)
+
+    block = by_kind(0, n_core, n_core + n_outer) + F.pmod(F.xxhash64("node"), by_kind(n_core, n_outer, n_aloof))
+    first, last = by_kind(n_core, 0, 0), n_core + n_outer + by_kind(n_aloof, n_aloof, 0) - 1
+    partners = F.when(first <= last, F.sequence(first, last))
     return placed.withColumn("block", block).withColumn("partner", F.explode(partners))
 
 
@@ -158,16 +171,30 @@ def _compare(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return found.select("node", "reached", "n_links")
 
 
-def verified_links(members: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
+def _crowded(members: DataFrame, capacity: int) -> DataFrame | None:
+    loads = _by_cell(members).groupBy("cell").agg(F.sum("load").alias("cell_load"))
+    crowded = materialize(loads.where(F.col("cell_load") > capacity))
+    return crowded if crowded.count() else None
+
+
+def verified_links(
+    members: DataFrame,
+    similarity: Similarity,
+    capacity: int,
+    thin_out: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Rows of ``node``, ``reached`` and ``n_links``, whose edges and sums say how nodes are linked.
 
     ``members`` has ``node``, ``copies``, ``item``, ``cells`` (distinct numbers from 0 up) and ``load``.
-    A task is given two blocks at most, each with about ``capacity`` of load.
+    A task is given two blocks at most, each with about ``capacity`` of load. If cells are crowded, ``thin_out``
+    gets the members and these cells, and may change the members' ``cells`` and mark some as ``aloof``.
     """
     members = materialize(members)
-    loads = _by_cell(members).groupBy("cell").agg(F.sum("load").alias("cell_load"))
-    crowded = materialize(loads.where(F.col("cell_load") > capacity))
-    if crowded.count() == 0:
+    crowded = _crowded(members, capacity)
+    if crowded is not None and thin_out:
+        members = thin_out(members, crowded)
+        crowded = _crowded(members, capacity)
+    if crowded is None:
         whole = {"clique": F.lit(None).cast("long"), "block": F.lit(0), "partner": F.lit(0)}
         return materialize(_compare(_by_cell(members).withColumns(whole), similarity))
 
