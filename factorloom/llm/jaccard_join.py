@@ -1,19 +1,21 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams, by PartEnum signatures.
 
-Documents with equal sets count as one. The holders of a signature all go to the cell of one of them, its
-anchor, so a group of near copies meets in a few cells however many signatures it shares. Only documents
-with a cell have their shingles shuffled, to be compared there exactly. Shingles are 64-bit hashes.
+Documents with equal sets count as one. Signatures that one set alone holds are sifted out in packed form. The
+holders of any other all go to the cell of one of them, its anchor, so a group of near copies meets in a few cells
+however many signatures it shares. Only documents with a cell have their shingles shuffled, to be compared there
+exactly, unless a template is all that they share. Shingles are 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.documents import row_key, scan_texts, struct_of, text_column
@@ -21,23 +23,27 @@ from factorloom.llm.facts import with_facts
 from factorloom.llm.links import distinct_nodes, shared_counts, verified_links, with_links
 from factorloom.llm.partenum import PartEnum
 from factorloom.llm.ragged import Ragged, scramble
+from factorloom.llm.seen_twice import Signer, seen_twice
+from factorloom.llm.templates import set_apart
 from factorloom.llm.words import hash_words, window_hashes
-from factorloom.operators.skew import top_per_group
-from factorloom.session import materialize
+from factorloom.operators.skew import join_lookup, top_per_group
+from factorloom.session import concurrently, materialize
+
+TAG_SHIFT = 16
 
 
 @dataclass(frozen=True)
 class Workload:
     """How the work is spread. None of this changes the result.
 
-    Signatures held ``common_from`` times in a ``sampled`` share of the documents, the ``max_common``
-    commonest of them, get their anchor from that sample and are not shuffled. A block of documents that
-    are compared holds about ``block_shingles``, each document counting as ``least_shingles`` or more.
+    A task sifts about ``shard_signatures``, and a ``sampled`` share of the documents shows which shards are hot.
+    A shingle is rare in a crowd if ``rare_holders`` at most have it. A block of documents that are compared
+    holds about ``block_shingles``, each document counting as ``least_shingles`` or more.
     """
 
     sampled: float = 1 / 32
-    common_from: int = 3
-    max_common: int = 200_000
+    shard_signatures: int = 2**21
+    rare_holders: int = 256
     block_shingles: int = 2**19
     least_shingles: int = 2**9
 
@@ -71,61 +77,58 @@ def shingle_sets(texts: pa.StringArray, width: int) -> Ragged:
 
 
 def _set_keys(sets: Ragged) -> np.ndarray:
-    """A hash of each set that is not negative, so that it can name a cell."""
+    """A hash of each set that is not negative. Its leading bits are the set's *tag*, which can name a cell."""
     return (sets.reduced() >> 1).astype(np.int64)
 
 
-def _summaries(docs: DataFrame, width: int) -> DataFrame:
+def _summaries(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+    """Each row's ``digest``, its numbers of shingles and signatures, and the ``spares`` of its two bands."""
+
     def summarise(texts):
         sets = shingle_sets(texts, width)
-        check = sets.with_values(scramble(sets.values)).reduced().view(np.int64)
-        return struct_of(n_shingles=sets.lengths, key=_set_keys(sets), check=check)
-
-    summary = text_column(lambda: summarise, "n_shingles long, key long, check long").alias("set")
+        _, spares, signatures = zip(*scheme.signatures(sets))
+        return struct_of(
+            n_shingles=sets.lengths,
+            key=_set_keys(sets),
+            check=sets.with_values(scramble(sets.values)).reduced().view(np.int64),
+            n_signatures=sum(banded.lengths for banded in signatures),
+            spares=spares[0] | spares[1] << 32,
+        )
+
+    fields = "n_shingles long, key long, check long, n_signatures long, spares long"
     digest = F.when(F.col("set.n_shingles") > 0, F.struct("set.key", "set.check")).alias("digest")
-    return docs.select("doc_id", row_key().alias("row"), summary).select("doc_id", "row", "set.n_shingles", digest)
+    summaries = docs.select("doc_id", row_key().alias("row"), text_column(lambda: summarise, fields).alias("set"))
+    return summaries.select("doc_id", "row", digest, "set.n_shingles", "set.n_signatures", "set.spares")
 
 
-def _signatures(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+def _signer(width: int, scheme: PartEnum) -> Signer:
+    """A holder is a set's tag and one more bit for which of its two bands it is. A task signs equal sets once."""
+
     def sign(blocks):
+        signed = set()
         for block in blocks:
             sets = shingle_sets(block["text"], width)
-            for band, spare, signatures in scheme.signatures(sets):
-                yield {"key": _set_keys(sets), "band": band, "spare": spare, "signatures": signatures.to_lists()}
-
-    signed = scan_texts(docs, [], sign, "key long, band int, spare int, signatures array<long>")
-    return signed.select("key", "band", "spare", F.explode("signatures").alias("signature"))
+            keys = _set_keys(sets)
+            is_new = [key not in signed and not signed.add(key) for key in keys.tolist()]
+            for upper, (*_, signatures) in enumerate(scheme.signatures(sets.where(np.repeat(is_new, sets.lengths)))):
+                yield np.repeat(keys >> TAG_SHIFT << 1 | upper, signatures.lengths), signatures.values
 
+    return sign
 
-def _shared_signatures(docs: DataFrame, width: int, scheme: PartEnum, workload: Workload) -> DataFrame:
-    """The signatures that several sets hold, with the ``anchor`` and ``n_holders`` that all these agree on."""
-    sampled = _signatures(docs.select("text").sample(workload.sampled, seed=0), width, scheme)
-    tally = sampled.groupBy("signature").agg(F.min("key").alias("anchor"), F.count("*").alias("n_sampled"))
-    common = tally.where(F.col("n_sampled") >= workload.common_from).orderBy(F.desc("n_sampled"), "signature")
-    common = F.broadcast(materialize(common.limit(workload.max_common)))
 
-    # A common signature has its anchor already, so its rows are spread by their holders instead.
-    held = _signatures(docs, width, scheme).join(common, "signature", "left")
-    is_common = F.col("n_sampled").isNotNull()
-    holders = Window.partitionBy("signature", "salt")
-    tallies = {"first": F.min("key"), "last": F.max("key"), "n_holders": F.count("*")}
-    held = held.withColumn("salt", F.when(is_common, F.col("key")))
-    held = held.withColumns({name: tally.over(holders) for name, tally in tallies.items()})
-    shared = held.where(is_common | (F.col("first") != F.col("last")))
-    shared = shared.withColumn("n_holders", F.coalesce(F.col("n_sampled") / workload.sampled, "n_holders"))
-    return shared.withColumn("anchor", F.coalesce("anchor", "first"))
-
-
-def _cells(shared: DataFrame) -> DataFrame:
-    """The anchors of each set's signatures, leaving out the commonest that it can spare.
+def _cells(held: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The anchors of each node's shared signatures, leaving out the commonest that it can spare.
 
     All sets rank signatures alike, so the rarest one that a similar pair shares is kept by both.
     """
-    ranked = F.struct("n_holders", "signature", "anchor")
-    banded = shared.groupBy("key", "band", "spare").agg(F.collect_set(ranked).alias("ranked"))
-    needed = F.slice(F.sort_array("ranked", asc=False), F.col("spare") + 1, F.size("ranked"))
-    anchors = banded.select("key", F.explode(F.array_distinct(needed["anchor"])).alias("anchor"))
-    return anchors.groupBy("key").agg(F.collect_set("anchor").alias("cells"))
+    held = held.selectExpr("signature", "holder >> 1 as tag", "int(holder & 1) as upper")
+    tally = held.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("tag").alias("anchor"))
+    ranked = F.sort_array(F.collect_list(F.struct("n_holders", "signature", "anchor")), asc=False)
+    shared = join_lookup(held, tally.where("n_holders > 1"), ["signature"]).repartition("tag")
+    banded = shared.groupBy("tag", "upper").agg(ranked["anchor"].alias("anchors")).join(nodes, "tag")
+    needed = F.array_distinct(F.expr("slice(anchors, int(spares >> 32 * upper & 2147483647) + 1, size(anchors))"))
+    cells = F.array_distinct(F.flatten(F.collect_list(needed))).alias("cells")
+    return banded.groupBy("tag", F.col("node").alias("row"), "copies").agg(cells).where("size(cells) > 0")
 
 
 def _linked(docs: DataFrame, width: int, threshold: float, workload: Workload) -> DataFrame:
@@ -133,20 +136,26 @@ def _linked(docs: DataFrame, width: int, threshold: float, workload: Workload) -
         raise ValueError("A shingle needs at least one word")
     scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
     docs = docs.select("doc_id", "text")
-    rows = materialize(_summaries(docs, width))
-    nodes = distinct_nodes(rows)
-    cells = _cells(_shared_signatures(docs, width, scheme, workload))
-    wanted = nodes.select("digest.key", F.col("node").alias("row"), "copies").join(cells, "key").drop("key")
+    rows = materialize(_summaries(docs, width, scheme))
+
+    def sift() -> DataFrame:
+        n_signatures, sign = rows.agg(F.sum("n_signatures")).first()[0] or 0, _signer(width, scheme)
+        return materialize(seen_twice(docs, sign, n_signatures, workload.shard_signatures, workload.sampled))
+
+    held, nodes = concurrently(docs.sparkSession, [sift, partial(distinct_nodes, rows, ["spares"])])
+    wanted = _cells(held, nodes.selectExpr(f"digest.key >> {TAG_SHIFT} as tag", "node", "copies", "spares"))
 
     def shingle(texts):
         sets = shingle_sets(texts, width)
         return sets.with_values(sets.values.view(np.int64)).to_lists()
 
-    texts = with_facts(docs, row_key(), materialize(wanted), "inner").select("row", "copies", "cells", "doc.text")
+    texts = with_facts(docs, row_key(), materialize(wanted), "inner").select(*wanted.columns, "doc.text")
     members = top_per_group(texts, ["row"], ["row"], 1).withColumn("item", text_column(lambda: shingle, "array<long>"))
     load = F.least(F.greatest(F.size("item"), F.lit(workload.least_shingles)), F.lit(workload.block_shingles))
-    members = members.select(F.col("row").alias("node"), "copies", "item", "cells", load.alias("load"))
-    return with_links(rows, nodes, verified_links(members, Jaccard(scheme.threshold), workload.block_shingles))
+    members = members.select(F.col("row").alias("node"), "tag", "copies", "item", "cells", load.alias("load"))
+    thin_out = partial(set_apart, threshold=scheme.threshold, most_holders=workload.rare_holders)
+    links = verified_links(members, Jaccard(scheme.threshold), workload.block_shingles, thin_out)
+    return with_links(rows, nodes, links)
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, workload: Workload = Workload()) -> DataFrame:

@@ -6,17 +6,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.llm import jobs
+from factorloom.llm import jobs, links
 from factorloom.llm.embedding_dedup import Cosine, Forest, near_duplicate_vectors
 from factorloom.llm.jaccard_join import Workload, drop_near_duplicates, jaccard_join
 from factorloom.llm.links import verified_links
+from factorloom.llm.seen_twice import seen_twice
 from factorloom.session import BROADCAST_BYTES
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, long_text, prose, with_clashing_columns
 from tests.support import settings
 
-# So small that a few dozen documents crowd a cell and make a signature common.
-CRAMPED = Workload(sampled=0.5, common_from=5, max_common=300, block_shingles=3000, least_shingles=100)
+# So small that a few dozen documents crowd a cell and make a shingle common.
+CRAMPED = Workload(sampled=0.5, shard_signatures=5000, rare_holders=5, block_shingles=3000, least_shingles=100)
 
 
 def links_by_id(result) -> dict:
@@ -52,6 +53,42 @@ def test_the_join_is_exact_on_crowds_chains_and_shared_passages(spark, width, th
     assert_exact_join(jaccard_join(docs, width, float(threshold), CRAMPED), ids, texts, width, threshold)
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each search that runs, the number of rows in each of its tiles."""
+    sizes, per_group = [], links.per_group
+
+    def counting(rows, by, *task):
+        if "first" in by:
+            sizes.append(rows.groupBy(by).count().toArrow()["count"].to_numpy())
+        return per_group(rows, by, *task)
+
+    monkeypatch.setattr(links, "per_group", counting)
+    return sizes
+
+
+def test_pages_that_share_only_a_template_are_not_compared(spark, tile_sizes):
+    chance = random.Random(16)
+    template = prose(chance, 300)
+    own = [prose(chance, chance.choice([24, 60])) for _ in range(300)]
+    texts = [f"{template} {words}" for words in own + [edited(chance, words, 2) for words in own[:10]]]
+    found = jaccard_join(documents(spark, list(enumerate(texts))), 3, 0.9, CRAMPED)
+    assert_exact_join(found, list(range(len(texts))), texts, 3, "0.9")
+    assert 20 <= tile_sizes[0].sum() < len(texts)
+
+
+def test_sifting_keeps_every_shared_signature_and_salts_a_hot_one(spark):
+    def sign(blocks):
+        for block in blocks:
+            numbers = block["text"].cast("int64").to_numpy()
+            for hashes in (numbers + 10**6, np.where(numbers < 100, numbers // 2, -numbers), 0 * numbers - 1):
+                yield numbers << 8, hashes * 0x1E3779B97F4A7C15
+
+    docs = spark.range(0, 4000, 1, 3).selectExpr("string(id % 2000) as text")
+    held = seen_twice(docs, sign, 12_000, 1000, 0.5).groupBy("signature").count().toArrow()["count"].to_numpy()
+    assert sorted(held[held > 1]) == [2] * 50 + [2000] and 0 < (held == 1).sum() < 500
+
+
 @pytest.mark.parametrize("limit", [2**20, 64], ids=["verdicts broadcast", "verdicts too large"])
 def test_one_row_of_each_group_stays(spark, limit):
     text, other, nameless = (prose(random.Random(seed), 100) for seed in range(1, 4))
@@ -96,14 +133,39 @@ def test_the_forest_finds_the_links_of_pairs_and_crowds(spark):
 
 @pytest.mark.parametrize("n_vectors", [100, 10**6, 10**10])
 def test_a_forest_of_any_size_reaches_its_recall_at_the_threshold(n_vectors):
-    forest, chance = Forest.sized(n_vectors, 0.95, 0.99, 512, 0.05, seed=0), np.random.default_rng(10)
+    chance = np.random.default_rng(10)
+    forest = Forest.fit(random_units(chance, min(n_vectors, 8192)), n_vectors, 0.95, 0.99, 512, 0.05, seed=0)
     vectors = random_units(chance, 1000)
     one, other = (
-        {pair for rows, leaves in forest.leaves(side, forest.directions(64)) for pair in zip(rows, leaves)}
+        {pair for rows, leaves in forest.leaves(side) for pair in zip(rows, leaves)}
         for side in (vectors, turned(chance, vectors, np.full(1000, 0.95)))
     )
     assert len({row for row, _ in one & other}) >= 980
-    assert len(one) > forest.n_trees * len(vectors), "some vectors spill into several leaves"
+    assert len(one) > len(forest.trees) * len(vectors), "some vectors spill into several leaves"
+
+
+def off_centre(chance, n_vectors):
+    """Unit vectors whose mean cosine is 0.75."""
+    return turned(chance, np.full((n_vectors, 64), 1 / 8), np.full(n_vectors, 0.75**0.5))
+
+
+def test_few_pairs_of_off_centre_vectors_are_compared_and_fewer_as_they_grow():
+    chance, shares = np.random.default_rng(17), []
+    for vectors in (off_centre(chance, 20_000), off_centre(chance, 80_000)):
+        forest = Forest.fit(vectors[:8192], len(vectors), 0.95, 0.99, 256, 0.05, seed=0)
+        sizes = np.concatenate([np.unique(leaves, return_counts=True)[1] for _, leaves in forest.leaves(vectors)])
+        shares.append(sizes @ (sizes - 1) / len(vectors) ** 2)
+    assert shares[1] < min(0.1, shares[0] / 2)
+
+
+def test_the_embedding_report_finds_pairs_planted_among_off_centre_vectors(spark, tmp_path):
+    chance = np.random.default_rng(18)
+    singles = off_centre(chance, 3000)
+    vectors = np.vstack([singles, turned(chance, singles[:600], chance.uniform(0.945, 0.96, 600))]).astype(np.float32)
+    pd.DataFrame({"vec_id": range(3600), "embedding": list(vectors)}).to_parquet(tmp_path / "embeddings.parquet")
+    found = jobs.embedding_dedup(spark, str(tmp_path)).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    expected = brute_force.cosine_links(vectors, 0.95).sum(axis=1)
+    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 700
 
 
 def test_a_tight_crowd_is_counted_without_being_compared(spark):
@@ -113,8 +175,8 @@ def test_a_tight_crowd_is_counted_without_being_compared(spark):
 
     member = ["struct(id, id AS content) AS node", "2L AS copies", "array(1D, id / 9e3) AS item"]
     members = spark.range(500).selectExpr(*member, "array(0L, 1L) AS cells", "1 AS load")
-    links = verified_links(members, Uncompared(0.95), capacity=50).collect()
-    assert len(links) == 500 and {(row.reached.id, row.n_links) for row in links} == {(0, 998)}
+    found = verified_links(members, Uncompared(0.95), capacity=50).collect()
+    assert len(found) == 500 and {(row.reached.id, row.n_links) for row in found} == {(0, 998)}
 
 
 def test_odd_vectors(spark):
