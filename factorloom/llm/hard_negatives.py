@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.ragged import Ragged
-from factorloom.llm.segment_bounds import HIGHEST, LOWEST, SEGMENT_LENGTHS, Summarised, best_in_bands
+from factorloom.llm.segment_bounds import HIGHEST, LOWEST, STRETCH, Summarised, best_in_bands
 from factorloom.operators.blocks import GroupPairs
 from factorloom.operators.skew import top_per_group
 from factorloom.session import block_rows, materialize
@@ -70,7 +70,7 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, same_label: bool, k: int, sc
     # Anchors of one label go together, so that a search for positives passes over most rows.
     anchors, rows = anchors.sort_by("label"), rows.sort_by("vec_id")
     longest = max(Ragged.from_lists(side["embedding"]).lengths.max() for side in (anchors, rows))
-    width = SEGMENT_LENGTHS[0] * max(1, math.ceil(longest / SEGMENT_LENGTHS[0]))
+    width = STRETCH * max(1, math.ceil(longest / STRETCH))
     (queries, asks), (items, offers) = (_quantised(side, width, scale) for side in (anchors, rows))
     labels = pa.concat_arrays([*anchors["label"].chunks, *rows["label"].chunks]).dictionary_encode().indices.to_numpy()
     own_labels, labels = np.split(labels, [anchors.num_rows])

@@ -12,16 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-SEGMENT_LENGTHS = (16, 4, 2)
+# The lengths of the segments in each stretch of components, level by level. Where neighbouring components are
+# unrelated, even pairs leave wide bounds, so the last levels go on to halve some of the pairs.
+STRETCH = 16
+LEVELS = [[16], [4] * 4, [2] * 8, [1] * 8 + [2] * 4, [1] * 14 + [2]]
 # Vectors are met in lots that grow from the first size to the second, so that thresholds rise early.
 FIRST_LOT, LARGEST_LOT = 128, 2048
-# Below this share of live pairs, working pair by pair is cheaper than a matrix product.
+# Below this share of live pairs, bounding pair by pair is cheaper than a matrix product.
 SPARSE = 1 / 64
+PAIRS_AT_ONCE = 2**12
 LOWEST, HIGHEST = -(2**62), 2**62
 
 
 class Summarised(NamedTuple):
-    """Vectors of whole numbers, and for each segment length their means and deviations times its root."""
+    """Vectors of whole numbers, and by level their segments' means and deviations times the root of their length."""
 
     vectors: np.ndarray
     means: list[np.ndarray]
@@ -29,26 +33,32 @@ class Summarised(NamedTuple):
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> Summarised:
-        """The vectors' width must be a multiple of the longest segment."""
-        means, deviations, (n_vectors, width) = [], [], vectors.shape
+        """The vectors' width must be a multiple of ``STRETCH``."""
+        means, deviations, width = [], [], vectors.shape[1]
         # One more deviation makes up for all rounding in single precision.
         rounding = np.linalg.norm(vectors, axis=1) * np.sqrt(2 * width * np.finfo(np.float32).eps)
-        for length in SEGMENT_LENGTHS:
-            segments = vectors.reshape(n_vectors, width // length, length) * length**0.5
-            means.append(segments.mean(axis=2).astype(np.float32))
-            deviations.append(np.column_stack([segments.std(axis=2), rounding]).astype(np.float32))
-        return cls(vectors, means, deviations)
+        stretches = vectors.reshape(-1, STRETCH)
+        for lengths in map(np.array, LEVELS):
+            members = np.repeat(np.eye(len(lengths)), lengths, axis=0)
+            centres = stretches @ members / lengths
+            scatter = (stretches - centres @ members.T) ** 2 @ members[:, lengths > 1]
+            means.append((centres * lengths**0.5).reshape(len(vectors), -1).astype(np.float32))
+            deviations.append(np.column_stack([scatter.reshape(len(vectors), -1) ** 0.5, rounding]).astype(np.float32))
+        return cls(vectors.astype(np.int64), means, deviations)
 
     def take(self, some: np.ndarray) -> Summarised:
         return Summarised(self.vectors[some], *([level[some] for level in levels] for levels in self[1:]))
 
 
-def _products(left: np.ndarray, right: np.ndarray, pairs: tuple | None) -> np.ndarray:
+def _products(left: np.ndarray, right: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
     """The inner products of some ``pairs`` of rows, or of all."""
-    return left @ right.T if pairs is None else np.einsum("ij,ij->i", left[pairs[0]], right[pairs[1]])
+    if pairs is None:
+        return left @ right.T
+    lots = np.array_split(pairs, 1 + pairs.shape[1] // PAIRS_AT_ONCE, axis=1)
+    return np.concatenate([np.einsum("ij,ij->i", left[query], right[item]) for query, item in lots])
 
 
-def bounds(queries: Summarised, items: Summarised, level: int, pairs: tuple | None = None) -> tuple:
+def bounds(queries: Summarised, items: Summarised, level: int, pairs: np.ndarray | None = None) -> tuple:
     """The least and the most that the scores of ``pairs``, or of all pairs, can be by the summaries of one level."""
     centre = _products(queries.means[level], items.means[level], pairs)
     leeway = _products(queries.deviations[level], items.deviations[level], pairs)
@@ -57,26 +67,18 @@ def bounds(queries: Summarised, items: Summarised, level: int, pairs: tuple | No
 
 def scores_between(queries: Summarised, items: Summarised, live: np.ndarray, low: np.ndarray, high: np.ndarray):
     """(query, item, exact score) of the ``live`` pairs that score from their query's ``low`` to its ``high``."""
-    pairs = None
-
-    def narrowed(least, most):
-        query = np.s_[:, None] if pairs is None else pairs[0]
-        return live & (most >= low.astype(most.dtype)[query]) & (least <= high.astype(least.dtype)[query])
-
-    for level in range(len(SEGMENT_LENGTHS)):
-        live = narrowed(*bounds(queries, items, level, pairs))
+    pairs, rough_low, rough_high = None, low.astype(np.float32), high.astype(np.float32)
+    for level in range(len(LEVELS)):
+        least, most = bounds(queries, items, level, pairs)
         if pairs is not None:
-            pairs, live = (pairs[0][live], pairs[1][live]), True
-        elif np.count_nonzero(live) < SPARSE * live.size:
-            pairs, live = np.nonzero(live), True
-
-    # Doubles multiply faster, and are exact as long as no sum reaches 2**53.
-    sides = queries.vectors, items.vectors
-    is_small = np.prod([np.abs(side).max() for side in sides]) * sides[0].shape[1] < 2**53
-    scores = _products(*(side if is_small else side.astype(np.int64) for side in sides), pairs)
-    found = np.flatnonzero(narrowed(scores, scores))
-    query, item = np.divmod(found, len(items.vectors)) if pairs is None else (pairs[0][found], pairs[1][found])
-    return query, item, scores.ravel()[found].astype(np.int64)
+            pairs = pairs[:, (most >= rough_low[pairs[0]]) & (least <= rough_high[pairs[0]])]
+            continue
+        live = live & (most >= rough_low[:, None]) & (least <= rough_high[:, None])
+        if level == len(LEVELS) - 1 or np.count_nonzero(live) < SPARSE * live.size:
+            pairs = np.array(np.divmod(np.flatnonzero(live), live.shape[1]))
+    scores = _products(queries.vectors, items.vectors, pairs)
+    is_between = (low[pairs[0]] <= scores) & (scores <= high[pairs[0]])
+    return *pairs[:, is_between], scores[is_between]
 
 
 def best_in_bands(

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.llm import segment_bounds
 from factorloom.llm.hard_negatives import Mining, mine_hard_negatives
-from factorloom.llm.segment_bounds import SEGMENT_LENGTHS, Summarised, best_in_bands, bounds
+from factorloom.llm.segment_bounds import LEVELS, Summarised, best_in_bands, bounds
 from factorloom.session import BLOCK_ROWS
 from tests.llm import brute_force
 from tests.llm.made_up import with_clashing_columns
@@ -27,11 +28,24 @@ def smooth_vectors(size: float) -> np.ndarray:
 def test_bounds_hold_and_tighten_with_each_level(size):
     vectors = smooth_vectors(size)[:300]
     scores, summaries, widths = vectors.astype(int) @ vectors.astype(int).T, Summarised.of(vectors), []
-    for level in range(len(SEGMENT_LENGTHS)):
+    for level in range(len(LEVELS)):
         least, most = bounds(summaries, summaries, level)
         assert (least <= scores).all() and (scores <= most).all()
         widths.append((most - least).mean())
-    assert widths[0] > 2 * widths[1] > 3 * widths[2]
+    assert widths[0] > 2 * widths[1] > 3 * widths[2] > 4 * widths[3] > 5 * widths[4]
+
+
+def test_few_pairs_are_scored_exactly_even_where_components_are_unrelated(monkeypatch):
+    items, scored = Summarised.of(np.floor(np.random.default_rng(3).normal(0, 32, (20_000, 64)))), []
+    products = segment_bounds._products
+
+    def counting(left, right, pairs):
+        scored.append(pairs.shape[1] if left.dtype == np.int64 else 0)
+        return products(left, right, pairs)
+
+    monkeypatch.setattr(segment_bounds, "_products", counting)
+    best_in_bands(items.take([0, 1]), items, np.ones((2, 20_000), bool), *np.full((2, 2, 1), [[[7000]], [[21000]]]), 10)
+    assert 20 <= sum(scored) < 0.03 * 2 * 20_000
 
 
 @pytest.mark.parametrize("size", [0.3, 1e7], ids=["many ties", "beyond doubles"])
