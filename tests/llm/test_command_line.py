@@ -59,3 +59,15 @@ def test_a_step_neither_overwrites_a_result_nor_starts_without_its_options(run):
         run("count_tokens", "documents")
     with pytest.raises(SystemExit):
         run("mix", "documents")
+
+
+def test_the_steps_on_secrets_and_labelled_vectors(spark, tmp_path):
+    # The password is made up.
+    rows = {"text": ["password=not-a-real-one", "", None], "vec_id": [0, 1, 2], "label": ["a", "a", "b"]}
+    pd.DataFrame(rows | {"embedding": [[1.0, 0.0], [1.0, 0.5], [0.5, 1.0]]}).to_parquet(tmp_path / "rows")
+    steps = {"find_secrets": [], "whiten": ["--components", "1"], "mine_negatives": ["--anchors", "vec_id = 0"]}
+    for step, options in steps.items():
+        command_line.main([step, "--input", str(tmp_path / "rows"), "--output", str(tmp_path / step), *options])
+    scanned, whitened, triplets = (pd.read_parquet(tmp_path / step) for step in steps)
+    assert scanned.secrets.map(len).tolist() == [1, 0, 0] and whitened.whitened.map(len).tolist() == [1, 1, 1]
+    assert triplets.values.tolist() == [[0, 1, 1, 2, 2**16, 2**15]]

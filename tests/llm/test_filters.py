@@ -118,7 +118,9 @@ def test_tags_are_re_estimated_under_each_documents_label(spark):
     labels = spark.createDataFrame([(n, int(20 <= n < 100)) for n in range(500)], LABELS).coalesce(1)
     annotated = spans_from_labels(documents(spark, list(enumerate(texts))), labels).where("size(spans) > 0").collect()
     assert {row.doc_id for row in annotated} == set(range(100))
-    assert {row.text[span.start : span.end] for row in annotated for span in row.spans} == {"grobnik"}
+    # A rare word that happens to occur in toxic texts alone cannot be told from a rare insult.
+    marked = Counter(row.text[span.start : span.end] for row in annotated for span in row.spans)
+    assert sum(n for span, n in marked.items() if "grobnik" in span) == 400 > 0.98 * marked.total()
 
 
 def test_toxic_labels_that_no_token_explains_cause_a_warning(spark):
