@@ -71,7 +71,7 @@ class _Screen:
 
     def __init__(self, donors: np.ndarray, members: np.ndarray, axes: Axes):
         images, depth = axes.images(donors[members]), max(1, len(members) // LEAF_DONORS).bit_length() - 1
-        tree = Regions.halving(images[:, :: LEAF_DONORS // SAMPLE_PER_LEAF], depth)
+        tree = Regions.halving(images[:, :: LEAF_DONORS // SAMPLE_PER_LEAF], depth, axes.variances)
         leaves = tree.locate(images)
         order = np.argsort(leaves, kind="stable")
         self.members, self.tree, self.axes = members[order], tree.fitted(images[:, order], leaves[order]), axes

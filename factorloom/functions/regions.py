@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-N_AXES = 6
+N_AXES = 8
 # The axes leave out features that fewer than this share of the rows have.
 WELL_KNOWN = 0.8
 # Features are clipped by this share at either end, which limits how far an unknown value can move a point.
@@ -30,6 +30,7 @@ class Axes(NamedTuple):
     middle: np.ndarray
     leeway: np.ndarray
     directions: np.ndarray
+    variances: np.ndarray | float = 1.0
 
     @classmethod
     def principal(cls, sample: np.ndarray) -> Axes:
@@ -38,7 +39,8 @@ class Axes(NamedTuple):
         low, high = (np.nan_to_num(ascending[at, features]) / 2 for at in (n_clipped, n_known - 1 - n_clipped))
         plain = cls(low + high, (high - low) * (n_known >= WELL_KNOWN * len(sample)), np.eye(len(features)))
         centred = plain.images(sample) - plain.images(sample).mean(axis=1, keepdims=True)
-        return plain._replace(directions=np.linalg.eigh(centred @ centred.T).eigenvectors.T[::-1][:N_AXES])
+        variances, directions = np.linalg.eigh(centred @ centred.T / len(sample))
+        return plain._replace(directions=directions.T[-N_AXES:], variances=variances[-N_AXES:])
 
     @property
     def unit(self) -> float:
@@ -105,13 +107,13 @@ class Regions(NamedTuple):
     high: np.ndarray
 
     @classmethod
-    def halving(cls, images: np.ndarray, depth: int) -> Regions:
-        """Halve a sample ``depth`` times, each time along its widest axis."""
+    def halving(cls, images: np.ndarray, depth: int, variances: np.ndarray | float = 1.0) -> Regions:
+        """Halve a sample ``depth`` times, each time along an axis on which both it and all points are spread out."""
         high = np.full((2 ** (depth + 1), len(images)), np.inf)
         tree, parts = cls(np.zeros(2**depth, int), np.zeros(2**depth), -high, high), {1: images}
         for node in range(1, 2**depth):
             own, pair = parts.pop(node), slice(2 * node, 2 * node + 2)
-            axis = tree.axis[node] = own.var(axis=1).argmax() if own.size else 0
+            axis = tree.axis[node] = (own.var(axis=1) * variances).argmax() if own.size else 0
             cut = tree.cut[node] = np.sort(own[axis])[(own.shape[1] - 1) // 2] if own.size else 0
             tree.low[pair], tree.high[pair] = tree.low[node], tree.high[node]
             tree.high[2 * node, axis] = tree.low[2 * node + 1, axis] = cut

@@ -75,7 +75,7 @@ class DonorMap:
         axes = Axes.principal(sample)
         shares = np.bincount(cls.classes(axes, sample), minlength=len(GAP_CLASSES)) / len(sample)
         depths = np.ceil(np.log2((np.outer(sizes, shares) / region_rows).clip(1, 2**depth))).astype(int)
-        return cls(axes, Regions.halving(axes.images(sample), depth), pools, depths, shares.argmax())
+        return cls(axes, Regions.halving(axes.images(sample), depth, axes.variances), pools, depths, shares.argmax())
 
     @staticmethod
     def classes(axes: Axes, points: np.ndarray) -> np.ndarray:

@@ -76,7 +76,8 @@ def nearest_donors(
     ``donors``, by default the rows themselves. Both tables are read several times and should be cheap to read.
     An accumulator given as ``effort`` counts the distances that are worked out.
     """
-    pool = month_index("month_end") if within_month else F.lit(0)
+    # A literal for the single pool would be folded away, leaving the joins on it without a key.
+    pool = month_index("month_end") * int(within_month)
     located = {"pool": pool.cast("long"), "point": number_array(features)}
     points, offered = rows.withColumns(located), (rows if donors is None else donors).withColumns(located)
     census = _census(offered, features)
