@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.values import sum_of
@@ -29,13 +30,18 @@ class ModelInputs:
 
     def __init__(self, feed: DataFrame):
         labelled = panel.labelled(panel.histories(feed), TARGET).drop("row_id", TARGET)
-        scaled = features.normalize(labelled, panel.value_columns(labelled))
+        names, known = panel.value_columns(labelled), Observation()
+        scaled = features.normalize(labelled, names)
         # With this count, a step need not read every feature to learn whether a row is complete.
-        n_known = sum_of(f"int(isnotnull(`{name}`))" for name in panel.value_columns(scaled))
-        scaled = scaled.withColumn("n_known", n_known).sortWithinPartitions("month_end")
-        scaled = panel.drop_empty_columns(OutputFolder.at(feed.sparkSession, None).write("model_rows", scaled))
-        self.candidates = panel.value_columns(scaled)
-        self.rows = scaled.where(F.col("n_known") == len(self.candidates)).drop("n_known")
+        scaled = scaled.withColumn("n_known", sum_of(f"int(isnotnull(`{name}`))" for name in names))
+        scaled = scaled.sortWithinPartitions("month_end").observe(known, *[F.count(name).alias(name) for name in names])
+        # Scaled numbers neither repeat nor compress.
+        writer = scaled.write.options(**{"parquet.enable.dictionary": False, "compression": "none"})
+        folder = OutputFolder.at(feed.sparkSession, None).table("model_rows").publish(writer.parquet)
+        stored = feed.sparkSession.read.schema(scaled.schema).parquet(folder)
+        self.candidates = [name for name, count in known.get.items() if count]
+        is_complete = F.col("n_known") == len(self.candidates)
+        self.rows = stored.where(is_complete).drop("n_known", *set(names).difference(self.candidates))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ModelInputs:
@@ -53,9 +59,14 @@ class ModelInputs:
     def holdouts(self) -> DataFrame:
         return folds.holdout_folds(self.rows)
 
+    def _with_features(self, step: Callable[[], DataFrame]) -> list:
+        """The result of a step, and the features, which are chosen meanwhile."""
+        return concurrently(self.rows.sparkSession, [step, lambda: self.features])
+
     @cached_property
     def holdout_months(self) -> DataFrame:
-        return folds.in_fold_months(self.rows, self.holdouts).select(*KEY, "label", *self.features)
+        months, names = self._with_features(lambda: folds.in_fold_months(self.rows, self.holdouts))
+        return months.select(*KEY, "label", *names)
 
     @cached_property
     def holdout_rows(self) -> DataFrame:
@@ -63,11 +74,11 @@ class ModelInputs:
 
     @cached_property
     def linear_models(self) -> DataFrame:
-        return linear.fit_linear(self.rows, self.folds, self.features)
+        return linear.fit_linear(self.rows, *self._with_features(lambda: self.folds))
 
     @cached_property
     def fits(self) -> DataFrame:
-        return inference.fit_with_intercept(self.rows, self.folds, self.features)
+        return inference.fit_with_intercept(self.rows, *self._with_features(lambda: self.folds))
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
