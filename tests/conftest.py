@@ -26,7 +26,7 @@ def spark():
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 to sf0.1.", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -44,6 +44,7 @@ def test_the_standard_runs(spark, tiny_dir, tmp_path):
     assert report.loc[3].notna().all() and report.loc[4, ["status", "n_folds"]].tolist() == ["no_folds", 0]
     assert json.loads(stored(spark, tmp_path, "data_1/run_2/settings").settings[0])["holdout_start"] == "2010-06-15"
     assert len(stored(spark, tmp_path, "data_1/run_4/holdout_predictions")) == report.n_test[4]
+    assert stored(spark, tmp_path, "data_1/run_2/fit_statistics").n.tolist() == [report.n_train[2]]
 
 
 def test_an_experiment_from_the_command_line(spark, awkward_dir, tmp_path):
