@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task code travels with each job, so executors need NumPy and PyArrow but not this package.
+# Task code travels with each job, so executors need NumPy, pandas and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
