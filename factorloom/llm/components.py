@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.documents import compacted
 from factorloom.operators.skew import join_lookup
-from factorloom.session import materialize
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one ordered type without nulls. Loops and repeated edges do no harm.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent"))
-    edges = materialize(edges.where("child != parent").distinct())
+    edges = compacted(edges.where("child != parent").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = compacted(_small_star(compacted(_large_star(edges))))
     return edges.toDF("node", "component")

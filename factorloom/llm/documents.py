@@ -13,9 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.llm.ragged import bounds_of
+from factorloom.session import materialize, shuffle_partitions
 
 BLOCK_BYTES = 2**21
 BLOCK_DOCUMENTS = 2**13
+PARTITIONS_PER_TASK = 16
 NO_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,6 +37,13 @@ def row_key(id_column: str = "doc_id", *content: str) -> Column:
     return F.struct(id_order(id_column).alias("id"), fingerprint.alias("content"))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Store a table that is far smaller than the corpus, for which shuffles are sized, and read it in fewer tasks."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_TASK)
+    return materialize(rows).coalesce(n_tasks)
+
+
 def _cuts(texts: pa.Array, max_bytes: int, max_documents: int) -> Iterator[slice]:
     bounds, start = bounds_of(pc.binary_length(texts).to_numpy()), 0
     while start < len(texts):

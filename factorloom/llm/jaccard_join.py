@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import row_key, scan_texts, struct_of, text_column
+from factorloom.llm.documents import compacted, row_key, scan_texts, struct_of, text_column
 from factorloom.llm.facts import with_facts
 from factorloom.llm.links import distinct_nodes, shared_counts, verified_links, with_links
 from factorloom.llm.partenum import PartEnum
@@ -149,7 +149,7 @@ def _linked(docs: DataFrame, width: int, threshold: float, workload: Workload) -
         sets = shingle_sets(texts, width)
         return sets.with_values(sets.values.view(np.int64)).to_lists()
 
-    texts = with_facts(docs, row_key(), materialize(wanted), "inner").select(*wanted.columns, "doc.text")
+    texts = with_facts(docs, row_key(), compacted(wanted), "inner").select(*wanted.columns, "doc.text")
     members = top_per_group(texts, ["row"], ["row"], 1).withColumn("item", text_column(lambda: shingle, "array<long>"))
     load = F.least(F.greatest(F.size("item"), F.lit(workload.least_shingles)), F.lit(workload.block_shingles))
     members = members.select(F.col("row").alias("node"), "tag", "copies", "item", "cells", load.alias("load"))
@@ -181,7 +181,7 @@ def drop_near_duplicates(
     """
     linked = _linked(docs, width, threshold, workload).where("n_links > 0")
     verdicts = linked.groupBy("row", (F.col("row") == F.col("component")).alias("stays")).count()
-    verdicts = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    verdicts = compacted(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     judged = with_facts(docs, row_key(), verdicts)
     kept = judged.where(F.col("stays").isNull())
     if not verdicts.where("stays").isEmpty():

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.components import connected_components, local_roots
-from factorloom.llm.documents import NO_ID
+from factorloom.llm.documents import NO_ID, compacted
 from factorloom.llm.ragged import Ragged
 from factorloom.operators.blocks import per_group
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
@@ -84,10 +84,10 @@ def _cliques(members: DataFrame, crowded: DataFrame, similarity: Similarity) ->
     crowd = join_lookup(_by_cell(members), broadcast_if_small(crowded), ["cell"])
     some = top_per_group(crowd, ["cell"], [F.xxhash64("node")], CENTRE_MEMBERS).select("cell", "item")
     centres = per_group(some, ["cell"], centre, f"centre {members.schema['item'].dataType.simpleString()}")
-    crowd = join_lookup(crowd, broadcast_if_small(materialize(centres)), ["cell"])
+    crowd = join_lookup(crowd, broadcast_if_small(compacted(centres)), ["cell"])
     central = crowd.where(similarity.is_central(F.col("item"), F.col("centre")))
     largest = F.max(F.struct("cell_load", "cell"))["cell"]
-    return materialize(central.groupBy("node", "copies").agg(largest.alias("clique")))
+    return compacted(central.groupBy("node", "copies").agg(largest.alias("clique")))
 
 
 def _tiled(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
@@ -110,7 +110,7 @@ def _tiled(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
         F.ceil((F.col("cell_load") - core_load - F.col("aloof_load")) / capacity).alias("n_outer"),
         F.ceil(F.col("aloof_load") / capacity).alias("n_aloof"),
     )
-    placed = join_lookup(placed, broadcast_if_small(materialize(layout)), ["cell"], "left")
+    placed = join_lookup(placed, broadcast_if_small(compacted(layout)), ["cell"], "left")
     placed = placed.fillna({"n_core": 0, "n_outer": 1, "n_aloof": 0})
     n_core, n_outer, n_aloof = map(F.col, ("n_core", "n_outer", "n_aloof"))
     in_core, is_aloof = F.col("clique") == F.col("core"), F.col("aloof") & (n_aloof > 0)
@@ -173,7 +173,7 @@ def _compare(placed: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _crowded(members: DataFrame, capacity: int) -> DataFrame | None:
     loads = _by_cell(members).groupBy("cell").agg(F.sum("load").alias("cell_load"))
-    crowded = materialize(loads.where(F.col("cell_load") > capacity))
+    crowded = compacted(loads.where(F.col("cell_load") > capacity))
     return crowded if crowded.count() else None
 
 
@@ -189,21 +189,21 @@ def verified_links(
     A task is given two blocks at most, each with about ``capacity`` of load. If cells are crowded, ``thin_out``
     gets the members and these cells, and may change the members' ``cells`` and mark some as ``aloof``.
     """
-    members = materialize(members)
+    members = compacted(members)
     crowded = _crowded(members, capacity)
     if crowded is not None and thin_out:
         members = thin_out(members, crowded)
         crowded = _crowded(members, capacity)
     if crowded is None:
         whole = {"clique": F.lit(None).cast("long"), "block": F.lit(0), "partner": F.lit(0)}
-        return materialize(_compare(_by_cell(members).withColumns(whole), similarity))
+        return compacted(_compare(_by_cell(members).withColumns(whole), similarity))
 
     cliques = _cliques(members, crowded, similarity)
     placed = _by_cell(join_lookup(members, broadcast_if_small(cliques.drop("copies")), ["node"], "left"))
     compared = _compare(_tiled(placed, crowded, capacity), similarity)
     totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("size"))
     counted = join_lookup(cliques, totals, ["clique"]).withColumn("n_links", F.col("size") - F.col("copies"))
-    return materialize(compared.unionByName(counted.select(compared.columns)))
+    return compacted(compared.unionByName(counted.select(compared.columns)))
 
 
 def with_links(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

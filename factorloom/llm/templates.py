@@ -14,9 +14,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.documents import compacted
 from factorloom.llm.links import LAST_CELLS
 from factorloom.operators.skew import broadcast_if_small, join_lookup
-from factorloom.session import materialize
 
 
 def _rare_shingles(crowd: DataFrame, most_holders: int) -> DataFrame:
@@ -24,7 +24,7 @@ def _rare_shingles(crowd: DataFrame, most_holders: int) -> DataFrame:
     held = crowd.select("node", "node.id", "node.content", "tag", F.explode("item").alias("shingle"))
     firsts = [F.min(name).alias(name) for name in ("id", "content", "tag")]
     tally = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), *firsts)
-    rare = materialize(tally.where(F.col("n_holders") <= most_holders))
+    rare = compacted(tally.where(F.col("n_holders") <= most_holders))
     lonely = rare.where("n_holders = 1").select(F.struct("id", "content").alias("node"))
     several = broadcast_if_small(rare.where("n_holders > 1").drop("id", "content"))
     shared = join_lookup(held.select("node", "shingle"), several, ["shingle"])
@@ -41,7 +41,7 @@ def set_apart(members: DataFrame, crowded: DataFrame, threshold: Fraction, most_
     """
     placed = join_lookup(members.withColumn("cell", F.explode("cells")), broadcast_if_small(crowded), ["cell"])
     sized = placed.groupBy("node", F.size("item").cast("long").alias("size"))
-    inside = materialize(sized.agg(F.collect_list("cell").alias("crowded")))
+    inside = compacted(sized.agg(F.collect_list("cell").alias("crowded")))
     crowd = join_lookup(members, broadcast_if_small(inside.select("node")), ["node"])
     facts = inside.join(_rare_shingles(crowd, most_holders), "node", "left")
 
@@ -52,7 +52,7 @@ def set_apart(members: DataFrame, crowded: DataFrame, threshold: Fraction, most_
     rarest = F.when(is_aloof, F.slice("shared.tag", 1, n_first)).otherwise(F.array())
     last = F.transform("crowded", lambda cell: cell + LAST_CELLS)
     added = F.when(n_first > 0, F.array_union(rarest, last)).otherwise(F.array())
-    facts = materialize(facts.select("node", "crowded", added.alias("added"), is_aloof.alias("aloof")))
+    facts = compacted(facts.select("node", "crowded", added.alias("added"), is_aloof.alias("aloof")))
 
     cells = F.coalesce(F.array_union(F.array_except("cells", "crowded"), "added"), "cells")
     judged = join_lookup(members, broadcast_if_small(facts), ["node"], "left")

@@ -10,9 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import scan_texts
+from factorloom.llm.documents import compacted, scan_texts
 from factorloom.llm.token_features import BLOCK_BYTES, Tokens
-from factorloom.session import materialize
 
 # A document vouches for a cue in at most this many surroundings, however often it uses it.
 SURROUNDINGS_PER_DOCUMENT = 2
@@ -82,7 +81,7 @@ def toxic_cues(labelled: DataFrame, min_odds_ratio: float) -> pa.Array:
     vouched = SURROUNDINGS_PER_DOCUMENT * F.col("n_toxic")
     least_share = min_odds_ratio * base_rate / (min_odds_ratio * base_rate + 1 - base_rate)
     likely = _cue_documents(labelled).where(F.col("n_toxic") >= least_share * F.col("n_documents"))
-    suspects = materialize(telling(likely, vouched))
+    suspects = compacted(telling(likely, vouched))
     surroundings = _cue_surroundings(labelled.where("toxic = 1"), suspects.toArrow()["cue"].combine_chunks())
     confirmed = telling(surroundings.join(suspects, "cue"), F.least(vouched, "n_surroundings"))
     return confirmed.select("cue").toArrow()["cue"].combine_chunks()

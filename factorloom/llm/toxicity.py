@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm import crf
-from factorloom.llm.documents import scan_texts, struct_of, text_column
+from factorloom.llm.documents import compacted, scan_texts, struct_of, text_column
 from factorloom.llm.ragged import Ragged, bounds_of, scramble
 from factorloom.llm.token_features import BLOCK_BYTES, SPANS, STRENGTHS, Tokens
 from factorloom.llm.toxic_cues import is_among, toxic_cues
@@ -31,6 +31,7 @@ SLOT_BITS = 20
 # Ordinary text has a new window of this many tokens far more often than once in the second number of bytes.
 WINDOW_TOKENS, WINDOW_BYTES = 8, 300
 MAX_WINDOWS = 12_000
+MOST_SAMPLE_TASKS = 256
 PENALTY = 0.03
 # Marginals below this do not add up, or the length of a clean document alone would condemn it.
 NOISE_FLOOR = 0.2
@@ -61,7 +62,7 @@ def _training_windows(rows: DataFrame, beside: Sequence[Column | str], tagger: T
 
     windows = scan_texts(rows, beside, cut, "is_marked boolean, lot double, half int, cells array<long>", BLOCK_BYTES)
     distinct = windows.groupBy("is_marked", "lot").agg(F.min(F.struct("half", "cells")).alias("first"))
-    distinct = materialize(distinct.select("is_marked", "lot", "first.*"))
+    distinct = compacted(distinct.select("is_marked", "lot", "first.*"))
     marked, plain = (distinct.where(F.col("is_marked") == kind).orderBy("lot").limit(limit) for kind in (True, False))
     return marked.union(plain).toArrow().sort_by("lot")
 
@@ -211,6 +212,8 @@ def spans_from_labels(
     valid = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_documents)), "doc_id")
+    # The sample is read many times, and would otherwise keep a task for each of the corpus's partitions.
+    labelled = labelled.repartition(min(docs.sparkSession.sparkContext.defaultParallelism, MOST_SAMPLE_TASKS))
     labelled = materialize(labelled.selectExpr("bigint(doc_id)", "text", "toxic", "pmod(hash(text), 2) as half"))
     cues = toxic_cues(labelled, min_odds_ratio)
 
