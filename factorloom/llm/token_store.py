@@ -45,8 +45,9 @@ WORD_NORMALIZERS = [
 ]
 
 
-def _cuts_where_pieces_end(spec: dict) -> bool:
+def _cuts_where_pieces_end(definition: bytes) -> bool:
     """Whether a tokenizer's definition is of a kind that gives any text the ids of its pieces."""
+    spec = json.loads(Tokenizer.from_buffer(definition).to_str())
     normalizers = (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
     *splits, last = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [spec["pre_tokenizer"] or {}]
     if last.get("type") != "ByteLevel" or last["add_prefix_space"] or spec["model"].get("dropout"):
@@ -83,8 +84,11 @@ def _piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return lambda pieces: [array("i", ids_of(piece)).tobytes() for piece in pieces]
 
 
-def text_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.ListArray]:
-    """Encodes whole texts with the ``tokenizers`` library, piece by piece where that gives the same ids."""
+def text_encoder(definition: bytes, is_piecewise: bool | None = None) -> Callable[[pa.StringArray], pa.ListArray]:
+    """Encodes whole texts with the ``tokenizers`` library, piece by piece where that gives the same ids.
+
+    Finding that out parses the whole vocabulary, so tasks are told ``is_piecewise``.
+    """
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -93,7 +97,8 @@ def text_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.ListArray]:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in python_values(texts)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    is_piecewise = _cuts_where_pieces_end(json.loads(tokenizer.to_str()))
+    if is_piecewise is None:
+        is_piecewise = _cuts_where_pieces_end(definition)
     return piecewise_encoder(_piece_encoder(tokenizer)) if is_piecewise else whole
 
 
@@ -124,9 +129,10 @@ def write_tokens(
     A shard takes about ``shard_bytes`` of text, and is cut into stripes of about ``stripe_bytes``.
     """
     definition = read_vocabulary(tokenizer, folder)
+    is_piecewise = _cuts_where_pieces_end(definition)
 
     def encode_shard(blocks):
-        encode, written = text_encoder(definition), 0
+        encode, written = text_encoder(definition, is_piecewise), 0
         for block in blocks:
             ids, bounds = Ragged.from_lists(encode(block["text"]))
             ended = Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
