@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.neighbours import DonorBlock
@@ -88,19 +88,22 @@ class DonorMap:
     def _depth(self, pool, kind):
         return self.depths[np.searchsorted(self.pools[:-1], pool), kind]
 
+    def _homes(self, pools: np.ndarray, points: np.ndarray, kind) -> np.ndarray:
+        node = self.tree.locate(self.axes.images(points)) >> self.tree.depth - self._depth(pools, kind)
+        return self._region(pools, kind, node)
+
     def home(self, are_donors: bool) -> Column:
         """The region that each row's ``point`` lies in. Probes go with the largest class of donors."""
 
         def locate(pools: pa.Array, lists: pa.Array) -> pa.Array:
-            pools, points = pools.to_numpy(), stacked(lists)
+            points = stacked(lists)
             kind = self.classes(self.axes, points) if are_donors else self.largest_class
-            node = self.tree.locate(self.axes.images(points)) >> self.tree.depth - self._depth(pools, kind)
-            return pa.array(self._region(pools, kind, node))
+            return pa.array(self._homes(pools.to_numpy(), points, kind))
 
         return F.arrow_udf(locate, "long")("pool", "point")
 
-    def within(self, radius: Column) -> Column:
-        """The regions that could hold a donor within ``radius`` of each row's ``point``."""
+    def away(self, radius: Column) -> Column:
+        """The regions besides its home that could hold a donor within ``radius`` of each probe's ``point``."""
 
         def route(pools: pa.Array, lists: pa.Array, radii: pa.Array) -> pa.Array:
             pools, points, visits = pools.to_numpy(), stacked(lists), [np.empty((2, 0), np.int64)]
@@ -109,7 +112,8 @@ class DonorMap:
                 for depth in np.unique(depths).tolist():
                     reached = self.tree.within(shadows, radii.to_numpy(), depth, np.flatnonzero(depths == depth))
                     visits += [(near, self._region(pools[near], kind, node)) for node, near in reached]
-            probe, region = np.hstack(visits)
+            visits = np.hstack(visits)
+            probe, region = visits[:, visits[1] != self._homes(pools, points, self.largest_class)[visits[0]]]
             order = np.argsort(probe, kind="stable")
             bounds = np.searchsorted(probe[order], np.arange(len(points) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(bounds, region[order])
@@ -117,53 +121,72 @@ class DonorMap:
         return F.arrow_udf(route, "array<long>")("pool", "point", radius)
 
 
+def _region_rows(spark: SparkSession, n_donors: int) -> int:
+    """A probe is copied for each visit, so regions are as large as tasks allow without leaving any idle."""
+    return min(max(REGION_ROWS, math.ceil(n_donors / shuffle_partitions(spark))), block_rows(spark))
+
+
+@dataclass(frozen=True)
+class DonorIndex:
+    """The ``donors`` with their ``region``, none of which has more than ``most_donors``. It depends on no probe."""
+
+    donors: DataFrame
+    most_donors: int
+    regions: DonorMap | None = None
+    slack: float = 1.0
+
+    @classmethod
+    def flat(cls, donors: DataFrame, n_donors: Mapping[int, int]) -> DonorIndex:
+        """One region for each pool. Donors have a key, a ``pool`` and a ``point``; ``n_donors`` counts each pool's."""
+        return cls(donors.withColumnRenamed("pool", "region"), max(n_donors.values(), default=0))
+
+    @classmethod
+    def build(cls, donors: DataFrame, n_donors: Mapping[int, int], approximation: Approximation | None) -> DonorIndex:
+        """Like ``flat``, but large pools are divided, and their donors stored."""
+        plan = approximation or Approximation(1.0, _region_rows(donors.sparkSession, sum(n_donors.values())))
+        regions = DonorMap.draw(donors, n_donors, plan.region_rows)
+        if regions is None:
+            return cls.flat(donors, n_donors)
+        donors = materialize(donors.select(*KEY, "point", regions.home(are_donors=True).alias("region")))
+        return cls(donors, group_sizes(donors, REGION).agg(F.max(GROUP_ROWS)).first()[0], regions, plan.slack)
+
+
 @dataclass(frozen=True)
 class DonorSearch:
     """The search for the ``k`` nearest donors of each gap of a probe, among those of its ``pool``.
 
-    Donors have a key and a ``point``, and ``n_donors`` counts those of each pool. Probes have a ``probe`` id, a
-    ``point`` and ``n_gaps`` (those that some donor can fill); no pool has more than ``most_probes``. The number
-    of distances that the search works out is added to ``effort``.
+    Probes have a ``probe`` id, a ``point`` and ``n_gaps`` (those that some donor can fill); no pool has more than
+    ``most_probes``. The number of distances that the search works out is added to ``effort``.
     """
 
     probes: DataFrame
-    donors: DataFrame
+    index: DonorIndex
     most_probes: int
-    n_donors: Mapping[int, int]
     k: int
     effort: Accumulator | None = None
 
-    def _region_rows(self) -> int:
-        """A probe is copied for each visit, so regions are as large as tasks allow without leaving any idle."""
-        spark = self.donors.sparkSession
-        even_share = math.ceil(sum(self.n_donors.values()) / shuffle_partitions(spark))
-        return min(max(REGION_ROWS, even_share), block_rows(spark))
-
-    def nearest(self, approximation: Approximation | None) -> DataFrame:
+    def nearest(self) -> DataFrame:
         """Per ``probe`` and ``wanted`` position, its ``donors``, nearest first."""
-        plan = approximation or Approximation(1.0, self._region_rows())
-        probes = self.probes.withColumn("radius", F.lit(math.inf))
-        regions = DonorMap.draw(self.donors, self.n_donors, plan.region_rows) if self.most_probes else None
+        probes, regions = self.probes.withColumn("radius", F.lit(math.inf)), self.index.regions
         if regions is None:
-            probes, donors = (rows.withColumnRenamed("pool", "region") for rows in (probes, self.donors))
-            return self._best(self._visit(probes, donors, max(self.n_donors.values(), default=0), None))
+            return self._best(self._visit(probes.withColumnRenamed("pool", "region")))
 
-        donors = materialize(self.donors.select(*KEY, "point", regions.home(are_donors=True).alias("region")))
-        most_donors = group_sizes(donors, REGION).agg(F.max(GROUP_ROWS)).first()[0]
-        probes = probes.withColumn("region", regions.home(are_donors=False))
-        at_home = materialize(self._visit(probes, donors, most_donors, regions.axes))
-
-        last = top_per_group(at_home.repartition("probe"), GAP, ["distance"], self.k).where(F.col("rank") == self.k)
-        served = last.groupBy("probe").agg(F.count("*").alias("n_served"), F.max("distance").alias("reach"))
+        served = self._served(self._visit(probes.withColumn("region", regions.home(are_donors=False))))
         radius = F.expr("if(n_served = n_gaps, reach, radius)")
-        probes = probes.join(served, "probe", "left").withColumns({"home": F.col("region"), "radius": radius})
-        routes = probes.withColumn("region", F.explode(regions.within(F.col("radius") / plan.slack)))
-        away = self._visit(routes.where("region != home"), donors, most_donors, regions.axes)
-        return self._best(at_home.unionByName(away))
-
-    def _visit(self, probes: DataFrame, donors: DataFrame, most_donors: int, axes: Axes | None) -> DataFrame:
+        probes = probes.join(served, "probe", "left").withColumn("radius", radius)
+        routes = probes.withColumn("region", F.explode(regions.away(F.col("radius") / self.index.slack)))
+        return self._best(served.select("probe", F.inline("found")).unionByName(self._visit(routes)))
+
+    def _served(self, candidates: DataFrame) -> DataFrame:
+        """Store for each probe the best donors ``found``, their ``reach``, and the ``n_served`` gaps with ``k``."""
+        best = top_per_group(candidates.repartition("probe"), GAP, ["distance", *KEY], self.k)
+        found = F.collect_list(F.struct(*candidates.drop("probe").columns)).alias("found")
+        n_served = F.count_if(F.col("rank") == self.k).alias("n_served")
+        return materialize(best.groupBy("probe").agg(found, n_served, F.max("distance").alias("reach")))
+
+    def _visit(self, probes: DataFrame) -> DataFrame:
         """The best donors for each gap of a probe, from every block of donors of the ``region`` that it is in."""
-        k, effort = self.k, self.effort
+        k, effort, axes = self.k, self.effort, self.index.regions and self.index.regions.axes
 
         def search(visitors: pa.Table, residents: pa.Table):
             residents = in_order(residents, KEY)
@@ -179,8 +202,8 @@ class DonorSearch:
                 "value": block.donors[donor, wanted],
             }
 
-        pairs = GroupPairs(probes.select(*REGION, "probe", "point", "radius"), donors, REGION)
-        pairs = pairs.split_right(KEY, most_donors).split_left(["probe"], self.most_probes)
+        pairs = GroupPairs(probes.select(*REGION, "probe", "point", "radius"), self.index.donors, REGION)
+        pairs = pairs.split_right(KEY, self.index.most_donors).split_left(["probe"], self.most_probes)
         return (pairs if axes is None else pairs.in_turn()).apply(search, CANDIDATE_COLUMNS).drop(*REGION)
 
     def _best(self, candidates: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_index
 from factorloom.functions.values import all_known, name_array, number_array, sum_of
-from factorloom.operators.donor_search import GAP, Approximation, DonorSearch
+from factorloom.operators.donor_search import GAP, Approximation, DonorIndex, DonorSearch
 from factorloom.operators.panel import KEY
 from factorloom.operators.skew import join_lookup, top_per_group
-from factorloom.session import materialize
+from factorloom.session import concurrently, materialize
 
 # How many donors fill a cell.
 N_DONORS = 2
@@ -84,17 +84,18 @@ def nearest_donors(
     gaps = census if donors is None else _census(points, features)
     typical = F.zip_with("point", _pool_means(census), lambda known, mean: F.coalesce(known, mean)).alias("typical")
     probe = F.unhex(F.sha1(F.to_json(F.struct("pool", "point")))).alias("probe")
-    incomplete = materialize(points.where(~all_known(features)).select(*KEY, "pool", "point", typical, probe))
-
-    search = DonorSearch(
-        probes=_distinct_probes(incomplete),
-        donors=offered.dropna(thresh=1, subset=list(features)).select(*KEY, "pool", "point"),
-        most_probes=max((min(row.n_rows, row.n_cells) for row in gaps), default=0),
-        n_donors={row.pool: row.n_rows for row in census},
-        k=k,
-        effort=effort,
-    )
-    nearest = search.nearest(approximation)
+    most_probes = max((min(row.n_rows, row.n_cells) for row in gaps), default=0)
+
+    def store_incomplete() -> DataFrame:
+        return materialize(points.where(~all_known(features)).select(*KEY, "pool", "point", typical, probe))
+
+    def index_donors() -> DonorIndex:
+        usable = offered.dropna(thresh=1, subset=list(features)).select(*KEY, "pool", "point")
+        n_donors = {row.pool: row.n_rows for row in census}
+        return DonorIndex.build(usable, n_donors, approximation) if most_probes else DonorIndex.flat(usable, n_donors)
+
+    incomplete, index = concurrently(rows.sparkSession, [store_incomplete, index_donors])
+    nearest = DonorSearch(_distinct_probes(incomplete), index, most_probes, k, effort).nearest()
     feature = F.get(name_array(features), "wanted").alias("feature")
     filled = F.coalesce(_weighted_mean(), "mean").alias("filled")
     return join_lookup(_missing_cells(incomplete), nearest, GAP, "left").select(*KEY, feature, "donors", filled)
