@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,7 +67,7 @@ STANDARD_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests as three tables. ``scales`` has one row per fold: its features and label range."""
+    """Fitted forests as three tables. ``scales`` has one row per fold: its features, seed and label range."""
 
     scales: DataFrame
     trunks: DataFrame
@@ -79,6 +79,10 @@ def _points(features: Sequence[str]):
     return (number_array(features) if features else F.array(F.lit(0.0))).alias("point")
 
 
+def _ticket(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *KEY).alias("ticket")
+
+
 def _table(spark: SparkSession, rows: pd.DataFrame, columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     return spark.createDataFrame(pa.Table.from_pandas(rows[schema.names], preserve_index=False), schema)
@@ -174,11 +178,12 @@ def fit_forests(
     rows: DataFrame, folds: DataFrame, features: Sequence[str], settings: ForestSettings = STANDARD_FOREST
 ) -> Forests:
     """One forest per fold with training rows. Store the ``branches`` before using them more than once."""
-    spark, ticket = rows.sparkSession, F.xxhash64(F.lit(settings.seed), *KEY).alias("ticket")
+    spark, ticket = rows.sparkSession, _ticket(settings.seed)
     points = ever_trained_on(rows, folds).select("month_end", ticket, _points(features), "label")
     blocks = TrainingBlocks.store(points.withColumn("label", F.col("label").cast("double")), folds, settings.n_bins)
     if blocks is None:
-        scales, branches = f"{SCALE_COLUMNS}, features array<string>", f"{FOLD_COLUMNS}, grove long, {BRANCH_COLUMNS}"
+        scales = f"{SCALE_COLUMNS}, features array<string>, seed long"
+        branches = f"{FOLD_COLUMNS}, grove long, {BRANCH_COLUMNS}"
         return Forests(*(spark.createDataFrame([], columns) for columns in (scales, TRUNK_COLUMNS, branches)))
 
     limit, n_tasks = block_rows(spark), TASKS_PER_PARTITION * shuffle_partitions(spark)
@@ -191,15 +196,24 @@ def fit_forests(
         tables = trunks, _finish(blocks, nodes, settings.max_depth, n_tasks)
         # Only one batch's trunks at a time are held outside the cluster.
         grown.append(tables if len(batches) == 1 else [materialize(table) for table in tables])
-    scales = _table(spark, scales, SCALE_COLUMNS).withColumn("features", name_array(features))
+    common = {"features": name_array(features), "seed": F.lit(settings.seed).cast("long")}
+    scales = _table(spark, scales, SCALE_COLUMNS).withColumns(common)
     return Forests(scales, *(reduce(DataFrame.unionByName, tables) for tables in zip(*grown)))
 
 
-def _visits(block: pa.Table, stored: pa.Table) -> dict:
-    """Each row once per grove that it reaches, with its nodes there. The ``votes`` of trunk leaves go to grove -1."""
+def _visits(block: pa.Table, stored: pa.Table) -> dict | None:
+    """Each row once per grove that it reaches, with its nodes there. The ``votes`` of trunk leaves go to grove -1.
+
+    Rows that bring their ``ticket`` pass over the trees that drew it.
+    """
     trunk = Trunk(*(column.to_numpy() for column in stored.sort_by("node").select(Trunk._fields).columns))
     codes = trees.codes_of(stacked(block["point"]))
     row, at, _ = map(np.concatenate, zip(*trunk.descents(codes.T)))
+    if "ticket" in block.column_names:
+        is_undrawn = trees.draws(block["ticket"].to_numpy()[row], trunk.node[at]) == 0
+        if not is_undrawn.any():
+            return None
+        row, at = row[is_undrawn], at[is_undrawn]
     grove = np.where(trunk.feature == BELOW, trunk.value, -1)[at]
     order = np.lexsort([grove, row])
     row, at, grove = row[order], at[order], grove[order]
@@ -212,7 +226,7 @@ def _visits(block: pa.Table, stored: pa.Table) -> dict:
         "reached": pa.ListArray.from_arrays(bounds, trunk.node[at[below]]),
         "votes": np.add.reduceat(trunk.value[at] * (grove < 0), starts),
         # A tree that drew none of a tiny fold's rows has no root, and so no vote.
-        "n_trees": np.full(len(starts), len(trunk.roots)),
+        "n_trees": np.bincount(row)[row[starts]],
     }
 
 
@@ -228,10 +242,15 @@ def _vote(grove: pa.Table, stored: pa.Table) -> pa.Table:
     return grove.append_column("all_votes", [votes])
 
 
-def score_forests(rows: DataFrame, forests: Forests) -> DataFrame:
-    """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out."""
-    features = next((scale.features for scale in forests.scales.select("features").collect()), [])
-    points = rows.select(*FOLD, *KEY, _points(features))
+def score_forests(rows: DataFrame, forests: Forests, out_of_bag: bool = False) -> DataFrame:
+    """Add ``prediction`` to rows that name their fold. Rows of folds without a forest are left out.
+
+    Fully grown trees know their own rows by heart. With ``out_of_bag``, a training row is therefore scored only
+    by the trees whose bootstrap did not draw it, about 37% of them, and is left out if there are none.
+    """
+    scale = next(iter(forests.scales.collect()), None)
+    tickets = [_ticket(scale.seed)] if scale and out_of_bag else []
+    points = rows.select(*FOLD, *KEY, _points(scale.features if scale else []), *tickets)
     blocks = GroupPairs(points, forests.trunks, FOLD).split_left(KEY, weight=ROW_WEIGHT)
     visits = materialize(blocks.apply(_visits, f"security_id string, month_end date, {VISIT_COLUMNS}"))
     voted = GroupPairs(visits, forests.branches, GROVE).split_left(KEY).extend_left(_vote, "all_votes long")

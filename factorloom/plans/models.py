@@ -15,7 +15,7 @@ from factorloom.operators.forecasts import error_metrics
 from factorloom.operators.panel import KEY
 from factorloom.plans.panels import FEATURES, TARGET, clean_panel
 from factorloom.plans.settings import HOLDOUT_MODELS
-from factorloom.session import concurrently
+from factorloom.session import concurrently, materialize
 from factorloom.sources.inputs import read_input
 from factorloom.sources.tables import OutputFolder
 
@@ -192,6 +192,25 @@ def forest_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored.select("train_start", *KEY, "role", "label", "prediction")
 
 
+def forest_out_of_bag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score each hold-out split's training rows by the trees that never saw them.
+
+    Their errors tell overfitting from drift: the gap to the training errors is what the trees learnt by heart, and
+    the gap to the test errors is what changed with the month. Writes all three, by ``role``, to ``forest_errors``,
+    and the tables of ``forest_holdout_fit``.
+    """
+    data, out = ModelInputs.read(spark, data_dir), OutputFolder.at(spark, out_dir)
+    forests = stored_forests(forest.fit_forests(data.holdout_months, data.holdouts, data.features), out)
+    training = data.holdout_rows.where(F.col("role") == "train").withColumn("role", F.lit("out_of_bag"))
+    steps = [
+        lambda: materialize(forest.score_forests(training, forests, out_of_bag=True)),
+        lambda: forest.score_forests(data.holdout_rows, forests),
+    ]
+    unseen, usual = concurrently(spark, steps)
+    out.write("forest_errors", error_metrics(usual.unionByName(unseen), ["train_start", "role"], "label", "prediction"))
+    return unseen.select("train_start", *KEY, "label", "prediction")
+
+
 def svr_holdout_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a support-vector regression to each hold-out split and score its training and test rows.
 

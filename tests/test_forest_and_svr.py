@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom.functions import trees
 from factorloom.functions.trees import LEAF, OPEN, Branches, Trunk
@@ -109,6 +110,34 @@ def test_a_forest_on_two_features_fits_noise_like_fully_grown_trees(spark):
     assert scored.prediction.nunique() > 0.99 * len(scored)
 
 
+def test_out_of_bag_predictions_come_from_the_trees_that_never_drew_the_row(spark, curved):
+    table, fold, names = task(spark, curved)
+    training = folds.training_rows(table, fold)
+    rows = frame(training.withColumn("ticket", F.xxhash64(F.lit(7), *KEY)))
+    codes, low, span = trees.codes_of(rows[names].to_numpy().T), rows.label.min(), np.ptp(rows.label)
+    labels, votes = np.rint((rows.label - low) / span * trees.TOP_LABEL).to_numpy(int), []
+    for root in trees.roots(5):
+        weights, reached = trees.draws(rows.ticket.to_numpy(), root), np.full(len(rows), root)
+        drawn = weights > 0
+        tree = Branches.grow(reached[drawn], codes[:, drawn], weights[drawn], labels[drawn], 30)
+        votes.append(np.where(drawn, np.nan, tree.predict(reached, codes)))
+    expected = rows[KEY].assign(prediction=low + span * pd.DataFrame(votes).mean() / trees.TOP_LABEL).dropna()
+    assert 0.8 * len(rows) < len(expected) < len(rows)
+
+    fitted = forest.fit_forests(table, fold, names, forest.ForestSettings(n_trees=5, seed=7))
+    assert_same_rows(forest.score_forests(training, fitted, out_of_bag=True).select(*expected), expected)
+
+
+def test_out_of_bag_errors_show_what_the_trees_learnt_by_heart(spark, sample_dir, tmp_path):
+    scored = frame(models.forest_out_of_bag(spark, sample_dir, tmp_path))
+    training = sql(models_sql.HOLDOUT_SPLIT, sample_dir).query("role == 'train'").drop(columns="role")
+    assert_same_rows(scored.drop(columns="prediction"), training)
+    errors = stored(spark, tmp_path, "forest_errors").pivot(index="train_start", columns="role", values="mse")
+    squares = (scored.prediction - scored.label) ** 2
+    assert errors.out_of_bag.tolist() == pytest.approx(squares.groupby(scored.train_start).mean().tolist())
+    assert (errors.out_of_bag > 4 * errors.train).all() and (errors.out_of_bag / errors.test).between(0.5, 2).all()
+
+
 @pytest.fixture(scope="module")
 def unruly(spark):
     """Stored rows whose features have heavy tails, ties, a twin and a constant, under labels that are mostly noise."""
