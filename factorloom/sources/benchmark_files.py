@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import parse_compact_day
 from factorloom.functions.values import finite, parse_decimal
-from factorloom.sources.text_files import UNFIT_FOR_NAMES, column_name, with_header
+from factorloom.sources.text_files import UNFIT_FOR_NAMES, column_name, pieces_of, with_header
 
 BENCHMARKS = ("emerging", "overseas", "large_cap")
 DATE_FIELDS = ("date_text", "date")
@@ -20,9 +20,10 @@ def benchmark_rows(lines: DataFrame, benchmarks: Sequence[str] = BENCHMARKS) ->
 
     Each file's own header says where its fields are, whatever their case and punctuation. Of repeated
     names the first counts, and a missing one gives nulls. If no file has any of them, that is an error.
+    Any field may stand in double quotes, within which a comma separates nothing.
     """
     columns = [column_name(name) for name in benchmarks]
-    split = F.transform(F.split("line", ","), lambda field: F.btrim(field, F.lit(' "')))
+    split = F.transform(pieces_of(F.col("line"), quoted=True), lambda field: F.btrim(field, F.lit(' "')))
     names = F.transform(split, lambda name: F.lower(F.regexp_replace(name, UNFIT_FOR_NAMES, "_")))
     headers = lines.where("line_no = 1").select("file_id", names.alias("names"))
     any_known, example = headers.agg(F.bool_or(F.arrays_overlap("names", F.lit(columns))), F.min("names")).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom import __main__ as command_line
 from factorloom.plans import ingest, ingest_sql, study
 from factorloom.plans.settings import FileSettings, StudySettings
+from factorloom.sources.benchmark_files import benchmark_rows
 from factorloom.sources.factor_files import STANDARD
 from factorloom.sources.text_files import field_texts
 from tests import made_up
@@ -45,6 +46,13 @@ def test_quotes_that_enclose_no_whole_field_are_ordinary(spark):
     assert read_fields(spark, lines) == [['"Best" Corp', "1"], ['5" disks', '"x'], ["a,b", ""], [""]]
 
 
+def test_quoted_commas_shift_no_field_of_a_benchmark_file(spark):
+    fields = [["Note, if any", "Date", "Large, Cap"], ["", "20040130", "0.1"], ["late, new, final", "20040227", "2"]]
+    lines = [(1, line_no, csv_line(row)) for line_no, row in enumerate(fields, 1)]
+    rows = benchmark_rows(spark.createDataFrame(lines, "file_id long, line_no long, line string"), ["large_cap"])
+    assert sorted(rows.collect()) == [(1, 2, "20040130", 0.1), (1, 3, "20040227", 2.0)]
+
+
 @pytest.fixture(scope="module")
 def twins(awkward_dir, tmp_path_factory):
     """A plain delivery as tables, and the same as folders of fully quoted text files."""
