@@ -4,6 +4,7 @@ A negative that scores far below the positive teaches nothing, and one that scor
 mislabelled, so negatives are taken from a band between the two. Scores are inner products of quantised vectors,
 which makes them exact. Blocks of anchors meet blocks of rows in tiles of bounded size, where ``segment_bounds``
 filters the pairs. Only each tile's few best are shuffled on, and blocks are by id, so no label or vector is hot.
+In the search for positives, a row goes only to the blocks that may hold anchors of its label.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ANCHOR = ("anchor_id", "content")
 ANCHORS_AT_ONCE = 128
 # A block holds about this many components at most, and is not made smaller than the second number of rows.
 BLOCK_COMPONENTS, LEAST_BLOCK = 2**22, 512
+# Labels are counted in this many buckets, however many of them there are.
+LABEL_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -87,34 +90,60 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, same_label: bool, k: int, sc
     return {name: anchors[name].take(anchor) for name in ANCHOR} | {"band": band, "vec_id": ids[item], "score": score}
 
 
+def _label_bucket() -> Column:
+    return F.pmod(F.hash("label"), F.lit(LABEL_BUCKETS))
+
+
 @dataclass(frozen=True)
-class _Tiling:
-    """Each block of anchors meets each block of ``rows``."""
+class Tiling:
+    """Where blocks of anchors meet blocks of ``rows``, given the ``n_anchors`` and ``n_rows`` of each label bucket."""
 
     rows: DataFrame
-    n_anchor_blocks: int
-    n_row_blocks: int
+    n_anchors: np.ndarray
+    n_rows: np.ndarray
+    anchor_block: int
+    row_block: int
     scale: float
 
     @classmethod
-    def of(cls, rows: DataFrame, scale: float) -> _Tiling:
-        spark, width = rows.sparkSession, F.max(F.size("embedding"))
-        n_rows, n_anchors, width = rows.agg(F.count("*"), F.count_if("is_anchor"), width).first()
-        size = min(block_rows(spark), math.ceil(BLOCK_COMPONENTS / (width or 1)))
-        to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // LEAST_BLOCK)
-        n_row_blocks = max(1, math.ceil(n_rows / size), to_fill_cores)
-        return cls(rows.drop("is_anchor"), max(1, math.ceil(n_anchors / size)), n_row_blocks, scale)
+    def of(cls, rows: DataFrame, scale: float) -> Tiling:
+        spark, census = rows.sparkSession, np.zeros((LABEL_BUCKETS, 3), np.int64)
+        measures = F.count_if("is_anchor"), F.count("*"), F.max(F.size("embedding"))
+        for bucket, *measured in rows.groupBy(_label_bucket()).agg(*measures).collect():
+            census[bucket] = measured
+        n_anchors, n_rows, widths = census.T
+        size = min(block_rows(spark), math.ceil(BLOCK_COMPONENTS / widths.max(initial=1)))
+        to_fill_cores = max(LEAST_BLOCK, math.ceil(n_rows.sum() / spark.sparkContext.defaultParallelism))
+        return cls(rows.drop("is_anchor"), n_anchors, n_rows, size, min(size, to_fill_cores), scale)
+
+    def _families(self, same_label: bool) -> list[list[int]]:
+        """Runs of buckets that are searched together: all, or as many as fill one block with their anchors."""
+        families, load = [[]], 0
+        for bucket, n_anchors in enumerate(self.n_anchors):
+            if same_label and load and load + n_anchors > self.anchor_block:
+                families, load = [*families, []], 0
+            families[-1].append(bucket)
+            load += n_anchors
+        return families
+
+    def tiled(self, anchors: DataFrame, same_label: bool) -> tuple[DataFrame, DataFrame]:
+        """Anchors and rows, once for each of their ``tile``s. A family has a tile for each two of its blocks."""
+        grids, n_tiles = [], 0
+        for family in self._families(same_label):
+            height = max(1, math.ceil(self.n_anchors[family].sum() / self.anchor_block))
+            width = max(1, math.ceil(self.n_rows[family].sum() / self.row_block))
+            grids += [(n_tiles, height, width)] * len(family)
+            n_tiles += height * width
+        corner, height, width = (F.expr(f"array{by_bucket}")[_label_bucket()].cast("long") for by_bucket in zip(*grids))
+        leftmost = corner + F.pmod(F.xxhash64("anchor_id"), height) * width
+        topmost = corner + F.pmod(F.xxhash64("vec_id"), width)
+        across = F.sequence(leftmost, leftmost + width - 1)
+        down = F.sequence(topmost, topmost + (height - 1) * width, width)
+        return anchors.withColumn("tile", F.explode(across)), self.rows.withColumn("tile", F.explode(down))
 
     def best(self, anchors: DataFrame, same_label: bool, k: int) -> DataFrame:
         """For each anchor and ``band`` from its ``low`` to its ``high``, the first ``k`` rows, by ``rank``."""
-
-        def tiles(own_id: str, n_own: int, own_step: int, n_others: int, other_step: int) -> Column:
-            first = F.pmod(F.xxhash64(own_id), F.lit(n_own)) * own_step
-            return F.explode(F.sequence(first, first + (n_others - 1) * other_step, F.lit(other_step)))
-
-        by_anchor, by_row, scale = (self.n_anchor_blocks, self.n_row_blocks), (self.n_row_blocks, 1), self.scale
-        asking = anchors.withColumn("tile", tiles("anchor_id", *by_anchor, *by_row))
-        offered = self.rows.withColumn("tile", tiles("vec_id", *by_row, *by_anchor))
+        (asking, offered), scale = self.tiled(anchors, same_label), self.scale
         found = GroupPairs(asking, offered, ["tile"]).in_turn().apply(
             lambda left, right: _search_tile(left, right, same_label, k, scale),
             "anchor_id long, content long, band int, vec_id long, score long",
@@ -138,7 +167,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding, is_anchor.alias("is_anchor"))
     rows = rows.dropna(subset=["vec_id", "label", "embedding"])
-    tiling = _Tiling.of(rows, mining.scale)
+    tiling = Tiling.of(rows, mining.scale)
     identity = "vec_id as anchor_id", "xxhash64(label, embedding) as content"
     named = rows.where("is_anchor").selectExpr(*identity, "label", "embedding")
     anchors = materialize(top_per_group(named, ANCHOR, ANCHOR, 1).drop("rank"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm import segment_bounds
-from factorloom.llm.hard_negatives import Mining, mine_hard_negatives
+from factorloom.llm.hard_negatives import Mining, Tiling, mine_hard_negatives
 from factorloom.llm.segment_bounds import LEVELS, Summarised, best_in_bands, bounds
 from factorloom.session import BLOCK_ROWS
 from tests.llm import brute_force
@@ -74,6 +74,19 @@ def test_triplets_with_a_hot_label_and_a_hot_vector(spark, block_rows):
         assert len(expected) > 3000 and mined(spark, rows, 5) == expected
 
 
+def test_rows_meet_only_the_anchors_of_their_own_labels_as_positives(spark):
+    columns = "id as vec_id", "if(id % 3 = 0, -1, id % 41) as label", "array(1.0) as embedding"
+    rows = spark.range(3000).selectExpr(*columns, "id % 5 = 0 as is_anchor")
+    anchors = rows.where("is_anchor").selectExpr("vec_id as anchor_id", "label")
+    with settings(spark, {BLOCK_ROWS: 50}):
+        tiling = Tiling.of(rows, 256)
+    asking, offered = (side.toPandas() for side in tiling.tiled(anchors, same_label=True))
+    met = asking.merge(offered, on=["tile", "label"])
+    assert len(met) == anchors.join(rows, "label").count() and not met.duplicated(["anchor_id", "vec_id"]).any()
+    assert len(offered) < 3 * 3000 and tiling.tiled(anchors, same_label=False)[1].count() == 12 * 3000
+    assert max(side.tile.value_counts().max() for side in (asking, offered)) < 2 * 50
+
+
 def test_the_ends_of_a_band_and_odd_rows(spark):
     rows = [(0, "a", [1 / 256])] * 2 + [(1, "a", [100 / 256, 9.0]), (2, "a", [-1.0]), (3, "a", [])]
     rows += [(10 + n, "b", [score / 256]) for n, score in enumerate([29, 30, 90, 91, 0, -100])]
