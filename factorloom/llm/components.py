@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import compacted
+from factorloom.llm.documents import compacted, in_fewer_tasks
 from factorloom.operators.skew import join_lookup
 
 
@@ -27,7 +27,7 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+    return in_fewer_tasks(edges.groupBy("child").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its parents, from the lowest of these."""
-    joined = join_lookup(edges, _lowest_parents(edges), ["child"])
+    joined = in_fewer_tasks(join_lookup(edges, _lowest_parents(edges), ["child"]))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
     return joined.select(child.alias("child"), F.col("lowest").alias("parent")).distinct()
 
@@ -48,7 +48,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every child has one edge only."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n_edges"))
-    return nodes.where("is_child = 1 AND n_edges > 1").count() == 0
+    return in_fewer_tasks(nodes.where("is_child = 1 AND n_edges > 1")).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

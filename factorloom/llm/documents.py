@@ -37,11 +37,15 @@ def row_key(id_column: str = "doc_id", *content: str) -> Column:
     return F.struct(id_order(id_column).alias("id"), fingerprint.alias("content"))
 
 
-def compacted(rows: DataFrame) -> DataFrame:
-    """Store a table that is far smaller than the corpus, for which shuffles are sized, and read it in fewer tasks."""
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Shuffles are sized for the corpus, so a task takes several partitions of a table that is far smaller."""
     spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_TASK)
-    return materialize(rows).coalesce(n_tasks)
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_TASK))
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Store a small table whose last step is light, taking that step in fewer tasks too."""
+    return materialize(in_fewer_tasks(rows))
 
 
 def _cuts(texts: pa.Array, max_bytes: int, max_documents: int) -> Iterator[slice]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.components import connected_components, local_roots
-from factorloom.llm.documents import NO_ID, compacted
+from factorloom.llm.documents import NO_ID, compacted, in_fewer_tasks
 from factorloom.llm.ragged import Ragged
 from factorloom.operators.blocks import per_group
 from factorloom.operators.skew import broadcast_if_small, join_lookup, top_per_group
@@ -81,7 +81,7 @@ def _cliques(members: DataFrame, crowded: DataFrame, similarity: Similarity) ->
     def centre(some):
         return {"centre": [similarity.centre(Ragged.from_lists(some["item"]))]}
 
-    crowd = join_lookup(_by_cell(members), broadcast_if_small(crowded), ["cell"])
+    crowd = join_lookup(_by_cell(members), crowded, ["cell"])
     some = top_per_group(crowd, ["cell"], [F.xxhash64("node")], CENTRE_MEMBERS).select("cell", "item")
     centres = per_group(some, ["cell"], centre, f"centre {members.schema['item'].dataType.simpleString()}")
     crowd = join_lookup(crowd, broadcast_if_small(compacted(centres)), ["cell"])
@@ -98,10 +98,11 @@ def _tiled(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
     """
     marked = F.col("aloof") if "aloof" in placed.columns else F.lit(False)
     placed = placed.withColumn("aloof", marked.eqNullSafe(True) & (F.col("cell") >= LAST_CELLS) & F.isnull("clique"))
-    parts = join_lookup(placed, broadcast_if_small(crowded), ["cell"]).groupBy("cell", "cell_load", "clique", "aloof")
+    parts = join_lookup(placed, crowded, ["cell"]).groupBy("cell", "cell_load", "clique", "aloof")
+    parts = in_fewer_tasks(parts.agg(F.sum("load").alias("load")))
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("core")
     aloof_load = F.sum(F.col("load") * F.col("aloof").cast("int")).alias("aloof_load")
-    cores = parts.agg(F.sum("load").alias("load")).groupBy("cell", "cell_load").agg(largest, aloof_load)
+    cores = parts.groupBy("cell", "cell_load").agg(largest, aloof_load)
     core_load = F.coalesce("core.load", F.lit(0))
     layout = cores.select(
         "cell",
@@ -174,7 +175,7 @@ def _compare(placed: DataFrame, similarity: Similarity) -> DataFrame:
 def _crowded(members: DataFrame, capacity: int) -> DataFrame | None:
     loads = _by_cell(members).groupBy("cell").agg(F.sum("load").alias("cell_load"))
     crowded = compacted(loads.where(F.col("cell_load") > capacity))
-    return crowded if crowded.count() else None
+    return broadcast_if_small(crowded) if crowded.count() else None
 
 
 def verified_links(
@@ -189,26 +190,27 @@ def verified_links(
     A task is given two blocks at most, each with about ``capacity`` of load. If cells are crowded, ``thin_out``
     gets the members and these cells, and may change the members' ``cells`` and mark some as ``aloof``.
     """
-    members = compacted(members)
+    members = in_fewer_tasks(materialize(members))
     crowded = _crowded(members, capacity)
     if crowded is not None and thin_out:
         members = thin_out(members, crowded)
         crowded = _crowded(members, capacity)
     if crowded is None:
         whole = {"clique": F.lit(None).cast("long"), "block": F.lit(0), "partner": F.lit(0)}
-        return compacted(_compare(_by_cell(members).withColumns(whole), similarity))
+        return in_fewer_tasks(materialize(_compare(_by_cell(members).withColumns(whole), similarity)))
 
     cliques = _cliques(members, crowded, similarity)
     placed = _by_cell(join_lookup(members, broadcast_if_small(cliques.drop("copies")), ["node"], "left"))
     compared = _compare(_tiled(placed, crowded, capacity), similarity)
     totals = cliques.groupBy("clique").agg(F.min("node").alias("reached"), F.sum("copies").alias("size"))
-    counted = join_lookup(cliques, totals, ["clique"]).withColumn("n_links", F.col("size") - F.col("copies"))
-    return compacted(compared.unionByName(counted.select(compared.columns)))
+    counted = in_fewer_tasks(join_lookup(cliques, in_fewer_tasks(totals), ["clique"]))
+    counted = counted.selectExpr("node", "reached", "size - copies as n_links")
+    return in_fewer_tasks(materialize(compared.unionByName(counted)))
 
 
 def with_links(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links`` (other rows linked directly), ``component`` (the smallest ``row`` reachable) and its id."""
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    degrees = in_fewer_tasks(links.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     components = connected_components(links.select("node", "reached"))
     facts = nodes.join(degrees, "node", "left").join(components, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1

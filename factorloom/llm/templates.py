@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import compacted
+from factorloom.llm.documents import compacted, in_fewer_tasks
 from factorloom.llm.links import LAST_CELLS
 from factorloom.operators.skew import broadcast_if_small, join_lookup
 
@@ -39,11 +39,11 @@ def set_apart(members: DataFrame, crowded: DataFrame, threshold: Fraction, most_
     A shingle's cell is the smallest ``tag`` of its holders. A member that is too far from all others by its
     lonely shingles alone leaves the crowded cells.
     """
-    placed = join_lookup(members.withColumn("cell", F.explode("cells")), broadcast_if_small(crowded), ["cell"])
+    placed = join_lookup(members.withColumn("cell", F.explode("cells")), crowded, ["cell"])
     sized = placed.groupBy("node", F.size("item").cast("long").alias("size"))
     inside = compacted(sized.agg(F.collect_list("cell").alias("crowded")))
     crowd = join_lookup(members, broadcast_if_small(inside.select("node")), ["node"])
-    facts = inside.join(_rare_shingles(crowd, most_holders), "node", "left")
+    facts = inside.join(in_fewer_tasks(_rare_shingles(crowd, most_holders)), "node", "left")
 
     least, of = threshold.as_integer_ratio()
     is_aloof = F.expr(f"((n_lonely + size(shared)) * {of + least} > size * {of - least}) <=> true")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.documents import compacted, scan_texts
+from factorloom.llm.documents import compacted, in_fewer_tasks, scan_texts
 from factorloom.llm.token_features import BLOCK_BYTES, Tokens
 
 # A document vouches for a cue in at most this many surroundings, however often it uses it.
@@ -52,10 +52,12 @@ def _cue_surroundings(toxic: DataFrame, cues: pa.Array) -> DataFrame:
                 yield {"cue": hashes[found].view(np.int64), "before": before[found], "after": after[found]}
 
     found = scan_texts(toxic, [], occurrences, "cue long, before long, after long", BLOCK_BYTES)
-    sides = found.distinct().select("cue", F.posexplode(F.array("before", "after")).alias("side", "word"))
+    found = in_fewer_tasks(found.distinct())
+    sides = found.select("cue", F.posexplode(F.array("before", "after")).alias("side", "word"))
     most_before, most_after = (F.max(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1))
     n_different = F.sum("count") / 2 - (most_before - 1) - (most_after - 1)
-    return sides.groupBy(sides.columns).count().groupBy("cue").agg(n_different.alias("n_surroundings"))
+    by_cue = in_fewer_tasks(sides.groupBy(sides.columns).count()).groupBy("cue")
+    return in_fewer_tasks(by_cue.agg(n_different.alias("n_surroundings")))
 
 
 def toxic_cues(labelled: DataFrame, min_odds_ratio: float) -> pa.Array:
@@ -84,4 +86,4 @@ def toxic_cues(labelled: DataFrame, min_odds_ratio: float) -> pa.Array:
     suspects = compacted(telling(likely, vouched))
     surroundings = _cue_surroundings(labelled.where("toxic = 1"), suspects.toArrow()["cue"].combine_chunks())
     confirmed = telling(surroundings.join(suspects, "cue"), F.least(vouched, "n_surroundings"))
-    return confirmed.select("cue").toArrow()["cue"].combine_chunks()
+    return in_fewer_tasks(confirmed.select("cue")).toArrow()["cue"].combine_chunks()
