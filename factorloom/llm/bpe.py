@@ -23,6 +23,8 @@ from factorloom.llm.perfect_hash import PerfectHash, hash_keys
 from factorloom.llm.pieces import PreTokenizer, piecewise_encoder, read_vocabulary
 from factorloom.llm.ragged import Ragged
 
+# A block's pieces and ids take up many times its bytes, in the worker and again on their way back.
+BLOCK_BYTES, MEMO_BYTES = 2**19, 2**25
 DECODED_AT_ONCE = 512
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -102,7 +104,7 @@ def encode(docs: DataFrame, vocabulary: RankVocabulary) -> DataFrame:
     There are no special tokens, so their strings are ordinary text. Every row is encoded on its own,
     whatever its id, and an existing ``token_ids`` is replaced.
     """
-    ids = text_column(lambda: piecewise_encoder(vocabulary.encode_pieces), "array<int>")
+    ids = text_column(lambda: piecewise_encoder(vocabulary.encode_pieces, MEMO_BYTES), "array<int>", BLOCK_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -128,7 +130,7 @@ def round_trip(docs: DataFrame, vocabulary: RankVocabulary, packed: bool = False
     """
 
     def prepare():
-        encode_texts = piecewise_encoder(vocabulary.encode_pieces)
+        encode_texts = piecewise_encoder(vocabulary.encode_pieces, MEMO_BYTES)
 
         def there_and_back(texts):
             lists = encode_texts(texts)
@@ -137,5 +139,5 @@ def round_trip(docs: DataFrame, vocabulary: RankVocabulary, packed: bool = False
 
         return there_and_back
 
-    both = text_column(prepare, f"token_ids {'binary' if packed else 'array<int>'}, decoded binary")
+    both = text_column(prepare, f"token_ids {'binary' if packed else 'array<int>'}, decoded binary", BLOCK_BYTES)
     return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})

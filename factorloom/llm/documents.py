@@ -57,6 +57,13 @@ def _cuts(texts: pa.Array, max_bytes: int, max_documents: int) -> Iterator[slice
         start = end
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Hand freed memory back once a task is done. Its worker lives on, and would keep the most that it ever held."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_column(
     prepare: Callable[[], Callable[[pa.StringArray], pa.Array]],
     returns: str,
@@ -74,7 +81,10 @@ def text_column(
             for cut in _cuts(texts, max_bytes, max_documents):
                 yield compute(texts[cut].cast(pa.string()))
 
-    return F.arrow_udf(by_blocks, returns)(whole_text())
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(by_blocks(batches))
+
+    return F.arrow_udf(task, returns)(whole_text())
 
 
 def scan_texts(
@@ -95,7 +105,7 @@ def scan_texts(
                 yield batch[cut].set_column(0, "text", batch["text"][cut].cast(pa.string()))
 
     def scan(batches):
-        return (pa.record_batch(columns, schema=arrow_schema) for columns in compute(blocks(batches)))
+        return _then_release(pa.record_batch(columns, schema=arrow_schema) for columns in compute(blocks(batches)))
 
     return docs.select(whole_text().alias("text"), *beside).mapInArrow(scan, schema)
 

@@ -92,9 +92,11 @@ class Memo:
         return results
 
 
-def piecewise_encoder(encode: Callable[[list[str]], list[bytes]]) -> Callable[[pa.StringArray], pa.ListArray]:
+def piecewise_encoder(
+    encode: Callable[[list[str]], list[bytes]], room: int = MEMO_BYTES
+) -> Callable[[pa.StringArray], pa.ListArray]:
     """An encoder of whole texts, from one that gives each piece's ids as the bytes of 32-bit integers."""
-    memo = Memo(encode)
+    memo = Memo(encode, room)
 
     def encode_texts(texts):
         pieces, positions = cut_pieces(texts)

@@ -64,6 +64,13 @@ def test_another_rank_file_is_encoded_as_by_the_library(jumbled_texts):
     assert ids.to_pylist() == list(map(brute_force.rank_encoder(name).encode_ordinary, jumbled_texts))
 
 
+@pytest.mark.parametrize("room", [0, 50_000])
+def test_an_encoder_that_has_run_out_of_room_gives_the_same_ids(vocabulary, rank_encoder, jumbled_texts, room):
+    encode_texts, texts = piecewise_encoder(vocabulary.encode_pieces, room), pa.array(jumbled_texts)
+    ids = pa.concat_arrays([encode_texts(texts[start : start + 50]) for start in range(0, len(texts), 50)])
+    assert ids.to_pylist() == list(map(rank_encoder.encode_ordinary, jumbled_texts))
+
+
 def test_the_first_tier_answers_exactly_the_whole_tokens(vocabulary, rank_encoder):
     tokens = rank_encoder.decode_tokens_bytes(range(rank_encoder.n_vocab))
     assert vocabulary.whole_ranks(tokens).tolist() == list(range(len(tokens)))
