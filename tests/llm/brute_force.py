@@ -102,7 +102,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = []
     for kind, pattern, group, least in forms:
         matches = re.finditer(pattern, text or "")
-        found += [(kind, *match.span(group)) for match in matches if len(match[group]) >= least]
+        found += [(kind, *match.span()) for match in matches if len(match[group]) >= least]
     return sorted(found, key=lambda secret: secret[1])
 
 

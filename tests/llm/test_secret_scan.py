@@ -61,6 +61,16 @@ def test_known_forms_in_jumbled_and_odd_texts(scan):
     assert {kind for secrets in found for kind, *_ in secrets} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long(scan):
+    texts = ["🙂 API_KEY' = '12345678'", "password = 1234567", f"token:{'a' * 32}", f"secret=AKIA{'B' * 12}"]
+    assert scan(texts) == [
+        [("assign", 2, 22)],
+        [],
+        [("assign", 0, 38), ("hex", 6, 38)],
+        [("assign", 0, 23), ("access", 7, 23)],
+    ]
+
+
 def test_random_strings_are_found_by_the_librarys_token_counts(scan):
     chance, encoder = random.Random(1), brute_force.rank_encoder()
     alphabets = [string.ascii_letters + "+/", string.ascii_uppercase, string.ascii_lowercase]
@@ -72,7 +82,7 @@ def test_random_strings_are_found_by_the_librarys_token_counts(scan):
 
 def test_digests_identifiers_and_covered_strings_are_not_random(scan):
     assert not any(scan([*HARMLESS, *ODD_TEXTS[:-1]]))
-    assert scan([f"password: {KEY} or {KEY}"]) == [[("assign", 10, 34), ("random", 38, 62)]]
+    assert scan([f"password: {KEY} or {KEY}"]) == [[("assign", 0, 34), ("random", 38, 62)]]
 
 
 def test_a_ratio_right_at_the_limit_counts(scan):
