@@ -189,6 +189,22 @@ def test_neither_batches_nor_bins_change_a_prediction(spark, curved, monkeypatch
     assert_same_rows(in_batches, at_once, tolerance=0)
 
 
+def test_trees_that_fit_a_task_are_grown_without_histograms(spark, curved):
+    trunks = frame(forest.fit_forests(*task(spark, curved)).trunks)
+    assert sorted(trunks.node) == trees.roots(100).tolist() and (trunks.feature == trees.BELOW).all()
+
+
+def test_exact_gains_are_worked_out_for_few_splits_yet_the_best_is_found(monkeypatch):
+    rng, exact, counted = np.random.default_rng(6), trees.gains, []
+    codes, weights = rng.integers(0, 3000, (5, 20_000)), rng.integers(1, 5, 20_000)
+    labels = rng.integers(0, trees.TOP_LABEL, 20_000)
+    monkeypatch.setattr(trees, "gains", lambda *sums: counted.append(sums[0].size) or exact(*sums))
+    root = Branches.grow(np.full(20_000, trees.roots(1)[0]), codes, weights, labels, 1)
+    left = [np.cumsum([np.bincount(own, values, 3000) for own in codes], 1) for values in (weights, weights * labels)]
+    gains = exact(*left, weights.sum(), weights @ labels)
+    assert gains[root.feature[0], root.value[0]] == gains.max() and sum(counted) < codes.size / 100
+
+
 def test_an_svr_that_does_not_converge_raises(spark, curved):
     with pytest.raises(RuntimeError, match="did not converge"):
         svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
