@@ -1,5 +1,6 @@
 """The neighbour search against comparing every pair of rows."""
 
+import re
 from datetime import date
 
 import hypothesis
@@ -13,7 +14,7 @@ from hypothesis.extra.numpy import arrays
 from factorloom.functions.neighbours import DonorBlock
 from factorloom.functions.regions import Axes, Regions
 from factorloom.operators import imputation
-from factorloom.operators.donor_search import REGION_ROWS
+from factorloom.operators.donor_search import REGION_ROWS, Districts
 from factorloom.plans import panels, panels_sql
 from factorloom.session import BLOCK_ROWS, materialize
 from tests import brute_force
@@ -103,6 +104,27 @@ def test_donors_dealt_into_a_few_large_regions(spark):
     assert_same_rows(cells, brute_force.nearest_donors(rows, names).drop(columns="second"))
 
 
+def test_a_probe_is_sent_once_for_all_its_regions_in_a_district(spark):
+    districts = Districts.of(spark, dict.fromkeys(range(600), 70_000) | {600: 2_500_000})
+    sent = dict(districts.deal(pa.table({"probe": [b"a"]}), np.zeros(700, int), np.arange(700)))
+    assert len(sent) < 60 and all(len(probes) == 1 for probes in sent.values())
+    assert [region for probes in sent.values() for region in probes["regions"][0].as_py()] == [*range(601), 600, 600]
+
+
+def test_donors_are_shuffled_once_for_both_visits_and_all_turns(spark, capsys):
+    chance, names = np.random.default_rng(4), list("abcd")
+    rows = pd.DataFrame(chance.normal(size=(1200, 4)), columns=names).mask(chance.random((1200, 4)) < 0.2)
+    rows[:500] = 0.0
+    rows = rows.assign(security_id=[f"S{n:06}" for n in rows.index], month_end=date(2004, 1, 31))
+    with settings(spark, {BLOCK_ROWS: 25}):
+        panel = materialize(spark.createDataFrame(pa.Table.from_pandas(rows)))
+        cells = imputation.nearest_donors(panel, names).drop("donors")
+        found = pd.DataFrame(cells.collect(), columns=cells.columns)
+    assert_same_rows(found, brute_force.nearest_donors(rows, names).drop(columns="second"))
+    cells.explain()
+    assert re.search(r"ReusedExchange \[district#\d+, region#", capsys.readouterr().out)
+
+
 @pytest.fixture(params=[("sample_dir", 100), ("awkward_dir", 40)], ids=["sample", "hot keys"])
 def data_dir(spark, request):
     """Tables, with blocks so small that the search has many regions to choose from."""
