@@ -61,6 +61,15 @@ def test_one_shuffle_leads_from_parsed_lines_to_labels_and_nothing_is_parsed_aga
     assert plans.count("Exchange") == 1 and "split(" not in plans
 
 
+def test_both_targets_are_labelled_in_one_pass(spark, awkward_dir, monkeypatch):
+    stages, store, passes = study.Study.at(spark, awkward_dir, None, STANDARD_STUDY), study.materialize, []
+    monkeypatch.setattr(study, "materialize", lambda rows: passes.append(rows) or store(rows))
+    for target in panel_steps.TARGETS:
+        expected = brute_force.labelled(sql(ingest_sql.FACTOR_ROWS, awkward_dir), target)
+        assert_same_rows(stages.labelled(target).select(*KEY, "label"), expected[[*KEY, "label"]])
+    assert len(passes) == 1
+
+
 def test_holdout_report(spark, awkward_dir, prepared, tmp_path):
     names = brute_force.best_features(prepared["ret_score"])
     train, test = brute_force.split(prepared["ret_score"], date(2002, 12, 31), date(2003, 2, 28))
