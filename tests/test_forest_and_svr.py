@@ -205,6 +205,17 @@ def test_exact_gains_are_worked_out_for_few_splits_yet_the_best_is_found(monkeyp
     assert gains[root.feature[0], root.value[0]] == gains.max() and sum(counted) < codes.size / 100
 
 
+def test_a_task_finishes_nodes_of_several_blocks_as_histograms_would(spark, curved):
+    rows, fold, names = task(spark, curved)
+    few, scored = forest.ForestSettings(n_trees=4, max_depth=4, n_bins=2), []
+    for block_rows, has_splits in ((200, False), (80, True)):
+        with settings(spark, {BLOCK_ROWS: block_rows}):
+            fitted = forest.fit_forests(rows, fold, names, few)
+        assert (fitted.trunks.count() > few.n_trees) == has_splits
+        scored.append(frame(forest.score_forests(folds.tested_rows(rows, fold), fitted)))
+    assert_same_rows(*scored, tolerance=0)
+
+
 def test_an_svr_that_does_not_converge_raises(spark, curved):
     with pytest.raises(RuntimeError, match="did not converge"):
         svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
