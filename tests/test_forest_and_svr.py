@@ -14,6 +14,7 @@ from factorloom.operators import folds, forest, split_search, svr
 from factorloom.operators.training_blocks import TrainingBlocks
 from factorloom.plans import models, models_sql
 from factorloom.session import BLOCK_ROWS, materialize
+from factorloom.sources.tables import OutputFolder
 from tests import brute_force
 from tests.brute_force import KEY
 from tests.support import assert_same_rows, frame, settings, sql, stored
@@ -216,6 +217,17 @@ def test_a_task_finishes_nodes_of_several_blocks_as_histograms_would(spark, curv
     assert_same_rows(*scored, tolerance=0)
 
 
+def test_new_trees_vote_where_they_grow_as_stored_ones_would(spark, curved, tmp_path, capsys):
+    rows, fold, names = task(spark, curved)
+    few = forest.ForestSettings(n_trees=8)
+    scored = forest.forecast_forest(rows, fold, names, few)
+    scored.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("records#" in columns for columns in shuffled) and not any("tops#" in columns for columns in shuffled)
+    kept = models.stored_forests(forest.fit_forests(rows, fold, names, few), OutputFolder.at(spark, tmp_path))
+    assert_same_rows(scored, forest.score_forests(folds.tested_rows(rows, fold), kept), tolerance=0)
+
+
 def test_an_svr_that_does_not_converge_raises(spark, curved):
     with pytest.raises(RuntimeError, match="did not converge"):
         svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
