@@ -228,6 +228,13 @@ def test_new_trees_vote_where_they_grow_as_stored_ones_would(spark, curved, tmp_
     assert_same_rows(scored, forest.score_forests(folds.tested_rows(rows, fold), kept), tolerance=0)
 
 
+@pytest.mark.parametrize("place, n_groves", [(1, 2), (2, 7)], ids=["whole trees", "nodes below the roots"])
+def test_groves_are_even_and_fewer_where_their_trees_share_all_rows(place, n_groves):
+    nodes = pd.DataFrame({"node": trees.roots(100) + place - 1, "fold": 0, "feature": trees.BELOW, "value": 0})
+    sizes = forest._with_groves(nodes.assign(weight=65_000), 0, 1_000_000, 1).value.value_counts()
+    assert len(sizes) == n_groves and sizes.max() - sizes.min() <= 1
+
+
 def test_an_svr_that_does_not_converge_raises(spark, curved):
     with pytest.raises(RuntimeError, match="did not converge"):
         svr.fit_svr(*task(spark, curved), svr.SvrSettings(max_passes=1))
