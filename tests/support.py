@@ -1,6 +1,7 @@
 """Helpers for running SQL beside Spark and comparing tables."""
 
 import csv
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -116,3 +117,12 @@ def stop_at(monkeypatch, table_name: str, label: str = "") -> None:
         return publish(table, die if doomed else save, kind, given)
 
     monkeypatch.setattr(Table, "publish", publish_or_die)
+
+
+def with_peak_bytes(compute):
+    """The result of ``compute``, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.functions import trees
+from factorloom.functions.kernels import Kernel
 from factorloom.functions.trees import LEAF, OPEN, Branches, Trunk
+from factorloom.functions.values import lottery
 from factorloom.operators import folds, forest, split_search, svr
 from factorloom.operators.training_blocks import TrainingBlocks
 from factorloom.plans import models, models_sql
@@ -17,7 +19,7 @@ from factorloom.session import BLOCK_ROWS, materialize
 from factorloom.sources.tables import OutputFolder
 from tests import brute_force
 from tests.brute_force import KEY
-from tests.support import assert_same_rows, frame, settings, sql, stored
+from tests.support import assert_same_rows, frame, settings, sql, stored, with_peak_bytes
 
 MONTHS = [date(2003, 12, 31), date(2004, 1, 31), date(2004, 2, 29)]
 FEATURES = ["a", "b", "c"]
@@ -251,6 +253,25 @@ def test_svr_is_close_to_the_exact_model(spark, curved, block_rows, scale):
     assert scored[scored.a == 0.5].prediction.nunique() == 1
 
 
+def test_svr_scores_a_block_in_small_lots_and_equal_points_still_tie():
+    rng = np.random.default_rng(7)
+    distinct, weights = rng.random((3, 10)), rng.normal(size=9)
+    points, kernel = np.resize(distinct, (2**16 + 1, 10)), Kernel(0.7, rng.random((8, 10)))
+    predictions, peak = with_peak_bytes(lambda: kernel.predict(points, weights))
+    assert predictions == pytest.approx(kernel.design(points) @ weights) and len(set(predictions)) == 3
+    assert peak < points.nbytes / 2
+
+
+def test_landmarks_are_the_rows_of_lowest_lot_though_few_rows_are_sorted(spark, curved, capsys):
+    rows, fold, names = task(spark, curved.drop_duplicates(FEATURES))
+    points, few = rows.withColumn("point", F.array(*names)), svr.SvrSettings(n_landmarks=16)
+    landmarks = svr._landmarks(points, fold, few)
+    lowest = folds.training_rows(points, fold).orderBy(lottery(few.seed, *KEY)).take(16)
+    assert landmarks.first().landmarks == [row.point for row in lowest]
+    landmarks.explain("formatted")
+    assert re.search(r"Join condition: .*ticket#\d+ \* ", capsys.readouterr().out)
+
+
 def test_svr_repeats_exactly_whatever_the_row_order(spark, curved):
     first, second = svr.forecast_svr(*task(spark, curved)), svr.forecast_svr(*task(spark, curved[::-1], 5))
     assert_same_rows(first, second, tolerance=0)
