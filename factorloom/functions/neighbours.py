@@ -5,7 +5,7 @@ The distance between two points is the root mean squared difference over the fea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -17,7 +17,9 @@ LEAF_DONORS = 96
 SEED_LEVELS = 3
 # Points and donors screened at once; their scores stay within the processor's cache.
 POINTS_AT_ONCE, DONORS_AT_ONCE = 2048, 192
-MEASURED_AT_ONCE = 2**14
+MEASURED_AT_ONCE = 2**12
+# Rows are converted in lots of this many, so that a block is never copied whole.
+ROWS_AT_ONCE = 2**10
 # Screening errs by less than this many units of rounding, relative to the squared lengths.
 SCREENING_ULPS = 128
 
@@ -38,6 +40,23 @@ def _leading(groups: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([np.ones(min(k, len(groups)), bool), groups[k:] != groups[:-k]])
 
 
+def _lots(n_rows: int, size: int = ROWS_AT_ONCE) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
+def _first_copies(rows: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the first ``k`` of any identical rows. Only rows that share a checksum are compared."""
+    rows = np.ascontiguousarray(rows)
+    words = rows.view(np.uint32)
+    factors = np.random.default_rng(0).integers(2**63, size=words.shape[1], dtype=np.uint64) | 1
+    checksums = np.concatenate([words[lot] @ factors for lot in _lots(len(rows))])
+    ascending = np.sort(checksums)
+    suspects = np.flatnonzero(np.isin(checksums, ascending[~_leading(ascending, k)]))
+    as_bytes = rows.view(f"V{rows[0].nbytes}").ravel()[suspects]
+    order = np.argsort(as_bytes, kind="stable")
+    return np.delete(np.arange(len(rows)), suspects[order[~_leading(as_bytes[order], k)]])
+
+
 class _Shortlist:
     """The ``k`` nearest donors so far of each ``wanted`` cell of some points. Cells are numbered row by row."""
 
@@ -70,20 +89,25 @@ class _Screen:
     """
 
     def __init__(self, donors: np.ndarray, members: np.ndarray, axes: Axes):
-        images, depth = axes.images(donors[members]), max(1, len(members) // LEAF_DONORS).bit_length() - 1
+        images, self.gappy = np.empty((len(axes.directions), len(members))), np.zeros(donors.shape[1], bool)
+        self.centre, self.most_gaps, largest = axes.middle, 0, 0.0
+        for lot in _lots(len(members)):
+            rows = donors.take(members[lot], axis=0)
+            images[:, lot], largest = axes.images(rows), max(largest, np.abs(_centred(rows, self.centre)).max())
+            if (gaps := np.isnan(rows)).any():
+                self.gappy |= gaps.any(axis=0)
+                self.most_gaps = max(self.most_gaps, axes.gaps(rows).sum(axis=1).max())
+        self.scale, depth = largest or 1.0, max(1, len(members) // LEAF_DONORS).bit_length() - 1
         tree = Regions.halving(images[:, :: LEAF_DONORS // SAMPLE_PER_LEAF], depth, axes.variances)
         leaves = tree.locate(images)
         order = np.argsort(leaves, kind="stable")
         self.members, self.tree, self.axes = members[order], tree.fitted(images[:, order], leaves[order]), axes
         self.starts, self.n_screened = np.searchsorted(leaves[order], np.arange(2 ** (depth + 1) + 1)), 0
-        donors = donors[self.members]
-        self.most_gaps = axes.gaps(donors).sum(axis=1).max()
-        known, self.centre = ~np.isnan(donors), axes.middle
-        centred = _centred(donors, self.centre)
-        self.scale = np.abs(centred).max() or 1.0
-        centred = (centred.T / self.scale).astype(np.float32, order="C")
-        self.gappy = ~known.all(axis=0)
-        self.linear = np.vstack([np.ones(len(donors), np.float32), known.T[self.gappy], centred])
+        self.linear = np.ones((1 + self.gappy.sum() + len(self.gappy), len(members)), np.float32)
+        known, centred = np.split(self.linear[1:], [self.gappy.sum()])
+        for lot in _lots(len(members)):
+            rows = donors.take(self.members[lot], axis=0)
+            known[:, lot], centred[:, lot] = ~np.isnan(rows.T[self.gappy]), _centred(rows, self.centre).T / self.scale
         self.squares = centred**2
 
     def _weights(self, points: np.ndarray, radius: np.ndarray, varying: np.ndarray) -> np.ndarray:
@@ -106,7 +130,11 @@ class _Screen:
         # The features that all points have share one term of the product, as do those that all donors have.
         always = known.all(axis=0)
         varying = known.any(axis=0) & ~always
-        terms = np.vstack([self.linear, always.astype(np.float32) @ self.squares, self.squares[varying]]).T.copy()
+        shared = always.astype(np.float32)[None] @ self.squares
+
+        def terms(start: int, end: int) -> np.ndarray:
+            return np.concatenate([self.linear[:, start:end], shared[:, start:end], self.squares[varying, start:end]])
+
         if len(unbounded := np.flatnonzero(np.isinf(shortlist.radius))):
             weights = self._weights(points[unbounded], np.zeros(len(unbounded)), varying)
             point, donor = map(np.concatenate, zip(*self._seeds(points[unbounded], weights, terms, 2 * shortlist.k)))
@@ -116,7 +144,7 @@ class _Screen:
         weights, lot, n_passed = self._weights(points, shortlist.radius, varying), [], 0
         for leaf, near in self.tree.within(shadows, shortlist.radius, self.tree.depth, each):
             for start in range(self.starts[leaf], self.starts[leaf + 1], DONORS_AT_ONCE):
-                own = terms[start : min(start + DONORS_AT_ONCE, self.starts[leaf + 1])]
+                own = terms(start, min(start + DONORS_AT_ONCE, self.starts[leaf + 1])).T
                 point, member = np.divmod(np.flatnonzero(weights.take(near, axis=0) @ own.T <= 1e-30), len(own))
                 lot.append((near[point], self.members[start + member]))
                 n_passed, self.n_screened = n_passed + len(point), self.n_screened + len(near) * len(own)
@@ -126,13 +154,13 @@ class _Screen:
         if lot:
             yield tuple(map(np.concatenate, zip(*lot)))
 
-    def _seeds(self, points: np.ndarray, weights: np.ndarray, terms: np.ndarray, n_seeds: int) -> Iterator[tuple]:
+    def _seeds(self, points: np.ndarray, weights: np.ndarray, terms: Callable, n_seeds: int) -> Iterator[tuple]:
         """Pairs of each point and the donors that seem nearest in its own part of the tree."""
         levels = min(SEED_LEVELS, self.tree.depth)
         homes = self.tree.locate(self.axes.images(points)) >> levels
         for home in np.unique(homes):
             point, (start, end) = np.flatnonzero(homes == home), self.starts[[home << levels, home + 1 << levels]]
-            scores = weights[point] @ terms[start : min(end, start + (DONORS_AT_ONCE << levels))].T
+            scores = weights[point] @ terms(start, min(end, start + (DONORS_AT_ONCE << levels)))
             best = scores.argpartition(n_seeds)[:, :n_seeds] if scores.shape[1] > n_seeds else scores.argsort()
             self.n_screened += scores.size
             yield np.repeat(point, best.shape[1]), self.members[start + best.ravel()]
@@ -147,9 +175,7 @@ class DonorBlock:
 
     def __init__(self, donors: np.ndarray, k: int, axes: Axes | None = None):
         # Ties go to the earlier donor, so only the first k of any identical donors can be chosen.
-        as_bytes = np.ascontiguousarray(donors).view(f"V{donors[0].nbytes}").ravel()
-        order = np.argsort(as_bytes, kind="stable")
-        self.positions = np.sort(order[_leading(as_bytes[order], k)])
+        self.positions = _first_copies(donors, k)
         self.donors, self.k, self.axes, self._built = donors, k, axes or Axes.principal(donors), {}
         self.known = ~np.isnan(donors)[self.positions]
         self.common = 2 * self.known.sum(axis=0) > len(self.known)
@@ -178,8 +204,7 @@ class DonorBlock:
                 shortlist = _Shortlist(points[some], wanted[some] & features, radius[some], self.k)
                 for screen in screens:
                     for point, donor in screen.passing(shortlist):
-                        for first in range(0, len(point), MEASURED_AT_ONCE):
-                            lot = slice(first, first + MEASURED_AT_ONCE)
+                        for lot in _lots(len(point), MEASURED_AT_ONCE):
                             shortlist.offer(point[lot], donor[lot], self.donors[donor[lot]])
                 point, feature = np.divmod(shortlist.cell, points.shape[1])
                 found.append((some[point], feature, shortlist.donor, shortlist.distance))

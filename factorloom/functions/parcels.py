@@ -14,7 +14,7 @@ def packed(rows: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpacked(parcels: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+def unpacked(parcels: Iterable[pa.BinaryScalar]) -> Iterator[pa.RecordBatch]:
     """The rows of ``packed`` tables, opened one at a time."""
     for parcel in parcels:
         yield from pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))

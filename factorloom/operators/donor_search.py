@@ -184,9 +184,10 @@ def _by_region(donors: DataFrame, homes: Callable[[pa.Table], np.ndarray]) -> Da
         for lot in in_lots(batches, limit):
             regions = np.concatenate([homes(some) for some in in_lots(lot.to_batches(), LOCATED_AT_ONCE)])
             order = np.argsort(regions, kind="stable")
-            lot = lot.select([*KEY, "point"]).take(order)
-            parcels = [(region, len(lot[own]), packed(lot[own])) for region, own in _runs(regions[order])]
+            groups = ((region, lot.select([*KEY, "point"]).take(order[own])) for region, own in _runs(regions[order]))
+            parcels = [(region, len(rows), packed(rows)) for region, rows in groups]
             yield pa.record_batch(list(map(list, zip(*parcels))), ["region", "n_donors", "parcel"])
+        pa.default_memory_pool().release_unused()
 
     return materialize(donors.mapInArrow(pack, "region long, n_donors long, parcel binary"))
 
@@ -299,7 +300,7 @@ class DonorSearch:
             visitors, found = arrived.filter(pc.invert(arrived["is_found"]))["parcel"], [schema.empty_table()]
             found += [pa.table(some).cast(schema) for some in unpacked(arrived.filter(arrived["is_found"])["parcel"])]
             for region in district["region"].unique().to_pylist() if len(visitors) else []:
-                parcels = district["parcel"].filter(pc.equal(district["region"], region))
+                parcels = (district["parcel"][at] for at in np.flatnonzero(district["region"].to_numpy() == region))
                 for residents in in_lots(unpacked(parcels), limit):
                     block = None
                     for probes in in_lots(_visitors(visitors, region), PROBES_AT_ONCE):
@@ -309,6 +310,8 @@ class DonorSearch:
                         found.append(pa.table(_candidates(probes, residents, block), schema=schema))
                     if block and effort is not None:
                         effort.add(block.n_screened)
+                    # Otherwise this block would still be held while the next is unpacked.
+                    del block, residents
             pa.default_memory_pool().release_unused()
             return pa.concat_tables(found)
 

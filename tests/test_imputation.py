@@ -19,7 +19,7 @@ from factorloom.plans import panels, panels_sql
 from factorloom.session import BLOCK_ROWS, materialize
 from tests import brute_force
 from tests.brute_force import KEY
-from tests.support import assert_same_rows, frame, settings, sql, stored
+from tests.support import assert_same_rows, frame, settings, sql, stored, with_peak_bytes
 
 COORDINATES = st.sampled_from([np.nan, 0.0, 1.0, 2.0, -1.0, 0.1, 0.1000001, 1e-9, 1e6, 1e6 + 1, -1e30])
 POINTS = arrays(float, st.tuples(st.integers(1, 30), st.just(4)), elements=COORDINATES, fill=st.nothing())
@@ -86,6 +86,14 @@ def test_distances_worked_out_grow_far_less_than_the_pairs_of_rows(spark, tmp_pa
     assert efforts[1] < 65 * efforts[0] and efforts[1] < 0.4 * len(rows) * cells.security_id.nunique()
 
 
+def test_searching_a_block_takes_less_memory_than_two_copies_of_it():
+    donors = np.ascontiguousarray(correlated_panel(60_000).iloc[:, :22])
+    axes, points = Axes.principal(donors[::31]), donors[:5000:50]
+    radius = np.full(len(points), np.inf)
+    found, peak = with_peak_bytes(lambda: DonorBlock(donors, 2, axes).nearest(points, np.isnan(points), radius))
+    assert len(found[0]) == 2 * np.isnan(points).sum() and peak < 2 * donors.nbytes
+
+
 def test_worked_example(spark):
     numbers = [(1.0, 2.0, None), (3.0, 4.0, 3.0), (None, 6.0, 5.0), (8.0, 8.0, 7.0), (None, None, None)]
     rows = [(f"S{n}", date(2004, 1, 31), *row) for n, row in enumerate(numbers)]
