@@ -42,6 +42,8 @@ MOST_LEVELS = 12
 LEAST_SAMPLE = 2048
 # Gaps in a donor loosen the bound, so donors with up to each of these numbers of them have regions of their own.
 GAP_CLASSES = (0, 1, 2**31)
+# For the same reason, a donor with gaps takes about this many times the work of a complete one.
+GAPPY_WORK = 16
 # There are this many districts for each shuffle partition, or more if each would exceed that many blocks of donors.
 DISTRICTS_PER_PARTITION, DISTRICT_BLOCKS = 3, 8
 # A task unpacks this many probes at a time, and routes no more than could make that many visits.
@@ -113,6 +115,14 @@ class DonorMap:
         """Probes go with the largest class of donors."""
         return self._homes(_pools(probes), stacked(probes["point"]), self.largest_class)
 
+    def loads(self, n_donors: Mapping[int, int]) -> dict[int, int]:
+        """How much of a district each region fills: its donors, or as many average ones as would take its work."""
+        region, sizes = np.array(list(n_donors.items()), np.int64).reshape(-1, 2).T
+        has_gaps = region // (len(self.tree.low) + 1) % len(GAP_CLASSES) > 0
+        work = sizes * np.where(has_gaps, GAPPY_WORK, 1)
+        loads = np.maximum(sizes, work * (sizes.sum() / max(1, work.sum()))).astype(np.int64)
+        return dict(zip(region.tolist(), loads.tolist()))
+
     def away(self, probes: pa.Table, slack: float) -> np.ndarray:
         """Each (probe, region) besides its home that could hold a donor within its ``radius`` over ``slack``."""
         pools, points, visits = _pools(probes), stacked(probes["point"]), [np.empty((2, 0), np.int64)]
@@ -150,7 +160,7 @@ class Districts(NamedTuple):
 
     @classmethod
     def of(cls, spark: SparkSession, n_donors: Mapping[int, int]) -> Districts:
-        """From the number of donors in each region."""
+        """From the number of donors in each region, or the number that they count for."""
         region, sizes = np.array(sorted(n_donors.items()), np.int64).reshape(-1, 2).T
         share = math.ceil(sizes.sum() / (DISTRICTS_PER_PARTITION * shuffle_partitions(spark)))
         capacity = min(max(REGION_ROWS // DISTRICT_BLOCKS, share), DISTRICT_BLOCKS * block_rows(spark))
@@ -210,7 +220,7 @@ class DonorIndex:
         parcels = _by_region(donors, regions.donor_homes if regions else _pools)
         # The calendar and the tree's depth bound the number of regions.
         sizes = dict(parcels.groupBy("region").sum("n_donors").collect()) if regions else n_donors
-        districts = Districts.of(spark, sizes)
+        districts = Districts.of(spark, regions.loads(sizes) if regions else sizes)
         parcels = parcels.join(F.broadcast(spark.createDataFrame(pa.table(districts._asdict()))), "region")
         district = "int(first + pmod(xxhash64(parcel), n_parts)) as district"
         return cls(parcels.selectExpr(district, "region", "parcel"), districts, regions, plan.slack)

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from factorloom.functions.neighbours import DonorBlock
+from factorloom.functions.parcels import unpacked
 from factorloom.functions.regions import Axes, Regions
 from factorloom.operators import imputation
-from factorloom.operators.donor_search import REGION_ROWS, Districts
+from factorloom.operators.donor_search import REGION_ROWS, Districts, DonorIndex
 from factorloom.plans import panels, panels_sql
 from factorloom.session import BLOCK_ROWS, materialize
 from tests import brute_force
@@ -119,6 +120,19 @@ def test_a_probe_is_sent_once_for_all_its_regions_in_a_district(spark):
     assert [region for probes in sent.values() for region in probes["regions"][0].as_py()] == [*range(601), 600, 600]
 
 
+def test_the_donors_with_gaps_which_every_probe_meets_are_shared_among_tasks(spark):
+    points = np.random.default_rng(5).normal(size=(40_000, 4))
+    points[:1200, :2] = np.nan
+    rows = pd.DataFrame(points, columns=list("abcd")).assign(month_end=date(2004, 1, 31), pool=0)
+    panel = spark.createDataFrame(pa.Table.from_pandas(rows.assign(security_id=rows.index.astype(str))))
+    with settings(spark, {BLOCK_ROWS: 1000}):
+        index = DonorIndex.build(panel.selectExpr(*KEY, "pool", "array(a, b, c, d) as point"), {0: len(rows)}, None)
+    parcels = index.donors.toArrow()
+    n_gaps = pd.Series([sum(lot["point"].flatten().null_count for lot in unpacked([one])) for one in parcels["parcel"]])
+    by_district = n_gaps.groupby(parcels["district"].to_numpy()).sum()
+    assert by_district.sum() == 2400 and (by_district > 0).sum() > 1 and by_district.max() < 2000
+
+
 def test_donors_are_shuffled_once_for_both_visits_and_all_turns(spark, capsys):
     chance, names = np.random.default_rng(4), list("abcd")
     rows = pd.DataFrame(chance.normal(size=(1200, 4)), columns=names).mask(chance.random((1200, 4)) < 0.2)
