@@ -12,11 +12,14 @@ import numpy as np
 from factorloom.functions.regions import SAMPLE_PER_LEAF, Axes, Regions
 
 # Donors are ruled out in leaves of this many to twice as many.
-LEAF_DONORS = 96
+LEAF_DONORS = 192
 # A point without a radius gets one from the donors in the node this many levels above its own leaf.
-SEED_LEVELS = 3
-# Points and donors screened at once; their scores stay within the processor's cache.
-POINTS_AT_ONCE, DONORS_AT_ONCE = 2048, 192
+SEED_LEVELS = 2
+# Points walk through the tree in this many parties, if their sizes then lie within these bounds. Each walk has
+# a fixed cost for every leaf, while each feature that only some of a party have lengthens its products.
+N_PARTIES, PARTY_SIZES = 6, (2**10, 2**13)
+# Donors and pairs screened at once; their scores stay within the processor's cache.
+DONORS_AT_ONCE, PAIRS_AT_ONCE = 512, 24_000
 MEASURED_AT_ONCE = 2**12
 # Rows are converted in lots of this many, so that a block is never copied whole.
 ROWS_AT_ONCE = 2**10
@@ -101,14 +104,14 @@ class _Screen:
         tree = Regions.halving(images[:, :: LEAF_DONORS // SAMPLE_PER_LEAF], depth, axes.variances)
         leaves = tree.locate(images)
         order = np.argsort(leaves, kind="stable")
-        self.members, self.tree, self.axes = members[order], tree.fitted(images[:, order], leaves[order]), axes
+        self.members, self.axes = members[order], axes
+        self.tree = tree.fitted(images.take(order, axis=1), leaves[order]).in_single_precision()
         self.starts, self.n_screened = np.searchsorted(leaves[order], np.arange(2 ** (depth + 1) + 1)), 0
-        self.linear = np.ones((1 + self.gappy.sum() + len(self.gappy), len(members)), np.float32)
-        known, centred = np.split(self.linear[1:], [self.gappy.sum()])
+        self.linear = np.ones((len(members), 1 + self.gappy.sum() + len(self.gappy)), np.float32)
+        known, self.centred = np.hsplit(self.linear[:, 1:], [self.gappy.sum()])
         for lot in _lots(len(members)):
             rows = donors.take(self.members[lot], axis=0)
-            known[:, lot], centred[:, lot] = ~np.isnan(rows.T[self.gappy]), _centred(rows, self.centre).T / self.scale
-        self.squares = centred**2
+            known[lot], self.centred[lot] = ~np.isnan(rows[:, self.gappy]), _centred(rows, self.centre) / self.scale
 
     def _weights(self, points: np.ndarray, radius: np.ndarray, varying: np.ndarray) -> np.ndarray:
         """Rows whose product with a donor's terms is above zero only if it is outside the radius.
@@ -130,40 +133,52 @@ class _Screen:
         # The features that all points have share one term of the product, as do those that all donors have.
         always = known.all(axis=0)
         varying = known.any(axis=0) & ~always
-        shared = always.astype(np.float32)[None] @ self.squares
+        shares = np.column_stack([always, np.eye(len(always))[:, varying]]).astype(np.float32)
 
         def terms(start: int, end: int) -> np.ndarray:
-            return np.concatenate([self.linear[:, start:end], shared[:, start:end], self.squares[varying, start:end]])
+            return np.concatenate([self.linear[start:end], self.centred[start:end] ** 2 @ shares], axis=1).T.copy()
 
         if len(unbounded := np.flatnonzero(np.isinf(shortlist.radius))):
             weights = self._weights(points[unbounded], np.zeros(len(unbounded)), varying)
             point, donor = map(np.concatenate, zip(*self._seeds(points[unbounded], weights, terms, 2 * shortlist.k)))
             yield unbounded[point], donor
 
-        shadows, each = self.axes.shadows(points, self.most_gaps), np.arange(len(points))
+        shadows = self.axes.shadows(points, self.most_gaps).in_single_precision(len(always))
         weights, lot, n_passed = self._weights(points, shortlist.radius, varying), [], 0
+        weighed_at, each = shortlist.radius.copy(), np.arange(len(points))
         for leaf, near in self.tree.within(shadows, shortlist.radius, self.tree.depth, each):
             for start in range(self.starts[leaf], self.starts[leaf + 1], DONORS_AT_ONCE):
-                own = terms(start, min(start + DONORS_AT_ONCE, self.starts[leaf + 1])).T
-                point, member = np.divmod(np.flatnonzero(weights.take(near, axis=0) @ own.T <= 1e-30), len(own))
-                lot.append((near[point], self.members[start + member]))
-                n_passed, self.n_screened = n_passed + len(point), self.n_screened + len(near) * len(own)
-                if n_passed >= len(points):
-                    yield tuple(map(np.concatenate, zip(*lot)))
-                    weights, lot, n_passed = self._weights(points, shortlist.radius, varying), [], 0
+                own = terms(start, min(start + DONORS_AT_ONCE, self.starts[leaf + 1]))
+                for some, scores in self._scores(weights, near, own):
+                    if scores.min() > 1e-30:
+                        continue
+                    point, member = np.divmod(np.flatnonzero(scores <= 1e-30), own.shape[1])
+                    lot.append((some[point], self.members[start + member]))
+                    n_passed += len(point)
+                    if n_passed >= len(points):
+                        yield tuple(map(np.concatenate, zip(*lot)))
+                        drawn_in, lot, n_passed = np.flatnonzero(shortlist.radius < weighed_at), [], 0
+                        weighed_at[drawn_in] = shortlist.radius[drawn_in]
+                        weights[drawn_in] = self._weights(points[drawn_in], weighed_at[drawn_in], varying)
         if lot:
             yield tuple(map(np.concatenate, zip(*lot)))
 
+    def _scores(self, weights: np.ndarray, points: np.ndarray, terms: np.ndarray) -> Iterator[tuple]:
+        """Lots of these points, each with the product of its weights and some donors' terms."""
+        self.n_screened += len(points) * terms.shape[1]
+        for lot in _lots(len(points), PAIRS_AT_ONCE // max(1, terms.shape[1])):
+            yield points[lot], weights.take(points[lot], axis=0) @ terms
+
     def _seeds(self, points: np.ndarray, weights: np.ndarray, terms: Callable, n_seeds: int) -> Iterator[tuple]:
         """Pairs of each point and the donors that seem nearest in its own part of the tree."""
         levels = min(SEED_LEVELS, self.tree.depth)
         homes = self.tree.locate(self.axes.images(points)) >> levels
         for home in np.unique(homes):
-            point, (start, end) = np.flatnonzero(homes == home), self.starts[[home << levels, home + 1 << levels]]
-            scores = weights[point] @ terms(start, min(end, start + (DONORS_AT_ONCE << levels)))
-            best = scores.argpartition(n_seeds)[:, :n_seeds] if scores.shape[1] > n_seeds else scores.argsort()
-            self.n_screened += scores.size
-            yield np.repeat(point, best.shape[1]), self.members[start + best.ravel()]
+            start, end = self.starts[[home << levels, home + 1 << levels]]
+            own = terms(start, min(end, start + (DONORS_AT_ONCE << levels)))
+            for some, scores in self._scores(weights, np.flatnonzero(homes == home), own):
+                best = scores.argpartition(n_seeds)[:, :n_seeds] if scores.shape[1] > n_seeds else scores.argsort()
+                yield np.repeat(some, best.shape[1]), self.members[start + best.ravel()]
 
 
 class DonorBlock:
@@ -199,8 +214,8 @@ class DonorBlock:
         for features in [self.common, *np.eye(len(self.common), dtype=bool)[~self.common]]:
             asking = alike[wanted[:, features].any(axis=1)[alike]]
             screens = self._screens(features) if len(asking) else []
-            for start in range(0, len(asking), POINTS_AT_ONCE):
-                some = asking[start : start + POINTS_AT_ONCE]
+            for party in _lots(len(asking), np.clip(len(asking) // N_PARTIES + 1, *PARTY_SIZES)):
+                some = asking[party]
                 shortlist = _Shortlist(points[some], wanted[some] & features, radius[some], self.k)
                 for screen in screens:
                     for point, donor in screen.passing(shortlist):

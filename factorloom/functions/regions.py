@@ -22,6 +22,8 @@ SAMPLE_PER_LEAF = 24
 # A search bounds the distances to all nodes this many levels further down at once.
 LEVELS_AT_ONCE = 3
 ROUNDING_MARGIN = 1e-9
+# In single precision a bound is off by far less than this many units for each feature that a point has or lacks.
+SINGLE_MARGIN = 1e-5
 
 
 class Axes(NamedTuple):
@@ -80,6 +82,11 @@ class Shadows(NamedTuple):
     stretch: np.ndarray
     unit: float
 
+    def in_single_precision(self, n_features: int) -> Shadows:
+        """Faster to hold against boxes in that precision. A larger allowance makes up for the rounding."""
+        images, sways = (values.astype(np.float32, order="C") for values in (self.images, self.sways))
+        return self._replace(images=images, sways=sways, allowance=self.allowance + SINGLE_MARGIN * n_features)
+
     def may_reach(self, some: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """For each box and each of ``some`` points, whether the box could hold a donor within the point's radius.
 
@@ -92,7 +99,7 @@ class Shadows(NamedTuple):
         swayed = sum(np.abs(np.einsum("bap,ap->bp", outside, sway.take(some, axis=1))) for sway in self.sways)
         with np.errstate(over="ignore", invalid="ignore"):
             reach = radius[some] / self.unit * self.stretch[some] + self.allowance[some]
-            return ~(squares - swayed > reach * np.sqrt(squares))
+            return ~(squares - swayed > reach.astype(squares.dtype) * np.sqrt(squares))
 
 
 class Regions(NamedTuple):
@@ -143,6 +150,10 @@ class Regions(NamedTuple):
         # No image is further from the origin than the root of the number of features, so none is near an empty box.
         return self._replace(**{name: corner.clip(-1e9, 1e9) for name, corner in corners.items()})
 
+    def in_single_precision(self) -> Regions:
+        """With boxes rounded for ``Shadows.in_single_precision``."""
+        return self._replace(low=self.low.astype(np.float32), high=self.high.astype(np.float32))
+
     def within(
         self, shadows: Shadows, radius: np.ndarray, depth: int, some: np.ndarray, node: int = 1
     ) -> Iterator[tuple[int, np.ndarray]]:

@@ -64,6 +64,20 @@ def test_routes_reach_every_donor_within_the_radius(points, donors, depth, radiu
         assert all(row in visitors[home] for home in homes[brute_force.distances(donors, points[row]) <= radius])
 
 
+def test_bounds_in_single_precision_keep_a_donor_exactly_on_the_radius():
+    chance = np.random.default_rng(6)
+    donors, points = np.sort(chance.random((64, 1)), axis=0), chance.random((2000, 1))
+    axes, away = Axes.principal(donors), np.abs(points - donors.T)
+    images = axes.images(donors)
+    regions = Regions.halving(images, 6)
+    homes = regions.locate(images)
+    regions = regions.fitted(images[:, np.argsort(homes)], np.sort(homes)).in_single_precision()
+    shadows = axes.shadows(points, 0).in_single_precision(1)
+    visitors = dict(regions.within(shadows, away.min(axis=1), 6, np.arange(len(points))))
+    assert all(row in visitors[home] for row, home in enumerate(homes[away.argmin(axis=1)]))
+    assert sum(map(len, visitors.values())) < 1.1 * len(points)
+
+
 def correlated_panel(n_rows: int) -> pd.DataFrame:
     """22 features that follow five common factors, with gaps in one row of fifty and a few wild values."""
     chance = np.random.default_rng(2)
